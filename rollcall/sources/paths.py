@@ -1,0 +1,83 @@
+"""Paths on whichever file system the cluster shares."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class SharedPath:
+    """A file or folder reached through Hadoop, so that any scheme Spark can write to works."""
+
+    spark: SparkSession
+    uri: str
+
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.uri.rstrip("/").rpartition("/")[2]
+
+    @property
+    def parent(self) -> SharedPath:
+        """The folder that holds this path."""
+        return SharedPath(self.spark, self.uri.rstrip("/").rpartition("/")[0])
+
+    def exists(self) -> bool:
+        """Whether a file or folder is there."""
+        return self._files.exists(self._path)
+
+    def size(self) -> int:
+        """The length of the file in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
+    def glob(self, pattern: str) -> list[SharedPath]:
+        """The paths below this folder that match the pattern, sorted."""
+        matches = self._files.globStatus((self / pattern)._path) or []
+        uris = sorted(match.getPath().toString() for match in matches)
+        return [SharedPath(self.spark, uri) for uri in uris]
+
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless they are there."""
+        self._files.mkdirs(self._path)
+
+    def create(self, text: str = "") -> None:
+        """Write a small new file. Fails if there is one already."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move_to(self, target: SharedPath) -> None:
+        """Rename to a free path on the same file system."""
+        if target.exists():
+            raise FileExistsError(target.uri)
+        target.parent.make_folder()
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
+    @contextmanager
+    def staging(self) -> Iterator[SharedPath]:
+        """Lend a new hidden path in this folder, and drop what the caller leaves there."""
+        own = self / f"_staging-{uuid4().hex}"
+        try:
+            yield own
+        finally:
+            own._files.delete(own._path, True)
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())

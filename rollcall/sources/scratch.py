@@ -1,0 +1,51 @@
+"""Intermediate results, kept on shared storage so that they outlive a lost executor."""
+
+import atexit
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollcall.errors import RollcallError
+from rollcall.sources.paths import SharedPath
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def new_scratch_path(spark: SparkSession, purpose: str) -> SharedPath:
+    """An unused path under the folder that ``spark.checkpoint.dir`` names."""
+    return _checkpoint_folder(spark) / f"{purpose}-{uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage, keeping their partitions and order."""
+    _checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a Parquet table.
+
+    Unlike a checkpoint this forgets their order, but readers can skip columns and Spark plans
+    later joins from the table's true size, so it suits wide results and iterations.
+    """
+    spark = rows.sparkSession
+    path = new_scratch_path(spark, "staged").uri
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _checkpoint_folder(spark: SparkSession) -> SharedPath:
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        context.setCheckpointDir(configured or _temporary_folder(context.master))
+    return SharedPath(spark, context.getCheckpointDir())
+
+
+def _temporary_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise RollcallError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    folder = tempfile.TemporaryDirectory(prefix="rollcall-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name

@@ -1,0 +1,122 @@
+"""The nine input tables under their declared schemas."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, fields
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rollcall.functions.batches import batch_name, named_batch
+from rollcall.functions.dates import date_literal
+from rollcall.operators.batches import batch_dates
+
+SCHEMAS = {
+    "patients": "id bigint, test boolean",
+    "care_groups": "id bigint, name string, type string",
+    "group_patients": "patient_id bigint, group_id bigint",
+    "patient_numbers": (
+        "patient_id bigint, number string, source_type string, number_group_id bigint, "
+        "created_date timestamp_ntz"
+    ),
+    "patient_demographics": (
+        "patient_id bigint, source_type string, first_name string, last_name string, "
+        "date_of_birth date, date_of_death date, gender bigint, modified_user_id bigint, "
+        "modified_date timestamp_ntz"
+    ),
+    "patient_addresses": (
+        "patient_id bigint, source_type string, postcode string, modified_date timestamp_ntz"
+    ),
+    "audit_snapshots": (
+        "batch_date date, line_no bigint, patient_id string, nhs_no string, chi_no string, "
+        "hsc_no string, first_name string, last_name string, birth_date string, "
+        "death_date string, gender string, postcode string, hospital string"
+    ),
+    "response_lines": "file_name string, line_no bigint, received_at timestamp_ntz, line string",
+    "run_log": "line_no bigint, line string",
+}
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where a folder of tables keeps the named one, as a Parquet file or a folder of them."""
+    return f"{folder}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one table under its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Read several tables, in the order named."""
+    return [read_table(spark, folder, name) for name in names]
+
+
+@dataclass(frozen=True)
+class Registry:
+    """The registry's six tables. They have no keys: any value may be null, any row may repeat."""
+
+    patients: DataFrame
+    care_groups: DataFrame
+    group_patients: DataFrame
+    patient_numbers: DataFrame
+    patient_demographics: DataFrame
+    patient_addresses: DataFrame
+
+    @classmethod
+    def load(cls, read: Callable[[str], DataFrame]) -> Registry:
+        """Take each table from a function of its name."""
+        return cls(**{field.name: read(field.name) for field in fields(cls)})
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Registry:
+        """Read a folder of Parquet tables."""
+        return cls.load(lambda name: read_table(spark, folder, name))
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """The six tables by name."""
+        return {field.name: getattr(self, field.name) for field in fields(self)}
+
+
+@dataclass(frozen=True)
+class Archive:
+    """Past exchanges with the lookup service, held as three tables in a folder."""
+
+    spark: SparkSession
+    folder: str
+
+    def run_log(self) -> DataFrame:
+        """The lines of the jobs' log."""
+        return read_table(self.spark, self.folder, "run_log")
+
+    def snapshots(self) -> DataFrame:
+        """The snapshot rows of all batches."""
+        return read_table(self.spark, self.folder, "audit_snapshots")
+
+    def response_lines(self) -> DataFrame:
+        """The lines of all response files."""
+        return read_table(self.spark, self.folder, "response_lines")
+
+    def saved_batches(self) -> list[date]:
+        """The batches that have a snapshot, oldest first."""
+        return batch_dates(self.snapshots())
+
+    def snapshot_of(self, batch_date: date | None) -> DataFrame:
+        """One batch's snapshot rows; none for ``None``."""
+        return self.snapshots().where(F.col("batch_date") == date_literal(batch_date))
+
+    def is_answered(self, batch_date: date) -> bool:
+        """Whether any response file names the batch."""
+        return not self.responses_to(batch_date).isEmpty()
+
+    def responses_to(self, batch_date: date | None) -> DataFrame:
+        """The lines of the files that name one batch; none for ``None``."""
+        lines = self.response_lines()
+        if batch_date is None:
+            return lines.limit(0)
+        # The first test is implied by the second, but it is the one that Parquet can skip by.
+        mentions_batch = F.col("file_name").contains(batch_name(batch_date))
+        return lines.where(mentions_batch & (named_batch("file_name") == date_literal(batch_date)))

@@ -1,0 +1,144 @@
+"""Replacing an output all at once, without deleting anything.
+
+An output is a folder of numbered versions: ``v000001``, ``v000002`` and so on. A version counts
+once it holds a ``_COMMITTED`` file, and readers take the newest that does. A job that dies while
+writing therefore leaves the previous version in force, and superseded versions remain as an audit
+trail. Each folder expects one writer at a time.
+"""
+
+import re
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollcall.errors import NothingPublished
+from rollcall.functions.batches import batch_name
+from rollcall.functions.dates import date_literal
+from rollcall.sources.paths import SharedPath
+
+# Takes a table, or None before there is one, and the rows of new batches; gives the next table.
+Extend = Callable[[DataFrame | None, DataFrame], DataFrame]
+
+_MARKER = "_COMMITTED"
+_VERSION_NAME = re.compile(r"v([0-9]+)(?:-(.+))?")
+
+
+@dataclass(frozen=True)
+class Version:
+    """One version of an output. The label records which piece of work produced it."""
+
+    number: int
+    label: str | None
+    path: SharedPath
+
+
+@dataclass(frozen=True)
+class VersionedFolder:
+    """The versions of one output."""
+
+    path: SharedPath
+
+    def versions(self) -> list[Version]:
+        """The committed versions, oldest first."""
+        return _as_versions(marker.parent for marker in self.path.glob(f"v*/{_MARKER}"))
+
+    def has(self, label: str) -> bool:
+        """Whether a version with this label was committed."""
+        return any(version.label == label for version in self.versions())
+
+    def current(self) -> Version:
+        """The version in force."""
+        versions = self.versions()
+        if not versions:
+            raise NothingPublished(f"nothing has been published in {self.path.uri}")
+        return versions[-1]
+
+    @contextmanager
+    def publish(self, label: str | None = None) -> Iterator[SharedPath]:
+        """Lend the path of the next version, and commit it if the block ends without an error."""
+        attempts = _as_versions(self.path.glob("v*"))
+        number = attempts[-1].number + 1 if attempts else 1
+        version = self.path / (f"v{number:06d}-{label}" if label else f"v{number:06d}")
+        yield version
+        (version / _MARKER).create()
+
+    def write(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Publish the rows as a Parquet table and return them as stored."""
+        with self.publish(label) as version:
+            rows.write.parquet(version.uri)
+        return self.path.spark.read.schema(rows.schema).parquet(version.uri)
+
+    def read(self) -> DataFrame:
+        """The Parquet table in force."""
+        return self.path.spark.read.parquet(self.current().path.uri)
+
+
+class BatchedFolder(VersionedFolder):
+    """An output that takes in batches in date order. A version's label is the last day covered."""
+
+    def covered_through(self) -> date | None:
+        """The day up to which batches have been applied, if any have."""
+        versions = self.versions()
+        return date.fromisoformat(versions[-1].label) if versions else None
+
+    def covers(self, day: date) -> bool:
+        """Whether the batches up to this day have been applied."""
+        covered = self.covered_through()
+        return covered is not None and day <= covered
+
+    def pending(self, rows: DataFrame, through: date) -> DataFrame:
+        """The rows of the batches up to ``through`` that have not been applied."""
+        due = rows.where(F.col("batch_date") <= date_literal(through))
+        covered = self.covered_through()
+        return due.where(F.col("batch_date") > date_literal(covered)) if covered else due
+
+    def advance(self, extend: Extend, rows: DataFrame, through: date) -> None:
+        """Publish the stored table extended by the pending rows, unless ``through`` is covered."""
+        if not self.covers(through):
+            stored = self.read() if self.versions() else None
+            self.write(extend(stored, self.pending(rows, through)), through.isoformat())
+
+
+def batch_versions(folder: SharedPath, batch_date: date) -> VersionedFolder:
+    """One batch's share of an output that is divided by batch."""
+    return VersionedFolder(folder / batch_name(batch_date))
+
+
+def batch_partition(folder: SharedPath, batch_date: date) -> SharedPath:
+    """Where a write that is partitioned by ``batch_date`` puts one batch."""
+    return folder / f"batch_date={batch_date.isoformat()}"
+
+
+@contextmanager
+def publish_batches(
+    folder: SharedPath,
+    batch_dates: Iterable[date],
+    write_empty: Callable[[SharedPath], None] = SharedPath.make_folder,
+) -> Iterator[SharedPath]:
+    """Publish many batches from one Spark job, leaving all other batches alone.
+
+    The caller writes to the lent path, partitioned by ``batch_date``. Each of ``batch_dates`` then
+    gets a new version, which ``write_empty`` fills if the batch had no rows.
+    """
+    with folder.staging() as staged:
+        yield staged
+        for batch_date in batch_dates:
+            written = batch_partition(staged, batch_date)
+            with batch_versions(folder, batch_date).publish() as version:
+                if written.exists():
+                    written.move_to(version)
+                else:
+                    write_empty(version)
+
+
+def _as_versions(folders: Iterable[SharedPath]) -> list[Version]:
+    versions = [
+        Version(int(name[1]), name[2], folder)
+        for folder in folders
+        if (name := _VERSION_NAME.fullmatch(folder.name))
+    ]
+    return sorted(versions, key=lambda version: version.number)
