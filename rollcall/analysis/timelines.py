@@ -112,11 +112,15 @@ def extend_postcode_history(history: DataFrame | None, seen: DataFrame) -> DataF
 
 
 def patient_checks(matched: DataFrame) -> DataFrame:
-    """The categories with a discrepancy for each patient found in each batch, as observations."""
+    """The categories with a discrepancy for each patient found in each batch, as observations.
+
+    Once any answer has found the patient, the discrepancies of all their answers count.
+    """
+    verdicts = (F.bool_or(has_discrepancy(category)).alias(category) for category in CATEGORIES)
     flags = (
-        matched.where(is_traced())
-        .groupBy(*PATIENT_BATCH)
-        .agg(*(F.bool_or(has_discrepancy(category)).alias(category) for category in CATEGORIES))
+        matched.groupBy(*PATIENT_BATCH)
+        .agg(F.bool_or(is_traced()).alias("found"), *verdicts)
+        .where("found")
     )
     flagged = ", ".join(f"if({category}, '{category}', null)" for category in CATEGORIES)
     return flags.selectExpr(*PATIENT_BATCH, f"array_compact(array({flagged})) as values")

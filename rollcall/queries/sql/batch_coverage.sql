@@ -4,6 +4,6 @@ SELECT batch_date, batch_date IN (SELECT batch_date FROM logged_batches) AS is_s
     count(*) - count(answers) AS unanswered,
     (SELECT count(*) FROM response_quarantine q WHERE q.batch_date = s.batch_date)
         AS rejected_records
-FROM snapshot_read s
+FROM counted_last_rows s
 LEFT JOIN answer_counts USING (batch_date, patient_id)
 GROUP BY batch_date

@@ -1 +1 @@
-SELECT * EXCLUDE (row_count) FROM snapshot_read
+SELECT * EXCLUDE (row_count) FROM counted_last_rows

@@ -1,4 +1 @@
-SELECT * EXCLUDE (line_no), count(*) OVER patient AS row_count
-FROM snapshot_rows
-WINDOW patient AS (PARTITION BY batch_date, patient_id)
-QUALIFY line_no = max(line_no) OVER patient
+SELECT * REPLACE (nullif(patient_id, '') AS patient_id) FROM counted_last_rows
