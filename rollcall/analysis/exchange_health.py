@@ -11,23 +11,27 @@ from rollcall.functions.csv_text import parse_record
 from rollcall.functions.dates import date_literal, repair_date
 from rollcall.layouts import COMPARED_FIELDS, RESPONSE_ORDER
 from rollcall.operators.joins import lookup
-from rollcall.operators.matching import PATIENT_BATCH, comparable, is_traced, pair_records
+from rollcall.operators.matching import (
+    PATIENT_BATCH,
+    comparable,
+    is_traced,
+    pair_records,
+    saved_patients,
+)
 from rollcall.operators.ordering import number_rows
-from rollcall.operators.responses import file_frames, is_full, unframe
+from rollcall.operators.responses import frame_lines, is_full, unframe
 from rollcall.sources.scratch import stage
 
-_TRAILER_POSITIONS = {"tag": 0, "records": 2}
-
 
 def file_inventory(lines: DataFrame, latest: date | None) -> DataFrame:
     """Each file's batch, whether it has the records that it declares, and what it is a copy of."""
-    frames = file_frames(lines)
+    framed = frame_lines(lines)
     files = lines.groupBy("file_name").agg(
         F.expr("min(received_at) as received_at"),
         F.expr("greatest(count_if(line <> '') - 2, 0) as records"),
     )
-    described = files.join(_declared_counts(lines, frames), "file_name", "left")
-    return described.join(_copies(unframe(lines, frames)), "file_name", "left").select(
+    described = files.join(_declared_counts(framed), "file_name", "left")
+    return described.join(_copies(unframe(framed)), "file_name", "left").select(
         "file_name",
         named_batch("file_name").alias("batch_date"),
         (named_batch("file_name") == date_literal(latest)).eqNullSafe(True).alias("is_latest"),
@@ -92,7 +96,7 @@ def relink_unknown_ids(records: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     Candidates are counted per number and date before the join, so a filler number adds no rows.
     """
-    paired = pair_records(records, snapshots.select(*PATIENT_BATCH).distinct())
+    paired = pair_records(records, saved_patients(snapshots))
     unknown = paired.where(is_full()).where("batch_date is not null and is_known is null")
     clues = ["nhs_no", "birth_date", "batch_date"]
     strays = unknown.select(
@@ -114,11 +118,10 @@ def relink_unknown_ids(records: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _declared_counts(lines: DataFrame, frames: DataFrame) -> DataFrame:
+def _declared_counts(framed: DataFrame) -> DataFrame:
     """The record count of each file that ends in a well-formed trailer."""
-    last_lines = frames.where("trailer > header").selectExpr("file_name", "trailer as line_no")
-    trailers = lines.join(last_lines, list(RESPONSE_ORDER)).select(
-        "file_name", parse_record("line", _TRAILER_POSITIONS, width=3).alias("trailer")
+    trailers = framed.where("line_no = trailer and header < trailer").select(
+        "file_name", parse_record("line", {"tag": 0, "records": 2}, width=3).alias("trailer")
     )
     is_sound = (F.col("trailer.tag") == "TRL") & F.col("trailer.records").rlike(r"\A[0-9]{1,18}\z")
     declared = F.when(is_sound, F.col("trailer.records").try_cast("bigint"))

@@ -22,7 +22,7 @@ from rollcall.layouts import (
 )
 from rollcall.operators.deaths import manual_rows
 from rollcall.operators.findings import CATEGORIES, has_discrepancy
-from rollcall.operators.matching import PATIENT_BATCH, is_traced, last_rows
+from rollcall.operators.matching import PATIENT_BATCH, is_traced, last_answers, last_rows
 from rollcall.operators.ordering import last_per_key
 from rollcall.operators.periods import extend_periods
 from rollcall.settings import DEFAULTS, Settings
@@ -49,26 +49,30 @@ def snapshot_change_log(snapshots: DataFrame, batches: Sequence[date]) -> DataFr
     )
 
 
-def latest_answers(matched: DataFrame) -> DataFrame:
-    """The last successful lookup of each patient in each batch."""
-    traced = matched.where(is_traced()).select(*PATIENT_BATCH, *RESPONSE_ORDER, *TRACED_COLUMNS)
-    return last_per_key(traced, PATIENT_BATCH, RESPONSE_ORDER)
+def successful_lookups(records: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The last answer that found each patient in each batch."""
+    found = last_answers(records.where(is_traced()), snapshots)
+    return found.select(*PATIENT_BATCH, *RESPONSE_ORDER, *TRACED_COLUMNS)
 
 
-def merge_master(master: DataFrame | None, answers: DataFrame) -> DataFrame:
-    """Merge ``latest_answers`` into a table of each patient's newest answer.
+def merge_master(master: DataFrame | None, lookups: DataFrame) -> DataFrame:
+    """Merge ``successful_lookups`` into a table of each patient's newest one.
 
     A row remembers where its answer came from and the dates of all the patient's batches, which is
     what makes a repeated or out-of-order merge harmless.
     """
-    rows = answers.withColumn("batch_dates", F.array("batch_date"))
+    rows = lookups.withColumn("batch_dates", F.array("batch_date"))
     if master is not None:
         rows = rows.unionByName(master)
-    merged = rows.groupBy("patient_id").agg(
-        F.max(F.struct("batch_date", *RESPONSE_ORDER, *TRACED_COLUMNS)).alias("newest"),
-        F.expr("array_sort(array_distinct(flatten(collect_list(batch_dates)))) as batch_dates"),
+    oldest_first = Window.partitionBy("patient_id").orderBy("batch_date", *RESPONSE_ORDER)
+    gathered = rows.withColumns(
+        {
+            "batch_dates": F.collect_list("batch_dates").over(oldest_first),
+            "superseded_on": F.lead("batch_date").over(oldest_first),
+        }
     )
-    return merged.select("patient_id", "newest.*", "batch_dates")
+    newest = gathered.where("superseded_on is null").drop("superseded_on")
+    return newest.withColumn("batch_dates", F.sort_array(F.array_distinct(F.flatten("batch_dates"))))
 
 
 def master_view(master: DataFrame) -> DataFrame:
@@ -82,10 +86,9 @@ def master_view(master: DataFrame) -> DataFrame:
     )
 
 
-def postcodes_seen(matched: DataFrame) -> DataFrame:
+def postcodes_seen(records: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The last postcode that the service gave for each patient in each batch, as observations."""
-    with_postcode = matched.where("traced_postcode is not null")
-    last = last_per_key(with_postcode, PATIENT_BATCH, RESPONSE_ORDER)
+    last = last_answers(records.where("traced_postcode is not null"), snapshots)
     return last.selectExpr(*PATIENT_BATCH, "array(traced_postcode) as values")
 
 
@@ -136,14 +139,17 @@ def extend_ledger(ledger: DataFrame | None, checks: DataFrame) -> DataFrame:
 
 
 def retracted_deaths(
-    matched: DataFrame, demographics: DataFrame, settings: Settings = DEFAULTS
+    lookups: DataFrame, demographics: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The deaths that a later lookup withdrew or redated, and if the registry has the old date."""
-    by_batch = Window.partitionBy("patient_id").orderBy("batch_date")
-    steps = latest_answers(matched).select(
+    """The deaths that later ``successful_lookups`` withdrew or redated.
+
+    ``in_registry`` says whether the outdated date is on record.
+    """
+    in_time = Window.partitionBy("patient_id").orderBy("batch_date")
+    steps = lookups.select(
         *PATIENT_BATCH,
-        F.lag("batch_date").over(by_batch).alias("previous_date"),
-        F.lag("traced_death_date").over(by_batch).alias("old_value"),
+        F.lag("batch_date").over(in_time).alias("previous_date"),
+        F.lag("traced_death_date").over(in_time).alias("old_value"),
         F.col("traced_death_date").alias("new_value"),
     )
     retracted = steps.where("old_value is not null and old_value is distinct from new_value")
@@ -162,14 +168,12 @@ def retracted_deaths(
     )
 
 
-def complete_records(current: DataFrame, matched: DataFrame) -> DataFrame:
-    """Fill the gaps in ``extract.current_rows`` from each patient's newest successful lookup.
+def complete_records(current: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Fill the gaps in ``extract.current_rows`` from the newest of the ``successful_lookups``.
 
     A value that the registry has always stays, and a traced date is taken only if it is a real day.
     """
-    order = ["batch_date", *RESPONSE_ORDER]
-    traced = matched.where(is_traced()).select("patient_id", *order, *TRACED_COLUMNS)
-    newest = last_per_key(traced, ["patient_id"], order).withColumns(
+    newest = last_per_key(lookups, ["patient_id"], ["batch_date"]).withColumns(
         {f"traced_{field}": valid_date(f"traced_{field}").cast("string") for field in DATE_FIELDS}
     )
     was_filled = (f"bigint({f} is null and traced_{f} is not null)" for f in COMPARED_FIELDS)

@@ -36,5 +36,6 @@ def format_record(columns: Iterable[str | None]) -> Column:
 
 
 def _format_field(column: str) -> str:
+    needs_quotes = " or ".join(f"contains({column}, '{mark}')" for mark in '",\r\n')
     quoted = f"""concat('"', replace({column}, '"', '""'), '"')"""
-    return f"""if({column} rlike '[",\r\n]', {quoted}, coalesce({column}, ''))"""
+    return f"if({needs_quotes}, {quoted}, coalesce({column}, ''))"

@@ -19,7 +19,7 @@ from rollcall.operators.extract import is_manual
 from rollcall.operators.graphs import connected_components
 from rollcall.operators.joins import lookup
 from rollcall.operators.matching import is_traced
-from rollcall.operators.ordering import last_per_key
+from rollcall.operators.ordering import last_per_key, number_rows
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.scratch import stage
 
@@ -112,7 +112,7 @@ def registration_records(
         "string(gender) as gender",
         "postcode",
     )
-    return _cleaned(described, settings).withColumn("profile_id", F.expr("'patient:' || record_id"))
+    return _cleaned(described, settings).withColumn("profile", F.expr("'patient:' || record_id"))
 
 
 def traced_records(matched: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -125,14 +125,14 @@ def traced_records(matched: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     )
     # Without a usable number, equal details may just be equally blank, so the record stands alone.
     identity = F.to_json(F.struct(*_DETAILS, F.expr("if(nhs_no is null, record_id, null) as own")))
-    profile_id = F.concat(F.lit("trace:"), F.md5(identity))
-    return _cleaned(described, settings).withColumn("profile_id", profile_id)
+    return _cleaned(described, settings).withColumn("profile", F.md5(identity))
 
 
 def link_records(records: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> Linkage:
     """Group ``registration_records`` and ``traced_records`` into persons."""
     records = stage(records)
-    profiles = stage(records.select("profile_id", F.struct(*_DETAILS).alias("details")).distinct())
+    distinct = records.select("profile", *_DETAILS).distinct()
+    profiles = stage(number_rows(distinct, ["profile"], "profile_id"))
     compared = stage(_compare(_candidate_pairs(profiles), profiles))
     model = _START.fit(Patterns.count(compared, list(_CLOSE)))
     scored = compared.where("shares_key").withColumn("confidence", model.match_probability())
@@ -141,8 +141,10 @@ def link_records(records: DataFrame, min_confidence: float = MIN_CONFIDENCE) ->
     ends = links.selectExpr("stack(2, a, b, b, a) as (node, linked_to)", "confidence")
     strongest = last_per_key(ends, ["node"], ["confidence", "linked_to"])
     linked = connected_components(links).join(strongest, "node")
-    by_profile = linked.withColumnRenamed("node", "profile_id")
-    persons = lookup(records, by_profile, ["profile_id"], "left").selectExpr(
+    resolved = profiles.select("profile", "profile_id").join(
+        linked, F.expr("profile_id = node"), "left"
+    )
+    persons = lookup(records, resolved, ["profile"]).selectExpr(
         "record_type",
         "record_id",
         "patient_id",
@@ -183,11 +185,7 @@ def _candidate_pairs(profiles: DataFrame) -> DataFrame:
     )
     by_lot = f"pmod(xxhash64(profile_id), {profiles.count() // 2 + 1}), false"
     blocks = f"stack({len(_BLOCKING_KEYS) + 1}, {', '.join([*keyed, by_lot])}) as (block, keyed)"
-    members = (
-        profiles.select("profile_id", "details.*")
-        .selectExpr("profile_id as b", blocks)
-        .where("block is not null")
-    )
+    members = profiles.selectExpr("profile_id as b", blocks).where("block is not null")
     firsts = members.groupBy("block").agg(F.min("b").alias("a"), F.count("*").alias("size"))
     pairs = lookup(members, firsts.where("size > 1"), ["block"]).where("a < b")
     return pairs.groupBy("a", "b").agg(F.bool_or("keyed").alias("shares_key"))
@@ -195,8 +193,9 @@ def _candidate_pairs(profiles: DataFrame) -> DataFrame:
 
 def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Rate each detail of each pair: 0 different, 1 close, 2 equal, null if either lacks it."""
-    with_x = lookup(pairs, profiles.toDF("a", "x"), ["a"])
-    with_both = lookup(with_x, profiles.toDF("b", "y"), ["b"])
+    details = profiles.select("profile_id", F.struct(*_DETAILS))
+    with_x = lookup(pairs, details.toDF("a", "x"), ["a"])
+    with_both = lookup(with_x, details.toDF("b", "y"), ["b"])
     levels = (
         f"case when x.{detail} = y.{detail} then 2 "
         f"when x.{detail} <> y.{detail} then if({is_close}, 1, 0) end as {detail}"

@@ -14,7 +14,13 @@ from rollcall.functions.batches import named_batch
 
 def batch_dates(rows: DataFrame) -> list[date]:
     """The batches that the rows belong to, oldest first."""
-    return sorted(row.batch_date for row in rows.select("batch_date").dropna().distinct().collect())
+    return sorted(day for (day,) in rows.select("batch_date").distinct().collect() if day)
+
+
+def answered_batches(lines: DataFrame) -> list[date]:
+    """The batches that the files of some response lines name, oldest first."""
+    files = lines.select("file_name").distinct()
+    return batch_dates(files.select(named_batch("file_name").alias("batch_date")))
 
 
 def sent_batches(run_log: DataFrame) -> list[date]:

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import without
 from rollcall.layouts import SNAPSHOT_COLUMNS, SNAPSHOT_VALUES
 from rollcall.operators.joins import broadcast_if_small
-from rollcall.operators.ordering import first_per_key, last_per_key, number_rows, tied_for_last
+from rollcall.operators.ordering import (
+    before_sort,
+    first_per_key,
+    last_per_key,
+    number_rows,
+    tied_for_last,
+)
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.tables import Registry
 
@@ -150,7 +156,8 @@ def extract_order() -> list[Column]:
 
 def number_extract(rows: DataFrame) -> DataFrame:
     """Put each extract row's place in the snapshot, from 1, in front of it as ``ordinal``."""
-    return number_rows(rows, extract_order(), "ordinal").select("ordinal", *SNAPSHOT_COLUMNS)
+    numbered = number_rows(before_sort(rows, SNAPSHOT_COLUMNS), extract_order(), "ordinal")
+    return numbered.select("ordinal", *SNAPSHOT_COLUMNS)
 
 
 def snapshot_text(rows: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.errors import RejectedRecords
-from rollcall.functions.batches import in_batches, named_batch
-from rollcall.layouts import NAME_FIELDS, RESPONSE_ORDER, SNAPSHOT_VALUES
-from rollcall.operators.batches import batch_dates
+from rollcall.functions.batches import in_batches
+from rollcall.layouts import NAME_FIELDS, RESPONSE_ORDER, SNAPSHOT_VALUES, TRACED_COLUMNS
+from rollcall.operators.batches import answered_batches
 from rollcall.operators.joins import lookup
 from rollcall.operators.ordering import last_per_key
 from rollcall.operators.responses import is_full, parse_responses, repair_dates
@@ -15,6 +15,11 @@ from rollcall.operators.responses import is_full, parse_responses, repair_dates
 PATIENT_BATCH = ("patient_id", "batch_date")
 
 
+def saved_patients(snapshots: DataFrame) -> DataFrame:
+    """The distinct patients of each batch."""
+    return snapshots.select(*PATIENT_BATCH).distinct()
+
+
 def last_rows(snapshots: DataFrame) -> DataFrame:
     """The row that stands for each patient in each batch: the last one, whole, blanks null."""
     last = last_per_key(snapshots, PATIENT_BATCH, ["line_no"]).drop("line_no")
@@ -31,8 +36,7 @@ def counted_last_rows(snapshots: DataFrame) -> DataFrame:
 
 def snapshots_answered_by(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The snapshots of the batches that some response files name, so the rest need not be read."""
-    named = lines.select(named_batch("file_name").alias("batch_date"))
-    return snapshots.where(in_batches(batch_dates(named)))
+    return snapshots.where(in_batches(answered_batches(lines)))
 
 
 def pair_records(records: DataFrame, patients: DataFrame) -> DataFrame:
@@ -80,6 +84,16 @@ def match_responses(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     return accepted(pair_responses(lines, snapshots))
 
 
+def last_answers(records: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each patient's last matched record in each batch: the service's side of it, dates repaired.
+
+    Choosing before matching makes the join one to one, on the partitioning that the choice left.
+    """
+    answers = records.where(is_full()).select(*PATIENT_BATCH, *RESPONSE_ORDER, *TRACED_COLUMNS)
+    last = last_per_key(answers, PATIENT_BATCH, RESPONSE_ORDER)
+    return repair_dates(last.join(saved_patients(snapshots), list(PATIENT_BATCH)))
+
+
 def is_traced() -> Column:
     """Whether the service found the person, which shows in its giving an NHS number."""
     return F.isnotnull("traced_nhs_no")

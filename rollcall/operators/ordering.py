@@ -47,6 +47,15 @@ def tied_for_last(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def before_sort(rows: DataFrame, keys: Order) -> DataFrame:
+    """Shuffle rows that are costly to make by near-unique keys, ahead of a sort across the cluster.
+
+    Such a sort reads its input twice, first to sample it. This way the second reading comes from
+    the shuffle, and the joins that made the rows run once.
+    """
+    return rows.repartition(*keys)
+
+
 def number_rows(rows: DataFrame, order: Order, name: str, per: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 in the given order, afresh for each value of the non-null ``per``."""
     return number_runs(sorted_runs(rows, [*per, *order]), name, per)

@@ -15,22 +15,20 @@ def extend_periods(periods: DataFrame | None, observations: DataFrame) -> DataFr
 
     The windows hold one patient's rows, of which there are at most a few for each batch.
     """
-    by_batch = Window.partitionBy("patient_id").orderBy("batch_date")
-    spans = observations.withColumn("closed", F.lead("batch_date").over(by_batch)).selectExpr(
-        "patient_id",
-        "explode(values) as value",
+    rows = observations.selectExpr(
+        "*",
         "batch_date as opened",
         "batch_date as last_seen",
-        "closed",
+        "date(null) as closed",
         "1L as observations",
     )
     if periods is not None:
-        next_seen = observations.groupBy("patient_id").agg(F.min("batch_date").alias("next_seen"))
-        ended = periods.join(next_seen, "patient_id", "left").withColumn(
-            "closed", F.coalesce("closed", "next_seen")
-        )
-        spans = spans.unionByName(ended.select(*spans.columns))
-    return _join_touching(spans)
+        stored = periods.withColumn("values", F.array("value")).drop("value", "episode")
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    newest_first = Window.partitionBy("patient_id").orderBy(F.desc("opened"))
+    next_seen = F.min("batch_date").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    ended = rows.withColumn("closed", F.coalesce("closed", next_seen))
+    return _join_touching(ended.withColumn("value", F.explode("values")))
 
 
 def _join_touching(spans: DataFrame) -> DataFrame:

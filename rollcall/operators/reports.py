@@ -23,7 +23,7 @@ from rollcall.operators.findings import (
     rules_for,
     standard_rules,
 )
-from rollcall.operators.ordering import sorted_runs
+from rollcall.operators.ordering import before_sort, sorted_runs
 
 # A column with no text at all is this wide, and every column gets this much padding.
 EMPTY_WIDTH = 5
@@ -49,14 +49,13 @@ def finding_order() -> list[Column | str]:
 
 def sorted_records(records: DataFrame) -> DataFrame:
     """Records as ``sorted_runs`` by batch and response order, the order of the combined report."""
-    return sorted_runs(records, ["batch_date", *RESPONSE_ORDER])
+    return _sorted(records, *RESPONSE_ORDER)
 
 
 def sorted_findings(matched: DataFrame) -> DataFrame:
     """The rows of all six finding reports, as ``sorted_runs`` by batch, report and report order."""
     kept = dict.fromkeys(["report", *FINDING_COLUMNS, *FINDING_REPORT_COLUMNS])
-    rows = report_rows(matched).select(*kept)
-    return sorted_runs(rows, ["batch_date", "report", *finding_order()])
+    return _sorted(report_rows(matched).select(*kept), "report", *finding_order())
 
 
 def sorted_report(matched: DataFrame, report: Report) -> DataFrame:
@@ -65,7 +64,7 @@ def sorted_report(matched: DataFrame, report: Report) -> DataFrame:
         return sorted_records(matched)
     findings = report_rows(matched, rules_for(report.category))
     rows = findings.select("batch_date", "kind", *RESPONSE_ORDER, *report.columns)
-    return sorted_runs(rows, ["batch_date", *finding_order()])
+    return _sorted(rows, *finding_order())
 
 
 def report_tables(matched: DataFrame, findings: DataFrame) -> list[tuple[Report, DataFrame]]:
@@ -96,6 +95,10 @@ def column_widths(matched: DataFrame) -> DataFrame:
     )
 
 
+def _sorted(rows: DataFrame, *order: Column | str) -> DataFrame:
+    return sorted_runs(before_sort(rows, RESPONSE_ORDER), ["batch_date", *order])
+
+
 def _title() -> Column:
     cases = " ".join(f"when '{each.category}' then '{each.title}'" for each in FINDING_REPORTS)
     return F.expr(f"case category {cases} else '{TRACED_DATA.title}' end")

@@ -2,7 +2,7 @@
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rollcall.functions.batches import named_batch
@@ -13,28 +13,46 @@ from rollcall.layouts import DATE_FIELDS, RECORD_WIDTH, RESPONSE_ORDER, RESPONSE
 from rollcall.operators.joins import broadcast_if_small
 from rollcall.operators.ordering import number_rows
 
+# Fewer lines than this are not worth a task of their own.
+_LINES_PER_TASK = 8_000
 
-def file_frames(lines: DataFrame) -> DataFrame:
-    """Where each file's ``header`` and ``trailer`` are: its first and last non-empty line."""
-    frames = (
-        lines.where("line <> ''")
-        .groupBy("file_name")
-        .agg(F.min("line_no").alias("header"), F.max("line_no").alias("trailer"))
-    )
-    return broadcast_if_small(frames)
 
+def frame_lines(lines: DataFrame) -> DataFrame:
+    """The non-empty lines, each with its file's ``batch_date``, ``header`` and ``trailer``.
 
-def unframe(lines: DataFrame, frames: DataFrame | None = None) -> DataFrame:
-    """Keep the records, each with the ``batch_date`` that its file names.
+    The last two are the numbers of the file's first and last non-empty line. They are found by an
+    aggregate and joined back, so no file has to pass through one task.
 
-    Empty lines go, and so do each file's header and trailer, by position and whatever they hold.
-    They are removed by file and line number, so no file has to pass through one task. ``frames``
-    saves finding them again for a caller that has the ``file_frames`` of these lines.
+    Parsing costs several times more than shuffling. So if the lines turn out to lie in only a few
+    input splits, as one batch's often do, they are spread over the cluster.
     """
-    frames = file_frames(lines) if frames is None else frames
-    frame_lines = frames.selectExpr("file_name", "explode(array(header, trailer)) as line_no")
-    records = lines.where("line <> ''").join(frame_lines, list(RESPONSE_ORDER), "left_anti")
-    return records.withColumn("batch_date", named_batch("file_name"))
+    filled = lines.where("line <> ''")
+    extent = Observation()
+    files = (
+        filled.select("file_name", "line_no", F.spark_partition_id().alias("split"))
+        .groupBy("file_name")
+        .agg(
+            F.expr("min(line_no) as header"),
+            F.expr("max(line_no) as trailer"),
+            F.expr("struct(count(*) as lines, min(split) as low, max(split) as high) as extent"),
+        )
+        .observe(
+            extent,
+            F.expr("coalesce(sum(extent.lines), 0) as lines"),
+            F.expr("coalesce(max(extent.high) - min(extent.low), 0) + 1 as splits"),
+        )
+        .select("file_name", "header", "trailer", named_batch("file_name").alias("batch_date"))
+    )
+    framed = filled.join(broadcast_if_small(files), "file_name")
+    found, cores = extent.get, lines.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, found["lines"] // _LINES_PER_TASK)
+    is_narrow = tasks > 2 * found["splits"]
+    return framed.repartition(tasks, "line_no", "file_name") if is_narrow else framed
+
+
+def unframe(framed: DataFrame) -> DataFrame:
+    """The records among ``frame_lines``. Header and trailer go by position, whatever they hold."""
+    return framed.where("header < line_no and line_no < trailer").drop("header", "trailer")
 
 
 def parse_fields(records: DataFrame) -> DataFrame:
@@ -49,7 +67,7 @@ def parse_fields(records: DataFrame) -> DataFrame:
 
 def parse_responses(lines: DataFrame) -> DataFrame:
     """Every record of the files, parsed, short ones included."""
-    return parse_fields(unframe(lines))
+    return parse_fields(unframe(frame_lines(lines)))
 
 
 def is_full() -> Column:
@@ -59,7 +77,7 @@ def is_full() -> Column:
 
 def numbered_records(lines: DataFrame) -> DataFrame:
     """The full records with ``record_no``, their place among all the records of their file."""
-    numbered = number_rows(unframe(lines), ["line_no"], "record_no", per=["file_name"])
+    numbered = number_rows(unframe(frame_lines(lines)), ["line_no"], "record_no", per=["file_name"])
     full = parse_fields(numbered).where(is_full())
     return full.select("file_name", "record_no", "batch_date", *RESPONSE_POSITIONS)
 

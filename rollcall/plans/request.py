@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from rollcall.layouts import REQUEST_FIELDS
 from rollcall.operators.batches import latest_batch, sent_batches
 from rollcall.operators.extract import extract
-from rollcall.operators.ordering import number_rows
+from rollcall.operators.ordering import before_sort, number_rows
 from rollcall.operators.requests import changed_patients, request_fields, untraced_patients
 from rollcall.operators.responses import parse_responses
 from rollcall.settings import DEFAULTS, Settings
@@ -103,6 +103,7 @@ class RequestJob:
         return self.exchange.snapshots.read(batch_date)
 
     def _deliver_selection(self, request: Request, rows: DataFrame) -> DataFrame:
-        numbered = number_rows(rows, list(REQUEST_FIELDS), "ordinal")
+        order = list(REQUEST_FIELDS)
+        numbered = number_rows(before_sort(rows, order), order, "ordinal")
         self.exchange.inbox.deliver(request, numbered, self.settings.rows_per_request_file)
         return numbered.drop("ordinal")

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators.batches import batch_dates, latest_batch
+from rollcall.operators.batches import answered_batches, latest_batch
 from rollcall.operators.matching import match_responses
 from rollcall.operators.responses import parse_responses
 from rollcall.sources.paths import SharedPath
@@ -40,6 +40,6 @@ def latest_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_responses(archive.responses_to(batch_date), archive.snapshot_of(batch_date))
 
 
-def load_steps(rows: DataFrame) -> list[date]:
-    """The days up to which to load batches: all the backlog in one commit, then the newest."""
-    return batch_dates(rows)[-2:] or [date.min]
+def load_steps(spark: SparkSession, data_dir: str) -> list[date]:
+    """The days up to which to load answers: all the backlog in one commit, then the newest batch."""
+    return answered_batches(Archive(spark, data_dir).response_lines())[-2:] or [date.min]

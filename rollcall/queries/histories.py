@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.analysis import timelines
 from rollcall.operators.extract import current_rows
-from rollcall.queries.common import all_matched, load_steps, output_folder
-from rollcall.sources.scratch import stage
+from rollcall.queries.common import all_matched, all_records, load_steps, output_folder
 from rollcall.sources.tables import Archive, Registry, read_table
 from rollcall.sources.versions import BatchedFolder, Extend, VersionedFolder
 
@@ -20,41 +19,50 @@ def traced_master_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge each batch's answers into a stored table of every patient's newest one."""
-    answers = timelines.latest_answers(all_matched(spark, data_dir))
-    return timelines.master_view(_bring_up_to_date(output, timelines.merge_master, answers))
+    lookups = _lookups(spark, data_dir)
+    master = _bring_up_to_date(timelines.merge_master, lookups, data_dir, output)
+    return timelines.master_view(master)
 
 
 def traced_postcode_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep a dated version of each patient's traced postcode for each period that it lasted."""
-    seen = timelines.postcodes_seen(all_matched(spark, data_dir))
-    return _bring_up_to_date(output, timelines.extend_postcode_history, seen)
+    snapshots = Archive(spark, data_dir).snapshots()
+    seen = timelines.postcodes_seen(all_records(spark, data_dir), snapshots)
+    return _bring_up_to_date(timelines.extend_postcode_history, seen, data_dir, output)
 
 
 def findings_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a ledger of when each discrepancy appeared, how long it stood and when it was gone."""
     checks = timelines.patient_checks(all_matched(spark, data_dir))
-    return _bring_up_to_date(output, timelines.extend_ledger, checks)
+    return _bring_up_to_date(timelines.extend_ledger, checks, data_dir, output)
 
 
 def death_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deaths that the service later withdrew or redated, and if the old date is on record."""
     demographics = read_table(spark, data_dir, "patient_demographics")
-    return timelines.retracted_deaths(all_matched(spark, data_dir), demographics)
+    return timelines.retracted_deaths(_lookups(spark, data_dir), demographics)
 
 
 def best_known_record(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one record per cohort patient: the registry's values, with gaps filled by lookups."""
     current = current_rows(Registry.read(spark, data_dir))
-    records = timelines.complete_records(current, all_matched(spark, data_dir))
+    records = timelines.complete_records(current, _lookups(spark, data_dir))
     return VersionedFolder(output_folder(spark, output)).write(records)
 
 
-def _bring_up_to_date(output: str | None, extend: Extend, rows: DataFrame) -> DataFrame:
-    """Apply whichever batches of the rows the stored table lacks, and return the table."""
-    table = BatchedFolder(output_folder(rows.sparkSession, output))
-    rows = stage(rows)
-    for through in load_steps(rows):
+def _lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    snapshots = Archive(spark, data_dir).snapshots()
+    return timelines.successful_lookups(all_records(spark, data_dir), snapshots)
+
+
+def _bring_up_to_date(
+    extend: Extend, rows: DataFrame, data_dir: str, output: str | None
+) -> DataFrame:
+    """Apply whichever batches the stored table lacks, and return it. Only those are parsed."""
+    spark = rows.sparkSession
+    table = BatchedFolder(output_folder(spark, output))
+    for through in load_steps(spark, data_dir):
         table.advance(extend, rows, through)
     return table.read()

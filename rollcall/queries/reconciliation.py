@@ -141,7 +141,7 @@ def death_backfill_catch_up(
     changes = stage(deaths.chosen_changes(deaths.death_notices(all_matched(spark, data_dir))))
     demographics = read_table(spark, data_dir, "patient_demographics")
     catch_up = CatchUp(BatchedFolder(output_folder(spark, output)), run_time)
-    for through in load_steps(changes):
+    for through in load_steps(spark, data_dir):
         catch_up.run(demographics, changes, through)
     return catch_up.journal()
 

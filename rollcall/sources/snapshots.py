@@ -11,7 +11,7 @@ from rollcall.functions.batches import BATCH_PREFIX, batch_name, batch_of_file,
 from rollcall.functions.csv_text import format_record
 from rollcall.layouts import SNAPSHOT_COLUMNS, SNAPSHOT_HEADINGS
 from rollcall.operators.extract import extract_order, snapshot_text
-from rollcall.operators.ordering import mark_runs, number_runs
+from rollcall.operators.ordering import before_sort, mark_runs, number_runs
 from rollcall.sources import csv_files
 from rollcall.sources.paths import SharedPath
 from rollcall.sources.versions import batch_partition, batch_versions, publish_batches
@@ -30,7 +30,7 @@ class SnapshotFolder:
         self, extract: DataFrame, batch_date: date, rows_per_file: int = csv_files.ROWS_PER_FILE
     ) -> None:
         """Save an extract, in order, in place of any earlier snapshot of the same day."""
-        in_order = snapshot_text(extract).orderBy(*extract_order())
+        in_order = snapshot_text(before_sort(extract, SNAPSHOT_COLUMNS)).orderBy(*extract_order())
         text = in_order.select(_file_text(_place_in_partition() % rows_per_file == 0))
         writer = text.write.option("maxRecordsPerFile", rows_per_file)
         with batch_versions(self.path, batch_date).publish() as version, version.staging() as staged:
