@@ -68,6 +68,25 @@ def coverage(snapshots: DataFrame, records: DataFrame, sent: Sequence[date]) ->
     return balances.where("patients > 0")
 
 
+def answers_by_day(snapshots: DataFrame, records: DataFrame) -> DataFrame:
+    """Per batch and day after it, the patients first answered then and the share answered so far."""
+    first_answers = (
+        records.where(is_full())
+        .groupBy(*PATIENT_BATCH)
+        .agg(F.expr("bigint(datediff(date(min(received_at)), batch_date)) as days"))
+    )
+    histogram = (
+        saved_patients(snapshots)
+        .join(first_answers, list(PATIENT_BATCH), "left")
+        .groupBy("batch_date", "days")
+        .agg(F.count("*").alias("patients"))
+    )
+    batch = Window.partitionBy("batch_date")
+    so_far = F.sum("patients").over(batch.orderBy(F.asc_nulls_last("days")))
+    shares = histogram.withColumn("answered_share", so_far / F.sum("patients").over(batch))
+    return shares.where("days is not null")
+
+
 def conflicting_answers(matched: DataFrame) -> DataFrame:
     """The fields for which one batch's answers about one patient give different values."""
     fields = {f"traced_{f}": comparable(f, F.col(f"traced_{f}")) for f in COMPARED_FIELDS}

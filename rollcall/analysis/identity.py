@@ -37,6 +37,17 @@ def shared_numbers(numbers: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     )
 
 
+def found_as_one(lookups: DataFrame) -> DataFrame:
+    """The patients whose newest successful lookup gave the same NHS number as another patient's.
+
+    This catches double registrations that hold no number, or a wrong one, in the registry.
+    """
+    newest = last_per_key(lookups, ["patient_id"], ["batch_date"])
+    found = stage(newest.select("traced_nhs_no", "patient_id", "batch_date"))
+    shared = found.groupBy("traced_nhs_no").agg(F.count("*").alias("patient_count"))
+    return lookup(found, shared.where("patient_count > 1"), ["traced_nhs_no"])
+
+
 def number_clusters(numbers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The patients tied to others by shared national numbers, directly or through chains.
 

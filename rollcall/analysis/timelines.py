@@ -49,12 +49,6 @@ def snapshot_change_log(snapshots: DataFrame, batches: Sequence[date]) -> DataFr
     )
 
 
-def successful_lookups(records: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The last answer that found each patient in each batch."""
-    found = last_answers(records.where(is_traced()), snapshots)
-    return found.select(*PATIENT_BATCH, *RESPONSE_ORDER, *TRACED_COLUMNS)
-
-
 def merge_master(master: DataFrame | None, lookups: DataFrame) -> DataFrame:
     """Merge ``successful_lookups`` into a table of each patient's newest one.
 

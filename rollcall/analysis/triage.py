@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import DAY, MONTH_DAY, valid_date
 from rollcall.functions.text import one_slip_apart, upper_or_empty, without
 from rollcall.layouts import DATE_FIELDS, NAME_FIELDS, RESPONSE_ORDER
+from rollcall.operators.deaths import manual_rows
 from rollcall.operators.extract import dated_addresses
 from rollcall.operators.findings import (
     COMPARISONS,
@@ -117,6 +118,36 @@ def postcode_verdicts(
     )
 
 
+def doubtful_changes(
+    changes: DataFrame, demographics: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The dates of death that a backfill would write but that a person should look at first.
+
+    ``doubt`` is the first that applies: the date falls after the answer arrived (``in_future``) or
+    before a recorded birth (``before_birth``), it would replace another date entered since the
+    snapshot (``overwrites``), or it was completed from a year or month (``inexact``).
+    """
+    on_record = (
+        manual_rows(demographics, settings)
+        .groupBy("patient_id")
+        .agg(
+            F.expr("max(date_of_birth) as born"),
+            F.expr("min(date_of_death) as first_entered"),
+            F.expr("max(date_of_death) as last_entered"),
+        )
+    )
+    doubt = """
+        case
+            when date_of_death > date(received_at) then 'in_future'
+            when date_of_death < born then 'before_birth'
+            when date_of_death <> first_entered or date_of_death <> last_entered then 'overwrites'
+            when filled is not null then 'inexact'
+        end as doubt
+    """
+    judged = changes.join(on_record, "patient_id").selectExpr(*_RECORD, "date_of_death", doubt)
+    return judged.where("doubt is not null")
+
+
 def worklists(matched: DataFrame, length: int = 25) -> DataFrame:
     """Each hospital's ``length`` patients with discrepancies in the most categories of a batch."""
     patients = (

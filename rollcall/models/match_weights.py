@@ -17,7 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.layouts import RESPONSE_ORDER
+from rollcall.operators.findings import MISSING, rules_for
 from rollcall.operators.matching import sides_agree
+from rollcall.sources.scratch import stage
 
 WEIGHED_FIELDS = ("nhs_no", "first_name", "last_name", "birth_date", "gender", "postcode")
 ITERATIONS = 20
@@ -84,14 +87,7 @@ class MatchModel:
 
 def estimate_answer_quality(matched: DataFrame) -> DataFrame:
     """How often the service answers about the right person, and what each field shows of that."""
-    agreement = matched.select(*(sides_agree(f).cast("int").alias(f) for f in WEIGHED_FIELDS))
-    patterns = Patterns.count(agreement.dropna(how="all"), WEIGHED_FIELDS)
-    start = MatchModel(
-        match_share=0.9,
-        m=dict.fromkeys(WEIGHED_FIELDS, (0.1, 0.9)),
-        u=dict.fromkeys(WEIGHED_FIELDS, (0.9, 0.1)),
-    )
-    model = start.fit(patterns)
+    patterns, model = _fit_answers(matched.withColumns(_agreement()))
     estimates = [
         {
             "field": field,
@@ -106,6 +102,34 @@ def estimate_answer_quality(matched: DataFrame) -> DataFrame:
     return matched.sparkSession.createDataFrame(pa.Table.from_pylist(estimates))
 
 
+def suspect_answers(matched: DataFrame, below: float = 0.5) -> DataFrame:
+    """The answers whose chance of being about the right person is under ``below``.
+
+    ``reports_death`` marks the dangerous ones, which would give a living patient a stranger's death.
+    """
+    (death_is_new,) = rules_for("death_date", MISSING)
+    kept = ["batch_date", *RESPONSE_ORDER, "patient_id", "reports_death"]
+    flagged = matched.withColumn("reports_death", death_is_new.fires)
+    compared = stage(flagged.withColumns(_agreement()).select(*kept, *WEIGHED_FIELDS))
+    _, model = _fit_answers(compared)
+    scored = compared.select(*kept, model.match_probability().alias("match_probability"))
+    return scored.where(F.col("match_probability") < below)
+
+
+def _agreement() -> dict[str, Column]:
+    return {field: sides_agree(field).cast("int") for field in WEIGHED_FIELDS}
+
+
+def _fit_answers(compared: DataFrame) -> tuple[Patterns, MatchModel]:
+    patterns = Patterns.count(compared.dropna(how="all", subset=WEIGHED_FIELDS), WEIGHED_FIELDS)
+    start = MatchModel(
+        match_share=0.9,
+        m=dict.fromkeys(WEIGHED_FIELDS, (0.1, 0.9)),
+        u=dict.fromkeys(WEIGHED_FIELDS, (0.9, 0.1)),
+    )
+    return patterns, start.fit(patterns)
+
+
 def _likelihood(chances: Mapping[str, Sequence[float]], patterns: Patterns) -> np.ndarray:
     by_field = [
         np.where(patterns.known(field), np.take(by_level, patterns.levels[field]), 1.0)

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators.batches import answered_batches, latest_batch
-from rollcall.operators.matching import match_responses
+from rollcall.operators.matching import match_responses, successful_lookups
 from rollcall.operators.responses import parse_responses
 from rollcall.sources.paths import SharedPath
 from rollcall.sources.scratch import new_scratch_path
@@ -40,6 +40,11 @@ def latest_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_responses(archive.responses_to(batch_date), archive.snapshot_of(batch_date))
 
 
+def all_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last answer that found each patient in each archived batch."""
+    return successful_lookups(all_records(spark, data_dir), Archive(spark, data_dir).snapshots())
+
+
 def load_steps(spark: SparkSession, data_dir: str) -> list[date]:
     """The days up to which to load answers: all the backlog in one commit, then the newest batch."""
     return answered_batches(Archive(spark, data_dir).response_lines())[-2:] or [date.min]

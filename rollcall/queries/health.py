@@ -60,6 +60,12 @@ def batch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchange_health.coverage(archive.snapshots(), records, sent_batches(archive.run_log()))
 
 
+def response_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each batch answered after so many days, which tells when to reconcile."""
+    snapshots = Archive(spark, data_dir).snapshots()
+    return exchange_health.answers_by_day(snapshots, all_records(spark, data_dir))
+
+
 def repeat_response_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients who were answered more than once in a batch, with conflicting values."""
     return exchange_health.conflicting_answers(all_matched(spark, data_dir))

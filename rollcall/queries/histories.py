@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.analysis import timelines
 from rollcall.operators.extract import current_rows
-from rollcall.queries.common import all_matched, all_records, load_steps, output_folder
+from rollcall.queries.common import all_lookups, all_matched, all_records, load_steps, output_folder
 from rollcall.sources.tables import Archive, Registry, read_table
 from rollcall.sources.versions import BatchedFolder, Extend, VersionedFolder
 
@@ -19,7 +19,7 @@ def traced_master_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge each batch's answers into a stored table of every patient's newest one."""
-    lookups = _lookups(spark, data_dir)
+    lookups = all_lookups(spark, data_dir)
     master = _bring_up_to_date(timelines.merge_master, lookups, data_dir, output)
     return timelines.master_view(master)
 
@@ -42,21 +42,16 @@ def findings_ledger(spark: SparkSession, data_dir: str, output: str | None = Non
 def death_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deaths that the service later withdrew or redated, and if the old date is on record."""
     demographics = read_table(spark, data_dir, "patient_demographics")
-    return timelines.retracted_deaths(_lookups(spark, data_dir), demographics)
+    return timelines.retracted_deaths(all_lookups(spark, data_dir), demographics)
 
 
 def best_known_record(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one record per cohort patient: the registry's values, with gaps filled by lookups."""
     current = current_rows(Registry.read(spark, data_dir))
-    records = timelines.complete_records(current, _lookups(spark, data_dir))
+    records = timelines.complete_records(current, all_lookups(spark, data_dir))
     return VersionedFolder(output_folder(spark, output)).write(records)
 
 
-def _lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    snapshots = Archive(spark, data_dir).snapshots()
-    return timelines.successful_lookups(all_records(spark, data_dir), snapshots)
-
-
 def _bring_up_to_date(
     extend: Extend, rows: DataFrame, data_dir: str, output: str | None
 ) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.analysis import identity
 from rollcall.models import linkage
-from rollcall.models.match_weights import estimate_answer_quality
-from rollcall.queries.common import all_matched, output_folder
+from rollcall.models.match_weights import estimate_answer_quality, suspect_answers
+from rollcall.queries.common import all_lookups, all_matched, output_folder
 from rollcall.sources.tables import read_table, read_tables
 from rollcall.sources.versions import VersionedFolder
 
@@ -20,6 +20,11 @@ def duplicate_patient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.number_clusters(read_table(spark, data_dir, "patient_numbers"))
 
 
+def traced_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patients whom the service last found to be the same person as another patient."""
+    return identity.found_as_one(all_lookups(spark, data_dir))
+
+
 def nhs_number_succession(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each replaced or mistyped NHS number, resolved to the number now in use."""
     return identity.number_succession(all_matched(spark, data_dir))
@@ -35,6 +40,11 @@ def match_weight_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_answer_quality(all_matched(spark, data_dir))
 
 
+def wrong_person_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers that, by the estimated match weights, are more likely about someone else."""
+    return suspect_answers(all_matched(spark, data_dir))
+
+
 def probabilistic_patient_linkage(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -53,6 +53,12 @@ def postcode_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.postcode_verdicts(all_matched(spark, data_dir), addresses)
 
 
+def doubtful_death_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's dates of death that are impossible, inexact or would overwrite another."""
+    changes = chosen_changes(death_notices(all_matched(spark, data_dir)))
+    return triage.doubtful_changes(changes, read_table(spark, data_dir, "patient_demographics"))
+
+
 def findings_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of 50 flagged patients from each batch and category."""
     return triage.audit_sample(all_matched(spark, data_dir))

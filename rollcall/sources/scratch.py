@@ -38,8 +38,8 @@ def stage(rows: DataFrame) -> DataFrame:
 def _checkpoint_folder(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        context.setCheckpointDir(configured or _temporary_folder(context.master))
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _temporary_folder(context.master)
+        context.setCheckpointDir(folder)
     return SharedPath(spark, context.getCheckpointDir())
 
 

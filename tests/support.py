@@ -2,13 +2,18 @@
 
 import csv
 import io
+import os
 from collections import Counter
-from datetime import date, datetime
+from contextlib import contextmanager
+from datetime import UTC, date, datetime
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from rollcall.layouts import RECORD_WIDTH, RESPONSE_POSITIONS, SNAPSHOT_VALUES
 from rollcall.sources.tables import SCHEMAS
@@ -38,7 +43,7 @@ def arrow_table(schema, rows):
 
 def frame(spark, schema, rows):
     """Tuples as a DataFrame."""
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def write_tables(path, **tables):
@@ -106,6 +111,29 @@ def local(path):
     return Path(path.uri.removeprefix("file:"))
 
 
+def write_outbox(outbox, lines):
+    """Put ``response_lines`` rows, which must be in order, into a folder as text files."""
+    outbox.make_folder()
+    for name, _, arrived, line in lines:
+        with local(outbox / name).open("a", newline="", encoding="utf-8") as file:
+            file.write(f"{line}\r\n")
+        os.utime(local(outbox / name), (0, arrived.replace(tzinfo=UTC).timestamp()))
+
+
+@contextmanager
+def stop_at(owner, name, call=1):
+    """Expect the block to be cut short, as by a crash, on reaching that call of a function."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == call:
+            raise InterruptedError
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, stopping), pytest.raises(InterruptedError):
+        yield
+
+
 def csv_files(path):
     """The records of each CSV file in a folder, in name order, read without Spark."""
     contents = []
