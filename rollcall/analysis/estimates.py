@@ -7,7 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.batches import in_batches
+from rollcall.functions.dates import date_literal
 from rollcall.functions.text import as_text, blank_to_null
+from rollcall.operators.batches import batch_dates
 from rollcall.settings import DEFAULTS, Settings
 
 # HyperLogLog with 2^14 registers: at most 16 kB a sketch, and a standard error of 0.8%.
@@ -27,6 +30,14 @@ def patient_sketches(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def refresh_sketches(stored: DataFrame | None, snapshots: DataFrame) -> DataFrame:
+    """Sketch the snapshots, and keep the stored sketches of batches that are no longer archived."""
+    fresh = patient_sketches(snapshots)
+    if stored is None:
+        return fresh
+    return fresh.unionByName(stored.where(~in_batches(batch_dates(snapshots))))
+
+
 def patients_over_time(sketches: DataFrame) -> DataFrame:
     """From ``patient_sketches`` alone, a hospital's distinct patients in and up to each batch."""
     so_far = Window.partitionBy("hospital").orderBy("batch_date")
@@ -46,7 +57,7 @@ def address_ages(
     ages = (
         addresses.dropna(subset=["patient_id", "modified_date"])
         .groupBy("patient_id", blank_to_null("source_type").alias("source_type"))
-        .agg(F.datediff(F.lit(as_of), F.max("modified_date").cast("date")).alias("age"))
+        .agg(F.datediff(date_literal(as_of), F.max("modified_date").cast("date")).alias("age"))
     )
     shares = [percentile / 100 for percentile in percentiles]
     sources = ages.groupBy("source_type").agg(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.batches import in_batches, named_batch
@@ -69,7 +69,7 @@ def coverage(snapshots: DataFrame, records: DataFrame, sent: Sequence[date]) ->
 
 
 def answers_by_day(snapshots: DataFrame, records: DataFrame) -> DataFrame:
-    """Per batch and day after it, the patients first answered then and the share answered so far."""
+    """Per batch and day after it, the patients first answered then and the share so far."""
     first_answers = (
         records.where(is_full())
         .groupBy(*PATIENT_BATCH)

@@ -10,10 +10,11 @@ from rollcall.functions.identifiers import nhs_number_problem
 from rollcall.functions.text import as_text, blank_to_null
 from rollcall.operators import extract
 from rollcall.operators.extract import is_manual
-from rollcall.operators.joins import lookup
+from rollcall.operators.joins import broadcast_if_small, lookup
 from rollcall.operators.matching import comparable
 from rollcall.operators.ordering import first_per_key
 from rollcall.settings import DEFAULTS, Settings
+from rollcall.sources.scratch import checkpoint
 from rollcall.sources.tables import Registry
 
 _DEMOGRAPHIC_FIELDS = ("first_name", "last_name", "date_of_birth", "date_of_death", "gender")
@@ -137,7 +138,7 @@ def posthumous_activity(
         addresses.selectExpr("patient_id", "modified_date", "false")
     )
     return (
-        lookup(activity, deaths, ["patient_id"])
+        lookup(activity, broadcast_if_small(checkpoint(deaths)), ["patient_id"])
         .where("date(at) > date_of_death")
         .groupBy("patient_id", "date_of_death", "backfilled")
         .agg(

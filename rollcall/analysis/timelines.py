@@ -66,7 +66,8 @@ def merge_master(master: DataFrame | None, lookups: DataFrame) -> DataFrame:
         }
     )
     newest = gathered.where("superseded_on is null").drop("superseded_on")
-    return newest.withColumn("batch_dates", F.sort_array(F.array_distinct(F.flatten("batch_dates"))))
+    all_dates = F.sort_array(F.array_distinct(F.flatten("batch_dates")))
+    return newest.withColumn("batch_dates", all_dates)
 
 
 def master_view(master: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
@@ -56,7 +57,7 @@ def land(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def request(spark: SparkSession, options: argparse.Namespace) -> None:
     """First stage: save the cohort's snapshot and deliver its request."""
-    job = RequestJob(_exchange(spark, options), options.settings)
+    job = RequestJob(_exchange(spark, options), _settings(options))
     registry = Registry.read(spark, options.registry)
     sent = Request(options.request_number, options.run_date)
     if options.incremental:
@@ -68,14 +69,14 @@ def request(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Deliver and log every saved snapshot that is not logged as sent."""
-    job = RequestJob(_exchange(spark, options), options.settings)
+    job = RequestJob(_exchange(spark, options), _settings(options))
     sent = job.resume(options.request_number, job.exchange)
     log.info("Resumed %d batches", len(sent))
 
 
 def retrace(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ask again about the latest batch's patients who were not answered or not found."""
-    job = RequestJob(_exchange(spark, options), options.settings)
+    job = RequestJob(_exchange(spark, options), _settings(options))
     requested = job.retrace(options.request_number, job.exchange)
     log.info("Asked again about %d patients", requested.count())
 
@@ -83,7 +84,7 @@ def retrace(spark: SparkSession, options: argparse.Namespace) -> None:
 def reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Second stage: report on the latest batch, backfill deaths, and print the reports' folder."""
     exchange, home = _exchange(spark, options), SharedPath(spark, options.home)
-    job = ReconcileJob(exchange, home, options.run_time, options.settings, options.strict)
+    job = ReconcileJob(exchange, home, options.run_time, _settings(options), options.strict)
     saved = job.run(read_table(spark, options.registry, "patient_demographics"))
     if saved is None:
         raise RollcallError("there is nothing to reconcile yet")
@@ -103,6 +104,13 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _settings(options: argparse.Namespace) -> Settings:
+    """The settings file, if any, with the values that were given as options on top."""
+    given = {field.name: getattr(options, field.name, None) for field in fields(Settings)}
+    settings = Settings.from_toml(options.settings) if options.settings else DEFAULTS
+    return replace(settings, **{name: value for name, value in given.items() if value is not None})
+
+
 def _exchange(spark: SparkSession, options: argparse.Namespace) -> Exchange:
     folders = (options.home, options.inbox, options.outbox)
     return Exchange.at(*(SharedPath(spark, folder) if folder else None for folder in folders))
@@ -126,7 +134,9 @@ def _parser() -> argparse.ArgumentParser:
         "--home": {"required": True, "help": "the folder for snapshots, the log and reports"},
         "--inbox": {"help": "the service's inbox (default: inbox under home)"},
         "--outbox": {"help": "the service's outbox (default: outbox under home)"},
-        "--settings": {"type": Settings.from_toml, "default": DEFAULTS, "help": "a TOML file"},
+        "--settings": {"help": "a TOML file of settings"},
+        "--rows-per-request-file": {"type": int, "help": "the most rows in one request file"},
+        "--audit-user": {"type": int, "help": "the user id to stamp on backfilled rows"},
         "--request-number": {"type": int, "required": True, "help": "the next unused number"},
         "--run-date": {"type": date.fromisoformat, "default": now.date(), "help": "default: today"},
         "--run-time": {"type": datetime.fromisoformat, "default": now, "help": "default: now"},
@@ -138,12 +148,13 @@ def _parser() -> argparse.ArgumentParser:
         "--save": {"help": "a new folder to write the result to, as Parquet"},
     }
     exchange = ["--home", "--inbox", "--outbox", "--settings"]
+    sending = [*exchange, "--request-number", "--rows-per-request-file"]
     commands: dict[Command, list[str]] = {
         land: ["--source", "--format", "--table", "--connections", "--landing", "--run-date"],
-        request: ["--registry", *exchange, "--request-number", "--run-date", "--incremental"],
-        resume: [*exchange, "--request-number"],
-        retrace: [*exchange, "--request-number"],
-        reconcile: ["--registry", *exchange, "--run-time", "--strict"],
+        request: ["--registry", *sending, "--run-date", "--incremental"],
+        resume: sending,
+        retrace: sending,
+        reconcile: ["--registry", *exchange, "--run-time", "--audit-user", "--strict"],
         query: ["name", "--data", "--output", "--save"],
     }
     parser = argparse.ArgumentParser(prog="rollcall")

@@ -1,6 +1,7 @@
 """Single CSV records held in a text column: quotes are doubled and nothing is trimmed."""
 
 from collections.abc import Iterable, Mapping
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,7 +32,10 @@ def parse_record(record: Column | str, positions: Mapping[str, int], width: int)
 
 def format_record(columns: Iterable[str | None]) -> Column:
     """Join text columns into a record, quoting only where needed. ``None`` is an empty field."""
-    fields = ("''" if column is None else _format_field(f"`{column}`") for column in columns)
+    fields = []
+    for is_empty, run in groupby(columns, key=lambda column: column is None):
+        # A run of empty fields is one literal, which keeps a sparse layout's generated code small.
+        fields += ["'" + ",".join("" for _ in run) + "'"] if is_empty else map(_format_field, run)
     return F.expr(f"concat_ws(',', {', '.join(fields)})")
 
 

@@ -105,7 +105,7 @@ def estimate_answer_quality(matched: DataFrame) -> DataFrame:
 def suspect_answers(matched: DataFrame, below: float = 0.5) -> DataFrame:
     """The answers whose chance of being about the right person is under ``below``.
 
-    ``reports_death`` marks the dangerous ones, which would give a living patient a stranger's death.
+    ``reports_death`` marks the dangerous ones, which would give a patient a stranger's death.
     """
     (death_is_new,) = rules_for("death_date", MISSING)
     kept = ["batch_date", *RESPONSE_ORDER, "patient_id", "reports_death"]

@@ -118,7 +118,7 @@ def replay_journal(
 
 
 def count_changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: the ``row_count`` of a table, and the ``changed_rows`` that it did not have before."""
+    """One row: a table's ``row_count``, and the ``changed_rows`` that it did not have before."""
     both = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
     copies = both.groupBy(*before.columns).agg(
         F.expr("count_if(sign > 0) as held"), F.expr("greatest(sum(sign), 0) as gained")

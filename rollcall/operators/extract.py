@@ -42,13 +42,21 @@ def cohort(
 
 
 def national_numbers(numbers: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
-    """Patients' distinct manual numbers of each kind, by the column that they fill."""
-    manual = numbers.where(is_manual(settings))
+    """Patients' distinct manual numbers of each kind, by the column that they fill.
+
+    The kinds are bits of one aggregate, so that a plan which uses them all scans the table once.
+    """
+    groups = settings.national_groups
+    bits = {column: 1 << place for place, column in enumerate(groups)}
+    kind = " + ".join(f"if(number_group_id = {groups[name]}, {bits[name]}, 0)" for name in groups)
+    held = (
+        numbers.where(is_manual(settings) & F.col("number_group_id").isin(*groups.values()))
+        .groupBy("patient_id", "number")
+        .agg(F.expr(f"bit_or({kind}) as kinds"))
+    )
     return {
-        column: manual.where(F.col("number_group_id") == group)
-        .selectExpr("patient_id", f"number as {column}")
-        .distinct()
-        for column, group in settings.national_groups.items()
+        column: held.where(f"kinds & {bit} > 0").selectExpr("patient_id", f"number as {column}")
+        for column, bit in bits.items()
     }
 
 
@@ -81,13 +89,10 @@ def hospital_numbers(
 
     A group listed under several names goes by the smallest.
     """
-    hospitals = (
-        care_groups.where(F.col("type") == settings.hospital_type)
-        .groupBy(F.col("id").alias("group_id"))
-        .agg(F.min("name").alias("hospital"))
-    )
+    listed = care_groups.where(F.col("type") == settings.hospital_type)
+    hospitals = listed.groupBy(F.col("id").alias("group_id")).agg(F.min("name").alias("hospital"))
     issued = numbers.selectExpr("patient_id", "number_group_id as group_id", "created_date")
-    named = issued.join(broadcast_if_small(hospitals), "group_id")
+    named = issued.join(broadcast_if_small(hospitals, listed.count()), "group_id")
     return named.select("patient_id", "group_id", "hospital", "created_date")
 
 

@@ -2,25 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.sources.scratch import checkpoint
-
 # At the widths joined here (a few keys, a name or a date) this is some tens of megabytes.
 BROADCAST_ROW_LIMIT = 500_000
 
 _KEY_HASH = "_key_hash"
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Store and count the rows, and ask for a broadcast if they are few; else the join shuffles.
+def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Ask for a broadcast if the rows are few; otherwise their join shuffles.
 
-    Spark would discover a small side by itself, but only after shuffling the large one.
+    Spark would discover a small side by itself, but only after shuffling the large one. The rows
+    are counted, so they should be stored, unless the caller knows a bound and gives it.
     """
-    size = Observation()
-    stored = checkpoint(rows.observe(size, F.count("*").alias("rows")))
-    return F.broadcast(stored) if size.get["rows"] <= BROADCAST_ROW_LIMIT else stored
+    size = rows.count() if at_most is None else at_most
+    return F.broadcast(rows) if size <= BROADCAST_ROW_LIMIT else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -82,7 +82,7 @@ def number_runs(runs: DataFrame, name: str, per: Sequence[str] = ()) -> DataFram
     if per:
         rows_so_far = F.sum("size").over(Window.partitionBy(*per).orderBy(_RUN))
         shifts = sizes.select(*keys, (rows_so_far - F.expr("size + start - 1")).alias("_shift"))
-        shifted = runs.join(broadcast_if_small(shifts), keys)
+        shifted = runs.join(broadcast_if_small(checkpoint(shifts)), keys)
     else:
         shifted = runs.withColumn("_shift", _shift_by_partition(sizes))
     numbered = shifted.withColumn(name, F.expr(f"{_POSITION} + _shift"))

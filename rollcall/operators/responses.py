@@ -2,7 +2,7 @@
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.batches import named_batch
@@ -12,6 +12,7 @@ from rollcall.functions.text import digits_of
 from rollcall.layouts import DATE_FIELDS, RECORD_WIDTH, RESPONSE_ORDER, RESPONSE_POSITIONS
 from rollcall.operators.joins import broadcast_if_small
 from rollcall.operators.ordering import number_rows
+from rollcall.sources.scratch import checkpoint
 
 # Fewer lines than this are not worth a task of their own.
 _LINES_PER_TASK = 8_000
@@ -27,26 +28,23 @@ def frame_lines(lines: DataFrame) -> DataFrame:
     input splits, as one batch's often do, they are spread over the cluster.
     """
     filled = lines.where("line <> ''")
-    extent = Observation()
-    files = (
+    files = checkpoint(
         filled.select("file_name", "line_no", F.spark_partition_id().alias("split"))
         .groupBy("file_name")
         .agg(
+            named_batch("file_name").alias("batch_date"),
             F.expr("min(line_no) as header"),
             F.expr("max(line_no) as trailer"),
             F.expr("struct(count(*) as lines, min(split) as low, max(split) as high) as extent"),
         )
-        .observe(
-            extent,
-            F.expr("coalesce(sum(extent.lines), 0) as lines"),
-            F.expr("coalesce(max(extent.high) - min(extent.low), 0) + 1 as splits"),
-        )
-        .select("file_name", "header", "trailer", named_batch("file_name").alias("batch_date"))
     )
-    framed = filled.join(broadcast_if_small(files), "file_name")
-    found, cores = extent.get, lines.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, found["lines"] // _LINES_PER_TASK)
-    is_narrow = tasks > 2 * found["splits"]
+    file_count, line_count, splits = files.selectExpr(
+        "count(*)", "sum(extent.lines)", "max(extent.high) - min(extent.low) + 1"
+    ).first()
+    framed = filled.join(broadcast_if_small(files.drop("extent"), file_count), "file_name")
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, (line_count or 0) // _LINES_PER_TASK)
+    is_narrow = tasks > 2 * (splits or 0)
     return framed.repartition(tasks, "line_no", "file_name") if is_narrow else framed
 
 

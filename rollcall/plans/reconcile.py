@@ -11,7 +11,6 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollcall.functions.batches import batch_name
 from rollcall.layouts import Report

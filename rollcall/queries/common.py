@@ -46,5 +46,5 @@ def all_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_steps(spark: SparkSession, data_dir: str) -> list[date]:
-    """The days up to which to load answers: all the backlog in one commit, then the newest batch."""
+    """The days up to which to load answers: the backlog in one commit, then the newest batch."""
     return answered_batches(Archive(spark, data_dir).response_lines())[-2:] or [date.min]

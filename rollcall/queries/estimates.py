@@ -19,9 +19,9 @@ def approx_patients_per_hospital(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each hospital's distinct patients in and up to each batch, from small stored sketches."""
-    sketches = estimates.patient_sketches(Archive(spark, data_dir).snapshots())
-    stored = VersionedFolder(output_folder(spark, output)).write(sketches)
-    return estimates.patients_over_time(stored)
+    table = VersionedFolder(output_folder(spark, output))
+    sketches = table.update(estimates.refresh_sketches, Archive(spark, data_dir).snapshots())
+    return estimates.patients_over_time(sketches)
 
 
 def approx_address_age(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

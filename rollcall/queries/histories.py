@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.analysis import timelines
+from rollcall.functions.batches import in_batches
 from rollcall.operators.extract import current_rows
 from rollcall.queries.common import all_lookups, all_matched, all_records, load_steps, output_folder
 from rollcall.sources.tables import Archive, Registry, read_table
@@ -18,10 +19,15 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def traced_master_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Merge each batch's answers into a stored table of every patient's newest one."""
-    lookups = all_lookups(spark, data_dir)
-    master = _bring_up_to_date(timelines.merge_master, lookups, data_dir, output)
-    return timelines.master_view(master)
+    """Merge each batch's answers into a stored table of every patient's newest one.
+
+    The backlog goes in as one merge and the newest batch as another. Merging a batch again is
+    harmless, so a rerun on the same ``output`` also takes in the files that came late.
+    """
+    table, lookups = VersionedFolder(output_folder(spark, output)), all_lookups(spark, data_dir)
+    is_newest = in_batches(load_steps(spark, data_dir)[-1:])
+    table.update(timelines.merge_master, lookups.where(~is_newest))
+    return timelines.master_view(table.update(timelines.merge_master, lookups.where(is_newest)))
 
 
 def traced_postcode_history(

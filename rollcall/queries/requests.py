@@ -21,6 +21,7 @@ from rollcall.sources.csv_files import read_csv
 from rollcall.sources.exchange import Exchange
 from rollcall.sources.inbox import Request
 from rollcall.sources.registry import FileSource
+from rollcall.sources.scratch import checkpoint
 from rollcall.sources.snapshots import LINE_ENDING, SnapshotFolder
 from rollcall.sources.tables import Archive, Registry, table_path
 from rollcall.sources.text_files import write_lines
@@ -133,7 +134,7 @@ def request_service_format(
     rows = request_fields(archive.snapshots(), "batch_date", "line_no")
     numbered = number_rows(rows, ["line_no"], "ordinal", per=["batch_date"])
     requests = numbered.withColumn("request_number", by_batch(numbers, "bigint"))
-    lines = service_lines(requests, settings.rows_per_request_file)
+    lines = checkpoint(service_lines(requests, settings.rows_per_request_file))
     with VersionedFolder(output_folder(spark, output)).publish() as version:
         write_lines(lines, version)
     return lines

@@ -1,5 +1,6 @@
 WITH deaths AS (
-    SELECT patient_id, date_of_death, coalesce(bool_or(modified_user_id = 2518), false) AS backfilled
+    SELECT patient_id, date_of_death,
+        coalesce(bool_or(modified_user_id = 2518), false) AS backfilled
     FROM patient_demographics
     WHERE source_type = 'MANUAL'
     GROUP BY patient_id, date_of_death

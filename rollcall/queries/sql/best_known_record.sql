@@ -1,9 +1,9 @@
 WITH usable AS (
     SELECT * REPLACE (
-        if(try_cast(traced_birth_date AS DATE)::VARCHAR = traced_birth_date, traced_birth_date, NULL)
-            AS traced_birth_date,
-        if(try_cast(traced_death_date AS DATE)::VARCHAR = traced_death_date, traced_death_date, NULL)
-            AS traced_death_date
+        if(try_cast(traced_birth_date AS DATE)::VARCHAR = traced_birth_date,
+            traced_birth_date, NULL) AS traced_birth_date,
+        if(try_cast(traced_death_date AS DATE)::VARCHAR = traced_death_date,
+            traced_death_date, NULL) AS traced_death_date
     )
     FROM traced_master_upsert
 )

@@ -4,7 +4,8 @@ WITH cells AS (
     FROM answer_counts
 )
 SELECT batch_date,
-    ['hospital_category', 'hospital', 'category', 'all'][grouping(c.hospital, category) + 1] AS level,
+    ['hospital_category', 'hospital', 'category', 'all'][grouping(c.hospital, category) + 1]
+        AS level,
     c.hospital, category, count(DISTINCT patient_id) AS answered, count(kind) AS findings,
     count(DISTINCT patient_id) FILTER (kind IS NOT NULL) AS flagged,
     flagged / answered AS flagged_share

@@ -12,10 +12,12 @@ WITH names AS (
     WHERE u.traced_first_name <> '' AND u.traced_last_name <> ''
 )
 SELECT batch_date, file_name, line_no, patient_id,
-    levenshtein(translate(first_name, alphabet, bytes), translate(traced_first_name, alphabet, bytes))
-        AS first_distance,
-    levenshtein(translate(last_name, alphabet, bytes), translate(traced_last_name, alphabet, bytes))
-        AS last_distance,
+    levenshtein(
+        translate(first_name, alphabet, bytes), translate(traced_first_name, alphabet, bytes)
+    ) AS first_distance,
+    levenshtein(
+        translate(last_name, alphabet, bytes), translate(traced_last_name, alphabet, bytes)
+    ) AS last_distance,
     CASE
         WHEN '' IN (first_name, last_name) THEN 'registry_blank'
         WHEN [first_name, last_name] = [traced_last_name, traced_first_name] THEN 'swapped'

@@ -8,7 +8,9 @@ cells AS (
     UNPIVOT INCLUDE NULLS (value FOR field IN (COLUMNS(* EXCLUDE (batch_date, id))))
 ),
 newer AS (SELECT steps.*, id, field, value FROM steps JOIN cells USING (batch_date)),
-older AS (SELECT steps.*, id, field, value FROM steps JOIN cells ON cells.batch_date = previous_date)
+older AS (
+    SELECT steps.*, id, field, value FROM steps JOIN cells ON cells.batch_date = previous_date
+)
 SELECT batch_date, previous_date, id AS patient_id, field,
     CASE WHEN older.id IS NULL THEN 'added' WHEN newer.id IS NULL THEN 'removed' ELSE 'edited' END
         AS change,

@@ -33,7 +33,8 @@ class SnapshotFolder:
         in_order = snapshot_text(before_sort(extract, SNAPSHOT_COLUMNS)).orderBy(*extract_order())
         text = in_order.select(_file_text(_place_in_partition() % rows_per_file == 0))
         writer = text.write.option("maxRecordsPerFile", rows_per_file)
-        with batch_versions(self.path, batch_date).publish() as version, version.staging() as staged:
+        versions = batch_versions(self.path, batch_date)
+        with versions.publish() as version, version.staging() as staged:
             writer.text(staged.uri, lineSep=LINE_ENDING)
             parts = [part for part in staged.glob("part-*") if part.size() > 0]
             if not parts:

@@ -72,6 +72,10 @@ class VersionedFolder:
             rows.write.parquet(version.uri)
         return self.path.spark.read.schema(rows.schema).parquet(version.uri)
 
+    def update(self, extend: Extend, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Publish the table in force, if any, extended by the rows, and return it as stored."""
+        return self.write(extend(self.read() if self.versions() else None, rows), label)
+
     def read(self) -> DataFrame:
         """The Parquet table in force."""
         return self.path.spark.read.parquet(self.current().path.uri)
@@ -99,8 +103,7 @@ class BatchedFolder(VersionedFolder):
     def advance(self, extend: Extend, rows: DataFrame, through: date) -> None:
         """Publish the stored table extended by the pending rows, unless ``through`` is covered."""
         if not self.covers(through):
-            stored = self.read() if self.versions() else None
-            self.write(extend(stored, self.pending(rows, through)), through.isoformat())
+            self.update(extend, self.pending(rows, through), through.isoformat())
 
 
 def batch_versions(folder: SharedPath, batch_date: date) -> VersionedFolder:

@@ -11,6 +11,7 @@ from rollcall.layouts import RESPONSE_ORDER, RESPONSE_POSITIONS
 from rollcall.operators import deaths, matching
 from rollcall.operators.batches import sent_batches
 from rollcall.operators.findings import FINDING_COLUMNS, apply_rules
+from rollcall.operators.joins import broadcast_if_small
 from rollcall.operators.matching import PATIENT_BATCH, is_traced
 from rollcall.operators.ordering import last_per_key
 from rollcall.operators.responses import is_full, parse_responses
@@ -127,6 +128,7 @@ class LiveDeathBackfill(StreamJob):
             F.col("received_at").alias("changed_at"),
             F.struct(*order, F.lit(delivery)).cast(self._REVISION).alias("revision"),
         )
+        changes = broadcast_if_small(checkpoint(changes))
         revised = deaths.with_changes(rows, changes, self.settings, keep_existing=True)
         touched = revised.where("change is not null").select(*rows.columns, "change.revision")
         self.copy.add(delivery, touched)

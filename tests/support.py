@@ -149,7 +149,8 @@ def edit_distance(left, right):
     for row, one in enumerate(left, start=1):
         current = [row]
         for at, other in enumerate(right):
-            current.append(min(previous[at + 1] + 1, current[at] + 1, previous[at] + (one != other)))
+            replaced = previous[at] + (one != other)
+            current.append(min(previous[at + 1] + 1, current[at] + 1, replaced))
         previous = current
     return previous[-1]
 

@@ -45,10 +45,19 @@ def test_patient_estimates_are_within_five_percent(spark, data_dir, folder):
     assert VersionedFolder(folder).read().where("length(sketch) > 17000").isEmpty()
 
 
+def test_sketches_outlive_the_snapshots_that_they_were_made_from(spark, tmp_path, folder):
+    for day, patients in {date(2024, 1, 1): "abc", BATCH: "cd"}.items():
+        rows = [snapshot_row(at, patient, day) for at, patient in enumerate(patients)]
+        data_dir = write_tables(tmp_path / str(day), audit_snapshots=rows)
+        found = estimate_queries.approx_patients_per_hospital(spark, data_dir, folder.uri)
+    assert [row.patients_so_far for row in found.orderBy("batch_date").collect()] == [3, 4]
+
+
 def test_address_ages_are_within_half_a_point_of_rank(spark, data_dir):
     ages = """
         select source, list(age order by age) from (
-            select nullif(source_type, '') as source, date '2025-07-01' - max(modified_date)::date age
+            select nullif(source_type, '') as source,
+                date '2025-07-01' - max(modified_date)::date as age
             from patient_addresses
             where patient_id is not null and modified_date is not null
             group by patient_id, source
@@ -86,7 +95,7 @@ def test_a_barely_frequent_value_survives_among_many_rare_ones(spark):
     rows = spark.range(400_000, numPartitions=4).selectExpr(
         "if(id % 250 = 0, -1, id) as patient_id",
         "0 as number_group_id",
-        *(f"string(null) as {name}" for name in ("number", "last_name", "date_of_birth", "postcode")),
+        *(f"'' as {name}" for name in ("number", "last_name", "date_of_birth", "postcode")),
     )
     (found,) = estimates.suspicious_values(rows, rows, rows).collect()
     assert found.value == "-1" and found.estimated_rows == pytest.approx(1600, abs=400)
@@ -104,7 +113,7 @@ def test_match_weights_equal_those_of_a_row_by_row_calculation(spark, awkward_di
         return min(max(value, 1e-6), 1 - 1e-6)
 
     def chance(row, rates):
-        return math.prod(rates[field] if agrees else 1 - rates[field] for field, agrees in row.items())
+        return math.prod(rates[name] if same else 1 - rates[name] for name, same in row.items())
 
     def rate(field, weights):
         known = [(weight, row[field]) for weight, row in zip(weights, rows) if field in row]
@@ -121,7 +130,8 @@ def test_match_weights_equal_those_of_a_row_by_row_calculation(spark, awkward_di
     assert [row.field for row in found] == list(WEIGHED_FIELDS)
     for field, *values in found:
         known = [row[field] for row in rows if field in row]
-        assert values == pytest.approx([len(known), sum(known), m[field], u[field], share], abs=1e-9)
+        expected = [len(known), sum(known), m[field], u[field], share]
+        assert values == pytest.approx(expected, abs=1e-9)
 
 
 def test_answers_about_strangers_are_told_from_answers_with_one_slip(spark, tmp_path):
@@ -139,7 +149,8 @@ def test_answers_about_strangers_are_told_from_answers_with_one_slip(spark, tmp_
             slip = {WEIGHED_FIELDS[n % 6]: "19" * (n % 5)} if n % 7 < 3 else {}
             answers.append(record(str(n), **details(n) | slip))
     snapshots = [snapshot_row(n, str(n), **details(n)) for n in range(200)]
-    data_dir = write_tables(tmp_path, audit_snapshots=snapshots, response_lines=response_file(answers))
+    lines = response_file(answers)
+    data_dir = write_tables(tmp_path, audit_snapshots=snapshots, response_lines=lines)
     found = identity.wrong_person_answers(spark, data_dir).select("patient_id", "reports_death")
     assert dict(found.collect()) == {"7": True, "40": False, "123": False}
 
@@ -185,9 +196,9 @@ def test_risks_rank_and_match_the_latest_batch(spark, data_root, query, least_ar
 
 def failure_risks(spark, path, found_before, found_now):
     """The risks of twenty patients, the even ones without a number, given who was found when."""
-    snapshots, lines = [], []
+    numbers, snapshots, lines = [None, "9434765919"], [], []
     for day, is_found in {date(2024, 1, 1): found_before, BATCH: found_now}.items():
-        snapshots += [snapshot_row(n, str(n), day, nhs_no="9434765919" * (n % 2)) for n in range(20)]
+        snapshots += [snapshot_row(n, str(n), day, nhs_no=numbers[n % 2]) for n in range(20)]
         lines += response_file([record(str(n), nhs_no="1" * is_found(n)) for n in range(20)], day)
     tables = {"audit_snapshots": snapshots, "response_lines": lines, "run_log": [log_line(1)]}
     risks = estimate_queries.trace_failure_model(spark, write_tables(path, **tables))
@@ -222,8 +233,8 @@ def test_linkage_reunites_noisy_copies_and_keeps_relatives_apart(spark, tmp_path
             "postcode": word("ABCDEF123456", 6),
         }
 
-    # Each made-up person is registered twice, the second time with one kind of damage. Each also has
-    # a relative at the same address, and some of those were entered under the person's number.
+    # Each made-up person is registered twice, the second time with one kind of damage. Each also
+    # has a relative at the same address, and some of those were entered under the person's number.
     people = []
     for number in range(300):
         person = stranger()
@@ -244,7 +255,8 @@ def test_linkage_reunites_noisy_copies_and_keeps_relatives_apart(spark, tmp_path
         tables["patient_numbers"].append((at, p["number"], "MANUAL", 120, None))
         tables["patient_addresses"].append((at, "MANUAL", p["postcode"], None))
 
-    found = identity.probabilistic_patient_linkage(spark, write_tables(tmp_path, **tables)).collect()
+    data_dir = write_tables(tmp_path, **tables)
+    found = identity.probabilistic_patient_linkage(spark, data_dir).collect()
     person_of = {int(row.record_id): row.person_id for row in found}
     firsts = range(0, len(people), 3)
     assert len(found) == len(people)

@@ -38,7 +38,8 @@ def test_dates_are_repaired_without_a_calendar_check(spark):
         " ": ("--", None, False),
     }
     repaired = dates.repair_date("x")
-    filled, is_valid = dates.filled_part(text.digits_of("x")), dates.valid_date(repaired).isNotNull()
+    filled = dates.filled_part(text.digits_of("x"))
+    is_valid = dates.valid_date(repaired).isNotNull()
     assert evaluate(spark, F.struct(repaired, filled, is_valid), cases) == cases
 
 
@@ -88,7 +89,8 @@ def test_records_are_formatted_and_parsed_as_the_csv_module_does(spark):
     rows = frame(spark, "x string", [(value,) for value in values])
     lines = rows.withColumn("line", csv_text.format_record(["x", None, "x", "x"]))
     parsed = csv_text.parse_record("line", {"first": 0, "inner": 2, "last": 3}, width=4)
-    for value, line, fields, count in lines.select("*", parsed, csv_text.field_count("line")).collect():
+    read_back = lines.select("*", parsed, csv_text.field_count("line"))
+    for value, line, fields, count in read_back.collect():
         assert line == csv_line([value, None, value, value])
         assert (*fields, count) == (value, None, value, value, None, 4)
 
@@ -104,5 +106,5 @@ def test_broken_quoting_and_huge_fields_do_not_fail(spark):
 def test_times_mean_utc_whatever_the_session_zone(spark):
     noon = datetime(2024, 6, 1, 12, 0, 0, 5)
     elsewhere = noon.replace(tzinfo=UTC).astimezone(timezone(timedelta(hours=-7)))
-    times = [dates.time_literal(noon), dates.time_literal(elsewhere), dates.utc_time(F.lit(elsewhere))]
+    times = [*map(dates.time_literal, [noon, elsewhere]), dates.utc_time(F.lit(elsewhere))]
     assert tuple(spark.range(1).select(*times).first()) == (noon, noon, noon)

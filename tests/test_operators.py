@@ -91,7 +91,8 @@ def test_periods_do_not_depend_on_how_batches_are_grouped(spark, commits):
     def day(number):
         return number and date(2024, number, 1)
 
-    seen = [("p", 1, "xy"), ("p", 2, "x"), ("p", 4, "xy"), ("p", 5, ""), ("q", 2, "x"), ("r", 3, "")]
+    seen = [("p", 1, "xy"), ("p", 2, "x"), ("p", 4, "xy"), ("p", 5, "")]
+    seen += [("q", 2, "x"), ("r", 3, "")]
     rows = frame(
         spark,
         "patient_id string, batch_date date, letters string",

@@ -135,7 +135,7 @@ def test_a_backfill_overwrites_a_date_entered_since_and_can_be_repeated(spark, f
         return (patient, source, "", None, None, died, None, user, at)
 
     died = date(2023, 1, 1)
-    untouched = [row("FEED", None), row("MANUAL", None, patient=None), row("MANUAL", None, patient=8)]
+    untouched = [row("FEED", None), *(row("MANUAL", None, patient=other) for other in (None, 8))]
     before = [row("MANUAL", None), row("MANUAL", None), row("MANUAL", BATCH), *untouched]
     changes = frame(spark, CHANGES, [(BATCH, "7", died), (BATCH, "008", died)])
     table = frame(spark, "patient_demographics", before)
@@ -183,7 +183,8 @@ def one_patient_batches(path, genders):
 
 def test_every_batch_gets_a_report_even_if_it_has_no_rows(spark, tmp_path, folder):
     clean = date(2024, 1, 1)
-    reports.gender_report(spark, one_patient_batches(tmp_path, {clean: "1", BATCH: "2"}), folder.uri)
+    data_dir = one_patient_batches(tmp_path, {clean: "1", BATCH: "2"})
+    reports.gender_report(spark, data_dir, folder.uri)
     written = {
         day: csv_files(batch_versions(folder / "SEX DIFF", day).current().path)
         for day in (clean, BATCH)

@@ -29,7 +29,8 @@ def registry_with(spark, tmp_path_factory):
     """Builds the worked example's registry with some tables replaced."""
 
     def build(**tables):
-        return Registry.read(spark, write_tables(tmp_path_factory.mktemp("in"), **REGISTRY | tables))
+        data_dir = write_tables(tmp_path_factory.mktemp("in"), **REGISTRY | tables)
+        return Registry.read(spark, data_dir)
 
     return build
 
@@ -138,6 +139,7 @@ def test_service_files_are_framed_and_give_their_fields_back(spark, tmp_path, fo
     ]
     positions = {field: position for position, field in SERVICE_POSITIONS.items()}
     records = unframe(frame_lines(written)).select(parse_record("line", positions, 56).alias("r"))
-    expected = [(f"0{at}", name and name.replace("\r\n", " "), None) for at, name in enumerate(names)]
+    on_one_line = [name and name.replace("\r\n", " ") for name in names]
+    expected = [(f"0{at}", name, None) for at, name in enumerate(on_one_line)]
     found = records.where("r.misfit is null").select("r.id", "r.forename", "r.birth_date")
     assert bag(found) == bag([*expected, ("9", None, "1980-03-04")])

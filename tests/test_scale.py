@@ -39,6 +39,11 @@ def test_all_rules_share_one_scan_and_one_parse_without_python(spark, sample_dir
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_the_extract_reads_all_national_numbers_in_one_scan(spark, sample_dir):
+    plan = final_plan(extract(Registry.read(spark, sample_dir)))
+    assert len(re.findall(r"FileScan parquet \[patient_id#\w+,number#", plan)) == 1
+
+
 def test_choosing_the_latest_batch_reaches_both_scans(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(latest_matched(spark, sample_dir).select("gender"))
@@ -50,9 +55,9 @@ def test_choosing_the_latest_batch_reaches_both_scans(spark, sample_dir, configu
 def test_hot_patients_are_reduced_before_any_shuffle(spark, sample_dir):
     last = last_rows(Archive(spark, sample_dir).snapshots())
     for plan in map(final_plan, [last, extract(Registry.read(spark, sample_dir))]):
-        feeding_a_shuffle = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
-        assert feeding_a_shuffle
-        assert all(re.search("HashAggregate|GroupLimit.*Partial", step) for step in feeding_a_shuffle)
+        before_shuffles = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+        assert before_shuffles
+        assert all(re.search("HashAggregate|GroupLimit.*Partial", step) for step in before_shuffles)
 
 
 @pytest.mark.usefixtures("spread_out")

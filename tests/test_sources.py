@@ -122,7 +122,8 @@ def test_landing_again_on_one_day_replaces_that_day_only(spark, tmp_path, folder
     yesterday = land_registry(full, folder, date(2024, 2, 29))
     land_registry(full, folder, BATCH)
     land_registry(empty, folder, BATCH)
-    assert Registry.read(spark, VersionedFolder(folder / str(BATCH)).current().path.uri).patients.isEmpty()
+    today = VersionedFolder(folder / str(BATCH)).current().path
+    assert Registry.read(spark, today.uri).patients.isEmpty()
     for name, rows in Registry.read(spark, yesterday.uri).tables.items():
         assert bag(rows) == bag(worked_example.REGISTRY[name])
 

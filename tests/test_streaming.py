@@ -66,10 +66,10 @@ def test_a_newer_answer_corrects_a_backfill_and_a_late_old_one_does_not(spark, f
     days = [date(2024, month, 1) for month in (1, 2, 3)]
     saved = [snapshot_row(at, patient, day) for day in days for at, patient in enumerate("126")]
     original = [*REGISTRY["patient_demographics"], (None,) * 9, (None,) * 9]
-    job = responses.LiveDeathBackfill(
-        folder, frame(spark, "audit_snapshots", saved), frame(spark, "patient_demographics", original)
-    )
-    for day, said, held in ((days[1], "2021", 2021), (days[2], "2022", 2022), (days[0], "2020", 2022)):
+    static = frame(spark, "audit_snapshots", saved), frame(spark, "patient_demographics", original)
+    job = responses.LiveDeathBackfill(folder, *static)
+    deliveries = [(days[1], "2021", 2021), (days[2], "2022", 2022), (days[0], "2020", 2022)]
+    for day, said, held in deliveries:
         answers = [record(patient, death_date=said) for patient in "126"]
         lines = response_file(answers, day, arrived=datetime(int(said), 6, 1))
         job.apply(f"delivery-{said}", frame(spark, "response_lines", lines))
@@ -86,7 +86,8 @@ def test_a_request_is_overdue_only_once_its_deadline_has_passed(spark, folder):
     run_log = frame(spark, "run_log", [(1, "registry_audit_file_2024-03-01")])
     job = responses.OverdueRequests(folder)
     for delivery, saved, lines in (("answers-first", [], answers), ("then-requests", asked, [])):
-        job.apply(delivery, frame(spark, "audit_snapshots", saved), frame(spark, "response_lines", lines))
+        arrived = frame(spark, "audit_snapshots", saved), frame(spark, "response_lines", lines)
+        job.apply(delivery, *arrived)
     assert job.publish_overdue(run_log, as_of=datetime(2024, 3, 7)).isEmpty()
     assert bag(job.publish_overdue(run_log, as_of=due)) == bag(
         [(BATCH, "2", due, due, "late"), (BATCH, "3", due, None, "unanswered")]
@@ -103,7 +104,8 @@ def test_postcodes_are_replaced_by_date_and_not_by_arrival(spark, folder):
         (("C", Y2021), [(None, Y2021, 2), ("C", Y2021, 1)]),
     ]
     for number, (address, expected) in enumerate(steps):
-        job.apply(f"delivery-{number}", frame(spark, "patient_addresses", [(1, "MANUAL", *address)]))
+        arrived = frame(spark, "patient_addresses", [(1, "MANUAL", *address)])
+        job.apply(f"delivery-{number}", arrived)
         assert bag(job.postcodes.read().drop("patient_id")) == bag(expected)
 
 

@@ -19,7 +19,11 @@ REGISTRY = {
         *((patient, 141) for patient in (1, 4, 6)),
         (5, 999),
     ],
-    "care_groups": [(200, "North", "HOSPITAL"), (201, "South", "HOSPITAL"), (202, "Study", "OTHER")],
+    "care_groups": [
+        (200, "North", "HOSPITAL"),
+        (201, "South", "HOSPITAL"),
+        (202, "Study", "OTHER"),
+    ],
     "patient_numbers": [
         (1, "4000000001", "MANUAL", 120, Y2020),
         (1, "0100000001", "MANUAL", 121, Y2020),
