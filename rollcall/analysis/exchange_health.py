@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.files.scratch import stage
 from rollcall.functions.batches import in_batches, named_batch
 from rollcall.functions.csv_text import parse_record
 from rollcall.functions.dates import date_literal, repair_date
@@ -20,7 +21,6 @@ from rollcall.operators.matching import (
 )
 from rollcall.operators.ordering import number_rows
 from rollcall.operators.responses import frame_lines, is_full, unframe
-from rollcall.sources.scratch import stage
 
 
 def file_inventory(lines: DataFrame, latest: date | None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.files.scratch import stage
 from rollcall.functions.identifiers import can_identify
 from rollcall.functions.text import digits_of, is_filler
 from rollcall.layouts import RESPONSE_ORDER
@@ -13,7 +14,6 @@ from rollcall.operators.joins import lookup
 from rollcall.operators.ordering import last_per_key
 from rollcall.operators.similarity import near_texts
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.sources.scratch import stage
 
 _NUMBER = ("digits", "number_group_id")
 

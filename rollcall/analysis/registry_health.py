@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.files.scratch import checkpoint
 from rollcall.functions.identifiers import nhs_number_problem
 from rollcall.functions.text import as_text, blank_to_null
 from rollcall.operators import extract
@@ -14,8 +15,7 @@ from rollcall.operators.joins import broadcast_if_small, lookup
 from rollcall.operators.matching import comparable
 from rollcall.operators.ordering import first_per_key
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.sources.scratch import checkpoint
-from rollcall.sources.tables import Registry
+from rollcall.tables import Registry
 
 _DEMOGRAPHIC_FIELDS = ("first_name", "last_name", "date_of_birth", "date_of_death", "gender")
 

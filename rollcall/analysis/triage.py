@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.files.scratch import stage
 from rollcall.functions.dates import DAY, MONTH_DAY, valid_date
 from rollcall.functions.text import one_slip_apart, upper_or_empty, without
 from rollcall.layouts import DATE_FIELDS, NAME_FIELDS, RESPONSE_ORDER
@@ -18,7 +19,6 @@ from rollcall.operators.findings import (
 from rollcall.operators.joins import lookup
 from rollcall.operators.ordering import top_per_key
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.sources.scratch import stage
 
 NEAR_NAME_EDITS = 2
 

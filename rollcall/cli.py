@@ -12,6 +12,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from rollcall.errors import RollcallError
+from rollcall.files.paths import SharedPath
 from rollcall.plans.landing import land_registry
 from rollcall.plans.reconcile import ReconcileJob
 from rollcall.plans.request import RequestJob
@@ -20,9 +21,8 @@ from rollcall.session import get_session
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.exchange import Exchange
 from rollcall.sources.inbox import Request
-from rollcall.sources.paths import SharedPath
 from rollcall.sources.registry import FileSource, JdbcSource
-from rollcall.sources.tables import Registry, read_table
+from rollcall.tables import Registry, read_table
 
 log = logging.getLogger(__name__)
 

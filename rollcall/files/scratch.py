@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.errors import RollcallError
-from rollcall.sources.paths import SharedPath
+from rollcall.files.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.errors import NothingPublished
+from rollcall.files.paths import SharedPath
 from rollcall.functions.batches import batch_name
 from rollcall.functions.dates import date_literal
-from rollcall.sources.paths import SharedPath
 
 # Takes a table, or None before there is one, and the rows of new batches; gives the next table.
 Extend = Callable[[DataFrame | None, DataFrame], DataFrame]

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.files.scratch import stage
 from rollcall.functions.dates import valid_date
 from rollcall.functions.identifiers import can_identify
 from rollcall.functions.text import blank_to_null, digits_of, without
@@ -21,7 +22,6 @@ from rollcall.operators.joins import lookup
 from rollcall.operators.matching import is_traced
 from rollcall.operators.ordering import last_per_key, number_rows
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.sources.scratch import stage
 
 MIN_CONFIDENCE = 0.9
 

@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.files.scratch import stage
 from rollcall.layouts import RESPONSE_ORDER
 from rollcall.operators.findings import MISSING, rules_for
 from rollcall.operators.matching import sides_agree
-from rollcall.sources.scratch import stage
 
 WEIGHED_FIELDS = ("nhs_no", "first_name", "last_name", "birth_date", "gender", "postcode")
 ITERATIONS = 20

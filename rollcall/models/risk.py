@@ -10,14 +10,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.files.scratch import stage
+from rollcall.files.versions import VersionedFolder
 from rollcall.functions.dates import valid_date
 from rollcall.functions.identifiers import nhs_number_problem
 from rollcall.layouts import SNAPSHOT_VALUES
 from rollcall.operators.matching import PATIENT_BATCH, is_traced, last_rows
 from rollcall.operators.responses import is_full
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.sources.scratch import stage
-from rollcall.sources.versions import VersionedFolder
 
 HASHED_FEATURES = 2**12
 REGULARISATION = 0.003

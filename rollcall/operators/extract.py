@@ -19,7 +19,7 @@ from rollcall.operators.ordering import (
     tied_for_last,
 )
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.sources.tables import Registry
+from rollcall.tables import Registry
 
 
 def is_manual(settings: Settings = DEFAULTS) -> Column:

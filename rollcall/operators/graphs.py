@@ -7,8 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.files.scratch import stage
 from rollcall.operators.joins import lookup
-from rollcall.sources.scratch import stage
 
 # About the most edges that a task holds in memory at a time.
 EDGES_PER_CHUNK = 1_000_000

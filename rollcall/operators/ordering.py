@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.files.scratch import checkpoint
 from rollcall.operators.joins import broadcast_if_small
-from rollcall.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
@@ -75,6 +75,14 @@ def mark_runs(rows: DataFrame, run: Column) -> DataFrame:
     return checkpoint(rows.withColumns({_RUN: run, _POSITION: F.monotonically_increasing_id()}))
 
 
+def hold_order(runs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Keep ``sorted_runs`` in order through a write that is partitioned by their leading columns.
+
+    Left to itself the writer sorts by those columns alone, which reorders ties once it spills.
+    """
+    return runs.sortWithinPartitions(*by, _POSITION)
+
+
 def number_runs(runs: DataFrame, name: str, per: Sequence[str] = ()) -> DataFrame:
     """Turn the result of ``sorted_runs`` or ``mark_runs`` into row numbers from 1."""
     keys = [*per, _RUN]
@@ -91,8 +99,9 @@ def number_runs(runs: DataFrame, name: str, per: Sequence[str] = ()) -> DataFram
 
 def _shift_by_partition(sizes: DataFrame) -> Column:
     """With no groups there is one run per partition, few enough to look up in a literal."""
-    entries, rows_so_far = [], 0
+    shifts, rows_so_far = {0: 0}, 0
     for partition, size, start in sorted(sizes.collect()):
-        entries.append(f"{partition}, {rows_so_far - start + 1}L")
+        shifts[partition] = rows_so_far - start + 1
         rows_so_far += size
-    return F.expr(f"cast(map({', '.join(entries)}) as map<int, bigint>)[{_RUN}]")
+    entries = (f"{shifts.get(partition, 0)}L" for partition in range(max(shifts) + 1))
+    return F.expr(f"array({', '.join(entries)})[{_RUN}]")

@@ -5,6 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.files.scratch import checkpoint
 from rollcall.functions.batches import named_batch
 from rollcall.functions.csv_text import field_count, parse_record
 from rollcall.functions.dates import filled_part, repair_date, valid_date
@@ -12,7 +13,6 @@ from rollcall.functions.text import digits_of
 from rollcall.layouts import DATE_FIELDS, RECORD_WIDTH, RESPONSE_ORDER, RESPONSE_POSITIONS
 from rollcall.operators.joins import broadcast_if_small
 from rollcall.operators.ordering import number_rows
-from rollcall.sources.scratch import checkpoint
 
 # Fewer lines than this are not worth a task of their own.
 _LINES_PER_TASK = 8_000

@@ -13,7 +13,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from rollcall.sources.scratch import stage
+from rollcall.files.scratch import stage
 
 MAX_EDITS = 2
 PIECE_COUNTS = (3, 6, 16)

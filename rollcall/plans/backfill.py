@@ -6,12 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from rollcall.files.paths import SharedPath
+from rollcall.files.versions import BatchedFolder, VersionedFolder
 from rollcall.operators import deaths
 from rollcall.operators.joins import broadcast_if_small
 from rollcall.session import run_together
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.sources.paths import SharedPath
-from rollcall.sources.versions import BatchedFolder, VersionedFolder
 
 CHANGES = "death_date_changes"
 UNUSABLE = "death_dates_to_check"

@@ -5,11 +5,11 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from rollcall.files.paths import SharedPath
+from rollcall.files.versions import VersionedFolder
 from rollcall.session import run_together
-from rollcall.sources.paths import SharedPath
 from rollcall.sources.registry import RegistrySource, load_registry
-from rollcall.sources.tables import Registry, table_path
-from rollcall.sources.versions import VersionedFolder
+from rollcall.tables import Registry, table_path
 
 CONTROL_TOTALS = "control_totals"
 

@@ -12,6 +12,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from rollcall.files.paths import SharedPath
+from rollcall.files.versions import VersionedFolder, batch_versions
 from rollcall.functions.batches import batch_name
 from rollcall.layouts import Report
 from rollcall.operators import deaths, matching
@@ -24,8 +26,6 @@ from rollcall.session import run_together
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.csv_files import csv_writer, read_csv
 from rollcall.sources.exchange import BatchSource
-from rollcall.sources.paths import SharedPath
-from rollcall.sources.versions import VersionedFolder, batch_versions
 
 log = logging.getLogger(__name__)
 

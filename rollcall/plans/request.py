@@ -19,7 +19,7 @@ from rollcall.operators.responses import parse_responses
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.exchange import BatchSource, Exchange
 from rollcall.sources.inbox import Request
-from rollcall.sources.tables import Registry
+from rollcall.tables import Registry
 
 
 @dataclass(frozen=True)

@@ -4,12 +4,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.files.paths import SharedPath
+from rollcall.files.scratch import new_scratch_path
 from rollcall.operators.batches import answered_batches, latest_batch
 from rollcall.operators.matching import match_responses, successful_lookups
 from rollcall.operators.responses import parse_responses
-from rollcall.sources.paths import SharedPath
-from rollcall.sources.scratch import new_scratch_path
-from rollcall.sources.tables import Archive
+from rollcall.sources.archive import Archive
 
 # Queries never read the clock or a counter, so that the same tables always give the same result.
 RUN_DATE = date(2025, 7, 1)

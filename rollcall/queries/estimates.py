@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.analysis import estimates
+from rollcall.files.scratch import stage
+from rollcall.files.versions import VersionedFolder
 from rollcall.functions.dates import date_literal
 from rollcall.models.risk import Risk, trace_failure, unrecorded_death
 from rollcall.operators.batches import latest_batch
 from rollcall.queries.common import RUN_DATE, all_records, output_folder
-from rollcall.sources.scratch import stage
-from rollcall.sources.tables import Archive, read_table, read_tables
-from rollcall.sources.versions import VersionedFolder
+from rollcall.sources.archive import Archive
+from rollcall.tables import read_table, read_tables
 
 
 def approx_patients_per_hospital(

@@ -12,7 +12,7 @@ from rollcall.queries.common import REQUEST_NUMBER, RUN_DATE, output_folder
 from rollcall.settings import DEFAULTS
 from rollcall.sources.inbox import Inbox, Request
 from rollcall.sources.registry import FileSource, load_registry
-from rollcall.sources.tables import Registry, read_table, read_tables
+from rollcall.tables import Registry, read_table, read_tables
 
 
 def registry_scan(spark: SparkSession, data_dir: str) -> DataFrame:

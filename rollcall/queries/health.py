@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.analysis import exchange_health, registry_health
+from rollcall.files.versions import VersionedFolder
 from rollcall.operators.batches import latest_batch, sent_batches
 from rollcall.queries.common import all_matched, all_records, output_folder
-from rollcall.sources.tables import Archive, Registry, read_table, read_tables
-from rollcall.sources.versions import VersionedFolder
+from rollcall.sources.archive import Archive
+from rollcall.tables import Registry, read_table, read_tables
 
 
 def latest_hospital(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.analysis import timelines
+from rollcall.files.versions import BatchedFolder, Extend, VersionedFolder
 from rollcall.functions.batches import in_batches
 from rollcall.operators.extract import current_rows
 from rollcall.queries.common import all_lookups, all_matched, all_records, load_steps, output_folder
-from rollcall.sources.tables import Archive, Registry, read_table
-from rollcall.sources.versions import BatchedFolder, Extend, VersionedFolder
+from rollcall.sources.archive import Archive
+from rollcall.tables import Registry, read_table
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

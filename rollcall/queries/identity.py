@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.analysis import identity
+from rollcall.files.versions import VersionedFolder
 from rollcall.models import linkage
 from rollcall.models.match_weights import estimate_answer_quality, suspect_answers
 from rollcall.queries.common import all_lookups, all_matched, output_folder
-from rollcall.sources.tables import read_table, read_tables
-from rollcall.sources.versions import VersionedFolder
+from rollcall.tables import read_table, read_tables
 
 
 def shared_national_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

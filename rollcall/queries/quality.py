@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.analysis import scorecards, triage
+from rollcall.files.scratch import checkpoint
 from rollcall.operators.deaths import chosen_changes, death_notices
 from rollcall.queries.common import all_matched, latest_matched, output_folder
 from rollcall.sources.reports import write_worklists
-from rollcall.sources.scratch import checkpoint
-from rollcall.sources.tables import read_table
+from rollcall.tables import read_table
 
 
 def findings_trend(spark: SparkSession, data_dir: str) -> DataFrame:

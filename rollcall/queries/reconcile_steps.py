@@ -25,8 +25,8 @@ from rollcall.operators.ordering import number_runs
 from rollcall.operators.responses import is_full, raw_dates
 from rollcall.queries.common import all_matched, all_records, latest_matched, output_folder
 from rollcall.session import run_together
+from rollcall.sources.archive import Archive
 from rollcall.sources.reports import read_report_by_batch, write_report_by_batch
-from rollcall.sources.tables import Archive
 
 
 def latest_batch_responses(spark: SparkSession, data_dir: str) -> DataFrame:

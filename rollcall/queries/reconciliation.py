@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.files.scratch import stage
+from rollcall.files.versions import BatchedFolder, VersionedFolder
 from rollcall.functions.dates import date_literal
 from rollcall.layouts import REPORTS, RESPONSE_ORDER
 from rollcall.operators import deaths, matching, responses
@@ -23,11 +25,10 @@ from rollcall.queries.common import (
     output_folder,
 )
 from rollcall.settings import DEFAULTS, Settings
+from rollcall.sources.archive import Archive
 from rollcall.sources.reports import write_table_by_batch
-from rollcall.sources.scratch import stage
-from rollcall.sources.tables import Archive, Registry, read_table
 from rollcall.sources.text_files import read_lines, write_lines
-from rollcall.sources.versions import BatchedFolder, VersionedFolder
+from rollcall.tables import Registry, read_table
 
 
 def trace_reconcile_run(

@@ -6,8 +6,8 @@ from rollcall import layouts
 from rollcall.operators.ordering import number_runs
 from rollcall.operators.reports import column_widths, sorted_report
 from rollcall.queries.common import all_matched, output_folder
+from rollcall.sources.archive import Archive
 from rollcall.sources.reports import write_report_by_batch
-from rollcall.sources.tables import Archive
 
 
 def traced_data_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

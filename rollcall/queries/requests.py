@@ -6,6 +6,8 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.files.scratch import checkpoint
+from rollcall.files.versions import VersionedFolder
 from rollcall.functions.batches import batch_name, by_batch
 from rollcall.functions.csv_text import format_record
 from rollcall.layouts import SNAPSHOT_COLUMNS
@@ -17,15 +19,14 @@ from rollcall.plans.landing import CONTROL_TOTALS, land_registry
 from rollcall.plans.request import RequestJob
 from rollcall.queries.common import REQUEST_NUMBER, RUN_DATE, output_folder
 from rollcall.settings import DEFAULTS, Settings
+from rollcall.sources.archive import Archive
 from rollcall.sources.csv_files import read_csv
 from rollcall.sources.exchange import Exchange
 from rollcall.sources.inbox import Request
 from rollcall.sources.registry import FileSource
-from rollcall.sources.scratch import checkpoint
 from rollcall.sources.snapshots import LINE_ENDING, SnapshotFolder
-from rollcall.sources.tables import Archive, Registry, table_path
 from rollcall.sources.text_files import write_lines
-from rollcall.sources.versions import VersionedFolder
+from rollcall.tables import Registry, table_path
 
 
 def trace_request_run(

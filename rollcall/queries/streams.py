@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.layouts import RESPONSE_ORDER
 from rollcall.operators.extract import cohort
 from rollcall.queries.common import output_folder
-from rollcall.sources.tables import read_table, read_tables
 from rollcall.streaming import registry, responses
 from rollcall.streaming.job import StreamJob
 from rollcall.streaming.replay import replay
+from rollcall.tables import read_table, read_tables
 
 
 def stream_response_ingest(

@@ -1 +1 @@
-"""Reading and writing: the registry, the exchange files, and the folders that jobs publish to."""
+"""Sources and sinks: the registry, the files of the exchange, their archive, and the reports."""

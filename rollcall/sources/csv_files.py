@@ -5,8 +5,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.files.paths import SharedPath
 from rollcall.functions.csv_text import QUOTING
-from rollcall.sources.paths import SharedPath
 
 # Quoted line breaks make a file unsplittable, so files are kept small enough for one task to read.
 # This many rows also still open in a spreadsheet.
@@ -27,8 +27,8 @@ def csv_writer(
 ) -> DataFrameWriter:
     """A writer of the headed columns, with a folder for each value of ``by``.
 
-    A column whose heading is empty is a spacer, and is written blank. Rows keep the order that they
-    have, provided it starts with ``by``; files follow each other in the order of their names.
+    A column whose heading is empty is a spacer, and is written blank. Rows keep their order if they
+    were just sorted with ``by`` first; files follow each other in the order of their names.
     """
     columns = (
         f"{column if heading else 'string(null)'} as `{heading}`"

@@ -8,14 +8,14 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from rollcall.files.paths import SharedPath
 from rollcall.functions.batches import batch_name, named_batch
 from rollcall.functions.dates import date_literal
 from rollcall.sources.inbox import Inbox
-from rollcall.sources.paths import SharedPath
 from rollcall.sources.run_log import RunLog
 from rollcall.sources.snapshots import SnapshotFolder
-from rollcall.sources.tables import SCHEMAS
 from rollcall.sources.text_files import read_lines
+from rollcall.tables import SCHEMAS
 
 
 class BatchSource(Protocol):
@@ -76,7 +76,7 @@ class Exchange:
 
     def responses_to(self, batch_date: date | None) -> DataFrame:
         """The lines of the outbox files that name one batch, read where they lie."""
-        if batch_date is None:
+        if batch_date is None or not self.is_answered(batch_date):
             return self.outbox.spark.createDataFrame([], SCHEMAS["response_lines"])
         lines = read_lines(self.outbox, name_contains=batch_name(batch_date))
         return lines.where(named_batch("file_name") == date_literal(batch_date))

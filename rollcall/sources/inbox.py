@@ -12,13 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.files.paths import SharedPath
+from rollcall.files.versions import VersionedFolder
 from rollcall.functions.batches import BATCH_PATTERN, BATCH_PREFIX, batch_name
 from rollcall.layouts import REQUEST_FIELDS
 from rollcall.operators.ordering import mark_runs, number_runs
 from rollcall.operators.requests import file_number
 from rollcall.sources import csv_files
-from rollcall.sources.paths import SharedPath
-from rollcall.sources.versions import VersionedFolder
 
 _PREPARED = "_prepared"
 _REQUEST_PATTERN = f"{BATCH_PATTERN}_to_trace_([0-9]+)"

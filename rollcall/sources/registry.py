@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from rollcall.errors import SchemaMismatch
 from rollcall.functions.dates import utc_time
-from rollcall.sources.tables import SCHEMAS, Registry
+from rollcall.tables import SCHEMAS, Registry
 
 # Source types that a declared type holds without loss, besides itself.
 _NARROWER_TYPES = {"bigint": ("tinyint", "smallint", "int"), "timestamp_ntz": ("timestamp",)}

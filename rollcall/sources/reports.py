@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.files.paths import SharedPath
+from rollcall.files.versions import VersionedFolder, batch_versions, publish_batches
 from rollcall.functions.batches import batch_of_file
 from rollcall.layouts import Report
+from rollcall.operators.ordering import hold_order
 from rollcall.sources.csv_files import csv_writer, read_csv, write_headings
-from rollcall.sources.paths import SharedPath
-from rollcall.sources.versions import VersionedFolder, batch_versions, publish_batches
 
 # Worklist columns in written order, with their headings.
 WORKLIST_HEADINGS = {
@@ -26,10 +27,11 @@ WORKLIST_HEADINGS = {
 def write_report_by_batch(
     rows: DataFrame, report: Report, folder: SharedPath, batches: Sequence[date]
 ) -> None:
-    """Publish a sorted report as CSV for each of the batches; an empty one keeps its headings."""
+    """Publish a report's ``sorted_runs`` as CSV for each batch; an empty one keeps its headings."""
+    in_order = hold_order(rows, ["batch_date"])
     write_empty = partial(write_headings, headings=report.headings)
     with publish_batches(folder / report.title, batches, write_empty) as staged:
-        csv_writer(rows, report.headings, ["batch_date"]).save(staged.uri)
+        csv_writer(in_order, report.headings, ["batch_date"]).save(staged.uri)
 
 
 def read_report_by_batch(report: Report, folder: SharedPath, batches: Sequence[date]) -> DataFrame:

@@ -6,8 +6,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.sources.paths import SharedPath
-from rollcall.sources.tables import SCHEMAS
+from rollcall.files.paths import SharedPath
+from rollcall.tables import SCHEMAS
 
 
 @dataclass(frozen=True)

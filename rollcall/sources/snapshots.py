@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.batches import BATCH_PREFIX, batch_name, batch_of_file, by_batch
+from rollcall.files.paths import SharedPath
+from rollcall.files.versions import batch_partition, batch_versions, publish_batches
+from rollcall.functions.batches import BATCH_PREFIX, batch_name, by_batch, named_batch
 from rollcall.functions.csv_text import format_record
 from rollcall.layouts import SNAPSHOT_COLUMNS, SNAPSHOT_HEADINGS
 from rollcall.operators.extract import extract_order, snapshot_text
 from rollcall.operators.ordering import before_sort, mark_runs, number_runs
 from rollcall.sources import csv_files
-from rollcall.sources.paths import SharedPath
-from rollcall.sources.versions import batch_partition, batch_versions, publish_batches
 
 LINE_ENDING = "\r\n"
 _HEADING_LINE = ",".join(SNAPSHOT_HEADINGS.values()) + LINE_ENDING
@@ -73,10 +73,11 @@ class SnapshotFolder:
 def read_snapshot_files(spark: SparkSession, paths: Iterable[SharedPath]) -> DataFrame:
     """Read snapshot files, or folders of them, into the columns of ``audit_snapshots``.
 
-    A file belongs to the last batch named in its path. ``line_no`` counts a batch's rows from 1.
+    A file belongs to the batch that its name names. ``line_no`` counts a batch's rows from 1.
     """
     rows = csv_files.read_csv(spark, paths, SNAPSHOT_COLUMNS, LINE_ENDING)
-    files = mark_runs(rows.withColumn("batch_date", batch_of_file()), csv_files.file_split())
+    dated = rows.withColumn("batch_date", named_batch("_metadata.file_name"))
+    files = mark_runs(dated, csv_files.file_split())
     numbered = number_runs(files, "line_no", per=["batch_date"])
     return numbered.select("batch_date", "line_no", *SNAPSHOT_COLUMNS)
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.files.paths import SharedPath
 from rollcall.functions.dates import utc_time
 from rollcall.operators.ordering import mark_runs, number_runs
 from rollcall.sources.csv_files import file_split
-from rollcall.sources.paths import SharedPath
 
 # A file written by many tasks is a folder ``parts_of=<name>`` holding its pieces in name order.
 _PARTS_OF = "parts_of"

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.sources.paths import SharedPath
-from rollcall.sources.tables import SCHEMAS
+from rollcall.files.paths import SharedPath
 from rollcall.sources.text_files import TEXT_OPTIONS, describe_lines, number_lines
+from rollcall.tables import SCHEMAS
 
 # By default Spark ignores a file that is a week older than the newest it has seen.
 _ANY_AGE = {"maxFileAge": "36500d"}

@@ -5,14 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.files.paths import SharedPath
+from rollcall.files.scratch import checkpoint, stage
 from rollcall.functions.text import blank_to_null
 from rollcall.operators import extract
 from rollcall.operators.extract import is_manual
 from rollcall.operators.joins import broadcast_if_small
 from rollcall.operators.ordering import tied_for_last
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.sources.paths import SharedPath
-from rollcall.sources.scratch import stage
 from rollcall.streaming.job import StreamJob
 from rollcall.streaming.tables import IncrementalTable, add_together, newest_revisions
 
@@ -82,7 +82,7 @@ class LiveExtract(StreamJob):
         revision = self.rows.commits()
         if revision > 0:
             touched = reduce(DataFrame.union, (rows.select("patient_id") for rows in arrived))
-            patients = stage(self.cohort.join(touched.distinct(), "patient_id"))
+            patients = checkpoint(self.cohort.join(touched.distinct(), "patient_id"))
             wanted = broadcast_if_small(patients)
             history = [rows.join(wanted, "patient_id", "left_semi") for rows in history]
         details = extract.patient_details(patients, *history, self.care_groups, self.settings)

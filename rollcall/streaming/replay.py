@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.files.paths import SharedPath
 from rollcall.session import run_together
-from rollcall.sources.paths import SharedPath
 from rollcall.streaming.job import StreamJob, TableFeed
 
 

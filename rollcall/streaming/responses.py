@@ -5,6 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.files.paths import SharedPath
+from rollcall.files.scratch import checkpoint
+from rollcall.files.versions import VersionedFolder
 from rollcall.functions.batches import in_batches
 from rollcall.functions.dates import time_literal
 from rollcall.layouts import RESPONSE_ORDER, RESPONSE_POSITIONS
@@ -16,9 +19,6 @@ from rollcall.operators.matching import PATIENT_BATCH, is_traced
 from rollcall.operators.ordering import last_per_key
 from rollcall.operators.responses import is_full, parse_responses
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.sources.paths import SharedPath
-from rollcall.sources.scratch import checkpoint
-from rollcall.sources.versions import VersionedFolder
 from rollcall.streaming.job import StreamJob
 from rollcall.streaming.tables import IncrementalTable, add_together, newest_revisions
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.errors import NothingPublished
+from rollcall.files.paths import SharedPath
+from rollcall.files.versions import Version, VersionedFolder
 from rollcall.operators.joins import lookup
 from rollcall.session import run_together
-from rollcall.sources.paths import SharedPath
-from rollcall.sources.versions import Version, VersionedFolder
 
 _FOLDED = "-folded"
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from rollcall import get_session
-from rollcall.sources.paths import SharedPath
+from rollcall.files.paths import SharedPath
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 

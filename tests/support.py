@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rollcall.layouts import RECORD_WIDTH, RESPONSE_POSITIONS, SNAPSHOT_VALUES
-from rollcall.sources.tables import SCHEMAS
+from rollcall.tables import SCHEMAS
 
 BATCH = date(2024, 3, 1)
 ARRIVED = datetime(2024, 3, 2, 9, 30)

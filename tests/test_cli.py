@@ -1,10 +1,10 @@
 """A whole cycle from the command line."""
 
 from rollcall.cli import main
+from rollcall.files.paths import SharedPath
+from rollcall.files.versions import VersionedFolder
 from rollcall.sources.exchange import Exchange
 from rollcall.sources.inbox import Request
-from rollcall.sources.paths import SharedPath
-from rollcall.sources.versions import VersionedFolder
 from tests.support import BATCH, bag, csv_files, response_file, write_outbox, write_tables
 from tests.worked_example import ANSWERS, BACKFILLED, REGISTRY, REPORT_LINES, RUN_TIME
 

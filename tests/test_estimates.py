@@ -9,11 +9,11 @@ from datetime import date, timedelta
 import pytest
 
 from rollcall.analysis import estimates
+from rollcall.files.versions import VersionedFolder
 from rollcall.models.match_weights import WEIGHED_FIELDS
 from rollcall.queries import estimates as estimate_queries
 from rollcall.queries import identity
 from rollcall.queries.statements import statement
-from rollcall.sources.versions import VersionedFolder
 from tests.support import (
     BATCH,
     database,

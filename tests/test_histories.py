@@ -3,12 +3,12 @@
 from datetime import date
 
 from rollcall.analysis import timelines
+from rollcall.files.scratch import stage
+from rollcall.files.versions import BatchedFolder, VersionedFolder
 from rollcall.functions.batches import in_batches
 from rollcall.queries import histories, quality
 from rollcall.queries.common import all_lookups, all_matched
 from rollcall.queries.statements import statement
-from rollcall.sources.scratch import stage
-from rollcall.sources.versions import BatchedFolder, VersionedFolder
 from tests.awkward import BATCHES
 from tests.support import (
     bag,

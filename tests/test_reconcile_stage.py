@@ -6,6 +6,8 @@ from datetime import date
 import pytest
 
 from rollcall.errors import RejectedRecords
+from rollcall.files.paths import SharedPath
+from rollcall.files.versions import BatchedFolder, VersionedFolder, batch_versions
 from rollcall.layouts import SEX_DIFF, TRACED_DATA
 from rollcall.operators import deaths
 from rollcall.operators.findings import list_findings, standard_rules
@@ -16,9 +18,7 @@ from rollcall.plans.request import RequestJob
 from rollcall.queries import reconciliation, reports
 from rollcall.sources.exchange import Exchange
 from rollcall.sources.inbox import Request
-from rollcall.sources.paths import SharedPath
-from rollcall.sources.tables import Registry
-from rollcall.sources.versions import BatchedFolder, VersionedFolder, batch_versions
+from rollcall.tables import Registry
 from tests.support import (
     BATCH,
     bag,

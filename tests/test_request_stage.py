@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from rollcall.files.versions import VersionedFolder
 from rollcall.functions.csv_text import parse_record
 from rollcall.layouts import REQUEST_FIELDS
 from rollcall.operators.batches import latest_batch, sent_batches
@@ -14,12 +15,12 @@ from rollcall.operators.responses import frame_lines, unframe
 from rollcall.plans.request import RequestJob
 from rollcall.queries.requests import request_service_format
 from rollcall.settings import Settings
+from rollcall.sources.archive import Archive
 from rollcall.sources.exchange import Exchange
 from rollcall.sources.inbox import Inbox, Request
 from rollcall.sources.run_log import RunLog
-from rollcall.sources.tables import Archive, Registry
 from rollcall.sources.text_files import read_lines
-from rollcall.sources.versions import VersionedFolder
+from rollcall.tables import Registry
 from tests.support import BATCH, bag, csv_files, local, snapshot_row, stop_at, write_tables
 from tests.worked_example import REGISTRY, SNAPSHOT_TEXT, Y2020
 

@@ -5,14 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.files.scratch import stage
 from rollcall.operators import joins, responses
 from rollcall.operators.extract import extract
 from rollcall.operators.findings import list_findings
 from rollcall.operators.matching import last_rows, match_responses
 from rollcall.operators.ordering import sorted_runs
 from rollcall.queries.common import all_matched, latest_matched
-from rollcall.sources.scratch import stage
-from rollcall.sources.tables import Archive, Registry
+from rollcall.sources.archive import Archive
+from rollcall.tables import Registry
 from tests.support import ARRIVED, bag, final_plan, frame, record, response_name, snapshot_row
 
 
@@ -55,9 +56,12 @@ def test_choosing_the_latest_batch_reaches_both_scans(spark, sample_dir, configu
 def test_hot_patients_are_reduced_before_any_shuffle(spark, sample_dir):
     last = last_rows(Archive(spark, sample_dir).snapshots())
     for plan in map(final_plan, [last, extract(Registry.read(spark, sample_dir))]):
-        before_shuffles = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
-        assert before_shuffles
-        assert all(re.search("HashAggregate|GroupLimit.*Partial", step) for step in before_shuffles)
+        # The plan is printed top down, so the last exchange before a scan is the one that it feeds.
+        *above_each_scan, _ = plan.split("FileScan")
+        assert above_each_scan
+        for steps in above_each_scan:
+            shuffled = steps.rpartition("Exchange")[2].splitlines()[1]
+            assert re.search("Aggregate|GroupLimit.*Partial", shuffled)
 
 
 @pytest.mark.usefixtures("spread_out")

@@ -9,15 +9,15 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from rollcall.errors import NothingPublished, RollcallError, SchemaMismatch
+from rollcall.files.scratch import new_scratch_path, stage
+from rollcall.files.versions import VersionedFolder
 from rollcall.layouts import SNAPSHOT_HEADINGS
 from rollcall.plans.landing import land_registry
 from rollcall.settings import Settings
 from rollcall.sources.registry import FileSource, JdbcSource, conform
-from rollcall.sources.scratch import new_scratch_path, stage
 from rollcall.sources.snapshots import SnapshotFolder
-from rollcall.sources.tables import Registry
 from rollcall.sources.text_files import read_lines, write_lines
-from rollcall.sources.versions import VersionedFolder
+from rollcall.tables import Registry
 from tests import worked_example
 from tests.support import BATCH, bag, csv_files, frame, local, snapshot_row, write_tables
 
