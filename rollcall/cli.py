@@ -22,6 +22,8 @@ from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.exchange import Exchange
 from rollcall.sources.inbox import Request
 from rollcall.sources.registry import FileSource, JdbcSource
+from rollcall.streaming.job import OutboxFeed
+from rollcall.streaming.responses import LiveReconciliation
 from rollcall.tables import Registry, read_table
 
 log = logging.getLogger(__name__)
@@ -52,14 +54,14 @@ def land(spark: SparkSession, options: argparse.Namespace) -> None:
         source = JdbcSource(options.source, known, dict(options.table), options.connections)
     else:
         source = FileSource(options.source, options.format)
-    print(land_registry(source, SharedPath(spark, options.landing), options.run_date).uri)
+    print(land_registry(source, SharedPath(spark, options.landing), _run_date(options)).uri)
 
 
 def request(spark: SparkSession, options: argparse.Namespace) -> None:
     """First stage: save the cohort's snapshot and deliver its request."""
     job = RequestJob(_exchange(spark, options), _settings(options))
     registry = Registry.read(spark, options.registry)
-    sent = Request(options.request_number, options.run_date)
+    sent = Request(options.request_number, _run_date(options))
     if options.incremental:
         job.run_incremental(registry, sent, job.exchange)
     else:
@@ -84,26 +86,46 @@ def retrace(spark: SparkSession, options: argparse.Namespace) -> None:
 def reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Second stage: report on the latest batch, backfill deaths, and print the reports' folder."""
     exchange, home = _exchange(spark, options), SharedPath(spark, options.home)
-    job = ReconcileJob(exchange, home, options.run_time, _settings(options), options.strict)
+    run_time = options.run_time or datetime.now(UTC)
+    job = ReconcileJob(exchange, home, run_time, _settings(options), options.strict)
     saved = job.run(read_table(spark, options.registry, "patient_demographics"))
     if saved is None:
         raise RollcallError("there is nothing to reconcile yet")
     print(saved.path.uri)
 
 
+def watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Reconcile outbox files as they arrive, keeping findings and a tally under home/live."""
+    exchange = _exchange(spark, options)
+    job = LiveReconciliation(SharedPath(spark, options.home) / "live", exchange)
+    feeds = {"response_lines": OutboxFeed(exchange.outbox)}
+    if options.every:
+        job.start(feeds, processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(feeds)
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over a folder of tables, and show or save its result."""
     function = catalog()[options.name]
-    takes_output = "output" in inspect.signature(function).parameters
-    if options.output and not takes_output:
-        raise RollcallError(f"{options.name} publishes nothing; use --save to keep its result")
-    result = function(spark, options.data, *([options.output] if takes_output else []))
+    accepted = inspect.signature(function).parameters
+    offered = ("output", "run_date", "run_time", "strict")
+    given = {name: value for name in offered if (value := getattr(options, name))}
+    if unwanted := sorted(given.keys() - accepted.keys()):
+        raise RollcallError(f"{options.name} does not take {', '.join(unwanted)}")
+    if "settings" in accepted:
+        given["settings"] = _settings(options)
+    result = function(spark, options.data, **given)
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show()
 
 
+def _run_date(options: argparse.Namespace) -> date:
+    return options.run_date or datetime.now(UTC).date()
+
+
 def _settings(options: argparse.Namespace) -> Settings:
     """The settings file, if any, with the values that were given as options on top."""
     given = {field.name: getattr(options, field.name, None) for field in fields(Settings)}
@@ -112,12 +134,11 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 
 def _exchange(spark: SparkSession, options: argparse.Namespace) -> Exchange:
-    folders = (options.home, options.inbox, options.outbox)
+    folders = (getattr(options, name, None) for name in ("home", "inbox", "outbox"))
     return Exchange.at(*(SharedPath(spark, folder) if folder else None for folder in folders))
 
 
 def _parser() -> argparse.ArgumentParser:
-    now = datetime.now(UTC)
     arguments = {
         "--source": {"required": True, "help": "a jdbc: address, or a folder of tables"},
         "--format": {"default": "parquet", "help": "the format of a source folder's files"},
@@ -138,8 +159,9 @@ def _parser() -> argparse.ArgumentParser:
         "--rows-per-request-file": {"type": int, "help": "the most rows in one request file"},
         "--audit-user": {"type": int, "help": "the user id to stamp on backfilled rows"},
         "--request-number": {"type": int, "required": True, "help": "the next unused number"},
-        "--run-date": {"type": date.fromisoformat, "default": now.date(), "help": "default: today"},
-        "--run-time": {"type": datetime.fromisoformat, "default": now, "help": "default: now"},
+        "--run-date": {"type": date.fromisoformat, "help": "the day that the batch is of"},
+        "--run-time": {"type": datetime.fromisoformat, "help": "the audit stamp, in UTC"},
+        "--every": {"help": "keep running, and look for files this often, as in '5 minutes'"},
         "--incremental": {"action": "store_true", "help": "request only new and changed patients"},
         "--strict": {"action": "store_true", "help": "fail if any record cannot be matched"},
         "name": {"choices": sorted(catalog()), "metavar": "name", "help": "one of %(choices)s"},
@@ -147,15 +169,17 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"help": "where the query publishes its tables and files"},
         "--save": {"help": "a new folder to write the result to, as Parquet"},
     }
-    exchange = ["--home", "--inbox", "--outbox", "--settings"]
-    sending = [*exchange, "--request-number", "--rows-per-request-file"]
+    exchange = ["--home", "--outbox", "--settings"]
+    sending = [*exchange, "--inbox", "--request-number", "--rows-per-request-file"]
+    tuning = ["--settings", "--run-date", "--run-time", "--strict"]
     commands: dict[Command, list[str]] = {
         land: ["--source", "--format", "--table", "--connections", "--landing", "--run-date"],
         request: ["--registry", *sending, "--run-date", "--incremental"],
         resume: sending,
         retrace: sending,
         reconcile: ["--registry", *exchange, "--run-time", "--audit-user", "--strict"],
-        query: ["name", "--data", "--output", "--save"],
+        watch: ["--home", "--outbox", "--every"],
+        query: ["name", "--data", "--output", "--save", *tuning],
     }
     parser = argparse.ArgumentParser(prog="rollcall")
     subparsers = parser.add_subparsers(required=True)

@@ -4,9 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.errors import RejectedRecords
-from rollcall.functions.batches import in_batches
 from rollcall.layouts import NAME_FIELDS, RESPONSE_ORDER, SNAPSHOT_VALUES, TRACED_COLUMNS
-from rollcall.operators.batches import answered_batches
 from rollcall.operators.joins import lookup
 from rollcall.operators.ordering import last_per_key
 from rollcall.operators.responses import is_full, parse_responses, repair_dates
@@ -34,11 +32,6 @@ def counted_last_rows(snapshots: DataFrame) -> DataFrame:
     return flat.replace("", None, list(SNAPSHOT_VALUES))
 
 
-def snapshots_answered_by(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The snapshots of the batches that some response files name, so the rest need not be read."""
-    return snapshots.where(in_batches(answered_batches(lines)))
-
-
 def pair_records(records: DataFrame, patients: DataFrame) -> DataFrame:
     """Set every parsed record beside its patient's row, if ``patients`` has one in its batch.
 

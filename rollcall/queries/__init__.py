@@ -1,7 +1,8 @@
 """Named queries: each runs a job or an analysis over a folder of tables and returns its result.
 
 Every query is a function of ``(spark, data_dir)``. Those that store something also take ``output``,
-the folder to publish to, and use a new folder under ``spark.checkpoint.dir`` without it.
+the folder to publish to, and use a new folder under ``spark.checkpoint.dir`` without it. Those that
+depend on the registry's codes take ``settings``.
 """
 
 import inspect

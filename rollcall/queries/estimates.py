@@ -12,6 +12,7 @@ from rollcall.functions.dates import date_literal
 from rollcall.models.risk import Risk, trace_failure, unrecorded_death
 from rollcall.operators.batches import latest_batch
 from rollcall.queries.common import RUN_DATE, all_records, output_folder
+from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.archive import Archive
 from rollcall.tables import read_table, read_tables
 
@@ -30,22 +31,24 @@ def approx_address_age(spark: SparkSession, data_dir: str, run_date: date = RUN_
     return estimates.address_ages(read_table(spark, data_dir, "patient_addresses"), run_date)
 
 
-def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fillers and catch-all patients: values that are too frequent to identify anyone."""
     names = ("patient_numbers", "patient_demographics", "patient_addresses")
-    return estimates.suspicious_values(*read_tables(spark, data_dir, *names))
+    return estimates.suspicious_values(*read_tables(spark, data_dir, *names), settings)
 
 
-def trace_failure_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def trace_failure_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The chance that the service fails to find each patient of the latest batch."""
-    return _train_and_score(spark, data_dir, output, trace_failure())
+    return _train_and_score(spark, data_dir, output, trace_failure(settings))
 
 
 def unrecorded_death_model(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The chance that each patient of the latest batch who is recorded as alive has died."""
-    return _train_and_score(spark, data_dir, output, unrecorded_death())
+    return _train_and_score(spark, data_dir, output, unrecorded_death(settings))
 
 
 def _train_and_score(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollcall.operators import extract
 from rollcall.operators.requests import file_number, request_fields
 from rollcall.queries.common import REQUEST_NUMBER, RUN_DATE, output_folder
-from rollcall.settings import DEFAULTS
+from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.inbox import Inbox, Request
 from rollcall.sources.registry import FileSource, load_registry
 from rollcall.tables import Registry, read_table, read_tables
@@ -20,71 +20,85 @@ def registry_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stacked(load_registry(spark, FileSource(data_dir)).tables)
 
 
-def cohort_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_filter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The memberships of the cohort groups."""
-    return extract.cohort_members(read_table(spark, data_dir, "group_patients"))
+    return extract.cohort_members(read_table(spark, data_dir, "group_patients"), settings)
 
 
-def source_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_filter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The numbers, demographics and addresses that staff typed in."""
     names = ("patient_numbers", "patient_demographics", "patient_addresses")
     tables = {name: read_table(spark, data_dir, name) for name in names}
-    return _stacked(tables).where(extract.is_manual())
+    return _stacked(tables).where(extract.is_manual(settings))
 
 
-def exclude_test_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclude_test_patients(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The cohort: the members who are known not to be dummy records."""
-    return extract.cohort(*read_tables(spark, data_dir, "group_patients", "patients"))
+    return extract.cohort(*read_tables(spark, data_dir, "group_patients", "patients"), settings)
 
 
-def attach_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_identifiers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The cohort with every combination of each patient's NHS, CHI and HSC numbers."""
-    numbers = extract.national_numbers(read_table(spark, data_dir, "patient_numbers"))
-    return extract.attach(exclude_test_patients(spark, data_dir), *numbers.values())
+    numbers = extract.national_numbers(read_table(spark, data_dir, "patient_numbers"), settings)
+    return extract.attach(exclude_test_patients(spark, data_dir, settings), *numbers.values())
 
 
-def attach_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_demographics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The cohort with each patient's manually entered names, dates and gender."""
-    details = extract.manual_demographics(read_table(spark, data_dir, "patient_demographics"))
-    return extract.attach(exclude_test_patients(spark, data_dir), details)
+    demographics = read_table(spark, data_dir, "patient_demographics")
+    details = extract.manual_demographics(demographics, settings)
+    return extract.attach(exclude_test_patients(spark, data_dir, settings), details)
 
 
-def latest_address_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_address_date(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """When each patient's address was last entered by hand."""
-    addresses = extract.dated_addresses(read_table(spark, data_dir, "patient_addresses"))
+    addresses = extract.dated_addresses(read_table(spark, data_dir, "patient_addresses"), settings)
     return addresses.groupBy("patient_id").agg(F.max("modified_date").alias("modified_date"))
 
 
-def latest_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_postcode(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cohort with the postcodes of each patient's latest manual addresses."""
-    postcodes = extract.latest_postcodes(read_table(spark, data_dir, "patient_addresses"))
-    return extract.attach(exclude_test_patients(spark, data_dir), postcodes)
+    postcodes = extract.latest_postcodes(read_table(spark, data_dir, "patient_addresses"), settings)
+    return extract.attach(exclude_test_patients(spark, data_dir, settings), postcodes)
 
 
-def hospital_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_numbers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The hospital numbers from which each patient's hospital is chosen."""
-    return extract.hospital_numbers(*read_tables(spark, data_dir, "patient_numbers", "care_groups"))
+    numbers, groups = read_tables(spark, data_dir, "patient_numbers", "care_groups")
+    return extract.hospital_numbers(numbers, groups, settings)
 
 
-def distinct_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_extract(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The distinct extract rows before any cleaning."""
-    return extract.raw_extract(Registry.read(spark, data_dir))
+    return extract.raw_extract(Registry.read(spark, data_dir), settings)
 
 
-def strip_commas(spark: SparkSession, data_dir: str) -> DataFrame:
+def strip_commas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The extract rows with their commas deleted, which can leave equal rows."""
-    return extract.strip_commas(distinct_extract(spark, data_dir))
+    return extract.strip_commas(distinct_extract(spark, data_dir, settings))
 
 
-def snapshot_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_text(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cleaned extract as the text that answers will be compared with."""
-    return extract.snapshot_text(strip_commas(spark, data_dir))
+    return extract.snapshot_text(strip_commas(spark, data_dir, settings))
 
 
-def extract_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_order(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whose row stands at each place of the snapshot, and in which request file it will go."""
-    file_no = file_number(DEFAULTS.rows_per_request_file)
-    numbered = extract.number_extract(strip_commas(spark, data_dir))
+    file_no = file_number(settings.rows_per_request_file)
+    numbered = extract.number_extract(strip_commas(spark, data_dir, settings))
     return numbered.select("ordinal", "patient_id", file_no.alias("file_no"))
 
 
@@ -93,11 +107,14 @@ def request_column_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_fields(read_table(spark, data_dir, "audit_snapshots"), "batch_date", "line_no")
 
 
-def request_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def request_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write the extract as request files and read them back, saving no snapshot and no log line."""
-    rows = request_fields(extract.number_extract(snapshot_text(spark, data_dir)), "ordinal")
+    numbered = extract.number_extract(snapshot_text(spark, data_dir, settings))
+    rows = request_fields(numbered, "ordinal")
     inbox = Inbox(output_folder(spark, output))
-    inbox.deliver(Request(REQUEST_NUMBER, RUN_DATE), rows, DEFAULTS.rows_per_request_file)
+    inbox.deliver(Request(REQUEST_NUMBER, RUN_DATE), rows, settings.rows_per_request_file)
     return inbox.read()
 
 

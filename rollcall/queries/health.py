@@ -6,25 +6,28 @@ from rollcall.analysis import exchange_health, registry_health
 from rollcall.files.versions import VersionedFolder
 from rollcall.operators.batches import latest_batch, sent_batches
 from rollcall.queries.common import all_matched, all_records, output_folder
+from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.archive import Archive
 from rollcall.tables import Registry, read_table, read_tables
 
 
-def latest_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_hospital(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The current hospital of every patient, cohort or not, by their newest hospital number."""
     numbers, groups = read_tables(spark, data_dir, "patient_numbers", "care_groups")
-    return registry_health.current_hospitals(numbers, groups)
+    return registry_health.current_hospitals(numbers, groups, settings)
 
 
-def cohort_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_membership(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every member of the cohort groups, and whether they are sent for lookup or why not."""
     memberships, patients = read_tables(spark, data_dir, "group_patients", "patients")
-    return registry_health.membership_status(memberships, patients)
+    return registry_health.membership_status(memberships, patients, settings)
 
 
-def extract_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_fanout(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Why some patients have several extract rows, and so are looked up several times."""
-    return registry_health.fanout(Registry.read(spark, data_dir))
+    return registry_health.fanout(Registry.read(spark, data_dir), settings)
 
 
 def registry_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,21 +35,28 @@ def registry_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_health.orphans(Registry.read(spark, data_dir))
 
 
-def nhs_number_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def nhs_number_validation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The manually entered NHS numbers that are blank, malformed, fillers or fail their check."""
-    return registry_health.invalid_nhs_numbers(read_table(spark, data_dir, "patient_numbers"))
+    numbers = read_table(spark, data_dir, "patient_numbers")
+    return registry_health.invalid_nhs_numbers(numbers, settings)
 
 
-def source_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_disagreement(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Where feeds and imports say something other than what staff entered, field by field."""
     tables = read_tables(spark, data_dir, "patient_demographics", "patient_addresses")
-    return registry_health.source_disagreements(*tables)
+    return registry_health.source_disagreements(*tables, settings)
 
 
-def activity_after_death(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_after_death(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The recorded deaths that were followed by new numbers or addresses, and so may be wrong."""
     names = ("patient_demographics", "patient_numbers", "patient_addresses")
-    return registry_health.posthumous_activity(*read_tables(spark, data_dir, *names))
+    return registry_health.posthumous_activity(*read_tables(spark, data_dir, *names), settings)
 
 
 def outbox_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from rollcall.files.versions import BatchedFolder, Extend, VersionedFolder
 from rollcall.functions.batches import in_batches
 from rollcall.operators.extract import current_rows
 from rollcall.queries.common import all_lookups, all_matched, all_records, load_steps, output_folder
+from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.archive import Archive
 from rollcall.tables import Registry, read_table
 
@@ -46,15 +47,19 @@ def findings_ledger(spark: SparkSession, data_dir: str, output: str | None = Non
     return _bring_up_to_date(timelines.extend_ledger, checks, data_dir, output)
 
 
-def death_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
+def death_retractions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The deaths that the service later withdrew or redated, and if the old date is on record."""
     demographics = read_table(spark, data_dir, "patient_demographics")
-    return timelines.retracted_deaths(all_lookups(spark, data_dir), demographics)
+    return timelines.retracted_deaths(all_lookups(spark, data_dir), demographics, settings)
 
 
-def best_known_record(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def best_known_record(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store one record per cohort patient: the registry's values, with gaps filled by lookups."""
-    current = current_rows(Registry.read(spark, data_dir))
+    current = current_rows(Registry.read(spark, data_dir), settings)
     records = timelines.complete_records(current, all_lookups(spark, data_dir))
     return VersionedFolder(output_folder(spark, output)).write(records)
 

@@ -7,17 +7,22 @@ from rollcall.files.versions import VersionedFolder
 from rollcall.models import linkage
 from rollcall.models.match_weights import estimate_answer_quality, suspect_answers
 from rollcall.queries.common import all_lookups, all_matched, output_folder
+from rollcall.settings import DEFAULTS, Settings
 from rollcall.tables import read_table, read_tables
 
 
-def shared_national_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_national_numbers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The national numbers that several patients hold, for whom the service would find one."""
-    return identity.shared_numbers(read_table(spark, data_dir, "patient_numbers"))
+    return identity.shared_numbers(read_table(spark, data_dir, "patient_numbers"), settings)
 
 
-def duplicate_patient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_patient_clusters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The groups of registrations tied together by shared numbers, to merge or to untangle."""
-    return identity.number_clusters(read_table(spark, data_dir, "patient_numbers"))
+    return identity.number_clusters(read_table(spark, data_dir, "patient_numbers"), settings)
 
 
 def traced_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +35,12 @@ def nhs_number_succession(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.number_succession(all_matched(spark, data_dir))
 
 
-def fuzzy_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuzzy_duplicate_patients(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The pairs of patients who share a birth date and whose names are at most two edits apart."""
-    return identity.similar_registrations(read_table(spark, data_dir, "patient_demographics"))
+    demographics = read_table(spark, data_dir, "patient_demographics")
+    return identity.similar_registrations(demographics, settings)
 
 
 def match_weight_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +54,11 @@ def wrong_person_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probabilistic_patient_linkage(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Resolve registrations and traced records into persons, storing each link's confidence."""
     names = ("patient_numbers", "patient_demographics", "patient_addresses")
-    registered = linkage.registration_records(*read_tables(spark, data_dir, *names))
+    registered = linkage.registration_records(*read_tables(spark, data_dir, *names), settings)
     traced = linkage.traced_records(all_matched(spark, data_dir))
     result = linkage.link_records(registered.unionByName(traced))
     VersionedFolder(output_folder(spark, output) / "links").write(result.links)

@@ -6,6 +6,7 @@ from rollcall.analysis import scorecards, triage
 from rollcall.files.scratch import checkpoint
 from rollcall.operators.deaths import chosen_changes, death_notices
 from rollcall.queries.common import all_matched, latest_matched, output_folder
+from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.reports import write_worklists
 from rollcall.tables import read_table
 
@@ -47,16 +48,21 @@ def name_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.name_verdicts(all_matched(spark, data_dir))
 
 
-def postcode_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+def postcode_staleness(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For each postcode difference, whether the registry or the service was out of date."""
     addresses = read_table(spark, data_dir, "patient_addresses")
-    return triage.postcode_verdicts(all_matched(spark, data_dir), addresses)
+    return triage.postcode_verdicts(all_matched(spark, data_dir), addresses, settings)
 
 
-def doubtful_death_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def doubtful_death_dates(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each batch's dates of death that are impossible, inexact or would overwrite another."""
     changes = chosen_changes(death_notices(all_matched(spark, data_dir)))
-    return triage.doubtful_changes(changes, read_table(spark, data_dir, "patient_demographics"))
+    demographics = read_table(spark, data_dir, "patient_demographics")
+    return triage.doubtful_changes(changes, demographics, settings)
 
 
 def findings_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,14 +47,14 @@ def trace_reconcile_run(
 
 
 def trace_reconcile_restart(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rehearse a recovery of the second stage, and return what was stored at each moment.
 
     The job is ``stopped`` between its two commits, ``restarted``, and then ``repeated`` on its own
     result. Row counts should not move, and the registry should change once, at the restart.
     """
-    job = ReconcileJob(Archive(spark, data_dir), output_folder(spark, output), RUN_TIME)
+    job = ReconcileJob(Archive(spark, data_dir), output_folder(spark, output), RUN_TIME, settings)
     original = read_table(spark, data_dir, "patient_demographics")
     batch_date = job.answered_batch()
 
@@ -81,12 +81,14 @@ def reconcile_all_batches(
     return write_table_by_batch(findings, output_folder(spark, output), batches)
 
 
-def extract_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_and_reconcile(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The findings that still stand: the latest batch's answers against today's registry."""
     archive = Archive(spark, data_dir)
     batch_date = latest_batch(archive.run_log())
     records = responses.parse_responses(archive.responses_to(batch_date))
-    today = current_rows(Registry.read(spark, data_dir))
+    today = current_rows(Registry.read(spark, data_dir), settings)
     patients = today.withColumn("batch_date", date_literal(batch_date))
     return list_findings(matching.accepted(matching.pair_records(records, patients)))
 
@@ -126,22 +128,30 @@ def death_date_changes(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def death_date_backfill(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish and return the demographics with the latest batch's new dates of death in them."""
     changes = stage(deaths.chosen_changes(deaths.death_notices(latest_matched(spark, data_dir))))
     demographics = read_table(spark, data_dir, "patient_demographics")
     table = VersionedFolder(output_folder(spark, output))
-    return publish_backfill(demographics, changes, table, run_time)
+    return publish_backfill(demographics, changes, table, run_time, settings)
 
 
 def death_backfill_catch_up(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Replay the dates of death of all batches without overwriting any, and return the journal."""
     changes = stage(deaths.chosen_changes(deaths.death_notices(all_matched(spark, data_dir))))
     demographics = read_table(spark, data_dir, "patient_demographics")
-    catch_up = CatchUp(BatchedFolder(output_folder(spark, output)), run_time)
+    catch_up = CatchUp(BatchedFolder(output_folder(spark, output)), run_time, settings)
     for through in load_steps(spark, data_dir):
         catch_up.run(demographics, changes, through)
     return catch_up.journal()

@@ -50,6 +50,7 @@ def trace_request_resume(
     data_dir: str,
     output: str | None = None,
     request_number: int = REQUEST_NUMBER,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Send every archived snapshot that was never logged as sent, and return the inbox.
 
@@ -57,10 +58,10 @@ def trace_request_resume(
     """
     archive, exchange = Archive(spark, data_dir), Exchange.at(output_folder(spark, output))
     exchange.log.start_from(archive.run_log())
-    interrupted = RequestJob(exchange)
+    interrupted = RequestJob(exchange, settings)
     if owed := interrupted.outstanding(request_number, archive):
         interrupted.deliver_once(owed[0], archive)
-    RequestJob(exchange).resume(request_number, archive)
+    RequestJob(exchange, settings).resume(request_number, archive)
     return exchange.inbox.read()
 
 
@@ -72,17 +73,21 @@ def registry_landing(
     return spark.read.parquet(table_path(landed.uri, CONTROL_TOTALS))
 
 
-def cohort_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cleaned details of every real cohort patient, numbered in snapshot order."""
-    return number_extract(extract(Registry.read(spark, data_dir)))
+    return number_extract(extract(Registry.read(spark, data_dir), settings))
 
 
 def snapshot_write(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_date: date = RUN_DATE,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Save the extract as the day's snapshot, and return the text of each saved record."""
     snapshots = SnapshotFolder(output_folder(spark, output))
-    snapshots.save(extract(Registry.read(spark, data_dir)), run_date)
+    snapshots.save(extract(Registry.read(spark, data_dir), settings), run_date)
     saved = read_csv(spark, [snapshots.location(run_date)], SNAPSHOT_COLUMNS, LINE_ENDING)
     record = format_record(SNAPSHOT_COLUMNS)
     return saved.select(F.col("patient_id").cast("bigint"), record.alias("record"))
@@ -101,9 +106,10 @@ def incremental_request(
     output: str | None = None,
     run_date: date = RUN_DATE,
     request_number: int = REQUEST_NUMBER,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Request only the patients who are new, or whose details changed, since the latest batch."""
-    job = RequestJob(Exchange.at(output_folder(spark, output)))
+    job = RequestJob(Exchange.at(output_folder(spark, output)), settings)
     registry, archive = Registry.read(spark, data_dir), Archive(spark, data_dir)
     return job.run_incremental(registry, Request(request_number, run_date), archive)
 
@@ -113,9 +119,10 @@ def retrace_request(
     data_dir: str,
     output: str | None = None,
     request_number: int = REQUEST_NUMBER,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Request again the latest batch's patients whom the service did not answer or not find."""
-    job = RequestJob(Exchange.at(output_folder(spark, output)))
+    job = RequestJob(Exchange.at(output_folder(spark, output)), settings)
     return job.retrace(request_number, Archive(spark, data_dir))
 
 

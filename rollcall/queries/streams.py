@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.layouts import RESPONSE_ORDER
 from rollcall.operators.extract import cohort
 from rollcall.queries.common import output_folder
+from rollcall.settings import DEFAULTS, Settings
+from rollcall.sources.archive import Archive
 from rollcall.streaming import registry, responses
 from rollcall.streaming.job import StreamJob
 from rollcall.streaming.replay import replay
@@ -23,18 +25,18 @@ def stream_response_ingest(
 
 def stream_reconcile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reconcile answers as they arrive, keeping a live tally of each hospital's findings."""
-    snapshots = read_table(spark, data_dir, "audit_snapshots")
-    job = responses.LiveReconciliation(output_folder(spark, output), snapshots)
+    job = responses.LiveReconciliation(output_folder(spark, output), Archive(spark, data_dir))
     _replay_archive(job, data_dir)
     return job.tally.read()
 
 
 def stream_death_backfill(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fill in dates of death as answers arrive, newer answers correcting older ones."""
-    static = read_tables(spark, data_dir, "audit_snapshots", "patient_demographics")
-    job = responses.LiveDeathBackfill(output_folder(spark, output), *static)
+    home, archive = output_folder(spark, output), Archive(spark, data_dir)
+    demographics = read_table(spark, data_dir, "patient_demographics")
+    job = responses.LiveDeathBackfill(home, archive, demographics, settings)
     _replay_archive(job, data_dir)
     return job.backfilled()
 
@@ -68,21 +70,21 @@ def stream_overdue_requests(
 
 
 def stream_latest_postcode(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep every patient's latest manual postcodes current as addresses arrive in any order."""
-    job = registry.LatestPostcodes(output_folder(spark, output))
+    job = registry.LatestPostcodes(output_folder(spark, output), settings)
     _replay_archive(job, data_dir)
     return job.postcodes.read()
 
 
 def stream_extract_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep the cohort extract current as numbers, demographics and addresses arrive."""
-    ids = cohort(*read_tables(spark, data_dir, "group_patients", "patients"))
+    ids = cohort(*read_tables(spark, data_dir, "group_patients", "patients"), settings)
     groups = read_table(spark, data_dir, "care_groups")
-    job = registry.LiveExtract(output_folder(spark, output), ids, groups)
+    job = registry.LiveExtract(output_folder(spark, output), ids, groups, settings)
     _replay_archive(job, data_dir)
     return job.current()
 

@@ -14,6 +14,8 @@ SESSION_OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default of 100, and would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Jobs that handle patient records open no web page.
     "spark.ui.enabled": "false",
 }

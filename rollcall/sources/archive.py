@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.batches import batch_name, named_batch
+from rollcall.functions.batches import batch_name, in_batches, named_batch
 from rollcall.functions.dates import date_literal
 from rollcall.operators.batches import batch_dates
 from rollcall.tables import read_table
@@ -35,9 +35,9 @@ class Archive:
         """The batches that have a snapshot, oldest first."""
         return batch_dates(self.snapshots())
 
-    def snapshot_of(self, batch_date: date | None) -> DataFrame:
-        """One batch's snapshot rows; none for ``None``."""
-        return self.snapshots().where(F.col("batch_date") == date_literal(batch_date))
+    def snapshot_of(self, *batches: date | None) -> DataFrame:
+        """The snapshot rows of those of the batches that were saved."""
+        return self.snapshots().where(in_batches(batches))
 
     def is_answered(self, batch_date: date) -> bool:
         """Whether any response file names the batch."""

@@ -27,8 +27,8 @@ class BatchSource(Protocol):
     def saved_batches(self) -> list[date]:
         """The batches that have a snapshot, oldest first."""
 
-    def snapshot_of(self, batch_date: date | None) -> DataFrame:
-        """One batch's snapshot rows; none for ``None``."""
+    def snapshot_of(self, *batches: date | None) -> DataFrame:
+        """The snapshot rows of those of the batches that were saved."""
 
     def is_answered(self, batch_date: date) -> bool:
         """Whether any response file names the batch."""
@@ -66,9 +66,9 @@ class Exchange:
         """The batches that have a snapshot, oldest first."""
         return self.snapshots.batch_dates()
 
-    def snapshot_of(self, batch_date: date | None) -> DataFrame:
-        """One batch's snapshot rows; none for ``None``."""
-        return self.snapshots.read(batch_date) if batch_date else self.snapshots.read()
+    def snapshot_of(self, *batches: date | None) -> DataFrame:
+        """The snapshot rows of those of the batches that were saved."""
+        return self.snapshots.read(*(day for day in self.saved_batches() if day in batches))
 
     def is_answered(self, batch_date: date) -> bool:
         """Whether any outbox file names the batch."""

@@ -12,13 +12,14 @@ from rollcall.functions.batches import in_batches
 from rollcall.functions.dates import time_literal
 from rollcall.layouts import RESPONSE_ORDER, RESPONSE_POSITIONS
 from rollcall.operators import deaths, matching
-from rollcall.operators.batches import sent_batches
+from rollcall.operators.batches import answered_batches, sent_batches
 from rollcall.operators.findings import FINDING_COLUMNS, apply_rules
 from rollcall.operators.joins import broadcast_if_small
 from rollcall.operators.matching import PATIENT_BATCH, is_traced
 from rollcall.operators.ordering import last_per_key
 from rollcall.operators.responses import is_full, parse_responses
 from rollcall.settings import DEFAULTS, Settings
+from rollcall.sources.exchange import BatchSource
 from rollcall.streaming.job import StreamJob
 from rollcall.streaming.tables import IncrementalTable, add_together, newest_revisions
 
@@ -62,17 +63,16 @@ class LiveReconciliation(StreamJob):
 
     inputs = ("response_lines",)
 
-    def __init__(self, home: SharedPath, snapshots: DataFrame) -> None:
+    def __init__(self, home: SharedPath, batches: BatchSource) -> None:
         super().__init__(home)
-        self.snapshots = snapshots
+        self.batches = batches
         self.findings = IncrementalTable(home / "findings")
         self.tally = IncrementalTable(home / "tally", self._add_up, fold_every=1)
         self.quarantine = IncrementalTable(home / "quarantine")
 
     def apply(self, delivery: str, lines: DataFrame) -> None:
         """Pair the delivery's records once, and feed the three tables from that."""
-        answered = matching.snapshots_answered_by(lines, self.snapshots)
-        paired = checkpoint(matching.pair_responses(lines, answered))
+        paired = checkpoint(_pair(lines, self.batches))
         found = apply_rules(matching.accepted(paired)).select(*FINDING_COLUMNS, "received_at")
         ones = found.selectExpr("*", "1L as findings", "received_at as last_received_at")
         add_together(
@@ -103,12 +103,12 @@ class LiveDeathBackfill(StreamJob):
     def __init__(
         self,
         home: SharedPath,
-        snapshots: DataFrame,
+        batches: BatchSource,
         demographics: DataFrame,
         settings: Settings = DEFAULTS,
     ) -> None:
         super().__init__(home)
-        self.snapshots = snapshots
+        self.batches = batches
         self.original = demographics
         self.settings = settings
         self.copy = IncrementalTable(home / "patient_demographics", newest_revisions)
@@ -118,8 +118,7 @@ class LiveDeathBackfill(StreamJob):
         rows = self.original.withColumn("was_undated", F.isnull("date_of_death"))
         self.copy.add("original", rows.withColumn("revision", F.lit(None).cast(self._REVISION)))
 
-        answered = matching.snapshots_answered_by(lines, self.snapshots)
-        notices = deaths.death_notices(matching.match_responses(lines, answered))
+        notices = deaths.death_notices(matching.accepted(_pair(lines, self.batches)))
         order = ["batch_date", *RESPONSE_ORDER]
         newest = last_per_key(notices.where("date_of_death is not null"), ["patient_id"], order)
         changes = newest.select(
@@ -209,7 +208,7 @@ class OverdueRequests(StreamJob):
 
     def __init__(self, home: SharedPath) -> None:
         super().__init__(home)
-        self.pairings = IncrementalTable(home / "pairings", self._pair)
+        self.pairings = IncrementalTable(home / "pairings", self._combine)
         self.overdue = VersionedFolder(home / "overdue")
 
     def apply(self, delivery: str, snapshots: DataFrame, lines: DataFrame) -> None:
@@ -222,7 +221,7 @@ class OverdueRequests(StreamJob):
             .selectExpr(*PATIENT_BATCH, "false as is_asked", "received_at as first_received_at")
         )
         events = asked.unionByName(answered, allowMissingColumns=True)
-        self.pairings.add(delivery, self._pair(events))
+        self.pairings.add(delivery, self._combine(events))
 
     def publish_overdue(self, run_log: DataFrame, as_of: datetime | None = None) -> DataFrame:
         """Store and return the sent requests that missed their deadline.
@@ -244,8 +243,13 @@ class OverdueRequests(StreamJob):
         return self.overdue.write(missed)
 
     @staticmethod
-    def _pair(events: DataFrame) -> DataFrame:
+    def _combine(events: DataFrame) -> DataFrame:
         return events.groupBy(*PATIENT_BATCH).agg(
             F.bool_or("is_asked").alias("is_asked"),
             F.min("first_received_at").alias("first_received_at"),
         )
+
+
+def _pair(lines: DataFrame, batches: BatchSource) -> DataFrame:
+    """Pair a delivery with the snapshots that it answers, even ones saved since the job began."""
+    return matching.pair_responses(lines, batches.snapshot_of(*answered_batches(lines)))

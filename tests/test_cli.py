@@ -5,6 +5,7 @@ from rollcall.files.paths import SharedPath
 from rollcall.files.versions import VersionedFolder
 from rollcall.sources.exchange import Exchange
 from rollcall.sources.inbox import Request
+from rollcall.streaming.tables import IncrementalTable
 from tests.support import BATCH, bag, csv_files, response_file, write_outbox, write_tables
 from tests.worked_example import ANSWERS, BACKFILLED, REGISTRY, REPORT_LINES, RUN_TIME
 
@@ -27,12 +28,18 @@ def test_land_request_reconcile_and_retrace(spark, tmp_path, folder, capsys):
     assert csv_files(reports / "SEX DIFF") == [[row.split(",") for row in REPORT_LINES["SEX DIFF"]]]
     assert bag(VersionedFolder(folder / "patient_demographics").read()) == bag(BACKFILLED)
 
+    run("watch", *home)
+    assert IncrementalTable(folder / "live" / "findings").read().count() == 16
+
     run("retrace", *home, "--request-number", 2)
     again = Exchange.at(folder).inbox.read(Request(2, BATCH))
     assert bag(again.select("id")) == bag([("6",), ("8",)])
 
 
-def test_a_named_query_can_be_saved(spark, tmp_path):
-    data_dir, saved = write_tables(tmp_path / "in", **REGISTRY), str(tmp_path / "result")
-    assert main(["query", "exclude_test_patients", "--data", data_dir, "--save", saved]) == 0
-    assert bag(spark.read.parquet(saved)) == bag([(1,), (2,), (6,), (8,)])
+def test_a_named_query_takes_settings_and_can_be_saved(spark, tmp_path):
+    (tmp_path / "settings.toml").write_text("cohort_groups = [141, 999]")
+    query = ["query", "exclude_test_patients", "--data", write_tables(tmp_path / "in", **REGISTRY)]
+    saved = str(tmp_path / "result")
+    assert main([*query, "--settings", str(tmp_path / "settings.toml"), "--save", saved]) == 0
+    assert bag(spark.read.parquet(saved)) == bag([(1,), (5,), (6,)])
+    assert main([*query, "--strict"]) == 1

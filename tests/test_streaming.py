@@ -5,10 +5,20 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollcall.sources.archive import Archive
 from rollcall.streaming import registry, responses
 from rollcall.streaming.job import OutboxFeed
 from rollcall.streaming.tables import IncrementalTable
-from tests.support import BATCH, bag, frame, record, response_file, snapshot_row, write_outbox
+from tests.support import (
+    BATCH,
+    bag,
+    frame,
+    record,
+    response_file,
+    snapshot_row,
+    write_outbox,
+    write_tables,
+)
 from tests.worked_example import REGISTRY, Y2020, Y2021
 
 
@@ -51,9 +61,10 @@ def test_a_job_stopped_halfway_through_a_delivery_loses_and_doubles_nothing(fold
         )
 
 
-def test_live_reconciliation_keeps_findings_tally_and_quarantine(spark, folder):
-    snapshots = frame(spark, "audit_snapshots", [snapshot_row(1, "7", hospital="North")])
-    job = responses.LiveReconciliation(folder, snapshots)
+def test_live_reconciliation_keeps_findings_tally_and_quarantine(spark, tmp_path, folder):
+    saved = [snapshot_row(1, "7", hospital="North")]
+    archive = Archive(spark, write_tables(tmp_path, audit_snapshots=saved))
+    job = responses.LiveReconciliation(folder, archive)
     for number, arrived in ((1, Y2021), (2, Y2020), (2, Y2020)):
         lines = response_file([record("7", gender="1"), record("8")], BATCH, number, arrived)
         job.apply(f"delivery-{number}", frame(spark, "response_lines", lines))
@@ -62,12 +73,13 @@ def test_live_reconciliation_keeps_findings_tally_and_quarantine(spark, folder):
     assert bag(job.quarantine.read().select("patient_id", "reason")) == {("8", "unknown_id"): 2}
 
 
-def test_a_newer_answer_corrects_a_backfill_and_a_late_old_one_does_not(spark, folder):
+def test_a_newer_answer_corrects_a_backfill_and_a_late_old_one_does_not(spark, tmp_path, folder):
     days = [date(2024, month, 1) for month in (1, 2, 3)]
     saved = [snapshot_row(at, patient, day) for day in days for at, patient in enumerate("126")]
     original = [*REGISTRY["patient_demographics"], (None,) * 9, (None,) * 9]
-    static = frame(spark, "audit_snapshots", saved), frame(spark, "patient_demographics", original)
-    job = responses.LiveDeathBackfill(folder, *static)
+    archive = Archive(spark, write_tables(tmp_path, audit_snapshots=saved))
+    demographics = frame(spark, "patient_demographics", original)
+    job = responses.LiveDeathBackfill(folder, archive, demographics)
     deliveries = [(days[1], "2021", 2021), (days[2], "2022", 2022), (days[0], "2020", 2022)]
     for day, said, held in deliveries:
         answers = [record(patient, death_date=said) for patient in "126"]
