@@ -1,5 +1,6 @@
 """CSV files with a heading line, written and read without changing a character of any value."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -67,6 +68,10 @@ def file_split() -> Column:
 def name_parts(parts: Iterable[SharedPath], folder: SharedPath, stem: str) -> None:
     """Move the files of a Spark write into a folder as ``stem_0001.csv`` and so on, in order."""
     folder.make_folder()
-    in_order = sorted(parts, key=lambda part: (len(part.uri), part.uri))
-    for number, part in enumerate(in_order, start=1):
+    for number, part in enumerate(sorted(parts, key=_numbers_in), start=1):
         part.move_to(folder / f"{stem}_{number:04d}.csv")
+
+
+def _numbers_in(path: SharedPath) -> list[int]:
+    """The paths of one write differ only in their numbers, which need not be of one width."""
+    return [int(number) for number in re.findall("[0-9]+", path.uri)]

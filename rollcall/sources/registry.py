@@ -57,7 +57,7 @@ class JdbcSource:
         """One table. Rows with a null id come with the first range."""
         name = self.table_names.get(table, table)
         key = StructType.fromDDL(SCHEMAS[table]).names[0]
-        properties = {"fetchsize": "10000", **self.properties}
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
         span = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) span"
         low, high = spark.read.jdbc(self.url, span, properties=properties).first()
         if low is None:

@@ -16,6 +16,7 @@ from rollcall.queries import identity
 from rollcall.queries.statements import statement
 from tests.support import (
     BATCH,
+    bag,
     database,
     log_line,
     record,
@@ -217,6 +218,36 @@ def test_without_both_labels_everyone_has_the_same_risk(spark, tmp_path):
     assert len(risks) == 20 and len(set(risks.values())) == 1
 
 
+def test_the_risk_of_death_rises_with_age_and_survives_unusable_birth_dates(spark, tmp_path):
+    births = [f"{1925 + 2 * n}-06-01" for n in range(40)] + [None, "", "--", "8003-04-01"]
+    snapshots, lines = [], []
+    for day in (date(2024, 1, 1), BATCH):
+        snapshots += [snapshot_row(n, str(n), day, birth_date=b) for n, b in enumerate(births)]
+        snapshots += [snapshot_row(98, "dead", day, death_date="x"), snapshot_row(99, "lost", day)]
+        answers = [record(str(n), nhs_no="1", death_date="2023" * (n < 12)) for n in range(43)]
+        lines += response_file([*answers, record("lost", death_date="2023")], day)
+    tables = {"audit_snapshots": snapshots, "response_lines": lines, "run_log": [log_line(1)]}
+    data_dir = write_tables(tmp_path, **tables)
+    rows = estimate_queries.unrecorded_death_model(spark, data_dir).collect()
+    labels = {str(n): int(n < 12) for n in range(43)} | {"43": None, "lost": None}
+    assert {row.patient_id: row.label for row in rows} == labels
+    assert all(0 <= row.risk <= 1 for row in rows)
+    assert area_under_curve(rows) > 0.95
+
+
+def test_linkage_gives_every_awkward_record_one_person(spark, awkward_dir):
+    records = f"""
+        select patient_id::varchar from ({statement("registry_scan")})
+        where table_name like 'patient%' and patient_id is not null
+        union
+        select file_name || ':' || line_no from ({statement("matched_records")})
+        where traced_nhs_no is not null
+    """
+    persons = identity.probabilistic_patient_linkage(spark, awkward_dir)
+    placed = persons.where("person_id <= profile_id").select("record_id")
+    assert bag(placed) == bag(database(awkward_dir).sql(records).fetchall())
+
+
 def test_linkage_reunites_noisy_copies_and_keeps_relatives_apart(spark, tmp_path):
     draw = random.Random(5)
 
