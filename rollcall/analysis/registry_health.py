@@ -40,7 +40,7 @@ def current_hospitals(
     visits = (
         issued.where("patient_id is not null")
         .groupBy("patient_id", "group_id", "hospital")
-        .agg(F.expr("if(bool_or(created_date is null), null, max(created_date)) as created_date"))
+        .agg(extract.newest_issue())
     )
     counted = visits.withColumn("hospitals", F.count("*").over(Window.partitionBy("patient_id")))
     return first_per_key(counted, ["patient_id"], extract.hospital_recency())

@@ -111,9 +111,9 @@ def batch_versions(folder: SharedPath, batch_date: date) -> VersionedFolder:
     return VersionedFolder(folder / batch_name(batch_date))
 
 
-def batch_partition(folder: SharedPath, batch_date: date) -> SharedPath:
-    """Where a write that is partitioned by ``batch_date`` puts one batch."""
-    return folder / f"batch_date={batch_date.isoformat()}"
+def batch_partition(folder: SharedPath, batch_date: date) -> SharedPath | None:
+    """Where a write that was partitioned by the batch's date put its rows, if it had any."""
+    return next(iter(folder.glob(f"*={batch_date.isoformat()}")), None)
 
 
 @contextmanager
@@ -124,15 +124,15 @@ def publish_batches(
 ) -> Iterator[SharedPath]:
     """Publish many batches from one Spark job, leaving all other batches alone.
 
-    The caller writes to the lent path, partitioned by ``batch_date``. Each of ``batch_dates`` then
-    gets a new version, which ``write_empty`` fills if the batch had no rows.
+    The caller writes to the lent path, partitioned by the batch's date. Each of ``batch_dates``
+    then gets a new version, which ``write_empty`` fills if the batch had no rows.
     """
     with folder.staging() as staged:
         yield staged
         for batch_date in batch_dates:
             written = batch_partition(staged, batch_date)
             with batch_versions(folder, batch_date).publish() as version:
-                if written.exists():
+                if written:
                     written.move_to(version)
                 else:
                     write_empty(version)

@@ -101,6 +101,11 @@ def hospital_recency() -> list[Column]:
     return [F.desc_nulls_first("created_date"), F.asc_nulls_last("hospital"), F.asc("group_id")]
 
 
+def newest_issue() -> Column:
+    """Aggregate numbers to their newest ``created_date``, by the same rule."""
+    return F.expr("if(bool_or(created_date is null), null, max(created_date)) as created_date")
+
+
 def attach(patients: DataFrame, *facts: DataFrame) -> DataFrame:
     """Every combination of each patient's facts, with nulls for a kind that they lack."""
     for fact in facts:

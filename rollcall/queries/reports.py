@@ -6,6 +6,7 @@ from rollcall import layouts
 from rollcall.operators.ordering import number_runs
 from rollcall.operators.reports import column_widths, sorted_report
 from rollcall.queries.common import all_matched, output_folder
+from rollcall.session import run_together
 from rollcall.sources.archive import Archive
 from rollcall.sources.reports import write_report_by_batch
 
@@ -54,7 +55,10 @@ def _publish(
     spark: SparkSession, data_dir: str, output: str | None, report: layouts.Report, *also: str
 ) -> DataFrame:
     rows = sorted_report(all_matched(spark, data_dir), report)
-    batches = Archive(spark, data_dir).saved_batches()
-    write_report_by_batch(rows, report, output_folder(spark, output), batches)
-    numbered = number_runs(rows, "row_no", per=["batch_date"])
+
+    def write() -> None:
+        batches = Archive(spark, data_dir).saved_batches()
+        write_report_by_batch(rows, report, output_folder(spark, output), batches)
+
+    _, numbered = run_together(spark, [write, lambda: number_runs(rows, "row_no", ["batch_date"])])
     return numbered.select("batch_date", "row_no", *also, *report.columns)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -27,12 +28,11 @@ def get_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("rollcall").config(map=chosen).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 
-    All of them have ended when this returns or raises the first failure.
+    All of them have ended when this returns their results or raises the first failure.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in started:
-        action.result()
+    return [action.result() for action in started]

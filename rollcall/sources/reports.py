@@ -43,17 +43,15 @@ def read_report_by_batch(report: Report, folder: SharedPath, batches: Sequence[d
 
 def write_table_by_batch(rows: DataFrame, folder: SharedPath, batches: Sequence[date]) -> DataFrame:
     """Publish rows as Parquet in place of what the batches had, and return them as stored."""
-    # The date is kept inside the files as well, so that a batch's folder can be read on its own.
-    stored = rows.withColumn("batch", F.col("batch_date"))
 
     def write_empty(version: SharedPath) -> None:
-        stored.drop("batch_date").limit(0).write.parquet(version.uri)
+        rows.limit(0).write.parquet(version.uri)
 
     with publish_batches(folder, batches, write_empty) as staged:
-        stored.write.partitionBy("batch_date").parquet(staged.uri)
+        # Partitioning by a copy keeps the date in the files, so a batch can be read on its own.
+        rows.withColumn("batch", F.col("batch_date")).write.partitionBy("batch").parquet(staged.uri)
     current = [batch_versions(folder, batch).current().path.uri for batch in batches]
-    written = folder.spark.read.schema(stored.drop("batch_date").schema).parquet(*current)
-    return written.withColumnRenamed("batch", "batch_date").select(*rows.columns)
+    return folder.spark.read.schema(rows.schema).parquet(*current)
 
 
 def write_worklists(worklists: DataFrame, folder: SharedPath) -> None:

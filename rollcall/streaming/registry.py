@@ -10,11 +10,11 @@ from rollcall.files.scratch import checkpoint, stage
 from rollcall.functions.text import blank_to_null
 from rollcall.operators import extract
 from rollcall.operators.extract import is_manual
-from rollcall.operators.joins import broadcast_if_small
+from rollcall.operators.joins import broadcast_if_small, lookup
 from rollcall.operators.ordering import tied_for_last
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.streaming.job import StreamJob
-from rollcall.streaming.tables import IncrementalTable, add_together, newest_revisions
+from rollcall.streaming.tables import FOLD_EVERY, IncrementalTable, add_together, newest_revisions
 
 
 class LatestPostcodes(StreamJob):
@@ -48,8 +48,9 @@ class LatestPostcodes(StreamJob):
 class LiveExtract(StreamJob):
     """Keeps the extract of a fixed cohort current, so that a request can be cut at any time.
 
-    The arrived rows that can matter to an extract are kept. After each delivery the extract rows of
-    the patients that it touched are made afresh from those, and replace their earlier rows.
+    Arrived rows are kept, and thinned from time to time to the few per patient that can still
+    matter. After each delivery the extract rows of the patients that it touched are made afresh
+    from those, and replace their earlier rows.
     """
 
     inputs = ("patient_numbers", "patient_demographics", "patient_addresses")
@@ -60,13 +61,18 @@ class LiveExtract(StreamJob):
         cohort: DataFrame,
         care_groups: DataFrame,
         settings: Settings = DEFAULTS,
+        fold_every: int = FOLD_EVERY,
     ) -> None:
         super().__init__(home)
         self.cohort = stage(cohort)
         self.care_groups = care_groups
         self.settings = settings
-        self.kept = [IncrementalTable(home / name) for name in self.inputs]
-        self.rows = IncrementalTable(home / "extract", newest_revisions)
+        thinners = (self._thin_numbers, self._thin_demographics, self._thin_addresses)
+        self.kept = [
+            IncrementalTable(home / name, thin, fold_every)
+            for name, thin in zip(self.inputs, thinners)
+        ]
+        self.rows = IncrementalTable(home / "extract", newest_revisions, fold_every)
 
     def apply(
         self, delivery: str, numbers: DataFrame, demographics: DataFrame, addresses: DataFrame
@@ -74,17 +80,17 @@ class LiveExtract(StreamJob):
         """Keep the delivery's rows and redo its patients; the first delivery does them all."""
         arrived = (
             numbers,
-            demographics.where(is_manual(self.settings)),
+            demographics.where(is_manual(self.settings)).drop("modified_user_id", "modified_date"),
             extract.dated_addresses(addresses, self.settings),
         )
         add_together(delivery, *zip(self.kept, arrived))
-        patients, history = self.cohort, [table.read() for table in self.kept]
+        patients, history = self.cohort, [table.read_unmerged() for table in self.kept]
         revision = self.rows.commits()
         if revision > 0:
             touched = reduce(DataFrame.union, (rows.select("patient_id") for rows in arrived))
             patients = checkpoint(self.cohort.join(touched.distinct(), "patient_id"))
             wanted = broadcast_if_small(patients)
-            history = [rows.join(wanted, "patient_id", "left_semi") for rows in history]
+            history = [lookup(rows, wanted, ["patient_id"]) for rows in history]
         details = extract.patient_details(patients, *history, self.care_groups, self.settings)
         fresh = extract.strip_commas(details).withColumn("revision", F.lit(revision))
         self.rows.add(delivery, fresh)
@@ -92,3 +98,19 @@ class LiveExtract(StreamJob):
     def current(self) -> DataFrame:
         """The extract as it stands."""
         return self.rows.read().drop("revision")
+
+    def _thin_numbers(self, numbers: DataFrame) -> DataFrame:
+        """Of all but manual national numbers, only the issuer and the newest date matter."""
+        national = F.col("number_group_id").isin(*self.settings.national_groups.values())
+        is_shown = national & is_manual(self.settings)
+        details = {name: F.when(is_shown, F.col(name)) for name in ("number", "source_type")}
+        alike = numbers.withColumns(details).groupBy("patient_id", *details, "number_group_id")
+        return alike.agg(extract.newest_issue())
+
+    @staticmethod
+    def _thin_demographics(demographics: DataFrame) -> DataFrame:
+        return demographics.distinct()
+
+    @staticmethod
+    def _thin_addresses(addresses: DataFrame) -> DataFrame:
+        return tied_for_last(addresses.distinct(), ["patient_id"], "modified_date")

@@ -13,6 +13,8 @@ from rollcall.files.versions import Version, VersionedFolder
 from rollcall.operators.joins import lookup
 from rollcall.session import run_together
 
+FOLD_EVERY = 16
+
 _FOLDED = "-folded"
 
 
@@ -28,7 +30,7 @@ class IncrementalTable:
 
     path: SharedPath
     merge: Callable[[DataFrame], DataFrame] | None = None
-    fold_every: int = 16
+    fold_every: int = FOLD_EVERY
 
     def add(self, delivery: str, rows: DataFrame) -> None:
         """Commit a delivery's rows, unless a run that was then stopped has done so already."""
@@ -49,13 +51,21 @@ class IncrementalTable:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        parts = _since_last_fold(VersionedFolder(self.path).versions())
-        if not parts:
-            raise NothingPublished(f"nothing has been delivered to {self.path.uri}")
+        parts = self._current_parts()
         rows = self._read_parts(parts)
         is_merged = parts[-1].label.endswith(_FOLDED)
         return self.merge(rows) if self.merge and not is_merged else rows
 
+    def read_unmerged(self) -> DataFrame:
+        """The current rows and some superseded ones, for a reader to whom that is all the same."""
+        return self._read_parts(self._current_parts())
+
+    def _current_parts(self) -> list[Version]:
+        parts = _since_last_fold(VersionedFolder(self.path).versions())
+        if not parts:
+            raise NothingPublished(f"nothing has been delivered to {self.path.uri}")
+        return parts
+
     def _read_parts(self, parts: Sequence[Version]) -> DataFrame:
         return self.path.spark.read.parquet(*(part.path.uri for part in parts))
 

@@ -5,10 +5,13 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollcall.operators import extract
 from rollcall.sources.archive import Archive
 from rollcall.streaming import registry, responses
 from rollcall.streaming.job import OutboxFeed
+from rollcall.streaming.replay import replay
 from rollcall.streaming.tables import IncrementalTable
+from rollcall.tables import Registry
 from tests.support import (
     BATCH,
     bag,
@@ -140,3 +143,12 @@ def test_the_live_extract_rewrites_only_the_patients_that_a_delivery_touches(spa
     ) == bag([(1, "42", "D"), (2, None, None)])
     (part,) = job.rows.path.glob("*-second")
     assert spark.read.parquet(part.uri).count() == 1
+
+
+def test_thinning_the_kept_rows_never_changes_the_live_extract(spark, awkward_dir, folder):
+    tables = Registry.read(spark, awkward_dir)
+    ids = extract.cohort(tables.group_patients, tables.patients)
+    job = registry.LiveExtract(folder, ids, tables.care_groups, fold_every=1)
+    replay(job, tables.tables, deliveries=2)
+    assert bag(job.current()) == bag(extract.extract(tables))
+    assert job.kept[0].read().count() < tables.patient_numbers.count()
