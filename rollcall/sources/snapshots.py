@@ -49,8 +49,10 @@ class SnapshotFolder:
         text = archived.orderBy("batch_date", "line_no").select(
             "batch_date", _file_text((_place_in_partition() == 0) | starts_batch)
         )
+        # A limit set for the session would start further files, without headings.
+        writer = text.write.partitionBy("batch_date").option("maxRecordsPerFile", 0)
         with publish_batches(self.path, first_lines) as staged:
-            text.write.partitionBy("batch_date").text(staged.uri, lineSep=LINE_ENDING)
+            writer.text(staged.uri, lineSep=LINE_ENDING)
             for batch_date in first_lines:
                 written = batch_partition(staged, batch_date)
                 csv_files.name_parts(written.glob("part-*"), written, batch_name(batch_date))

@@ -34,6 +34,16 @@ def test_rows_are_numbered_across_the_whole_table(spark, size):
     assert bag(numbered) == bag((v, n) for n, v in enumerate(sorted(values), start=1))
 
 
+def test_row_numbers_stay_the_same_when_shuffle_files_are_lost(spark):
+    # Rows that come out differently each time would show any recomputation.
+    unrepeatable = spark.range(500).selectExpr("java_method('java.util.UUID', 'randomUUID') as v")
+    numbered = number_rows(unrepeatable, ["v"], "n")
+    before = bag(numbered.select("*"))
+    outputs = spark._jsc.sc().env()
+    outputs.mapOutputTracker().removeOutputsOnExecutor(outputs.executorId())
+    assert bag(numbered.select("*")) == before
+
+
 @pytest.mark.parametrize("edges_per_chunk", [1, 1000])
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, edges_per_chunk):
     ids = random.Random(2).sample(range(-500, 500), 200)

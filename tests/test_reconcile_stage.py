@@ -4,18 +4,19 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.errors import RejectedRecords
 from rollcall.files.paths import SharedPath
 from rollcall.files.versions import BatchedFolder, VersionedFolder, batch_versions
 from rollcall.layouts import SEX_DIFF, TRACED_DATA
 from rollcall.operators import deaths
-from rollcall.operators.findings import list_findings, standard_rules
+from rollcall.operators.findings import Rule, list_findings, standard_rules
 from rollcall.operators.matching import match_responses
 from rollcall.plans.backfill import CatchUp, publish_backfill
 from rollcall.plans.reconcile import ReconcileJob
 from rollcall.plans.request import RequestJob
-from rollcall.queries import reconciliation, reports
+from rollcall.queries import quality, reconciliation, reports, requests
 from rollcall.sources.exchange import Exchange
 from rollcall.sources.inbox import Request
 from rollcall.tables import Registry
@@ -130,6 +131,22 @@ def test_identical_sides_and_blank_answers_give_no_findings(spark):
     assert list_findings(matched).isEmpty()
 
 
+def test_a_rule_of_ones_own_runs_beside_the_standard_ones(spark):
+    snapshots = frame(spark, "audit_snapshots", [snapshot_row(1, "7")])
+    lines = frame(spark, "response_lines", response_file([record("7", code="E1", gender="1")]))
+    refused = Rule("request", "refused", "Request refused", F.col("trace_code") == "E1")
+    findings = list_findings(match_responses(lines, snapshots), [*standard_rules(), refused])
+    messages = [("Gender missing in registry",), ("Request refused",)]
+    assert bag(findings.select("message")) == bag(messages)
+
+
+@pytest.mark.parametrize(
+    "query", [reconciliation.trace_reconcile_run, requests.retrace_request, quality.review_worklist]
+)
+def test_a_batch_that_was_never_sent_is_not_worked_on(spark, tmp_path, query):
+    assert query(spark, one_patient_batches(tmp_path, {BATCH: "2"})).isEmpty()
+
+
 def test_a_backfill_overwrites_a_date_entered_since_and_can_be_repeated(spark, folder):
     def row(source, died, user=1, at=Y2020, patient=7):
         return (patient, source, "", None, None, died, None, user, at)

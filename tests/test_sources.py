@@ -59,7 +59,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 @pytest.mark.usefixtures("spread_out")
-def test_archived_snapshots_survive_a_round_trip_through_csv(spark, folder):
+def test_archived_snapshots_survive_a_round_trip_through_csv(spark, folder, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "50"})
     rows = [
         snapshot_row(line_no, text, date(2024, month, 1), first_name=text, hospital=text)
         for month, texts in ((1, TRICKY_TEXTS), (2, TRICKY_TEXTS[:1]), (3, TRICKY_TEXTS[::-3]))
