@@ -1,10 +1,14 @@
 """What the operators share in taking a table of documents."""
 
+from collections.abc import Mapping
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.files.scratch import stage
 
+_SMALLEST_TASK_BYTES = 1 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -13,11 +17,27 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(column, F.lit("")).alias(column)
 
 
+def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    """The fields of the struct ``row``, followed by the added columns, which replace namesakes.
+
+    An operator carries its input in that struct so that no input column can clash with its own.
+    """
+    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
+    columns = {name: F.col("row")[name] for name in names} | dict(added)
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+
 def text_size(docs: DataFrame) -> int:
     """About how many bytes the rows take in a task: their ``text`` and a little for each row."""
     return docs.agg(F.sum(F.octet_length(text_or_empty()) + 32)).first()[0] or 0
 
 
+def task_count(rows: DataFrame, size: int, task_bytes: int) -> int:
+    """Enough tasks for ``size`` bytes that none exceeds ``task_bytes``, and no core idles."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, ceil(size / task_bytes), min(cores, size // _SMALLEST_TASK_BYTES))
+
+
 def fold_of(doc_id: str, folds: int) -> Column:
     """Which of ``folds`` a document is in: the CRC-32 of its id as text, modulo their number."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
@@ -32,7 +52,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, at_most: int
     known = labels.select("doc_id", (F.col(label).cast("int") == 1).alias("label")).dropna()
     agreed = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
     chosen = agreed.where("label = top").orderBy(F.xxhash64("doc_id"), "doc_id").limit(at_most)
-    rows = docs.select("doc_id", text_or_empty()).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
+    rows = texts.join(F.broadcast(chosen), "doc_id")
     return rows.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 

@@ -25,7 +25,7 @@ from rollcall.llm.arrays import (
     run_starts,
     text_slices,
 )
-from rollcall.llm.corpus import text_size
+from rollcall.llm.corpus import text_size, unpacked
 from rollcall.llm.fm_index import FMIndex
 from rollcall.llm.words import NOT_ALPHANUMERIC, Words, split_words
 
@@ -76,8 +76,7 @@ def find_benchmark_passages(
         "item_ids": "found.item_ids",
         "spans": "found.spans",
     }
-    carried = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return rows.select(*carried, *(F.expr(value).alias(name) for name, value in added.items()))
+    return unpacked(rows, {name: F.expr(value) for name, value in added.items()})
 
 
 def remove_benchmark_passages(

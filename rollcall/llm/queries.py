@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from rollcall.files.scratch import new_scratch_path
 from rollcall.llm.corpus import fold_of
+from rollcall.llm.decision_lists import Rule
 from rollcall.llm.decontamination import find_benchmark_passages
+from rollcall.llm.lexicon import Lexicon
 from rollcall.llm.near_duplicates import near_duplicate_classes
 from rollcall.llm.packing import cut_into_pieces, pack_pieces
+from rollcall.llm.quality import apply_quality_rules, learn_quality_rules
 from rollcall.llm.suffix_tree import score_with_suffix_tree
 from rollcall.llm.token_files import read_token_files, write_token_files
 from rollcall.llm.tokens import Vocabulary
+from rollcall.llm.toxicity import learn_lexicon, score_toxicity
+from rollcall.llm.warc import read_index, read_pages, write_archive
 from rollcall.tables import table_path
 
 
@@ -40,6 +45,33 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all pages as a web archive, and describe each payload as it is read back."""
+    folder = output or new_scratch_path(spark, "archive").uri
+    write_archive(read_corpus_table(spark, data_dir, "pages"), folder)
+    return read_pages(read_index(spark, folder), folder).selectExpr(
+        "page_id",
+        "cast(length(payload) as bigint) as payload_bytes",
+        "sha2(payload, 256) as payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
+    """The rules that the quality labels teach."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return learn_quality_rules(docs, labels)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, whether it is kept, and otherwise the rule that rejects it."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = apply_quality_rules(docs, quality_rules(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents goes in sequences of 4096 word-end BPE tokens."""
     vocabulary = Vocabulary.read("word_bpe_49k.json", end_id=1, by_words=True)
@@ -64,3 +96,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a suffix tree that learns from nine tenths of them."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return score_with_suffix_tree(docs, fold_of("doc_id", 10) != 0)
+
+
+def toxicity_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+    """The lexicon that four fifths of the toxicity labels teach."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return learn_lexicon(docs, labels.where(fold_of("doc_id", 5) != 0))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether it is in the fifth whose labels were held out."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = (fold_of("doc_id", 5) == 0).alias("held_out")
+    scored = score_toxicity(docs, toxicity_lexicon(spark, data_dir))
+    return scored.select("doc_id", held_out, "score", "predicted", "n_matches")

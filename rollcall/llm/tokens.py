@@ -3,7 +3,6 @@
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from math import ceil
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +12,10 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from rollcall.llm.arrays import chunks, joined_bytes, split_bytes, text_slices
-from rollcall.llm.corpus import text_size
+from rollcall.llm.corpus import task_count, text_size
 
 # The more text a task has, the more of its words it has met before.
 _TASK_BYTES = 256 << 20
-_SMALLEST_TASK_BYTES = 1 << 20
 _MEMO_BYTES = 64 << 20
 # The library's results take about a hundred times the room of their text.
 _CALL_BYTES = 128 << 10
@@ -50,8 +48,7 @@ class Vocabulary:
 
 def encoding_tasks(docs: DataFrame) -> int:
     """How many tasks should encode the ``text`` of these rows: few, but enough for every core."""
-    size, cores = text_size(docs), docs.sparkSession.sparkContext.defaultParallelism
-    return max(1, ceil(size / _TASK_BYTES), min(cores, size // _SMALLEST_TASK_BYTES))
+    return task_count(docs, text_size(docs), _TASK_BYTES)
 
 
 def encode(
