@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 from itertools import chain
-from math import exp, lgamma, log
+from math import exp, lgamma, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -115,7 +115,7 @@ def _learn_weights(sample: DataFrame) -> dict[str, float]:
     """Weigh each word by its share of toxic documents, times the chance that this is no accident.
 
     Among very many rare words, some fall into toxic documents alone by luck. The binomial law says
-    how many of the words with the same counts did so: their local false discovery rate.
+    how many of the words with the same counts did so; two standard deviations are added to be safe.
     """
     words = stage_and_free(_document_counts(sample, lambda text: set(fold(text).split())))
     words_in = dict(words.groupBy("n").count().collect())
@@ -123,10 +123,10 @@ def _learn_weights(sample: DataFrame) -> dict[str, float]:
     suspects = words.where(f"toxic >= {_MIN_TOXIC} and toxic >= {_MIN_PRECISION} * n")
     suspects = suspects.orderBy(F.desc("toxic"), "n", "phrase").limit(MAX_PHRASES).collect()
     alike = Counter((n, toxic) for _, n, toxic in suspects)
-    weights = {
-        word: toxic / n * (1 - words_in[n] * _binomial(toxic, n, rate) / alike[n, toxic])
-        for word, n, toxic in suspects
-    }
+    weights = {}
+    for word, n, toxic in suspects:
+        lucky = words_in[n] * _binomial(toxic, n, rate)
+        weights[word] = toxic / n * (1 - (lucky + 2 * sqrt(lucky)) / alike[n, toxic])
     return {word: weight for word, weight in weights.items() if weight >= _MIN_WEIGHT}
 
 
