@@ -96,8 +96,8 @@ def reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reconcile outbox files as they arrive, keeping findings and a tally under home/live."""
-    exchange = _exchange(spark, options)
-    job = LiveReconciliation(SharedPath(spark, options.home) / "live", exchange)
+    exchange, home = _exchange(spark, options), SharedPath(spark, options.home)
+    job = LiveReconciliation(home / "live", exchange, _settings(options))
     feeds = {"response_lines": OutboxFeed(exchange.outbox)}
     if options.every:
         job.start(feeds, processingTime=options.every).awaitTermination()
@@ -135,7 +135,8 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 def _exchange(spark: SparkSession, options: argparse.Namespace) -> Exchange:
     folders = (getattr(options, name, None) for name in ("home", "inbox", "outbox"))
-    return Exchange.at(*(SharedPath(spark, folder) if folder else None for folder in folders))
+    paths = (SharedPath(spark, folder) if folder else None for folder in folders)
+    return Exchange.at(*paths, _settings(options).layout)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -178,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
         resume: sending,
         retrace: sending,
         reconcile: ["--registry", *exchange, "--run-time", "--audit-user", "--strict"],
-        watch: ["--home", "--outbox", "--every"],
+        watch: [*exchange, "--every"],
         query: ["name", "--data", "--output", "--save", *tuning],
     }
     parser = argparse.ArgumentParser(prog="rollcall")

@@ -1,6 +1,10 @@
-"""The columns, headings and field positions of the files that the jobs exchange."""
+"""The columns, headings and field positions of the files that the jobs exchange.
 
-from dataclasses import dataclass
+The constants are the usual layout. A ``Layout`` says where a registry departs from it.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 # Snapshot columns in file order, with their headings.
 SNAPSHOT_HEADINGS = {
@@ -118,3 +122,55 @@ REPORTS = (TRACED_DATA, *FINDING_REPORTS)
 FINDING_REPORT_COLUMNS = tuple(
     dict.fromkeys(column for report in FINDING_REPORTS for column in report.columns)
 )
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The files as one registry and its service have agreed them. What is left out is as usual.
+
+    Attributes:
+        request: every request field in file order, with the snapshot column that fills it.
+        response: the positions, from 0, of the response fields that are not where they usually are.
+        headings: the headings to write instead of usual ones, wherever those appear.
+    """
+
+    request: Mapping[str, str] = field(default_factory=REQUEST_FIELDS.copy)
+    response: Mapping[str, int] = field(default_factory=dict)
+    headings: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        usual_headings = {each.headings[column] for each in REPORTS for column in each.columns}
+        unknown = {
+            *(set(self.request.values()) - set(SNAPSHOT_COLUMNS)),
+            *(set(self.response) - set(RESPONSE_POSITIONS)),
+            *(set(self.headings) - usual_headings),
+        }
+        if unknown:
+            raise ValueError(f"the layout names what does not exist: {', '.join(sorted(unknown))}")
+        if self.request.get("id") != "patient_id" or not all(map(str.isidentifier, self.request)):
+            raise ValueError("request fields need plain names, and id must be the patient_id")
+        if len({at for at in self.positions.values() if at >= 0}) < len(RESPONSE_POSITIONS):
+            raise ValueError("every response field needs a position of its own, from 0")
+        if not all(self.headings.values()):
+            raise ValueError("a heading cannot be empty")
+
+    @property
+    def positions(self) -> dict[str, int]:
+        """Where a response record has each field."""
+        return RESPONSE_POSITIONS | dict(self.response)
+
+    @property
+    def record_width(self) -> int:
+        """How many fields a full record has at least."""
+        return max(self.positions.values()) + 1
+
+    def headed(self, usual: Mapping[str, str]) -> dict[str, str]:
+        """Columns with their usual headings, given the ones to be written."""
+        return {column: self.headings.get(heading, heading) for column, heading in usual.items()}
+
+    def report(self, usual: Report) -> Report:
+        """A report under the headings to be written."""
+        return replace(usual, headings=self.headed(usual.headings))
+
+
+USUAL = Layout()

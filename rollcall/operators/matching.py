@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.errors import RejectedRecords
-from rollcall.layouts import NAME_FIELDS, RESPONSE_ORDER, SNAPSHOT_VALUES, TRACED_COLUMNS
+from rollcall.layouts import (
+    NAME_FIELDS,
+    RESPONSE_ORDER,
+    SNAPSHOT_VALUES,
+    TRACED_COLUMNS,
+    USUAL,
+    Layout,
+)
 from rollcall.operators.joins import lookup
 from rollcall.operators.ordering import last_per_key
 from rollcall.operators.responses import is_full, parse_responses, repair_dates
@@ -44,7 +51,7 @@ def pair_records(records: DataFrame, patients: DataFrame) -> DataFrame:
 def accepted(paired: DataFrame) -> DataFrame:
     """The matched records: full ones that have a patient, with their dates repaired."""
     matched = paired.where(is_full() & F.col("is_known"))
-    return repair_dates(matched.drop("is_known", "field_count", "line"))
+    return repair_dates(matched.drop("is_known", "is_full", "field_count", "line"))
 
 
 def rejected(paired: DataFrame) -> DataFrame:
@@ -67,14 +74,14 @@ def fail_if_any(rejects: DataFrame) -> None:
         raise RejectedRecords(counts)
 
 
-def pair_responses(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
+def pair_responses(lines: DataFrame, snapshots: DataFrame, layout: Layout = USUAL) -> DataFrame:
     """Parse response files and pair their records with the snapshots of their own batches."""
-    return pair_records(parse_responses(lines), last_rows(snapshots))
+    return pair_records(parse_responses(lines, layout), last_rows(snapshots))
 
 
-def match_responses(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
+def match_responses(lines: DataFrame, snapshots: DataFrame, layout: Layout = USUAL) -> DataFrame:
     """The matched records of response files: one row per answer, both sides in it."""
-    return accepted(pair_responses(lines, snapshots))
+    return accepted(pair_responses(lines, snapshots, layout))
 
 
 def last_answers(records: DataFrame, snapshots: DataFrame) -> DataFrame:

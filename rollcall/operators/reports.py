@@ -13,6 +13,8 @@ from rollcall.layouts import (
     REPORTS,
     RESPONSE_ORDER,
     TRACED_DATA,
+    USUAL,
+    Layout,
     Report,
 )
 from rollcall.operators.findings import (
@@ -67,10 +69,12 @@ def sorted_report(matched: DataFrame, report: Report) -> DataFrame:
     return _sorted(rows, *finding_order())
 
 
-def report_tables(matched: DataFrame, findings: DataFrame) -> list[tuple[Report, DataFrame]]:
+def report_tables(
+    matched: DataFrame, findings: DataFrame, layout: Layout = USUAL
+) -> list[tuple[Report, DataFrame]]:
     """The seven reports with their rows, out of ``sorted_records`` and ``sorted_findings``."""
     listed = [(each, findings.where(F.col("report") == each.title)) for each in FINDING_REPORTS]
-    return [(TRACED_DATA, matched), *listed]
+    return [(layout.report(each), rows) for each, rows in [(TRACED_DATA, matched), *listed]]
 
 
 def column_widths(matched: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.batches import BATCH_PREFIX
 from rollcall.functions.csv_text import format_record
-from rollcall.layouts import RECORD_WIDTH, REQUEST_FIELDS
+from rollcall.layouts import RECORD_WIDTH, REQUEST_FIELDS, USUAL, Layout
 from rollcall.operators.joins import lookup
 from rollcall.operators.matching import PATIENT_BATCH, is_traced, last_rows
 from rollcall.operators.responses import is_full
@@ -23,9 +23,9 @@ SERVICE_POSITIONS = {
 }
 
 
-def request_fields(rows: DataFrame, *also: str) -> DataFrame:
-    """Snapshot rows as the eight request fields, blanks null, followed by the columns ``also``."""
-    fields = (f"nullif({column}, '') as {field}" for field, column in REQUEST_FIELDS.items())
+def request_fields(rows: DataFrame, *also: str, layout: Layout = USUAL) -> DataFrame:
+    """Snapshot rows as the request fields, blanks null, followed by the columns ``also``."""
+    fields = (f"nullif({column}, '') as {field}" for field, column in layout.request.items())
     return rows.selectExpr(*fields, *also)
 
 
@@ -34,14 +34,14 @@ def file_number(rows_per_file: int) -> Column:
     return F.expr(f"(ordinal - 1) div {rows_per_file} + 1")
 
 
-def changed_patients(current: DataFrame, previous: DataFrame) -> DataFrame:
+def changed_patients(current: DataFrame, previous: DataFrame, layout: Layout = USUAL) -> DataFrame:
     """The distinct request rows of the patients whose set of them differs between two snapshots.
 
     ``reason`` is ``new`` or ``changed``. Patients who have left give no row.
     """
-    now = request_fields(current, "true as is_current")
-    before = request_fields(previous, "false as is_current")
-    seen = now.unionByName(before).groupBy(*REQUEST_FIELDS).agg(
+    now = request_fields(current, "true as is_current", layout=layout)
+    before = request_fields(previous, "false as is_current", layout=layout)
+    seen = now.unionByName(before).groupBy(*layout.request).agg(
         F.expr("bool_or(is_current) as in_current"),
         F.expr("bool_or(not is_current) as in_previous"),
     )
@@ -53,10 +53,10 @@ def changed_patients(current: DataFrame, previous: DataFrame) -> DataFrame:
         )
         .where("differs")
     )
-    return lookup(now, reasons, ["id"]).select(*REQUEST_FIELDS, "reason").distinct()
+    return lookup(now, reasons, ["id"]).select(*layout.request, "reason").distinct()
 
 
-def untraced_patients(snapshot: DataFrame, records: DataFrame) -> DataFrame:
+def untraced_patients(snapshot: DataFrame, records: DataFrame, layout: Layout = USUAL) -> DataFrame:
     """A request row for each patient of whom the parsed records hold no successful lookup.
 
     ``reason`` is ``untraced`` if the service answered without finding them, else ``unanswered``.
@@ -66,7 +66,8 @@ def untraced_patients(snapshot: DataFrame, records: DataFrame) -> DataFrame:
     )
     patients = last_rows(snapshot).join(answered, list(PATIENT_BATCH), "left")
     missed = patients.where("found is not true")
-    return request_fields(missed, "if(found is null, 'unanswered', 'untraced') as reason")
+    reason = "if(found is null, 'unanswered', 'untraced') as reason"
+    return request_fields(missed, reason, layout=layout)
 
 
 def service_lines(requests: DataFrame, rows_per_file: int) -> DataFrame:

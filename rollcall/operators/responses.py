@@ -10,7 +10,7 @@ from rollcall.functions.batches import named_batch
 from rollcall.functions.csv_text import field_count, parse_record
 from rollcall.functions.dates import filled_part, repair_date, valid_date
 from rollcall.functions.text import digits_of
-from rollcall.layouts import DATE_FIELDS, RECORD_WIDTH, RESPONSE_ORDER, RESPONSE_POSITIONS
+from rollcall.layouts import DATE_FIELDS, RESPONSE_ORDER, RESPONSE_POSITIONS, USUAL, Layout
 from rollcall.operators.joins import broadcast_if_small
 from rollcall.operators.ordering import number_rows
 
@@ -53,30 +53,31 @@ def unframe(framed: DataFrame) -> DataFrame:
     return framed.where("header < line_no and line_no < trailer").drop("header", "trailer")
 
 
-def parse_fields(records: DataFrame) -> DataFrame:
-    """Add ``field_count``, ``patient_id`` and the traced columns, untrimmed, with blanks null."""
+def parse_fields(records: DataFrame, layout: Layout = USUAL) -> DataFrame:
+    """Add ``field_count``, ``is_full`` and the layout's fields, untrimmed, with blanks null."""
+    width = layout.record_width
     # Without the one-element explode, Spark would copy the parse into every filter on a field.
-    fields = F.explode(F.array(parse_record("line", RESPONSE_POSITIONS, RECORD_WIDTH)))
-    count = F.when(F.isnull("fields.misfit"), RECORD_WIDTH).otherwise(field_count("line"))
+    fields = F.explode(F.array(parse_record("line", layout.positions, width)))
+    count = F.when(F.isnull("fields.misfit"), width).otherwise(field_count("line"))
     named = (f"fields.{name}" for name in RESPONSE_POSITIONS)
     parsed = records.withColumn("fields", fields).select("*", count.alias("field_count"), *named)
-    return parsed.drop("fields")
+    return parsed.drop("fields").withColumn("is_full", F.col("field_count") >= width)
 
 
-def parse_responses(lines: DataFrame) -> DataFrame:
+def parse_responses(lines: DataFrame, layout: Layout = USUAL) -> DataFrame:
     """Every record of the files, parsed, short ones included."""
-    return parse_fields(unframe(frame_lines(lines)))
+    return parse_fields(unframe(frame_lines(lines)), layout)
 
 
 def is_full() -> Column:
     """Whether a parsed record has all its fields. Extra ones do no harm."""
-    return F.col("field_count") >= RECORD_WIDTH
+    return F.col("is_full")
 
 
-def numbered_records(lines: DataFrame) -> DataFrame:
+def numbered_records(lines: DataFrame, layout: Layout = USUAL) -> DataFrame:
     """The full records with ``record_no``, their place among all the records of their file."""
     numbered = number_rows(unframe(frame_lines(lines)), ["line_no"], "record_no", per=["file_name"])
-    full = parse_fields(numbered).where(is_full())
+    full = parse_fields(numbered, layout).where(is_full())
     return full.select("file_name", "record_no", "batch_date", *RESPONSE_POSITIONS)
 
 

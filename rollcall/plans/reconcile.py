@@ -112,12 +112,12 @@ class ReconcileJob:
     def save_reports(self, batch_date: date) -> SavedReports:
         """Publish a batch's seven reports, findings, quarantine and staged changes together."""
         lines, snapshot = self.source.responses_to(batch_date), self.source.snapshot_of(batch_date)
-        paired = sorted_records(matching.pair_responses(lines, snapshot))
+        paired = sorted_records(matching.pair_responses(lines, snapshot, self.settings.layout))
         matched, rejects = matching.accepted(paired), matching.rejected(paired)
         if self.strict:
             matching.fail_if_any(rejects)
         findings = sorted_findings(matched)
-        tables = report_tables(matched, findings)
+        tables = report_tables(matched, findings, self.settings.layout)
         with self._reports(batch_date).publish() as version:
             writes = [
                 partial(_write_findings, findings, version),

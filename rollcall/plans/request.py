@@ -10,7 +10,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from rollcall.layouts import REQUEST_FIELDS
+from rollcall.layouts import Layout
 from rollcall.operators.batches import latest_batch, sent_batches
 from rollcall.operators.extract import extract
 from rollcall.operators.ordering import before_sort, number_rows
@@ -24,7 +24,7 @@ from rollcall.tables import Registry
 
 @dataclass(frozen=True)
 class RequestJob:
-    """Sends requests through an exchange.
+    """Sends requests through an exchange, in the layout of its inbox.
 
     Where a method takes ``history``, that is where it reads earlier batches: the exchange itself,
     or an archive of it.
@@ -40,7 +40,7 @@ class RequestJob:
         asked.
         """
         saved = self._save_snapshot(registry, request.batch_date)
-        rows = request_fields(saved, "line_no as ordinal")
+        rows = request_fields(saved, "line_no as ordinal", layout=self._layout)
         self.exchange.inbox.deliver(request, rows, self.settings.rows_per_request_file)
         self.exchange.log.append(request.name)
 
@@ -53,7 +53,8 @@ class RequestJob:
         """
         previous = history.snapshot_of(latest_batch(history.run_log()))
         saved = self._save_snapshot(registry, request.batch_date)
-        requested = self._deliver_selection(request, changed_patients(saved, previous))
+        changed = changed_patients(saved, previous, self._layout)
+        requested = self._deliver_selection(request, changed)
         self.exchange.log.append(request.name)
         return requested
 
@@ -64,8 +65,8 @@ class RequestJob:
         Returns the requested rows with the reason for each.
         """
         batch_date = latest_batch(history.run_log())
-        records = parse_responses(history.responses_to(batch_date))
-        missed = untraced_patients(history.snapshot_of(batch_date), records)
+        records = parse_responses(history.responses_to(batch_date), self._layout)
+        missed = untraced_patients(history.snapshot_of(batch_date), records, self._layout)
         if batch_date is None:
             return missed
         return self._deliver_selection(Request(request_number, batch_date), missed)
@@ -93,17 +94,22 @@ class RequestJob:
         """Deliver a saved batch's request, doing only the steps that have not been done."""
         inbox = self.exchange.inbox
         if request not in inbox.prepared_requests():
-            saved = request_fields(history.snapshot_of(request.batch_date), "line_no")
+            snapshot = history.snapshot_of(request.batch_date)
+            saved = request_fields(snapshot, "line_no", layout=self._layout)
             rows = number_rows(saved, ["line_no"], "ordinal")
             inbox.prepare(request, rows, self.settings.rows_per_request_file)
         inbox.release(request)
 
+    @property
+    def _layout(self) -> Layout:
+        return self.exchange.inbox.layout
+
     def _save_snapshot(self, registry: Registry, batch_date: date) -> DataFrame:
         self.exchange.snapshots.save(extract(registry, self.settings), batch_date)
         return self.exchange.snapshots.read(batch_date)
 
     def _deliver_selection(self, request: Request, rows: DataFrame) -> DataFrame:
-        order = list(REQUEST_FIELDS)
+        order = list(self._layout.request)
         numbered = number_rows(before_sort(rows, order), order, "ordinal")
         self.exchange.inbox.deliver(request, numbered, self.settings.rows_per_request_file)
         return numbered.drop("ordinal")

@@ -9,6 +9,7 @@ from rollcall.files.scratch import new_scratch_path
 from rollcall.operators.batches import answered_batches, latest_batch
 from rollcall.operators.matching import match_responses, successful_lookups
 from rollcall.operators.responses import parse_responses
+from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.archive import Archive
 
 # Queries never read the clock or a counter, so that the same tables always give the same result.
@@ -22,27 +23,29 @@ def output_folder(spark: SparkSession, output: str | None) -> SharedPath:
     return SharedPath(spark, output) if output else new_scratch_path(spark, "output")
 
 
-def all_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The parsed records of all archived response files."""
-    return parse_responses(Archive(spark, data_dir).response_lines())
+    return parse_responses(Archive(spark, data_dir).response_lines(), settings.layout)
 
 
-def all_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_matched(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The matched records of all archived batches."""
     archive = Archive(spark, data_dir)
-    return match_responses(archive.response_lines(), archive.snapshots())
+    return match_responses(archive.response_lines(), archive.snapshots(), settings.layout)
 
 
-def latest_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_matched(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The matched records of the batch that was sent last; none if none was sent."""
     archive = Archive(spark, data_dir)
     batch_date = latest_batch(archive.run_log())
-    return match_responses(archive.responses_to(batch_date), archive.snapshot_of(batch_date))
+    lines, snapshot = archive.responses_to(batch_date), archive.snapshot_of(batch_date)
+    return match_responses(lines, snapshot, settings.layout)
 
 
-def all_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_lookups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The last answer that found each patient in each archived batch."""
-    return successful_lookups(all_records(spark, data_dir), Archive(spark, data_dir).snapshots())
+    records = all_records(spark, data_dir, settings)
+    return successful_lookups(records, Archive(spark, data_dir).snapshots())
 
 
 def load_steps(spark: SparkSession, data_dir: str) -> list[date]:

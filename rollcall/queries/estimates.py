@@ -52,12 +52,16 @@ def unrecorded_death_model(
 
 
 def _train_and_score(
-    spark: SparkSession, data_dir: str, output: str | None, risk: Risk
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    risk: Risk,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Learn from the batches before the latest, save the model, and score the latest with it."""
     archive = Archive(spark, data_dir)
     latest = date_literal(latest_batch(archive.run_log()))
-    examples = stage(risk.examples(archive.snapshots(), all_records(spark, data_dir)))
+    examples = stage(risk.examples(archive.snapshots(), all_records(spark, data_dir, settings)))
     models = VersionedFolder(output_folder(spark, output))
     risk.train(examples.where(F.col("batch_date") < latest), models)
     return risk.score(examples.where(F.col("batch_date") == latest), models)

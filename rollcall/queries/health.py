@@ -65,30 +65,35 @@ def outbox_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchange_health.file_inventory(archive.response_lines(), latest_batch(archive.run_log()))
 
 
-def batch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each batch's patients saved, answered, found, answered twice and not at all, and rejects."""
-    archive, records = Archive(spark, data_dir), all_records(spark, data_dir)
+    archive, records = Archive(spark, data_dir), all_records(spark, data_dir, settings)
     return exchange_health.coverage(archive.snapshots(), records, sent_batches(archive.run_log()))
 
 
-def response_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_turnaround(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The share of each batch answered after so many days, which tells when to reconcile."""
     snapshots = Archive(spark, data_dir).snapshots()
-    return exchange_health.answers_by_day(snapshots, all_records(spark, data_dir))
+    return exchange_health.answers_by_day(snapshots, all_records(spark, data_dir, settings))
 
 
-def repeat_response_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_response_conflicts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The patients who were answered more than once in a batch, with conflicting values."""
-    return exchange_health.conflicting_answers(all_matched(spark, data_dir))
+    return exchange_health.conflicting_answers(all_matched(spark, data_dir, settings))
 
 
 def unknown_response_relink(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Propose a patient, by NHS number and birth date, for each answer whose id came back mangled.
 
     The proposals are stored for staff to confirm; no report changes.
     """
     snapshots = Archive(spark, data_dir).snapshots()
-    proposals = exchange_health.relink_unknown_ids(all_records(spark, data_dir), snapshots)
+    records = all_records(spark, data_dir, settings)
+    proposals = exchange_health.relink_unknown_ids(records, snapshots)
     return VersionedFolder(output_folder(spark, output)).write(proposals)

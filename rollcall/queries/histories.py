@@ -19,31 +19,33 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traced_master_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Merge each batch's answers into a stored table of every patient's newest one.
 
     The backlog goes in as one merge and the newest batch as another. Merging a batch again is
     harmless, so a rerun on the same ``output`` also takes in the files that came late.
     """
-    table, lookups = VersionedFolder(output_folder(spark, output)), all_lookups(spark, data_dir)
+    table, lookups = VersionedFolder(output_folder(spark, output)), all_lookups(spark, data_dir, settings)
     is_newest = in_batches(load_steps(spark, data_dir)[-1:])
     table.update(timelines.merge_master, lookups.where(~is_newest))
     return timelines.master_view(table.update(timelines.merge_master, lookups.where(is_newest)))
 
 
 def traced_postcode_history(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep a dated version of each patient's traced postcode for each period that it lasted."""
     snapshots = Archive(spark, data_dir).snapshots()
-    seen = timelines.postcodes_seen(all_records(spark, data_dir), snapshots)
+    seen = timelines.postcodes_seen(all_records(spark, data_dir, settings), snapshots)
     return _bring_up_to_date(timelines.extend_postcode_history, seen, data_dir, output)
 
 
-def findings_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def findings_ledger(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep a ledger of when each discrepancy appeared, how long it stood and when it was gone."""
-    checks = timelines.patient_checks(all_matched(spark, data_dir))
+    checks = timelines.patient_checks(all_matched(spark, data_dir, settings))
     return _bring_up_to_date(timelines.extend_ledger, checks, data_dir, output)
 
 
@@ -52,7 +54,8 @@ def death_retractions(
 ) -> DataFrame:
     """The deaths that the service later withdrew or redated, and if the old date is on record."""
     demographics = read_table(spark, data_dir, "patient_demographics")
-    return timelines.retracted_deaths(all_lookups(spark, data_dir), demographics, settings)
+    lookups = all_lookups(spark, data_dir, settings)
+    return timelines.retracted_deaths(lookups, demographics, settings)
 
 
 def best_known_record(
@@ -60,7 +63,7 @@ def best_known_record(
 ) -> DataFrame:
     """Store one record per cohort patient: the registry's values, with gaps filled by lookups."""
     current = current_rows(Registry.read(spark, data_dir), settings)
-    records = timelines.complete_records(current, all_lookups(spark, data_dir))
+    records = timelines.complete_records(current, all_lookups(spark, data_dir, settings))
     return VersionedFolder(output_folder(spark, output)).write(records)
 
 

@@ -25,14 +25,18 @@ def duplicate_patient_clusters(
     return identity.number_clusters(read_table(spark, data_dir, "patient_numbers"), settings)
 
 
-def traced_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def traced_duplicate_patients(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The patients whom the service last found to be the same person as another patient."""
-    return identity.found_as_one(all_lookups(spark, data_dir))
+    return identity.found_as_one(all_lookups(spark, data_dir, settings))
 
 
-def nhs_number_succession(spark: SparkSession, data_dir: str) -> DataFrame:
+def nhs_number_succession(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each replaced or mistyped NHS number, resolved to the number now in use."""
-    return identity.number_succession(all_matched(spark, data_dir))
+    return identity.number_succession(all_matched(spark, data_dir, settings))
 
 
 def fuzzy_duplicate_patients(
@@ -43,14 +47,18 @@ def fuzzy_duplicate_patients(
     return identity.similar_registrations(demographics, settings)
 
 
-def match_weight_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_weight_estimation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How often the service answers about the right person, and how well each field shows it."""
-    return estimate_answer_quality(all_matched(spark, data_dir))
+    return estimate_answer_quality(all_matched(spark, data_dir, settings))
 
 
-def wrong_person_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def wrong_person_answers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The answers that, by the estimated match weights, are more likely about someone else."""
-    return suspect_answers(all_matched(spark, data_dir))
+    return suspect_answers(all_matched(spark, data_dir, settings))
 
 
 def probabilistic_patient_linkage(
@@ -59,7 +67,7 @@ def probabilistic_patient_linkage(
     """Resolve registrations and traced records into persons, storing each link's confidence."""
     names = ("patient_numbers", "patient_demographics", "patient_addresses")
     registered = linkage.registration_records(*read_tables(spark, data_dir, *names), settings)
-    traced = linkage.traced_records(all_matched(spark, data_dir))
+    traced = linkage.traced_records(all_matched(spark, data_dir, settings))
     result = linkage.link_records(registered.unionByName(traced))
     VersionedFolder(output_folder(spark, output) / "links").write(result.links)
     return result.persons

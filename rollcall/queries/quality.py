@@ -11,41 +11,52 @@ from rollcall.sources.reports import write_worklists
 from rollcall.tables import read_table
 
 
-def findings_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def findings_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often each kind of finding occurs in each batch, beside the batch before."""
-    return scorecards.finding_rates(all_matched(spark, data_dir))
+    return scorecards.finding_rates(all_matched(spark, data_dir, settings))
 
 
-def death_notice_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def death_notice_lag(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How long deaths went unrecorded at each hospital before a lookup revealed them."""
-    return scorecards.notice_lags(chosen_changes(death_notices(all_matched(spark, data_dir))))
+    notices = death_notices(all_matched(spark, data_dir, settings))
+    return scorecards.notice_lags(chosen_changes(notices))
 
 
-def hospital_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_scorecard(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each hospital's share of patients with discrepancies, by category and with totals."""
-    return scorecards.hospital_scores(all_matched(spark, data_dir))
+    return scorecards.hospital_scores(all_matched(spark, data_dir, settings))
 
 
-def field_agreement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_agreement_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How complete each field is on either side, and how often they agree, by result code."""
-    return scorecards.field_agreement(all_matched(spark, data_dir))
+    return scorecards.field_agreement(all_matched(spark, data_dir, settings))
 
 
-def review_worklist(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def review_worklist(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write each hospital a list of its 25 patients with most discrepancies in the latest batch."""
-    worklists = checkpoint(triage.worklists(latest_matched(spark, data_dir)))
+    worklists = checkpoint(triage.worklists(latest_matched(spark, data_dir, settings)))
     write_worklists(worklists, output_folder(spark, output))
     return worklists
 
 
-def difference_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+def difference_triage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Differences by likely cause, so that staff can skip cosmetic ones and mend typing slips."""
-    return triage.difference_causes(all_matched(spark, data_dir))
+    return triage.difference_causes(all_matched(spark, data_dir, settings))
 
 
-def name_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_triage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Name mismatches, of one name or both, explained as aliases, swaps or misspellings."""
-    return triage.name_verdicts(all_matched(spark, data_dir))
+    return triage.name_verdicts(all_matched(spark, data_dir, settings))
 
 
 def postcode_staleness(
@@ -53,18 +64,20 @@ def postcode_staleness(
 ) -> DataFrame:
     """For each postcode difference, whether the registry or the service was out of date."""
     addresses = read_table(spark, data_dir, "patient_addresses")
-    return triage.postcode_verdicts(all_matched(spark, data_dir), addresses, settings)
+    return triage.postcode_verdicts(all_matched(spark, data_dir, settings), addresses, settings)
 
 
 def doubtful_death_dates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each batch's dates of death that are impossible, inexact or would overwrite another."""
-    changes = chosen_changes(death_notices(all_matched(spark, data_dir)))
+    changes = chosen_changes(death_notices(all_matched(spark, data_dir, settings)))
     demographics = read_table(spark, data_dir, "patient_demographics")
     return triage.doubtful_changes(changes, demographics, settings)
 
 
-def findings_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def findings_audit_sample(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A repeatable, weighted sample of 50 flagged patients from each batch and category."""
-    return triage.audit_sample(all_matched(spark, data_dir))
+    return triage.audit_sample(all_matched(spark, data_dir, settings))

@@ -25,6 +25,7 @@ from rollcall.operators.ordering import number_runs
 from rollcall.operators.responses import is_full, raw_dates
 from rollcall.queries.common import all_matched, all_records, latest_matched, output_folder
 from rollcall.session import run_together
+from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.archive import Archive
 from rollcall.sources.reports import read_report_by_batch, write_report_by_batch
 
@@ -35,9 +36,11 @@ def latest_batch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.responses_to(latest_batch(archive.run_log()))
 
 
-def response_field_select(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_field_select(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The sixteen fields that are taken from each full record."""
-    full = all_records(spark, data_dir).where(is_full())
+    full = all_records(spark, data_dir, settings).where(is_full())
     return full.select(*RESPONSE_ORDER, *RESPONSE_POSITIONS)
 
 
@@ -46,119 +49,148 @@ def last_row_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_rows(Archive(spark, data_dir).snapshots())
 
 
-def response_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_match(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The snapshot row that each matched record was paired with."""
-    return all_matched(spark, data_dir).select("batch_date", *RESPONSE_ORDER, *SNAPSHOT_COLUMNS)
+    matched = all_matched(spark, data_dir, settings)
+    return matched.select("batch_date", *RESPONSE_ORDER, *SNAPSHOT_COLUMNS)
 
 
-def date_digits(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_digits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each traced date reduced to its digits."""
-    return raw_dates(all_records(spark, data_dir)).withColumn("digits", digits_of("raw_value"))
+    records = all_records(spark, data_dir, settings)
+    return raw_dates(records).withColumn("digits", digits_of("raw_value"))
 
 
-def date_autofill(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_autofill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each traced date's digits, completed if they are only a year or a month."""
     steps = {"completed": dates.autofill("digits"), "filled": dates.filled_part("digits")}
-    return date_digits(spark, data_dir).withColumns(steps)
+    return date_digits(spark, data_dir, settings).withColumns(steps)
 
 
-def date_hyphenate(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_hyphenate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each traced date at every step of its repair, ending with the hyphens."""
-    return date_autofill(spark, data_dir).withColumn("repaired", dates.hyphenate("completed"))
+    completed = date_autofill(spark, data_dir, settings)
+    return completed.withColumn("repaired", dates.hyphenate("completed"))
 
 
-def name_upper(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_upper(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The four names of each matched record in the form in which they are compared."""
     names = [*NAME_FIELDS, *(f"traced_{name}" for name in NAME_FIELDS)]
     compared = (upper_or_empty(name).alias(name) for name in names)
-    return all_matched(spark, data_dir).select(*RESPONSE_ORDER, *compared)
+    return all_matched(spark, data_dir, settings).select(*RESPONSE_ORDER, *compared)
 
 
-def combined_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def combined_layout(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 28 columns of the combined report, spacers included."""
     spacers = dict.fromkeys(SPACERS, F.lit(None).cast("string"))
-    return all_matched(spark, data_dir).withColumns(spacers).select(*TRACED_DATA.headings)
+    return all_matched(spark, data_dir, settings).withColumns(spacers).select(*TRACED_DATA.headings)
 
 
-def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The findings of all rules on all batches, without storing them."""
-    return list_findings(all_matched(spark, data_dir))
+    return list_findings(all_matched(spark, data_dir, settings))
 
 
-def nhs_number_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def nhs_number_missing(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The findings where only the service has an NHS number."""
-    return _findings(spark, data_dir, "nhs_number", MISSING)
+    return _findings(spark, data_dir, settings, "nhs_number", MISSING)
 
 
-def nhs_number_different(spark: SparkSession, data_dir: str) -> DataFrame:
+def nhs_number_different(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The findings where the two NHS numbers differ."""
-    return _findings(spark, data_dir, "nhs_number", DIFFERENT)
+    return _findings(spark, data_dir, settings, "nhs_number", DIFFERENT)
 
 
-def birth_date_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def birth_date_missing(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The findings where only the service has a date of birth."""
-    return _findings(spark, data_dir, "birth_date", MISSING)
+    return _findings(spark, data_dir, settings, "birth_date", MISSING)
 
 
-def birth_date_different(spark: SparkSession, data_dir: str) -> DataFrame:
+def birth_date_different(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The findings where the two dates of birth differ."""
-    return _findings(spark, data_dir, "birth_date", DIFFERENT)
+    return _findings(spark, data_dir, settings, "birth_date", DIFFERENT)
 
 
-def death_date_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def death_date_missing(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The findings where only the service has a date of death."""
-    return _findings(spark, data_dir, "death_date", MISSING)
+    return _findings(spark, data_dir, settings, "death_date", MISSING)
 
 
-def death_date_different(spark: SparkSession, data_dir: str) -> DataFrame:
+def death_date_different(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The findings where the two dates of death differ."""
-    return _findings(spark, data_dir, "death_date", DIFFERENT)
+    return _findings(spark, data_dir, settings, "death_date", DIFFERENT)
 
 
-def gender_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_missing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The findings where only the service has a gender code."""
-    return _findings(spark, data_dir, "gender", MISSING)
+    return _findings(spark, data_dir, settings, "gender", MISSING)
 
 
-def gender_different(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_different(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The findings where the two gender codes differ."""
-    return _findings(spark, data_dir, "gender", DIFFERENT)
+    return _findings(spark, data_dir, settings, "gender", DIFFERENT)
 
 
-def postcode_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def postcode_missing(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The findings where only the service has a postcode."""
-    return _findings(spark, data_dir, "postcode", MISSING)
+    return _findings(spark, data_dir, settings, "postcode", MISSING)
 
 
-def postcode_different(spark: SparkSession, data_dir: str) -> DataFrame:
+def postcode_different(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The findings where the two postcodes differ."""
-    return _findings(spark, data_dir, "postcode", DIFFERENT)
+    return _findings(spark, data_dir, settings, "postcode", DIFFERENT)
 
 
-def both_names_different(spark: SparkSession, data_dir: str) -> DataFrame:
+def both_names_different(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The findings where the first and the last name both differ."""
-    return _findings(spark, data_dir, "name", DIFFERENT)
+    return _findings(spark, data_dir, settings, "name", DIFFERENT)
 
 
-def birth_date_autofilled(spark: SparkSession, data_dir: str) -> DataFrame:
+def birth_date_autofilled(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The findings where the service's date of birth had to be completed."""
-    return _findings(spark, data_dir, "birth_date", *AUTOFILLED)
+    return _findings(spark, data_dir, settings, "birth_date", *AUTOFILLED)
 
 
-def death_date_autofilled(spark: SparkSession, data_dir: str) -> DataFrame:
+def death_date_autofilled(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The findings where the service's date of death had to be completed."""
-    return _findings(spark, data_dir, "death_date", *AUTOFILLED)
+    return _findings(spark, data_dir, settings, "death_date", *AUTOFILLED)
 
 
-def date_findings_union(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_findings_union(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """All findings about dates; one that was completed and also differs gives two."""
     rules = rules_for("birth_date") + rules_for("death_date")
-    return list_findings(all_matched(spark, data_dir), rules)
+    return list_findings(all_matched(spark, data_dir, settings), rules)
 
 
-def finding_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def finding_layout(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each finding's report row; a column that its report does not have is null."""
-    rows = reports.report_rows(all_matched(spark, data_dir))
+    rows = reports.report_rows(all_matched(spark, data_dir, settings))
     cells = (
         F.when(F.col("report").isin(_titles_with(column)), F.col(column)).alias(column)
         for column in FINDING_REPORT_COLUMNS
@@ -166,18 +198,20 @@ def finding_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("report", "batch_date", *cells)
 
 
-def report_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_order(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The row at which each finding stands in its batch's report."""
-    in_order = reports.sorted_findings(all_matched(spark, data_dir))
+    in_order = reports.sorted_findings(all_matched(spark, data_dir, settings))
     numbered = number_runs(in_order, "row_no", per=["batch_date", "report"])
     return numbered.select("batch_date", "report", "row_no", *RESPONSE_ORDER, "kind")
 
 
-def report_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def report_write(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write all seven reports for every batch, and return how many rows each file set holds."""
     folder, batches = output_folder(spark, output), Archive(spark, data_dir).saved_batches()
-    matched = reports.sorted_records(all_matched(spark, data_dir))
-    tables = reports.report_tables(matched, reports.sorted_findings(matched))
+    matched = reports.sorted_records(all_matched(spark, data_dir, settings))
+    tables = reports.report_tables(matched, reports.sorted_findings(matched), settings.layout)
     writes = [partial(write_report_by_batch, rows, each, folder, batches) for each, rows in tables]
     run_together(spark, writes)
     stored = (
@@ -188,13 +222,17 @@ def report_write(spark: SparkSession, data_dir: str, output: str | None = None)
     return rows.groupBy("batch_date", "report").agg(F.count("*").alias("row_count"))
 
 
-def column_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_width_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The display width that each report column needs for the latest batch alone."""
-    return reports.column_widths(latest_matched(spark, data_dir))
+    return reports.column_widths(latest_matched(spark, data_dir, settings))
 
 
-def _findings(spark: SparkSession, data_dir: str, category: str, *kinds: str) -> DataFrame:
-    return list_findings(all_matched(spark, data_dir), rules_for(category, *kinds))
+def _findings(
+    spark: SparkSession, data_dir: str, settings: Settings, category: str, *kinds: str
+) -> DataFrame:
+    return list_findings(all_matched(spark, data_dir, settings), rules_for(category, *kinds))
 
 
 def _titles_with(column: str) -> list[str]:

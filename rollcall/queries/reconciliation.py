@@ -73,10 +73,10 @@ def trace_reconcile_restart(
 
 
 def reconcile_all_batches(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare every archived batch with its answers, and store the findings batch by batch."""
-    findings = list_findings(all_matched(spark, data_dir))
+    findings = list_findings(all_matched(spark, data_dir, settings))
     batches = Archive(spark, data_dir).saved_batches()
     return write_table_by_batch(findings, output_folder(spark, output), batches)
 
@@ -87,17 +87,19 @@ def extract_and_reconcile(
     """The findings that still stand: the latest batch's answers against today's registry."""
     archive = Archive(spark, data_dir)
     batch_date = latest_batch(archive.run_log())
-    records = responses.parse_responses(archive.responses_to(batch_date))
+    records = responses.parse_responses(archive.responses_to(batch_date), settings.layout)
     today = current_rows(Registry.read(spark, data_dir), settings)
     patients = today.withColumn("batch_date", date_literal(batch_date))
     return list_findings(matching.accepted(matching.pair_records(records, patients)))
 
 
-def response_read(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def response_read(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Restore the archived outbox as text files, and read their full records into columns."""
     with VersionedFolder(output_folder(spark, output) / "outbox").publish() as outbox:
         write_lines(Archive(spark, data_dir).response_lines(), outbox)
-    return responses.numbered_records(read_lines(outbox))
+    return responses.numbered_records(read_lines(outbox), settings.layout)
 
 
 def response_quarantine(
@@ -112,14 +114,18 @@ def response_quarantine(
     return VersionedFolder(output_folder(spark, output)).write(rejects)
 
 
-def traced_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def traced_date_repair(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every traced date of birth or death as it came, as repaired, and whether it is usable."""
-    return responses.date_repair_log(all_records(spark, data_dir))
+    return responses.date_repair_log(all_records(spark, data_dir, settings))
 
 
-def death_date_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def death_date_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Stage the dates of death that the snapshots lacked, marking the one chosen per patient."""
-    notices = stage(deaths.death_notices(all_matched(spark, data_dir)))
+    notices = stage(deaths.death_notices(all_matched(spark, data_dir, settings)))
     with VersionedFolder(output_folder(spark, output)).publish() as version:
         changes = stage_changes(notices, version)
     dates = ["traced_value", "filled", "date_of_death"]
@@ -135,7 +141,7 @@ def death_date_backfill(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish and return the demographics with the latest batch's new dates of death in them."""
-    changes = stage(deaths.chosen_changes(deaths.death_notices(latest_matched(spark, data_dir))))
+    changes = _latest_changes(spark, data_dir, settings)
     demographics = read_table(spark, data_dir, "patient_demographics")
     table = VersionedFolder(output_folder(spark, output))
     return publish_backfill(demographics, changes, table, run_time, settings)
@@ -149,7 +155,7 @@ def death_backfill_catch_up(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Replay the dates of death of all batches without overwriting any, and return the journal."""
-    changes = stage(deaths.chosen_changes(deaths.death_notices(all_matched(spark, data_dir))))
+    changes = stage(deaths.chosen_changes(deaths.death_notices(all_matched(spark, data_dir, settings))))
     demographics = read_table(spark, data_dir, "patient_demographics")
     catch_up = CatchUp(BatchedFolder(output_folder(spark, output)), run_time, settings)
     for through in load_steps(spark, data_dir):
@@ -157,6 +163,11 @@ def death_backfill_catch_up(
     return catch_up.journal()
 
 
+def _latest_changes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    notices = deaths.death_notices(latest_matched(spark, data_dir, settings))
+    return stage(deaths.chosen_changes(notices))
+
+
 def _stored_counts(saved: SavedReports | None, stored: DataFrame, original: DataFrame) -> DataFrame:
     """The rows in each report and in the demographics, and how many of the latter are changed."""
     absent = original.limit(0)

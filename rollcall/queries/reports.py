@@ -7,58 +7,80 @@ from rollcall.operators.ordering import number_runs
 from rollcall.operators.reports import column_widths, sorted_report
 from rollcall.queries.common import all_matched, output_folder
 from rollcall.session import run_together
+from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.archive import Archive
 from rollcall.sources.reports import write_report_by_batch
 
 
-def traced_data_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def traced_data_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each answer beside the snapshot row that it replies to, with its dates repaired."""
-    return _publish(spark, data_dir, output, layouts.TRACED_DATA, *layouts.RESPONSE_ORDER)
+    return _publish(spark, data_dir, output, settings, layouts.TRACED_DATA, *layouts.RESPONSE_ORDER)
 
 
-def nhs_number_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def nhs_number_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The NHS numbers that the registry lacks or holds differently."""
-    return _publish(spark, data_dir, output, layouts.NHS_NUM_DIFF)
+    return _publish(spark, data_dir, output, settings, layouts.NHS_NUM_DIFF)
 
 
-def birth_date_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def birth_date_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The dates of birth that were completed, that the registry lacks, or that differ."""
-    return _publish(spark, data_dir, output, layouts.DOB_DIFF)
+    return _publish(spark, data_dir, output, settings, layouts.DOB_DIFF)
 
 
-def death_date_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def death_date_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The dates of death that were completed, that the registry lacks, or that differ."""
-    return _publish(spark, data_dir, output, layouts.DOD_DIFF)
+    return _publish(spark, data_dir, output, settings, layouts.DOD_DIFF)
 
 
-def gender_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def gender_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The gender codes that the registry lacks or holds differently."""
-    return _publish(spark, data_dir, output, layouts.SEX_DIFF)
+    return _publish(spark, data_dir, output, settings, layouts.SEX_DIFF)
 
 
-def postcode_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def postcode_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The postcodes that the registry lacks or holds differently, if only in case or spacing."""
-    return _publish(spark, data_dir, output, layouts.POSTCODE_DIFF)
+    return _publish(spark, data_dir, output, settings, layouts.POSTCODE_DIFF)
 
 
-def name_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def name_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The answers in which both names differ from the registry's, with the service's aliases."""
-    return _publish(spark, data_dir, output, layouts.NAME_DIFF)
+    return _publish(spark, data_dir, output, settings, layouts.NAME_DIFF)
 
 
-def report_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_column_widths(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The display width that each column of the seven reports needs, over all batches."""
-    return column_widths(all_matched(spark, data_dir))
+    return column_widths(all_matched(spark, data_dir, settings))
 
 
 def _publish(
-    spark: SparkSession, data_dir: str, output: str | None, report: layouts.Report, *also: str
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    settings: Settings,
+    report: layouts.Report,
+    *also: str,
 ) -> DataFrame:
-    rows = sorted_report(all_matched(spark, data_dir), report)
+    rows = sorted_report(all_matched(spark, data_dir, settings), report)
 
     def write() -> None:
-        batches = Archive(spark, data_dir).saved_batches()
-        write_report_by_batch(rows, report, output_folder(spark, output), batches)
+        folder, batches = output_folder(spark, output), Archive(spark, data_dir).saved_batches()
+        write_report_by_batch(rows, settings.layout.report(report), folder, batches)
 
     _, numbered = run_together(spark, [write, lambda: number_runs(rows, "row_no", ["batch_date"])])
     return numbered.select("batch_date", "row_no", *also, *report.columns)

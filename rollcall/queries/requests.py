@@ -38,7 +38,7 @@ def trace_request_run(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Run the whole first stage, and return the request as it lies in the service's inbox."""
-    exchange = Exchange.at(output_folder(spark, output))
+    exchange = _exchange(spark, output, settings)
     request = Request(request_number, run_date)
     RequestJob(exchange, settings).run(Registry.read(spark, data_dir), request)
     delivered = exchange.inbox.read(request).withColumn("batch_date", F.lit(batch_name(run_date)))
@@ -56,7 +56,7 @@ def trace_request_resume(
 
     To show that nothing is sent twice, a first attempt stops after one delivery, before logging it.
     """
-    archive, exchange = Archive(spark, data_dir), Exchange.at(output_folder(spark, output))
+    archive, exchange = Archive(spark, data_dir), _exchange(spark, output, settings)
     exchange.log.start_from(archive.run_log())
     interrupted = RequestJob(exchange, settings)
     if owed := interrupted.outstanding(request_number, archive):
@@ -86,7 +86,7 @@ def snapshot_write(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Save the extract as the day's snapshot, and return the text of each saved record."""
-    snapshots = SnapshotFolder(output_folder(spark, output))
+    snapshots = SnapshotFolder(output_folder(spark, output), settings.layout)
     snapshots.save(extract(Registry.read(spark, data_dir), settings), run_date)
     saved = read_csv(spark, [snapshots.location(run_date)], SNAPSHOT_COLUMNS, LINE_ENDING)
     record = format_record(SNAPSHOT_COLUMNS)
@@ -109,7 +109,7 @@ def incremental_request(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Request only the patients who are new, or whose details changed, since the latest batch."""
-    job = RequestJob(Exchange.at(output_folder(spark, output)), settings)
+    job = RequestJob(_exchange(spark, output, settings), settings)
     registry, archive = Registry.read(spark, data_dir), Archive(spark, data_dir)
     return job.run_incremental(registry, Request(request_number, run_date), archive)
 
@@ -122,7 +122,7 @@ def retrace_request(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Request again the latest batch's patients whom the service did not answer or not find."""
-    job = RequestJob(Exchange.at(output_folder(spark, output)), settings)
+    job = RequestJob(_exchange(spark, output, settings), settings)
     return job.retrace(request_number, Archive(spark, data_dir))
 
 
@@ -146,3 +146,7 @@ def request_service_format(
     with VersionedFolder(output_folder(spark, output)).publish() as version:
         write_lines(lines, version)
     return lines
+
+
+def _exchange(spark: SparkSession, output: str | None, settings: Settings) -> Exchange:
+    return Exchange.at(output_folder(spark, output), layout=settings.layout)

@@ -14,18 +14,21 @@ from rollcall.tables import read_table, read_tables
 
 
 def stream_response_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Land response files as they arrive, exactly once, with short records quarantined."""
-    job = responses.ResponseIngest(output_folder(spark, output))
+    job = responses.ResponseIngest(output_folder(spark, output), settings)
     _replay_archive(job, data_dir)
     fields = ["trace_code", "patient_id", "traced_nhs_no"]
     return job.records().select(*RESPONSE_ORDER, "batch_date", "received_at", "status", *fields)
 
 
-def stream_reconcile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_reconcile(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Reconcile answers as they arrive, keeping a live tally of each hospital's findings."""
-    job = responses.LiveReconciliation(output_folder(spark, output), Archive(spark, data_dir))
+    home, archive = output_folder(spark, output), Archive(spark, data_dir)
+    job = responses.LiveReconciliation(home, archive, settings)
     _replay_archive(job, data_dir)
     return job.tally.read()
 
@@ -42,29 +45,29 @@ def stream_death_backfill(
 
 
 def stream_response_dedup(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Recognise answers that arrive more than once, keeping the first arrival of each."""
-    job = responses.DistinctAnswers(output_folder(spark, output))
+    job = responses.DistinctAnswers(output_folder(spark, output), settings)
     _replay_archive(job, data_dir)
     columns = [*RESPONSE_ORDER, "batch_date", "received_at", "patient_id", "copies"]
     return job.answers.read().select(*columns)
 
 
 def stream_arrival_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Watch the service: records received, malformed and found over a moving seven days."""
-    job = responses.ArrivalCounts(output_folder(spark, output))
+    job = responses.ArrivalCounts(output_folder(spark, output), settings)
     _replay_archive(job, data_dir)
     return job.windows.read()
 
 
 def stream_overdue_requests(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Pair requests with answers as both arrive, and list who was not answered in seven days."""
-    job = responses.OverdueRequests(output_folder(spark, output))
+    job = responses.OverdueRequests(output_folder(spark, output), settings)
     _replay_archive(job, data_dir)
     return job.publish_overdue(read_table(spark, data_dir, "run_log"))
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
+from rollcall.layouts import Layout
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -22,6 +24,9 @@ class Settings:
         filler_postcode: what staff enter when they do not know a postcode.
         rows_per_request_file: the most rows that the service accepts in one file.
         audit_user: the user id stamped on the rows that a backfill changes.
+        state_buckets: into how many shares, by patient, a new stream divides what it keeps. A
+            delivery reads the shares of its patients, so aim for some hundred megabytes in each.
+        layout: the request fields, response positions and headings.
     """
 
     cohort_groups: tuple[int, ...] = (123, 141)
@@ -34,12 +39,14 @@ class Settings:
     filler_postcode: str = "QQ99 9QQ"
     rows_per_request_file: int = 450_000
     audit_user: int = 2518
+    state_buckets: int = 16
+    layout: Layout = field(default_factory=Layout)
 
     def __post_init__(self) -> None:
         if not self.cohort_groups:
             raise ValueError("cohort_groups must name at least one group")
-        if self.rows_per_request_file < 1:
-            raise ValueError("rows_per_request_file must be at least 1")
+        if min(self.rows_per_request_file, self.state_buckets) < 1:
+            raise ValueError("rows_per_request_file and state_buckets must be at least 1")
 
     @property
     def national_groups(self) -> dict[str, int]:
@@ -52,7 +59,7 @@ class Settings:
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         if "cohort_groups" in values:
             values["cohort_groups"] = tuple(values["cohort_groups"])
-        return cls(**values)
+        return cls(**values | {"layout": Layout(**values.get("layout", {}))})
 
 
 DEFAULTS = Settings()

@@ -1,5 +1,7 @@
 """CSV files with a heading line, written and read without changing a character of any value."""
 
+import csv
+import io
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -32,16 +34,23 @@ def csv_writer(
     were just sorted with ``by`` first; files follow each other in the order of their names.
     """
     columns = (
-        f"{column if heading else 'string(null)'} as `{heading}`"
+        f"{column if heading else 'string(null)'} as `{heading.replace('`', '``')}`"
         for column, heading in headings.items()
     )
     writer = rows.selectExpr(*by, *columns).write.format("csv")
     return writer.partitionBy(list(by)).options(**_WRITE_OPTIONS)
 
 
+def heading_line(headings: Mapping[str, str], line_ending: str = "\n") -> str:
+    """The headings as the first line of a file."""
+    line = io.StringIO()
+    csv.writer(line, lineterminator=line_ending).writerow(headings.values())
+    return line.getvalue()
+
+
 def write_headings(folder: SharedPath, headings: Mapping[str, str]) -> None:
     """Write a table that has no rows."""
-    (folder / "part-00000.csv").create(",".join(headings.values()) + "\n")
+    (folder / "part-00000.csv").create(heading_line(headings))
 
 
 def read_csv(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from rollcall.files.paths import SharedPath
 from rollcall.functions.batches import batch_name, named_batch
 from rollcall.functions.dates import date_literal
+from rollcall.layouts import USUAL, Layout
 from rollcall.sources.inbox import Inbox
 from rollcall.sources.run_log import RunLog
 from rollcall.sources.snapshots import SnapshotFolder
@@ -48,13 +49,17 @@ class Exchange:
 
     @classmethod
     def at(
-        cls, home: SharedPath, inbox: SharedPath | None = None, outbox: SharedPath | None = None
+        cls,
+        home: SharedPath,
+        inbox: SharedPath | None = None,
+        outbox: SharedPath | None = None,
+        layout: Layout = USUAL,
     ) -> Exchange:
         """Keep everything under ``home``, except for those of the service's folders given."""
         return cls(
-            SnapshotFolder(home / "snapshots"),
+            SnapshotFolder(home / "snapshots", layout),
             RunLog(home / "run_log"),
-            Inbox(inbox or home / "inbox"),
+            Inbox(inbox or home / "inbox", layout),
             outbox or home / "outbox",
         )
 

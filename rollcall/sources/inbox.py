@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollcall.files.paths import SharedPath
 from rollcall.files.versions import VersionedFolder
 from rollcall.functions.batches import BATCH_PATTERN, BATCH_PREFIX, batch_name
-from rollcall.layouts import REQUEST_FIELDS
+from rollcall.layouts import USUAL, Layout
 from rollcall.operators.ordering import mark_runs, number_runs
 from rollcall.operators.requests import file_number
 from rollcall.sources import csv_files
@@ -43,6 +43,7 @@ class Inbox:
     """A folder that holds a folder of CSV files for each request."""
 
     path: SharedPath
+    layout: Layout = USUAL
 
     def deliver(self, request: Request, rows: DataFrame, rows_per_file: int) -> None:
         """Prepare a request and release it."""
@@ -56,7 +57,8 @@ class Inbox:
             .repartition("file_no")
             .sortWithinPartitions("file_no", "ordinal")
         )
-        writer = csv_files.csv_writer(files, {name: name for name in REQUEST_FIELDS}, ["file_no"])
+        headings = {name: name for name in self.layout.request}
+        writer = csv_files.csv_writer(files, headings, ["file_no"])
         with self._receipts(request).publish() as receipt, receipt.staging() as staged:
             writer.option("maxRecordsPerFile", rows_per_file).save(staged.uri)
             csv_files.name_parts(staged.glob("*/part-*"), receipt / "files", request.name)
@@ -91,10 +93,10 @@ class Inbox:
             "request_number": number.cast("bigint"),
             "file_no": file_no.cast("bigint"),
         }
-        rows = csv_files.read_csv(self.path.spark, folders, REQUEST_FIELDS).withColumns(origin)
+        rows = csv_files.read_csv(self.path.spark, folders, self.layout.request).withColumns(origin)
         files = mark_runs(rows, F.col("file_no"))
         numbered = number_runs(files, "ordinal", per=["batch_date", "request_number"])
-        return numbered.select(*origin, "ordinal", *REQUEST_FIELDS)
+        return numbered.select(*origin, "ordinal", *self.layout.request)
 
     def _receipts(self, request: Request) -> VersionedFolder:
         return VersionedFolder(self.path / _PREPARED / request.name)

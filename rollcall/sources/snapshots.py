@@ -11,13 +11,12 @@ from rollcall.files.paths import SharedPath
 from rollcall.files.versions import batch_partition, batch_versions, publish_batches
 from rollcall.functions.batches import BATCH_PREFIX, batch_name, by_batch, named_batch
 from rollcall.functions.csv_text import format_record
-from rollcall.layouts import SNAPSHOT_COLUMNS, SNAPSHOT_HEADINGS
+from rollcall.layouts import SNAPSHOT_COLUMNS, SNAPSHOT_HEADINGS, USUAL, Layout
 from rollcall.operators.extract import extract_order, snapshot_text
 from rollcall.operators.ordering import before_sort, mark_runs, number_runs
 from rollcall.sources import csv_files
 
 LINE_ENDING = "\r\n"
-_HEADING_LINE = ",".join(SNAPSHOT_HEADINGS.values()) + LINE_ENDING
 
 
 @dataclass(frozen=True)
@@ -25,13 +24,15 @@ class SnapshotFolder:
     """A folder with one snapshot per batch, each under the batch's name."""
 
     path: SharedPath
+    layout: Layout = USUAL
 
     def save(
         self, extract: DataFrame, batch_date: date, rows_per_file: int = csv_files.ROWS_PER_FILE
     ) -> None:
         """Save an extract, in order, in place of any earlier snapshot of the same day."""
         in_order = snapshot_text(before_sort(extract, SNAPSHOT_COLUMNS)).orderBy(*extract_order())
-        text = in_order.select(_file_text(_place_in_partition() % rows_per_file == 0))
+        starts_file = _place_in_partition() % rows_per_file == 0
+        text = in_order.select(_file_text(starts_file, self._headings))
         writer = text.write.option("maxRecordsPerFile", rows_per_file)
         versions = batch_versions(self.path, batch_date)
         with versions.publish() as version, version.staging() as staged:
@@ -39,7 +40,7 @@ class SnapshotFolder:
             parts = [part for part in staged.glob("part-*") if part.size() > 0]
             if not parts:
                 parts = [staged / "headings"]
-                parts[0].create(_HEADING_LINE)
+                parts[0].create(self._headings)
             csv_files.name_parts(parts, version, batch_name(batch_date))
 
     def restore(self, archived: DataFrame) -> None:
@@ -47,7 +48,7 @@ class SnapshotFolder:
         first_lines = dict(archived.groupBy("batch_date").min("line_no").collect())
         starts_batch = F.col("line_no") == by_batch(first_lines, "bigint")
         text = archived.orderBy("batch_date", "line_no").select(
-            "batch_date", _file_text((_place_in_partition() == 0) | starts_batch)
+            "batch_date", _file_text((_place_in_partition() == 0) | starts_batch, self._headings)
         )
         # A limit set for the session would start further files, without headings.
         writer = text.write.partitionBy("batch_date").option("maxRecordsPerFile", 0)
@@ -71,6 +72,10 @@ class SnapshotFolder:
         """The snapshots of the given batches."""
         return read_snapshot_files(self.path.spark, map(self.location, batches))
 
+    @property
+    def _headings(self) -> str:
+        return csv_files.heading_line(self.layout.headed(SNAPSHOT_HEADINGS), LINE_ENDING)
+
 
 def read_snapshot_files(spark: SparkSession, paths: Iterable[SharedPath]) -> DataFrame:
     """Read snapshot files, or folders of them, into the columns of ``audit_snapshots``.
@@ -84,13 +89,13 @@ def read_snapshot_files(spark: SparkSession, paths: Iterable[SharedPath]) -> Dat
     return numbered.select("batch_date", "line_no", *SNAPSHOT_COLUMNS)
 
 
-def _file_text(starts_file: Column) -> Column:
+def _file_text(starts_file: Column, heading_line: str) -> Column:
     """A row's record, preceded by the headings if it is the first of a file.
 
     Records are formatted here because Spark's CSV writer, asked for CRLF line endings, also
     rewrites the line feeds inside values.
     """
-    headings = F.when(starts_file, _HEADING_LINE).otherwise("")
+    headings = F.when(starts_file, heading_line).otherwise("")
     return F.concat(headings, format_record(SNAPSHOT_COLUMNS)).alias("text")
 
 

@@ -26,8 +26,7 @@ class LatestPostcodes(StreamJob):
     inputs = ("patient_addresses",)
 
     def __init__(self, home: SharedPath, settings: Settings = DEFAULTS) -> None:
-        super().__init__(home)
-        self.settings = settings
+        super().__init__(home, settings)
         self.postcodes = IncrementalTable(home / "postcodes", self._keep_latest)
 
     def apply(self, delivery: str, addresses: DataFrame) -> None:
@@ -63,10 +62,9 @@ class LiveExtract(StreamJob):
         settings: Settings = DEFAULTS,
         fold_every: int = FOLD_EVERY,
     ) -> None:
-        super().__init__(home)
+        super().__init__(home, settings)
         self.cohort = stage(cohort)
         self.care_groups = care_groups
-        self.settings = settings
         thinners = (self._thin_numbers, self._thin_demographics, self._thin_addresses)
         self.kept = [
             IncrementalTable(home / name, thin, fold_every)

@@ -35,14 +35,14 @@ class ResponseIngest(StreamJob):
 
     inputs = ("response_lines",)
 
-    def __init__(self, home: SharedPath) -> None:
-        super().__init__(home)
+    def __init__(self, home: SharedPath, settings: Settings = DEFAULTS) -> None:
+        super().__init__(home, settings)
         self.landed = IncrementalTable(home / "landed")
         self.quarantined = IncrementalTable(home / "quarantined")
 
     def apply(self, delivery: str, lines: DataFrame) -> None:
         """Append the delivery's records to the two tables."""
-        records = parse_responses(lines)
+        records = parse_responses(lines, self.settings.layout)
         full = records.where(is_full()).select(*_ARRIVAL, *RESPONSE_POSITIONS)
         short = records.where(~is_full()).select(*_ARRIVAL, "field_count", "line")
         add_together(delivery, (self.landed, full), (self.quarantined, short))
@@ -63,8 +63,10 @@ class LiveReconciliation(StreamJob):
 
     inputs = ("response_lines",)
 
-    def __init__(self, home: SharedPath, batches: BatchSource) -> None:
-        super().__init__(home)
+    def __init__(
+        self, home: SharedPath, batches: BatchSource, settings: Settings = DEFAULTS
+    ) -> None:
+        super().__init__(home, settings)
         self.batches = batches
         self.findings = IncrementalTable(home / "findings")
         self.tally = IncrementalTable(home / "tally", self._add_up, fold_every=1)
@@ -107,10 +109,9 @@ class LiveDeathBackfill(StreamJob):
         demographics: DataFrame,
         settings: Settings = DEFAULTS,
     ) -> None:
-        super().__init__(home)
+        super().__init__(home, settings)
         self.batches = batches
         self.original = demographics
-        self.settings = settings
         self.copy = IncrementalTable(home / "patient_demographics", newest_revisions)
 
     def apply(self, delivery: str, lines: DataFrame) -> None:
@@ -147,13 +148,14 @@ class DistinctAnswers(StreamJob):
 
     inputs = ("response_lines",)
 
-    def __init__(self, home: SharedPath) -> None:
-        super().__init__(home)
+    def __init__(self, home: SharedPath, settings: Settings = DEFAULTS) -> None:
+        super().__init__(home, settings)
         self.answers = IncrementalTable(home / "answers", self._keep_first)
 
     def apply(self, delivery: str, lines: DataFrame) -> None:
         """Add the delivery's distinct full records."""
-        records = parse_responses(lines).where(is_full()).where("batch_date is not null")
+        full = parse_responses(lines, self.settings.layout).where(is_full())
+        records = full.where("batch_date is not null")
         self.answers.add(delivery, self._keep_first(records.withColumn("copies", F.lit(1))))
 
     @staticmethod
@@ -171,14 +173,14 @@ class ArrivalCounts(StreamJob):
     inputs = ("response_lines",)
     _COUNTS = ("records", "short_records", "found_records")
 
-    def __init__(self, home: SharedPath) -> None:
-        super().__init__(home)
+    def __init__(self, home: SharedPath, settings: Settings = DEFAULTS) -> None:
+        super().__init__(home, settings)
         self.windows = IncrementalTable(home / "windows", self._add_up, fold_every=1)
 
     def apply(self, delivery: str, lines: DataFrame) -> None:
         """Count by time of arrival first, so that only the counts are spread over the windows."""
         arrivals = (
-            parse_responses(lines)
+            parse_responses(lines, self.settings.layout)
             .groupBy("received_at")
             .agg(
                 F.count("*").alias("records"),
@@ -206,8 +208,8 @@ class OverdueRequests(StreamJob):
 
     inputs = ("audit_snapshots", "response_lines")
 
-    def __init__(self, home: SharedPath) -> None:
-        super().__init__(home)
+    def __init__(self, home: SharedPath, settings: Settings = DEFAULTS) -> None:
+        super().__init__(home, settings)
         self.pairings = IncrementalTable(home / "pairings", self._combine)
         self.overdue = VersionedFolder(home / "overdue")
 
@@ -215,7 +217,7 @@ class OverdueRequests(StreamJob):
         """Add what the delivery asks and what it answers."""
         asked = snapshots.selectExpr(*PATIENT_BATCH, "true as is_asked")
         answered = (
-            parse_responses(lines)
+            parse_responses(lines, self.settings.layout)
             .where(is_full())
             .dropna(subset=list(PATIENT_BATCH))
             .selectExpr(*PATIENT_BATCH, "false as is_asked", "received_at as first_received_at")
