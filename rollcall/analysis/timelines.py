@@ -22,9 +22,9 @@ from rollcall.layouts import (
 )
 from rollcall.operators.deaths import manual_rows
 from rollcall.operators.findings import CATEGORIES, has_discrepancy
-from rollcall.operators.matching import PATIENT_BATCH, is_traced, last_answers, last_rows
+from rollcall.operators.matching import PATIENT_BATCH, is_traced, last_rows
 from rollcall.operators.ordering import last_per_key
-from rollcall.operators.periods import extend_periods
+from rollcall.operators.periods import periods_of
 from rollcall.settings import DEFAULTS, Settings
 
 
@@ -49,15 +49,19 @@ def snapshot_change_log(snapshots: DataFrame, batches: Sequence[date]) -> DataFr
     )
 
 
-def merge_master(master: DataFrame | None, lookups: DataFrame) -> DataFrame:
-    """Merge ``successful_lookups`` into a table of each patient's newest one.
+def found_records(matched: DataFrame) -> DataFrame:
+    """The answers that found their patient, ready for ``newest_found``."""
+    found = matched.where(is_traced()).select(*PATIENT_BATCH, *RESPONSE_ORDER, *TRACED_COLUMNS)
+    last = last_per_key(found, PATIENT_BATCH, RESPONSE_ORDER)
+    return last.withColumn("batch_dates", F.array("batch_date"))
+
+
+def newest_found(rows: DataFrame) -> DataFrame:
+    """Reduce ``found_records``, and earlier results of this, to each patient's newest one.
 
     A row remembers where its answer came from and the dates of all the patient's batches, which is
     what makes a repeated or out-of-order merge harmless.
     """
-    rows = lookups.withColumn("batch_dates", F.array("batch_date"))
-    if master is not None:
-        rows = rows.unionByName(master)
     oldest_first = Window.partitionBy("patient_id").orderBy("batch_date", *RESPONSE_ORDER)
     gathered = rows.withColumns(
         {
@@ -81,25 +85,20 @@ def master_view(master: DataFrame) -> DataFrame:
     )
 
 
-def postcodes_seen(records: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The last postcode that the service gave for each patient in each batch, as observations."""
-    last = last_answers(records.where("traced_postcode is not null"), snapshots)
-    return last.selectExpr(*PATIENT_BATCH, "array(traced_postcode) as values")
-
-
-def extend_postcode_history(history: DataFrame | None, seen: DataFrame) -> DataFrame:
-    """Carry a postcode history on through later batches: a move closes a version and opens one."""
-    periods = None
-    if history is not None:
-        periods = history.selectExpr(
-            "patient_id",
-            "postcode as value",
-            "valid_from as opened",
-            "date(null) as last_seen",
-            "valid_to as closed",
-            "batches as observations",
-        )
-    return extend_periods(periods, seen).selectExpr(
+def postcodes_given(matched: DataFrame) -> DataFrame:
+    """The postcode of every answer that has one."""
+    given = matched.where("traced_postcode is not null")
+    return given.select(*PATIENT_BATCH, *RESPONSE_ORDER, "traced_postcode")
+
+
+def last_postcodes(given: DataFrame) -> DataFrame:
+    """The last of the ``postcodes_given`` for each patient in each batch."""
+    return last_per_key(given, PATIENT_BATCH, RESPONSE_ORDER)
+
+
+def postcode_history(last: DataFrame) -> DataFrame:
+    """The ``last_postcodes`` as dated versions: a move closes one and opens the next."""
+    return periods_of(last.withColumn("values", F.array("traced_postcode"))).selectExpr(
         "patient_id",
         "bigint(row_number() over (partition by patient_id order by opened)) as version",
         "value as postcode",
@@ -109,28 +108,26 @@ def extend_postcode_history(history: DataFrame | None, seen: DataFrame) -> DataF
     )
 
 
-def patient_checks(matched: DataFrame) -> DataFrame:
-    """The categories with a discrepancy for each patient found in each batch, as observations.
+def record_checks(matched: DataFrame) -> DataFrame:
+    """For every answer: whether it ``found`` the patient, and has a discrepancy in each category."""
+    verdicts = (has_discrepancy(category).alias(category) for category in CATEGORIES)
+    return matched.select(*PATIENT_BATCH, is_traced().alias("found"), *verdicts)
 
-    Once any answer has found the patient, the discrepancies of all their answers count.
-    """
-    verdicts = (F.bool_or(has_discrepancy(category)).alias(category) for category in CATEGORIES)
-    flags = (
-        matched.groupBy(*PATIENT_BATCH)
-        .agg(F.bool_or(is_traced()).alias("found"), *verdicts)
-        .where("found")
-    )
-    flagged = ", ".join(f"if({category}, '{category}', null)" for category in CATEGORIES)
-    return flags.selectExpr(*PATIENT_BATCH, f"array_compact(array({flagged})) as values")
+
+def merge_checks(checks: DataFrame) -> DataFrame:
+    """One of the ``record_checks`` per patient and batch, which says what any of theirs does."""
+    flags = (F.bool_or(flag).alias(flag) for flag in ("found", *CATEGORIES))
+    return checks.groupBy(*PATIENT_BATCH).agg(*flags)
 
 
-def extend_ledger(ledger: DataFrame | None, checks: DataFrame) -> DataFrame:
-    """Carry the ledger on through later checks, which open, extend or close its entries."""
-    periods = None
-    if ledger is not None:
-        periods = ledger.withColumnsRenamed({"category": "value", "checks": "observations"})
-    extended = extend_periods(periods, checks)
-    return extended.withColumnsRenamed({"value": "category", "observations": "checks"})
+def ledger(checks: DataFrame) -> DataFrame:
+    """Each run of merged checks in which a category had a discrepancy.
+
+    Once any answer has found the patient in a batch, the discrepancies of all their answers count.
+    """
+    flagged = ", ".join(f"if({category}, '{category}', null)" for category in CATEGORIES)
+    seen = checks.where("found").withColumn("values", F.expr(f"array_compact(array({flagged}))"))
+    return periods_of(seen).withColumnsRenamed({"value": "category", "observations": "checks"})
 
 
 def retracted_deaths(

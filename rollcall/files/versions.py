@@ -13,15 +13,10 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollcall.errors import NothingPublished
 from rollcall.files.paths import SharedPath
 from rollcall.functions.batches import batch_name
-from rollcall.functions.dates import date_literal
-
-# Takes a table, or None before there is one, and the rows of new batches; gives the next table.
-Extend = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 _MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(r"v([0-9]+)(?:-(.+))?")
@@ -72,40 +67,11 @@ class VersionedFolder:
             rows.write.parquet(version.uri)
         return self.path.spark.read.schema(rows.schema).parquet(version.uri)
 
-    def update(self, extend: Extend, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Publish the table in force, if any, extended by the rows, and return it as stored."""
-        return self.write(extend(self.read() if self.versions() else None, rows), label)
-
     def read(self) -> DataFrame:
         """The Parquet table in force."""
         return self.path.spark.read.parquet(self.current().path.uri)
 
 
-class BatchedFolder(VersionedFolder):
-    """An output that takes in batches in date order. A version's label is the last day covered."""
-
-    def covered_through(self) -> date | None:
-        """The day up to which batches have been applied, if any have."""
-        versions = self.versions()
-        return date.fromisoformat(versions[-1].label) if versions else None
-
-    def covers(self, day: date) -> bool:
-        """Whether the batches up to this day have been applied."""
-        covered = self.covered_through()
-        return covered is not None and day <= covered
-
-    def pending(self, rows: DataFrame, through: date) -> DataFrame:
-        """The rows of the batches up to ``through`` that have not been applied."""
-        due = rows.where(F.col("batch_date") <= date_literal(through))
-        covered = self.covered_through()
-        return due.where(F.col("batch_date") > date_literal(covered)) if covered else due
-
-    def advance(self, extend: Extend, rows: DataFrame, through: date) -> None:
-        """Publish the stored table extended by the pending rows, unless ``through`` is covered."""
-        if not self.covers(through):
-            self.update(extend, self.pending(rows, through), through.isoformat())
-
-
 def batch_versions(folder: SharedPath, batch_date: date) -> VersionedFolder:
     """One batch's share of an output that is divided by batch."""
     return VersionedFolder(folder / batch_name(batch_date))

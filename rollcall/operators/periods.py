@@ -4,44 +4,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def extend_periods(periods: DataFrame | None, observations: DataFrame) -> DataFrame:
-    """Carry stored periods forward through any number of later batches.
+def periods_of(observations: DataFrame) -> DataFrame:
+    """The unbroken runs of each patient's observations that include one ``value``.
 
     An observation is ``patient_id, batch_date, values``: all that held for the patient then, once
-    per batch. A period is an unbroken run of a patient's observations that include one ``value``.
-    It has ``opened``, ``last_seen``, its number of ``observations``, and ``closed``: the date of
-    the first observation without the value, or null while it lasts. ``episode`` numbers the periods
-    of one patient and value.
+    per batch. A period has ``opened``, ``last_seen``, its number of ``observations``, and
+    ``closed``: the date of the first observation without the value, or null while it lasts.
+    ``episode`` numbers the periods of one patient and value.
 
     The windows hold one patient's rows, of which there are at most a few for each batch.
     """
-    rows = observations.selectExpr(
-        "*",
-        "batch_date as opened",
-        "batch_date as last_seen",
-        "date(null) as closed",
-        "1L as observations",
-    )
-    if periods is not None:
-        stored = periods.withColumn("values", F.array("value")).drop("value", "episode")
-        rows = rows.unionByName(stored, allowMissingColumns=True)
-    newest_first = Window.partitionBy("patient_id").orderBy(F.desc("opened"))
-    next_seen = F.min("batch_date").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
-    ended = rows.withColumn("closed", F.coalesce("closed", next_seen))
-    return _join_touching(ended.withColumn("value", F.explode("values")))
-
-
-def _join_touching(spans: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy("patient_id", "value").orderBy("opened")
-    follows_gap = ~F.equal_null(F.lag("closed").over(in_time), "opened")
+    next_seen = F.lead("batch_date").over(Window.partitionBy("patient_id").orderBy("batch_date"))
+    in_time = Window.partitionBy("patient_id", "value").orderBy("batch_date")
     return (
-        spans.withColumn("follows_gap", follows_gap)
+        observations.withColumn("closed", next_seen)
+        .withColumn("value", F.explode("values"))
+        .withColumn("follows_gap", ~F.equal_null(F.lag("closed").over(in_time), "batch_date"))
         .withColumn("episode", F.count_if("follows_gap").over(in_time))
         .groupBy("patient_id", "value", "episode")
         .agg(
-            F.min("opened").alias("opened"),
-            F.max("last_seen").alias("last_seen"),
-            F.max_by("closed", "opened").alias("closed"),
-            F.sum("observations").alias("observations"),
+            F.min("batch_date").alias("opened"),
+            F.max("batch_date").alias("last_seen"),
+            F.max_by("closed", "batch_date").alias("closed"),
+            F.count("*").alias("observations"),
         )
     )

@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from rollcall.files.scratch import checkpoint
 from rollcall.functions.batches import named_batch
 from rollcall.functions.csv_text import field_count, parse_record
-from rollcall.functions.dates import filled_part, repair_date, valid_date
+from rollcall.functions.dates import filled_part, repair_date, time_literal, valid_date
 from rollcall.functions.text import digits_of
 from rollcall.layouts import DATE_FIELDS, RESPONSE_ORDER, RESPONSE_POSITIONS, USUAL, Layout
-from rollcall.operators.joins import broadcast_if_small
+from rollcall.operators.joins import broadcast_if_small, lookup
 from rollcall.operators.ordering import number_rows
 
 # Fewer lines than this are not worth a task of their own.
 _LINES_PER_TASK = 8_000
 
 
+def arrived_before(lines: DataFrame, moment: datetime) -> DataFrame:
+    """The lines of the files that had arrived by then. A file arrives whole, with its first line."""
+    files = lines.where(F.col("received_at") < time_literal(moment)).select("file_name").distinct()
+    return lookup(lines, broadcast_if_small(checkpoint(files)), ["file_name"])
+
+
 def frame_lines(lines: DataFrame) -> DataFrame:
     """The non-empty lines, each with its file's ``batch_date``, ``header`` and ``trailer``.
 

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from rollcall.files.paths import SharedPath
-from rollcall.files.versions import BatchedFolder, VersionedFolder
+from rollcall.files.versions import VersionedFolder
 from rollcall.operators import deaths
 from rollcall.operators.joins import broadcast_if_small
+from rollcall.plans.refresh import DEATH_CHANGES, AnswerTable
 from rollcall.session import run_together
 from rollcall.settings import DEFAULTS, Settings
 
@@ -17,9 +18,6 @@ CHANGES = "death_date_changes"
 UNUSABLE = "death_dates_to_check"
 
 _JOURNAL = "journal"
-_JOURNAL_SCHEMA = (
-    "batch_date date, patient_id string, date_of_death date, outcome string, rows_changed bigint"
-)
 _DEMOGRAPHICS = "patient_demographics"
 
 
@@ -54,41 +52,51 @@ def publish_backfill(
 
 @dataclass(frozen=True)
 class CatchUp:
-    """Replays the changes of many batches, oldest first, never overwriting a date.
+    """Replays the changes of all batches, oldest first, never overwriting a date.
 
-    Each commit holds the updated table and the journal of the batches that it covers.
+    It commits twice under ``path``: the changes that all answer files so far call for, and then the
+    journal together with the updated table. Both follow from the demographics passed in, so a late
+    answer to an old batch, or a date that staff have entered since, replaces an earlier backfill.
     """
 
-    commits: BatchedFolder
+    path: SharedPath
     run_time: datetime
     settings: Settings = DEFAULTS
 
-    def run(self, demographics: DataFrame, changes: DataFrame, through: date) -> None:
-        """Commit the uncommitted batches up to ``through`` together, rewriting the table once.
-
-        ``demographics`` is where the replay started; later runs carry on from the last commit.
-        """
-        if self.commits.covers(through):
+    def run(self, demographics: DataFrame, lines: DataFrame, snapshots: DataFrame) -> None:
+        """Take in the new files, and publish anew unless neither they nor the registry changed."""
+        changes = AnswerTable(self.path / CHANGES, DEATH_CHANGES, self.settings.layout)
+        changes.refresh(lines, snapshots)
+        edition = VersionedFolder(changes.path).current().number
+        label = f"changes-{edition}-registry-{_checksum(demographics)}"
+        if label in [version.label for version in self._replays.versions()[-1:]]:
             return
-        before = self.demographics() if self.commits.versions() else demographics
-        pending = self.commits.pending(changes, through)
-        with self.commits.publish(through.isoformat()) as version:
-            journal = deaths.replay_journal(before, pending, self.settings)
+        with self._replays.publish(label) as version:
+            journal = deaths.replay_journal(demographics, changes.read(), self.settings)
             journal.write.parquet((version / _JOURNAL).uri)
-            applied = self._read_journals([version]).where("outcome = 'applied'")
+            applied = _read(version / _JOURNAL).where("outcome = 'applied'")
             new_values = broadcast_if_small(deaths.stamped(applied, self.run_time))
-            after = deaths.with_changes(before, new_values, self.settings, keep_existing=True)
+            after = deaths.with_changes(demographics, new_values, self.settings, keep_existing=True)
             after.drop("change").write.parquet((version / _DEMOGRAPHICS).uri)
 
     def demographics(self) -> DataFrame:
         """The table as of the last commit."""
-        table = self.commits.current().path / _DEMOGRAPHICS
-        return table.spark.read.parquet(table.uri)
+        return _read(self._replays.current().path / _DEMOGRAPHICS)
 
     def journal(self) -> DataFrame:
-        """What came of each change in all commits."""
-        return self._read_journals([version.path for version in self.commits.versions()])
+        """What came of each change, as of the last commit."""
+        return _read(self._replays.current().path / _JOURNAL)
+
+    @property
+    def _replays(self) -> VersionedFolder:
+        return VersionedFolder(self.path / "replays")
+
+
+def _checksum(rows: DataFrame) -> int:
+    """A number that changes with any value of any row, but not with the rows' order."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38, 0)")
+    return int(rows.agg(F.sum(row_hash)).first()[0] or 0) % 2**64
+
 
-    def _read_journals(self, versions: list[SharedPath]) -> DataFrame:
-        reader = self.commits.path.spark.read.schema(_JOURNAL_SCHEMA)
-        return reader.parquet(*((version / _JOURNAL).uri for version in versions))
+def _read(table: SharedPath) -> DataFrame:
+    return table.spark.read.parquet(table.uri)

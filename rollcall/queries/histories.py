@@ -1,16 +1,39 @@
 """Patients over time: change logs, and tables that are carried forward from batch to batch."""
 
+from collections.abc import Callable
+from datetime import datetime
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.analysis import timelines
-from rollcall.files.versions import BatchedFolder, Extend, VersionedFolder
-from rollcall.functions.batches import in_batches
+from rollcall.files.versions import VersionedFolder
 from rollcall.operators.extract import current_rows
-from rollcall.queries.common import all_lookups, all_matched, all_records, load_steps, output_folder
+from rollcall.operators.responses import arrived_before
+from rollcall.plans.backfill import CatchUp
+from rollcall.plans.refresh import (
+    LEDGER,
+    MASTER,
+    POSTCODE_HISTORY,
+    AnswerTable,
+    Digest,
+    changes_by_patient,
+)
+from rollcall.queries.common import RUN_TIME, all_lookups, output_folder
+from rollcall.session import run_together
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.archive import Archive
 from rollcall.tables import Registry, read_table
 
+CUT_OFF = datetime(2024, 12, 16)
+
+_DIGESTS = {
+    "findings_ledger": LEDGER,
+    "traced_postcode_history": POSTCODE_HISTORY,
+    "traced_master_upsert": MASTER,
+}
+
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who joined, who left and which fields were edited between consecutive snapshots."""
@@ -21,32 +44,53 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def traced_master_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Merge each batch's answers into a stored table of every patient's newest one.
-
-    The backlog goes in as one merge and the newest batch as another. Merging a batch again is
-    harmless, so a rerun on the same ``output`` also takes in the files that came late.
-    """
-    table, lookups = VersionedFolder(output_folder(spark, output)), all_lookups(spark, data_dir, settings)
-    is_newest = in_batches(load_steps(spark, data_dir)[-1:])
-    table.update(timelines.merge_master, lookups.where(~is_newest))
-    return timelines.master_view(table.update(timelines.merge_master, lookups.where(is_newest)))
+    """Merge the answer files that are new to ``output`` into a table of every patient's newest."""
+    return _refreshed(spark, data_dir, output, settings, MASTER)
 
 
 def traced_postcode_history(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep a dated version of each patient's traced postcode for each period that it lasted."""
-    snapshots = Archive(spark, data_dir).snapshots()
-    seen = timelines.postcodes_seen(all_records(spark, data_dir, settings), snapshots)
-    return _bring_up_to_date(timelines.extend_postcode_history, seen, data_dir, output)
+    return _refreshed(spark, data_dir, output, settings, POSTCODE_HISTORY)
 
 
 def findings_ledger(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep a ledger of when each discrepancy appeared, how long it stood and when it was gone."""
-    checks = timelines.patient_checks(all_matched(spark, data_dir, settings))
-    return _bring_up_to_date(timelines.extend_ledger, checks, data_dir, output)
+    return _refreshed(spark, data_dir, output, settings, LEDGER)
+
+
+def late_answer_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    cut_off: datetime = CUT_OFF,
+) -> DataFrame:
+    """Refresh the four stored tables with late answers, and list whose rows that changed in each.
+
+    The tables first take in the files that had arrived by ``cut_off``, and then the whole outbox.
+    """
+    folder, archive = output_folder(spark, output), Archive(spark, data_dir)
+    lines, snapshots = archive.response_lines(), archive.snapshots()
+    demographics = read_table(spark, data_dir, "patient_demographics")
+    early = arrived_before(lines, cut_off)
+
+    def changes(name: str, refresh: Callable, read: Callable[[], DataFrame]) -> DataFrame:
+        refresh(early, snapshots)
+        before = read()
+        refresh(lines, snapshots)
+        return changes_by_patient(before, read()).select(F.lit(name).alias("output_name"), "*")
+
+    catch_up = CatchUp(folder / "death_backfill_catch_up", RUN_TIME, settings)
+    replay = partial(catch_up.run, demographics)
+    runs = [partial(changes, catch_up.path.name, replay, catch_up.journal)]
+    for name, digest in _DIGESTS.items():
+        table = AnswerTable(folder / name, digest, settings.layout)
+        runs.append(partial(changes, name, table.refresh, table.read))
+    return reduce(DataFrame.union, run_together(spark, runs))
 
 
 def death_retractions(
@@ -67,12 +111,11 @@ def best_known_record(
     return VersionedFolder(output_folder(spark, output)).write(records)
 
 
-def _bring_up_to_date(
-    extend: Extend, rows: DataFrame, data_dir: str, output: str | None
+def _refreshed(
+    spark: SparkSession, data_dir: str, output: str | None, settings: Settings, digest: Digest
 ) -> DataFrame:
-    """Apply whichever batches the stored table lacks, and return it. Only those are parsed."""
-    spark = rows.sparkSession
-    table = BatchedFolder(output_folder(spark, output))
-    for through in load_steps(spark, data_dir):
-        table.advance(extend, rows, through)
+    """Apply whichever answer files the stored table lacks, and return it. Only those are parsed."""
+    archive = Archive(spark, data_dir)
+    table = AnswerTable(output_folder(spark, output), digest, settings.layout)
+    table.refresh(archive.response_lines(), archive.snapshots())
     return table.read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.files.scratch import stage
-from rollcall.files.versions import BatchedFolder, VersionedFolder
+from rollcall.files.versions import VersionedFolder
 from rollcall.functions.dates import date_literal
 from rollcall.layouts import REPORTS, RESPONSE_ORDER
 from rollcall.operators import deaths, matching, responses
@@ -21,7 +21,6 @@ from rollcall.queries.common import (
     all_matched,
     all_records,
     latest_matched,
-    load_steps,
     output_folder,
 )
 from rollcall.settings import DEFAULTS, Settings
@@ -155,11 +154,10 @@ def death_backfill_catch_up(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Replay the dates of death of all batches without overwriting any, and return the journal."""
-    changes = stage(deaths.chosen_changes(deaths.death_notices(all_matched(spark, data_dir, settings))))
+    archive = Archive(spark, data_dir)
     demographics = read_table(spark, data_dir, "patient_demographics")
-    catch_up = CatchUp(BatchedFolder(output_folder(spark, output)), run_time, settings)
-    for through in load_steps(spark, data_dir):
-        catch_up.run(demographics, changes, through)
+    catch_up = CatchUp(output_folder(spark, output), run_time, settings)
+    catch_up.run(demographics, archive.response_lines(), archive.snapshots())
     return catch_up.journal()
 
 

@@ -26,8 +26,21 @@ def statement(name: str) -> str:
 
 
 def _gather(name: str, parts: dict[str, str]) -> None:
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    text = _text_of(name)
     for used in _TABLE_USE.findall(text):
-        if used not in parts and has_statement(used):
+        if used not in parts and (has_statement(used) or "__" in used):
             _gather(used, parts)
     parts[name] = text
+
+
+def _text_of(name: str) -> str:
+    """A statement's file; or for ``<name>__<variant>``, that of ``name`` over varied tables."""
+    if has_statement(name):
+        return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    plain, variant = name.split("__")
+
+    def varied(use: re.Match) -> str:
+        varies = has_statement(use[1]) or has_statement(f"{use[1]}__{variant}")
+        return f"{use[0]}__{variant}" if varies else use[0]
+
+    return _TABLE_USE.sub(varied, _text_of(plain))

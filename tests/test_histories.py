@@ -2,49 +2,113 @@
 
 from datetime import date
 
-from rollcall.analysis import timelines
-from rollcall.files.scratch import stage
-from rollcall.files.versions import BatchedFolder, VersionedFolder
-from rollcall.functions.batches import in_batches
+import pytest
+
+from rollcall.files.versions import VersionedFolder
+from rollcall.operators import deaths
+from rollcall.plans.backfill import CatchUp
+from rollcall.plans.refresh import LEDGER, MASTER, POSTCODE_HISTORY, AnswerTable
 from rollcall.queries import histories, quality
-from rollcall.queries.common import all_lookups, all_matched
+from rollcall.queries.common import RUN_TIME
 from rollcall.queries.statements import statement
-from tests.awkward import BATCHES
+from rollcall.sources.archive import Archive
 from tests.support import (
     bag,
     csv_files,
     database,
+    frame,
     record,
     response_file,
     snapshot_row,
+    stop_at,
     write_tables,
 )
 
+JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
+
 
 def stated(name, data_dir):
     return bag(database(data_dir).sql(statement(name)).fetchall())
 
 
-def test_the_master_is_the_same_for_any_order_of_merges_and_any_repeats(spark, awkward_dir):
-    lookups = stage(all_lookups(spark, awkward_dir))
-    master = None
-    for at in (2, 0, 3, 2, 1):
-        master = timelines.merge_master(master, lookups.where(in_batches([BATCHES[at]])))
-    assert bag(timelines.master_view(master)) == stated("traced_master_upsert", awkward_dir)
+@pytest.mark.parametrize(
+    "name, digest",
+    [
+        ("traced_master_upsert", MASTER),
+        ("findings_ledger", LEDGER),
+        ("traced_postcode_history", POSTCODE_HISTORY),
+    ],
+)
+def test_files_count_once_in_whatever_order_they_come(spark, awkward_dir, folder, name, digest):
+    archive, table = Archive(spark, awkward_dir), AnswerTable(folder, digest)
+    for shares in ("2", "0", "0, 2", "0, 1, 2", "1"):
+        lines = archive.response_lines().where(f"pmod(xxhash64(file_name), 3) in ({shares})")
+        table.refresh(lines, archive.snapshots())
+    assert len(VersionedFolder(folder).versions()) == 3
+    assert bag(table.read()) == stated(name, awkward_dir)
 
 
-def test_the_ledger_can_be_kept_batch_by_batch_and_ignores_repeats(spark, awkward_dir, folder):
-    checks = stage(timelines.patient_checks(all_matched(spark, awkward_dir)))
-    ledger = BatchedFolder(folder)
-    for at in (0, 1, 1, 0, 2, 3, 3):
-        ledger.advance(timelines.extend_ledger, checks, BATCHES[at])
-    assert len(ledger.versions()) == len(BATCHES)
-    assert bag(ledger.read()) == stated("findings_ledger", awkward_dir)
+def test_a_late_check_splits_an_entry_and_a_stray_file_blocks_nothing(spark, folder):
+    saved = [snapshot_row(1, "7", day, gender="1") for day in (JANUARY, FEBRUARY, MARCH)]
+    snapshots = frame(spark, "audit_snapshots", saved)
+    ledger, lines = AnswerTable(folder, LEDGER), []
 
+    def deliver(*answers):
+        for day, gender, number in answers:
+            lines.extend(response_file([record("7", nhs_no="1", gender=gender)], day, number))
+        ledger.refresh(frame(spark, "response_lines", lines), snapshots)
+        return bag(ledger.read().where("category = 'gender'").drop("patient_id", "category"))
 
-def test_a_stored_postcode_history_takes_in_a_new_batch(spark, tmp_path, folder):
-    january, february, march = (date(2024, month, 1) for month in (1, 2, 3))
+    assert deliver((JANUARY, "2", 1), (date(2099, 1, 1), "2", 1)) == bag(
+        [(1, JANUARY, JANUARY, None, 1)]
+    )
+    assert deliver((MARCH, "1", 1)) == bag([(1, JANUARY, JANUARY, MARCH, 1)])
+    assert deliver((MARCH, "2", 2)) == bag([(1, JANUARY, MARCH, None, 2)])
+    assert deliver((FEBRUARY, "1", 1)) == bag(
+        [(1, JANUARY, JANUARY, FEBRUARY, 1), (2, MARCH, MARCH, None, 1)]
+    )
+
+
+def test_catching_up_follows_late_answers_and_the_registry_across_stops(spark, folder):
+    saved = [snapshot_row(n, str(n), day) for day in (JANUARY, MARCH) for n in (1, 2, 3)]
+    catch_up, lines, died = CatchUp(folder, RUN_TIME), [], {1: None, 2: None}
 
+    def year(number):
+        return date(number, 1, 1)
+
+    def run(*answers):
+        for day, patient, said in answers:
+            lines.extend(response_file([record(patient, death_date=said)], day, len(lines)))
+        people = [(n, "MANUAL", *[None] * 3, day, *[None] * 3) for n, day in died.items()]
+        tables = {"patient_demographics": people, "response_lines": lines, "audit_snapshots": saved}
+        catch_up.run(*(frame(spark, name, rows) for name, rows in tables.items()))
+
+    def held():
+        return dict(catch_up.demographics().select("patient_id", "date_of_death").collect())
+
+    run((MARCH, "1", "2021"), (MARCH, "3", "2021"), (year(2099), "2", "2000"))
+    with stop_at(deaths, "with_changes"):
+        run((MARCH, "2", "2022"), (JANUARY, "1", "2020"))
+    assert held() == {1: year(2021), 2: None} and catch_up.journal().count() == 2
+    run()
+    assert held() == {1: year(2020), 2: year(2022)}
+
+    died[2] = year(2019)
+    for _ in range(2):
+        run()
+        assert len(VersionedFolder(folder / "replays").versions()) == 3
+    assert held() == {1: year(2020), 2: year(2019)}
+    assert bag(catch_up.journal()) == bag(
+        [
+            (JANUARY, "1", year(2020), "applied", 1),
+            (MARCH, "1", year(2021), "already_set", 0),
+            (MARCH, "2", year(2022), "already_set", 0),
+            (MARCH, "3", year(2021), "no_manual_row", 0),
+        ]
+    )
+
+
+def test_a_stored_postcode_history_takes_in_a_new_batch(spark, tmp_path, folder):
     def run(name, postcodes):
         data_dir = write_tables(
             tmp_path / name,
@@ -57,10 +121,10 @@ def test_a_stored_postcode_history_takes_in_a_new_batch(spark, tmp_path, folder)
         )
         return bag(histories.traced_postcode_history(spark, data_dir, folder.uri))
 
-    assert run("first", {january: "A", february: "A"}) == bag([("7", 1, "A", january, None, 2)])
+    assert run("first", {JANUARY: "A", FEBRUARY: "A"}) == bag([("7", 1, "A", JANUARY, None, 2)])
     # The earlier batches are no longer archived, so only the stored table remembers them.
-    assert run("second", {march: "B"}) == bag(
-        [("7", 1, "A", january, march, 2), ("7", 2, "B", march, None, 1)]
+    assert run("second", {MARCH: "B"}) == bag(
+        [("7", 1, "A", JANUARY, MARCH, 2), ("7", 2, "B", MARCH, None, 1)]
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 from rollcall.operators import joins
 from rollcall.operators.graphs import connected_components, follow_chains
 from rollcall.operators.ordering import number_rows
-from rollcall.operators.periods import extend_periods
+from rollcall.operators.periods import periods_of
 from rollcall.operators.similarity import near_texts
 from tests.support import bag, edit_distance, frame
 
@@ -96,8 +96,7 @@ def test_near_texts_finds_exactly_the_pairs_that_brute_force_does(spark, crowd):
     assert bag(found) == bag(expected)
 
 
-@pytest.mark.parametrize("commits", [[5], [2, 5], [1, 3, 4, 5]])
-def test_periods_do_not_depend_on_how_batches_are_grouped(spark, commits):
+def test_periods_end_at_the_first_observation_without_their_value(spark):
     def day(number):
         return number and date(2024, number, 1)
 
@@ -108,11 +107,7 @@ def test_periods_do_not_depend_on_how_batches_are_grouped(spark, commits):
         "patient_id string, batch_date date, letters string",
         [(patient, day(number), letters) for patient, number, letters in seen],
     ).selectExpr("patient_id", "batch_date", "regexp_extract_all(letters, '.', 0) as values")
-    periods = None
-    for after, through in zip([0, *commits], commits):
-        new = rows.where(f"month(batch_date) between {after + 1} and {through}")
-        periods = extend_periods(periods, new)
-    assert bag(periods) == bag(
+    assert bag(periods_of(rows)) == bag(
         [
             ("p", "x", 1, day(1), day(4), day(5), 3),
             ("p", "y", 1, day(1), day(1), day(2), 1),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollcall.errors import RejectedRecords
 from rollcall.files.paths import SharedPath
-from rollcall.files.versions import BatchedFolder, VersionedFolder, batch_versions
+from rollcall.files.versions import VersionedFolder, batch_versions
 from rollcall.layouts import SEX_DIFF, TRACED_DATA
 from rollcall.operators import deaths
 from rollcall.operators.findings import Rule, list_findings, standard_rules
@@ -170,16 +170,24 @@ def test_catching_up_resumes_with_the_first_uncommitted_batch(spark, folder, dem
         (second, "2", date(2022, 1, 4), "already_set", 0),
         (second, "8", date(2022, 1, 5), "applied", 1),
     ]
-    changes = frame(spark, CHANGES, expected)
-    catch_up = CatchUp(BatchedFolder(folder), RUN_TIME)
-    catch_up.run(demographics, changes, first)
+    saved = [snapshot_row(at, row[1], row[0]) for at, row in enumerate(expected)]
+    catch_up = CatchUp(folder, RUN_TIME)
+
+    def run(changes):
+        lines = []
+        for number, (day, patient, died, *_) in enumerate(changes):
+            lines += response_file([record(patient, death_date=str(died))], day, number)
+        tables = frame(spark, "response_lines", lines), frame(spark, "audit_snapshots", saved)
+        catch_up.run(demographics, *tables)
+
+    run(expected[:2])
     with stop_at(deaths, "with_changes"):
-        catch_up.run(demographics, changes, second)
+        run(expected)
     assert bag(catch_up.journal()) == bag(expected[:2])
     assert bag(catch_up.demographics()) == bag(BACKFILLED)
 
     for _ in range(2):
-        catch_up.run(demographics, changes, second)
+        run(expected)
         assert bag(catch_up.journal()) == bag(expected)
     dates = dict(catch_up.demographics().select("patient_id", "date_of_death").collect())
     assert dates == {1: date(2022, 1, 1), 2: date(2020, 5, 6), 6: None, 8: date(2022, 1, 5)}
