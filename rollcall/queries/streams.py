@@ -67,9 +67,10 @@ def stream_overdue_requests(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Pair requests with answers as both arrive, and list who was not answered in seven days."""
-    job = responses.OverdueRequests(output_folder(spark, output), settings)
+    run_log = read_table(spark, data_dir, "run_log")
+    job = responses.OverdueRequests(output_folder(spark, output), run_log, settings)
     _replay_archive(job, data_dir)
-    return job.publish_overdue(read_table(spark, data_dir, "run_log"))
+    return job.overdue()
 
 
 def stream_latest_postcode(

@@ -21,6 +21,8 @@ SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
 }
 
+_MOST_AT_ONCE = 32
+
 
 def get_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the sizing come from ``options`` or spark-submit."""
@@ -33,6 +35,6 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> l
 
     All of them have ended when this returns their results or raises the first failure.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]

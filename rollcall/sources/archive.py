@@ -39,6 +39,10 @@ class Archive:
         """The snapshot rows of those of the batches that were saved."""
         return self.snapshots().where(in_batches(batches))
 
+    def snapshot_edition(self, batch_date: date) -> str:
+        """An archived snapshot is never replaced, so all are of one edition."""
+        return "archived"
+
     def is_answered(self, batch_date: date) -> bool:
         """Whether any response file names the batch."""
         return not self.responses_to(batch_date).isEmpty()

@@ -31,6 +31,9 @@ class BatchSource(Protocol):
     def snapshot_of(self, *batches: date | None) -> DataFrame:
         """The snapshot rows of those of the batches that were saved."""
 
+    def snapshot_edition(self, batch_date: date) -> str:
+        """A name that changes whenever the batch's snapshot is replaced."""
+
     def is_answered(self, batch_date: date) -> bool:
         """Whether any response file names the batch."""
 
@@ -75,6 +78,11 @@ class Exchange:
         """The snapshot rows of those of the batches that were saved."""
         return self.snapshots.read(*(day for day in self.saved_batches() if day in batches))
 
+    def snapshot_edition(self, batch_date: date) -> str:
+        """The version of the batch's snapshot that is in force."""
+        is_saved = batch_date in self.saved_batches()
+        return self.snapshots.location(batch_date).name if is_saved else "unsaved"
+
     def is_answered(self, batch_date: date) -> bool:
         """Whether any outbox file names the batch."""
         return bool(self.outbox.glob(f"*{batch_name(batch_date)}*"))

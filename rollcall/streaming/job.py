@@ -1,7 +1,7 @@
 """What all streaming jobs share: where their rows come from, and how they are run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar, Protocol
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.files.paths import SharedPath
+from rollcall.session import run_together
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.text_files import TEXT_OPTIONS, describe_lines, number_lines
+from rollcall.streaming.tables import PatientTable
 from rollcall.tables import SCHEMAS
 
 # By default Spark ignores a file that is a week older than the newest it has seen.
@@ -78,6 +80,7 @@ class StreamJob(ABC):
     def __init__(self, home: SharedPath, settings: Settings = DEFAULTS) -> None:
         self.home = home
         self.settings = settings
+        self._patient_tables: list[PatientTable] = []
 
     @abstractmethod
     def apply(self, delivery: str, *arrived: DataFrame) -> None:
@@ -102,3 +105,13 @@ class StreamJob(ABC):
     def catch_up(self, feeds: Mapping[str, Feed]) -> None:
         """Take in all that has arrived since the last run, then stop."""
         self.start(feeds, availableNow=True).awaitTermination()
+
+    def compact(self) -> None:
+        """Leave only current rows in the tables by patient. Call it between deliveries."""
+        run_together(self.home.spark, [table.compact for table in self._patient_tables])
+
+    def _patient_table(self, name: str, *merging: Callable | int) -> PatientTable:
+        """A table under ``home``, with the ``merge`` and ``fold_every`` given, if any."""
+        table = PatientTable(self.home / name, self.settings.state_buckets, *merging)
+        self._patient_tables.append(table)
+        return table

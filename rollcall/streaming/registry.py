@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.files.paths import SharedPath
-from rollcall.files.scratch import checkpoint, stage
+from rollcall.files.scratch import checkpoint
 from rollcall.functions.text import blank_to_null
 from rollcall.operators import extract
 from rollcall.operators.extract import is_manual
@@ -14,7 +14,7 @@ from rollcall.operators.joins import broadcast_if_small, lookup
 from rollcall.operators.ordering import tied_for_last
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.streaming.job import StreamJob
-from rollcall.streaming.tables import FOLD_EVERY, IncrementalTable, add_together, newest_revisions
+from rollcall.streaming.tables import FOLD_EVERY, add_together, newest_revisions
 
 
 class LatestPostcodes(StreamJob):
@@ -27,7 +27,7 @@ class LatestPostcodes(StreamJob):
 
     def __init__(self, home: SharedPath, settings: Settings = DEFAULTS) -> None:
         super().__init__(home, settings)
-        self.postcodes = IncrementalTable(home / "postcodes", self._keep_latest)
+        self.postcodes = self._patient_table("postcodes", self._keep_latest)
 
     def apply(self, delivery: str, addresses: DataFrame) -> None:
         """Add the latest postcodes within the delivery."""
@@ -47,9 +47,9 @@ class LatestPostcodes(StreamJob):
 class LiveExtract(StreamJob):
     """Keeps the extract of a fixed cohort current, so that a request can be cut at any time.
 
-    Arrived rows are kept, and thinned from time to time to the few per patient that can still
-    matter. After each delivery the extract rows of the patients that it touched are made afresh
-    from those, and replace their earlier rows.
+    Arrived rows are thinned to the few per patient that can still matter, and kept. After each
+    delivery the extract rows of the patients that it touched are made afresh from their buckets of
+    those, and replace their earlier rows.
     """
 
     inputs = ("patient_numbers", "patient_demographics", "patient_addresses")
@@ -63,32 +63,36 @@ class LiveExtract(StreamJob):
         fold_every: int = FOLD_EVERY,
     ) -> None:
         super().__init__(home, settings)
-        self.cohort = stage(cohort)
+        self.cohort = cohort
+        self.members = self._patient_table("cohort")
         self.care_groups = care_groups
         thinners = (self._thin_numbers, self._thin_demographics, self._thin_addresses)
-        self.kept = [
-            IncrementalTable(home / name, thin, fold_every)
-            for name, thin in zip(self.inputs, thinners)
-        ]
-        self.rows = IncrementalTable(home / "extract", newest_revisions, fold_every)
+        self.kept = [self._patient_table(*kind, fold_every) for kind in zip(self.inputs, thinners)]
+        self.rows = self._patient_table("extract", newest_revisions, fold_every)
 
     def apply(
         self, delivery: str, numbers: DataFrame, demographics: DataFrame, addresses: DataFrame
     ) -> None:
         """Keep the delivery's rows and redo its patients; the first delivery does them all."""
+        manual = demographics.where(is_manual(self.settings))
         arrived = (
-            numbers,
-            demographics.where(is_manual(self.settings)).drop("modified_user_id", "modified_date"),
-            extract.dated_addresses(addresses, self.settings),
+            self._thin_numbers(numbers),
+            self._thin_demographics(manual.drop("modified_user_id", "modified_date")),
+            self._thin_addresses(extract.dated_addresses(addresses, self.settings)),
         )
+        self.members.add("cohort", self.cohort)
         add_together(delivery, *zip(self.kept, arrived))
-        patients, history = self.cohort, [table.read_unmerged() for table in self.kept]
-        revision = self.rows.commits()
-        if revision > 0:
-            touched = reduce(DataFrame.union, (rows.select("patient_id") for rows in arrived))
-            patients = checkpoint(self.cohort.join(touched.distinct(), "patient_id"))
-            wanted = broadcast_if_small(patients)
-            history = [lookup(rows, wanted, ["patient_id"]) for rows in history]
+        revision = self.rows.deliveries()
+        if revision == 0:
+            patients, history = self.members.read(), [table.read_unmerged() for table in self.kept]
+        else:
+            ids = (rows.select("patient_id") for rows in (numbers, demographics, addresses))
+            touched = checkpoint(reduce(DataFrame.union, ids).distinct())
+            buckets, wanted = self.members.buckets_of(touched), broadcast_if_small(touched)
+            patients, *history = (
+                lookup(table.read_unmerged(buckets), wanted, ["patient_id"])
+                for table in (self.members, *self.kept)
+            )
         details = extract.patient_details(patients, *history, self.care_groups, self.settings)
         fresh = extract.strip_commas(details).withColumn("revision", F.lit(revision))
         self.rows.add(delivery, fresh)

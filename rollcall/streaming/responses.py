@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from rollcall.files.paths import SharedPath
 from rollcall.files.scratch import checkpoint
-from rollcall.files.versions import VersionedFolder
 from rollcall.functions.batches import in_batches
 from rollcall.functions.dates import time_literal
 from rollcall.layouts import RESPONSE_ORDER, RESPONSE_POSITIONS
 from rollcall.operators import deaths, matching
-from rollcall.operators.batches import answered_batches, sent_batches
+from rollcall.operators.batches import sent_batches
 from rollcall.operators.findings import FINDING_COLUMNS, apply_rules
 from rollcall.operators.joins import broadcast_if_small
 from rollcall.operators.matching import PATIENT_BATCH, is_traced
@@ -21,6 +20,7 @@ from rollcall.operators.responses import is_full, parse_responses
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.exchange import BatchSource
 from rollcall.streaming.job import StreamJob
+from rollcall.streaming.snapshots import SnapshotIndex
 from rollcall.streaming.tables import IncrementalTable, add_together, newest_revisions
 
 WINDOW_LENGTH = "7 days"
@@ -67,14 +67,14 @@ class LiveReconciliation(StreamJob):
         self, home: SharedPath, batches: BatchSource, settings: Settings = DEFAULTS
     ) -> None:
         super().__init__(home, settings)
-        self.batches = batches
+        self.snapshots = SnapshotIndex(home / "snapshots", batches, settings)
         self.findings = IncrementalTable(home / "findings")
         self.tally = IncrementalTable(home / "tally", self._add_up, fold_every=1)
         self.quarantine = IncrementalTable(home / "quarantine")
 
     def apply(self, delivery: str, lines: DataFrame) -> None:
         """Pair the delivery's records once, and feed the three tables from that."""
-        paired = checkpoint(_pair(lines, self.batches))
+        paired = checkpoint(self.snapshots.pair(lines))
         found = apply_rules(matching.accepted(paired)).select(*FINDING_COLUMNS, "received_at")
         ones = found.selectExpr("*", "1L as findings", "received_at as last_received_at")
         add_together(
@@ -110,16 +110,16 @@ class LiveDeathBackfill(StreamJob):
         settings: Settings = DEFAULTS,
     ) -> None:
         super().__init__(home, settings)
-        self.batches = batches
+        self.snapshots = SnapshotIndex(home / "snapshots", batches, settings)
         self.original = demographics
-        self.copy = IncrementalTable(home / "patient_demographics", newest_revisions)
+        self.copy = self._patient_table("patient_demographics", newest_revisions)
 
     def apply(self, delivery: str, lines: DataFrame) -> None:
         """Store the rows of the patients whose death the delivery reports."""
         rows = self.original.withColumn("was_undated", F.isnull("date_of_death"))
         self.copy.add("original", rows.withColumn("revision", F.lit(None).cast(self._REVISION)))
 
-        notices = deaths.death_notices(matching.accepted(_pair(lines, self.batches)))
+        notices = deaths.death_notices(matching.accepted(self.snapshots.pair(lines)))
         order = ["batch_date", *RESPONSE_ORDER]
         newest = last_per_key(notices.where("date_of_death is not null"), ["patient_id"], order)
         changes = newest.select(
@@ -129,7 +129,9 @@ class LiveDeathBackfill(StreamJob):
             F.struct(*order, F.lit(delivery)).cast(self._REVISION).alias("revision"),
         )
         changes = broadcast_if_small(checkpoint(changes))
-        revised = deaths.with_changes(rows, changes, self.settings, keep_existing=True)
+        held = self.copy.read(self.copy.buckets_of(changes))
+        reopened = held.withColumn("date_of_death", F.expr("if(was_undated, null, date_of_death)"))
+        revised = deaths.with_changes(reopened, changes, self.settings, keep_existing=True)
         touched = revised.where("change is not null").select(*rows.columns, "change.revision")
         self.copy.add(delivery, touched)
 
@@ -150,7 +152,7 @@ class DistinctAnswers(StreamJob):
 
     def __init__(self, home: SharedPath, settings: Settings = DEFAULTS) -> None:
         super().__init__(home, settings)
-        self.answers = IncrementalTable(home / "answers", self._keep_first)
+        self.answers = self._patient_table("answers", self._keep_first)
 
     def apply(self, delivery: str, lines: DataFrame) -> None:
         """Add the delivery's distinct full records."""
@@ -199,22 +201,23 @@ class ArrivalCounts(StreamJob):
 
 
 class OverdueRequests(StreamJob):
-    """Pairs arriving snapshots with arriving answers, whichever comes first.
+    """Pairs arriving snapshots of sent batches with arriving answers, whichever comes first.
 
     ``pairings`` knows of each patient in each batch whether they were asked about and when they
-    were first answered. Being overdue also depends on the clock, so ``overdue`` is published from
-    it for a stated time.
+    were first answered. Each delivery restates in ``missed`` the requests that it touches; a null
+    status there says that a request was answered in time, and withdraws any earlier row.
     """
 
     inputs = ("audit_snapshots", "response_lines")
 
-    def __init__(self, home: SharedPath, settings: Settings = DEFAULTS) -> None:
+    def __init__(self, home: SharedPath, run_log: DataFrame, settings: Settings = DEFAULTS) -> None:
         super().__init__(home, settings)
-        self.pairings = IncrementalTable(home / "pairings", self._combine)
-        self.overdue = VersionedFolder(home / "overdue")
+        self.sent = sent_batches(run_log)
+        self.pairings = self._patient_table("pairings", self._combine)
+        self.missed = self._patient_table("overdue", self._keep_standing)
 
     def apply(self, delivery: str, snapshots: DataFrame, lines: DataFrame) -> None:
-        """Add what the delivery asks and what it answers."""
+        """Add what the delivery asks and what it answers, and judge those requests anew."""
         asked = snapshots.selectExpr(*PATIENT_BATCH, "true as is_asked")
         answered = (
             parse_responses(lines, self.settings.layout)
@@ -222,27 +225,31 @@ class OverdueRequests(StreamJob):
             .dropna(subset=list(PATIENT_BATCH))
             .selectExpr(*PATIENT_BATCH, "false as is_asked", "received_at as first_received_at")
         )
-        events = asked.unionByName(answered, allowMissingColumns=True)
-        self.pairings.add(delivery, self._combine(events))
-
-    def publish_overdue(self, run_log: DataFrame, as_of: datetime | None = None) -> DataFrame:
-        """Store and return the sent requests that missed their deadline.
+        events = checkpoint(self._combine(asked.unionByName(answered, allowMissingColumns=True)))
+        self.pairings.add(delivery, events)
 
-        With ``as_of``, deadlines after it have not been missed yet; without it all count.
-        """
+        known = self.pairings.read_unmerged(self.pairings.buckets_of(events))
+        touched = known.join(broadcast_if_small(events), list(PATIENT_BATCH), "left_semi")
+        requests = self._combine(touched).where(F.col("is_asked") & in_batches(self.sent))
         due_at = F.date_add("batch_date", DAYS_TO_ANSWER).cast("timestamp_ntz")
-        was_sent = F.col("is_asked") & in_batches(sent_batches(run_log))
-        requests = self.pairings.read().where(was_sent).withColumn("due_at", due_at)
-        if as_of is not None:
-            requests = requests.where(due_at <= time_literal(as_of))
-        missed = requests.where("(first_received_at < due_at) is not true").selectExpr(
+        judged = requests.withColumn("due_at", due_at).selectExpr(
             "batch_date",
             "patient_id",
             "due_at",
             "first_received_at",
-            "if(first_received_at is null, 'unanswered', 'late') as status",
+            "case when first_received_at is null then 'unanswered' "
+            "when first_received_at >= due_at then 'late' end as status",
+            f"{self.missed.deliveries()} as revision",
         )
-        return self.overdue.write(missed)
+        self.missed.add(delivery, judged)
+
+    def overdue(self, as_of: datetime | None = None) -> DataFrame:
+        """The stored requests that missed their deadline, as of the last delivery.
+
+        With ``as_of``, deadlines after it have not been missed yet; without it all count.
+        """
+        missed = self.missed.read().drop("revision")
+        return missed.where(F.col("due_at") <= time_literal(as_of)) if as_of else missed
 
     @staticmethod
     def _combine(events: DataFrame) -> DataFrame:
@@ -251,7 +258,6 @@ class OverdueRequests(StreamJob):
             F.min("first_received_at").alias("first_received_at"),
         )
 
-
-def _pair(lines: DataFrame, batches: BatchSource) -> DataFrame:
-    """Pair a delivery with the snapshots that it answers, even ones saved since the job began."""
-    return matching.pair_responses(lines, batches.snapshot_of(*answered_batches(lines)))
+    @staticmethod
+    def _keep_standing(judged: DataFrame) -> DataFrame:
+        return last_per_key(judged, PATIENT_BATCH, ["revision"]).where("status is not null")

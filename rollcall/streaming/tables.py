@@ -1,10 +1,11 @@
 """The tables that streaming jobs write to."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.errors import NothingPublished
@@ -16,6 +17,7 @@ from rollcall.session import run_together
 FOLD_EVERY = 16
 
 _FOLDED = "-folded"
+_BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,7 @@ class IncrementalTable:
     A delivery writes only its own rows, so its cost does not grow with the table. ``merge`` turns
     any union of parts into the table's current rows, in the same columns; without it the table is
     append-only. Every ``fold_every`` parts the merged rows are written out whole, which bounds the
-    work of reading. A small table can afford that every time.
+    work of reading. That suits small tables; a large one that merges should be a ``PatientTable``.
     """
 
     path: SharedPath
@@ -45,32 +47,100 @@ class IncrementalTable:
         with folder.publish(delivery) as part:
             rows.write.parquet(part.uri)
 
-    def commits(self) -> int:
-        """How many deliveries have been committed."""
-        return len(VersionedFolder(self.path).versions())
-
     def read(self) -> DataFrame:
         """The table's current rows."""
-        parts = self._current_parts()
-        rows = self._read_parts(parts)
-        is_merged = parts[-1].label.endswith(_FOLDED)
-        return self.merge(rows) if self.merge and not is_merged else rows
-
-    def read_unmerged(self) -> DataFrame:
-        """The current rows and some superseded ones, for a reader to whom that is all the same."""
-        return self._read_parts(self._current_parts())
-
-    def _current_parts(self) -> list[Version]:
         parts = _since_last_fold(VersionedFolder(self.path).versions())
         if not parts:
             raise NothingPublished(f"nothing has been delivered to {self.path.uri}")
-        return parts
+        rows = self._read_parts(parts)
+        is_merged = parts[-1].label.endswith(_FOLDED)
+        return self.merge(rows) if self.merge and not is_merged else rows
 
     def _read_parts(self, parts: Sequence[Version]) -> DataFrame:
         return self.path.spark.read.parquet(*(part.path.uri for part in parts))
 
 
-def add_together(delivery: str, *additions: tuple[IncrementalTable, DataFrame]) -> None:
+@dataclass(frozen=True)
+class PatientTable:
+    """An incremental table in which every part is divided into buckets by ``patient_id``.
+
+    A reader can ask for the buckets of some patients alone, and a bucket is folded only when it has
+    gathered more than ``fold_every`` parts of its own. So a delivery's work follows the number of
+    its patients, not the size of the table. ``merge`` must treat each patient by themselves. The
+    number of buckets is fixed by the first delivery.
+    """
+
+    path: SharedPath
+    buckets: int
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    fold_every: int = FOLD_EVERY
+
+    def add(self, delivery: str, rows: DataFrame) -> None:
+        """Commit a delivery's rows, unless a run that was then stopped has done so already."""
+        if VersionedFolder(self.path).has(delivery):
+            return
+        if not self._definition.versions():
+            self._definition.write(rows.limit(0), str(self.buckets))
+        self._commit(delivery, rows)
+        self.compact(self.fold_every)
+
+    def deliveries(self) -> int:
+        """How many deliveries have been committed."""
+        versions = VersionedFolder(self.path).versions()
+        return sum(not version.label.endswith(_FOLDED) for version in versions)
+
+    def buckets_of(self, patients: DataFrame) -> set[int]:
+        """The buckets that hold these patients, whether their ids are numbers or text."""
+        return {bucket for (bucket,) in patients.select(self._bucket()).distinct().collect()}
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows of some buckets, or of the whole table."""
+        return self.merge(self.read_unmerged(buckets))
+
+    def read_unmerged(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """Those rows and some superseded ones, for a reader to whom that is all the same."""
+        parts = self._parts_by_bucket()
+        chosen = parts if buckets is None else buckets
+        folders = [part.uri for bucket in chosen for part in parts.get(bucket, [])]
+        return self.path.spark.read.parquet(*folders or [self._definition.current().path.uri])
+
+    def compact(self, most_parts: int = 1) -> None:
+        """Fold each bucket of more than ``most_parts`` parts into one that has its current rows."""
+        due = [bucket for bucket, parts in self._parts_by_bucket().items() if parts[most_parts:]]
+        if due:
+            self._commit("buckets" + _FOLDED, self.read(due), due)
+
+    @property
+    def _definition(self) -> VersionedFolder:
+        """An empty table of the same columns, labelled with the number of buckets."""
+        return VersionedFolder(self.path / "definition")
+
+    def _bucket(self) -> Column:
+        count = int(self._definition.current().label)
+        return F.expr(f"pmod(xxhash64(string(patient_id)), {count}) as {_BUCKET}")
+
+    def _commit(self, label: str, rows: DataFrame, even_if_empty: Collection[int] = ()) -> None:
+        divided = rows.select("*", self._bucket()).hint("rebalance", _BUCKET)
+        with VersionedFolder(self.path).publish(label) as part:
+            divided.write.partitionBy(_BUCKET).parquet(part.uri)
+            for bucket in even_if_empty:
+                (part / f"{_BUCKET}={bucket}").make_folder()
+
+    def _parts_by_bucket(self) -> Mapping[int, list[SharedPath]]:
+        """Each bucket's folders since it was last folded."""
+        parts = defaultdict(list)
+        for version in VersionedFolder(self.path).versions():
+            for folder in version.path.glob(f"{_BUCKET}=*"):
+                own = parts[int(folder.name.partition("=")[2])]
+                if version.label.endswith(_FOLDED):
+                    own.clear()
+                own.append(folder)
+        return parts
+
+
+def add_together(
+    delivery: str, *additions: tuple[IncrementalTable | PatientTable, DataFrame]
+) -> None:
     """Add a delivery's rows to several tables side by side."""
     first_table, _ = additions[0]
     actions = [partial(table.add, delivery, rows) for table, rows in additions]

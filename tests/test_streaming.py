@@ -1,16 +1,18 @@
 """Streaming jobs between deliveries, and across stops."""
 
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollcall.operators import extract
+from rollcall.settings import Settings
 from rollcall.sources.archive import Archive
 from rollcall.streaming import registry, responses
 from rollcall.streaming.job import OutboxFeed
 from rollcall.streaming.replay import replay
-from rollcall.streaming.tables import IncrementalTable
+from rollcall.streaming.tables import IncrementalTable, PatientTable
 from rollcall.tables import Registry
 from tests.support import (
     BATCH,
@@ -99,12 +101,12 @@ def test_a_request_is_overdue_only_once_its_deadline_has_passed(spark, folder):
     answers += response_file([record("1"), record("2"), record("3", width=9)], BATCH, 2, due)
     asked = [snapshot_row(at, patient) for at, patient in enumerate("1233")]
     run_log = frame(spark, "run_log", [(1, "registry_audit_file_2024-03-01")])
-    job = responses.OverdueRequests(folder)
+    job = responses.OverdueRequests(folder, run_log)
     for delivery, saved, lines in (("answers-first", [], answers), ("then-requests", asked, [])):
         arrived = frame(spark, "audit_snapshots", saved), frame(spark, "response_lines", lines)
         job.apply(delivery, *arrived)
-    assert job.publish_overdue(run_log, as_of=datetime(2024, 3, 7)).isEmpty()
-    assert bag(job.publish_overdue(run_log, as_of=due)) == bag(
+    assert job.overdue(as_of=datetime(2024, 3, 7)).isEmpty()
+    assert bag(job.overdue(as_of=due)) == bag(
         [(BATCH, "2", due, due, "late"), (BATCH, "3", due, None, "unanswered")]
     )
 
@@ -152,3 +154,75 @@ def test_thinning_the_kept_rows_never_changes_the_live_extract(spark, awkward_di
     replay(job, tables.tables, deliveries=2)
     assert bag(job.current()) == bag(extract.extract(tables))
     assert job.kept[0].read().count() < tables.patient_numbers.count()
+
+
+def test_the_stored_overdue_requests_are_right_after_every_delivery_and_restart(spark, folder):
+    due, early = datetime(2024, 3, 8), datetime(2024, 3, 2)
+    run_log = frame(spark, "run_log", [(1, "registry_audit_file_2024-03-01")])
+    asked = [snapshot_row(1, "1"), snapshot_row(2, "2"), snapshot_row(1, "3", date(2024, 4, 1))]
+    steps = [
+        (asked, [], {"1": "unanswered", "2": "unanswered"}),
+        ([], response_file([record("1")], arrived=due), {"1": "late", "2": "unanswered"}),
+        ([], response_file([record("1")], number=2, arrived=early), {"2": "unanswered"}),
+    ]
+    for number, (saved, lines, expected) in [*enumerate(steps), (2, steps[2])]:
+        job = responses.OverdueRequests(folder, run_log)
+        arrived = frame(spark, "audit_snapshots", saved), frame(spark, "response_lines", lines)
+        job.apply(f"delivery-{number}", *arrived)
+        assert dict(job.overdue().select("patient_id", "status").collect()) == expected
+    job.compact()
+    assert job.missed.read_unmerged().count() == 1
+
+
+def test_only_buckets_that_gather_parts_are_folded(spark, folder):
+    def add_up(rows):
+        return rows.groupBy("patient_id").sum("n").toDF("patient_id", "n")
+
+    everyone = frame(spark, "patient_id bigint, n bigint", [(n, 1) for n in range(40)])
+    PatientTable(folder, 4, add_up).add("everyone", everyone)
+    # The number of buckets that the table was made with stays in force.
+    table = PatientTable(folder, 9, add_up, fold_every=2)
+    for delivery in ("one", "one", "two"):
+        table.add(delivery, everyone.where("patient_id = 7"))
+    assert len(folder.glob("*-folded/bucket=*")) == 1
+    assert dict(table.read_unmerged().collect()) == {n: 3 if n == 7 else 1 for n in range(40)}
+
+
+@pytest.mark.parametrize("kind", ["reconciliation", "backfill", "extract"])
+def test_a_delivery_about_one_patient_reads_one_bucket_of_the_state(spark, tmp_path, folder, kind):
+    ids, settings = range(40), Settings(state_buckets=4)
+    saved = [snapshot_row(n, str(n)) for n in ids]
+    archive = mock.Mock(wraps=Archive(spark, write_tables(tmp_path, audit_snapshots=saved)))
+    people = frame(spark, "patient_demographics", [(n, "MANUAL", *[None] * 7) for n in ids])
+    if kind == "reconciliation":
+        job = responses.LiveReconciliation(folder, archive, settings)
+        result, is_new = job.findings.read, "kind = 'missing' and traced_value = '2021-01-01'"
+    elif kind == "backfill":
+        job = responses.LiveDeathBackfill(folder, archive, people, settings)
+        result, is_new = job.backfilled, "year(date_of_death) = 2021"
+    else:
+        groups = frame(spark, "care_groups", [])
+        job = registry.LiveExtract(folder, people.select("patient_id"), groups, settings)
+        result, is_new = job.current, "postcode = '2021'"
+
+    def deliver(patients, year):
+        answers = [record(str(n), death_date=str(year)) for n in patients]
+        rows = {
+            "response_lines": response_file(answers, number=year),
+            "patient_addresses": [(n, "MANUAL", str(year), datetime(year, 1, 1)) for n in patients],
+        }
+        job.apply(str(year), *(frame(spark, name, rows.get(name, [])) for name in job.inputs))
+
+    def noting(table, *buckets):
+        rows = read_unmerged(table, *buckets)
+        files.extend(rows.inputFiles())
+        return rows
+
+    deliver(ids, 2020)
+    archive.reset_mock()
+    files, read_unmerged = [], PatientTable.read_unmerged
+    with mock.patch.object(PatientTable, "read_unmerged", noting):
+        deliver([7], 2021)
+    archive.snapshot_of.assert_not_called()
+    assert len({file.split("/")[-2] for file in files}) == 1
+    assert [int(row.patient_id) for row in result().where(is_new).collect()] == [7]
