@@ -91,6 +91,27 @@ def with_changes(
     return updated.drop("text_id")
 
 
+def receipt(
+    demographics: DataFrame, changes: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Add to each change its ``rows_updated``, and the ``rows_overwritten`` that had another date."""
+    held = manual_rows(demographics, settings).groupBy(
+        "patient_id", F.col("date_of_death").alias("held")
+    )
+    reached = changes.join(held.count(), "patient_id", "left").fillna(0, ["count"])
+    return reached.groupBy(*changes.columns).agg(
+        F.expr("sum(count) as rows_updated"),
+        F.expr("sum(if(held <> date_of_death, count, 0)) as rows_overwritten"),
+    )
+
+
+def earlier_backfills(backfilled: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The changes that the audit user has made to a table, as ``with_changes`` takes them."""
+    made = manual_rows(backfilled, settings).where(F.col("modified_user_id") == settings.audit_user)
+    dated = made.selectExpr("patient_id", "date_of_death", "modified_date as changed_at").dropna()
+    return last_per_key(dated, ["patient_id"], ["changed_at", "date_of_death"])
+
+
 def replay_journal(
     demographics: DataFrame, changes: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -22,10 +22,7 @@ _DEMOGRAPHICS = "patient_demographics"
 
 
 def stage_changes(notices: DataFrame, folder: SharedPath) -> DataFrame:
-    """Write the chosen changes, and beside them the unusable dates. Returns the stored changes.
-
-    The table of changes is also what to load into a registry that lives in a database.
-    """
+    """Write the chosen changes, and beside them the unusable dates. Returns the stored changes."""
     changes = deaths.chosen_changes(notices)
     tables = {CHANGES: changes, UNUSABLE: deaths.unusable_notices(notices)}
     writes = [partial(rows.write.parquet, (folder / name).uri) for name, rows in tables.items()]

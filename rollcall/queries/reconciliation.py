@@ -26,6 +26,7 @@ from rollcall.queries.common import (
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.archive import Archive
 from rollcall.sources.reports import write_table_by_batch
+from rollcall.sources.targets import FileTarget, RegistryTarget
 from rollcall.sources.text_files import read_lines, write_lines
 from rollcall.tables import Registry, read_table
 
@@ -146,6 +147,24 @@ def death_date_backfill(
     return publish_backfill(demographics, changes, table, run_time, settings)
 
 
+def registry_death_writeback(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    settings: Settings = DEFAULTS,
+    target: RegistryTarget | None = None,
+) -> DataFrame:
+    """Write the latest batch's new dates of death into the registry, and return the receipt.
+
+    Without a ``target``, the registry is a copy of the demographics that is kept under ``output``.
+    """
+    if target is None:
+        target = FileTarget(output_folder(spark, output))
+        target.start_from(read_table(spark, data_dir, "patient_demographics"))
+    return target.apply(_latest_changes(spark, data_dir, settings), run_time, settings)
+
+
 def death_backfill_catch_up(
     spark: SparkSession,
     data_dir: str,
