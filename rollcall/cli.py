@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from rollcall.errors import RollcallError
 from rollcall.files.paths import SharedPath
+from rollcall.files.versions import batch_versions
 from rollcall.plans.landing import land_registry
 from rollcall.plans.reconcile import ReconcileJob
 from rollcall.plans.request import RequestJob
@@ -22,6 +23,7 @@ from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.exchange import Exchange
 from rollcall.sources.inbox import Request
 from rollcall.sources.registry import FileSource, JdbcSource
+from rollcall.sources.targets import DatabaseTarget, FileTarget
 from rollcall.streaming.job import OutboxFeed
 from rollcall.streaming.responses import LiveReconciliation
 from rollcall.tables import Registry, read_table
@@ -50,8 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def land(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the registry's tables to a dated folder, and print that folder."""
     if options.source.startswith("jdbc:"):
-        known = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
-        source = JdbcSource(options.source, known, dict(options.table), options.connections)
+        names = dict(options.table)
+        source = JdbcSource(options.source, _credentials(), names, options.connections)
     else:
         source = FileSource(options.source, options.format)
     print(land_registry(source, SharedPath(spark, options.landing), _run_date(options)).uri)
@@ -88,12 +90,32 @@ def reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
     exchange, home = _exchange(spark, options), SharedPath(spark, options.home)
     run_time = options.run_time or datetime.now(UTC)
     job = ReconcileJob(exchange, home, run_time, _settings(options), options.strict)
-    saved = job.run(read_table(spark, options.registry, "patient_demographics"))
+    landed = read_table(spark, options.registry, "patient_demographics")
+    saved = job.run(job.with_earlier_backfills(landed))
     if saved is None:
         raise RollcallError("there is nothing to reconcile yet")
     print(saved.path.uri)
 
 
+def writeback(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the dates of death that reconcile staged last into the registry, and keep a receipt."""
+    home, run_time = SharedPath(spark, options.home), options.run_time or datetime.now(UTC)
+    job = ReconcileJob(_exchange(spark, options), home, run_time, _settings(options))
+    batch_date = job.answered_batch()
+    saved = batch_date and job.saved_reports(batch_date)
+    if not saved:
+        raise RollcallError("the latest batch has not been reconciled yet")
+    if options.target.startswith("jdbc:"):
+        table = dict(options.table).get("patient_demographics", "patient_demographics")
+        target = DatabaseTarget(options.target, _credentials(), table, options.connections)
+    else:
+        target = FileTarget(SharedPath(spark, options.target))
+        target.start_from(read_table(spark, options.registry, "patient_demographics"))
+    receipts = batch_versions(home / "receipts", batch_date)
+    receipts.write(target.apply(saved.changes(), run_time, job.settings))
+    print(receipts.current().path.uri)
+
+
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reconcile outbox files as they arrive, keeping findings and a tally under home/live."""
     exchange, home = _exchange(spark, options), SharedPath(spark, options.home)
@@ -113,6 +135,8 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
     given = {name: value for name in offered if (value := getattr(options, name))}
     if unwanted := sorted(given.keys() - accepted.keys()):
         raise RollcallError(f"{options.name} does not take {', '.join(unwanted)}")
+    if "output" in accepted and not options.output:
+        raise RollcallError(f"{options.name} publishes what it makes; say where with --output")
     if "settings" in accepted:
         given["settings"] = _settings(options)
     result = function(spark, options.data, **given)
@@ -122,6 +146,10 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _credentials() -> dict[str, str]:
+    return {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
+
+
 def _run_date(options: argparse.Namespace) -> date:
     return options.run_date or datetime.now(UTC).date()
 
@@ -142,6 +170,7 @@ def _exchange(spark: SparkSession, options: argparse.Namespace) -> Exchange:
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "--source": {"required": True, "help": "a jdbc: address, or a folder of tables"},
+        "--target": {"required": True, "help": "a jdbc: address, or a folder for a copy as files"},
         "--format": {"default": "parquet", "help": "the format of a source folder's files"},
         "--table": {
             "nargs": 2,
@@ -170,15 +199,17 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"help": "where the query publishes its tables and files"},
         "--save": {"help": "a new folder to write the result to, as Parquet"},
     }
+    database = ["--table", "--connections"]
     exchange = ["--home", "--outbox", "--settings"]
     sending = [*exchange, "--inbox", "--request-number", "--rows-per-request-file"]
     tuning = ["--settings", "--run-date", "--run-time", "--strict"]
     commands: dict[Command, list[str]] = {
-        land: ["--source", "--format", "--table", "--connections", "--landing", "--run-date"],
+        land: ["--source", "--format", *database, "--landing", "--run-date"],
         request: ["--registry", *sending, "--run-date", "--incremental"],
         resume: sending,
         retrace: sending,
         reconcile: ["--registry", *exchange, "--run-time", "--audit-user", "--strict"],
+        writeback: ["--registry", *exchange, "--run-time", "--audit-user", "--target", *database],
         watch: [*exchange, "--every"],
         query: ["name", "--data", "--output", "--save", *tuning],
     }

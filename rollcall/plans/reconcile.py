@@ -144,6 +144,14 @@ class ReconcileJob:
         """What readers should see: the last committed backfill, or before any, the original."""
         return self._backfills.read() if self._backfills.versions() else original
 
+    def with_earlier_backfills(self, landed: DataFrame) -> DataFrame:
+        """A newly landed table with those dates of earlier runs that the registry still lacks."""
+        if not self._backfills.versions():
+            return landed
+        earlier = deaths.earlier_backfills(self._backfills.read(), self.settings)
+        carried = deaths.with_changes(landed, earlier, self.settings, keep_existing=True)
+        return carried.drop("change")
+
     def outcome(self, saved: SavedReports | None, demographics: DataFrame) -> DataFrame:
         """A run's findings, if any, with ``backfilled``: whether each changed the registry."""
         if saved is None:

@@ -61,12 +61,14 @@ class RequestJob:
     def retrace(self, request_number: int, history: BatchSource) -> DataFrame:
         """Ask again about the latest batch's patients who were not answered or not found.
 
-        The request goes out under that batch's name, so its answers join the batch's others.
-        Returns the requested rows with the reason for each.
+        Those whom an incremental request skipped were never asked about, and are not now. The
+        request goes out under that batch's name, so its answers join the batch's others. Returns
+        the requested rows with the reason for each.
         """
         batch_date = latest_batch(history.run_log())
         records = parse_responses(history.responses_to(batch_date), self._layout)
-        missed = untraced_patients(history.snapshot_of(batch_date), records, self._layout)
+        asked = self.exchange.inbox.asked_about(history.snapshot_of(batch_date), batch_date)
+        missed = untraced_patients(asked, records, self._layout)
         if batch_date is None:
             return missed
         return self._deliver_selection(Request(request_number, batch_date), missed)
@@ -111,5 +113,6 @@ class RequestJob:
     def _deliver_selection(self, request: Request, rows: DataFrame) -> DataFrame:
         order = list(self._layout.request)
         numbered = number_rows(before_sort(rows, order), order, "ordinal")
-        self.exchange.inbox.deliver(request, numbered, self.settings.rows_per_request_file)
+        limit = self.settings.rows_per_request_file
+        self.exchange.inbox.deliver(request, numbered, limit, is_selection=True)
         return numbered.drop("ordinal")

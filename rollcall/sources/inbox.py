@@ -21,6 +21,7 @@ from rollcall.operators.requests import file_number
 from rollcall.sources import csv_files
 
 _PREPARED = "_prepared"
+_SELECTED = "selected"
 _REQUEST_PATTERN = f"{BATCH_PATTERN}_to_trace_([0-9]+)"
 _FILE_PATTERN = rf"{_REQUEST_PATTERN}_([0-9]+)\.csv"
 
@@ -45,13 +46,20 @@ class Inbox:
     path: SharedPath
     layout: Layout = USUAL
 
-    def deliver(self, request: Request, rows: DataFrame, rows_per_file: int) -> None:
+    def deliver(
+        self, request: Request, rows: DataFrame, rows_per_file: int, is_selection: bool = False
+    ) -> None:
         """Prepare a request and release it."""
-        self.prepare(request, rows, rows_per_file)
+        self.prepare(request, rows, rows_per_file, is_selection)
         self.release(request)
 
-    def prepare(self, request: Request, rows: DataFrame, rows_per_file: int) -> None:
-        """Write request rows, numbered from 1 in ``ordinal``, where the service cannot see them."""
+    def prepare(
+        self, request: Request, rows: DataFrame, rows_per_file: int, is_selection: bool = False
+    ) -> None:
+        """Write request rows, numbered from 1 in ``ordinal``, where the service cannot see them.
+
+        If they are a selection from their batch, the receipt also keeps their ids.
+        """
         files = (
             rows.withColumn("file_no", file_number(rows_per_file))
             .repartition("file_no")
@@ -62,6 +70,8 @@ class Inbox:
         with self._receipts(request).publish() as receipt, receipt.staging() as staged:
             writer.option("maxRecordsPerFile", rows_per_file).save(staged.uri)
             csv_files.name_parts(staged.glob("*/part-*"), receipt / "files", request.name)
+            if is_selection:
+                rows.selectExpr("id as patient_id").write.parquet((receipt / _SELECTED).uri)
 
     def release(self, request: Request) -> None:
         """Show a prepared request to the service, unless that has happened already.
@@ -82,6 +92,15 @@ class Inbox:
         requests = (Request(int(match[2]), date.fromisoformat(match[1])) for match in matches)
         return sorted(request for request in requests if self._receipts(request).versions())
 
+    def asked_about(self, snapshot: DataFrame, batch_date: date | None) -> DataFrame:
+        """A batch's snapshot rows, less the patients whom all its requests here left out."""
+        requests = [each for each in self.prepared_requests() if each.batch_date == batch_date]
+        selections = [self._receipts(each).current().path / _SELECTED for each in requests]
+        if not selections or not all(ids.exists() for ids in selections):
+            return snapshot
+        asked = self.path.spark.read.parquet(*(ids.uri for ids in selections))
+        return snapshot.join(asked, "patient_id", "left_semi")
+
     def read(self, request: Request | None = None) -> DataFrame:
         """The rows that the service can see of one request or of all, with the place of each."""
         folders = self.path.glob(request.name if request else f"{BATCH_PREFIX}*")

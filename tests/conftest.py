@@ -67,6 +67,8 @@ def folder(spark, tmp_path):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables in their several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,12 +1,15 @@
 """A whole cycle from the command line."""
 
+from datetime import date
+
 from rollcall.cli import main
 from rollcall.files.paths import SharedPath
 from rollcall.files.versions import VersionedFolder
 from rollcall.sources.exchange import Exchange
 from rollcall.sources.inbox import Request
+from rollcall.sources.targets import FileTarget
 from rollcall.streaming.tables import IncrementalTable
-from tests.support import BATCH, bag, csv_files, response_file, write_outbox, write_tables
+from tests.support import BATCH, bag, csv_files, record, response_file, write_outbox, write_tables
 from tests.worked_example import ANSWERS, BACKFILLED, REGISTRY, REPORT_LINES, RUN_TIME
 
 
@@ -28,6 +31,10 @@ def test_land_request_reconcile_and_retrace(spark, tmp_path, folder, capsys):
     assert csv_files(reports / "SEX DIFF") == [[row.split(",") for row in REPORT_LINES["SEX DIFF"]]]
     assert bag(VersionedFolder(folder / "patient_demographics").read()) == bag(BACKFILLED)
 
+    receipt = run("writeback", *reconcile[1:], "--target", (folder / "registry").uri).out.strip()
+    assert bag(FileTarget(folder / "registry").read()) == bag(BACKFILLED)
+    assert spark.read.parquet(receipt).groupBy().sum("rows_updated").first()[0] == 1
+
     run("watch", *home)
     assert IncrementalTable(folder / "live" / "findings").read().count() == 16
 
@@ -43,3 +50,51 @@ def test_a_named_query_takes_settings_and_can_be_saved(spark, tmp_path):
     assert main([*query, "--settings", str(tmp_path / "settings.toml"), "--save", saved]) == 0
     assert bag(spark.read.parquet(saved)) == bag([(1,), (5,), (6,)])
     assert main([*query, "--strict"]) == 1
+    assert main(["query", "death_backfill_catch_up", *query[2:]]) == 1
+
+
+def test_an_incremental_cycle_retraces_only_who_was_asked_and_keeps_earlier_deaths(tmp_path, folder):
+    def run(*arguments):
+        assert main([*map(str, arguments), "--home", folder.uri]) == 0
+
+    april, addresses = date(2024, 4, 1), REGISTRY["patient_addresses"]
+    moves = [(patient, "MANUAL", "ZZ1 1ZZ", RUN_TIME) for patient in (6, 8)]
+    first = write_tables(tmp_path / "first", **REGISTRY)
+    second = write_tables(tmp_path / "later", **REGISTRY | {"patient_addresses": addresses + moves})
+    run("request", "--registry", first, "--request-number", 1, "--run-date", BATCH)
+    write_outbox(folder / "outbox", response_file(ANSWERS))
+    run("reconcile", "--registry", first)
+
+    run("request", "--registry", second, "--request-number", 2, "--run-date", april, "--incremental")
+    answer = record("8", nhs_no="4000000008", death_date="20240315")
+    write_outbox(folder / "outbox", response_file([answer], april))
+    run("retrace", "--request-number", 3)
+    assert bag(Exchange.at(folder).inbox.read(Request(3, april)).select("id")) == bag([("6",)])
+
+    run("reconcile", "--registry", second)
+    published = VersionedFolder(folder / "patient_demographics").read()
+    backfilled = published.where("modified_user_id = 2518").select("patient_id", "date_of_death")
+    assert bag(backfilled) == bag([(1, date(2022, 1, 1)), (8, date(2024, 3, 15))])
+
+
+def test_a_changed_format_needs_only_a_settings_file(spark, tmp_path, folder, capsys):
+    (tmp_path / "settings.toml").write_text(
+        """
+        layout.request = {id = "patient_id", surname = "last_name"}
+        layout.response.traced_gender = 60
+        layout.headings.Hospital = "Unit, or clinic"
+        """
+    )
+    common = ["--registry", write_tables(tmp_path / "in", **REGISTRY), "--home", folder.uri]
+    common += ["--settings", str(tmp_path / "settings.toml")]
+    assert main(["request", *common, "--request-number", "1", "--run-date", str(BATCH)]) == 0
+    (request,) = csv_files(folder / "inbox" / Request(1, BATCH).name)
+    assert request[:2] == [["id", "surname"], ["1", "Lee"]]
+
+    answers = [record("1", width=60, gender="2") + ",9", record("2", gender="9")]
+    write_outbox(folder / "outbox", response_file(answers))
+    assert main(["reconcile", *common]) == 0
+    reports = SharedPath(spark, capsys.readouterr().out.strip())
+    ((headings, finding),) = csv_files(reports / "SEX DIFF")
+    assert (headings[3], finding[0], finding[-2]) == ("Unit, or clinic", "1", "9")
+    assert spark.read.parquet((reports / "quarantine").uri).first().reason == "short_record"
