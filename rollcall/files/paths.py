@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -10,6 +11,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 64
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -35,13 +38,10 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """The length of the file in bytes."""
-        return self._files.getFileStatus(self._path).getLen()
-
-    def glob(self, pattern: str) -> list[SharedPath]:
-        """The paths below this folder that match the pattern, sorted."""
+    def glob(self, pattern: str, skip_empty: bool = False) -> list[SharedPath]:
+        """The paths below this folder that match the pattern, sorted; if asked, no empty files."""
         matches = self._files.globStatus((self / pattern)._path) or []
+        matches = (match for match in matches if not skip_empty or match.getLen() > 0)
         uris = sorted(match.getPath().toString() for match in matches)
         return [SharedPath(self.spark, uri) for uri in uris]
 
@@ -62,6 +62,18 @@ class SharedPath:
         if target.exists():
             raise FileExistsError(target.uri)
         target.parent.make_folder()
+        self._rename(target)
+
+    def gather(self, files: Mapping[str, SharedPath]) -> None:
+        """Move files into this folder under new, unused names, many at a time.
+
+        On an object store every move is a copy, so one after another they would take very long.
+        """
+        self.make_folder()
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(SharedPath._rename, files.values(), (self / name for name in files)))
+
+    def _rename(self, target: SharedPath) -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 

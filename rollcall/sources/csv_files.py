@@ -76,9 +76,8 @@ def file_split() -> Column:
 
 def name_parts(parts: Iterable[SharedPath], folder: SharedPath, stem: str) -> None:
     """Move the files of a Spark write into a folder as ``stem_0001.csv`` and so on, in order."""
-    folder.make_folder()
-    for number, part in enumerate(sorted(parts, key=_numbers_in), start=1):
-        part.move_to(folder / f"{stem}_{number:04d}.csv")
+    in_order = enumerate(sorted(parts, key=_numbers_in), start=1)
+    folder.gather({f"{stem}_{number:04d}.csv": part for number, part in in_order})
 
 
 def _numbers_in(path: SharedPath) -> list[int]:

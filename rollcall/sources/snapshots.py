@@ -37,7 +37,7 @@ class SnapshotFolder:
         versions = batch_versions(self.path, batch_date)
         with versions.publish() as version, version.staging() as staged:
             writer.text(staged.uri, lineSep=LINE_ENDING)
-            parts = [part for part in staged.glob("part-*") if part.size() > 0]
+            parts = staged.glob("part-*", skip_empty=True)
             if not parts:
                 parts = [staged / "headings"]
                 parts[0].create(self._headings)

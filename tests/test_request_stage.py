@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from rollcall.files.paths import SharedPath
 from rollcall.files.versions import VersionedFolder
 from rollcall.functions.csv_text import parse_record
 from rollcall.layouts import REQUEST_FIELDS
@@ -144,3 +145,17 @@ def test_service_files_are_framed_and_give_their_fields_back(spark, tmp_path, fo
     expected = [(f"0{at}", name, None) for at, name in enumerate(on_one_line)]
     found = records.where("r.misfit is null").select("r.id", "r.forename", "r.birth_date")
     assert bag(found) == bag([*expected, ("9", None, "1980-03-04")])
+
+
+def test_many_small_files_keep_their_order_and_appear_all_at_once_or_not_at_all(spark, folder):
+    inbox, request = Inbox(folder), Request(1, BATCH)
+    rows = spark.range(1, 301).selectExpr(
+        "id as ordinal", *(f"string(id) as {field}" for field in REQUEST_FIELDS)
+    )
+    with stop_at(SharedPath, "_rename", call=70):
+        inbox.deliver(request, rows, rows_per_file=2)
+    assert not (folder / request.name).exists() and inbox.prepared_requests() == []
+
+    inbox.deliver(request, rows, rows_per_file=2)
+    ids = [[int(row[0]) for row in file[1:]] for file in csv_files(folder / request.name)]
+    assert ids == [[n, n + 1] for n in range(1, 301, 2)]
