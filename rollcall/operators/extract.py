@@ -5,12 +5,16 @@ patient with millions of feed rows or copies therefore reaches the joins as a ha
 the joins all share one partitioning by patient.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.files.scratch import checkpoint
 from rollcall.functions.text import without
 from rollcall.layouts import SNAPSHOT_COLUMNS, SNAPSHOT_VALUES
-from rollcall.operators.joins import broadcast_if_small
+from rollcall.operators.joins import broadcast_if_small, lookup
 from rollcall.operators.ordering import (
     before_sort,
     first_per_key,
@@ -21,6 +25,9 @@ from rollcall.operators.ordering import (
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.tables import Registry
 
+# About the most extract rows of one patient that are made together.
+ROWS_PER_SALT = 2_000
+
 
 def is_manual(settings: Settings = DEFAULTS) -> Column:
     """Whether a registry row was typed in by staff. Never null."""
@@ -107,10 +114,37 @@ def newest_issue() -> Column:
 
 
 def attach(patients: DataFrame, *facts: DataFrame) -> DataFrame:
-    """Every combination of each patient's facts, with nulls for a kind that they lack."""
+    """Every combination of each patient's facts, with nulls for a kind that they lack.
+
+    Facts are counted first. A patient with very many combinations is given several *salts*: their
+    most numerous kind of fact is dealt out over these, and the rest of their rows go to each.
+    """
+    heavy = checkpoint(_heavy_patients(facts))
+    n_heavy = heavy.count()
+    if not n_heavy:
+        return reduce(lambda rows, fact: rows.join(fact, "patient_id", "left"), facts, patients)
+    heavy = broadcast_if_small(heavy, n_heavy)
+    n_tasks = int(patients.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["patient_id", "salt"]
+
+    def dealt(kind: int, fact: DataFrame) -> DataFrame:
+        own_salt = F.pmod(F.xxhash64(*fact.columns), "n_salts")
+        marked = lookup(fact, heavy.where(F.col("largest") == kind), ["patient_id"], "left")
+        return marked.select(*fact.columns, own_salt.alias("salt"))
+
+    facts = [dealt(kind, fact) for kind, fact in enumerate(facts)]
+    used = reduce(DataFrame.union, (fact.select(keys) for fact in facts)).dropna().distinct()
+    salts = broadcast_if_small(checkpoint(used))
+
+    def salted(rows: DataFrame) -> DataFrame:
+        copies = lookup(rows.where("salt is null").drop("salt"), salts, ["patient_id"], "left")
+        every = rows.where("salt is not null").unionByName(copies.fillna(0, ["salt"]))
+        return every.repartition(n_tasks, *keys)
+
+    combined = salted(patients.withColumn("salt", F.lit(None).cast("bigint")))
     for fact in facts:
-        patients = patients.join(fact, "patient_id", "left")
-    return patients
+        combined = combined.join(salted(fact), keys, "left")
+    return combined.drop("salt")
 
 
 def patient_details(
@@ -126,12 +160,12 @@ def patient_details(
     The facts are distinct, so their combinations are too and need no further pass.
     """
     issued = hospital_numbers(numbers, care_groups, settings)
+    hospitals = first_per_key(issued, ["patient_id"], hospital_recency())
     combined = attach(
-        ids,
+        ids.join(hospitals, "patient_id", "left"),
         *national_numbers(numbers, settings).values(),
         manual_demographics(demographics, settings),
         latest_postcodes(addresses, settings),
-        first_per_key(issued, ["patient_id"], hospital_recency()),
     )
     return combined.select(*SNAPSHOT_COLUMNS)
 
@@ -176,5 +210,37 @@ def snapshot_text(rows: DataFrame) -> DataFrame:
 
 
 def current_rows(registry: Registry, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each cohort patient's last extract row, as text: what a snapshot saved now would compare."""
-    return last_per_key(snapshot_text(extract(registry, settings)), ["patient_id"], SNAPSHOT_VALUES)
+    """Each cohort patient's last extract row, as text: what a snapshot saved now would compare.
+
+    The last of all combinations is made of the last of each kind, so no other is ever formed.
+    """
+    issued = hospital_numbers(registry.patient_numbers, registry.care_groups, settings)
+    hospitals = first_per_key(issued, ["patient_id"], hospital_recency())
+    rows = cohort(registry.group_patients, registry.patients, settings)
+    for fact in (
+        *national_numbers(registry.patient_numbers, settings).values(),
+        manual_demographics(registry.patient_demographics, settings),
+        latest_postcodes(registry.patient_addresses, settings),
+    ):
+        values = fact.drop("patient_id").columns
+        text = strip_commas(fact.withColumns({name: F.col(name).cast("string") for name in values}))
+        rows = rows.join(last_per_key(text, ["patient_id"], values), "patient_id", "left")
+    return snapshot_text(rows.join(strip_commas(hospitals), "patient_id", "left"))
+
+
+def _heavy_patients(facts: Sequence[DataFrame]) -> DataFrame:
+    """The patients who need more than one salt: their ``n_salts``, and ``largest`` kind of fact."""
+    kinds = (fact.selectExpr("patient_id", f"{kind} as kind") for kind, fact in enumerate(facts))
+    counts = [f"n_{kind}" for kind in range(len(facts))]
+    counted = (
+        reduce(DataFrame.union, kinds)
+        .where("patient_id is not null")
+        .groupBy("patient_id")
+        .agg(*(F.expr(f"greatest(count_if(kind = {k}), 1) as {n}") for k, n in enumerate(counts)))
+    )
+    listed, combinations = f"array({', '.join(counts)})", f"1D * {' * '.join(counts)}"
+    return counted.where(f"{combinations} > {ROWS_PER_SALT}").selectExpr(
+        "patient_id",
+        f"ceil(least({combinations} / {ROWS_PER_SALT}, array_max({listed}))) as n_salts",
+        f"array_position({listed}, array_max({listed})) - 1 as largest",
+    )

@@ -1,13 +1,15 @@
 """The properties of the plans that matter on a cluster, checked on small inputs."""
 
 import re
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from rollcall.files.scratch import stage
 from rollcall.operators import joins, responses
-from rollcall.operators.extract import extract
+from rollcall.operators.extract import current_rows, extract
 from rollcall.operators.findings import list_findings
 from rollcall.operators.matching import last_rows, match_responses
 from rollcall.operators.ordering import sorted_runs
@@ -15,6 +17,7 @@ from rollcall.queries.common import all_matched, latest_matched
 from rollcall.sources.archive import Archive
 from rollcall.tables import Registry
 from tests.support import ARRIVED, bag, final_plan, frame, record, response_name, snapshot_row
+from tests.worked_example import REGISTRY
 
 
 def one_large_file(spark, size, partitions):
@@ -97,3 +100,25 @@ def test_a_side_over_the_limit_is_shuffled_with_the_same_result(spark, awkward_d
     assert "Broadcast" in final_plan(small)
     assert "Broadcast" not in final_plan(large)
     assert bag(small) == bag(large)
+
+
+def test_one_patient_with_very_many_numbers_is_split_over_tasks(spark):
+    usual = Registry.load(lambda name: frame(spark, name, REGISTRY[name]))
+    many = spark.range(200_002).selectExpr(
+        "2L", "'n' || id", "'MANUAL'", "if(id < 200000, 122L, 120L)", "null"
+    )
+    others = usual.patient_numbers.where("patient_id <> 2 or number_group_id not in (120, 122)")
+    heavy = replace(usual, patient_numbers=others.union(many))
+    rows = extract(heavy)
+    assert largest_share(rows) < 0.25
+
+    expected = []
+    for row in extract(replace(usual, patient_numbers=others)).collect():
+        if row.patient_id != 2:
+            expected.append(row)
+            continue
+        for nhs_no in ("n200000", "n200001"):
+            expected += [(2, nhs_no, row.chi_no, f"n{n}", *row[4:]) for n in range(200_000)]
+    assert Counter(zip(*rows.toArrow().to_pydict().values())) == Counter(expected)
+    current = current_rows(heavy).where("patient_id = '2'").select("nhs_no", "hsc_no")
+    assert current.collect() == [("n200001", "n99999")]
