@@ -139,6 +139,8 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
         raise RollcallError(f"{options.name} publishes what it makes; say where with --output")
     if "settings" in accepted:
         given["settings"] = _settings(options)
+    if "settings_file" in accepted:
+        given["settings_file"] = options.settings
     result = function(spark, options.data, **given)
     if options.save:
         result.write.parquet(options.save)

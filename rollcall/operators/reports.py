@@ -1,11 +1,14 @@
 """The seven report tables: their rows, their order and the room that their columns need."""
 
 from collections.abc import Sequence
+from datetime import date
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.dates import date_literal
 from rollcall.layouts import (
     DATE_FIELDS,
     FINDING_REPORT_COLUMNS,
@@ -25,7 +28,7 @@ from rollcall.operators.findings import (
     rules_for,
     standard_rules,
 )
-from rollcall.operators.ordering import before_sort, sorted_runs
+from rollcall.operators.ordering import before_sort, mark_runs, sorted_runs
 
 # A column with no text at all is this wide, and every column gets this much padding.
 EMPTY_WIDTH = 5
@@ -54,10 +57,17 @@ def sorted_records(records: DataFrame) -> DataFrame:
     return _sorted(records, *RESPONSE_ORDER)
 
 
-def sorted_findings(matched: DataFrame) -> DataFrame:
-    """The rows of all six finding reports, as ``sorted_runs`` by batch, report and report order."""
+def sorted_findings(records: DataFrame) -> DataFrame:
+    """The rows of all six finding reports, out of matched ``sorted_records``, ready to be numbered.
+
+    Findings come out in the order of their records, so they need no shuffle. A report is two
+    passes over the partitions: one for the completed dates, and one for the discrepancies.
+    """
     kept = dict.fromkeys(["report", *FINDING_COLUMNS, *FINDING_REPORT_COLUMNS])
-    return _sorted(report_rows(matched).select(*kept), "report", *finding_order())
+    findings = report_rows(records).select(*kept)
+    grouped = findings.sortWithinPartitions("batch_date", "report", *finding_order())
+    run = F.struct(is_discrepancy().alias("pass"), F.spark_partition_id().alias("partition"))
+    return mark_runs(grouped, run)
 
 
 def sorted_report(matched: DataFrame, report: Report) -> DataFrame:
@@ -73,7 +83,15 @@ def report_tables(
     matched: DataFrame, findings: DataFrame, layout: Layout = USUAL
 ) -> list[tuple[Report, DataFrame]]:
     """The seven reports with their rows, out of ``sorted_records`` and ``sorted_findings``."""
-    listed = [(each, findings.where(F.col("report") == each.title)) for each in FINDING_REPORTS]
+    is_divided = findings.rdd.getNumPartitions() > 1
+
+    def in_order(report: Report) -> DataFrame:
+        rows = findings.where(F.col("report") == report.title)
+        if is_divided and report.category in DATE_FIELDS:
+            return rows.where(~is_discrepancy()).union(rows.where(is_discrepancy()))
+        return rows
+
+    listed = [(each, in_order(each)) for each in FINDING_REPORTS]
     return [(layout.report(each), rows) for each, rows in [(TRACED_DATA, matched), *listed]]
 
 
@@ -84,21 +102,57 @@ def column_widths(matched: DataFrame) -> DataFrame:
     columns = sorted({column for report in REPORTS for column in report.columns})
     longest = rows.groupBy("report").agg(*(F.expr(f"max(length({c})) as {c}") for c in columns))
     lengths = longest.unpivot("report", columns, "column", "length")
-    layout = pa.Table.from_pylist(
-        [
-            {"report": report.title, "position": at, "column": column, "heading": heading or None}
-            for report in REPORTS
-            for at, (column, heading) in enumerate(report.headings.items(), start=1)
-        ]
-    )
     needed = F.coalesce(F.greatest(F.length("heading"), "length"), F.lit(EMPTY_WIDTH))
     return (
-        matched.sparkSession.createDataFrame(layout)
+        written_columns(matched.sparkSession, REPORTS)
         .join(lengths, ["report", "column"], "left")
         .select("report", "position", "heading", (needed + PADDING).cast("bigint").alias("width"))
     )
 
 
+def written_columns(spark: SparkSession, reports: Sequence[Report]) -> DataFrame:
+    """``report, position, column, heading`` for every column of the tables, spacers included."""
+    columns = [
+        {"report": report.title, "position": at, "column": column, "heading": heading or None}
+        for report in reports
+        for at, (column, heading) in enumerate(report.headings.items(), start=1)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(columns))
+
+
+def row_counts(written: Sequence[tuple[Report, DataFrame]], batches: Sequence[date]) -> DataFrame:
+    """The ``row_count`` of every table in every batch, 0 for one that has only its headings."""
+    listed = (rows.select("batch_date", F.lit(each.title), F.lit(1)) for each, rows in written)
+    reports = written_columns(written[0][1].sparkSession, [each for each, _ in written])
+    zeros = reports.select(_each_batch(batches), "report", F.lit(0).alias("n"))
+    counted = reduce(DataFrame.union, listed, zeros).groupBy("batch_date", "report")
+    return counted.agg(F.sum("n").alias("row_count"))
+
+
+def column_totals(written: Sequence[tuple[Report, DataFrame]], batches: Sequence[date]) -> DataFrame:
+    """For every column of every table in every batch: its rows, values and distinct values."""
+    cells = (
+        rows.withColumn("report", F.lit(each.title)).unpivot(
+            ["batch_date", "report"], list(each.headings), "column", "value"
+        )
+        for each, rows in written
+    )
+    keys = ["batch_date", "report", "column"]
+    values = reduce(DataFrame.union, cells).groupBy(*keys, "value").count()
+    totals = values.groupBy(*keys).agg(
+        F.expr("sum(count) as row_count"),
+        F.expr("sum(if(value is null, 0, count)) as value_count"),
+        F.expr("count(value) as distinct_count"),
+    )
+    columns = written_columns(totals.sparkSession, [each for each, _ in written])
+    every = columns.select(_each_batch(batches), "*").join(totals, keys, "left")
+    return every.drop("column").fillna(0)
+
+
+def _each_batch(batches: Sequence[date]) -> Column:
+    return F.explode(F.array(*map(date_literal, batches)).cast("array<date>")).alias("batch_date")
+
+
 def _sorted(rows: DataFrame, *order: Column | str) -> DataFrame:
     return sorted_runs(before_sort(rows, RESPONSE_ORDER), ["batch_date", *order])
 

@@ -1,5 +1,6 @@
 """From the text lines of response files to parsed records with repaired dates."""
 
+from datetime import datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,6 @@ from rollcall.functions.dates import filled_part, repair_date, time_literal, val
 from rollcall.functions.text import digits_of
 from rollcall.layouts import DATE_FIELDS, RESPONSE_ORDER, RESPONSE_POSITIONS, USUAL, Layout
 from rollcall.operators.joins import broadcast_if_small, lookup
-from rollcall.operators.ordering import number_rows
 
 # Fewer lines than this are not worth a task of their own.
 _LINES_PER_TASK = 8_000
@@ -81,8 +81,11 @@ def is_full() -> Column:
 
 
 def numbered_records(lines: DataFrame, layout: Layout = USUAL) -> DataFrame:
-    """The full records with ``record_no``, their place among all the records of their file."""
-    numbered = number_rows(unframe(frame_lines(lines)), ["line_no"], "record_no", per=["file_name"])
+    """The full records with ``record_no``, their place among all the records of their file.
+
+    ``line_no`` must count the non-empty lines from 1, as ``read_lines`` does with ``skip_empty``.
+    """
+    numbered = unframe(frame_lines(lines)).withColumn("record_no", F.col("line_no") - 1)
     full = parse_fields(numbered, layout).where(is_full())
     return full.select("file_name", "record_no", "batch_date", *RESPONSE_POSITIONS)
 

@@ -24,10 +24,9 @@ from rollcall.operators.matching import last_rows
 from rollcall.operators.ordering import number_runs
 from rollcall.operators.responses import is_full, raw_dates
 from rollcall.queries.common import all_matched, all_records, latest_matched, output_folder
-from rollcall.session import run_together
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.archive import Archive
-from rollcall.sources.reports import read_report_by_batch, write_report_by_batch
+from rollcall.sources.reports import write_all_reports
 
 
 def latest_batch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,8 +199,8 @@ def finding_layout(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def report_order(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The row at which each finding stands in its batch's report."""
-    in_order = reports.sorted_findings(all_matched(spark, data_dir, settings))
-    numbered = number_runs(in_order, "row_no", per=["batch_date", "report"])
+    records = reports.sorted_records(all_matched(spark, data_dir, settings))
+    numbered = number_runs(reports.sorted_findings(records), "row_no", per=["batch_date", "report"])
     return numbered.select("batch_date", "report", "row_no", *RESPONSE_ORDER, "kind")
 
 
@@ -210,16 +209,8 @@ def report_write(
 ) -> DataFrame:
     """Write all seven reports for every batch, and return how many rows each file set holds."""
     folder, batches = output_folder(spark, output), Archive(spark, data_dir).saved_batches()
-    matched = reports.sorted_records(all_matched(spark, data_dir, settings))
-    tables = reports.report_tables(matched, reports.sorted_findings(matched), settings.layout)
-    writes = [partial(write_report_by_batch, rows, each, folder, batches) for each, rows in tables]
-    run_together(spark, writes)
-    stored = (
-        read_report_by_batch(each, folder, batches).select(F.lit(each.title), "batch_date")
-        for each in REPORTS
-    )
-    rows = reduce(DataFrame.union, stored).toDF("report", "batch_date")
-    return rows.groupBy("batch_date", "report").agg(F.count("*").alias("row_count"))
+    matched = all_matched(spark, data_dir, settings)
+    return reports.row_counts(write_all_reports(matched, folder, batches, settings.layout), batches)
 
 
 def column_width_profile(

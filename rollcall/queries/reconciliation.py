@@ -99,7 +99,7 @@ def response_read(
     """Restore the archived outbox as text files, and read their full records into columns."""
     with VersionedFolder(output_folder(spark, output) / "outbox").publish() as outbox:
         write_lines(Archive(spark, data_dir).response_lines(), outbox)
-    return responses.numbered_records(read_lines(outbox), settings.layout)
+    return responses.numbered_records(read_lines(outbox, skip_empty=True), settings.layout)
 
 
 def response_quarantine(

@@ -1,15 +1,18 @@
 """The seven report tables, each written as CSV for every archived batch and returned numbered."""
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall import layouts
-from rollcall.operators.ordering import number_runs
-from rollcall.operators.reports import column_widths, sorted_report
+from rollcall.operators.ordering import number_runs, sorted_runs
+from rollcall.operators.reports import column_totals, column_widths, sorted_report
+from rollcall.operators.requests import request_fields
 from rollcall.queries.common import all_matched, output_folder
 from rollcall.session import run_together
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.archive import Archive
-from rollcall.sources.reports import write_report_by_batch
+from rollcall.sources.reports import read_report_by_batch, write_all_reports, write_report_by_batch
 
 
 def traced_data_report(
@@ -68,6 +71,32 @@ def report_column_widths(
     return column_widths(all_matched(spark, data_dir, settings))
 
 
+def configured_layout_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings_file: str | None = None
+) -> DataFrame:
+    """Write every batch's request and reports in a settings file's layout, and total each column.
+
+    Without a file it uses ``moved_layout.toml``, the example beside this module.
+    """
+    settings = Settings.from_toml(settings_file or files(__package__) / "moved_layout.toml")
+    folder, archive, layout = output_folder(spark, output), Archive(spark, data_dir), settings.layout
+    batches = archive.saved_batches()
+    request = layouts.Report("REQUEST", None, {name: name for name in layout.request})
+
+    def write_request() -> DataFrame:
+        rows = request_fields(archive.snapshots(), "batch_date", "line_no", layout=layout)
+        in_order = sorted_runs(rows, ["batch_date", "line_no"])
+        write_report_by_batch(in_order, request, folder, batches, settings.rows_per_request_file)
+        return read_report_by_batch(request, folder, batches)
+
+    def write_reports() -> list[tuple[layouts.Report, DataFrame]]:
+        return write_all_reports(all_matched(spark, data_dir, settings), folder, batches, layout)
+
+    requested, reported = run_together(spark, [write_request, write_reports])
+    totals = column_totals([(request, requested), *reported], batches)
+    return totals.withColumnRenamed("report", "output_name")
+
+
 def _publish(
     spark: SparkSession,
     data_dir: str,

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from rollcall.files.paths import SharedPath
 from rollcall.files.versions import VersionedFolder, batch_versions, publish_batches
 from rollcall.functions.batches import batch_of_file
-from rollcall.layouts import Report
+from rollcall.layouts import USUAL, Layout, Report
 from rollcall.operators.ordering import hold_order
-from rollcall.sources.csv_files import csv_writer, read_csv, write_headings
+from rollcall.operators.reports import report_tables, sorted_findings, sorted_records
+from rollcall.session import run_together
+from rollcall.sources.csv_files import ROWS_PER_FILE, csv_writer, read_csv, write_headings
 
 # Worklist columns in written order, with their headings.
 WORKLIST_HEADINGS = {
@@ -25,20 +27,38 @@ WORKLIST_HEADINGS = {
 
 
 def write_report_by_batch(
-    rows: DataFrame, report: Report, folder: SharedPath, batches: Sequence[date]
+    rows: DataFrame,
+    report: Report,
+    folder: SharedPath,
+    batches: Sequence[date],
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Publish a report's ``sorted_runs`` as CSV for each batch; an empty one keeps its headings."""
-    in_order = hold_order(rows, ["batch_date"])
+    writer = csv_writer(hold_order(rows, ["batch_date"]), report.headings, ["batch_date"])
     write_empty = partial(write_headings, headings=report.headings)
     with publish_batches(folder / report.title, batches, write_empty) as staged:
-        csv_writer(in_order, report.headings, ["batch_date"]).save(staged.uri)
+        writer.option("maxRecordsPerFile", rows_per_file).save(staged.uri)
 
 
 def read_report_by_batch(report: Report, folder: SharedPath, batches: Sequence[date]) -> DataFrame:
-    """The published rows of a report for each of the batches, without its spacers."""
+    """The published rows of a report for each of the batches, spacers included."""
     current = [batch_versions(folder / report.title, batch).current().path for batch in batches]
     rows = read_csv(folder.spark, current, report.headings)
-    return rows.select(batch_of_file().alias("batch_date"), *report.columns)
+    return rows.select(batch_of_file().alias("batch_date"), *report.headings)
+
+
+def write_all_reports(
+    matched: DataFrame, folder: SharedPath, batches: Sequence[date], layout: Layout = USUAL
+) -> list[tuple[Report, DataFrame]]:
+    """Publish the seven reports of each batch, and return each with its rows as read back."""
+
+    def publish(report: Report, rows: DataFrame) -> tuple[Report, DataFrame]:
+        write_report_by_batch(rows, report, folder, batches)
+        return report, read_report_by_batch(report, folder, batches)
+
+    records = sorted_records(matched)
+    tables = report_tables(records, sorted_findings(records), layout)
+    return run_together(folder.spark, [partial(publish, *table) for table in tables])
 
 
 def write_table_by_batch(rows: DataFrame, folder: SharedPath, batches: Sequence[date]) -> DataFrame:

@@ -22,10 +22,11 @@ def write_lines(lines: DataFrame, folder: SharedPath) -> None:
     writer.text(folder.uri, lineSep="\r\n")
 
 
-def read_lines(folder: SharedPath, name_contains: str = "") -> DataFrame:
+def read_lines(folder: SharedPath, name_contains: str = "", skip_empty: bool = False) -> DataFrame:
     """Read a folder of plain text files, or one that ``write_lines`` made, as numbered lines.
 
-    Only files whose name holds ``name_contains`` are opened.
+    Only files whose name holds ``name_contains`` are opened. With ``skip_empty``, empty lines are
+    neither returned nor counted.
     """
     reader = folder.spark.read.options(**TEXT_OPTIONS)
     if folder.glob(f"{_PARTS_OF}=*"):
@@ -33,7 +34,8 @@ def read_lines(folder: SharedPath, name_contains: str = "") -> DataFrame:
         scan = pieces.where(F.url_decode(_PARTS_OF).contains(name_contains))
     else:
         scan = reader.text(folder.uri, pathGlobFilter=f"*{name_contains}*")
-    return number_lines(describe_lines(scan))
+    lines = describe_lines(scan)
+    return number_lines(lines.where("line <> ''") if skip_empty else lines)
 
 
 def describe_lines(scan: DataFrame) -> DataFrame:
