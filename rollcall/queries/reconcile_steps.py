@@ -1,7 +1,5 @@
 """Single steps and single rules of the second stage, for finding out how a finding came about."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
