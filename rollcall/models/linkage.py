@@ -1,11 +1,13 @@
 """Resolving registrations and traced records into persons.
 
-Records are reduced to *profiles* of cleaned details. Profiles that share any of several keys are
-compared, a match model is fitted to those comparisons without labels, and confident links are
-closed into persons. The patient id on a traced record is never used, so it can check the result.
+Records are reduced to *profiles* of cleaned details. A profile has a *variant* for each further
+number, name or postcode that is known of it. Variants that share any of several keys are compared,
+a match model is fitted to those comparisons without labels, and confident links are closed into
+persons. The patient id on a traced record is never used, so it can check the result.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +22,14 @@ from rollcall.operators.extract import is_manual
 from rollcall.operators.graphs import connected_components
 from rollcall.operators.joins import lookup
 from rollcall.operators.matching import is_traced
-from rollcall.operators.ordering import last_per_key, number_rows
+from rollcall.operators.ordering import first_per_key, last_per_key, number_rows
 from rollcall.settings import DEFAULTS, Settings
 
 MIN_CONFIDENCE = 0.9
+# All members of a block are compared if it has at most this many. A larger one is divided further.
+MAX_BLOCK = 100
+# One person has at most about this many variants. A registration with more is a catch-all.
+PLAUSIBLE_VARIANTS = 30
 
 _NAMES = (*NAME_FIELDS, "alias_first_name", "alias_last_name")
 _DETAILS = ("nhs_no", *_NAMES, "birth_date", "gender", "postcode")
@@ -88,23 +94,40 @@ class Linkage:
 def registration_records(
     numbers: DataFrame, demographics: DataFrame, addresses: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """One record per registered patient, of their newest details; manual ones are preferred."""
+    """Each registered patient's newest details, manual ones preferred, and their other variants.
 
-    def best(rows: DataFrame, dated: str, *values: str) -> DataFrame:
+    Every further national number, name or postcode gives one variant, in which it alone replaces
+    the newest. So variants add up, and do not multiply, however many values a catch-all has
+    gathered.
+    """
+
+    def known(rows: DataFrame, preference: list[str], values: list[str]) -> DataFrame:
         ranked = rows.where("patient_id is not null").withColumn("manual", is_manual(settings))
-        chosen = last_per_key(ranked, ["patient_id"], ["manual", dated, *values])
-        return chosen.select("patient_id", *values)
-
-    nhs_numbers = numbers.where(F.col("number_group_id") == settings.nhs_group)
-    number = best(nhs_numbers.where(can_identify(digits_of("number"))), "created_date", "number")
-    person = best(demographics, "modified_date", *NAME_FIELDS, "date_of_birth", "gender")
-    address = best(addresses.where("postcode <> ''"), "modified_date", "postcode")
-    records = person.join(number, "patient_id", "full").join(address, "patient_id", "full")
+        return ranked.groupBy("patient_id", *values).agg(F.max(F.struct(*preference)).alias("rank"))
+
+    national = F.col("number_group_id").isin(*settings.national_groups.values())
+    usable = numbers.where(national & can_identify(digits_of("number"))).withColumns(
+        {"nhs_no": digits_of("number"), "is_nhs": F.col("number_group_id") == settings.nhs_group}
+    )
+    dated, person = ["manual", "modified_date"], [*NAME_FIELDS, "date_of_birth", "gender"]
+    kinds = [
+        (stage(known(usable, ["is_nhs", "manual", "created_date"], ["nhs_no"])), ["nhs_no"]),
+        (stage(known(demographics, dated, person)), person),
+        (stage(known(addresses.where("postcode <> ''"), dated, ["postcode"])), ["postcode"]),
+    ]
+    best = (last_per_key(rows, ["patient_id"], ["rank", *values]) for rows, values in kinds)
+    newest = stage(reduce(lambda a, b: a.join(b, "patient_id", "full"), best).drop("rank"))
+    records = newest.withColumn("is_newest", F.lit(True))
+    for rows, values in kinds:
+        others = rows.drop("rank").subtract(newest.select("patient_id", *values))
+        variants = lookup(others, newest.drop(*values), ["patient_id"])
+        records = records.unionByName(variants.withColumn("is_newest", F.lit(False)))
     described = records.selectExpr(
         "'registration' as record_type",
         "string(patient_id) as record_id",
         "string(patient_id) as patient_id",
-        "number as nhs_no",
+        "is_newest",
+        "nhs_no",
         *NAME_FIELDS,
         "string(null) as alias_first_name",
         "string(null) as alias_last_name",
@@ -121,6 +144,7 @@ def traced_records(matched: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         "'trace' as record_type",
         "concat(file_name, ':', line_no) as record_id",
         "patient_id",
+        "true as is_newest",
         *(f"traced_{detail} as {detail}" for detail in _DETAILS),
     )
     # Without a usable number, equal details may just be equally blank, so the record stands alone.
@@ -129,22 +153,32 @@ def traced_records(matched: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 
 def link_records(records: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> Linkage:
-    """Group ``registration_records`` and ``traced_records`` into persons."""
+    """Group ``registration_records`` and ``traced_records`` into persons.
+
+    A catch-all's further variants are mostly other people's. A link through one is only as
+    confident as the variant is likely to be its own, or it would chain all those people together.
+    """
     records = stage(records)
-    distinct = records.select("profile", *_DETAILS).distinct()
-    profiles = stage(number_rows(distinct, ["profile"], "profile_id"))
-    compared = stage(_compare(_candidate_pairs(profiles), profiles))
-    model = _START.fit(Patterns.count(compared, list(_CLOSE)))
-    scored = compared.where("shares_key").withColumn("confidence", model.match_probability())
-    links = scored.where(F.col("confidence") >= min_confidence).select("a", "b", "confidence")
+    distinct = records.groupBy("profile", *_DETAILS).agg(F.max("is_newest").alias("is_newest"))
+    counted = distinct.groupBy("profile").agg(F.count("*").alias("n_variants"))
+    profiles = stage(number_rows(counted, ["profile"], "profile_id"))
+    variants = lookup(distinct, profiles, ["profile"]).selectExpr(
+        "profile_id",
+        "is_newest",
+        f"if(is_newest, 1, least(1, {PLAUSIBLE_VARIANTS} / n_variants)) as trust",
+        *_DETAILS,
+    )
+    compared = stage(_compare(_candidate_pairs(stage(variants), profiles.count())))
+    model = _START.fit(Patterns.count(compared.where("trust = 1"), list(_CLOSE)))
+    confidence = F.max(model.match_probability() * F.col("trust")).alias("confidence")
+    scored = compared.where("shares_key").groupBy("a", "b").agg(confidence)
+    links = stage(scored.where(F.col("confidence") >= min_confidence))
 
     ends = links.selectExpr("stack(2, a, b, b, a) as (node, linked_to)", "confidence")
     strongest = last_per_key(ends, ["node"], ["confidence", "linked_to"])
     linked = connected_components(links).join(strongest, "node")
-    resolved = profiles.select("profile", "profile_id").join(
-        linked, F.expr("profile_id = node"), "left"
-    )
-    persons = lookup(records, resolved, ["profile"]).selectExpr(
+    resolved = profiles.join(linked, F.expr("profile_id = node"), "left")
+    persons = lookup(records.where("is_newest"), resolved, ["profile"]).selectExpr(
         "record_type",
         "record_id",
         "patient_id",
@@ -172,8 +206,11 @@ def _cleaned(records: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Pair each profile with the first of every block that it is in, so pairs grow linearly.
+def _candidate_pairs(variants: DataFrame, n_profiles: int) -> DataFrame:
+    """Pair the variants ``x, y`` of all profiles that share a block.
+
+    A crowded block is divided again by each detail in turn, so two of its members still meet if
+    they agree on any detail that few of the others share. They all meet its first member too.
 
     One more block per profile is drawn by lot. Its pairs are strangers, without whom the model
     could not learn how often details agree by chance; they never become links.
@@ -183,22 +220,39 @@ def _candidate_pairs(profiles: DataFrame) -> DataFrame:
         f"xxhash64({number}, {', '.join(key)}), null), true"
         for number, key in enumerate(_BLOCKING_KEYS)
     )
-    by_lot = f"pmod(xxhash64(profile_id), {profiles.count() // 2 + 1}), false"
+    by_lot = f"if(is_newest, pmod(xxhash64(profile_id), {n_profiles // 2 + 1}), null), false"
     blocks = f"stack({len(_BLOCKING_KEYS) + 1}, {', '.join([*keyed, by_lot])}) as (block, keyed)"
-    members = profiles.selectExpr("profile_id as b", blocks).where("block is not null")
-    firsts = members.groupBy("block").agg(F.min("b").alias("a"), F.count("*").alias("size"))
-    pairs = lookup(members, firsts.where("size > 1"), ["block"]).where("a < b")
-    return pairs.groupBy("a", "b").agg(F.bool_or("keyed").alias("shares_key"))
+    entries = variants.selectExpr("profile_id", "struct(*) as x", blocks, "-1 as divided_by")
+    details = ", ".join(f"x.{detail}" for detail in _CLOSE)
+    pairs = []
+    while True:
+        order = [F.desc("x.is_newest"), "x"]
+        members = first_per_key(entries.where("block is not null"), ["block", "profile_id"], order)
+        sizes = members.groupBy("block").agg(
+            F.count("*").alias("n"), F.min("profile_id").alias("first")
+        )
+        members = stage(lookup(members, sizes.where("n > 1"), ["block"]))
+        met = members.where(f"n <= {MAX_BLOCK} or profile_id = first").select("block", "x")
+        pairs.append(lookup(members.selectExpr("block", "keyed", "x as y"), met, ["block"]))
+        crowded = members.where(f"n > {MAX_BLOCK}")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, pairs).where("x.profile_id < y.profile_id")
+        entries = (
+            crowded.selectExpr("*", f"posexplode(array({details})) as (detail, value)")
+            .where("detail > divided_by and value is not null")
+            .withColumn("block", F.xxhash64("block", "detail", "value"))
+            .selectExpr("profile_id", "x", "block", "keyed", "detail as divided_by")
+        )
 
 
-def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Rate each detail of each pair: 0 different, 1 close, 2 equal, null if either lacks it."""
-    details = profiles.select("profile_id", F.struct(*_DETAILS))
-    with_x = lookup(pairs, details.toDF("a", "x"), ["a"])
-    with_both = lookup(with_x, details.toDF("b", "y"), ["b"])
+def _compare(pairs: DataFrame) -> DataFrame:
+    """Rate each detail of profiles ``a, b`` at its best: 0 different, 1 close, 2 equal, or null."""
     levels = (
-        f"case when x.{detail} = y.{detail} then 2 "
-        f"when x.{detail} <> y.{detail} then if({is_close}, 1, 0) end as {detail}"
+        F.expr(
+            f"max(case when x.{detail} = y.{detail} then 2 "
+            f"when x.{detail} <> y.{detail} then if({is_close}, 1, 0) end) as {detail}"
+        )
         for detail, is_close in _CLOSE.items()
     )
-    return with_both.selectExpr("a", "b", "shares_key", *levels)
+    keys = map(F.expr, ["x.profile_id as a", "y.profile_id as b", "x.trust * y.trust as trust"])
+    return pairs.groupBy(*keys).agg(F.bool_or("keyed").alias("shares_key"), *levels)

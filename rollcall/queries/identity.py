@@ -67,7 +67,7 @@ def probabilistic_patient_linkage(
     """Resolve registrations and traced records into persons, storing each link's confidence."""
     names = ("patient_numbers", "patient_demographics", "patient_addresses")
     registered = linkage.registration_records(*read_tables(spark, data_dir, *names), settings)
-    traced = linkage.traced_records(all_matched(spark, data_dir, settings))
+    traced = linkage.traced_records(all_matched(spark, data_dir, settings), settings)
     result = linkage.link_records(registered.unionByName(traced))
     VersionedFolder(output_folder(spark, output) / "links").write(result.links)
     return result.persons
