@@ -1,9 +1,9 @@
 """Rendering conversations as training text that provably parses back into the same turns.
 
 The grammar is ``(opening role separator text closing)*``; an opening or closing may appear nowhere
-else. Each turn is rendered, parsed and compared with its source. While the two differ it is rendered
-again with heavier escaping, so harmless text stays as it was written and no text can forge a turn.
-Everything here is a built-in column expression.
+else. Each turn is rendered, parsed and compared with its source. While the two differ it is
+rendered again with heavier escaping, so harmless text stays as it was written and no text can forge
+a turn. Everything here is a built-in column expression.
 """
 
 import re
@@ -47,7 +47,7 @@ class Template:
 
     @property
     def escape_levels(self) -> list[list[str]]:
-        """What each attempt escapes: nothing, the turn markers, or all characters of all markers."""
+        """What each attempt escapes: nothing, the turn markers, or every marker's characters."""
         characters = dict.fromkeys(self.escape + self.opening + self.closing + self.separator)
         return [[], [self.escape, self.opening, self.closing], list(characters)]
 
@@ -102,10 +102,11 @@ def parse_turns(formatted: Column, template: Template = Template()) -> Column:
     def turn(stretch: Column) -> Column:
         inner = F.substr(stretch, F.lit(len(template.opening) + 1))
         at = F.instr(inner, template.separator)
-        role, text = F.left(inner, at - 1), F.substr(inner, at + len(template.separator))
+        role = unescape(F.left(inner, at - 1), template)
+        text = unescape(F.substr(inner, at + len(template.separator)), template)
         return F.when(
             stretch.startswith(template.opening) & (at > 0) & ~inner.contains(template.opening),
-            F.struct(unescape(role, template).alias("role"), unescape(text, template).alias("text")),
+            F.struct(role.alias("role"), text.alias("text")),
         )
 
     stretches = F.split(formatted, re.escape(template.closing))

@@ -44,7 +44,7 @@ def fold_of(doc_id: str, folds: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, at_most: int) -> DataFrame:
-    """``doc_id, text, label`` of at most ``at_most`` labelled documents, chosen by a hash of the id.
+    """``doc_id, text, label`` of up to ``at_most`` labelled documents, chosen by hashed id.
 
     ``label`` is whether the named column is 1. Null ids and labels, and ids whose labels disagree,
     are left out. An id that comes with several texts counts once, with the greatest.

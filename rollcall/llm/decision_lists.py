@@ -123,7 +123,7 @@ def _grow(
 def _best_cuts(
     name: str, values: np.ndarray, targets: np.ndarray
 ) -> Iterator[tuple[tuple[float, float], Condition]]:
-    """The best threshold in each direction by FOIL's gain; of equals, the wider gap ranks higher."""
+    """The best threshold in each direction by FOIL's gain; of equals, the wider gap wins."""
     distinct, places = np.unique(values, return_inverse=True)
     if len(distinct) < 2:
         return

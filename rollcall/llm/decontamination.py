@@ -54,9 +54,9 @@ def find_benchmark_passages(
 
     Words are the runs between ASCII characters other than letters and digits, with A-Z in lower
     case. A window is ``window_words`` consecutive words of an item, or all of a shorter item. Adds
-    ``n_words``; ``n_hit``, the words inside any occurrence of a window; ``item_ids``, the items with
-    such windows, as sorted strings; and ``spans``, each run of hit words with its ``first_word``,
-    ``n_words`` and the characters from ``start`` up to ``end``, all counted from 0.
+    ``n_words``; ``n_hit``, the words inside any occurrence of a window; ``item_ids``, the items
+    with such windows, as sorted strings; and ``spans``, each run of hit words with its
+    ``first_word``, ``n_words`` and the characters from ``start`` up to ``end``, all counted from 0.
 
     Null and empty texts have no words, on either side. A null item id is the empty string. Every
     row is searched by itself, repeated or not, and keeps its other columns, except those whose
@@ -80,12 +80,16 @@ def find_benchmark_passages(
 
 
 def remove_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    length_column: str | None = None,
 ) -> DataFrame:
     """The rows, with all their columns, after cutting the spans out of ``text``.
 
     A cut can bring words together that form a window, so texts that were cut are searched again.
-    A row goes only if all of its words were cut; null and empty texts stay as they are.
+    A row goes only if all of its words were cut; null and empty texts stay as they are. If a
+    ``length_column`` is named, a text that was cut gets its new length there.
     """
     rows, clean = docs.select("text", F.struct("*").withField("text", F.lit("")).alias("rest")), []
     while True:
@@ -96,6 +100,9 @@ def remove_benchmark_passages(
             whole = F.col("rest").withField("text", F.col("text")).alias("row")
             return reduce(DataFrame.union, clean).select(whole).select("row.*")
         rows = cut.select(_outside_spans().alias("text"), "rest")
+        if length_column:
+            length = F.length("text").cast(docs.schema[length_column].dataType)
+            rows = rows.withColumn("rest", F.col("rest").withField(length_column, length))
 
 
 def _outside_spans() -> Column:
@@ -135,7 +142,8 @@ class _Phrases:
 
     def ids_of(self, phrases: np.ndarray) -> set[str]:
         starts, ends = self.item_bounds[phrases], self.item_bounds[phrases + 1]
-        return {self.item_ids[item] for item in np.unique(self.items[ranges(starts, ends - starts)])}
+        items = np.unique(self.items[ranges(starts, ends - starts)])
+        return {self.item_ids[item] for item in items}
 
 
 def _searcher(phrases: _Phrases, shard_bytes: int) -> Callable[..., Column]:

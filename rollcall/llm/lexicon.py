@@ -57,8 +57,9 @@ def _unmasked(run: re.Match) -> str:
 class Lexicon:
     """Words or phrases with their weights, and the phrases within which they are harmless.
 
-    A text's *density* is the weight of its matches per word, as if it had ``padding_words`` more, so
-    that one match does not make a very short text extreme. At ``threshold`` its score is one half.
+    A text's *density* is the weight of its matches per word, as if it had ``padding_words`` more,
+    so that one match does not make a very short text extreme. At ``threshold`` its score is one
+    half.
     """
 
     weights: Mapping[str, float] = field(default_factory=dict)

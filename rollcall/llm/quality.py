@@ -1,6 +1,7 @@
 """Rejecting junk documents by rules that people can read: two fixed ones, then learned ones.
 
-Statistics and rules are built-in column expressions over one row, so applying them shuffles nothing.
+Statistics and rules are built-in column expressions over one row, so applying them shuffles
+nothing.
 """
 
 from collections.abc import Sequence
@@ -60,9 +61,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """Add counts and ratios that describe each whole ``text``.
 
     Words lie between ASCII white space, and lines are those with a word. ``word_chars`` counts the
-    code points in words, ``n_dup_lines`` the lines that equal an earlier one, and ``n_repeat_words``
-    the words in any three-word window that the text has more than once. A null or empty text has 0
-    of everything. Every row stays, with its other columns, except those whose names are added here.
+    code points in words, ``n_dup_lines`` the lines that equal an earlier one, and
+    ``n_repeat_words`` the words in any three-word window that the text has more than once. A null
+    or empty text has 0 of everything. Every row stays, with its other columns, except those whose
+    names are added here.
     """
     split = docs.select(text_or_empty(), F.struct("*").alias("row")).select(
         "*",

@@ -249,7 +249,7 @@ class _Evidence:
             yield at, self.tree.ancestors(depth)[self.nodes[at]], counts
 
     def sizes(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """A token that follows a node ``n`` times adds ``1 / n`` each time: 1 per distinct token."""
+        """A token that follows a node ``n`` times adds ``1 / n`` each time, so 1 in all."""
         return ((nodes, 1 / counts) for _, nodes, counts in self.levels(self.training))
 
     def gains(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -294,7 +294,7 @@ class _Evidence:
 def _sum_by_node(
     evidence: DataFrame, tree: _Tree, measure: Callable[[_Evidence], Iterator[tuple]]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each node, the number and the sum of the values that ``measure`` gives it in all blocks."""
+    """For each node, the number and the sum of the values that ``measure`` gives it."""
     n_nodes = len(tree.contexts)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

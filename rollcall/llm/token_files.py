@@ -39,8 +39,8 @@ def write_token_files(
     """Encode every ``text`` and write the ids, in ascending order of ``doc_id``, to a new folder.
 
     A null or empty text is its end id alone. Every row is a document: rows without an id come
-    first, and rows with equal ids are ordered by their text. An empty table gives an empty manifest.
-    Other columns are ignored.
+    first, and rows with equal ids are ordered by their text. An empty table gives an empty
+    manifest. Other columns are ignored.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +122,8 @@ def _write_file(stream: pa.NativeFile, encoded: Iterable[tuple], percentile: flo
 
     for chunk, ids, bounds in encoded:
         listed = np.empty(len(chunk), _DOCUMENT)
-        listed["doc_id"], listed["has_id"] = chunk["doc_id"].fill_null(0), chunk["doc_id"].is_valid()
+        listed["doc_id"] = chunk["doc_id"].fill_null(0)
+        listed["has_id"] = chunk["doc_id"].is_valid()
         listed["n_tokens"] = np.diff(bounds)
         documents.append(listed)
         ids = np.concatenate([waiting, ids])

@@ -34,9 +34,9 @@ _FAMILY_SHINGLE_WORDS = 5
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add the ``n_matches``, ``density``, ``score`` and ``predicted`` label of each whole ``text``.
 
-    The score is ``density / (density + threshold)``, and from 0.5 upwards ``predicted`` is 1. A null
-    or empty text scores 0. Every row stays, repeated or not, with its other columns, except those
-    whose names are added here.
+    The score is ``density / (density + threshold)``, and from 0.5 upwards ``predicted`` is 1. A
+    null or empty text scores 0. Every row stays, repeated or not, with its other columns, except
+    those whose names are added here.
     """
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -59,8 +59,9 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend ``seed`` by the terms and exceptions in a sample of the ``toxic`` labels.
 
-    The threshold becomes the one that makes the fewest mistakes on that sample. Null and conflicting
-    labels are ignored, and without examples of both kinds the seed is returned as it is.
+    The threshold becomes the one that makes the fewest mistakes on that sample. Null and
+    conflicting labels are ignored, and without examples of both kinds the seed is returned as it
+    is.
     """
     sample = stage_and_free(labelled_sample(docs, labels, "toxic", max_labelled))
     sample = sample.join(F.broadcast(_later_copies(sample)), "doc_id", "left_anti")

@@ -24,11 +24,11 @@ _URL = (
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn ``list_name, effect, pattern, action, entered_at`` into the periods of being listed.
 
-    ``effect`` is ``block`` or ``allow``, and ``action`` is ``add`` or ``remove``. A period runs from
-    ``valid_from`` up to, but not including, ``valid_to``, which is null while it lasts. Adding what
-    is listed or removing what is not changes nothing, so entries may repeat; of two at the same time
-    the removal wins. Entries without a host or time, or with another effect or action, are ignored.
-    A null list name is the empty string.
+    ``effect`` is ``block`` or ``allow``, and ``action`` is ``add`` or ``remove``. A period runs
+    from ``valid_from`` up to, but not including, ``valid_to``, which is null while it lasts. Adding
+    what is listed or removing what is not changes nothing, so entries may repeat; of two at the
+    same time the removal wins. Entries without a host or time, or with another effect or action,
+    are ignored. A null list name is the empty string.
     """
     host, segments = _host_and_segments(F.col("pattern"))
     events = entries.where(host != "").select(
@@ -48,10 +48,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """Add to each ``url, fetched_at`` whether ``validity_intervals`` had it ``blocked`` by then.
 
-    Of the listings in force, the one with the longest host decides, then that with the longest path;
-    after that a block beats an allowance, and the greater list name the lesser. Its ``list_name``,
-    ``pattern``, ``valid_from`` and ``valid_to`` are added too, or nulls if there is none. Hosts match
-    in any case, and paths by whole segments. Both tables must use the same type of timestamp.
+    Of the listings in force, the one with the longest host decides, then that with the longest
+    path; after that a block beats an allowance, and the greater list name the lesser. Its
+    ``list_name``, ``pattern``, ``valid_from`` and ``valid_to`` are added too, or nulls if there is
+    none. Hosts match in any case, and paths by whole segments. Both tables must use the same type
+    of timestamp.
 
     A capture without a URL or time is not blocked. Every row stays, repeated or not, with its other
     columns, except those whose names are added here.

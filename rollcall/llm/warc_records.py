@@ -70,7 +70,8 @@ def coalesce_ranges(
 ) -> Iterator[ByteRange]:
     """Gather sorted ``file, offset, length`` into few reads.
 
-    A read skips over gaps of up to ``max_gap`` bytes, and exceeds ``max_bytes`` only for one record.
+    A read skips over gaps of up to ``max_gap`` bytes, and exceeds ``max_bytes`` only for one
+    record.
     """
     read = None
     for file, offset, length in places:

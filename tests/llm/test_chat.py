@@ -30,7 +30,8 @@ def test_only_conflicting_text_is_escaped(spark):
 
 
 @pytest.mark.parametrize(
-    "template", [Template(), Template("<|start|>", "\n", "<|end|>", "%"), Template("##", ": ", "\n\n")]
+    "template",
+    [Template(), Template("<|start|>", "\n", "<|end|>", "%"), Template("##", ": ", "\n\n")],
 )
 def test_hostile_roles_and_texts_survive_the_round_trip(spark, template):
     rng = random.Random(1)
@@ -55,7 +56,7 @@ def test_hostile_roles_and_texts_survive_the_round_trip(spark, template):
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, None, None, "x"), (None, 0, "user", "")]
     rows += [(1, 1, "assistant", None), (1, 2, "assistant", "z"), (1, 2, "assistant", "z")]
-    turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "5 as part", "6 as end", "7 formatted")
+    turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "5 part", "6 as end", "7 formatted")
     first = [("", "x"), ("user", "a"), ("user", "b"), ("assistant", ""), *[("assistant", "z")] * 2]
     assert read_back(format_conversations(turns)) == {
         1: (first, ["", "z", "z"]),
@@ -65,7 +66,7 @@ def test_odd_rows_and_clashing_columns(spark):
 
 
 def test_the_parts_of_an_endless_conversation_make_up_the_whole(spark):
-    turns = spark.range(2500).selectExpr("1 as conv_id", "id as turn", "'user' role", "hex(id) text")
+    turns = spark.range(2500).selectExpr("1 conv_id", "id turn", "'user' role", "hex(id) text")
     parts = format_conversations(turns).orderBy("part").collect()
     whole = format_conversations(turns, turns_per_part=None).first()
     assert len(parts) == 3

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -96,7 +97,7 @@ def test_removal_leaves_no_passage_and_touches_nothing_else(spark):
     clean = remove_benchmark_passages(docs, spark.createDataFrame([(1, item)], ITEMS))
     expected = [(1, "Héllo 😀 , bye"), (2, "so ."), *rows[3:]]
     assert clean.columns == docs.columns
-    assert bag(clean) == bag(spark.createDataFrame(expected, DOCUMENTS).selectExpr("*", "1", "2", "3"))
+    assert bag(clean) == Counter((*row, 1, 2, 3) for row in expected)
 
 
 def test_either_table_may_be_empty(spark):

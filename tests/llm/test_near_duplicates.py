@@ -47,7 +47,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_index_says(seed):
     index = np.minimum(first, second)[:250].sum() / (
         np.maximum(first, second)[:250].sum() + first[250:].sum()
     )
-    same = consistent_samples(keys, first, 4000) == consistent_samples(keys[:250], second[:250], 4000)
+    samples = consistent_samples(keys, first, 4000)
+    same = samples == consistent_samples(keys[:250], second[:250], 4000)
     assert same.mean() == pytest.approx(index, abs=0.03)
 
 
@@ -87,9 +88,9 @@ def test_a_family_of_a_third_of_the_rows_is_one_class(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, None), (2, ""), (3, "..."), (4, "!!"), (5, "..."), (6, "Two words"), (7, "two, WORDS")]
-    rows += [(8, "two"), (8, "two"), (None, "no id")]
-    docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "1 as digest", "2 as row", "3 kept")
+    rows = [(1, None), (2, ""), (3, "..."), (4, "!!"), (5, "...")]
+    rows += [(6, "Two words"), (7, "two, WORDS"), (8, "two"), (8, "two"), (None, "no id")]
+    docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "1 digest", "2 row", "3 kept")
     assert classes_of(docs) == {1: 1, 2: 1, 3: 3, 4: 4, 5: 3, 6: 6, 7: 6, 8: 8}
     kept = [(1, None), (3, "..."), (4, "!!"), (6, "Two words"), (8, "two")]
     assert bag(drop_near_duplicates(docs)) == Counter((*row, 1, 2, 3) for row in kept)

@@ -78,8 +78,8 @@ def test_scores_equal_those_of_a_plain_tree(spark):
     symbols = [*plain.counts[()], b"unseen"]
     assert sum(plain.chance(contexts, token) for token in symbols) == pytest.approx(1)
 
-    scored = score_with_suffix_tree(documents(spark, texts), F.expr("doc_id % 10 > 0"), settings, 5000)
-    rows = sorted(scored.collect())
+    docs, is_training = documents(spark, texts), F.expr("doc_id % 10 > 0")
+    rows = sorted(score_with_suffix_tree(docs, is_training, settings, 5000).collect())
     assert [row[:2] for row in rows] == [(n, n % 10 == 0) for n in range(len(texts))]
     for row, text in zip(rows, texts):
         assert row[2:7] == pytest.approx(plain.scores(text))
@@ -89,7 +89,7 @@ def test_scores_equal_those_of_a_plain_tree(spark):
 
 def test_repeated_rows_count_each_time_whatever_else_the_table_has(spark):
     rows = [(1, "a b"), (1, "a b"), (None, "a c")]
-    docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "0 block", "'x' training", "1 score")
+    docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "0 block", "'x' training")
     scored = score_with_suffix_tree(docs, F.col("doc_id") > 0).orderBy("doc_id").collect()
     assert [row[:5] for row in scored] == [(None, True, 3, 2, 6), *[(1, False, 3, 3, 6)] * 2]
 

@@ -25,7 +25,8 @@ from rollcall.llm.token_files import TokenFile, read_token_files, write_token_fi
 from rollcall.llm.tokens import Vocabulary, encode
 from tests.llm.support import DOCUMENTS, documents, prose
 
-AWKWARD = [*" " * 6, *"aZ.,!'s1\n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000\u0301éΣ中😀", "<|endoftext|>", "'ll"]
+AWKWARD = [*"      aZ.,!'s1\n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000\u0301éΣ中😀"]
+AWKWARD += ["<|endoftext|>", "'ll"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -76,7 +77,8 @@ def test_minimum_slack_fills_bins_that_best_fit_decreasing_leaves_open():
 def test_packed_sequences_hold_every_id_once(spark, vocabulary):
     rng = random.Random(2)
     texts = [prose(rng, rng.randint(1, 20)) for _ in range(300)] + [None, "", prose(rng, 20_000)]
-    rows = [*enumerate(texts), (0, texts[0]), (None, "no id"), *((n, "tie") for n in range(500, 650))]
+    rows = [*enumerate(texts), (0, texts[0]), (None, "no id")]
+    rows += [(n, "tie") for n in range(500, 650)]
     docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "1 as length", "2 as ids")
     pieces = cut_into_pieces(docs, vocabulary, 64).selectExpr("*", "7 as rank", "8 as offset")
     packed = pack_pieces(pieces, 64)
@@ -125,7 +127,7 @@ def test_token_files_hold_all_ids_in_order(spark, tmp_path, vocabulary):
     long = prose(rng, 3000) * 15
     rows = [(None, "no id"), (-4, None), (0, ""), (1, "a"), (1, "a"), (1, "b")]
     rows += [(n, long if n % 10 == 0 else prose(rng, n)) for n in range(2, 90)]
-    docs = spark.createDataFrame(rng.sample(rows, len(rows)), DOCUMENTS).selectExpr("*", "1 as file")
+    docs = spark.createDataFrame(rng.sample(rows, len(rows)), DOCUMENTS).selectExpr("*", "1 file")
     folder = tmp_path / "with space"
     write_token_files(docs, str(folder), vocabulary)
     files = sorted((folder / "data").iterdir())

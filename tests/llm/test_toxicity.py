@@ -46,7 +46,8 @@ def test_scores_fall_with_length_and_odd_rows_stay(spark):
     rows = [(1, "dolt"), (2, "a " * 9 + "dolt"), (3, "a " * 999_999 + "dolt")]
     rows += [(4, None), (5, ""), (5, "")]
     docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "7 as found", "8 as score")
-    scored = score_toxicity(docs, LEXICON).select("doc_id", "found", "n_matches", "score", "predicted")
+    columns = ["doc_id", "found", "n_matches", "score", "predicted"]
+    scored = score_toxicity(docs, LEXICON).select(columns)
     assert "Exchange" not in plan_of(scored)
     assert sorted(scored.collect()) == [
         (1, 7, 1, pytest.approx(1 / 1.1), 1),
@@ -79,6 +80,7 @@ def test_without_examples_the_seed_stands(spark):
     labels = spark.createDataFrame([(0, 1)], LABELS)
     assert learn_lexicon(documents(spark, []), labels, LEXICON) == LEXICON
     assert learn_lexicon(documents(spark, ["oaf"]), labels) == Lexicon()
-    assert learn_lexicon(documents(spark, [None, ""]), labels.union(spark.sql("select 1, 0"))) == Lexicon()
+    both = spark.createDataFrame([(0, 1), (1, 0)], LABELS)
+    assert learn_lexicon(documents(spark, [None, ""]), both) == Lexicon()
     assert score_toxicity(documents(spark, ["oaf"]), Lexicon()).first().score == 0
     assert score_toxicity(documents(spark, []), LEXICON).collect() == []

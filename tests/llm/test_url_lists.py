@@ -19,8 +19,8 @@ def verdict_by_replay(entries: list[tuple], host: str, path: str, time: datetime
     listed = {}
     for name, effect, pattern, action, entered in sorted(entries, key=lambda e: (e[4], e[3])):
         domain, _, prefix = pattern.partition("/")
-        covers = f".{host}".endswith(f".{domain}") and f"{path}/".startswith(f"/{prefix}/" * bool(prefix))
-        if covers and entered <= time:
+        is_below = not prefix or f"{path}/".startswith(f"/{prefix}/")
+        if f".{host}".endswith(f".{domain}") and is_below and entered <= time:
             listed[len(domain), len(pattern), effect == "block", name, pattern] = action == "add"
     return max((key for key in listed if listed[key]), default=(0, 0, False, None, None))[2:]
 
@@ -48,7 +48,7 @@ def test_verdicts_equal_those_of_a_replay(spark, spread_out):
         for action in rng.choices(["add", "remove", "remove"], k=500)
         for hour in [3 * rng.randrange(80)]
     ]
-    visits = [(rng.choice(hosts), rng.choice(paths), at(rng.randrange(-9, 300))) for _ in range(900)]
+    visits = [(rng.choice(hosts), rng.choice(paths), at(n % 300 - 9)) for n in range(900)]
     captures = [(f"https://{host}{path}", time) for host, path, time in visits]
     judged = judge_captures(
         spark.createDataFrame(captures, CAPTURES),
@@ -61,7 +61,8 @@ def test_verdicts_equal_those_of_a_replay(spark, spread_out):
 
 def test_odd_captures_and_clashing_columns(spark):
     entries = spark.createDataFrame([("spam", "block", "a.example/x", "add", at(0))], ENTRIES)
-    blocked = ["HTTP://me@WWW.A.Example.:80//x/y?q#f", "a.example/x", "//a.example/x" + "/y" * 50_000]
+    blocked = ["HTTP://me@WWW.A.Example.:80//x/y?q#f", "a.example/x"]
+    blocked.append("//a.example/x" + "/y" * 50_000)
     others = [None, "", "::", "http://[::1]/x", "http://b.example/?to=a.example/x", "a.example/X"]
     rows = [(url, at(1)) for url in [*blocked, *blocked, *others]] + [("a.example/x", None)]
     captures = spark.createDataFrame(rows, CAPTURES).selectExpr("*", "1 day", "2 row", "3 blocked")

@@ -1,4 +1,4 @@
-"""Web archives: their bytes, their index and the round trip. The pages are made up for the tests."""
+"""Web archives: their bytes, index and round trip. The pages are made up for the tests."""
 
 import gzip
 import hashlib
@@ -31,7 +31,8 @@ ROWS = [
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("archive")
     pages = spark.createDataFrame(ROWS, PAGES).selectExpr("*", "1 as payload", "2 as record_type")
-    write_archive(pages, str(folder), F.expr("if(page_id = 4, timestamp_ntz '2024-02-03 04:05', null)"))
+    fetched_at = F.expr("if(page_id = 4, timestamp_ntz '2024-02-03 04:05', null)")
+    write_archive(pages, str(folder), fetched_at)
     return folder
 
 
@@ -41,7 +42,8 @@ def test_every_page_reads_back_with_its_whole_payload(spark, archive):
         (n, *(("revisit", 11) if (n or 0) > 11 else ("response", None)), (html or "").encode())
         for n, _, html in ROWS
     )
-    assert sorted(pages.where("page_id in (3, 4, 5)").select("page_id", "url", "date").collect()) == [
+    odd = pages.where("page_id in (3, 4, 5)").select("page_id", "url", "date")
+    assert sorted(odd.collect()) == [
         (3, None, "1970-01-01T00:00:00Z"),
         (4, "http://c.example/é", "2024-02-03T04:05:00Z"),
         (5, "http://c.example/%0D%0AWARC-Type:%20revisit", "1970-01-01T00:00:00Z"),
@@ -72,7 +74,8 @@ def test_a_selected_revisit_brings_its_payload_and_nothing_else(spark, archive):
 
 
 def test_nearby_records_share_a_read():
-    places = [("a", 0, 500), ("a", 500, 10), ("a", 515, 10), ("a", 540, 60), ("a", 600, 60), ("b", 0, 9)]
+    places = [("a", 0, 500), ("a", 500, 10), ("a", 515, 10), ("a", 540, 60)]
+    places += [("a", 600, 60), ("b", 0, 9)]
     reads = coalesce_ranges(places, max_gap=5, max_bytes=100)
     assert [(read.file, read.start, read.end, len(read.records)) for read in reads] == [
         ("a", 0, 500, 1),
