@@ -36,8 +36,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out benchmark passages and shorten ``n_chars`` to match. A row with nothing else goes."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    clean = remove_benchmark_passages(docs, benchmark)
-    return clean.withColumn("n_chars", F.length("text").cast("bigint"))
+    length_column = "n_chars" if "n_chars" in docs.columns else None
+    return remove_benchmark_passages(docs, benchmark, length_column=length_column)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
