@@ -109,7 +109,7 @@ def postcode_history(last: DataFrame) -> DataFrame:
 
 
 def record_checks(matched: DataFrame) -> DataFrame:
-    """For every answer: whether it ``found`` the patient, and has a discrepancy in each category."""
+    """For every answer: whether it ``found`` the patient, and which categories it disputes."""
     verdicts = (has_discrepancy(category).alias(category) for category in CATEGORIES)
     return matched.select(*PATIENT_BATCH, is_traced().alias("found"), *verdicts)
 

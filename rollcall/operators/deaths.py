@@ -94,7 +94,7 @@ def with_changes(
 def receipt(
     demographics: DataFrame, changes: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Add to each change its ``rows_updated``, and the ``rows_overwritten`` that had another date."""
+    """Add to each change its ``rows_updated``, and the ``rows_overwritten`` of another date."""
     held = manual_rows(demographics, settings).groupBy(
         "patient_id", F.col("date_of_death").alias("held")
     )

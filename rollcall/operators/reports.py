@@ -129,7 +129,9 @@ def row_counts(written: Sequence[tuple[Report, DataFrame]], batches: Sequence[da
     return counted.agg(F.sum("n").alias("row_count"))
 
 
-def column_totals(written: Sequence[tuple[Report, DataFrame]], batches: Sequence[date]) -> DataFrame:
+def column_totals(
+    written: Sequence[tuple[Report, DataFrame]], batches: Sequence[date]
+) -> DataFrame:
     """For every column of every table in every batch: its rows, values and distinct values."""
     cells = (
         rows.withColumn("report", F.lit(each.title)).unpivot(

@@ -19,7 +19,7 @@ _LINES_PER_TASK = 8_000
 
 
 def arrived_before(lines: DataFrame, moment: datetime) -> DataFrame:
-    """The lines of the files that had arrived by then. A file arrives whole, with its first line."""
+    """The lines of the files that had arrived by then. A file comes whole, with its first line."""
     files = lines.where(F.col("received_at") < time_literal(moment)).select("file_name").distinct()
     return lookup(lines, broadcast_if_small(checkpoint(files)), ["file_name"])
 

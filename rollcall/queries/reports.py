@@ -79,8 +79,8 @@ def configured_layout_run(
     Without a file it uses ``moved_layout.toml``, the example beside this module.
     """
     settings = Settings.from_toml(settings_file or files(__package__) / "moved_layout.toml")
-    folder, archive, layout = output_folder(spark, output), Archive(spark, data_dir), settings.layout
-    batches = archive.saved_batches()
+    folder, archive = output_folder(spark, output), Archive(spark, data_dir)
+    batches, layout = archive.saved_batches(), settings.layout
     request = layouts.Report("REQUEST", None, {name: name for name in layout.request})
 
     def write_request() -> DataFrame:

@@ -89,7 +89,7 @@ class DatabaseTarget:
     def apply(
         self, changes: DataFrame, run_time: datetime, settings: Settings = DEFAULTS
     ) -> DataFrame:
-        """Load the changes in parallel, then count and update in one transaction of the database."""
+        """Load the changes in parallel, then count and update in one database transaction."""
         spark, staging = changes.sparkSession, f"death_changes_{uuid4().hex[:16]}"
         properties = {**self.properties, "numPartitions": str(self.connections)}
         rows = staging_rows(changes, run_time, settings)
@@ -119,7 +119,7 @@ def staging_rows(changes: DataFrame, run_time: datetime, settings: Settings) ->
 
 
 def update_statements(table: str, staging: str, settings: Settings, quote: str = '"') -> list[str]:
-    """Standard SQL that fills in the receipt of the ``staging_rows``, and then makes the changes."""
+    """Standard SQL that fills in the receipt of the ``staging_rows``, then makes the changes."""
 
     def staged(column: str) -> str:
         return f"{staging}.{quote}{column}{quote}"

@@ -1,4 +1,4 @@
-"""Pairing arriving answers with their snapshots, without going through a whole snapshot each time."""
+"""Pairing arriving answers with their snapshots, without reading a whole snapshot each time."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -28,7 +28,7 @@ class SnapshotIndex:
     settings: Settings
 
     def pair(self, lines: DataFrame) -> DataFrame:
-        """Pair a delivery with the snapshots that it answers, even ones saved since the job began."""
+        """Pair a delivery with the snapshots it answers, even ones saved since the job began."""
         spark = self.path.spark
         records = checkpoint(parse_responses(lines, self.settings.layout))
         reads = [partial(self._share, day, records) for day in batch_dates(records)]

@@ -131,6 +131,8 @@ def _responses(draw):
     for name, texts in files.items():
         start = datetime.combine(draw.choice(BATCHES), datetime.min.time())
         arrived = start + timedelta(days=draw.choice([0, 4, 7, 90]), hours=draw.choice([0, 2.5]))
+        # Some files come more than a year after their batch.
+        arrived += timedelta(days=500 * (len(lines) % 3 == 1))
         lines += [(name, 3 * at - 4, arrived, text) for at, text in enumerate(texts)]
     draw.shuffle(lines)
     return lines

@@ -53,7 +53,7 @@ def test_a_named_query_takes_settings_and_can_be_saved(spark, tmp_path):
     assert main(["query", "death_backfill_catch_up", *query[2:]]) == 1
 
 
-def test_an_incremental_cycle_retraces_only_who_was_asked_and_keeps_earlier_deaths(tmp_path, folder):
+def test_a_second_cycle_retraces_only_who_was_asked_and_keeps_earlier_deaths(tmp_path, folder):
     def run(*arguments):
         assert main([*map(str, arguments), "--home", folder.uri]) == 0
 
@@ -65,7 +65,8 @@ def test_an_incremental_cycle_retraces_only_who_was_asked_and_keeps_earlier_deat
     write_outbox(folder / "outbox", response_file(ANSWERS))
     run("reconcile", "--registry", first)
 
-    run("request", "--registry", second, "--request-number", 2, "--run-date", april, "--incremental")
+    incremental = ["--request-number", 2, "--run-date", april, "--incremental"]
+    run("request", "--registry", second, *incremental)
     answer = record("8", nhs_no="4000000008", death_date="20240315")
     write_outbox(folder / "outbox", response_file([answer], april))
     run("retrace", "--request-number", 3)
