@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
@@ -159,3 +160,12 @@ def final_plan(rows):
     """Run a DataFrame and return the plan that Spark settled on, as text."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def run_examples(readme, data_dir, scratch):
+    """Run a README's Python examples in turn, on the given folders, and return their variables."""
+    code = "".join(re.findall(r"(?s)```python\n(.*?)```", readme.read_text(encoding="utf-8")))
+    folders = {'"/data/tables': data_dir, '"/data': scratch, '"/exchange': scratch}
+    variables = {}
+    exec(re.sub("|".join(folders), lambda found: f'"{folders[found[0]]}', code), variables)
+    return variables
