@@ -59,9 +59,10 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """
     intervals = stage(intervals)
     moments = captures.select("url", "fetched_at").dropna().distinct()
-    probes = moments.select(
-        "*", F.explode(_patterns_covering("url", intervals)).alias("pattern"), _day("fetched_at")
-    )
+    host, segments = _host_and_segments(F.col("url"))
+    covering = F.explode(_covering_patterns(intervals)).alias("pattern")
+    parsed = moments.withColumns({"host": host, "segments": segments})
+    probes = parsed.select("url", "fetched_at", _day("fetched_at"), covering)
     probes = stage(lookup(probes, intervals.select(*_LISTING).distinct(), ["pattern"]))
     days = probes.select(*_LISTING, "day").distinct()
     in_force = lookup(probes, _intervals_by_day(intervals, days), [*_LISTING, "day"]).where(
@@ -91,14 +92,14 @@ def _host_and_segments(url: Column) -> tuple[Column, Column]:
     return host, F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), "")
 
 
-def _patterns_covering(url: str, intervals: DataFrame) -> Column:
-    """Each suffix of the host with each prefix of the path, up to the longest that are listed."""
+def _covering_patterns(intervals: DataFrame) -> Column:
+    """Each suffix of ``host`` with each prefix of ``segments``, up to the longest ones listed."""
     longest = intervals.selectExpr(
         "coalesce(max(regexp_count(substring_index(pattern, '/', 1), '[.]')) + 1, 1)",
         "coalesce(max(regexp_count(pattern, '/')), 0)",
     )
     n_labels, n_segments = longest.first()
-    host, segments = _host_and_segments(F.col(url))
+    host, segments = F.col("host"), F.col("segments")
     label_counts = F.sequence(F.lit(1), F.least(F.size(F.split(host, "[.]")), F.lit(n_labels)))
     depths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(n_segments)))
 
