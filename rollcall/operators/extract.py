@@ -119,11 +119,10 @@ def attach(patients: DataFrame, *facts: DataFrame) -> DataFrame:
     Facts are counted first. A patient with very many combinations is given several *salts*: their
     most numerous kind of fact is dealt out over these, and the rest of their rows go to each.
     """
-    heavy = checkpoint(_heavy_patients(facts))
-    n_heavy = heavy.count()
-    if not n_heavy:
+    heavy = _heavy_patients(facts)
+    if heavy.isEmpty():
         return reduce(lambda rows, fact: rows.join(fact, "patient_id", "left"), facts, patients)
-    heavy = broadcast_if_small(heavy, n_heavy)
+    heavy = broadcast_if_small(checkpoint(heavy))
     n_tasks = int(patients.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ["patient_id", "salt"]
 

@@ -75,7 +75,7 @@ class DatabaseTarget:
     """A table in a database, which is updated in place through a staging table of the changes.
 
     Attributes:
-        url: the JDBC address. Its driver must be on the class path of Spark's driver and executors.
+        url: the JDBC address. The database's connector must be on Spark's class path.
         properties: connection properties, such as the user and password.
         table: the database's name for the demographics table.
         connections: how many tasks fill the staging table at once.

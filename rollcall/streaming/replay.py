@@ -15,7 +15,8 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame], deliveries: int = 3)
     """Pass every row of the job's input tables through it, in deliveries of about equal size.
 
     Rows are dealt out by a hash, so out of time order, but a response file is never divided. The
-    job is stopped after each delivery and takes the next one from its checkpoint.
+    job is stopped after each delivery and takes the next one from its checkpoint. At the end its
+    tables are compacted.
     """
     arrivals = job.home / "arrivals"
     feeds = {name: TableFeed(name, arrivals / name) for name in job.inputs}
@@ -29,6 +30,7 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame], deliveries: int = 3)
                     tables[name].limit(0).write.parquet(share.uri)
                 share.move_to(feed.folder / f"delivery-{number}")
             job.catch_up(feeds)
+    job.compact()
 
 
 def _deal(rows: DataFrame, folder: SharedPath, deliveries: int) -> None:
