@@ -10,7 +10,7 @@ The discount stops there, or a large family of copies would discount its own tex
    private weight alone keeps it under the threshold has no partner and goes no further.
 3. The others are sketched by improved consistent weighted sampling, and the sketches are banded.
 4. Texts that share a band are compared by their exact weighted Jaccard similarity, unless other
-   links have already put them into one class.
+   links have put them into one class or their rarest shingles rule a link out.
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollcall.files.scratch import stage
 from rollcall.llm.arrays import CHUNK_BYTES, owners, run_starts
@@ -31,17 +32,26 @@ from rollcall.llm.corpus import stage_and_free, text_or_empty
 from rollcall.llm.totals import with_corpus_totals
 from rollcall.llm.weighted_sets import band_keys, common_weight
 from rollcall.llm.words import NOT_ALPHANUMERIC, split_words
-from rollcall.operators.graphs import connected_components
+from rollcall.operators.graphs import EDGES_PER_CHUNK, connected_components
 from rollcall.operators.joins import broadcast_if_small, lookup
-from rollcall.operators.ordering import first_per_key, top_per_key
+from rollcall.operators.ordering import first_per_key
 
 # Weights are single precision, so a similarity that is exactly the threshold needs this leeway.
 _ROUNDING = 1e-6
-# Up to this many rows per key, Spark picks the top rows before the shuffle too.
-_MOST_PIVOTS_PER_PASS = 1000
-
-_VECTORS = (
-    "doc_id bigint, shared double, private double, keys binary, weights binary, bands array<bigint>"
+# Texts of one grade differ in total weight by less than this factor.
+_WEIGHT_GRADE = 1.01
+
+_VECTORS = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "total": pa.float64(),
+        "private": pa.float64(),
+        "keys": pa.binary(),
+        "weights": pa.binary(),
+        "prefix": pa.list_(pa.int64()),
+        "reach": pa.list_(pa.float64()),
+        "bands": pa.list_(pa.int64()),
+    }
 )
 
 
@@ -49,8 +59,8 @@ _VECTORS = (
 class Similarity:
     """When two texts are near duplicates, and how they are searched for.
 
-    A pair of similarity ``s`` shares no band with the chance ``(1 - s ** band_size) ** bands``: with
-    the defaults, 1 in 20,000 at the threshold and 1 in 5 billion at 0.9.
+    A pair of similarity ``s`` shares no band with the chance ``(1 - s ** band_size) ** bands``:
+    with the defaults, 1 in 20,000 at the threshold and 1 in 5 billion at 0.9.
     """
 
     threshold: float = 0.8
@@ -78,10 +88,10 @@ def near_duplicate_classes(
         texts.unionByName(originals, allowMissingColumns=True),
         partial(_Shingles.of_originals, width=similarity.shingle_words),
         partial(_sketch, n_texts=originals.count(), similarity=similarity),
-        _VECTORS,
+        from_arrow_schema(_VECTORS),
         block_bytes,
     )
-    classes = _link_within_bands(vectors, similarity.threshold - _ROUNDING)
+    classes = _link(vectors, similarity.threshold - _ROUNDING)
     labelled = originals.join(classes, "doc_id", "left").select(
         "digest", F.coalesce("class_id", "doc_id").alias("class_id")
     )
@@ -134,89 +144,104 @@ class _Shingles:
 def _sketch(
     block: _Shingles, holders: np.ndarray, n_texts: int, similarity: Similarity
 ) -> pa.Table:
-    """The shared shingles, weights and band keys of the block's texts that can have a partner."""
+    """The shared shingles, band keys and prefix of the block's texts that can have a partner."""
+    threshold = similarity.threshold - _ROUNDING
     rarity = 2 - np.log(holders) / log(max(n_texts, 2))
-    weights, is_shared = (block.frequencies * rarity).astype(np.float32), holders > 1
-    text_of = owners(block.bounds)
-    shared = np.bincount(text_of, weights * is_shared, len(block.doc_ids)).astype(float)
-    private = np.bincount(text_of, weights * ~is_shared, len(block.doc_ids)).astype(float)
-    hopeful = np.flatnonzero(shared > (similarity.threshold - _ROUNDING) * (shared + private))
-    stored_keys, stored_weights, bands = [], [], []
-    for text in hopeful:
-        own = slice(block.bounds[text], block.bounds[text + 1])
-        keys, masses = block.keys[own][is_shared[own]], weights[own][is_shared[own]]
-        stored_keys.append(keys.tobytes())
-        stored_weights.append(masses.tobytes())
-        if private[text]:
-            keys = np.append(keys, np.bitwise_xor.reduce(block.keys[own][~is_shared[own]]))
-            masses = np.append(masses, private[text])
-        bands.append(band_keys(keys, masses, similarity.bands, similarity.band_size))
-    return pa.table(
-        {
-            "doc_id": block.doc_ids[hopeful],
-            "shared": shared[hopeful],
-            "private": private[hopeful],
-            "keys": pa.array(stored_keys, pa.binary()),
-            "weights": pa.array(stored_weights, pa.binary()),
-            "bands": pa.array(bands, pa.list_(pa.int64())),
+    all_weights, text_of = (block.frequencies * rarity).astype(np.float32), owners(block.bounds)
+    totals = np.bincount(text_of, all_weights, len(block.doc_ids))
+    private = np.bincount(text_of, all_weights * (holders == 1), len(block.doc_ids))
+    vectors = []
+    for text in np.flatnonzero(totals - private > threshold * totals):
+        own = np.arange(block.bounds[text], block.bounds[text + 1])
+        shared = own[holders[own] > 1]
+        keys, weights = block.keys[shared], all_weights[shared]
+        rarest_first = np.argsort(holders[shared], kind="stable")
+        rest = np.cumsum(weights[rarest_first][::-1], dtype=float)[::-1]
+        rest = rest[rest >= threshold * totals[text]]
+        vector = {
+            "doc_id": block.doc_ids[text],
+            "total": totals[text],
+            "private": private[text],
+            "keys": keys.tobytes(),
+            "weights": weights.tobytes(),
+            "prefix": keys[rarest_first[: len(rest)]].view(np.int64),
+            "reach": rest / threshold - (totals[text] - rest),
         }
-    )
+        if private[text]:
+            keys = np.append(keys, np.bitwise_xor.reduce(block.keys[own]))
+            weights = np.append(weights, private[text])
+        vector["bands"] = band_keys(keys, weights, similarity.bands, similarity.band_size)
+        vectors.append(vector)
+    return pa.Table.from_pylist(vectors, _VECTORS)
 
 
-def _link_within_bands(vectors: DataFrame, threshold: float) -> DataFrame:
-    """``doc_id, class_id`` of the linked texts, as if all that share a band had been compared.
+def _link(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``doc_id, class_id`` of the linked texts; no link between two that share a band is lost.
 
-    In each pass a bucket's members meet its *pivots*, which then leave it. A bucket is closed once
-    all that remain are of one class, so a family of copies costs a comparison per member. Pivots
-    come from the smallest classes first, and grow in number until no bucket is open.
+    Each text meets the *pivot* of each of its buckets, the member with the least wording of its
+    own. That settles a family of copies with a few comparisons per member. The members of any
+    bucket that still holds several classes go on to an exact search.
     """
-    members = vectors.selectExpr(
-        "explode(bands) as bucket", "doc_id", "shared", "private", "doc_id as class_id", "1L as size"
-    )
-    classes = members.select("doc_id", "class_id").limit(0)
-    n_pivots = 1
-    while not (members := stage(_of_open_buckets(members))).isEmpty():
-        order = ["size", F.expr("private / shared"), "doc_id"]
-        pivots = stage(top_per_key(members, ["bucket"], order, n_pivots, "place"))
-        links = _verified(stage(_pairs_to_compare(members, pivots, threshold)), vectors, threshold)
-        members = members.join(broadcast_if_small(pivots), ["bucket", "doc_id"], "left_anti")
-        if not links.isEmpty():
-            components = connected_components(links.union(classes))
-            classes = stage(components.toDF("doc_id", "class_id"))
-            members = _relabelled(members, classes)
-        n_pivots = min(32 * n_pivots, _MOST_PIVOTS_PER_PASS)
-    return classes
-
-
-def _of_open_buckets(members: DataFrame) -> DataFrame:
-    buckets = members.groupBy("bucket").agg(F.expr("min(class_id) < max(class_id) as is_open"))
-    return lookup(members, buckets.where("is_open"), ["bucket"], "left_semi")
-
-
-def _relabelled(members: DataFrame, classes: DataFrame) -> DataFrame:
-    n_linked = classes.count()
+    members = vectors.selectExpr("explode(bands) as bucket", "doc_id", "private / total as own")
+    pivots = members.groupBy("bucket").agg(F.expr("min(struct(own, doc_id)).doc_id as other"))
+    classes = _classes(_verified(lookup(members, pivots, ["bucket"]), vectors, threshold))
+
+    placed = _with_class(vectors, classes).selectExpr("*", "explode(bands) as bucket")
+    mixed = placed.groupBy("bucket").agg(F.expr("min(class_id) < max(class_id) as is_mixed"))
+    unsettled = lookup(members, mixed.where("is_mixed"), ["bucket"]).select("doc_id").distinct()
+    rest = vectors.join(broadcast_if_small(stage(unsettled)), "doc_id", "left_semi")
+    links = _verified(_prefix_pairs(_with_class(rest, classes)), vectors, threshold)
+    if not links.isEmpty():
+        classes = _classes(links.union(classes.drop("size")))
+    return classes.drop("size")
+
+
+def _classes(links: DataFrame) -> DataFrame:
+    """``doc_id, class_id, size`` for the ends of stored links."""
+    full_chunks = links.coalesce(links.count() // EDGES_PER_CHUNK + 1)
+    classes = connected_components(full_chunks).toDF("doc_id", "class_id")
     sizes = classes.groupBy("class_id").agg(F.count("*").alias("size"))
-    sized = lookup(classes, broadcast_if_small(sizes, n_linked), ["class_id"])
-    known = members.drop("class_id", "size").join(
-        broadcast_if_small(sized, n_linked), "doc_id", "left"
-    )
+    return stage(lookup(classes, sizes, ["class_id"]).select("doc_id", "class_id", "size"))
+
+
+def _with_class(vectors: DataFrame, classes: DataFrame) -> DataFrame:
+    known = vectors.join(broadcast_if_small(classes), "doc_id", "left")
     return known.withColumn("class_id", F.coalesce("class_id", "doc_id")).fillna(1, ["size"])
 
 
-def _pairs_to_compare(members: DataFrame, pivots: DataFrame, threshold: float) -> DataFrame:
-    """Members and pivots of different classes whose total weights allow the threshold."""
-    pairs = lookup(members, pivots.select("bucket", F.struct("*").alias("other")), ["bucket"])
-    at_best = F.expr(
-        "least(shared, other.shared) / (greatest(shared, other.shared) + private + other.private)"
+def _prefix_pairs(vectors: DataFrame) -> DataFrame:
+    """Pairs ``doc_id, other`` of different classes that include all those that are similar.
+
+    This is the positional prefix filter of Xiao et al., "Efficient Similarity Joins for Near
+    Duplicate Detection" (2008). With shingles ordered rarest first, all that comes before the first
+    common one of two texts is a difference. So that shingle lies in the ``prefix`` of both, and
+    neither outweighs the other's ``reach`` there. A shingle's largest class does not search, and
+    the others look only into the grades of weight within reach, so a crowd is not paired up.
+    """
+
+    def grade(weight: str) -> Column:
+        return F.floor(F.log(_WEIGHT_GRADE, weight))
+
+    entries = vectors.select(
+        *("doc_id", "class_id", "size", "total", grade("total").alias("grade")),
+        F.inline(F.arrays_zip("prefix", "reach")),
+    )
+    shingles = entries.groupBy("prefix").agg(
+        F.expr("max(struct(size, class_id)).class_id as largest"),
+        F.collect_set("grade").alias("grades"),
+    )
+    within_reach = F.explode(F.filter("grades", lambda held: held <= grade("reach")))
+    searchers = lookup(entries, shingles, ["prefix"]).where("class_id <> largest")
+    probes = searchers.withColumn("grade", within_reach)
+    held = entries.select("prefix", "grade", F.struct("*").alias("held"))
+    met = probes.join(held, ["prefix", "grade"]).where(
+        "class_id <> held.class_id and total <= held.reach and held.total <= reach"
     )
-    pairs = pairs.where((F.col("class_id") != F.col("other.class_id")) & (at_best >= threshold))
-    return pairs.selectExpr(
-        "least(doc_id, other.doc_id) as a", "greatest(doc_id, other.doc_id) as b"
-    ).distinct()
+    return met.selectExpr("doc_id", "held.doc_id as other")
 
 
-def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The stored pairs ``a, b`` whose weighted Jaccard similarity reaches the threshold."""
+def _verified(candidates: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """As links ``a, b``: the pairs ``doc_id, other`` of a high enough weighted Jaccard index."""
 
     def unpacked(vector: dict) -> tuple[np.ndarray, np.ndarray]:
         return np.frombuffer(vector["keys"], np.uint64), np.frombuffer(vector["weights"], "f4")
@@ -231,12 +256,14 @@ def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
             similar = [is_similar(left.as_py(), right.as_py()) for left, right in sides]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
+    ends = candidates.selectExpr("least(doc_id, other) as a", "greatest(doc_id, other) as b")
+    pairs = stage_and_free(ends.where("a < b").distinct())
     n_pairs = pairs.count()
     if not n_pairs:
         return pairs
     needed = broadcast_if_small(pairs.selectExpr("explode(array(a, b)) as doc_id"), 2 * n_pairs)
     vectors = vectors.join(needed, "doc_id", "left_semi")
     for side in "ab":
-        vector = f"struct(keys, weights, shared + private as total) as vector_{side}"
+        vector = f"struct(keys, weights, total) as vector_{side}"
         pairs = pairs.join(vectors.selectExpr(f"doc_id as {side}", vector), side)
     return stage_and_free(pairs.mapInArrow(verify, "a bigint, b bigint"))

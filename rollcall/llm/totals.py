@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollcall.llm.arrays import (
     CHUNK_BYTES,
@@ -31,7 +32,7 @@ _SMALLEST_BLOCK_BYTES = 256 << 10
 
 
 class Counted(Protocol):
-    """What a block contributes: evenly spread unsigned 64-bit keys, which may repeat, and counts."""
+    """A block's evenly spread unsigned 64-bit keys, which may repeat, and their counts."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -44,7 +45,7 @@ def with_corpus_totals(
     docs: DataFrame,
     count: Callable[[pa.Table], Block],
     finish: Callable[[Block, np.ndarray], pa.Table],
-    schema: str,
+    schema: StructType | str,
     block_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Stage what ``finish`` makes of each block and the corpus-wide total of each of its keys.
