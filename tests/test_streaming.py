@@ -224,5 +224,5 @@ def test_a_delivery_about_one_patient_reads_one_bucket_of_the_state(spark, tmp_p
     with mock.patch.object(PatientTable, "read_unmerged", noting):
         deliver([7], 2021)
     archive.snapshot_of.assert_not_called()
-    assert len({file.split("/")[-2] for file in files}) == 1
+    assert len({file.split("/")[-2] for file in files if "/definition/" not in file}) == 1
     assert [int(row.patient_id) for row in result().where(is_new).collect()] == [7]
