@@ -1,15 +1,22 @@
 """What the operators share in taking a table of documents."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.files.scratch import stage
+from rollcall.llm.arrays import CHUNK_BYTES
 
 _SMALLEST_TASK_BYTES = 1 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_OPTIONS = {
+    # Otherwise a finished query's shuffle files stay until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold several copies of each batch that passes between them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES),
+}
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -57,15 +64,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, at_most: int
     return rows.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
-def stage_and_free(rows: DataFrame) -> DataFrame:
-    """Stage the rows, and have Spark drop the shuffle files that went into them straight away.
-
-    Otherwise those files fill the executors' disks until the next garbage collection.
-    """
-    options = rows.sparkSession.conf
-    before = options.get(_SHUFFLE_CLEANUP)
-    options.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Run the block's queries with the options that spare the executors' memory and disks."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_OPTIONS}
     try:
-        return stage(rows)
+        for name, value in _FRUGAL_OPTIONS.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        options.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def stage_and_free(rows: DataFrame) -> DataFrame:
+    """Stage the rows, and have Spark drop the shuffle files that went into them straight away."""
+    with frugal(rows.sparkSession):
+        return stage(rows)

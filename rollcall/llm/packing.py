@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.files.scratch import stage
 from rollcall.llm.arrays import ranges, split_bytes
+from rollcall.llm.corpus import stage_and_free
 from rollcall.llm.tokens import Vocabulary, encode, encoding_tasks
 from rollcall.operators.ordering import number_rows
 
@@ -67,7 +67,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     carried along, except those whose names are added here. Pieces of equal length take their places
     in the order of their ids, and repeated rows get a place each.
     """
-    rows = stage(pieces.drop("sequence_id", "offset"))
+    rows = stage_and_free(pieces.drop("sequence_id", "offset"))
     lengths = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(rows.groupBy(lengths).count().collect())
     if None in counts:

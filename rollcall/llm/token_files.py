@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import bounds_of, slices, split_bytes
+from rollcall.llm.corpus import frugal
 from rollcall.llm.patched_blocks import BLOCK_SIZE, decode_blocks, encode_blocks
 from rollcall.llm.task_files import create_file, open_file
 from rollcall.llm.tokens import Vocabulary, encode, encoding_tasks
@@ -53,7 +54,8 @@ def write_token_files(
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     ranged = texts.repartitionByRange(encoding_tasks(texts), "doc_id")
     manifest = ranged.sortWithinPartitions("doc_id", "text").mapInArrow(write, _MANIFEST)
-    manifest.write.parquet(f"{folder}/manifest")
+    with frugal(docs.sparkSession):
+        manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

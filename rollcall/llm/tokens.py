@@ -18,7 +18,9 @@ from rollcall.llm.corpus import task_count, text_size
 _TASK_BYTES = 256 << 20
 _MEMO_BYTES = 64 << 20
 # The library's results take about a hundred times the room of their text.
-_CALL_BYTES = 128 << 10
+_CALL_BYTES = 32 << 10
+
+_IDS = pa.list_(pa.uint32())
 
 # Whether a byte can begin a white-space character in UTF-8, or a control character.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -72,6 +74,7 @@ def encode(
         bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         ids = np.insert(encoded.values.to_numpy(), bounds[1:], vocabulary.end_id)
         yield chunk, ids.astype("<u4", copy=False), bounds + np.arange(len(bounds))
+        pa.default_memory_pool().release_unused()
 
 
 class _Memo:
@@ -81,24 +84,23 @@ class _Memo:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._pieces = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._known = pa.schema({"piece": pa.binary(), "ids": _IDS}).empty_table()
 
     def ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        asked_at = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(new))
-        parts = (self._encode(new[part]) for part in text_slices(new, _CALL_BYTES))
-        ids = pa.concat_arrays([self._ids, *parts])
-        if self._pieces.nbytes + new.nbytes + ids.nbytes <= _MEMO_BYTES:
-            self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
-        return ids.take(places)
+        asked_at = pc.index_in(self._known["piece"], distinct)
+        met = asked_at.drop_null().to_numpy()
+        unmet = np.delete(np.arange(len(distinct)), met)
+        pieces = distinct.take(unmet)
+        parts = [self._encode(pieces[part]) for part in text_slices(pieces, _CALL_BYTES)]
+        recalled = self._known["ids"].filter(asked_at.is_valid()).combine_chunks()
+        new = pa.table({"piece": pieces, "ids": pa.chunked_array(parts, _IDS)}).combine_chunks()
+        if self._known.nbytes + new.nbytes <= _MEMO_BYTES:
+            self._known = pa.concat_tables([self._known, new])
+        return pa.concat_arrays([recalled, *parts]).take(np.argsort(np.concatenate([met, unmet])))
 
     def _encode(self, pieces: pa.Array) -> pa.ListArray:
         # Spark has given each core a task already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+        return pa.array([encoding.ids for encoding in encodings], _IDS)
