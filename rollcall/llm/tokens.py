@@ -22,17 +22,17 @@ _CALL_BYTES = 32 << 10
 
 _IDS = pa.list_(pa.uint32())
 
-# Whether a byte can begin a white-space character in UTF-8, or a control character.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# The bytes that can begin a white-space character in UTF-8, or a control character.
+_SPACE_STARTS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition in JSON, and the id that is put after every document.
 
-    Set ``by_words`` if the tokenizer always starts afresh at the space before a word, as byte-level
-    and word-end BPE do. Each task then encodes a word only the first time that it meets it, which
-    gives the same ids several times as fast.
+    Set ``by_words`` if the tokenizer always starts afresh at the white space before a word and at
+    the punctuation after one, as byte-level and word-end BPE without a prefix space do. Each task
+    then encodes a word only the first time that it meets it: the same ids, several times as fast.
     """
 
     definition: str
@@ -60,13 +60,16 @@ def encode(
 
     Ids are little-endian unsigned 32-bit integers. Null is the empty text: the end id alone.
     """
-    memo = _Memo(Tokenizer.from_str(vocabulary.definition))
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    special = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
+    memo, begins_word = _Memo(tokenizer), ~np.isin(np.arange(256), [*_SPACE_STARTS, *special])
     for chunk in chunks(batches):
         data, text_bounds = joined_bytes(chunk["text"])
         is_cut = np.zeros(len(data) + 1, bool)
         if vocabulary.by_words:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+            is_cut[_fresh_starts(data, begins_word)] = True
+            # White space at the end of a text is not before a word, whatever the next text holds.
+            is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = split_bytes(data, cuts).dictionary_encode()
@@ -77,6 +80,14 @@ def encode(
         pa.default_memory_pool().release_unused()
 
 
+def _fresh_starts(data: np.ndarray, begins_word: np.ndarray) -> np.ndarray:
+    """Each space or line feed before a word, and each comma or full stop after a to z."""
+    spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    follows_letter = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
+    return np.concatenate([spaces[begins_word[data[spaces + 1]]], stops[follows_letter]])
+
+
 class _Memo:
     """Encodes pieces of text, and remembers the first ``_MEMO_BYTES`` of them with their ids."""
 
