@@ -35,7 +35,10 @@ def test_a_query_begins_with_the_columns_of_its_statement(spark, sample_dir, tab
     found = query(spark, sample_dir)
     assert found.columns[: len(expected.columns)] == expected.columns
     rows = sorted(map(tuple, found.select(expected.columns).collect()))
-    assert rows == [pytest.approx(row, rel=1e-9) for row in sorted(expected.fetchall())]
+    assert rows == [
+        tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in row)
+        for row in sorted(expected.fetchall())
+    ]
 
 
 def test_held_out_toxicity_labels_are_mostly_predicted(spark, sample_dir, tables):
