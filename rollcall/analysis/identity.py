@@ -110,14 +110,15 @@ def similar_registrations(demographics: DataFrame, settings: Settings = DEFAULTS
         "block", "text as text_a", "text as text_b", "0 as distance"
     )
     alike = near_texts(names.select("block", "text")).unionByName(namesakes)
-    one_side = bearers.selectExpr("text as text_a", "block", "patient_id as one")
-    reaching = (
-        lookup(alike.withColumnRenamed("text_b", "text"), names, ["text", "block"])
-        .join(one_side, ["text_a", "block"])
-        .selectExpr("one", "distance", "text", "block", "explode(salts) as salt")
-    )
+
+    def with_bearers(rows: DataFrame, text: str) -> DataFrame:
+        named = lookup(rows.withColumnRenamed(text, "text"), names, ["text", "block"])
+        salted = named.withColumn("salt", F.explode("salts")).drop("salts", "bearers")
+        return salted.join(bearers, ["text", "block", "salt"]).drop("text", "salt")
+
+    one_side = with_bearers(alike, "text_a").withColumnRenamed("patient_id", "one")
     return (
-        reaching.join(bearers, ["text", "block", "salt"])
+        with_bearers(one_side, "text_b")
         .where("one <> patient_id")
         .groupBy(
             F.least("one", "patient_id").alias("patient_a"),
