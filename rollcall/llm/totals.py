@@ -5,20 +5,27 @@ common words into a few tasks. Here documents are dealt into *blocks* of a few m
 sums its own counts and sends them, packed, to the *buckets* that own the keys. A bucket adds them
 up and answers each block with the totals in the order asked. However common a key is, it travels
 once per block, and no table of counts is broadcast or collected.
+
+With very many blocks, a packed row would shrink to a single key, and the commonest key's bucket
+would hear from every block. So beyond ``MAX_FAN_OUT`` blocks, a bucket serves only a group of them
+and passes its sums on to a further *layer* of buckets. Two layers are enough for 256 TB.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from math import ceil
 from typing import Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.llm.arrays import (
     CHUNK_BYTES,
+    bounds_of,
     from_varints,
     joined_bytes,
     run_starts,
@@ -27,9 +34,15 @@ from rollcall.llm.arrays import (
 )
 from rollcall.llm.corpus import stage_and_free, text_size
 
+# The most rows that a block or bucket sends or receives in one step.
+MAX_FAN_OUT = 8192
+
 # A small corpus is divided this finely, at most, to give every shuffle partition some work.
 _SMALLEST_BLOCK_BYTES = 256 << 10
 
+_QUESTIONS = "asker bigint, bucket bigint, keys binary, counts binary"
+_ANSWERS = "asker bigint, bucket bigint, totals binary"
+
 
 class Counted(Protocol):
     """A block's evenly spread unsigned 64-bit keys, which may repeat, and their counts."""
@@ -47,62 +60,118 @@ def with_corpus_totals(
     finish: Callable[[Block, np.ndarray], pa.Table],
     schema: StructType | str,
     block_bytes: int = CHUNK_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Stage what ``finish`` makes of each block and the corpus-wide total of each of its keys.
 
     ``docs`` has ``doc_id`` and ``text``; rows with equal ids share a block. ``count`` is called
     twice on a block's rows, in any order, and must name the same set of keys both times.
     """
+    if max_fan_out < 2:
+        raise ValueError("a bucket must be allowed to hear from at least two blocks")
     size = text_size(docs)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = max(1, ceil(size / block_bytes), min(partitions, size // _SMALLEST_BLOCK_BYTES))
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
+    layer = _Layer(n_blocks, 1, max_fan_out)
 
     def ask(rows: pa.Table) -> pa.Table:
-        return _questions(count(rows), rows["block"][0].as_py(), n_blocks)
+        block = count(rows)
+        return layer.questions(rows["block"][0].as_py(), block.keys, block.counts)
 
     def receive(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = count(rows)
-        totals = from_varints(joined_bytes(answers.sort_by("bucket")["totals"])[0])
-        return finish(block, totals[np.unique(block.keys, return_inverse=True)[1]])
-
-    questions = blocks.groupBy("block").applyInArrow(
-        ask, "asker bigint, bucket bigint, keys binary, counts binary"
-    )
-    answers = questions.groupBy("bucket").applyInArrow(
-        _answers, "asker bigint, bucket bigint, totals binary"
-    )
+        return finish(block, _totals_of(block.keys, answers))
+
+    answers = _answered(blocks.groupBy("block").applyInArrow(ask, _QUESTIONS), layer.following)
     answered = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
     return stage_and_free(answered.applyInArrow(receive, schema))
 
 
+@dataclass(frozen=True)
+class _Layer:
+    """Buckets that each hold one range of the keys of one group of blocks, numbered by group.
+
+    The blocks themselves are the first layer, with one range. The last layer has one group.
+    """
+
+    n_groups: int
+    n_ranges: int
+    max_fan_out: int
+
+    @property
+    def fan_out(self) -> int:
+        """How many groups the following layer merges, and into how many parts it cuts a range."""
+        n_steps = 1
+        while self.max_fan_out**n_steps < self.n_groups:
+            n_steps += 1
+        return min(ceil(self.n_groups ** (1 / n_steps)), self.max_fan_out)
+
+    @property
+    def following(self) -> "_Layer":
+        n_groups = ceil(self.n_groups / self.fan_out)
+        return _Layer(n_groups, self.n_ranges * self.fan_out, self.max_fan_out)
+
+    def questions(self, asker: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """One row for each bucket of the following layer that owns any of the asker's keys."""
+        keys, sums, _ = _sums(keys, counts)
+        group, n_ranges = asker // self.n_ranges // self.fan_out, self.following.n_ranges
+        ranges = ((keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int64)
+        firsts = np.flatnonzero(run_starts(ranges))
+        cuts = np.append(firsts, len(keys))
+        packed, packed_bounds = to_varints(sums)
+        return pa.table(
+            {
+                "asker": np.full(len(firsts), asker),
+                "bucket": group * n_ranges + ranges[firsts],
+                "keys": split_bytes(keys, 8 * cuts),
+                "counts": split_bytes(packed, packed_bounds[cuts]),
+            }
+        )
+
+
+def _answered(questions: DataFrame, layer: _Layer) -> DataFrame:
+    """An answer to each question put to the layer, which asks onwards unless it is the last."""
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        _, sums, places = _sums(_keys(asked), _numbers(asked["counts"]))
+        return _answers(asked, sums[places])
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        return layer.questions(asked["bucket"][0].as_py(), _keys(asked), _numbers(asked["counts"]))
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answers(asked, _totals_of(_keys(asked), answers))
+
+    buckets = questions.groupBy("bucket")
+    if layer.n_groups == 1:
+        return buckets.applyInArrow(add_up, _ANSWERS)
+    answers = _answered(buckets.applyInArrow(pass_on, _QUESTIONS), layer.following)
+    return buckets.cogroup(answers.groupBy("asker")).applyInArrow(pass_back, _ANSWERS)
+
+
 def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, the sum of each, and every key's place among them."""
     distinct, places = np.unique(keys, return_inverse=True)
     return distinct, np.bincount(places, counts).astype(np.int64), places
 
 
-def _questions(block: Counted, number: int, n_buckets: int) -> pa.Table:
-    """One row for each bucket that owns any of the block's keys. Buckets own ranges of keys."""
-    keys, sums, _ = _sums(block.keys, block.counts)
-    buckets = ((keys >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
-    firsts = np.flatnonzero(run_starts(buckets))
-    cuts = np.append(firsts, len(keys))
-    counts, count_bounds = to_varints(sums)
-    return pa.table(
-        {
-            "asker": np.full(len(firsts), number),
-            "bucket": buckets[firsts],
-            "keys": split_bytes(keys, 8 * cuts),
-            "counts": split_bytes(counts, count_bounds[cuts]),
-        }
-    )
-
-
-def _answers(questions: pa.Table) -> pa.Table:
-    keys, key_bounds = joined_bytes(questions["keys"])
-    counts = from_varints(joined_bytes(questions["counts"])[0])
-    _, sums, places = _sums(keys.view(np.uint64), counts)
-    totals, total_bounds = to_varints(sums[places])
-    answers = split_bytes(totals, total_bounds[key_bounds // 8])
+def _keys(questions: pa.Table) -> np.ndarray:
+    return joined_bytes(questions["keys"])[0].view(np.uint64)
+
+
+def _numbers(packed: pa.ChunkedArray) -> np.ndarray:
+    return from_varints(joined_bytes(packed)[0])
+
+
+def _answers(questions: pa.Table, totals: np.ndarray) -> pa.Table:
+    """The totals of all the questions' keys, packed into one row for each question."""
+    packed, packed_bounds = to_varints(totals)
+    key_bounds = bounds_of(pc.binary_length(questions["keys"]).to_numpy() // 8)
+    answers = split_bytes(packed, packed_bounds[key_bounds])
     return questions.select(["asker", "bucket"]).append_column("totals", answers)
+
+
+def _totals_of(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The total of each of an asker's keys; its answers hold those of the distinct ones, sorted."""
+    return _numbers(answers.sort_by("bucket")["totals"])[np.unique(keys, return_inverse=True)[1]]
