@@ -113,16 +113,19 @@ def newest_issue() -> Column:
     return F.expr("if(bool_or(created_date is null), null, max(created_date)) as created_date")
 
 
-def attach(patients: DataFrame, *facts: DataFrame) -> DataFrame:
+def attach(patients: DataFrame, *facts: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """Every combination of each patient's facts, with nulls for a kind that they lack.
 
     Facts are counted first. A patient with very many combinations is given several *salts*: their
     most numerous kind of fact is dealt out over these, and the rest of their rows go to each.
+
+    ``sources`` has a ``patient_id`` and ``kind`` (a place in ``facts``) for every row that a fact
+    may come from. If even those rows make nobody heavy, the facts need not be made to be counted.
     """
-    heavy = _heavy_patients(facts)
-    if heavy.isEmpty():
+    kinds = reduce(DataFrame.union, (_of_kind(fact, kind) for kind, fact in enumerate(facts)))
+    if _heavy_patients(kinds if sources is None else sources, len(facts)).isEmpty():
         return reduce(lambda rows, fact: rows.join(fact, "patient_id", "left"), facts, patients)
-    heavy = broadcast_if_small(checkpoint(heavy))
+    heavy = broadcast_if_small(checkpoint(_heavy_patients(kinds, len(facts))))
     n_tasks = int(patients.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ["patient_id", "salt"]
 
@@ -165,6 +168,7 @@ def patient_details(
         *national_numbers(numbers, settings).values(),
         manual_demographics(demographics, settings),
         latest_postcodes(addresses, settings),
+        sources=_fact_sources(numbers, demographics, addresses, settings),
     )
     return combined.select(*SNAPSHOT_COLUMNS)
 
@@ -227,13 +231,29 @@ def current_rows(registry: Registry, settings: Settings = DEFAULTS) -> DataFrame
     return snapshot_text(rows.join(strip_commas(hospitals), "patient_id", "left"))
 
 
-def _heavy_patients(facts: Sequence[DataFrame]) -> DataFrame:
+def _of_kind(rows: DataFrame, kind: int | str) -> DataFrame:
+    return rows.selectExpr("patient_id", f"{kind} as kind")
+
+
+def _fact_sources(
+    numbers: DataFrame, demographics: DataFrame, addresses: DataFrame, settings: Settings
+) -> DataFrame:
+    """The rows behind the facts of ``patient_details``, without the columns that hold values."""
+    groups = list(settings.national_groups.values())
+    kinds = ", ".join(f"if(number_group_id = {group}, {k}, null)" for k, group in enumerate(groups))
+    national = numbers.where(is_manual(settings) & F.col("number_group_id").isin(groups))
+    return (
+        _of_kind(national, f"explode(array({kinds}))")
+        .union(_of_kind(demographics.where(is_manual(settings)), len(groups)))
+        .union(_of_kind(addresses.where(is_manual(settings)), len(groups) + 1))
+    )
+
+
+def _heavy_patients(kinds: DataFrame, n_kinds: int) -> DataFrame:
     """The patients who need more than one salt: their ``n_salts``, and ``largest`` kind of fact."""
-    kinds = (fact.selectExpr("patient_id", f"{kind} as kind") for kind, fact in enumerate(facts))
-    counts = [f"n_{kind}" for kind in range(len(facts))]
+    counts = [f"n_{kind}" for kind in range(n_kinds)]
     counted = (
-        reduce(DataFrame.union, kinds)
-        .where("patient_id is not null")
+        kinds.where("patient_id is not null")
         .groupBy("patient_id")
         .agg(*(F.expr(f"greatest(count_if(kind = {k}), 1) as {n}") for k, n in enumerate(counts)))
     )
