@@ -92,11 +92,13 @@ def learn_quality_rules(
 ) -> list[Rule]:
     """Rules that reject the documents whose ``quality`` label is 0, from a sample of the labels.
 
+    They follow ``BASE_RULES`` in the list, so they are learned from the documents that those leave.
     Null and conflicting labels are ignored. Without examples of both kinds there are no rules.
     """
     names = ["n_words", *_RATIOS]
     sample = text_statistics(labelled_sample(docs, labels, "quality", max_labelled))
-    rows = sorted(sample.select(F.xxhash64("doc_id"), "label", *names).collect())
+    uncovered = sample.where(first_match(BASE_RULES).isNull())
+    rows = sorted(uncovered.select(F.xxhash64("doc_id"), "label", *names).collect())
     statistics = {name: np.array([row[name] for row in rows], float) for name in names}
     return learn_decision_list(statistics, np.array([not row.label for row in rows], bool))
 

@@ -60,6 +60,13 @@ def test_learned_rules_reject_unseen_junk_and_keep_prose(spark):
     assert {row.rejected_by for row in judged.collect()} == {None, *map(str, rules)}
 
 
+def test_no_rule_is_learned_for_junk_that_a_base_rule_rejects(spark):
+    rng = random.Random(4)
+    texts = [prose(rng, 80) if n % 2 else f"{prose(rng, 4)} " * 20 for n in range(60)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(60)], LABELS)
+    assert learn_quality_rules(documents(spark, texts), labels) == []
+
+
 def test_base_rules_at_their_edges_with_odd_rows_and_clashing_columns(spark):
     distinct = [f"w{n}" for n in range(50)]
     texts = [distinct, distinct[1:], ["x"] * 25 + distinct[:25], ["x"] * 26 + distinct[:25]]
@@ -75,4 +82,6 @@ def test_nothing_is_learned_from_empty_tables_or_one_kind_of_label(spark):
     labels = spark.createDataFrame([(0, 0), (1, 0)], LABELS)
     assert learn_quality_rules(documents(spark, []), labels) == []
     assert learn_quality_rules(documents(spark, ["a", "b c"]), labels) == []
+    long_texts = [prose(random.Random(seed), 80) for seed in range(2)]
+    assert learn_quality_rules(documents(spark, long_texts), labels) == []
     assert apply_quality_rules(documents(spark, []), []).collect() == []
