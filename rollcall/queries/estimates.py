@@ -22,8 +22,9 @@ def approx_patients_per_hospital(
 ) -> DataFrame:
     """Each hospital's distinct patients in and up to each batch, from small stored sketches."""
     table = VersionedFolder(output_folder(spark, output))
-    sketches = table.update(estimates.refresh_sketches, Archive(spark, data_dir).snapshots())
-    return estimates.patients_over_time(sketches)
+    stored = table.read() if table.versions() else None
+    sketches = estimates.refresh_sketches(stored, Archive(spark, data_dir).snapshots())
+    return estimates.patients_over_time(table.write(sketches))
 
 
 def approx_address_age(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
