@@ -5,23 +5,24 @@ token, and its *suffix* is the same without the earliest. The tree holds the fre
 which the next token is distributed differently than after their suffix. Each token is scored in the
 longest context that the tree holds.
 
-Only the tree's shape is broadcast, and its size is bounded by ``2 * max_depth / min_share``. The
-next-token counts grow with the corpus; they are whole, and stay spread over the cluster.
+The tree grows with the corpus and is never gathered: each block of texts learns the corpus-wide
+totals of its own contexts only. A *phrase* is a context and its next token. Phrases are counted
+depth by depth, and the frequent ones are the contexts of the next depth. That misses none, since
+no phrase is more frequent than its context.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.arrays import CHUNK_BYTES, bounds_of, chunks, from_varints, mix, to_varints
-from rollcall.llm.corpus import stage_and_free, text_or_empty
-from rollcall.llm.totals import with_corpus_totals
+from rollcall.llm.arrays import CHUNK_BYTES, bounds_of, from_varints, mix, to_varints
+from rollcall.llm.corpus import text_or_empty
+from rollcall.llm.totals import StoredBlocks
 from rollcall.llm.words import WHITE_SPACE, split_words
 
 # The token that ends a text. In a context it stands for the text's start.
@@ -31,9 +32,9 @@ _ROOT = 0
 # What the unigram baseline adds to every count.
 _BASE_PSEUDOCOUNT = 0.1
 
-_EVIDENCE = (
-    "doc_ids array<bigint>, training array<boolean>, n_tokens array<bigint>, nodes binary, "
-    "counts binary"
+_TOKENS = (
+    "doc_ids array<bigint>, training array<boolean>, n_tokens array<bigint>, train_tokens bigint, "
+    "vocabulary binary, codes binary"
 )
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
@@ -45,14 +46,14 @@ _SCORES = (
 class TreeSettings:
     """Which contexts the tree retains, and how their distributions are smoothed.
 
-    A context has at most ``max_depth`` tokens, and precedes at least ``min_share`` of the training
-    tokens and ``min_count`` of them. Its Kullback-Leibler divergence from its suffix is at least
-    ``min_divergence`` nats. ``discount``, between 0 and 1, is taken from each next-token count and
-    shared out as the suffix's distribution has it.
+    A context has at most ``max_depth`` tokens, and precedes at least ``min_count`` training tokens,
+    and ``min_share`` of them all if that is set. Its Kullback-Leibler divergence from its suffix is
+    at least ``min_divergence`` nats. ``discount``, between 0 and 1, is taken from each next-token
+    count and shared out as the suffix's distribution has it.
     """
 
     max_depth: int = 5
-    min_share: float = 1e-4
+    min_share: float = 0.0
     min_count: int = 5
     min_divergence: float = 0.005
     discount: float = 0.9
@@ -78,53 +79,18 @@ def score_with_suffix_tree(
     """
     training = F.coalesce(is_training, F.lit(False)).alias("training")
     rows = docs.select(F.col("doc_id").cast("bigint"), text_or_empty(), training)
-    tree = _candidate_tree(rows.where("training").select("text"), settings)
-    evidence = with_corpus_totals(
-        rows, lambda block: _Events.of(block, tree), _Events.stored, _EVIDENCE, block_bytes
-    )
-    occurrences, followers = _sum_by_node(evidence, tree, _Evidence.sizes)
-    tree = replace(tree, occurrences=occurrences, followers=followers.round())
-    _, gains = _sum_by_node(evidence, tree, _Evidence.gains)
-    return _scores(evidence, tree.pruned(gains))
+    blocks = StoredBlocks.of(rows, _packed, _TOKENS, block_bytes)
+    train_tokens = blocks.rows.agg(F.sum("train_tokens")).first()[0] or 0
 
+    def each(method: Callable) -> Callable:
+        return lambda row, totals: method(_Block(row, totals, settings, train_tokens))
 
-@dataclass(frozen=True)
-class _Tree:
-    """Arrays by node, shorter contexts first. ``followers`` counts the distinct next tokens."""
-
-    settings: TreeSettings
-    contexts: np.ndarray
-    depths: np.ndarray
-    suffixes: np.ndarray
-    occurrences: np.ndarray | None = None
-    followers: np.ndarray | None = None
-    retained: np.ndarray | None = None
-
-    def pruned(self, gains: np.ndarray) -> "_Tree":
-        """Retain the contexts that pass the divergence test, and the suffixes that lead to them."""
-        least = max(self.settings.min_count, self.settings.min_share * self.occurrences[0])
-        diverges = gains >= self.settings.min_divergence * self.occurrences
-        retained = (self.occurrences >= least) & diverges | (self.depths == 0)
-        for _ in range(self.settings.max_depth):
-            retained[self.suffixes[retained]] = True
-        return replace(self, retained=retained)
-
-    def ancestors(self, depth: int) -> np.ndarray:
-        """Each node cut down to at most ``depth`` tokens."""
-        nodes = np.arange(len(self.contexts))
-        for _ in range(depth, self.settings.max_depth):
-            nodes = np.where(self.depths[nodes] > depth, self.suffixes[nodes], nodes)
-        return nodes
-
-    def smoothed(
-        self, nodes: np.ndarray, counts: np.ndarray, in_suffix: np.ndarray, left_out: int = 0
-    ) -> np.ndarray:
-        """The chances of tokens that follow the nodes ``counts`` times, less ``left_out``."""
-        seen = self.occurrences[nodes] - left_out
-        followers = self.followers[nodes] - left_out * (counts == 1)
-        discount = self.settings.discount
-        mass = np.maximum(counts - left_out - discount, 0) + discount * followers * in_suffix
-        return np.where(seen > 0, mass / np.maximum(seen, 1), in_suffix)
+    for _ in range(settings.max_depth + 1):
+        blocks = blocks.with_totals(each(_Block.next_phrases))
+    blocks = blocks.with_totals(each(_Block.follower_shares), settle=np.rint)
+    blocks = blocks.with_totals(each(_Block.excess_gains), settle=lambda excess: excess >= 0)
+    blocks = blocks.with_totals(each(_Block.needed_contexts))
+    return blocks.map(each(_Block.scores), _SCORES)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -133,188 +99,157 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.bounds[1:], _END), np.diff(words.bounds) + 1
 
 
-def _lengthened(
-    tokens: np.ndarray, at: np.ndarray, contexts: np.ndarray, depth: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the contexts before ``at`` can grow to ``depth`` tokens, and what they become."""
-    can_grow = (tokens[at - depth + 1] != _END) | (depth == 1)
-    return can_grow, mix(contexts[can_grow] + tokens[at[can_grow] - depth])
-
-
-def _frequent_contexts(texts: pa.Array, settings: TreeSettings) -> Iterator[pa.RecordBatch]:
-    """Count the contexts that have at least half of ``min_share`` in these texts."""
-    tokens, _ = _tokens(texts)
-    at = np.arange(len(tokens))
-    suffixes = contexts = np.full(len(tokens), _ROOT, np.uint64)
-    for depth in range(settings.max_depth + 1):
-        distinct, places, counts = np.unique(contexts, return_inverse=True, return_counts=True)
-        suffix_of = np.empty_like(distinct)
-        suffix_of[places] = suffixes
-        frequent = counts >= settings.min_share / 2 * len(tokens)
-        yield pa.record_batch(
-            {
-                "depth": np.full(frequent.sum(), depth),
-                "context": distinct[frequent].view(np.int64),
-                "suffix": suffix_of[frequent].view(np.int64),
-                "n": counts[frequent],
-            }
-        )
-        at, suffixes = at[frequent[places]], contexts[frequent[places]]
-        can_grow, contexts = _lengthened(tokens, at, suffixes, depth + 1)
-        at, suffixes = at[can_grow], suffixes[can_grow]
-
-
-def _candidate_tree(texts: DataFrame, settings: TreeSettings) -> _Tree:
-    """A tree that includes every context with ``min_share`` of the tokens.
-
-    Chunks keep quiet about a context under half that share, which hides less than half the share of
-    the whole. So the other half is reported, and at most ``2 / min_share`` per depth have as much.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            yield from _frequent_contexts(chunk["text"], settings)
-
-    reports = texts.mapInArrow(count, "depth bigint, context bigint, suffix bigint, n bigint")
-    sums = stage_and_free(reports.groupBy("depth", "context", "suffix").agg(F.sum("n").alias("n")))
-    n_tokens = sums.agg(F.max("n")).first()[0] or 0
-    found = sums.where((F.col("depth") > 0) & (F.col("n") >= settings.min_share / 2 * n_tokens))
-    nodes = [(0, _ROOT, _ROOT), *sorted(row[:3] for row in found.collect())]
-    depths, contexts, suffixes = np.array(nodes, np.int64).T.copy()
-    suffix_nodes = pc.index_in(suffixes, pa.array(contexts)).to_numpy()
-    return _Tree(settings, contexts.view(np.uint64), depths, suffix_nodes)
-
-
-@dataclass(frozen=True)
-class _Events:
-    """A block's tokens, each with its deepest node, and a key for it after each of its contexts."""
-
-    rows: pa.Table
-    n_tokens: np.ndarray
-    nodes: np.ndarray
-    keys: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table, tree: _Tree) -> "_Events":
-        tokens, n_tokens = _tokens(rows["text"])
-        training = np.repeat(rows["training"].to_numpy(), n_tokens)
-        at, contexts = np.arange(len(tokens)), np.full(len(tokens), _ROOT, np.uint64)
-        nodes, keys, counts = np.zeros(len(tokens), np.int64), [], []
-        for depth in range(tree.settings.max_depth + 1):
-            found = pc.index_in(contexts, pa.array(tree.contexts)).fill_null(-1).to_numpy()
-            at, contexts = at[found >= 0], contexts[found >= 0]
-            nodes[at] = found[found >= 0]
-            keys.append(mix(contexts + tokens[at]))
-            counts.append(training[at])
-            can_grow, contexts = _lengthened(tokens, at, contexts, depth + 1)
-            at = at[can_grow]
-        return cls(rows, n_tokens, nodes, np.concatenate(keys), np.concatenate(counts))
-
-    def stored(self, totals: np.ndarray) -> pa.Table:
-        """The one row of evidence for this block."""
-        return pa.table(
-            {
-                "doc_ids": pa.array([self.rows["doc_id"].to_pylist()], pa.list_(pa.int64())),
-                "training": [self.rows["training"].to_pylist()],
-                "n_tokens": [self.n_tokens],
-                "nodes": [zstandard.compress(to_varints(self.nodes)[0], 1)],
-                "counts": [zstandard.compress(to_varints(totals)[0], 1)],
-            }
-        )
-
-
-class _Evidence:
-    """A stored block: how often training has each of its tokens after each of their contexts."""
-
-    def __init__(self, row: dict, tree: _Tree):
-        self.row, self.tree = row, tree
-        self.training = np.repeat(row["training"], row["n_tokens"])
-        self.nodes, self.counts = (
-            from_varints(np.frombuffer(zstandard.decompress(row[name]), np.uint8))
-            for name in ("nodes", "counts")
-        )
+def _packed(rows: pa.Table) -> pa.Table:
+    """A block as one row, in which the commonest tokens have the shortest codes."""
+    tokens, n_tokens = _tokens(rows["text"])
+    encoded = pa.array(tokens).dictionary_encode()
+    vocabulary, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    commonest_first = np.argsort(-np.bincount(codes), kind="stable")
+    return pa.table(
+        {
+            "doc_ids": pa.array([rows["doc_id"].to_pylist()], pa.list_(pa.int64())),
+            "training": [rows["training"].to_pylist()],
+            "n_tokens": [n_tokens],
+            "train_tokens": [n_tokens[rows["training"].to_numpy()].sum()],
+            "vocabulary": [vocabulary[commonest_first].tobytes()],
+            "codes": [zstandard.compress(to_varints(np.argsort(commonest_first)[codes])[0], 1)],
+        }
+    )
 
-    @classmethod
-    def read(cls, batches: Iterator[pa.RecordBatch], tree: _Tree) -> Iterator["_Evidence"]:
-        return (cls(row.as_py(), tree) for batch in batches for row in batch.to_struct_array())
 
-    def levels(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each depth: the wanted tokens that have such a context, its node, and their count."""
-        depths, start = self.tree.depths[self.nodes], 0
-        for depth in range(depths.max() + 1):
-            at = np.flatnonzero(depths >= depth)
-            counts, start = self.counts[start : start + len(at)], start + len(at)
-            at, counts = at[wanted[at]], counts[wanted[at]]
-            yield at, self.tree.ancestors(depth)[self.nodes[at]], counts
+class _Block:
+    """A block's tokens, and the part of the tree that they reach, as far as it has been counted.
 
-    def sizes(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """A token that follows a node ``n`` times adds ``1 / n`` each time, so 1 in all."""
-        return ((nodes, 1 / counts) for _, nodes, counts in self.levels(self.training))
+    ``totals`` has the counts of the phrases of each depth. Then follow, for each context, the
+    number of its distinct next tokens, whether it diverges, and whether any block needs it.
 
-    def gains(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each token's log ratio of its chance after a node to that after the node's suffix.
+    A *node* is a place in ``contexts`` and ``occurrences``. For each depth, ``levels`` has the
+    tokens that follow a frequent context, its node, and how often training has them after it.
+    """
 
-        Their mean is the divergence. Each token is left out of the counts that predict it; with a
+    def __init__(
+        self, row: pa.Table, totals: list[np.ndarray], settings: TreeSettings, train_tokens: int
+    ):
+        self.row, self.settings = row, settings
+        self.n_tokens = row["n_tokens"][0].values.to_numpy()
+        self.training = np.repeat(row["training"][0].as_py(), self.n_tokens)
+        vocabulary = np.frombuffer(row["vocabulary"][0].as_py(), np.uint64)
+        codes = from_varints(np.frombuffer(zstandard.decompress(row["codes"][0].as_py()), np.uint8))
+        self.tokens, self.levels = vocabulary[codes], []
+        self.contexts, self.occurrences = np.array([_ROOT], np.uint64), np.array([train_tokens])
+        self.at, self.nodes = np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        self.context_totals = totals[settings.max_depth + 1 :]
+        for depth, counts in enumerate(totals[: settings.max_depth + 1]):
+            keys = self._phrases() if depth else mix(_ROOT + vocabulary)
+            phrases, places = np.unique(keys, return_inverse=True)
+            places = places if depth else places[codes]
+            self.levels.append((self.at, self.nodes, counts[places]))
+            if depth < settings.max_depth:
+                self._descend(depth, phrases, counts, places)
+
+    def next_phrases(self) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases of the first depth not yet counted; those of training texts count."""
+        return self._phrases(), self.training[self.at]
+
+    def follower_shares(self) -> tuple[np.ndarray, np.ndarray]:
+        """A token that follows a context ``n`` times adds ``1 / n`` each time, so 1 in all."""
+        shares = np.zeros(len(self.contexts))
+        for _, nodes, counts in self._training_levels():
+            shares += np.bincount(nodes, 1 / counts, len(shares))
+        return self.contexts, shares
+
+    def excess_gains(self) -> tuple[np.ndarray, np.ndarray]:
+        """By how much the gains of the tokens after each context exceed ``min_divergence``.
+
+        A gain is the log ratio of a token's chance after a context to that after its suffix, and
+        their mean is the divergence. Each token is left out of the counts that predict it; with a
         large vocabulary, every context would otherwise seem to diverge.
         """
-        chances = self._even_chances()
-        for at, nodes, counts in self.levels(self.training):
-            longer = self.tree.smoothed(nodes, counts, chances[at], left_out=1)
-            yield nodes, np.log(longer / chances[at])
+        (followers,) = self._totals_by_node()
+        chances, excess = self._even_chances(followers), np.zeros(len(self.contexts))
+        for at, nodes, counts in self._training_levels():
+            longer = self._smoothed(nodes, counts, followers, chances[at], left_out=1)
+            gains = np.log(longer / chances[at])
+            excess += np.bincount(nodes, gains - self.settings.min_divergence, len(excess))
             chances[at] = longer
-
-    def scores(self) -> pa.RecordBatch:
-        tree, n_tokens = self.tree, np.array(self.row["n_tokens"])
-        chances, lengths = self._even_chances(), np.zeros(len(self.nodes))
-        for depth, (at, nodes, counts) in enumerate(self.levels(np.ones(len(self.nodes), bool))):
-            used = tree.retained[nodes]
+        return self.contexts, excess
+
+    def needed_contexts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Mark the contexts that pass the divergence test, and the suffixes that lead to them."""
+        _, diverges = self._totals_by_node()
+        needed, leads_on = diverges > 0, np.zeros(len(self.tokens), bool)
+        needed[0] = True
+        for at, nodes, _ in reversed(self.levels):
+            leads_on[at] |= needed[nodes]
+            needed[nodes[leads_on[at]]] = True
+        return self.contexts, needed
+
+    def scores(self) -> pa.Table:
+        followers, _, retained = self._totals_by_node()
+        chances, lengths = self._even_chances(followers), np.zeros(len(self.tokens))
+        for depth, (at, nodes, counts) in enumerate(self.levels):
+            used = retained[nodes] > 0
             at = at[used]
-            chances[at], lengths[at] = tree.smoothed(nodes[used], counts[used], chances[at]), depth
-        unigrams, firsts = self.counts[: len(self.nodes)], bounds_of(n_tokens)[:-1]
-        base_total = tree.occurrences[0] + _BASE_PSEUDOCOUNT * (tree.followers[0] + 1)
+            chances[at] = self._smoothed(nodes[used], counts[used], followers, chances[at])
+            lengths[at] = depth
+        (_, _, unigrams), firsts = self.levels[0], bounds_of(self.n_tokens)[:-1]
+        base_total = self.occurrences[0] + _BASE_PSEUDOCOUNT * (followers[0] + 1)
         base_chances = (unigrams + _BASE_PSEUDOCOUNT) / base_total
-        return pa.record_batch(
+        return pa.table(
             {
-                "doc_id": pa.array(self.row["doc_ids"], pa.int64()),
-                "held_out": ~np.array(self.row["training"]),
-                "n_tokens": n_tokens,
+                "doc_id": self.row["doc_ids"][0].values,
+                "held_out": ~self.training[firsts],
+                "n_tokens": self.n_tokens,
                 "n_known": np.add.reduceat(unigrams > 0, firsts, dtype=np.int64),
-                "train_tokens": np.full(len(firsts), int(tree.occurrences[0])),
+                "train_tokens": np.full(len(firsts), self.occurrences[0]),
                 "base_score": np.add.reduceat(np.log10(base_chances), firsts),
                 "score": np.add.reduceat(np.log10(chances), firsts),
-                "mean_context": np.add.reduceat(lengths, firsts) / n_tokens,
+                "mean_context": np.add.reduceat(lengths, firsts) / self.n_tokens,
             }
         )
 
-    def _even_chances(self) -> np.ndarray:
-        return np.full(len(self.nodes), 1 / (self.tree.followers[0] + 1))
-
+    def _phrases(self) -> np.ndarray:
+        return mix(self.contexts[self.nodes] + self.tokens[self.at])
 
-def _sum_by_node(
-    evidence: DataFrame, tree: _Tree, measure: Callable[[_Evidence], Iterator[tuple]]
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each node, the number and the sum of the values that ``measure`` gives it."""
-    n_nodes = len(tree.contexts)
+    def _descend(
+        self, depth: int, phrases: np.ndarray, counts: np.ndarray, places: np.ndarray
+    ) -> None:
+        """Make each frequent phrase the context of the token after it.
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, sums = np.zeros(n_nodes, np.int64), np.zeros(n_nodes)
-        for block in _Evidence.read(batches, tree):
-            for nodes, values in measure(block):
-                numbers += np.bincount(nodes, minlength=n_nodes)
-                sums += np.bincount(nodes, values, n_nodes)
-        seen = np.flatnonzero(numbers)
-        yield pa.record_batch({"node": seen, "number": numbers[seen], "value": sums[seen]})
-
-    parts = evidence.mapInArrow(add_up, "node bigint, number bigint, value double")
-    numbers, sums = np.zeros(n_nodes), np.zeros(n_nodes)
-    for node, number, value in parts.groupBy("node").sum("number", "value").collect():
-        numbers[node], sums[node] = number, value
-    return numbers, sums
-
-
-def _scores(evidence: DataFrame, tree: _Tree) -> DataFrame:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (block.scores() for block in _Evidence.read(batches, tree))
-
-    return evidence.mapInArrow(score, _SCORES)
+        No context reaches back into another text, but an end alone is the next text's start.
+        """
+        least = max(1, self.settings.min_count, self.settings.min_share * self.occurrences[0])
+        goes_on = (counts >= least)[places] & ((self.tokens[self.at] != _END) | (depth == 0))
+        places, is_context = places[goes_on], np.zeros(len(phrases), bool)
+        is_context[places] = True
+        self.at = (self.at[goes_on] + 1) % len(self.tokens)
+        self.nodes = (len(self.contexts) - 1 + np.cumsum(is_context))[places]
+        self.contexts = np.append(self.contexts, phrases[is_context])
+        self.occurrences = np.append(self.occurrences, counts[is_context])
+
+    def _training_levels(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for at, nodes, counts in self.levels:
+            wanted = self.training[at]
+            yield at[wanted], nodes[wanted], counts[wanted]
+
+    def _totals_by_node(self) -> list[np.ndarray]:
+        _, places = np.unique(self.contexts, return_inverse=True)
+        return [totals[places] for totals in self.context_totals]
+
+    def _even_chances(self, followers: np.ndarray) -> np.ndarray:
+        return np.full(len(self.tokens), 1 / (followers[0] + 1))
+
+    def _smoothed(
+        self,
+        nodes: np.ndarray,
+        counts: np.ndarray,
+        followers: np.ndarray,
+        in_suffix: np.ndarray,
+        left_out: int = 0,
+    ) -> np.ndarray:
+        """The chances of tokens that follow the nodes ``counts`` times, less ``left_out``."""
+        seen = self.occurrences[nodes] - left_out
+        followers = followers[nodes] - left_out * (counts == 1)
+        discount = self.settings.discount
+        mass = np.maximum(counts - left_out - discount, 0) + discount * followers * in_suffix
+        return np.where(seen > 0, mass / np.maximum(seen, 1), in_suffix)

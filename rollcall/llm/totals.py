@@ -12,7 +12,8 @@ and passes its sums on to a further *layer* of buckets. Two layers are enough fo
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 from math import ceil
 from typing import Protocol, TypeVar
 
@@ -67,13 +68,7 @@ def with_corpus_totals(
     ``docs`` has ``doc_id`` and ``text``; rows with equal ids share a block. ``count`` is called
     twice on a block's rows, in any order, and must name the same set of keys both times.
     """
-    if max_fan_out < 2:
-        raise ValueError("a bucket must be allowed to hear from at least two blocks")
-    size = text_size(docs)
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = max(1, ceil(size / block_bytes), min(partitions, size // _SMALLEST_BLOCK_BYTES))
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
-    layer = _Layer(n_blocks, 1, max_fan_out)
+    blocks, layer = _dealt(docs, block_bytes, max_fan_out)
 
     def ask(rows: pa.Table) -> pa.Table:
         block = count(rows)
@@ -88,16 +83,93 @@ def with_corpus_totals(
     return stage_and_free(answered.applyInArrow(receive, schema))
 
 
+@dataclass(frozen=True)
+class StoredBlocks:
+    """Blocks that ask for totals in several steps, each time knowing the earlier answers.
+
+    A block is given to a function as its stored rows and one array for each step so far, which
+    holds the totals of the distinct keys that it asked for, in the order of those keys.
+    """
+
+    rows: DataFrame
+    answers: DataFrame
+    layer: "_Layer"
+    n_steps: int = 0
+
+    @classmethod
+    def of(
+        cls,
+        docs: DataFrame,
+        pack: Callable[[pa.Table], pa.Table],
+        schema: str,
+        block_bytes: int = CHUNK_BYTES,
+        max_fan_out: int = MAX_FAN_OUT,
+    ) -> "StoredBlocks":
+        """Stage the one row that ``pack`` makes of each block of ``docs``."""
+        blocks, layer = _dealt(docs, block_bytes, max_fan_out)
+
+        def store(rows: pa.Table) -> pa.Table:
+            return pack(rows).append_column("block", rows["block"][:1])
+
+        rows = blocks.groupBy("block").applyInArrow(store, f"{schema}, block bigint")
+        answers = docs.sparkSession.createDataFrame([], f"{_ANSWERS}, step int").limit(0)
+        return cls(stage_and_free(rows), answers, layer)
+
+    def with_totals(
+        self,
+        count: Callable[[pa.Table, list[np.ndarray]], tuple[np.ndarray, np.ndarray]],
+        settle: Callable[[np.ndarray], np.ndarray] | None = None,
+    ) -> "StoredBlocks":
+        """Take one more step: sum the keys and counts that ``count`` gives for each block.
+
+        With ``settle``, any real numbers are summed, and it turns their sums into whole totals.
+        """
+        layer = replace(self.layer, settle=settle)
+
+        def ask(row: pa.Table, totals: list[np.ndarray]) -> pa.Table:
+            return layer.questions(row["block"][0].as_py(), *count(row, totals))
+
+        answers = stage_and_free(_answered(self.map(ask, _QUESTIONS), layer.following))
+        answers = self.answers.union(answers.withColumn("step", F.lit(self.n_steps)))
+        return replace(self, answers=answers, n_steps=self.n_steps + 1)
+
+    def map(self, use: Callable[[pa.Table, list[np.ndarray]], pa.Table], schema: str) -> DataFrame:
+        """What ``use`` makes of each block and its totals."""
+        steps = np.arange(self.n_steps + 1)
+
+        def receive(row: pa.Table, answers: pa.Table) -> pa.Table:
+            answers = answers.sort_by([("step", "ascending"), ("bucket", "ascending")])
+            packed, bounds = joined_bytes(answers["totals"])
+            cuts = bounds[np.searchsorted(answers["step"].to_numpy(), steps)]
+            return use(row, [from_varints(packed[start:end]) for start, end in pairwise(cuts)])
+
+        answered = self.rows.groupBy("block").cogroup(self.answers.groupBy("asker"))
+        return answered.applyInArrow(receive, schema)
+
+
+def _dealt(docs: DataFrame, block_bytes: int, max_fan_out: int) -> tuple[DataFrame, "_Layer"]:
+    """The rows with the number of their ``block``, and the layer that the blocks form."""
+    if max_fan_out < 2:
+        raise ValueError("a bucket must be allowed to hear from at least two blocks")
+    size = text_size(docs)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = max(1, ceil(size / block_bytes), min(partitions, size // _SMALLEST_BLOCK_BYTES))
+    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
+    return blocks, _Layer(n_blocks, 1, max_fan_out)
+
+
 @dataclass(frozen=True)
 class _Layer:
     """Buckets that each hold one range of the keys of one group of blocks, numbered by group.
 
-    The blocks themselves are the first layer, with one range. The last layer has one group.
+    The blocks themselves are the first layer, with one range. The last layer has one group. With
+    ``settle``, counts travel as doubles, and the last layer answers with what it makes of the sums.
     """
 
     n_groups: int
     n_ranges: int
     max_fan_out: int
+    settle: Callable[[np.ndarray], np.ndarray] | None = None
 
     @property
     def fan_out(self) -> int:
@@ -110,7 +182,7 @@ class _Layer:
     @property
     def following(self) -> "_Layer":
         n_groups = ceil(self.n_groups / self.fan_out)
-        return _Layer(n_groups, self.n_ranges * self.fan_out, self.max_fan_out)
+        return _Layer(n_groups, self.n_ranges * self.fan_out, self.max_fan_out, self.settle)
 
     def questions(self, asker: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         """One row for each bucket of the following layer that owns any of the asker's keys."""
@@ -119,7 +191,10 @@ class _Layer:
         ranges = ((keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int64)
         firsts = np.flatnonzero(run_starts(ranges))
         cuts = np.append(firsts, len(keys))
-        packed, packed_bounds = to_varints(sums)
+        if self.settle:
+            packed, packed_bounds = sums, 8 * np.arange(len(sums) + 1)
+        else:
+            packed, packed_bounds = to_varints(sums.astype(np.int64))
         return pa.table(
             {
                 "asker": np.full(len(firsts), asker),
@@ -129,16 +204,22 @@ class _Layer:
             }
         )
 
+    def counts(self, questions: pa.Table) -> np.ndarray:
+        """The counts that the questions carry, end to end."""
+        packed, _ = joined_bytes(questions["counts"])
+        return packed.view(np.float64) if self.settle else from_varints(packed)
+
 
 def _answered(questions: DataFrame, layer: _Layer) -> DataFrame:
     """An answer to each question put to the layer, which asks onwards unless it is the last."""
 
     def add_up(asked: pa.Table) -> pa.Table:
-        _, sums, places = _sums(_keys(asked), _numbers(asked["counts"]))
-        return _answers(asked, sums[places])
+        _, sums, places = _sums(_keys(asked), layer.counts(asked))
+        totals = layer.settle(sums) if layer.settle else sums
+        return _answers(asked, totals.astype(np.int64)[places])
 
     def pass_on(asked: pa.Table) -> pa.Table:
-        return layer.questions(asked["bucket"][0].as_py(), _keys(asked), _numbers(asked["counts"]))
+        return layer.questions(asked["bucket"][0].as_py(), _keys(asked), layer.counts(asked))
 
     def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
         return _answers(asked, _totals_of(_keys(asked), answers))
@@ -153,7 +234,7 @@ def _answered(questions: DataFrame, layer: _Layer) -> DataFrame:
 def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, the sum of each, and every key's place among them."""
     distinct, places = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(places, counts).astype(np.int64), places
+    return distinct, np.bincount(places, counts), places
 
 
 def _keys(questions: pa.Table) -> np.ndarray:

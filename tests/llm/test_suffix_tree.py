@@ -87,6 +87,21 @@ def test_scores_equal_those_of_a_plain_tree(spark):
     assert sum(row.score for row in held_out) > 0.8 * sum(row.base_score for row in held_out)
 
 
+def test_a_rare_context_is_retained_however_much_other_text_there_is(spark):
+    rare = ["p one two three four left"] * 5 + ["q one two three four right"] * 5
+    texts = [rare[0], *rare, *["too few times"] * 4, *["a b " * 1000] * 60]
+    plain = PlainTree(texts[1:], TreeSettings(min_share=0))
+    assert tuple(b"p one two three four".split()) in plain.retained
+    assert (b"too",) not in plain.retained
+
+    docs, is_training = documents(spark, texts), F.col("doc_id") > 0
+    rows = sorted(score_with_suffix_tree(docs, is_training, block_bytes=20_000).collect())
+    for row, text in zip(rows, texts, strict=True):
+        assert row[2:7] == pytest.approx(plain.scores(text))
+        used = [plain.retained.intersection(contexts) for contexts, _ in plain.events(text)]
+        assert row.mean_context == pytest.approx(sum(max(map(len, u)) for u in used) / len(used))
+
+
 def test_repeated_rows_count_each_time_whatever_else_the_table_has(spark):
     rows = [(1, "a b"), (1, "a b"), (None, "a c")]
     docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "0 block", "'x' training")

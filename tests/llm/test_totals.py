@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from rollcall.llm.arrays import CHUNK_BYTES, mix
-from rollcall.llm.totals import MAX_FAN_OUT, _Layer, with_corpus_totals
+from rollcall.llm.totals import MAX_FAN_OUT, StoredBlocks, _Layer, with_corpus_totals
 from rollcall.llm.words import WHITE_SPACE, split_words
 from tests.llm.support import documents, prose
 
@@ -58,3 +58,25 @@ def test_a_hundred_terabytes_take_two_layers_of_about_as_many_buckets_as_blocks(
     blocks = _Layer((100 << 40) // CHUNK_BYTES, 1, MAX_FAN_OUT)
     last = blocks.following.following
     assert last.n_groups == 1 and last.n_ranges == pytest.approx(blocks.n_groups, rel=0.01)
+
+
+def test_stored_blocks_sum_real_numbers_through_layers_from_earlier_totals(spark):
+    keys = np.array([1, 1 << 63], np.uint64)
+
+    def pack(rows):
+        return pa.table({"n": [len(rows)]})
+
+    def count(row, _):
+        return keys, np.full(2, row["n"][0].as_py())
+
+    def share(row, totals):
+        return keys, np.array([3, -2]) * row["n"][0].as_py() / totals[0]
+
+    def report(_, totals):
+        return pa.table({"totals": [np.concatenate(totals)]})
+
+    docs = spark.range(50).selectExpr("id as doc_id", "'' as text")
+    blocks = StoredBlocks.of(docs, pack, "n bigint", block_bytes=200, max_fan_out=3)
+    blocks = blocks.with_totals(count).with_totals(share, lambda sums: np.rint(sums + 10))
+    found = blocks.map(report, "totals array<bigint>").collect()
+    assert len(found) > 3 and all(row.totals == [50, 50, 13, 8] for row in found)
