@@ -23,6 +23,7 @@ from rollcall.operators.graphs import connected_components
 from rollcall.operators.joins import lookup
 from rollcall.operators.matching import is_traced
 from rollcall.operators.ordering import first_per_key, last_per_key, number_rows
+from rollcall.operators.similarity import near_texts
 from rollcall.settings import DEFAULTS, Settings
 
 MIN_CONFIDENCE = 0.9
@@ -66,6 +67,12 @@ _CLOSE = {
     "gender": "false",
     "postcode": "levenshtein(x.postcode, y.postcode, 1) > 0",
 }
+# The same, for searching a crowd: how many edits are close, and which names can stand for another.
+_CLOSE_EDITS = {"nhs_no": 2, "first_name": 2, "last_name": 2, "birth_date": 1, "postcode": 1}
+_STAND_INS = {
+    "first_name": ("alias_first_name", "last_name"),
+    "last_name": ("alias_last_name", "first_name"),
+}
 
 # A first guess at the chances of differing, being close and being equal.
 _START = MatchModel(
@@ -210,7 +217,8 @@ def _candidate_pairs(variants: DataFrame, n_profiles: int) -> DataFrame:
     """Pair the variants ``x, y`` of all profiles that share a block.
 
     A crowded block is divided again by each detail in turn, so two of its members still meet if
-    they agree on any detail that few of the others share. They all meet its first member too.
+    they agree on any detail that few of the others share. They all meet its first member too, and
+    every member with a detail that is close to their own.
 
     One more block per profile is drawn by lot. Its pairs are strangers, without whom the model
     could not learn how often details agree by chance; they never become links.
@@ -223,7 +231,7 @@ def _candidate_pairs(variants: DataFrame, n_profiles: int) -> DataFrame:
     by_lot = f"if(is_newest, pmod(xxhash64(profile_id), {n_profiles // 2 + 1}), null), false"
     blocks = f"stack({len(_BLOCKING_KEYS) + 1}, {', '.join([*keyed, by_lot])}) as (block, keyed)"
     entries = variants.selectExpr("profile_id", "struct(*) as x", blocks, "-1 as divided_by")
-    details = ", ".join(f"x.{detail}" for detail in _CLOSE)
+    details = ", ".join([*(f"x.{detail}" for detail in _CLOSE), "string(year(x.birth_date))"])
     pairs = []
     while True:
         order = [F.desc("x.is_newest"), "x"]
@@ -237,6 +245,9 @@ def _candidate_pairs(variants: DataFrame, n_profiles: int) -> DataFrame:
         crowded = members.where(f"n > {MAX_BLOCK}")
         if crowded.isEmpty():
             return reduce(DataFrame.union, pairs).where("x.profile_id < y.profile_id")
+        # Later blocks are parts of the first ones, so one search finds all their close pairs too.
+        if len(pairs) == 1:
+            pairs.append(_close_pairs(crowded))
         entries = (
             crowded.selectExpr("*", f"posexplode(array({details})) as (detail, value)")
             .where("detail > divided_by and value is not null")
@@ -245,6 +256,27 @@ def _candidate_pairs(variants: DataFrame, n_profiles: int) -> DataFrame:
         )
 
 
+def _close_pairs(members: DataFrame) -> DataFrame:
+    """All pairs ``x, y`` of one block with a slightly misspelt detail, an alias or a name swap."""
+    details = ", ".join(
+        f"struct('{detail}' as detail, {edits} as edits, x.{detail} as text, "
+        f"array({', '.join(f'x.{name}' for name in _STAND_INS.get(detail, ()))}) as stand_ins)"
+        for detail, edits in _CLOSE_EDITS.items()
+    )
+    values = members.selectExpr("block", "keyed", "x", f"inline(array({details}))")
+    values = values.withColumn("block", F.xxhash64("block", "detail"))
+    held = values.where("text is not null").select("block", "text", "x")
+    near = near_texts(stage(held.drop("x").distinct())).selectExpr(
+        "block", "distance", "stack(2, text_a, text_b, text_b, text_a) as (text, sought)"
+    )
+    misspelt = values.join(stage(near), ["block", "text"]).where("distance <= edits")
+    renamed = values.withColumn("sought", F.explode("stand_ins")).where("not sought <=> text")
+    seekers = misspelt.drop("distance").unionByName(renamed)
+    seekers = seekers.selectExpr("block", "keyed", "sought as text", "x as y")
+    met = seekers.join(held, ["block", "text"])
+    return met.selectExpr("block", "keyed", "stack(2, y, x, x, y) as (y, x)")
+
+
 def _compare(pairs: DataFrame) -> DataFrame:
     """Rate each detail of profiles ``a, b`` at its best: 0 different, 1 close, 2 equal, or null."""
     levels = (

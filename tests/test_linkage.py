@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from rollcall.models.linkage import MAX_BLOCK
+from rollcall.models.linkage import MAX_BLOCK, _candidate_pairs
 from rollcall.queries.identity import probabilistic_patient_linkage
 from tests.support import write_tables
 from tests.worked_example import Y2020, Y2021
@@ -86,3 +86,38 @@ def test_both_registrations_are_one_person(person_of, case):
 
 def test_a_catch_all_chains_nobody_together(person_of):
     assert len({person_of[f"original {number}"] for number in range(300)}) == 300
+
+
+def test_members_of_a_crowd_meet_if_a_detail_is_only_close(spark):
+    draw = random.Random(3)
+
+    def stranger(born):
+        names = ("nhs_no", "first_name", "last_name", "postcode")
+        details = {name: "".join(draw.choices("ABCDEFGHKLMNPRST", k=10)) for name in names}
+        blanks = dict.fromkeys(("alias_first_name", "alias_last_name", "gender"))
+        return details | blanks | {"birth_date": f"{born}-{born % 12 + 1:02}-{born % 28 + 1:02}"}
+
+    namesake = {"first_name": "ANN", "last_name": "LEE", "birth_date": "1950-01-01"}
+    number = {"nhs_no": "1111122222"}
+    cases = [
+        (namesake, {"nhs_no": "1234567890"}, {"nhs_no": "1234567809"}),
+        (namesake, {"postcode": "AB12CD"}, {"postcode": "AB12CE"}),
+        (number, {"first_name": "KATHERINE"}, {"first_name": "CATHARINE"}),
+        (number, {"last_name": "THOMPSON"}, {"last_name": "TOMSON"}),
+        (number, {"birth_date": "2001-02-03"}, {"birth_date": "2007-02-03"}),
+        (number, {"birth_date": "2010-02-03"}, {"birth_date": "2010-11-24"}),
+        (number, {"alias_first_name": "PEGGY"}, {"first_name": "PEGGY"}),
+        (number, {"first_name": "JAMES"}, {"last_name": "JAMES"}),
+    ]
+    people, wanted = [namesake, number] * (MAX_BLOCK + 1), set()
+    for crowd, one, other in cases:
+        wanted.add((len(people), len(people) + 1))
+        people += [crowd | one, crowd | other]
+    rows = [(n, True, *(stranger(1700 + n) | person).values()) for n, person in enumerate(people)]
+    details = ", ".join(f"{name} string" for name in stranger(1700))
+    variants = spark.createDataFrame(rows, f"profile_id long, is_newest boolean, {details}")
+
+    pairs = _candidate_pairs(variants, len(people)).where("keyed")
+    found = set(map(tuple, pairs.select("x.profile_id", "y.profile_id").collect()))
+    assert wanted <= found
+    assert len(found) < 3 * len(people)
