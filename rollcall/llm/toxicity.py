@@ -1,10 +1,12 @@
 """Scoring documents for toxicity with a weighted lexicon, and learning one from labels."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import replace
+from fractions import Fraction
 from itertools import chain
 from math import exp, lgamma, log, sqrt
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ _MIN_WEIGHT = 0.5
 _MIN_HARMLESS = 3
 _FAMILY_HASHES = 3
 _FAMILY_SHINGLE_WORDS = 5
+# A copy and its match both have at least this share of the distinct words that either has.
+_COPY_SIMILARITY = Fraction(4, 5)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -59,6 +63,9 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend ``seed`` by the terms and exceptions in a sample of the ``toxic`` labels.
 
+    The sample has at most ``max_labelled`` documents, less those found to be copies: their sets of
+    words have a Jaccard index of 0.8 or more with that of a smaller id of the same label.
+
     The threshold becomes the one that makes the fewest mistakes on that sample. Null and
     conflicting labels are ignored, and without examples of both kinds the seed is returned as it
     is.
@@ -74,7 +81,7 @@ def learn_lexicon(
 
 
 def _later_copies(sample: DataFrame) -> DataFrame:
-    """The ids that share a MinHash with a smaller id.
+    """The ids that share a label, a MinHash and nearly all their words with a smaller id.
 
     If they counted, all rare words of one much-copied toxic text would pass for toxic terms.
     """
@@ -91,9 +98,39 @@ def _later_copies(sample: DataFrame) -> DataFrame:
 
     texts = sample.select("doc_id", "label", "text")
     hashes = stage_and_free(texts.mapInArrow(sketch, "doc_id bigint, label boolean, hash bigint"))
-    firsts = hashes.groupBy("label", "hash").agg(F.min("doc_id").alias("first"))
-    later = hashes.join(F.broadcast(firsts), ["label", "hash"]).where("doc_id > first")
-    return stage_and_free(later.select("doc_id"))
+    shared = hashes.groupBy("label", "hash").count().where("count > 1")
+    suspects = hashes.join(F.broadcast(shared), ["label", "hash"], "left_semi")
+    families = texts.join(F.broadcast(suspects), ["doc_id", "label"]).groupBy("label", "hash")
+    return stage_and_free(families.applyInArrow(_verified_copies, "doc_id bigint"))
+
+
+def _verified_copies(family: pa.Table) -> pa.Table:
+    """The ids whose words, as the learner counts them, are nearly those of any smaller id.
+
+    Two such texts share one of the rarest words of both, so only those are looked up. Texts that
+    merely share a passage thus seldom meet, and a copy stops at its first match.
+    """
+    family = family.sort_by("doc_id")
+    texts = [tuple(map(intern, set(fold(text.as_py()).split()))) for text in family["text"]]
+    holders, earlier, is_copy = Counter(chain.from_iterable(texts)), defaultdict(list), []
+
+    def has_match(words: set[str], rarest: list[str]) -> bool:
+        tried = set()
+        for other in chain.from_iterable(earlier[word] for word in rarest):
+            if other not in tried:
+                tried.add(other)
+                common = len(words.intersection(texts[other]))
+                if common >= _COPY_SIMILARITY * (len(words) + len(texts[other]) - common):
+                    return True
+        return False
+
+    for place, words in enumerate(texts):
+        n_spare = int((1 - _COPY_SIMILARITY) * len(words))
+        rarest = sorted(words, key=lambda word: (holders[word], word))[: n_spare + 1]
+        is_copy.append(has_match(set(words), rarest))
+        for word in rarest:
+            earlier[word].append(place)
+    return family.select(["doc_id"]).filter(is_copy)
 
 
 def _document_counts(sample: DataFrame, phrases_of: Callable[[str], set[str]]) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from rollcall.llm.lexicon import Lexicon, Matcher, fold
-from rollcall.llm.toxicity import learn_lexicon, score_toxicity
+from rollcall.llm.toxicity import _later_copies, learn_lexicon, score_toxicity
 from tests.llm.support import DOCUMENTS, documents, edited, plan_of, prose
 
 LABELS = "doc_id bigint, toxic int"
@@ -76,6 +76,23 @@ def test_a_learned_lexicon_is_right_on_held_out_rows(spark):
     assert [row.predicted for row in sorted(score_toxicity(docs, lexicon).collect())] == truth
 
 
+def test_documents_that_only_share_a_passage_all_teach(spark):
+    rng, insults = random.Random(2), ["dolt", "oaf", "rat", "churl", "lout", "cur"]
+    passage = prose(rng, 150)
+    texts = [f"{passage} {prose(rng, 40)} {insult}" for insult in insults * 3]
+    texts += [f"{passage} {prose(rng, 40)}" for _ in range(200)]
+    labels = spark.createDataFrame([(n, int(n < 18)) for n in range(len(texts))], LABELS)
+    assert set(learn_lexicon(documents(spark, texts), labels).weights) == set(insults)
+
+
+def test_a_copy_is_found_behind_documents_that_only_share_its_passage(spark):
+    rng = random.Random(3)
+    passage = prose(rng, 150)
+    texts = [f"{passage} {prose(rng, 50)}" for _ in range(10)] + [passage, edited(rng, passage, 1)]
+    sample = documents(spark, texts).selectExpr("*", "true as label")
+    assert {row.doc_id for row in _later_copies(sample).collect()} == {11}
+
+
 def test_without_examples_the_seed_stands(spark):
     labels = spark.createDataFrame([(0, 1)], LABELS)
     assert learn_lexicon(documents(spark, []), labels, LEXICON) == LEXICON
