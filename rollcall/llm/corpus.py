@@ -24,6 +24,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(column, F.lit("")).alias(column)
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The text with one space for each run of ASCII white space. Lone spaces are passed over."""
+    return F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " ")
+
+
 def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The fields of the struct ``row``, followed by the added columns, which replace namesakes.
 
