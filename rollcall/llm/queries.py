@@ -1,4 +1,4 @@
-"""The operators applied to a folder of corpus tables, each as a function of (spark, data_dir)."""
+"""The operators with their production settings, most as functions of (spark, data_dir)."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +7,12 @@ from rollcall.files.scratch import new_scratch_path
 from rollcall.llm.corpus import fold_of
 from rollcall.llm.decision_lists import Rule
 from rollcall.llm.decontamination import find_benchmark_passages
+from rollcall.llm.exact_duplicates import find_exact_duplicates
 from rollcall.llm.lexicon import Lexicon
+from rollcall.llm.manifests import write_manifest
 from rollcall.llm.near_duplicates import near_duplicate_classes
 from rollcall.llm.packing import cut_into_pieces, pack_pieces
+from rollcall.llm.periodic_runs import collapse_runs
 from rollcall.llm.quality import apply_quality_rules, learn_quality_rules
 from rollcall.llm.suffix_tree import score_with_suffix_tree
 from rollcall.llm.token_files import read_token_files, write_token_files
@@ -110,3 +113,34 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (fold_of("doc_id", 5) == 0).alias("held_out")
     scored = score_toxicity(docs, toxicity_lexicon(spark, data_dir))
     return scored.select("doc_id", held_out, "score", "predicted", "n_matches")
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for white space, and the one to keep."""
+    return find_exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def manifest_audit(docs: DataFrame, presented: DataFrame, output: str | None = None) -> DataFrame:
+    """Write the manifest of the documents, and check each row of a presented copy against it."""
+    folder = output or new_scratch_path(docs.sparkSession, "manifest").uri
+    siblings = "array_join(transform(proof, step -> step.before || step.after), '')"
+    proof_sha256 = F.sha2(F.expr(siblings), 256).alias("proof_sha256")
+    checked = write_manifest(docs, folder).verify(presented)
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", proof_sha256, "folded_root", "verified"
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, and digests of all its runs and its collapsed text."""
+    ranked = "transform(runs, run -> struct(-run.length, run.start, run.period, run))"
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    collapsed = collapse_runs(docs.select("doc_id", "text"))
+    return collapsed.withColumn("longest", F.expr(f"array_min({ranked}).run")).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) as n_runs",
+        "longest.*",
+        "1000 * longest.length div longest.period as exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) as runs_sha256",
+        "sha2(collapsed, 256) as collapsed_sha256",
+    )

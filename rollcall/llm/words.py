@@ -18,7 +18,7 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Words:
-    """The words of consecutive texts, with A-Z in lower case.
+    """The words of consecutive texts.
 
     ``codes`` are places in ``vocabulary``, and ``bounds`` divide them by text. ``starts`` and
     ``ends`` are each word's byte positions in the texts laid end to end.
@@ -55,8 +55,10 @@ class Words:
         return mix(hashes), bounds
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes) -> Words:
-    """Split texts at runs of the separator bytes. Null has no words."""
+def split_words(
+    texts: pa.Array | pa.ChunkedArray, separators: bytes, fold_case: bool = True
+) -> Words:
+    """Split texts at runs of the separator bytes, by default lowering A-Z. Null has no words."""
     data, text_bounds = joined_bytes(texts)
     raw = data.tobytes()
     inside = np.frombuffer(raw.translate(bytes(b not in separators for b in range(256))), bool)
@@ -66,7 +68,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes) -> Words:
     cuts = np.flatnonzero(is_cut)
     opening = np.flatnonzero(inside[cuts[:-1]])
     starts, ends = cuts[opening], cuts[opening + 1]
-    letters = raw.translate(_LOWER_CASE, separators)
+    letters = raw.translate(_LOWER_CASE if fold_case else None, separators)
     words = split_bytes(letters, bounds_of(ends - starts)).dictionary_encode()
     bounds = np.searchsorted(starts, text_bounds)
     return Words(words.indices.to_numpy(), words.dictionary, bounds, starts, ends)

@@ -28,6 +28,7 @@ def tables(sample_dir):
         (queries.archived_pages, "archived_pages"),
         (queries.quality_verdicts, "text_statistics"),
         (queries.language_model_scores, "unigram_scores"),
+        (queries.exact_duplicate_groups, "exact_duplicate_groups"),
     ],
 )
 def test_a_query_begins_with_the_columns_of_its_statement(spark, sample_dir, tables, query, name):
