@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import date_literal, valid_date
+from rollcall.functions.dates import valid_date
 
 BATCH_PREFIX = "registry_audit_file_"
 BATCH_PATTERN = BATCH_PREFIX + "([0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -29,7 +29,8 @@ def batch_of_file() -> Column:
 
 def in_batches(batch_dates: Iterable[date | None]) -> Column:
     """Whether a row's ``batch_date`` is one of these."""
-    return F.col("batch_date").isin([date_literal(batch_date) for batch_date in batch_dates])
+    listed = ", ".join(f"date'{batch_date}'" for batch_date in batch_dates if batch_date)
+    return F.expr(f"batch_date in ({listed})" if listed else "false")
 
 
 def by_batch(values: Mapping[date, date | int], value_type: str) -> Column:

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 # At the widths joined here (a few keys, a name or a date) this is some tens of megabytes.
 BROADCAST_ROW_LIMIT = 500_000
 
+# A filter has at most this many blocks of four 64-bit lanes, and is of use up to this many keys.
+FILTER_BLOCKS = BROADCAST_ROW_LIMIT
+FILTER_CAPACITY = 64 * FILTER_BLOCKS
+
 _KEY_HASH = "_key_hash"
+_FILTER_LANES = 4
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
@@ -33,3 +38,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     hashed_rows = rows.withColumn(_KEY_HASH, key_hash)
     hashed_table = table.withColumn(_KEY_HASH, key_hash)
     return hashed_rows.join(hashed_table, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+
+
+def likely_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are among the wanted ones, and a few others, without shuffling any.
+
+    The wanted keys become a split-block Bloom filter: each sets one bit in every lane of its block.
+    That is broadcast, and has the same bound however many or however long the keys are. It lets
+    through one other row in 40 at half of ``FILTER_CAPACITY``, and next to none for a few keys.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    block = f"pmod(shiftright({key_hash}, {6 * _FILTER_LANES}), {FILTER_BLOCKS})"
+    bits = {
+        f"_lane_{lane}": f"shiftleft(1L, int(shiftright({key_hash}, {6 * lane}) & 63))"
+        for lane in range(_FILTER_LANES)
+    }
+    lanes = (F.expr(f"bit_or({bit}) as {lane}") for lane, bit in bits.items())
+    blocks = wanted.groupBy(F.expr(f"{block} as _block")).agg(*lanes)
+    tests = [f"_block = {block}", *(f"{lane} & {bit} <> 0" for lane, bit in bits.items())]
+    return rows.join(F.broadcast(blocks), F.expr(" and ".join(tests)), "left_semi")

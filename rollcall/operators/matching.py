@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.errors import RejectedRecords
+from rollcall.files.scratch import checkpoint
+from rollcall.functions.batches import in_batches
 from rollcall.layouts import (
     NAME_FIELDS,
     RESPONSE_ORDER,
@@ -12,13 +14,17 @@ from rollcall.layouts import (
     USUAL,
     Layout,
 )
-from rollcall.operators.joins import lookup
+from rollcall.operators.joins import FILTER_CAPACITY, likely_among, lookup
 from rollcall.operators.ordering import last_per_key
-from rollcall.operators.responses import is_full, parse_responses, repair_dates
+from rollcall.operators.responses import ResponseFiles, is_full, parse_fields, repair_dates, unframe
+from rollcall.session import run_together
 
 # A patient in a batch. The id leads because sorts compare the first key fastest.
 PATIENT_BATCH = ("patient_id", "batch_date")
 
+# Snapshots with this many rows for each line that answers them are filtered before their shuffle.
+_SPARSE_RATIO = 4
+
 
 def saved_patients(snapshots: DataFrame) -> DataFrame:
     """The distinct patients of each batch."""
@@ -74,9 +80,28 @@ def fail_if_any(rejects: DataFrame) -> None:
         raise RejectedRecords(counts)
 
 
+def pair_files(
+    files: ResponseFiles, snapshots: DataFrame, layout: Layout = USUAL, with_progress: bool = False
+) -> DataFrame:
+    """Parse response files and pair their records with the snapshots of their own batches.
+
+    Other batches are not read. If the files answer few of the patients, as a late one does, only
+    the rows of those patients leave the scan of the snapshots.
+    """
+    count_saved = snapshots.groupBy("batch_date").count().collect
+    answers, saved = run_together(snapshots.sparkSession, [files.batch_sizes, count_saved])
+    records = parse_fields(unframe(files.framed(with_progress)), layout)
+    asked = snapshots.where(in_batches(answers))
+    n_asked = sum(size for batch_date, size in saved if batch_date in answers)
+    if sum(answers.values()) < min(n_asked / _SPARSE_RATIO, FILTER_CAPACITY):
+        records = checkpoint(records)
+        asked = likely_among(asked, records, PATIENT_BATCH)
+    return pair_records(records, last_rows(asked))
+
+
 def pair_responses(lines: DataFrame, snapshots: DataFrame, layout: Layout = USUAL) -> DataFrame:
-    """Parse response files and pair their records with the snapshots of their own batches."""
-    return pair_records(parse_responses(lines, layout), last_rows(snapshots))
+    """The records among some lines, paired as by ``pair_files``."""
+    return pair_files(ResponseFiles(lines), snapshots, layout)
 
 
 def match_responses(lines: DataFrame, snapshots: DataFrame, layout: Layout = USUAL) -> DataFrame:

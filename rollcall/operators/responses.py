@@ -1,9 +1,10 @@
 """From the text lines of response files to parsed records with repaired dates."""
 
-from datetime import datetime
-from functools import cache
+from dataclasses import dataclass
+from datetime import date, datetime
+from functools import cache, cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rollcall.files.scratch import checkpoint
@@ -24,34 +25,73 @@ def arrived_before(lines: DataFrame, moment: datetime) -> DataFrame:
     return lookup(lines, broadcast_if_small(checkpoint(files)), ["file_name"])
 
 
-def frame_lines(lines: DataFrame) -> DataFrame:
-    """The non-empty lines, each with its file's ``batch_date``, ``header`` and ``trailer``.
+@dataclass(frozen=True)
+class ResponseFiles:
+    """The lines of some response files, and what one aggregate over them tells of each file."""
+
+    lines: DataFrame
+
+    def batch_sizes(self) -> dict[date, int]:
+        """How many non-empty lines answer each batch."""
+        return {batch.batch_date: batch.size for batch in self._batches if batch.batch_date}
+
+    def framed(self, with_progress: bool = False) -> DataFrame:
+        """The non-empty lines, each with its file's ``batch_date``, ``header`` and ``trailer``.
+
+        The last two are the numbers of the file's first and last non-empty line, joined back so
+        that no file has to pass through one task. ``progress``, if asked for, is about the share of
+        the batch's lines that come before this one. It never falls in response order.
+
+        Parsing costs several times more than shuffling. So if the lines turn out to lie in only a
+        few input splits, as one batch's often do, they are spread over the cluster.
+        """
+        files, added = self._extents, ["batch_date", "header", "trailer"]
+        if with_progress:
+            batch = Window.partitionBy("batch_date")
+            so_far = F.sum("size").over(batch.orderBy("file_name"))
+            files = files.withColumns({"so_far": so_far, "total": F.sum("size").over(batch)})
+            within = "(double(line_no) - header) / (double(trailer) - header + 1)"
+            added.append(f"(so_far - size + size * ({within})) / total as progress")
+        files = broadcast_if_small(files, sum(batch.files for batch in self._batches))
+        framed = self._filled.join(files, "file_name").selectExpr(*self.lines.columns, *added)
+        tasks = self._useful_tasks()
+        return framed.repartition(tasks, "line_no", "file_name") if tasks else framed
+
+    def _useful_tasks(self) -> int:
+        """How many tasks to spread the lines over; 0 if they lie in enough already."""
+        cores = self.lines.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, sum(batch.size for batch in self._batches) // _LINES_PER_TASK)
+        ends = [split for batch in self._batches for split in (batch.low, batch.high)]
+        return tasks if tasks and tasks > 2 * (max(ends) - min(ends) + 1) else 0
+
+    @cached_property
+    def _filled(self) -> DataFrame:
+        return self.lines.where("line <> ''")
+
+    @cached_property
+    def _extents(self) -> DataFrame:
+        return checkpoint(
+            self._filled.selectExpr("file_name", "line_no", "spark_partition_id() as split")
+            .groupBy("file_name")
+            .agg(
+                named_batch("file_name").alias("batch_date"),
+                F.expr("min(line_no) as header"),
+                F.expr("max(line_no) as trailer"),
+                F.expr("count(*) as size"),
+                F.expr("min(split) as low"),
+                F.expr("max(split) as high"),
+            )
+        )
 
-    The last two are the numbers of the file's first and last non-empty line. They are found by an
-    aggregate and joined back, so no file has to pass through one task.
+    @cached_property
+    def _batches(self) -> list[Row]:
+        totals = ("count(*) as files", "sum(size) as size", "min(low) as low", "max(high) as high")
+        return self._extents.groupBy("batch_date").agg(*map(F.expr, totals)).collect()
 
-    Parsing costs several times more than shuffling. So if the lines turn out to lie in only a few
-    input splits, as one batch's often do, they are spread over the cluster.
-    """
-    filled = lines.where("line <> ''")
-    files = checkpoint(
-        filled.select("file_name", "line_no", F.spark_partition_id().alias("split"))
-        .groupBy("file_name")
-        .agg(
-            named_batch("file_name").alias("batch_date"),
-            F.expr("min(line_no) as header"),
-            F.expr("max(line_no) as trailer"),
-            F.expr("struct(count(*) as lines, min(split) as low, max(split) as high) as extent"),
-        )
-    )
-    file_count, line_count, splits = files.selectExpr(
-        "count(*)", "sum(extent.lines)", "max(extent.high) - min(extent.low) + 1"
-    ).first()
-    framed = filled.join(broadcast_if_small(files.drop("extent"), file_count), "file_name")
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, (line_count or 0) // _LINES_PER_TASK)
-    is_narrow = tasks > 2 * (splits or 0)
-    return framed.repartition(tasks, "line_no", "file_name") if is_narrow else framed
+
+def frame_lines(lines: DataFrame) -> DataFrame:
+    """The non-empty lines, as ``ResponseFiles.framed`` describes them."""
+    return ResponseFiles(lines).framed()
 
 
 def unframe(framed: DataFrame) -> DataFrame:
