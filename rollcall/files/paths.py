@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _MOVES_AT_ONCE = 64
+_SCHEME_AND_HOST = re.compile("(?:[^:/]+:(?://[^/]*)?)?")
 
 
 @dataclass(frozen=True)
@@ -57,6 +60,18 @@ class SharedPath:
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """What a small file holds."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def largest_file(self) -> int:
+        """The size in bytes of this file, or of the largest one directly in this folder."""
+        return max((entry.getLen() for entry in self._files.listStatus(self._path)), default=0)
+
     def move_to(self, target: SharedPath) -> None:
         """Rename to a free path on the same file system."""
         if target.exists():
@@ -88,8 +103,19 @@ class SharedPath:
 
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return _path_class(self.spark.sparkContext)(self.uri)
 
-    @cached_property
+    @property
     def _files(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return _file_system(self.spark.sparkContext, _SCHEME_AND_HOST.match(self.uri)[0])
+
+
+@cache
+def _path_class(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path")
+
+
+@cache
+def _file_system(context: SparkContext, scheme_and_host: str):
+    root = _path_class(context)(f"{scheme_and_host}/")
+    return root.getFileSystem(context._jsc.hadoopConfiguration())

@@ -2,6 +2,7 @@
 
 import atexit
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +24,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a Parquet table.
+def stage(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Compute the rows once into a Parquet table, with a folder for each value of ``by``.
 
-    Unlike a checkpoint this forgets their order, but readers can skip columns and Spark plans
-    later joins from the table's true size, so it suits wide results and iterations.
+    Unlike a checkpoint this forgets their order, but readers can skip columns and folders, and
+    Spark plans later joins from the table's true size, so it suits wide results and iterations.
     """
     spark = rows.sparkSession
     path = new_scratch_path(spark, "staged").uri
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

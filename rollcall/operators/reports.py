@@ -1,104 +1,132 @@
 """The seven report tables: their rows, their order and the room that their columns need."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.files.scratch import stage
 from rollcall.functions.dates import date_literal
 from rollcall.layouts import (
     DATE_FIELDS,
+    DOD_DIFF,
     FINDING_REPORT_COLUMNS,
     FINDING_REPORTS,
     REPORTS,
-    RESPONSE_ORDER,
     TRACED_DATA,
     USUAL,
     Layout,
     Report,
 )
+from rollcall.operators import deaths, matching
 from rollcall.operators.findings import (
+    AUTOFILLED,
     FINDING_COLUMNS,
+    MISSING,
     Rule,
     apply_rules,
-    is_discrepancy,
     rules_for,
     standard_rules,
 )
-from rollcall.operators.ordering import before_sort, mark_runs, sorted_runs
+from rollcall.operators.ordering import mark_runs, number_runs
+from rollcall.operators.report_order import ReportOrder, pair_for_reports
+from rollcall.operators.responses import repair_dates
 
 # A column with no text at all is this wide, and every column gets this much padding.
 EMPTY_WIDTH = 5
 PADDING = 2
 
+_REJECTED = "rejected"
+
 
 def report_rows(matched: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """The findings of the rules, dressed for the reports with ``report`` and ``comment``.
+    """The findings of the rules, dressed with their ``report``, ``phase`` and ``comment``.
 
-    A note that a date was completed says nothing about the registry, so it leaves that date blank.
+    A report lists the completed dates first, in phase 0, and then the discrepancies. A note that a
+    date was completed says nothing about the registry, so it leaves that date blank.
     """
-    shown_dates = {
-        field: F.expr(f"if(category = '{field}', registry_value, {field})") for field in DATE_FIELDS
+    dressing = {
+        "report": _title(),
+        "phase": f"if(kind in {AUTOFILLED}, 0, 1)",
+        "comment": "message",
+        **{field: f"if(category = '{field}', registry_value, {field})" for field in DATE_FIELDS},
     }
-    findings = apply_rules(matched, rules)
-    return findings.withColumns({"report": _title(), "comment": F.col("message"), **shown_dates})
+    columns = {name: F.expr(value) for name, value in dressing.items()}
+    return apply_rules(matched, rules).withColumns(columns)
 
 
-def finding_order() -> list[Column | str]:
-    """The order within a report: completed dates first, then discrepancies, as they arrived."""
-    return [is_discrepancy(), *RESPONSE_ORDER]
+def all_report_rows(matched: DataFrame) -> DataFrame:
+    """The ``report_rows`` of all seven tables: each record itself, and each of its findings."""
+    return report_rows(matched, [_every_record(), *standard_rules()])
 
 
-def sorted_records(records: DataFrame) -> DataFrame:
-    """Records as ``sorted_runs`` by batch and response order, the order of the combined report."""
-    return _sorted(records, *RESPONSE_ORDER)
+@dataclass(frozen=True)
+class ReportRows:
+    """All that comes of some response files, stored once with a folder for each report.
 
+    The records are parsed, matched and compared in one pass. Whatever is written from this table
+    reads only its own report's folder and its own columns, and shuffles those once.
+    """
 
-def sorted_findings(records: DataFrame) -> DataFrame:
-    """The rows of all six finding reports, out of matched ``sorted_records``, ready to be numbered.
+    stored: DataFrame
+    order: ReportOrder
 
-    Findings come out in the order of their records, so they need no shuffle. A report is two
-    passes over the partitions: one for the completed dates, and one for the discrepancies.
-    """
-    kept = dict.fromkeys(["report", *FINDING_COLUMNS, *FINDING_REPORT_COLUMNS])
-    findings = report_rows(records).select(*kept)
-    grouped = findings.sortWithinPartitions("batch_date", "report", *finding_order())
-    run = F.struct(is_discrepancy().alias("pass"), F.spark_partition_id().alias("partition"))
-    return mark_runs(grouped, run)
+    @classmethod
+    def of(cls, lines: DataFrame, snapshots: DataFrame, layout: Layout = USUAL) -> "ReportRows":
+        """Reconcile the files. A record that cannot be matched goes to a folder of rejects."""
+        paired, order = pair_for_reports(lines, snapshots, layout)
+        is_matched, is_record = "is_full and is_known", f"report = '{TRACED_DATA.title}'"
+        unshown = [name for name in TRACED_DATA.columns if name not in FINDING_REPORT_COLUMNS]
+        changed = {
+            "report": f"if({is_matched}, report, '{_REJECTED}')",
+            "line": f"if({is_matched}, null, line)",
+            **{name: f"if({is_record}, {name}, null)" for name in unshown},
+        }
+        rows = all_report_rows(repair_dates(paired)).where(f"{is_record} or {is_matched}")
+        rows = rows.withColumns({name: F.expr(value) for name, value in changed.items()})
+        return cls(stage(rows, by=["report"]), order)
+
+    def table(self, report: Report) -> DataFrame:
+        """One report's rows in order, batch after batch."""
+        return self.order.arrange(self._part(report.title), report.columns)
+
+    def findings(self) -> DataFrame:
+        """Every finding, with the ``report`` that lists it and its ``row_no`` there."""
+        listed = self._part(*(report.title for report in FINDING_REPORTS))
+        return numbered_findings(listed, self.order, FINDING_COLUMNS)
+
+    def death_notices(self) -> DataFrame:
+        """The answers that give a date of death which the snapshot lacked."""
+        return deaths.death_notices(self._part(DOD_DIFF.title).where(f"kind = '{MISSING}'"))
 
+    def rejects(self) -> DataFrame:
+        """The records that cannot be matched, with the reason."""
+        return matching.rejected(self._part(_REJECTED))
 
-def sorted_report(matched: DataFrame, report: Report) -> DataFrame:
-    """One report's rows for all batches, as ``sorted_runs`` by batch and report order."""
-    if report is TRACED_DATA:
-        return sorted_records(matched)
-    findings = report_rows(matched, rules_for(report.category))
-    rows = findings.select("batch_date", "kind", *RESPONSE_ORDER, *report.columns)
-    return _sorted(rows, *finding_order())
+    def _part(self, *titles: str) -> DataFrame:
+        return self.stored.where(f"report in ({', '.join(map(repr, titles))})")
 
 
-def report_tables(
-    matched: DataFrame, findings: DataFrame, layout: Layout = USUAL
-) -> list[tuple[Report, DataFrame]]:
-    """The seven reports with their rows, out of ``sorted_records`` and ``sorted_findings``."""
-    is_divided = findings.rdd.getNumPartitions() > 1
+def sorted_report(matched: DataFrame, order: ReportOrder, report: Report) -> DataFrame:
+    """One report's rows for all batches, stored in order and ready to be numbered or written."""
+    rules = rules_for(report.category) if report.category else [_every_record()]
+    return mark_runs(order.arrange(report_rows(matched, rules), report.columns), F.col("range"))
 
-    def in_order(report: Report) -> DataFrame:
-        rows = findings.where(F.col("report") == report.title)
-        if is_divided and report.category in DATE_FIELDS:
-            return rows.where(~is_discrepancy()).union(rows.where(is_discrepancy()))
-        return rows
 
-    listed = [(each, in_order(each)) for each in FINDING_REPORTS]
-    return [(layout.report(each), rows) for each, rows in [(TRACED_DATA, matched), *listed]]
+def numbered_findings(rows: DataFrame, order: ReportOrder, columns: Sequence[str]) -> DataFrame:
+    """Each of some ``report_rows`` as its ``report``, its ``row_no`` there, and the columns."""
+    in_order = mark_runs(order.arrange(rows, columns), F.col("range"))
+    numbered = number_runs(in_order, "row_no", per=["batch_date", "report"])
+    return numbered.selectExpr("report", "row_no", *columns)
 
 
 def column_widths(matched: DataFrame) -> DataFrame:
     """The display width of every column of the seven reports, from one pass over the records."""
-    every_record = Rule("record", "listed", "", F.lit(True))
-    rows = report_rows(matched, [every_record, *standard_rules()])
+    rows = all_report_rows(matched)
     columns = sorted({column for report in REPORTS for column in report.columns})
     longest = rows.groupBy("report").agg(*(F.expr(f"max(length({c})) as {c}") for c in columns))
     lengths = longest.unpivot("report", columns, "column", "length")
@@ -120,13 +148,12 @@ def written_columns(spark: SparkSession, reports: Sequence[Report]) -> DataFrame
     return spark.createDataFrame(pa.Table.from_pylist(columns))
 
 
-def row_counts(written: Sequence[tuple[Report, DataFrame]], batches: Sequence[date]) -> DataFrame:
-    """The ``row_count`` of every table in every batch, 0 for one that has only its headings."""
-    listed = (rows.select("batch_date", F.lit(each.title), F.lit(1)) for each, rows in written)
-    reports = written_columns(written[0][1].sparkSession, [each for each, _ in written])
-    zeros = reports.select(_each_batch(batches), "report", F.lit(0).alias("n"))
-    counted = reduce(DataFrame.union, listed, zeros).groupBy("batch_date", "report")
-    return counted.agg(F.sum("n").alias("row_count"))
+def row_counts(rows: DataFrame, batches: Sequence[date]) -> DataFrame:
+    """The ``row_count`` of each of the seven tables in every batch, 0 if it has only headings."""
+    titles = F.explode(F.lit([report.title for report in REPORTS]))
+    zeros = rows.sparkSession.range(0, 1, 1, 1).select(_each_batch(batches), titles, F.lit(0))
+    ones = rows.selectExpr("batch_date", "report", "1 as n")
+    return ones.union(zeros).groupBy("batch_date", "report").agg(F.sum("n").alias("row_count"))
 
 
 def column_totals(
@@ -155,10 +182,11 @@ def _each_batch(batches: Sequence[date]) -> Column:
     return F.explode(F.array(*map(date_literal, batches)).cast("array<date>")).alias("batch_date")
 
 
-def _sorted(rows: DataFrame, *order: Column | str) -> DataFrame:
-    return sorted_runs(before_sort(rows, RESPONSE_ORDER), ["batch_date", *order])
+@cache
+def _every_record() -> Rule:
+    return Rule("record", "listed", "", F.lit(True))
 
 
-def _title() -> Column:
+def _title() -> str:
     cases = " ".join(f"when '{each.category}' then '{each.title}'" for each in FINDING_REPORTS)
-    return F.expr(f"case category {cases} else '{TRACED_DATA.title}' end")
+    return f"case category {cases} else '{TRACED_DATA.title}' end"

@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from rollcall.files.paths import SharedPath
 from rollcall.files.versions import VersionedFolder, batch_versions
 from rollcall.functions.batches import batch_name
-from rollcall.layouts import Report
+from rollcall.layouts import REPORTS, Report
 from rollcall.operators import deaths, matching
 from rollcall.operators.batches import latest_batch
 from rollcall.operators.findings import FINDING_COLUMNS, MISSING
-from rollcall.operators.ordering import number_runs
-from rollcall.operators.reports import report_tables, sorted_findings, sorted_records
+from rollcall.operators.reports import ReportRows
 from rollcall.plans.backfill import CHANGES, publish_backfill, stage_changes
 from rollcall.session import run_together
 from rollcall.settings import DEFAULTS, Settings
@@ -112,18 +111,16 @@ class ReconcileJob:
     def save_reports(self, batch_date: date) -> SavedReports:
         """Publish a batch's seven reports, findings, quarantine and staged changes together."""
         lines, snapshot = self.source.responses_to(batch_date), self.source.snapshot_of(batch_date)
-        paired = sorted_records(matching.pair_responses(lines, snapshot, self.settings.layout))
-        matched, rejects = matching.accepted(paired), matching.rejected(paired)
+        layout = self.settings.layout
+        rows = ReportRows.of(lines, snapshot, layout)
         if self.strict:
-            matching.fail_if_any(rejects)
-        findings = sorted_findings(matched)
-        tables = report_tables(matched, findings, self.settings.layout)
+            matching.fail_if_any(rows.rejects())
         with self._reports(batch_date).publish() as version:
             writes = [
-                partial(_write_findings, findings, version),
-                partial(stage_changes, deaths.death_notices(matched), version),
-                partial(rejects.write.parquet, (version / _QUARANTINE).uri),
-                *(partial(_write_report, rows, report, version) for report, rows in tables),
+                lambda: rows.findings().write.parquet((version / _FINDINGS).uri),
+                lambda: stage_changes(rows.death_notices(), version),
+                lambda: rows.rejects().write.parquet((version / _QUARANTINE).uri),
+                *(partial(_write_report, rows, layout.report(each), version) for each in REPORTS),
             ]
             run_together(self.output.spark, writes)
         return SavedReports(batch_date, version)
@@ -170,10 +167,5 @@ class ReconcileJob:
         return VersionedFolder(self.output / "patient_demographics")
 
 
-def _write_report(rows: DataFrame, report: Report, folder: SharedPath) -> None:
-    csv_writer(rows, report.headings).save((folder / report.title).uri)
-
-
-def _write_findings(findings: DataFrame, folder: SharedPath) -> None:
-    numbered = number_runs(findings, "row_no", per=["report"])
-    numbered.select("report", "row_no", *FINDING_COLUMNS).write.parquet((folder / _FINDINGS).uri)
+def _write_report(rows: ReportRows, report: Report, folder: SharedPath) -> None:
+    csv_writer(rows.table(report), report.headings).save((folder / report.title).uri)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.files.paths import SharedPath
 from rollcall.files.scratch import new_scratch_path
 from rollcall.operators.batches import latest_batch
-from rollcall.operators.matching import match_responses, successful_lookups
+from rollcall.operators.matching import accepted, match_responses, successful_lookups
+from rollcall.operators.report_order import ReportOrder, pair_for_reports
 from rollcall.operators.responses import parse_responses
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.archive import Archive
@@ -34,6 +35,15 @@ def all_matched(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return match_responses(archive.response_lines(), archive.snapshots(), settings.layout)
 
 
+def all_matched_in_order(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> tuple[DataFrame, ReportOrder]:
+    """The same records, and the order that puts their report rows in place."""
+    archive = Archive(spark, data_dir)
+    paired, order = pair_for_reports(archive.response_lines(), archive.snapshots(), settings.layout)
+    return accepted(paired), order
+
+
 def latest_matched(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The matched records of the batch that was sent last; none if none was sent."""
     archive = Archive(spark, data_dir)

@@ -19,9 +19,14 @@ from rollcall.operators import reports
 from rollcall.operators.batches import latest_batch
 from rollcall.operators.findings import AUTOFILLED, DIFFERENT, MISSING, list_findings, rules_for
 from rollcall.operators.matching import last_rows
-from rollcall.operators.ordering import number_runs
 from rollcall.operators.responses import is_full, raw_dates
-from rollcall.queries.common import all_matched, all_records, latest_matched, output_folder
+from rollcall.queries.common import (
+    all_matched,
+    all_matched_in_order,
+    all_records,
+    latest_matched,
+    output_folder,
+)
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.archive import Archive
 from rollcall.sources.reports import write_all_reports
@@ -197,8 +202,9 @@ def finding_layout(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def report_order(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The row at which each finding stands in its batch's report."""
-    records = reports.sorted_records(all_matched(spark, data_dir, settings))
-    numbered = number_runs(reports.sorted_findings(records), "row_no", per=["batch_date", "report"])
+    matched, order = all_matched_in_order(spark, data_dir, settings)
+    columns = ["batch_date", *RESPONSE_ORDER, "kind"]
+    numbered = reports.numbered_findings(reports.report_rows(matched), order, columns)
     return numbered.select("batch_date", "report", "row_no", *RESPONSE_ORDER, "kind")
 
 
@@ -206,9 +212,9 @@ def report_write(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write all seven reports for every batch, and return how many rows each file set holds."""
-    folder, batches = output_folder(spark, output), Archive(spark, data_dir).saved_batches()
-    matched = all_matched(spark, data_dir, settings)
-    return reports.row_counts(write_all_reports(matched, folder, batches, settings.layout), batches)
+    folder, archive = output_folder(spark, output), Archive(spark, data_dir)
+    rows = reports.ReportRows.of(archive.response_lines(), archive.snapshots(), settings.layout)
+    return write_all_reports(rows, folder, archive.saved_batches(), settings.layout).row_counts()
 
 
 def column_width_profile(

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall import layouts
 from rollcall.operators.ordering import number_runs, sorted_runs
-from rollcall.operators.reports import column_totals, column_widths, sorted_report
+from rollcall.operators.reports import ReportRows, column_totals, column_widths, sorted_report
 from rollcall.operators.requests import request_fields
-from rollcall.queries.common import all_matched, output_folder
+from rollcall.queries.common import all_matched, all_matched_in_order, output_folder
 from rollcall.session import run_together
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.archive import Archive
@@ -90,7 +90,9 @@ def configured_layout_run(
         return read_report_by_batch(request, folder, batches)
 
     def write_reports() -> list[tuple[layouts.Report, DataFrame]]:
-        return write_all_reports(all_matched(spark, data_dir, settings), folder, batches, layout)
+        rows = ReportRows.of(archive.response_lines(), archive.snapshots(), layout)
+        published = write_all_reports(rows, folder, batches, layout)
+        return [(each, published.read(each)) for each in map(layout.report, layouts.REPORTS)]
 
     requested, reported = run_together(spark, [write_request, write_reports])
     totals = column_totals([(request, requested), *reported], batches)
@@ -105,7 +107,7 @@ def _publish(
     report: layouts.Report,
     *also: str,
 ) -> DataFrame:
-    rows = sorted_report(all_matched(spark, data_dir, settings), report)
+    rows = sorted_report(*all_matched_in_order(spark, data_dir, settings), report)
 
     def write() -> None:
         folder, batches = output_folder(spark, output), Archive(spark, data_dir).saved_batches()

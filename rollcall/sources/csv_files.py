@@ -58,13 +58,14 @@ def read_csv(
     paths: Iterable[SharedPath],
     columns: Iterable[str],
     line_ending: str = "\n",
+    **options: object,
 ) -> DataFrame:
     """Read files by position, skipping their headings: all untrimmed text, with blanks null.
 
     The line ending is stated because Spark, left to detect it, also rewrites those inside values.
     """
     reader = spark.read.schema(", ".join(f"{column} string" for column in columns))
-    uris = [path.uri for path in paths]
+    reader, uris = reader.options(**options), [path.uri for path in paths]
     return reader.csv(uris, header=True, multiLine=True, lineSep=line_ending, **QUOTING)
 
 

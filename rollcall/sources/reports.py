@@ -1,18 +1,19 @@
 """Writing reports and findings for many batches at once, each batch in a folder of its own."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.files.paths import SharedPath
 from rollcall.files.versions import VersionedFolder, batch_versions, publish_batches
 from rollcall.functions.batches import batch_of_file
-from rollcall.layouts import USUAL, Layout, Report
+from rollcall.layouts import REPORTS, USUAL, Layout, Report
 from rollcall.operators.ordering import hold_order
-from rollcall.operators.reports import report_tables, sorted_findings, sorted_records
+from rollcall.operators.reports import ReportRows, row_counts
 from rollcall.session import run_together
 from rollcall.sources.csv_files import ROWS_PER_FILE, csv_writer, read_csv, write_headings
 
@@ -33,7 +34,7 @@ def write_report_by_batch(
     batches: Sequence[date],
     rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
-    """Publish a report's ``sorted_runs`` as CSV for each batch; an empty one keeps its headings."""
+    """Publish rows stored in order as CSV for each batch; an empty table keeps its headings."""
     writer = csv_writer(hold_order(rows, ["batch_date"]), report.headings, ["batch_date"])
     write_empty = partial(write_headings, headings=report.headings)
     with publish_batches(folder / report.title, batches, write_empty) as staged:
@@ -47,18 +48,52 @@ def read_report_by_batch(report: Report, folder: SharedPath, batches: Sequence[d
     return rows.select(batch_of_file().alias("batch_date"), *report.headings)
 
 
-def write_all_reports(
-    matched: DataFrame, folder: SharedPath, batches: Sequence[date], layout: Layout = USUAL
-) -> list[tuple[Report, DataFrame]]:
-    """Publish the seven reports of each batch, and return each with its rows as read back."""
+@dataclass(frozen=True)
+class PublishedReports:
+    """For each of some batches, the folder that holds its seven tables."""
+
+    spark: SparkSession
+    folders: Mapping[date, SharedPath]
+
+    def read(self, report: Report) -> DataFrame:
+        """The rows of one table in all the batches, spacers included."""
+        tables = (folder / report.title for folder in self.folders.values())
+        rows = read_csv(self.spark, tables, report.headings)
+        return rows.select(batch_of_file().alias("batch_date"), "*")
 
-    def publish(report: Report, rows: DataFrame) -> tuple[Report, DataFrame]:
-        write_report_by_batch(rows, report, folder, batches)
-        return report, read_report_by_batch(report, folder, batches)
+    def row_counts(self) -> DataFrame:
+        """How many records the files of every table of every batch hold, from one scan."""
+        folders = self.folders.values()
+        records = read_csv(self.spark, folders, ["first_field"], recursiveFileLookup=True)
+        title = "url_decode(split_part(_metadata.file_path, '/', -2)) as report"
+        rows = records.select(batch_of_file().alias("batch_date"), F.expr(title))
+        return row_counts(rows, list(self.folders))
 
-    records = sorted_records(matched)
-    tables = report_tables(records, sorted_findings(records), layout)
-    return run_together(folder.spark, [partial(publish, *table) for table in tables])
+
+def write_all_reports(
+    rows: ReportRows, folder: SharedPath, batches: Sequence[date], layout: Layout = USUAL
+) -> PublishedReports:
+    """Publish the reports of each of the batches, its seven tables together as one version."""
+    spark, reports = folder.spark, [layout.report(report) for report in REPORTS]
+
+    def write(report: Report) -> None:
+        writer = csv_writer(rows.table(report), report.headings, ["batch_date"])
+        writer.save((staged / report.title).uri)
+
+    def publish(batch_date: date) -> SharedPath:
+        with batch_versions(folder, batch_date).publish() as version:
+            for report in reports:
+                written = staged / report.title / f"batch_date={batch_date}"
+                if written.exists():
+                    written.move_to(version / report.title)
+                else:
+                    write_headings(version / report.title, report.headings)
+        return version
+
+    with folder.staging() as staged:
+        run_together(spark, [partial(write, report) for report in reports])
+        versions = run_together(spark, [partial(publish, batch_date) for batch_date in batches])
+    return PublishedReports(spark, dict(zip(batches, versions)))
 
 
 def write_table_by_batch(rows: DataFrame, folder: SharedPath, batches: Sequence[date]) -> DataFrame:

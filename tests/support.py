@@ -162,6 +162,31 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_steps(rows):
+    """Run a DataFrame and return ``name, column names, metrics`` for each step that it took."""
+    rows.toArrow()
+    steps, waiting = [], [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        name = step.nodeName().strip()
+        if name == "AdaptiveSparkPlan":
+            waiting.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(step.plan())
+        else:
+            metrics = re.findall(r"(\w+) -> .*?value: (-?\d+)", step.metrics().toString())
+            columns = re.findall(r"(\w+)#", step.output().toString())
+            steps.append((name, columns, {metric: int(value) for metric, value in metrics}))
+            waiting += [step.children().apply(at) for at in range(step.children().size())]
+    return steps
+
+
+def shuffled_rows(rows, column):
+    """Run a DataFrame and return how many rows each of its shuffles that had the column wrote."""
+    shuffles = (step for step in plan_steps(rows) if step[0] == "Exchange" and column in step[1])
+    return [metrics["shuffleRecordsWritten"] for _, _, metrics in shuffles]
+
+
 def run_examples(readme, data_dir, scratch):
     """Run a README's Python examples in turn, on the given folders, and return their variables."""
     code = "".join(re.findall(r"(?s)```python\n(.*?)```", readme.read_text(encoding="utf-8")))

@@ -10,7 +10,7 @@ from rollcall.errors import RejectedRecords
 from rollcall.files.paths import SharedPath
 from rollcall.files.versions import VersionedFolder, batch_versions
 from rollcall.layouts import SEX_DIFF, TRACED_DATA
-from rollcall.operators import deaths
+from rollcall.operators import deaths, report_order
 from rollcall.operators.findings import Rule, list_findings, standard_rules
 from rollcall.operators.matching import match_responses
 from rollcall.plans.backfill import CatchUp, publish_backfill
@@ -228,7 +228,8 @@ def test_rerunning_a_batch_replaces_only_its_findings(spark, tmp_path, folder):
 
 
 @pytest.mark.usefixtures("spread_out")
-def test_a_report_in_many_files_is_in_row_order(spark, sample_dir, folder):
+def test_a_report_in_many_files_is_in_row_order(spark, sample_dir, folder, monkeypatch):
+    monkeypatch.setattr(report_order, "MOST_RANGE_LINES", 400)
     returned = reports.birth_date_report(spark, sample_dir, folder.uri)
     rows = returned.orderBy("batch_date", "row_no").collect()
     files = [
