@@ -5,7 +5,6 @@ patient with millions of feed rows or copies therefore reaches the joins as a ha
 the joins all share one partitioning by patient.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,14 +13,17 @@ from pyspark.sql import functions as F
 from rollcall.files.scratch import checkpoint
 from rollcall.functions.text import without
 from rollcall.layouts import SNAPSHOT_COLUMNS, SNAPSHOT_VALUES
+from rollcall.operators.crowds import Suspects
 from rollcall.operators.joins import broadcast_if_small, lookup
 from rollcall.operators.ordering import (
     before_sort,
     first_per_key,
     last_per_key,
     number_rows,
+    ranked_last,
     tied_for_last,
 )
+from rollcall.session import run_together
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.tables import Registry
 
@@ -48,6 +50,12 @@ def cohort(
     return members.join(real, "patient_id")
 
 
+def manual_national_numbers(numbers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows in which staff entered an NHS, CHI or HSC number."""
+    groups = ", ".join(map(str, settings.national_groups.values()))
+    return numbers.where(is_manual(settings)).where(f"number_group_id in ({groups})")
+
+
 def national_numbers(numbers: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
     """Patients' distinct manual numbers of each kind, by the column that they fill.
 
@@ -57,7 +65,7 @@ def national_numbers(numbers: DataFrame, settings: Settings = DEFAULTS) -> dict[
     bits = {column: 1 << place for place, column in enumerate(groups)}
     kind = " + ".join(f"if(number_group_id = {groups[name]}, {bits[name]}, 0)" for name in groups)
     held = (
-        numbers.where(is_manual(settings) & F.col("number_group_id").isin(*groups.values()))
+        manual_national_numbers(numbers, settings)
         .groupBy("patient_id", "number")
         .agg(F.expr(f"bit_or({kind}) as kinds"))
     )
@@ -79,14 +87,22 @@ def dated_addresses(addresses: DataFrame, settings: Settings = DEFAULTS) -> Data
     return addresses.where(is_manual(settings)).dropna(subset=["patient_id", "modified_date"])
 
 
-def latest_postcodes(addresses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The distinct postcodes at each patient's latest manual address date. Ties are all kept."""
-    last_used = (
-        dated_addresses(addresses, settings)
-        .groupBy("patient_id", "postcode")
-        .agg(F.max("modified_date").alias("modified_date"))
-    )
-    return tied_for_last(last_used, ["patient_id"], "modified_date").drop("modified_date")
+def latest_postcodes(
+    addresses: DataFrame, settings: Settings = DEFAULTS, suspects: Suspects | None = None
+) -> DataFrame:
+    """The distinct postcodes at each patient's latest manual address date. Ties are all kept.
+
+    Most patients' addresses are ranked in one shuffle. Those of the ``suspects``, who are looked
+    for here unless they are given, take the longer way that divides any number of ties.
+    """
+    dated = dated_addresses(addresses, settings).select("patient_id", "postcode", "modified_date")
+    suspects = Suspects.among(dated) if suspects is None else suspects
+    few = ranked_last(suspects.others(dated), ["patient_id"], "modified_date")
+    postcodes = few.drop("modified_date").distinct()
+    if suspects:
+        many = tied_for_last(suspects.theirs(dated).distinct(), ["patient_id"], "modified_date")
+        postcodes = postcodes.unionByName(many.drop("modified_date"))
+    return postcodes
 
 
 def hospital_numbers(
@@ -113,19 +129,17 @@ def newest_issue() -> Column:
     return F.expr("if(bool_or(created_date is null), null, max(created_date)) as created_date")
 
 
-def attach(patients: DataFrame, *facts: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+def attach(patients: DataFrame, suspects: Suspects, *facts: DataFrame) -> DataFrame:
     """Every combination of each patient's facts, with nulls for a kind that they lack.
 
-    Facts are counted first. A patient with very many combinations is given several *salts*: their
-    most numerous kind of fact is dealt out over these, and the rest of their rows go to each.
-
-    ``sources`` has a ``patient_id`` and ``kind`` (a place in ``facts``) for every row that a fact
-    may come from. If even those rows make nobody heavy, the facts need not be made to be counted.
+    Only the facts of the suspects are counted. One who proves to have very many combinations is
+    given several *salts*: their most numerous kind of fact is dealt out over these, and the rest of
+    their rows go to each.
     """
-    kinds = reduce(DataFrame.union, (_of_kind(fact, kind) for kind, fact in enumerate(facts)))
-    if _heavy_patients(kinds if sources is None else sources, len(facts)).isEmpty():
+    heavy = checkpoint(_heavy_patients([*map(suspects.theirs, facts)])) if suspects else None
+    if heavy is None or heavy.isEmpty():
         return reduce(lambda rows, fact: rows.join(fact, "patient_id", "left"), facts, patients)
-    heavy = broadcast_if_small(checkpoint(_heavy_patients(kinds, len(facts))))
+    heavy = broadcast_if_small(heavy)
     n_tasks = int(patients.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ["patient_id", "salt"]
 
@@ -161,16 +175,22 @@ def patient_details(
 
     The facts are distinct, so their combinations are too and need no further pass.
     """
-    issued = hospital_numbers(numbers, care_groups, settings)
-    hospitals = first_per_key(issued, ["patient_id"], hospital_recency())
-    combined = attach(
-        ids.join(hospitals, "patient_id", "left"),
-        *national_numbers(numbers, settings).values(),
-        manual_demographics(demographics, settings),
-        latest_postcodes(addresses, settings),
-        sources=_fact_sources(numbers, demographics, addresses, settings),
-    )
-    return combined.select(*SNAPSHOT_COLUMNS)
+
+    def addressed() -> tuple[Suspects, DataFrame]:
+        manual = (table.where(is_manual(settings)) for table in (demographics, addresses))
+        suspects = Suspects.among(manual_national_numbers(numbers, settings), *manual)
+        return suspects, latest_postcodes(addresses, settings, suspects)
+
+    def placed() -> DataFrame:
+        issued = hospital_numbers(numbers, care_groups, settings)
+        hospitals = first_per_key(issued, ["patient_id"], hospital_recency())
+        return ids.join(hospitals, "patient_id", "left")
+
+    (suspects, postcodes), patients = run_together(ids.sparkSession, [addressed, placed])
+    identifiers = national_numbers(numbers, settings).values()
+    details = manual_demographics(demographics, settings)
+    combined = attach(patients, suspects, *identifiers, details, postcodes)
+    return combined.selectExpr(*SNAPSHOT_COLUMNS)
 
 
 def raw_extract(registry: Registry, settings: Settings = DEFAULTS) -> DataFrame:
@@ -231,29 +251,12 @@ def current_rows(registry: Registry, settings: Settings = DEFAULTS) -> DataFrame
     return snapshot_text(rows.join(strip_commas(hospitals), "patient_id", "left"))
 
 
-def _of_kind(rows: DataFrame, kind: int | str) -> DataFrame:
-    return rows.selectExpr("patient_id", f"{kind} as kind")
-
-
-def _fact_sources(
-    numbers: DataFrame, demographics: DataFrame, addresses: DataFrame, settings: Settings
-) -> DataFrame:
-    """The rows behind the facts of ``patient_details``, without the columns that hold values."""
-    groups = list(settings.national_groups.values())
-    kinds = ", ".join(f"if(number_group_id = {group}, {k}, null)" for k, group in enumerate(groups))
-    national = numbers.where(is_manual(settings) & F.col("number_group_id").isin(groups))
-    return (
-        _of_kind(national, f"explode(array({kinds}))")
-        .union(_of_kind(demographics.where(is_manual(settings)), len(groups)))
-        .union(_of_kind(addresses.where(is_manual(settings)), len(groups) + 1))
-    )
-
-
-def _heavy_patients(kinds: DataFrame, n_kinds: int) -> DataFrame:
+def _heavy_patients(facts: list[DataFrame]) -> DataFrame:
     """The patients who need more than one salt: their ``n_salts``, and ``largest`` kind of fact."""
-    counts = [f"n_{kind}" for kind in range(n_kinds)]
+    kinds = (fact.selectExpr("patient_id", f"{kind} as kind") for kind, fact in enumerate(facts))
+    counts = [f"n_{kind}" for kind in range(len(facts))]
     counted = (
-        kinds.where("patient_id is not null")
+        reduce(DataFrame.union, kinds)
         .groupBy("patient_id")
         .agg(*(F.expr(f"greatest(count_if(kind = {k}), 1) as {n}") for k, n in enumerate(counts)))
     )

@@ -15,6 +15,9 @@ from rollcall.operators.joins import broadcast_if_small
 
 Order = Sequence[Column | str]
 
+# Into how many parts the rows of one key are divided while ties are looked for.
+TIE_SALTS = 4096
+
 _RUN = "_run"
 _POSITION = "_position"
 
@@ -41,10 +44,25 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return first_per_key(rows, keys, [F.desc(column) for column in order])
 
 
+def ranked_last(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """All rows of each key that have its greatest value of ``column``, if such ties are few.
+
+    This takes one shuffle, in which the ties of a key meet in one task.
+    """
+    rank = f"rank() over (partition by {', '.join(keys)} order by {column} desc) as _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
+
+
 def tied_for_last(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """All rows of each key that have its greatest value of ``column``. Merge copies first."""
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(column)))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    """The same rows, however many tie. Keys and ``column`` must not be null; merge copies first.
+
+    Rows are divided by a salt, each part yields its own maximum, and only those maxima are ranked.
+    The winning parts are joined back by salt, so no task ever holds the ties of a whole key.
+    """
+    parts = [*keys, "_salt"]
+    salted = rows.selectExpr("*", f"pmod(xxhash64(*), {TIE_SALTS}) as _salt")
+    maxima = salted.groupBy(parts).agg(F.max(column).alias(column))
+    return salted.join(ranked_last(maxima, keys, column), [*parts, column]).select(rows.columns)
 
 
 def before_sort(rows: DataFrame, keys: Order) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import extract
+from rollcall.operators.crowds import Suspects
 from rollcall.operators.requests import file_number, request_fields
 from rollcall.queries.common import REQUEST_NUMBER, RUN_DATE, output_folder
 from rollcall.settings import DEFAULTS, Settings
@@ -43,8 +44,10 @@ def attach_identifiers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The cohort with every combination of each patient's NHS, CHI and HSC numbers."""
-    numbers = extract.national_numbers(read_table(spark, data_dir, "patient_numbers"), settings)
-    return extract.attach(exclude_test_patients(spark, data_dir, settings), *numbers.values())
+    numbers = read_table(spark, data_dir, "patient_numbers")
+    suspects = Suspects.among(extract.manual_national_numbers(numbers, settings))
+    identifiers = extract.national_numbers(numbers, settings).values()
+    return extract.attach(exclude_test_patients(spark, data_dir, settings), suspects, *identifiers)
 
 
 def attach_demographics(
@@ -52,8 +55,9 @@ def attach_demographics(
 ) -> DataFrame:
     """The cohort with each patient's manually entered names, dates and gender."""
     demographics = read_table(spark, data_dir, "patient_demographics")
+    suspects = Suspects.among(demographics.where(extract.is_manual(settings)))
     details = extract.manual_demographics(demographics, settings)
-    return extract.attach(exclude_test_patients(spark, data_dir, settings), details)
+    return extract.attach(exclude_test_patients(spark, data_dir, settings), suspects, details)
 
 
 def latest_address_date(
@@ -66,8 +70,10 @@ def latest_address_date(
 
 def latest_postcode(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cohort with the postcodes of each patient's latest manual addresses."""
-    postcodes = extract.latest_postcodes(read_table(spark, data_dir, "patient_addresses"), settings)
-    return extract.attach(exclude_test_patients(spark, data_dir, settings), postcodes)
+    addresses = read_table(spark, data_dir, "patient_addresses")
+    suspects = Suspects.among(extract.dated_addresses(addresses, settings))
+    postcodes = extract.latest_postcodes(addresses, settings, suspects)
+    return extract.attach(exclude_test_patients(spark, data_dir, settings), suspects, postcodes)
 
 
 def hospital_numbers(

@@ -3,20 +3,35 @@
 import re
 from collections import Counter
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from rollcall.files.scratch import stage
+from rollcall.layouts import SNAPSHOT_VALUES
 from rollcall.operators import joins, responses
-from rollcall.operators.extract import current_rows, extract
+from rollcall.operators.crowds import Suspects
+from rollcall.operators.extract import current_rows, extract, latest_postcodes
 from rollcall.operators.findings import list_findings
 from rollcall.operators.matching import last_rows, match_responses
 from rollcall.operators.ordering import sorted_runs
 from rollcall.queries.common import all_matched, latest_matched
 from rollcall.sources.archive import Archive
 from rollcall.tables import Registry
-from tests.support import ARRIVED, bag, final_plan, frame, record, response_name, snapshot_row
+from tests.support import (
+    ARRIVED,
+    BATCH,
+    bag,
+    final_plan,
+    frame,
+    plan_steps,
+    record,
+    response_file,
+    response_name,
+    shuffled_rows,
+    snapshot_row,
+)
 from tests.worked_example import REGISTRY
 
 
@@ -122,3 +137,69 @@ def test_one_patient_with_very_many_numbers_is_split_over_tasks(spark):
     assert Counter(zip(*rows.toArrow().to_pydict().values())) == Counter(expected)
     current = current_rows(heavy).where("patient_id = '2'").select("nhs_no", "hsc_no")
     assert current.collect() == [("n200001", "n99999")]
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_very_many_tied_postcodes_never_meet_in_one_task(spark):
+    usual = Registry.load(lambda name: frame(spark, name, REGISTRY[name]))
+    moved = "if(id < 200000, timestamp_ntz'2030-01-01', timestamp_ntz'2029-01-01')"
+    many = spark.range(260_000).selectExpr("1L", "'MANUAL'", "'p' || id", moved)
+    addresses = usual.patient_addresses.union(many).union(many)
+    postcodes = latest_postcodes(addresses)
+    assert largest_share(postcodes) < 0.25
+    ranked = [step for step in plan_steps(postcodes) if step[0] == "WindowGroupLimit"]
+    assert ranked and all(metrics["numOutputRows"] < 5_000 for _, _, metrics in ranked)
+
+    others = bag(latest_postcodes(usual.patient_addresses).where("patient_id <> 1"))
+    found = Counter(zip(*postcodes.toArrow().to_pydict().values()))
+    assert found == others + Counter((1, f"p{n}") for n in range(200_000))
+    assert largest_share(extract(replace(usual, patient_addresses=addresses))) < 0.25
+
+
+def test_heavy_patients_are_found_from_one_summary_per_task(spark, monkeypatch):
+    patient = "case when id % 3 = 0 then 7 when id % 1500 = 1 then 8 when id % 5 > 0 then -id end"
+    rows = spark.range(400_000, numPartitions=4).selectExpr(f"{patient} as patient_id")
+    shuffles, is_empty = [], type(rows).isEmpty
+
+    def noting(listed):
+        shuffles.extend(step[2] for step in plan_steps(listed) if step[0] == "Exchange")
+        return is_empty(listed)
+
+    monkeypatch.setattr(type(rows), "isEmpty", noting)
+    assert bag(Suspects.among(rows).ids) == bag([(7,), (8,)])
+    assert not Suspects.among(rows.where("coalesce(patient_id, 0) <= 0"))
+    assert [metrics["shuffleRecordsWritten"] for metrics in shuffles] == [4, 4]
+
+
+def test_a_suspect_whose_rows_are_copies_changes_nothing(spark):
+    usual = Registry.load(lambda name: frame(spark, name, REGISTRY[name]))
+    old = [(2, "MANUAL", f"old {n}", datetime(2001, 1, 1 + n % 9)) for n in range(50)]
+    copied = {name: REGISTRY[name] * 30 for name in REGISTRY}
+    copied["patient_addresses"] += old
+    suspected = Registry.load(lambda name: frame(spark, name, copied[name]).coalesce(1))
+    assert Suspects.among(suspected.patient_addresses)
+    assert bag(extract(suspected)) == bag(extract(usual))
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_a_small_late_file_shuffles_only_the_snapshot_rows_of_its_patients(spark):
+    values = (f"string(id) as {name}" for name in SNAPSHOT_VALUES)
+    day, patient = f"date'{BATCH}' - int(id % 2)", "string(id div 2 % 20000)"
+    snapshots = spark.range(120_000).selectExpr(
+        f"{day} as batch_date", "id as line_no", f"{patient} as patient_id", *values
+    )
+    late = response_file([*(record(str(patient)) for patient in range(8)), record("007"), "M1"])
+    matched = match_responses(frame(spark, "response_lines", late), snapshots)
+    assert bag(matched.select("patient_id", "hospital")) == bag(
+        (str(patient), str(80_000 + 2 * patient)) for patient in range(8)
+    )
+    assert 8 <= max(shuffled_rows(matched, "hospital")) <= 3 * 8
+
+
+def test_a_full_filter_loses_no_wanted_row_and_lets_few_others_through(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_BLOCKS", 100)
+    rows = spark.range(100_000).selectExpr("string(id) as name", "if(id = 5, null, id % 7) as kind")
+    wanted = rows.where("name < 3200")
+    passed = joins.likely_among(rows, wanted, ["name", "kind"])
+    assert bag(passed.where("name < 3200")) == bag(wanted)
+    assert passed.count() < 3_200 + 100_000 / 30
