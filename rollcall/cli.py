@@ -110,7 +110,7 @@ def writeback(spark: SparkSession, options: argparse.Namespace) -> None:
         target = DatabaseTarget(options.target, _credentials(), table, options.connections)
     else:
         target = FileTarget(SharedPath(spark, options.target))
-        target.start_from(read_table(spark, options.registry, "patient_demographics"))
+        target.start_from(read_table(spark, options.registry, "patient_demographics"), job.settings)
     receipts = batch_versions(home / "receipts", batch_date)
     receipts.write(target.apply(saved.changes(), run_time, job.settings))
     print(receipts.current().path.uri)

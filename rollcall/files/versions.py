@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from rollcall.errors import NothingPublished
 from rollcall.files.paths import SharedPath
+from rollcall.files.shares import DividedTable
 from rollcall.functions.batches import batch_name
 
 _MARKER = "_COMMITTED"
@@ -52,6 +53,11 @@ class VersionedFolder:
             raise NothingPublished(f"nothing has been published in {self.path.uri}")
         return versions[-1]
 
+    def latest(self) -> SharedPath | None:
+        """The folder of the version in force, if there is one."""
+        versions = self.versions()
+        return versions[-1].path if versions else None
+
     @contextmanager
     def publish(self, label: str | None = None) -> Iterator[SharedPath]:
         """Lend the path of the next version, and commit it if the block ends without an error."""
@@ -67,9 +73,17 @@ class VersionedFolder:
             rows.write.parquet(version.uri)
         return self.path.spark.read.schema(rows.schema).parquet(version.uri)
 
+    def write_divided(self, rows: DataFrame, n_shares: int, label: str | None = None) -> DataFrame:
+        """Publish rows about patients as a ``DividedTable``, and return them as stored."""
+        earlier = self.latest()
+        with self.publish(label) as version:
+            DividedTable(version).store(rows, n_shares, earlier)
+        return DividedTable(version).read()
+
     def read(self) -> DataFrame:
-        """The Parquet table in force."""
-        return self.path.spark.read.parquet(self.current().path.uri)
+        """The table in force, in whichever of the two ways it was written."""
+        table = DividedTable(self.current().path)
+        return table.read() if table.exists() else self.path.spark.read.parquet(table.version.uri)
 
 
 def batch_versions(folder: SharedPath, batch_date: date) -> VersionedFolder:

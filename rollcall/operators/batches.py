@@ -17,12 +17,6 @@ def batch_dates(rows: DataFrame) -> list[date]:
     return sorted(day for (day,) in rows.select("batch_date").distinct().collect() if day)
 
 
-def answered_batches(lines: DataFrame) -> list[date]:
-    """The batches that the files of some response lines name, oldest first."""
-    files = lines.select("file_name").distinct()
-    return batch_dates(files.select(named_batch("file_name").alias("batch_date")))
-
-
 def sent_batches(run_log: DataFrame) -> list[date]:
     """The batches that some log line names, oldest first."""
     return batch_dates(_logged(run_log))

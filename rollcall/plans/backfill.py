@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.files.paths import SharedPath
+from rollcall.files.scratch import checkpoint
+from rollcall.files.shares import DividedTable, row_hash
 from rollcall.files.versions import VersionedFolder
 from rollcall.operators import deaths
 from rollcall.operators.joins import broadcast_if_small
@@ -41,11 +43,12 @@ def publish_backfill(
 ) -> DataFrame:
     """Publish the demographics with all of one batch's stored changes made, and return them.
 
-    The snapshot alone decided that a date was missing, so one entered since is overwritten.
+    The snapshot alone decided that a date was missing, so one entered since is overwritten. Shares
+    of the table that come out as in the version before keep that version's files.
     """
     new_values = broadcast_if_small(deaths.stamped(changes, run_time))
     updated = deaths.with_changes(demographics, new_values, settings)
-    return table.write(updated.drop("change"), label)
+    return table.write_divided(updated.drop("change"), settings.state_buckets, label)
 
 
 @dataclass(frozen=True)
@@ -55,35 +58,50 @@ class CatchUp:
     It commits twice under ``path``: the changes that all answer files so far call for, and then the
     journal together with the updated table. Both follow from the demographics passed in, so a late
     answer to an old batch, or a date that staff have entered since, replaces an earlier backfill.
+    Only the shares in which something changed are written again.
     """
 
     path: SharedPath
     run_time: datetime
     settings: Settings = DEFAULTS
 
+    @property
+    def changes(self) -> AnswerTable:
+        """The one change for each patient and batch that the answers call for."""
+        return AnswerTable(self.path / CHANGES, DEATH_CHANGES, self.settings)
+
     def run(self, demographics: DataFrame, lines: DataFrame, snapshots: DataFrame) -> None:
-        """Take in the new files, and publish anew unless neither they nor the registry changed."""
-        changes = AnswerTable(self.path / CHANGES, DEATH_CHANGES, self.settings.layout)
-        changes.refresh(lines, snapshots)
-        edition = VersionedFolder(changes.path).current().number
+        """Take in the new files, and replay."""
+        self.changes.refresh(lines, snapshots)
+        self.replay(demographics)
+
+    def replay(self, demographics: DataFrame) -> None:
+        """Publish what comes of the stored changes, unless neither they nor the registry is new."""
+        edition = VersionedFolder(self.changes.path).current().number
         label = f"changes-{edition}-registry-{_checksum(demographics)}"
         if label in [version.label for version in self._replays.versions()[-1:]]:
             return
+        earlier, n_shares = self._replays.latest(), self.settings.state_buckets
         with self._replays.publish(label) as version:
-            journal = deaths.replay_journal(demographics, changes.read(), self.settings)
-            journal.write.parquet((version / _JOURNAL).uri)
-            applied = _read(version / _JOURNAL).where("outcome = 'applied'")
+            outcomes = deaths.replay_journal(demographics, self.changes.read(), self.settings)
+            journal = DividedTable(version, _JOURNAL)
+            journal.store(checkpoint(outcomes), n_shares, earlier)
+            applied = journal.read().where("outcome = 'applied'")
             new_values = broadcast_if_small(deaths.stamped(applied, self.run_time))
             after = deaths.with_changes(demographics, new_values, self.settings, keep_existing=True)
-            after.drop("change").write.parquet((version / _DEMOGRAPHICS).uri)
+            DividedTable(version, _DEMOGRAPHICS).store(after.drop("change"), n_shares, earlier)
 
     def demographics(self) -> DataFrame:
         """The table as of the last commit."""
-        return _read(self._replays.current().path / _DEMOGRAPHICS)
+        return DividedTable(self._replays.current().path, _DEMOGRAPHICS).read()
 
     def journal(self) -> DataFrame:
         """What came of each change, as of the last commit."""
-        return _read(self._replays.current().path / _JOURNAL)
+        return self.stored_journal().read()
+
+    def stored_journal(self) -> DividedTable:
+        """That journal as it is stored, which later commits leave alone."""
+        return DividedTable(self._replays.current().path, _JOURNAL)
 
     @property
     def _replays(self) -> VersionedFolder:
@@ -92,9 +110,4 @@ class CatchUp:
 
 def _checksum(rows: DataFrame) -> int:
     """A number that changes with any value of any row, but not with the rows' order."""
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38, 0)")
-    return int(rows.agg(F.sum(row_hash)).first()[0] or 0) % 2**64
-
-
-def _read(table: SharedPath) -> DataFrame:
-    return table.spark.read.parquet(table.uri)
+    return int(rows.agg(F.sum(row_hash(rows))).first()[0] or 0) % 2**64

@@ -3,13 +3,13 @@
 A batch is answered in several files over months, so no batch is ever known to be complete. A table
 therefore remembers the files that it has applied, and keeps *facts*: the little that it needs to
 know of each patient's answers. New files add to the facts, and the rows of the patients whom they
-touch are made afresh. The result is that of a fresh build, even after old batches have left the
-archive.
+touch are made afresh; no other share of the table is read or written. The result is that of a fresh
+build, even after old batches have left the archive.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from rollcall.analysis import timelines
 from rollcall.files.paths import SharedPath
 from rollcall.files.scratch import stage
+from rollcall.files.shares import DividedTable
 from rollcall.files.versions import VersionedFolder
 from rollcall.functions.batches import in_batches, named_batch
-from rollcall.layouts import USUAL, Layout
 from rollcall.operators import deaths
 from rollcall.operators.batches import batch_dates
 from rollcall.operators.joins import broadcast_if_small, lookup
 from rollcall.operators.matching import match_responses
 from rollcall.session import run_together
+from rollcall.settings import DEFAULTS, Settings
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -58,63 +59,101 @@ class AnswerTable:
 
     path: SharedPath
     digest: Digest
-    layout: Layout = USUAL
+    settings: Settings = DEFAULTS
 
     def refresh(self, lines: DataFrame, snapshots: DataFrame) -> None:
-        """Apply, in one commit, the files that have not been applied. With none, nothing changes.
+        """Bring this table alone up to date, as ``refresh_together`` does."""
+        refresh_together([self], lines, snapshots)
 
-        A file whose batch has no snapshot is left for a later refresh, in case one turns up.
-        """
+    def read(self) -> DataFrame:
+        """The table's rows as of the last commit."""
+        return self.stored().read()
+
+    def stored(self) -> DividedTable:
+        """Those rows as they are stored, which later commits leave alone."""
+        return DividedTable(VersionedFolder(self.path).current().path, "rows")
+
+    def lacking(self, files: DataFrame) -> DataFrame:
+        """Those of some ``file_name`` rows that the table has not taken into account."""
+        latest = VersionedFolder(self.path).latest()
+        return files.join(_applied_files(latest), "file_name", "left_anti") if latest else files
+
+    def take_in(self, files: DataFrame, matched: DataFrame) -> None:
+        """Apply new files, given with their matched records, in one commit."""
         folder = VersionedFolder(self.path)
-        is_first = not folder.versions()
-        files = lines.select("file_name").distinct()
-        if not is_first:
-            files = files.join(self.applied_files(), "file_name", "left_anti")
-        files = stage(files.withColumn("batch_date", named_batch("file_name")))
-        snapshots = snapshots.where(in_batches(batch_dates(files)))
-        answered = batch_dates(snapshots)
-        if not answered and not is_first:
+        earlier = folder.latest()
+        if earlier and files.isEmpty():
             return
-        files = files.where(in_batches(answered)).select("file_name")
-        new_lines = lookup(lines, broadcast_if_small(files), ["file_name"])
-        facts = self.digest.observe(match_responses(new_lines, snapshots, self.layout))
-        facts = stage(self.digest.merge(facts))
-        parts = self._built(files, facts) if is_first else self._extended(files, facts)
+        facts = stage(self.digest.merge(self.digest.observe(matched)))
         with folder.publish() as version:
-            writes = [partial(parts[name].write.parquet, (version / name).uri) for name in parts]
+            if earlier:
+                files = files.union(_applied_files(earlier))
+                writes = self._extensions(facts, earlier, version)
+            else:
+                writes = [
+                    partial(DividedTable(version, name).store, rows, self.settings.state_buckets)
+                    for name, rows in self._built(facts).items()
+                ]
+            writes.append(partial(files.write.parquet, (version / "files").uri))
             run_together(self.path.spark, writes)
 
-    def read(self) -> DataFrame:
-        """The table's rows as of the last commit."""
-        return self._stored("rows")
-
-    def applied_files(self) -> DataFrame:
-        """The ``file_name`` of every file that those rows take into account."""
-        return self._stored("files")
+    def _built(self, facts: DataFrame) -> dict[str, DataFrame]:
+        return {"facts": facts, "rows": self.digest.derive(facts)}
+
+    def _extensions(
+        self, facts: DataFrame, earlier: SharedPath, version: SharedPath
+    ) -> list[Callable[[], None]]:
+        """The writes that redo the patients of some new facts, within their shares."""
+        stored = DividedTable(earlier, "facts")
+        shares, touched = stored.shares_of(facts), broadcast_if_small(facts.select("patient_id"))
+        known = stored.read(shares).join(touched, "patient_id", "left_semi")
+        writes = []
+        for name, redone in self._built(self.digest.merge(facts.unionByName(known))).items():
+            before = DividedTable(earlier, name)
+            rows = redone.unionByName(before.read(shares).join(touched, "patient_id", "left_anti"))
+            writes.append(partial(DividedTable(version, name).revise, before, shares, rows))
+        return writes
+
+
+def refresh_together(tables: Sequence[AnswerTable], lines: DataFrame, snapshots: DataFrame) -> None:
+    """Apply to each table the files that it lacks, parsing and matching every file only once.
+
+    A table that lacks none does not change. A file whose batch has no snapshot is left for a later
+    refresh, in case one turns up. The tables must have the same layout in their settings.
+    """
+    names = lines.select("file_name").distinct()
+    lacks = (table.lacking(names).withColumn("table", F.lit(n)) for n, table in enumerate(tables))
+    owed = stage(reduce(DataFrame.union, lacks).withColumn("batch_date", named_batch("file_name")))
+    snapshots = snapshots.where(in_batches(batch_dates(owed)))
+    answered = batch_dates(snapshots)
+    if not answered and all(VersionedFolder(table.path).latest() for table in tables):
+        return
+    owed = owed.where(in_batches(answered))
+    n_owed = owed.count()
 
-    def _built(self, files: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
-        return {"files": files, "facts": facts, "rows": self.digest.derive(facts)}
+    def of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+        return lookup(rows, broadcast_if_small(files, n_owed), ["file_name"], "left_semi")
 
-    def _extended(self, files: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
-        touched = broadcast_if_small(facts.select("patient_id"))
-        known = self._stored("facts").join(touched, "patient_id", "left_semi")
-        redone = self._built(files, self.digest.merge(facts.unionByName(known)))
-        kept = {
-            name: self._stored(name).join(touched, "patient_id", "left_anti")
-            for name in ("facts", "rows")
-        }
-        kept["files"] = self.applied_files()
-        return {name: rows.unionByName(kept[name]) for name, rows in redone.items()}
+    def take_in(number: int, table: AnswerTable) -> None:
+        files = owed.where(F.col("table") == number).select("file_name")
+        table.take_in(files, of_files(matched, files))
 
-    def _stored(self, name: str) -> DataFrame:
-        return self.path.spark.read.parquet((VersionedFolder(self.path).current().path / name).uri)
+    matched = match_responses(of_files(lines, owed), snapshots, tables[0].settings.layout)
+    matched = stage(matched) if len(tables) > 1 else matched
+    run_together(lines.sparkSession, [partial(take_in, *each) for each in enumerate(tables)])
 
 
-def changes_by_patient(before: DataFrame, after: DataFrame) -> DataFrame:
+def changes_by_patient(earlier: DividedTable, later: DividedTable) -> DataFrame:
     """For each patient whose rows differ: their ``rows_removed`` and ``rows_added``."""
+    shares = later.shares_changed_since(earlier)
+    before, after = earlier.read(shares), later.read(shares)
     both = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
     surplus = both.groupBy(*before.columns).agg(F.sum("sign").alias("gained")).where("gained <> 0")
     return surplus.groupBy("patient_id").agg(
         F.expr("sum(greatest(-gained, 0)) as rows_removed"),
         F.expr("sum(greatest(gained, 0)) as rows_added"),
     )
+
+
+def _applied_files(version: SharedPath) -> DataFrame:
+    return version.spark.read.schema("file_name string").parquet((version / "files").uri)

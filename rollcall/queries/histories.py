@@ -1,13 +1,12 @@
 """Patients over time: change logs, and tables that are carried forward from batch to batch."""
 
-from collections.abc import Callable
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollcall.analysis import timelines
+from rollcall.files.shares import DividedTable
 from rollcall.files.versions import VersionedFolder
 from rollcall.operators.extract import current_rows
 from rollcall.operators.responses import arrived_before
@@ -19,9 +18,9 @@ from rollcall.plans.refresh import (
     AnswerTable,
     Digest,
     changes_by_patient,
+    refresh_together,
 )
 from rollcall.queries.common import RUN_TIME, all_lookups, output_folder
-from rollcall.session import run_together
 from rollcall.settings import DEFAULTS, Settings
 from rollcall.sources.archive import Archive
 from rollcall.tables import Registry, read_table
@@ -76,21 +75,21 @@ def late_answer_refresh(
     folder, archive = output_folder(spark, output), Archive(spark, data_dir)
     lines, snapshots = archive.response_lines(), archive.snapshots()
     demographics = read_table(spark, data_dir, "patient_demographics")
-    early = arrived_before(lines, cut_off)
+    catch_up = CatchUp(folder / "death_backfill_catch_up", RUN_TIME, settings)
+    tables = [AnswerTable(folder / name, digest, settings) for name, digest in _DIGESTS.items()]
 
-    def changes(name: str, refresh: Callable, read: Callable[[], DataFrame]) -> DataFrame:
-        refresh(early, snapshots)
-        before = read()
-        refresh(lines, snapshots)
-        return changes_by_patient(before, read()).select(F.lit(name).alias("output_name"), "*")
+    def refreshed(seen: DataFrame) -> dict[str, DividedTable]:
+        refresh_together([catch_up.changes, *tables], seen, snapshots)
+        catch_up.replay(demographics)
+        stored = {table.path.name: table.stored() for table in tables}
+        return stored | {catch_up.path.name: catch_up.stored_journal()}
 
-    catch_up = CatchUp(folder / "death_backfill_catch_up", RUN_TIME, settings)
-    replay = partial(catch_up.run, demographics)
-    runs = [partial(changes, catch_up.path.name, replay, catch_up.journal)]
-    for name, digest in _DIGESTS.items():
-        table = AnswerTable(folder / name, digest, settings.layout)
-        runs.append(partial(changes, name, table.refresh, table.read))
-    return reduce(DataFrame.union, run_together(spark, runs))
+    before, after = refreshed(arrived_before(lines, cut_off)), refreshed(lines)
+    changes = (
+        changes_by_patient(before[name], after[name]).selectExpr(f"'{name}' as output_name", "*")
+        for name in after
+    )
+    return reduce(DataFrame.union, changes)
 
 
 def death_retractions(
@@ -116,6 +115,6 @@ def _refreshed(
 ) -> DataFrame:
     """Apply whichever answer files the stored table lacks, and return it. Only those are parsed."""
     archive = Archive(spark, data_dir)
-    table = AnswerTable(output_folder(spark, output), digest, settings.layout)
+    table = AnswerTable(output_folder(spark, output), digest, settings)
     table.refresh(archive.response_lines(), archive.snapshots())
     return table.read()

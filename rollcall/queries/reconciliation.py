@@ -161,7 +161,7 @@ def registry_death_writeback(
     """
     if target is None:
         target = FileTarget(output_folder(spark, output))
-        target.start_from(read_table(spark, data_dir, "patient_demographics"))
+        target.start_from(read_table(spark, data_dir, "patient_demographics"), settings)
     return target.apply(_latest_changes(spark, data_dir, settings), run_time, settings)
 
 

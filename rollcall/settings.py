@@ -24,8 +24,8 @@ class Settings:
         filler_postcode: what staff enter when they do not know a postcode.
         rows_per_request_file: the most rows that the service accepts in one file.
         audit_user: the user id stamped on the rows that a backfill changes.
-        state_buckets: into how many shares, by patient, a new stream divides what it keeps. A
-            delivery reads the shares of its patients, so aim for some hundred megabytes in each.
+        state_buckets: into how many shares, by patient, a new stored table or stream is divided. A
+            change touches only the shares of its patients; aim for some hundred megabytes in each.
         layout: the request fields, response positions and headings.
     """
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rollcall.files.paths import SharedPath
 from rollcall.files.scratch import stage
+from rollcall.files.shares import DividedTable
 from rollcall.files.versions import VersionedFolder
 from rollcall.functions.dates import time_literal
 from rollcall.operators import deaths
@@ -39,34 +40,35 @@ class RegistryTarget(Protocol):
 
 @dataclass(frozen=True)
 class FileTarget:
-    """A folder of versions, each of which holds the table and the receipt that led to it."""
+    """A folder of versions, each with a receipt and the shares of the table that it changed."""
 
     path: SharedPath
 
-    def start_from(self, demographics: DataFrame) -> None:
+    def start_from(self, demographics: DataFrame, settings: Settings = DEFAULTS) -> None:
         """Begin with a copy of the table, unless this target has begun already."""
         folder = VersionedFolder(self.path)
         if not folder.versions():
-            with folder.publish() as version:
-                demographics.write.parquet((version / _TABLE).uri)
+            folder.write_divided(demographics, settings.state_buckets)
 
     def read(self) -> DataFrame:
         """The table as of the last commit."""
-        table = VersionedFolder(self.path).current().path / _TABLE
-        return self.path.spark.read.parquet(table.uri)
+        return VersionedFolder(self.path).read()
 
     def apply(
         self, changes: DataFrame, run_time: datetime, settings: Settings = DEFAULTS
     ) -> DataFrame:
-        """Stage the changes as the receipt of a new version, then write its table and commit."""
-        before = self.read()
-        with VersionedFolder(self.path).publish() as version:
+        """Stage the changes as a new version's receipt, rewrite only their shares, and commit."""
+        folder = VersionedFolder(self.path)
+        before = DividedTable(folder.current().path)
+        shares = before.shares_of(changes)
+        reached = before.read(shares)
+        with folder.publish() as version:
             staged = (version / "receipt").uri
-            deaths.receipt(before, changes.select(_CHANGE), settings).write.parquet(staged)
+            deaths.receipt(reached, changes.select(_CHANGE), settings).write.parquet(staged)
             receipt = self.path.spark.read.parquet(staged)
             new_values = broadcast_if_small(deaths.stamped(receipt, run_time))
-            after = deaths.with_changes(before, new_values, settings).drop("change")
-            after.write.parquet((version / _TABLE).uri)
+            after = deaths.with_changes(reached, new_values, settings).drop("change")
+            DividedTable(version).revise(before, shares, after)
         return receipt
 
 

@@ -110,8 +110,8 @@ class StreamJob(ABC):
         """Leave only current rows in the tables by patient. Call it between deliveries."""
         run_together(self.home.spark, [table.compact for table in self._patient_tables])
 
-    def _patient_table(self, name: str, *merging: Callable | int) -> PatientTable:
+    def _patient_table(self, name: str, *merging: Callable | int, **options: bool) -> PatientTable:
         """A table under ``home``, with the ``merge`` and ``fold_every`` given, if any."""
-        table = PatientTable(self.home / name, self.settings.state_buckets, *merging)
+        table = PatientTable(self.home / name, self.settings.state_buckets, *merging, **options)
         self._patient_tables.append(table)
         return table

@@ -204,8 +204,9 @@ class OverdueRequests(StreamJob):
     """Pairs arriving snapshots of sent batches with arriving answers, whichever comes first.
 
     ``pairings`` knows of each patient in each batch whether they were asked about and when they
-    were first answered. Each delivery restates in ``missed`` the requests that it touches; a null
-    status there says that a request was answered in time, and withdraws any earlier row.
+    were first answered. It is divided by batch too, so a delivery reads nothing of other batches.
+    Each delivery restates in ``missed`` the requests that it touches; a null status there says that
+    a request was answered in time, and withdraws any earlier row.
     """
 
     inputs = ("audit_snapshots", "response_lines")
@@ -213,7 +214,7 @@ class OverdueRequests(StreamJob):
     def __init__(self, home: SharedPath, run_log: DataFrame, settings: Settings = DEFAULTS) -> None:
         super().__init__(home, settings)
         self.sent = sent_batches(run_log)
-        self.pairings = self._patient_table("pairings", self._combine)
+        self.pairings = self._patient_table("pairings", self._combine, by_batch=True)
         self.missed = self._patient_table("overdue", self._keep_standing)
 
     def apply(self, delivery: str, snapshots: DataFrame, lines: DataFrame) -> None:

@@ -1,14 +1,16 @@
 """The tables that streaming jobs write to."""
 
-from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollcall.errors import NothingPublished
+from rollcall.files.journal import Journal
 from rollcall.files.paths import SharedPath
 from rollcall.files.versions import Version, VersionedFolder
 from rollcall.operators.joins import lookup
@@ -18,6 +20,8 @@ FOLD_EVERY = 16
 
 _FOLDED = "-folded"
 _BUCKET = "bucket"
+# A stream only ever repeats its last delivery, so this many labels are ample to remember.
+_RECENT_DELIVERIES = 100
 
 
 @dataclass(frozen=True)
@@ -60,38 +64,59 @@ class IncrementalTable:
         return self.path.spark.read.parquet(*(part.path.uri for part in parts))
 
 
+@dataclass(frozen=True)
+class _Contents:
+    """What a ``PatientTable`` consists of after one of its commits.
+
+    ``parts`` names, for each bucket, the parts that have had rows of it since it was last folded.
+    ``labels`` are those of the first delivery and of the recent ones.
+    """
+
+    commit: int
+    buckets: int
+    schema: dict
+    deliveries: int = 0
+    labels: list[str] = field(default_factory=list)
+    parts: dict[str, list[str]] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class PatientTable:
     """An incremental table in which every part is divided into buckets by ``patient_id``.
 
     A reader can ask for the buckets of some patients alone, and a bucket is folded only when it has
-    gathered more than ``fold_every`` parts of its own. So a delivery's work follows the number of
-    its patients, not the size of the table. ``merge`` must treat each patient by themselves. The
-    number of buckets is fixed by the first delivery.
+    gathered more than ``fold_every`` parts of its own. With ``by_batch``, each ``batch_date`` has
+    its own set of buckets. ``merge`` must treat each bucket's rows by themselves. The number of
+    buckets is fixed by the first delivery.
+
+    A commit is an entry in the table's journal that lists all parts in force, so no reader has to
+    look through the deliveries of the past.
     """
 
     path: SharedPath
     buckets: int
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
     fold_every: int = FOLD_EVERY
+    by_batch: bool = False
 
     def add(self, delivery: str, rows: DataFrame) -> None:
         """Commit a delivery's rows, unless a run that was then stopped has done so already."""
-        if VersionedFolder(self.path).has(delivery):
+        held = self._contents() or _Contents(0, self.buckets, rows.schema.jsonValue())
+        if delivery in held.labels:
             return
-        if not self._definition.versions():
-            self._definition.write(rows.limit(0), str(self.buckets))
-        self._commit(delivery, rows)
+        labels = [*held.labels[:1], *held.labels[1:][-_RECENT_DELIVERIES:], delivery]
+        self._commit(replace(held, deliveries=held.deliveries + 1, labels=labels), delivery, rows)
         self.compact(self.fold_every)
 
     def deliveries(self) -> int:
         """How many deliveries have been committed."""
-        versions = VersionedFolder(self.path).versions()
-        return sum(not version.label.endswith(_FOLDED) for version in versions)
+        held = self._contents()
+        return held.deliveries if held else 0
 
     def buckets_of(self, patients: DataFrame) -> set[int]:
         """The buckets that hold these patients, whether their ids are numbers or text."""
-        return {bucket for (bucket,) in patients.select(self._bucket()).distinct().collect()}
+        buckets = patients.select(self._bucket(self._delivered())).distinct()
+        return {bucket for (bucket,) in buckets.collect()}
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows of some buckets, or of the whole table."""
@@ -99,43 +124,50 @@ class PatientTable:
 
     def read_unmerged(self, buckets: Collection[int] | None = None) -> DataFrame:
         """Those rows and some superseded ones, for a reader to whom that is all the same."""
-        parts = self._parts_by_bucket()
-        chosen = parts if buckets is None else buckets
-        folders = [part.uri for bucket in chosen for part in parts.get(bucket, [])]
-        return self.path.spark.read.parquet(*folders or [self._definition.current().path.uri])
+        held = self._delivered()
+        folders = (
+            (self.path / part / f"{_BUCKET}={bucket}").uri
+            for bucket in (held.parts if buckets is None else map(str, buckets))
+            for part in held.parts.get(bucket, [])
+        )
+        return self.path.spark.read.schema(StructType.fromJson(held.schema)).parquet(*folders)
 
     def compact(self, most_parts: int = 1) -> None:
         """Fold each bucket of more than ``most_parts`` parts into one that has its current rows."""
-        due = [bucket for bucket, parts in self._parts_by_bucket().items() if parts[most_parts:]]
+        held = self._contents()
+        due = held and [int(bucket) for bucket, parts in held.parts.items() if parts[most_parts:]]
         if due:
-            self._commit("buckets" + _FOLDED, self.read(due), due)
+            rest = {bucket: parts for bucket, parts in held.parts.items() if not parts[most_parts:]}
+            self._commit(replace(held, parts=rest), "buckets" + _FOLDED, self.read(due))
 
     @property
-    def _definition(self) -> VersionedFolder:
-        """An empty table of the same columns, labelled with the number of buckets."""
-        return VersionedFolder(self.path / "definition")
-
-    def _bucket(self) -> Column:
-        count = int(self._definition.current().label)
-        return F.expr(f"pmod(xxhash64(string(patient_id)), {count}) as {_BUCKET}")
-
-    def _commit(self, label: str, rows: DataFrame, even_if_empty: Collection[int] = ()) -> None:
-        divided = rows.select("*", self._bucket()).hint("rebalance", _BUCKET)
-        with VersionedFolder(self.path).publish(label) as part:
-            divided.write.partitionBy(_BUCKET).parquet(part.uri)
-            for bucket in even_if_empty:
-                (part / f"{_BUCKET}={bucket}").make_folder()
-
-    def _parts_by_bucket(self) -> Mapping[int, list[SharedPath]]:
-        """Each bucket's folders since it was last folded."""
-        parts = defaultdict(list)
-        for version in VersionedFolder(self.path).versions():
-            for folder in version.path.glob(f"{_BUCKET}=*"):
-                own = parts[int(folder.name.partition("=")[2])]
-                if version.label.endswith(_FOLDED):
-                    own.clear()
-                own.append(folder)
-        return parts
+    def _journal(self) -> Journal:
+        return Journal(self.path / "journal")
+
+    def _contents(self) -> _Contents | None:
+        entry = self._journal.last()
+        return _Contents(**entry) if entry else None
+
+    def _delivered(self) -> _Contents:
+        held = self._contents()
+        if held is None:
+            raise NothingPublished(f"nothing has been delivered to {self.path.uri}")
+        return held
+
+    def _bucket(self, held: _Contents) -> Column:
+        first = f"{held.buckets}L * unix_date(batch_date)" if self.by_batch else "0"
+        return F.expr(f"{first} + pmod(xxhash64(string(patient_id)), {held.buckets}) as {_BUCKET}")
+
+    def _commit(self, held: _Contents, label: str, rows: DataFrame) -> None:
+        """Write a part, and record the table as what it holds and that part."""
+        number, parts = held.commit + 1, dict(held.parts)
+        part = self.path / f"{number:06d}-{uuid4().hex[:8]}-{label}"
+        divided = rows.select("*", self._bucket(held)).hint("rebalance", _BUCKET)
+        divided.write.partitionBy(_BUCKET).parquet(part.uri)
+        for folder in part.glob(f"{_BUCKET}=*"):
+            bucket = folder.name.partition("=")[2]
+            parts[bucket] = [*parts.get(bucket, []), part.name]
+        self._journal.append(number, asdict(replace(held, commit=number, parts=parts)))
 
 
 def add_together(

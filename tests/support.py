@@ -135,6 +135,11 @@ def stop_at(owner, name, call=1):
         yield
 
 
+def spy_on(owner, name):
+    """Note the calls of a function within a block, and let them go ahead."""
+    return mock.patch.object(owner, name, autospec=True, side_effect=getattr(owner, name))
+
+
 def csv_files(path):
     """The records of each CSV file in a folder, in name order, read without Spark."""
     contents = []
