@@ -4,12 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.errors import SchemaMismatch
 from rollcall.functions.dates import utc_time
+from rollcall.sources.slices import slice_predicates
 from rollcall.tables import SCHEMAS, Registry
 
 # Source types that a declared type holds without loss, besides itself.
@@ -37,7 +38,7 @@ class FileSource:
 
 @dataclass(frozen=True)
 class JdbcSource:
-    """A database, read in parallel by ranges of patient id.
+    """A database, read in parallel in slices of about equally many rows.
 
     The parallel reads are separate transactions, so point this at a quiet replica.
 
@@ -45,7 +46,7 @@ class JdbcSource:
         url: the JDBC address.
         properties: connection properties, such as the user and password.
         table_names: the database's name for any table that it calls differently.
-        connections: how many ranges of a table are read at once.
+        connections: how many slices of a table are read at once.
     """
 
     url: str = field(repr=False)
@@ -54,17 +55,20 @@ class JdbcSource:
     connections: int = 16
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """One table. Rows with a null id come with the first range."""
+        """One table, sliced by its ids, and a very frequent id by its times and other numbers."""
         name = self.table_names.get(table, table)
-        key = StructType.fromDDL(SCHEMAS[table]).names[0]
         properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
-        span = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) span"
-        low, high = spark.read.jdbc(self.url, span, properties=properties).first()
-        if low is None:
-            return spark.read.jdbc(self.url, name, properties=properties)
-        return spark.read.jdbc(
-            self.url, name, key, low, high, self.connections, properties=properties
-        )
+
+        def fetch(sql: str) -> list[Row]:
+            return spark.read.jdbc(self.url, f"({sql}) tiles", properties=properties).collect()
+
+        # A wrong schema is reported as such, before a statement can fail on it.
+        key, *others = conform(spark.read.jdbc(self.url, name, properties=properties), table).dtypes
+        times = [column for column, kind in others if kind == "timestamp_ntz"]
+        numbers = [column for column, kind in others if kind == "bigint"]
+        slices = slice_predicates(fetch, name, [key[0], *times, *numbers], self.connections)
+        rows = spark.read.jdbc(self.url, name, predicates=slices, properties=properties)
+        return rows.coalesce(self.connections)
 
 
 def load_registry(spark: SparkSession, source: RegistrySource) -> Registry:

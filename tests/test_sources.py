@@ -150,20 +150,50 @@ def test_narrower_source_types_are_widened_and_extra_columns_dropped(spark):
     assert tuple(conformed.first()) == (7, "FEED", "A", datetime(2024, 6, 1, 12))
 
 
-@pytest.mark.parametrize("span, ranges", [((5, 900), ("id", 5, 900, 4)), ((None, None), ())])
-def test_a_database_table_is_read_in_ranges_of_its_ids(spark, monkeypatch, span, ranges):
-    calls = []
+def sliced_by_a_stand_in(spark, monkeypatch, rows):
+    """The predicates that a source asks for, when Spark answers its statements about the rows."""
+    asked = []
 
-    def jdbc(_reader, _url, table, *partitioning, properties):
-        calls.append((table, partitioning, properties["user"]))
-        return frame(spark, "low bigint, high bigint", [span])
+    def jdbc(_reader, _url, table, predicates=(), *, properties):
+        assert properties["user"] == "reader"
+        asked.extend(predicates)
+        return spark.sql(f"select * from {table}")
 
+    rows.createOrReplaceTempView("issued")
     monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
     # The address and the user are made up; nothing is connected to.
-    source = JdbcSource("jdbc:made-up", {"user": "reader"}, {"care_groups": "units"}, connections=4)
-    source.read(spark, "care_groups")
-    assert calls[-1] == ("units", ranges, "reader")
+    source = JdbcSource("jdbc:made-up", {"user": "reader"}, {"patient_numbers": "issued"}, 12)
+    source.read(spark, "patient_numbers")
     assert "reader" not in repr(source)
+    return asked
+
+
+def skewed_numbers(spark, size):
+    """A third are of one patient, many undated; a sixth have no id; the rest lie unevenly."""
+    return spark.range(size).selectExpr(
+        "case when id % 3 = 0 then 1 when id % 6 > 1 then id * id * id - 999 end as patient_id",
+        "'n' as number",
+        "'FEED' as source_type",
+        "nullif(id % 97, 0) as number_group_id",
+        "if(id % 7 < 4, null, timestamp_ntz'2020-01-01' + make_dt_interval(0, int(id), 0, 0.5))"
+        " as created_date",
+    )
+
+
+@pytest.mark.parametrize("size", [0, 5, 6_000])
+def test_the_slices_of_a_database_table_hold_every_row_once_and_evenly(spark, monkeypatch, size):
+    rows = skewed_numbers(spark, size)
+    predicates = sliced_by_a_stand_in(spark, monkeypatch, rows)
+    hits = " + ".join(f"if({predicate}, 1, 0)" for predicate in predicates)
+    with_later_rows = skewed_numbers(spark, 9_000)
+    assert with_later_rows.selectExpr(hits).distinct().collect() == [(1,)]
+    sizes = rows.selectExpr(*(f"count_if({predicate})" for predicate in predicates)).first()
+    assert max(sizes) <= 1 + 1.2 * size / 12 and len(predicates) <= 2 * 12
+
+
+def test_a_database_table_of_another_shape_is_refused_before_it_is_sliced(spark, monkeypatch):
+    with pytest.raises(SchemaMismatch, match="patient_id is missing"):
+        sliced_by_a_stand_in(spark, monkeypatch, skewed_numbers(spark, 5).drop("patient_id"))
 
 
 def test_settings_are_read_from_toml_and_checked(tmp_path):
