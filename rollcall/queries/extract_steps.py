@@ -11,7 +11,7 @@ from rollcall.operators.crowds import Suspects
 from rollcall.operators.requests import file_number, request_fields
 from rollcall.queries.common import REQUEST_NUMBER, RUN_DATE, output_folder
 from rollcall.settings import DEFAULTS, Settings
-from rollcall.sources.inbox import Inbox, Request
+from rollcall.sources.inbox import ManifestInbox, Request
 from rollcall.sources.registry import FileSource, load_registry
 from rollcall.tables import Registry, read_table, read_tables
 
@@ -116,10 +116,10 @@ def request_column_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_export(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write the extract as request files and read them back, saving no snapshot and no log line."""
+    """Release the extract as request files with a manifest, and read them back, unlogged."""
     numbered = extract.number_extract(snapshot_text(spark, data_dir, settings))
     rows = request_fields(numbered, "ordinal")
-    inbox = Inbox(output_folder(spark, output))
+    inbox = ManifestInbox(output_folder(spark, output))
     inbox.deliver(Request(REQUEST_NUMBER, RUN_DATE), rows, settings.rows_per_request_file)
     return inbox.read()
 

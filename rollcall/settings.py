@@ -23,6 +23,8 @@ class Settings:
         filler_birth_date: what staff enter when they do not know a date of birth.
         filler_postcode: what staff enter when they do not know a postcode.
         rows_per_request_file: the most rows that the service accepts in one file.
+        release_by_manifest: whether the service takes a request's files from a manifest. Choose
+            this if the inbox is on an object store, which cannot rename a folder all at once.
         audit_user: the user id stamped on the rows that a backfill changes.
         state_buckets: into how many shares, by patient, a new stored table or stream is divided. A
             change touches only the shares of its patients; aim for some hundred megabytes in each.
@@ -38,6 +40,7 @@ class Settings:
     filler_birth_date: str = "1900-01-01"
     filler_postcode: str = "QQ99 9QQ"
     rows_per_request_file: int = 450_000
+    release_by_manifest: bool = False
     audit_user: int = 2518
     state_buckets: int = 16
     layout: Layout = field(default_factory=Layout)

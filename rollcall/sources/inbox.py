@@ -3,13 +3,17 @@
 A request is first *prepared* in a hidden folder and then *released* by one rename, so the service
 sees all of its files or none. The hidden folder stays behind as a receipt, which lets a restarted
 job know what was delivered even after the service has taken the files away.
+
+An ``Inbox`` renames the folder of files, and a ``ManifestInbox`` one small file that lists them.
 """
 
+import csv
 import re
 from dataclasses import dataclass
 from datetime import date
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from rollcall.files.paths import SharedPath
@@ -18,12 +22,14 @@ from rollcall.functions.batches import BATCH_PATTERN, BATCH_PREFIX, batch_name
 from rollcall.layouts import USUAL, Layout
 from rollcall.operators.ordering import mark_runs, number_runs
 from rollcall.operators.requests import file_number
+from rollcall.settings import Settings
 from rollcall.sources import csv_files
 
 _PREPARED = "_prepared"
 _SELECTED = "selected"
 _REQUEST_PATTERN = f"{BATCH_PATTERN}_to_trace_([0-9]+)"
-_FILE_PATTERN = rf"{_REQUEST_PATTERN}_([0-9]+)\.csv"
+# Each task puts its own files in place, instead of the driver moving them all at the end.
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 @dataclass(frozen=True, order=True)
@@ -46,6 +52,11 @@ class Inbox:
     path: SharedPath
     layout: Layout = USUAL
 
+    # What is renamed to release a request, what it is called then, and how a file's path ends.
+    _parcel: ClassVar[str] = "files"
+    _released: ClassVar[str] = "{}"
+    _file_pattern: ClassVar[str] = rf"{_REQUEST_PATTERN}_([0-9]+)\.csv$"
+
     def deliver(
         self, request: Request, rows: DataFrame, rows_per_file: int, is_selection: bool = False
     ) -> None:
@@ -60,16 +71,8 @@ class Inbox:
 
         If they are a selection from their batch, the receipt also keeps their ids.
         """
-        files = (
-            rows.withColumn("file_no", file_number(rows_per_file))
-            .repartition("file_no")
-            .sortWithinPartitions("file_no", "ordinal")
-        )
-        headings = {name: name for name in self.layout.request}
-        writer = csv_files.csv_writer(files, headings, ["file_no"])
-        with self._receipts(request).publish() as receipt, receipt.staging() as staged:
-            writer.option("maxRecordsPerFile", rows_per_file).save(staged.uri)
-            csv_files.name_parts(staged.glob("*/part-*"), receipt / "files", request.name)
+        with self._receipts(request).publish() as receipt:
+            self._pack(request, rows, rows_per_file, receipt)
             if is_selection:
                 rows.selectExpr("id as patient_id").write.parquet((receipt / _SELECTED).uri)
 
@@ -79,11 +82,11 @@ class Inbox:
         Earlier files of the same request that are still waiting are withdrawn to the receipt.
         """
         receipt = self._receipts(request).current().path
-        if (receipt / "files").exists():
-            visible = self.path / request.name
+        if (receipt / self._parcel).exists():
+            visible = self.path / self._released.format(request.name)
             if visible.exists():
                 visible.move_to(receipt / "withdrawn")
-            (receipt / "files").move_to(visible)
+            (receipt / self._parcel).move_to(visible)
 
     def prepared_requests(self) -> list[Request]:
         """Every request that was ever completely written, by number."""
@@ -103,9 +106,10 @@ class Inbox:
 
     def read(self, request: Request | None = None) -> DataFrame:
         """The rows that the service can see of one request or of all, with the place of each."""
-        folders = self.path.glob(request.name if request else f"{BATCH_PREFIX}*")
+        names = self._released.format(request.name if request else f"{BATCH_PREFIX}*")
+        folders = [folder for each in self.path.glob(names) for folder in self._unpack(each)]
         day, number, file_no = (
-            F.regexp_extract("_metadata.file_name", _FILE_PATTERN, group) for group in (1, 2, 3)
+            F.regexp_extract("_metadata.file_path", self._file_pattern, part) for part in (1, 2, 3)
         )
         origin = {
             "batch_date": day.cast("date"),
@@ -119,3 +123,60 @@ class Inbox:
 
     def _receipts(self, request: Request) -> VersionedFolder:
         return VersionedFolder(self.path / _PREPARED / request.name)
+
+    def _writer(self, rows: DataFrame, rows_per_file: int) -> DataFrameWriter:
+        """A writer of a folder for each ``file_no``, which holds that one file."""
+        files = (
+            rows.withColumn("file_no", file_number(rows_per_file))
+            .repartition("file_no")
+            .sortWithinPartitions("file_no", "ordinal")
+        )
+        headings = {name: name for name in self.layout.request}
+        writer = csv_files.csv_writer(files, headings, ["file_no"])
+        return writer.option("maxRecordsPerFile", rows_per_file)
+
+    def _pack(
+        self, request: Request, rows: DataFrame, rows_per_file: int, receipt: SharedPath
+    ) -> None:
+        with receipt.staging() as staged:
+            self._writer(rows, rows_per_file).save(staged.uri)
+            csv_files.name_parts(staged.glob("*/part-*"), receipt / self._parcel, request.name)
+
+    def _unpack(self, released: SharedPath) -> list[SharedPath]:
+        """The folders that hold the files of a released request."""
+        return [released]
+
+
+@dataclass(frozen=True)
+class ManifestInbox(Inbox):
+    """An inbox in which the service waits for ``<request>.manifest``.
+
+    That is a CSV file with a line for each file of the request: its ``name``, its number of
+    ``records``, and the ``folder`` within the inbox whose only CSV file it is. The files stay where
+    their tasks wrote them, and are neither listed nor moved. A single object appears whole on any
+    store, so the release is all or nothing however many files there are.
+    """
+
+    _parcel: ClassVar[str] = "manifest"
+    _released: ClassVar[str] = "{}.manifest"
+    _file_pattern: ClassVar[str] = f"{_REQUEST_PATTERN}/[^/]+/files/file_no=([0-9]+)/[^/]+$"
+
+    def _pack(
+        self, request: Request, rows: DataFrame, rows_per_file: int, receipt: SharedPath
+    ) -> None:
+        size, folder = rows.count(), f"{_PREPARED}/{request.name}/{receipt.name}/files"
+        self._writer(rows, rows_per_file).save((self.path / folder).uri, **_COMMIT_IN_TASKS)
+        lines = (
+            f"{request.name}_{n:04d}.csv,{min(left, rows_per_file)},{folder}/file_no={n}\n"
+            for n, left in enumerate(range(size, 0, -rows_per_file), start=1)
+        )
+        (receipt / self._parcel).create("name,records,folder\n" + "".join(lines))
+
+    def _unpack(self, released: SharedPath) -> list[SharedPath]:
+        files = csv.DictReader(released.read_text().splitlines())
+        return [self.path / file["folder"] for file in files]
+
+
+def open_inbox(path: SharedPath, settings: Settings) -> Inbox:
+    """The kind of inbox that the settings call for."""
+    return (ManifestInbox if settings.release_by_manifest else Inbox)(path, settings.layout)
