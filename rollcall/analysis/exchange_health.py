@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rollcall.files.scratch import stage
 from rollcall.functions.batches import in_batches, named_batch
-from rollcall.functions.csv_text import parse_record
 from rollcall.functions.dates import date_literal, repair_date
 from rollcall.layouts import COMPARED_FIELDS, RESPONSE_ORDER
 from rollcall.operators.joins import lookup
@@ -20,7 +19,7 @@ from rollcall.operators.matching import (
     saved_patients,
 )
 from rollcall.operators.ordering import number_rows
-from rollcall.operators.responses import frame_lines, is_full, unframe
+from rollcall.operators.responses import declared_counts, frame_lines, is_full, unframe
 
 
 def file_inventory(lines: DataFrame, latest: date | None) -> DataFrame:
@@ -30,7 +29,7 @@ def file_inventory(lines: DataFrame, latest: date | None) -> DataFrame:
         F.expr("min(received_at) as received_at"),
         F.expr("greatest(count_if(line <> '') - 2, 0) as records"),
     )
-    described = files.join(_declared_counts(framed), "file_name", "left")
+    described = files.join(declared_counts(framed), "file_name", "left")
     return described.join(_copies(unframe(framed)), "file_name", "left").select(
         "file_name",
         named_batch("file_name").alias("batch_date"),
@@ -137,16 +136,6 @@ def relink_unknown_ids(records: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _declared_counts(framed: DataFrame) -> DataFrame:
-    """The record count of each file that ends in a well-formed trailer."""
-    trailers = framed.where("line_no = trailer and header < trailer").select(
-        "file_name", parse_record("line", {"tag": 0, "records": 2}, width=3).alias("trailer")
-    )
-    is_sound = (F.col("trailer.tag") == "TRL") & F.col("trailer.records").rlike(r"\A[0-9]{1,18}\z")
-    declared = F.when(is_sound, F.col("trailer.records").try_cast("bigint"))
-    return trailers.select("file_name", declared.alias("declared_records"))
-
-
 def _copies(records: DataFrame) -> DataFrame:
     """The files that repeat an earlier-named file's records in the same order.
 

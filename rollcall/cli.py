@@ -14,12 +14,14 @@ from pyspark.sql import SparkSession
 from rollcall.errors import RollcallError
 from rollcall.files.paths import SharedPath
 from rollcall.files.versions import batch_versions
+from rollcall.plans.erasure import erase_withdrawn
 from rollcall.plans.landing import land_registry
 from rollcall.plans.reconcile import ReconcileJob
 from rollcall.plans.request import RequestJob
 from rollcall.queries import catalog
 from rollcall.session import get_session
 from rollcall.settings import DEFAULTS, Settings
+from rollcall.sources.archive import Archive
 from rollcall.sources.exchange import Exchange
 from rollcall.sources.inbox import Request
 from rollcall.sources.registry import FileSource, JdbcSource
@@ -127,6 +129,19 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
         job.catch_up(feeds)
 
 
+def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Import a folder of earlier snapshot files, so that answers to them can be reconciled."""
+    batches = _exchange(spark, options).imported.take_over(SharedPath(spark, options.snapshots))
+    log.info("Imported %d batches", len(batches))
+
+
+def erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the archive without the patients who have left the cohort, and print its folder."""
+    archive, folder = Archive(spark, options.archive), SharedPath(spark, options.erased)
+    members = read_table(spark, options.registry, "group_patients")
+    print(erase_withdrawn(archive, members, folder, _settings(options)).uri)
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over a folder of tables, and show or save its result."""
     function = catalog()[options.name]
@@ -166,7 +181,7 @@ def _settings(options: argparse.Namespace) -> Settings:
 def _exchange(spark: SparkSession, options: argparse.Namespace) -> Exchange:
     folders = (getattr(options, name, None) for name in ("home", "inbox", "outbox"))
     paths = (SharedPath(spark, folder) if folder else None for folder in folders)
-    return Exchange.at(*paths, _settings(options).layout)
+    return Exchange.at(*paths, _settings(options))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -185,6 +200,9 @@ def _parser() -> argparse.ArgumentParser:
         "--landing": {"required": True, "help": "the folder of dated landings"},
         "--registry": {"required": True, "help": "a folder of registry tables, as from land"},
         "--home": {"required": True, "help": "the folder for snapshots, the log and reports"},
+        "--snapshots": {"required": True, "help": "a folder with a CSV file for each batch"},
+        "--archive": {"required": True, "help": "a folder of the archive's tables"},
+        "--erased": {"required": True, "help": "the folder for versions of the erased archive"},
         "--inbox": {"help": "the service's inbox (default: inbox under home)"},
         "--outbox": {"help": "the service's outbox (default: outbox under home)"},
         "--settings": {"help": "a TOML file of settings"},
@@ -213,6 +231,8 @@ def _parser() -> argparse.ArgumentParser:
         reconcile: ["--registry", *exchange, "--run-time", "--audit-user", "--strict"],
         writeback: ["--registry", *exchange, "--run-time", "--audit-user", "--target", *database],
         watch: [*exchange, "--every"],
+        adopt: ["--snapshots", "--home", "--settings"],
+        erase: ["--archive", "--registry", "--erased", "--settings"],
         query: ["name", "--data", "--output", "--save", *tuning],
     }
     parser = argparse.ArgumentParser(prog="rollcall")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from rollcall.errors import NothingPublished
 from rollcall.files.paths import SharedPath
 from rollcall.files.shares import DividedTable
-from rollcall.functions.batches import batch_name
+from rollcall.functions.batches import BATCH_PREFIX, batch_name, batch_named_by
 
 _MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(r"v([0-9]+)(?:-(.+))?")
@@ -91,6 +91,12 @@ def batch_versions(folder: SharedPath, batch_date: date) -> VersionedFolder:
     return VersionedFolder(folder / batch_name(batch_date))
 
 
+def published_batches(folder: SharedPath) -> list[date]:
+    """The batches of which such an output has a version, oldest first."""
+    days = (batch_named_by(each.name) for each in folder.glob(f"{BATCH_PREFIX}????-??-??"))
+    return [day for day in days if day and batch_versions(folder, day).versions()]
+
+
 def batch_partition(folder: SharedPath, batch_date: date) -> SharedPath | None:
     """Where a write that was partitioned by the batch's date put its rows, if it had any."""
     return next(iter(folder.glob(f"*={batch_date.isoformat()}")), None)

@@ -1,5 +1,6 @@
 """Batch names, which tie together a snapshot, its request, its answers and its log line."""
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date
 
@@ -17,6 +18,15 @@ def batch_name(batch_date: date) -> str:
     return f"{BATCH_PREFIX}{batch_date.isoformat()}"
 
 
+def batch_named_by(name: str) -> date | None:
+    """What ``named_batch`` gives for one name."""
+    found = re.search(BATCH_PATTERN, name)
+    try:
+        return found and date.fromisoformat(found[1])
+    except ValueError:
+        return None
+
+
 def named_batch(text: Column | str) -> Column:
     """The date of the first batch name in the text; null if there is none or it is no real day."""
     return valid_date(F.regexp_extract(text, BATCH_PATTERN, 1))

@@ -30,6 +30,14 @@ def parse_record(record: Column | str, positions: Mapping[str, int], width: int)
     return F.from_csv(record, schema, {**QUOTING, "columnNameOfCorruptRecord": "misfit"})
 
 
+def with_number(record: Column | str, position: int, number: Column) -> Column:
+    """The record with a number in place of the digits of one field, and all else as it was."""
+    before = f'^((?:(?:{_QUOTED_FIELD}|[^,]*),){{{position}}}"?)'
+    # The backslash keeps the number's first digit from being read as part of the group's.
+    replacement = F.concat(F.lit("$1\\"), number.cast("string"))
+    return F.regexp_replace(record, f"{before}[0-9]+", replacement)
+
+
 def format_record(columns: Iterable[str | None]) -> Column:
     """Join text columns into a record, quoting only where needed. ``None`` is an empty field."""
     fields = []

@@ -99,6 +99,15 @@ def unframe(framed: DataFrame) -> DataFrame:
     return framed.where("header < line_no and line_no < trailer").drop("header", "trailer")
 
 
+def declared_counts(framed: DataFrame) -> DataFrame:
+    """The ``line_no`` of each file's trailer and its ``declared_records``, null if ill-formed."""
+    trailers = framed.where("line_no = trailer and header < trailer")
+    parsed = trailers.withColumn("fields", parse_record("line", {"tag": 0, "records": 2}, width=3))
+    is_sound = (F.col("fields.tag") == "TRL") & F.col("fields.records").rlike(r"\A[0-9]{1,18}\z")
+    declared = F.when(is_sound, F.col("fields.records").try_cast("bigint"))
+    return parsed.select(*RESPONSE_ORDER, declared.alias("declared_records"))
+
+
 def parse_fields(records: DataFrame, layout: Layout = USUAL) -> DataFrame:
     """Add ``field_count``, ``is_full`` and the layout's fields, untrimmed, with blanks null."""
     width = layout.record_width

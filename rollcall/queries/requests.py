@@ -149,4 +149,4 @@ def request_service_format(
 
 
 def _exchange(spark: SparkSession, output: str | None, settings: Settings) -> Exchange:
-    return Exchange.at(output_folder(spark, output), layout=settings.layout)
+    return Exchange.at(output_folder(spark, output), settings=settings)

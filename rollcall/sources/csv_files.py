@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollcall.files.paths import SharedPath
 from rollcall.functions.csv_text import QUOTING
 
-# Quoted line breaks make a file unsplittable, so files are kept small enough for one task to read.
+# Quoted line breaks make a file costly to split, so files are kept small enough for one task.
 # This many rows also still open in a spreadsheet.
 ROWS_PER_FILE = 1_000_000
 

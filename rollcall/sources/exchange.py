@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from rollcall.files.paths import SharedPath
 from rollcall.functions.batches import batch_name, named_batch
 from rollcall.functions.dates import date_literal
-from rollcall.layouts import USUAL, Layout
-from rollcall.sources.inbox import Inbox
+from rollcall.settings import DEFAULTS, Settings
+from rollcall.sources.inbox import Inbox, open_inbox
 from rollcall.sources.run_log import RunLog
-from rollcall.sources.snapshots import SnapshotFolder
+from rollcall.sources.snapshots import ImportedSnapshots, SnapshotFolder
 from rollcall.sources.text_files import read_lines
 from rollcall.tables import SCHEMAS
 
@@ -43,12 +43,16 @@ class BatchSource(Protocol):
 
 @dataclass(frozen=True)
 class Exchange:
-    """The live files: our snapshots and log, and the service's inbox and outbox."""
+    """The live files: our snapshots and log, and the service's inbox and outbox.
+
+    Answers are also compared with ``imported`` snapshots, but those are never sent again.
+    """
 
     snapshots: SnapshotFolder
     log: RunLog
     inbox: Inbox
     outbox: SharedPath
+    imported: ImportedSnapshots
 
     @classmethod
     def at(
@@ -56,14 +60,15 @@ class Exchange:
         home: SharedPath,
         inbox: SharedPath | None = None,
         outbox: SharedPath | None = None,
-        layout: Layout = USUAL,
+        settings: Settings = DEFAULTS,
     ) -> Exchange:
         """Keep everything under ``home``, except for those of the service's folders given."""
         return cls(
-            SnapshotFolder(home / "snapshots", layout),
+            SnapshotFolder(home / "snapshots", settings.layout),
             RunLog(home / "run_log"),
-            Inbox(inbox or home / "inbox", layout),
+            open_inbox(inbox or home / "inbox", settings),
             outbox or home / "outbox",
+            ImportedSnapshots(home / "imported_snapshots"),
         )
 
     def run_log(self) -> DataFrame:
@@ -76,12 +81,18 @@ class Exchange:
 
     def snapshot_of(self, *batches: date | None) -> DataFrame:
         """The snapshot rows of those of the batches that were saved."""
-        return self.snapshots.read(*(day for day in self.saved_batches() if day in batches))
+        own = [day for day in self.saved_batches() if day in batches]
+        older = [day for day in self.imported.batch_dates() if day in batches and day not in own]
+        saved = self.snapshots.read(*own)
+        return saved.union(self.imported.read(*older)) if older else saved
 
     def snapshot_edition(self, batch_date: date) -> str:
         """The version of the batch's snapshot that is in force."""
-        is_saved = batch_date in self.saved_batches()
-        return self.snapshots.location(batch_date).name if is_saved else "unsaved"
+        if batch_date in self.saved_batches():
+            return self.snapshots.location(batch_date).name
+        if batch_date in self.imported.batch_dates():
+            return f"imported-{self.imported.location(batch_date).name}"
+        return "unsaved"
 
     def is_answered(self, batch_date: date) -> bool:
         """Whether any outbox file names the batch."""

@@ -8,13 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.files.paths import SharedPath
-from rollcall.files.versions import batch_partition, batch_versions, publish_batches
-from rollcall.functions.batches import BATCH_PREFIX, batch_name, by_batch, named_batch
+from rollcall.files.versions import (
+    batch_partition,
+    batch_versions,
+    publish_batches,
+    published_batches,
+)
+from rollcall.functions.batches import batch_name, batch_named_by, by_batch, named_batch
 from rollcall.functions.csv_text import format_record
 from rollcall.layouts import SNAPSHOT_COLUMNS, SNAPSHOT_HEADINGS, USUAL, Layout
 from rollcall.operators.extract import extract_order, snapshot_text
 from rollcall.operators.ordering import before_sort, mark_runs, number_runs
 from rollcall.sources import csv_files
+from rollcall.sources.large_csv import needs_splitting, read_large_csv
+from rollcall.sources.reports import write_table_by_batch
+from rollcall.tables import SCHEMAS
 
 LINE_ENDING = "\r\n"
 
@@ -60,9 +68,7 @@ class SnapshotFolder:
 
     def batch_dates(self) -> list[date]:
         """The batches that have a snapshot here, oldest first."""
-        names = (folder.name for folder in self.path.glob(f"{BATCH_PREFIX}????-??-??"))
-        days = (date.fromisoformat(name.removeprefix(BATCH_PREFIX)) for name in names)
-        return [day for day in days if batch_versions(self.path, day).versions()]
+        return published_batches(self.path)
 
     def location(self, batch_date: date) -> SharedPath:
         """The folder that holds the files of a batch's snapshot."""
@@ -77,11 +83,62 @@ class SnapshotFolder:
         return csv_files.heading_line(self.layout.headed(SNAPSHOT_HEADINGS), LINE_ENDING)
 
 
+@dataclass(frozen=True)
+class ImportedSnapshots:
+    """Snapshots that were saved before these jobs were in use, stored as a table by batch."""
+
+    path: SharedPath
+
+    def take_over(self, archive: SharedPath) -> list[date]:
+        """Import the CSV files of a folder that name a batch, and return those batches.
+
+        They replace what was stored of the same batches, and leave the others alone.
+        """
+        files = [file for file in archive.glob("*.csv") if batch_named_by(file.name)]
+        batches = sorted({batch_named_by(file.name) for file in files})
+        if files:
+            write_table_by_batch(read_split_snapshots(archive.spark, files), self.path, batches)
+        return batches
+
+    def batch_dates(self) -> list[date]:
+        """The batches that were imported, oldest first."""
+        return published_batches(self.path)
+
+    def location(self, batch_date: date) -> SharedPath:
+        """The folder that holds a batch's rows."""
+        return batch_versions(self.path, batch_date).current().path
+
+    def read(self, *batches: date) -> DataFrame:
+        """The rows of the given batches. ``line_no`` is each record's place in its file."""
+        folders = (self.location(batch_date).uri for batch_date in batches)
+        return self.path.spark.read.schema(SCHEMAS["audit_snapshots"]).parquet(*folders)
+
+
+def write_single_files(archived: DataFrame, folder: SharedPath, layout: Layout = USUAL) -> None:
+    """Lay archived snapshots out as ``<batch>.csv``, for tools that take only one file of each.
+
+    A file has one writer, so this takes a task per batch. ``restore`` has no such limit.
+    """
+    first_lines = dict(archived.groupBy("batch_date").min("line_no").collect())
+    headings = csv_files.heading_line(layout.headed(SNAPSHOT_HEADINGS), LINE_ENDING)
+    text = _file_text(F.col("line_no") == by_batch(first_lines, "bigint"), headings)
+    in_order = archived.repartition("batch_date").sortWithinPartitions("batch_date", "line_no")
+    writer = in_order.select("batch_date", text).write.partitionBy("batch_date")
+    with folder.staging() as staged:
+        writer.option("maxRecordsPerFile", 0).text(staged.uri, lineSep=LINE_ENDING)
+        parts = {day: batch_partition(staged, day).glob("part-*") for day in first_lines}
+        folder.gather({f"{batch_name(day)}.csv": part for day, (part,) in parts.items()})
+
+
 def read_snapshot_files(spark: SparkSession, paths: Iterable[SharedPath]) -> DataFrame:
     """Read snapshot files, or folders of them, into the columns of ``audit_snapshots``.
 
-    A file belongs to the batch that its name names. ``line_no`` counts a batch's rows from 1.
+    A file belongs to the batch that its name names. ``line_no`` counts a batch's rows from 1. Files
+    that each fit into a task are read whole, which needs no shuffle; larger ones are split.
     """
+    paths = list(paths)
+    if needs_splitting(spark, paths):
+        return read_split_snapshots(spark, paths)
     rows = csv_files.read_csv(spark, paths, SNAPSHOT_COLUMNS, LINE_ENDING)
     dated = rows.withColumn("batch_date", named_batch("_metadata.file_name"))
     files = mark_runs(dated, csv_files.file_split())
@@ -89,6 +146,12 @@ def read_snapshot_files(spark: SparkSession, paths: Iterable[SharedPath]) -> Dat
     return numbered.select("batch_date", "line_no", *SNAPSHOT_COLUMNS)
 
 
+def read_split_snapshots(spark: SparkSession, paths: Iterable[SharedPath]) -> DataFrame:
+    """The same rows, with every file divided over as many tasks as its size calls for."""
+    rows = read_large_csv(spark, paths, SNAPSHOT_COLUMNS, named_batch("file_name"))
+    return rows.withColumnsRenamed({"table": "batch_date", "record_no": "line_no"})
+
+
 def _file_text(starts_file: Column, heading_line: str) -> Column:
     """A row's record, preceded by the headings if it is the first of a file.
 

@@ -1,5 +1,6 @@
 """The first stage, from registry tables to files in the inbox."""
 
+import csv
 import shutil
 from datetime import date
 
@@ -18,11 +19,11 @@ from rollcall.queries.requests import request_service_format
 from rollcall.settings import Settings
 from rollcall.sources.archive import Archive
 from rollcall.sources.exchange import Exchange
-from rollcall.sources.inbox import Inbox, Request
+from rollcall.sources.inbox import Inbox, ManifestInbox, Request
 from rollcall.sources.run_log import RunLog
 from rollcall.sources.text_files import read_lines
 from rollcall.tables import Registry
-from tests.support import BATCH, bag, csv_files, local, snapshot_row, stop_at, write_tables
+from tests.support import BATCH, bag, csv_files, local, snapshot_row, spy_on, stop_at, write_tables
 from tests.worked_example import REGISTRY, SNAPSHOT_TEXT, Y2020
 
 
@@ -159,3 +160,39 @@ def test_many_small_files_keep_their_order_and_appear_all_at_once_or_not_at_all(
     inbox.deliver(request, rows, rows_per_file=2)
     ids = [[int(row[0]) for row in file[1:]] for file in csv_files(folder / request.name)]
     assert ids == [[n, n + 1] for n in range(1, 301, 2)]
+
+
+def test_a_manifest_releases_all_files_at_once_without_listing_or_moving_them(spark, folder):
+    inbox, request = ManifestInbox(folder), Request(1, BATCH)
+    rows = spark.range(1, 22).selectExpr(
+        "id as ordinal", *(f"string(id) as {field}" for field in REQUEST_FIELDS)
+    )
+    for step in ("create", "_rename"):
+        with stop_at(SharedPath, step):
+            inbox.deliver(request, rows, rows_per_file=2)
+        assert [path.name for path in local(folder).iterdir()] == ["_prepared"]
+
+    with spy_on(SharedPath, "_rename") as rename, spy_on(SharedPath, "glob") as listing:
+        inbox.deliver(request, rows, rows_per_file=2)
+    ((_, released),) = (call.args for call in rename.mock_calls)
+    assert {call.args[1] for call in listing.mock_calls} == {"v*", "v*/_COMMITTED"}
+    manifest = list(csv.DictReader(local(released).read_text().splitlines()))
+    names = [f"{request.name}_{number:04}.csv" for number in range(1, 12)]
+    assert [file["name"] for file in manifest] == names
+    for first, file in zip(range(1, 22, 2), manifest):
+        ((_, *records),) = csv_files(folder / file["folder"])
+        assert [int(row[0]) for row in records] == [*range(first, first + int(file["records"]))]
+    assert bag(inbox.read().select("ordinal", "id")) == bag((n, str(n)) for n in range(1, 22))
+
+
+def test_a_job_that_releases_by_manifest_replaces_reruns_and_sends_once(folder, registry_with):
+    settings = Settings(rows_per_request_file=2, release_by_manifest=True)
+    job, request = RequestJob(Exchange.at(folder, settings=settings), settings), Request(7, BATCH)
+    for registry, size in ((registry_with(), 5), (registry_with(group_patients=[(8, 123)]), 1)):
+        with stop_at(RunLog, "append"):
+            job.run(registry, request)
+        assert job.exchange.inbox.read(request).count() == size
+    # The service takes the manifest away before the job is started again.
+    shutil.move(local(job.exchange.inbox.path / f"{request.name}.manifest"), local(folder))
+    assert job.resume(8, job.exchange) == [request]
+    assert job.exchange.inbox.read().isEmpty()
