@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rollcall.queries import (
+    archives,
     estimates,
     extract_steps,
     health,
@@ -28,6 +29,7 @@ MODULES = (
     requests,
     reconciliation,
     reports,
+    archives,
     health,
     histories,
     quality,
