@@ -45,6 +45,27 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned 64-bit keys in order, and every key's place among them.
+
+    Sorting values is several times quicker than sorting their places, so each place rides in the
+    low bits of its key. The rare keys that differ only in those bits are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys & ~low_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= low_bits
+    order = packed.view(np.int64)
+    in_order = keys.take(order)
+    if (in_order[1:] < in_order[:-1]).any():
+        order = order.take(np.argsort(in_order, kind="stable"))
+        in_order = keys.take(order)
+    is_first, places = run_starts(in_order), np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(is_first) - 1
+    return in_order.compress(is_first), places
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Divide consecutive items into slices whose sizes, less their last, sum to under ``limit``."""
     firsts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // limit))
@@ -93,10 +114,12 @@ def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def from_varints(data: np.ndarray) -> np.ndarray:
     """Read the counts that ``to_varints`` wrote."""
-    at = np.flatnonzero(data < 128)
-    values, unfinished = data[at].astype(np.int64), np.arange(len(at))
+    lasts = np.flatnonzero(data < 128)
+    values = data.take(lasts).astype(np.int64)
+    unfinished = np.flatnonzero(np.roll(data, 1).take(lasts) > 127)
+    at = lasts.take(unfinished) - 1
     while len(at):
-        more = data[at - 1] > 127
-        unfinished, at = unfinished[more], at[more] - 1
-        values[unfinished] = values[unfinished] << 7 | data[at] & 127
+        values[unfinished] = values.take(unfinished) << 7 | data.take(at) & 127
+        more = np.flatnonzero(data.take(at - 1) > 127)
+        unfinished, at = unfinished.take(more), at.take(more) - 1
     return values

@@ -8,11 +8,12 @@ longest context that the tree holds.
 The tree grows with the corpus and is never gathered: each block of texts learns the corpus-wide
 totals of its own contexts only. A *phrase* is a context and its next token. Phrases are counted
 depth by depth, and the frequent ones are the contexts of the next depth. That misses none, since
-no phrase is more frequent than its context.
+no phrase is more frequent than any part of it. The deep phrases are few, and share one step.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.arrays import CHUNK_BYTES, bounds_of, from_varints, mix, to_varints
-from rollcall.llm.corpus import text_or_empty
+from rollcall.llm.arrays import CHUNK_BYTES, bounds_of, distinct_keys, from_varints, mix, to_varints
+from rollcall.llm.corpus import stage_and_free, text_or_empty
 from rollcall.llm.totals import StoredBlocks
 from rollcall.llm.words import WHITE_SPACE, split_words
 
@@ -29,6 +30,8 @@ from rollcall.llm.words import WHITE_SPACE, split_words
 _END = np.uint64(1)
 # The hash of the empty context, which is node 0 of the tree.
 _ROOT = 0
+# So many depths are each counted in a step of their own.
+_SHALLOW_DEPTHS = 3
 # What the unigram baseline adds to every count.
 _BASE_PSEUDOCOUNT = 0.1
 
@@ -46,18 +49,23 @@ _SCORES = (
 class TreeSettings:
     """Which contexts the tree retains, and how their distributions are smoothed.
 
-    A context has at most ``max_depth`` tokens, and precedes at least ``min_count`` training tokens,
-    and ``min_share`` of them all if that is set. Its Kullback-Leibler divergence from its suffix is
-    at least ``min_divergence`` nats. ``discount``, between 0 and 1, is taken from each next-token
-    count and shared out as the suffix's distribution has it.
+    A context has at most ``max_depth`` tokens, and precedes at least ``min_count`` training tokens.
+    Its Kullback-Leibler divergence from its suffix is at least ``min_divergence`` nats.
+    ``discount``, between 0 and 1, is taken from each next-token count and shared out as the
+    suffix's distribution has it.
     """
 
     max_depth: int = 5
-    min_share: float = 0.0
     min_count: int = 5
     min_divergence: float = 0.005
     discount: float = 0.9
 
+    @property
+    def steps(self) -> list[range]:
+        """The depths that each counting step covers."""
+        cuts = [*range(min(_SHALLOW_DEPTHS, self.max_depth) + 1), self.max_depth + 1]
+        return [range(*ends) for ends in pairwise(cuts)]
+
 
 def score_with_suffix_tree(
     docs: DataFrame,
@@ -74,23 +82,25 @@ def score_with_suffix_tree(
     model, to compare with) and ``mean_context`` (the mean length of the contexts used).
 
     A null or empty text is its end alone, and a null condition holds a row out. Repeated rows count
-    and are scored each time, as are rows without an id. With nothing to learn from, scores are 0.
-    Other columns are ignored.
+    and are scored each time, as are rows without an id. With nothing to learn from, scores are 0,
+    and an empty table gives no rows. A text of any length is scored whole, within one block. Other
+    columns are ignored.
     """
     training = F.coalesce(is_training, F.lit(False)).alias("training")
     rows = docs.select(F.col("doc_id").cast("bigint"), text_or_empty(), training)
-    blocks = StoredBlocks.of(rows, _packed, _TOKENS, block_bytes)
-    train_tokens = blocks.rows.agg(F.sum("train_tokens")).first()[0] or 0
 
     def each(method: Callable) -> Callable:
         return lambda row, totals: method(_Block(row, totals, settings, train_tokens))
 
-    for _ in range(settings.max_depth + 1):
-        blocks = blocks.with_totals(each(_Block.next_phrases))
-    blocks = blocks.with_totals(each(_Block.follower_shares), settle=np.rint)
-    blocks = blocks.with_totals(each(_Block.excess_gains), settle=lambda excess: excess >= 0)
-    blocks = blocks.with_totals(each(_Block.needed_contexts))
-    return blocks.map(each(_Block.scores), _SCORES)
+    with StoredBlocks.of(rows, _packed, _TOKENS, block_bytes) as blocks:
+        stored = blocks.spark.table(blocks.table)
+        train_tokens = stored.agg(F.sum("train_tokens")).first()[0] or 0
+        for _ in settings.steps:
+            blocks = blocks.with_totals(each(_Block.next_phrases), elect=True)
+        blocks = blocks.with_totals(each(_Block.elected_followers))
+        blocks = blocks.with_totals(each(_Block.excess_gains), settle=lambda excess: excess >= 0)
+        blocks = blocks.with_totals(each(_Block.needed_suffixes))
+        return stage_and_free(blocks.map(each(_Block.scores), _SCORES))
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -117,14 +127,32 @@ def _packed(rows: pa.Table) -> pa.Table:
     )
 
 
+@dataclass(frozen=True)
+class _Level:
+    """A block's tokens that follow a frequent context of one depth, and their distinct phrases.
+
+    Token ``at[i]`` follows node ``nodes[i]`` and ends phrase ``places[i]``. Training has each
+    phrase ``counts`` times, and one of the blocks that have it is ``elected`` to speak for it.
+    """
+
+    at: np.ndarray
+    nodes: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
+    elected: np.ndarray
+
+    def where(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Some of the tokens, their nodes, and how often training has each after its node."""
+        chosen = np.flatnonzero(wanted)
+        return self.at[chosen], self.nodes[chosen], self.counts[self.places[chosen]]
+
+
 class _Block:
     """A block's tokens, and the part of the tree that they reach, as far as it has been counted.
 
-    ``totals`` has the counts of the phrases of each depth. Then follow, for each context, the
-    number of its distinct next tokens, whether it diverges, and whether any block needs it.
-
-    A *node* is a place in ``contexts`` and ``occurrences``. For each depth, ``levels`` has the
-    tokens that follow a frequent context, its node, and how often training has them after it.
+    ``totals`` has the counts of the phrases of each step. Then follow, for each context, the
+    number of its distinct next tokens and whether it diverges; and for each that does not, whether
+    any block needs it as a suffix. A *node* is a place in ``contexts`` and ``occurrences``.
     """
 
     def __init__(
@@ -138,25 +166,32 @@ class _Block:
         self.tokens, self.levels = vocabulary[codes], []
         self.contexts, self.occurrences = np.array([_ROOT], np.uint64), np.array([train_tokens])
         self.at, self.nodes = np.arange(len(codes)), np.zeros(len(codes), np.int64)
-        self.context_totals = totals[settings.max_depth + 1 :]
-        for depth, counts in enumerate(totals[: settings.max_depth + 1]):
-            keys = self._phrases() if depth else mix(_ROOT + vocabulary)
-            phrases, places = np.unique(keys, return_inverse=True)
-            places = places if depth else places[codes]
-            self.levels.append((self.at, self.nodes, counts[places]))
-            if depth < settings.max_depth:
-                self._descend(depth, phrases, counts, places)
+        self.n_counted, self.context_totals = len(totals), totals[len(settings.steps) :]
+        for depths, told in zip(settings.steps, totals):
+            if depths.start == 0:
+                phrases, places = distinct_keys(mix(_ROOT + vocabulary))
+                self._add_level(phrases, places[codes], told)
+            elif len(depths) == 1:
+                self._add_level(*distinct_keys(self._phrases()), told)
+            else:
+                asked, _ = distinct_keys(self._candidates(len(depths))[1])
+                for _ in depths:
+                    phrases, places = distinct_keys(self._phrases())
+                    self._add_level(phrases, places, told[np.searchsorted(asked, phrases)])
 
     def next_phrases(self) -> tuple[np.ndarray, np.ndarray]:
-        """The phrases of the first depth not yet counted; those of training texts count."""
-        return self._phrases(), self.training[self.at]
-
-    def follower_shares(self) -> tuple[np.ndarray, np.ndarray]:
-        """A token that follows a context ``n`` times adds ``1 / n`` each time, so 1 in all."""
-        shares = np.zeros(len(self.contexts))
-        for _, nodes, counts in self._training_levels():
-            shares += np.bincount(nodes, 1 / counts, len(shares))
-        return self.contexts, shares
+        """The phrases of the first step not yet taken; those of training texts count."""
+        at, phrases = self._candidates(len(self.settings.steps[self.n_counted]))
+        return phrases, self.training[at]
+
+    def elected_followers(self) -> tuple[np.ndarray, np.ndarray]:
+        """Count for each context the next tokens of training that this block speaks for."""
+        followers = np.zeros(len(self.contexts))
+        for level in self.levels:
+            node_of = np.empty(len(level.counts), np.int64)
+            node_of[level.places] = level.nodes
+            followers += np.bincount(node_of, level.elected & (level.counts > 0), len(followers))
+        return self.contexts, followers
 
     def excess_gains(self) -> tuple[np.ndarray, np.ndarray]:
         """By how much the gains of the tokens after each context exceed ``min_divergence``.
@@ -167,32 +202,33 @@ class _Block:
         """
         (followers,) = self._totals_by_node()
         chances, excess = self._even_chances(followers), np.zeros(len(self.contexts))
-        for at, nodes, counts in self._training_levels():
+        for level in self.levels:
+            at, nodes, counts = level.where(self.training[level.at])
             longer = self._smoothed(nodes, counts, followers, chances[at], left_out=1)
             gains = np.log(longer / chances[at])
             excess += np.bincount(nodes, gains - self.settings.min_divergence, len(excess))
             chances[at] = longer
         return self.contexts, excess
 
-    def needed_contexts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Mark the contexts that pass the divergence test, and the suffixes that lead to them."""
+    def needed_suffixes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Of the contexts that fail the divergence test, mark the suffixes of those that pass."""
         _, diverges = self._totals_by_node()
         needed, leads_on = diverges > 0, np.zeros(len(self.tokens), bool)
         needed[0] = True
-        for at, nodes, _ in reversed(self.levels):
-            leads_on[at] |= needed[nodes]
-            needed[nodes[leads_on[at]]] = True
-        return self.contexts, needed
+        for level in reversed(self.levels[1:]):
+            leads_on[level.at] |= needed[level.nodes]
+            needed[level.nodes.compress(leads_on[level.at])] = True
+        return self.contexts[diverges == 0], needed[diverges == 0]
 
     def scores(self) -> pa.Table:
-        followers, _, retained = self._totals_by_node()
+        followers, retained = self._totals_by_node()
         chances, lengths = self._even_chances(followers), np.zeros(len(self.tokens))
-        for depth, (at, nodes, counts) in enumerate(self.levels):
-            used = retained[nodes] > 0
-            at = at[used]
-            chances[at] = self._smoothed(nodes[used], counts[used], followers, chances[at])
+        for depth, level in enumerate(self.levels):
+            at, nodes, counts = level.where(retained[level.nodes] > 0)
+            chances[at] = self._smoothed(nodes, counts, followers, chances[at])
             lengths[at] = depth
-        (_, _, unigrams), firsts = self.levels[0], bounds_of(self.n_tokens)[:-1]
+        unigrams = self.levels[0].counts[self.levels[0].places]
+        firsts = bounds_of(self.n_tokens)[:-1]
         base_total = self.occurrences[0] + _BASE_PSEUDOCOUNT * (followers[0] + 1)
         base_chances = (unigrams + _BASE_PSEUDOCOUNT) / base_total
         return pa.table(
@@ -211,30 +247,46 @@ class _Block:
     def _phrases(self) -> np.ndarray:
         return mix(self.contexts[self.nodes] + self.tokens[self.at])
 
-    def _descend(
-        self, depth: int, phrases: np.ndarray, counts: np.ndarray, places: np.ndarray
-    ) -> None:
-        """Make each frequent phrase the context of the token after it.
+    def _candidates(self, n_depths: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens, and their phrases, that may follow a frequent context of the next depths.
+
+        A longer context can be frequent only if each of the known contexts within it is.
+        """
+        at, phrases = [self.at], [self._phrases()]
+        has_context = np.zeros(len(self.tokens) + 1, bool)
+        has_context[self.at] = True
+        for _ in range(n_depths - 1):
+            goes_on = has_context[at[-1] + 1]
+            at.append(at[-1][goes_on] + 1)
+            phrases.append(mix(phrases[-1][goes_on] + self.tokens[at[-1]]))
+        return np.concatenate(at), np.concatenate(phrases)
+
+    def _add_level(self, phrases: np.ndarray, places: np.ndarray, told: np.ndarray) -> None:
+        """Take in a depth's counts, and make each frequent phrase the next token's context.
 
         No context reaches back into another text, but an end alone is the next text's start.
         """
-        least = max(1, self.settings.min_count, self.settings.min_share * self.occurrences[0])
-        goes_on = (counts >= least)[places] & ((self.tokens[self.at] != _END) | (depth == 0))
-        places, is_context = places[goes_on], np.zeros(len(phrases), bool)
-        is_context[places] = True
-        self.at = (self.at[goes_on] + 1) % len(self.tokens)
-        self.nodes = (len(self.contexts) - 1 + np.cumsum(is_context))[places]
-        self.contexts = np.append(self.contexts, phrases[is_context])
-        self.occurrences = np.append(self.occurrences, counts[is_context])
-
-    def _training_levels(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for at, nodes, counts in self.levels:
-            wanted = self.training[at]
-            yield at[wanted], nodes[wanted], counts[wanted]
+        depth, level = len(self.levels), _Level(self.at, self.nodes, places, told >> 1, told & 1)
+        self.levels.append(level)
+        if depth == self.settings.max_depth:
+            return
+        is_context = level.counts >= max(1, self.settings.min_count)
+        if depth:
+            is_context[level.places[(self.tokens == _END)[level.at]]] = False
+        goes_on, chosen = np.flatnonzero(is_context[level.places]), np.flatnonzero(is_context)
+        self.at = level.at[goes_on] + 1
+        self.at[self.at == len(self.tokens)] = 0
+        self.nodes = (len(self.contexts) - 1 + np.cumsum(is_context))[level.places[goes_on]]
+        self.contexts = np.append(self.contexts, phrases[chosen])
+        self.occurrences = np.append(self.occurrences, level.counts[chosen])
 
     def _totals_by_node(self) -> list[np.ndarray]:
-        _, places = np.unique(self.contexts, return_inverse=True)
-        return [totals[places] for totals in self.context_totals]
+        """The followers of each node and then, as far as that is known, whether it is retained."""
+        _, places = distinct_keys(self.contexts)
+        known = [totals.copy() for totals in self.context_totals[:2]]
+        for needed in self.context_totals[2:]:
+            known[1][known[1] == 0] = needed
+        return [totals[places] for totals in known]
 
     def _even_chances(self, followers: np.ndarray) -> np.ndarray:
         return np.full(len(self.tokens), 1 / (followers[0] + 1))

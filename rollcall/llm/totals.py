@@ -11,35 +11,40 @@ would hear from every block. So beyond ``MAX_FAN_OUT`` blocks, a bucket serves o
 and passes its sums on to a further *layer* of buckets. Two layers are enough for 256 TB.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from math import ceil
 from typing import Protocol, TypeVar
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollcall.files.scratch import new_scratch_path
 from rollcall.llm.arrays import (
     CHUNK_BYTES,
     bounds_of,
+    distinct_keys,
     from_varints,
     joined_bytes,
     run_starts,
     split_bytes,
     to_varints,
 )
-from rollcall.llm.corpus import stage_and_free, text_size
+from rollcall.llm.corpus import frugal, stage_and_free, text_size
 
 # The most rows that a block or bucket sends or receives in one step.
 MAX_FAN_OUT = 8192
 
 # A small corpus is divided this finely, at most, to give every shuffle partition some work.
 _SMALLEST_BLOCK_BYTES = 256 << 10
+_STORED_BLOCKS_PER_TASK = 4
 
 _QUESTIONS = "asker bigint, bucket bigint, keys binary, counts binary"
 _ANSWERS = "asker bigint, bucket bigint, totals binary"
@@ -76,7 +81,7 @@ def with_corpus_totals(
 
     def receive(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = count(rows)
-        return finish(block, _totals_of(block.keys, answers))
+        return finish(block, _in_key_order(answers)[distinct_keys(block.keys)[1]])
 
     answers = _answered(blocks.groupBy("block").applyInArrow(ask, _QUESTIONS), layer.following)
     answered = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
@@ -87,16 +92,19 @@ def with_corpus_totals(
 class StoredBlocks:
     """Blocks that ask for totals in several steps, each time knowing the earlier answers.
 
-    A block is given to a function as its stored rows and one array for each step so far, which
-    holds the totals of the distinct keys that it asked for, in the order of those keys.
+    Blocks and answers lie in one table that is bucketed by block, so a step shuffles only its own
+    questions and answers. A block is given to a function as its stored row and one array for each
+    step so far, which holds the totals of the distinct keys that it asked for, in their order.
     """
 
-    rows: DataFrame
-    answers: DataFrame
+    spark: SparkSession
+    table: str
+    n_tasks: int
     layer: "_Layer"
     n_steps: int = 0
 
     @classmethod
+    @contextmanager
     def of(
         cls,
         docs: DataFrame,
@@ -104,47 +112,64 @@ class StoredBlocks:
         schema: str,
         block_bytes: int = CHUNK_BYTES,
         max_fan_out: int = MAX_FAN_OUT,
-    ) -> "StoredBlocks":
-        """Stage the one row that ``pack`` makes of each block of ``docs``."""
-        blocks, layer = _dealt(docs, block_bytes, max_fan_out)
+    ) -> Iterator["StoredBlocks"]:
+        """Store the one row that ``pack`` makes of each block, for the length of the context."""
+        spark, (blocks, layer) = docs.sparkSession, _dealt(docs, block_bytes, max_fan_out)
+        n_blocks, cores = layer.n_groups, spark.sparkContext.defaultParallelism
+        most_tasks = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        n_tasks = min(max(n_blocks // _STORED_BLOCKS_PER_TASK, cores), n_blocks, most_tasks)
+        stored = cls(spark, f"blocks_{uuid4().hex}", n_tasks, layer)
 
         def store(rows: pa.Table) -> pa.Table:
             return pack(rows).append_column("block", rows["block"][:1])
 
-        rows = blocks.groupBy("block").applyInArrow(store, f"{schema}, block bigint")
-        answers = docs.sparkSession.createDataFrame([], f"{_ANSWERS}, step int").limit(0)
-        return cls(stage_and_free(rows), answers, layer)
+        dealt = blocks.repartition(n_tasks, "block").groupBy("block")
+        rows = dealt.applyInArrow(store, f"{schema}, block bigint")
+        rows = rows.selectExpr("*", "-1 as step", "0L as bucket", "binary(null) as totals")
+        try:
+            stored._append(rows, path=new_scratch_path(spark, "blocks").uri)
+            yield stored
+        finally:
+            spark.sql(f"drop table if exists {stored.table}")
 
     def with_totals(
         self,
         count: Callable[[pa.Table, list[np.ndarray]], tuple[np.ndarray, np.ndarray]],
         settle: Callable[[np.ndarray], np.ndarray] | None = None,
+        elect: bool = False,
     ) -> "StoredBlocks":
         """Take one more step: sum the keys and counts that ``count`` gives for each block.
 
         With ``settle``, any real numbers are summed, and it turns their sums into whole totals.
+        With ``elect``, totals are doubled, and exactly one of a key's askers is told one more.
         """
-        layer = replace(self.layer, settle=settle)
+        layer = replace(self.layer, settle=settle, elect=elect)
 
         def ask(row: pa.Table, totals: list[np.ndarray]) -> pa.Table:
             return layer.questions(row["block"][0].as_py(), *count(row, totals))
 
-        answers = stage_and_free(_answered(self.map(ask, _QUESTIONS), layer.following))
-        answers = self.answers.union(answers.withColumn("step", F.lit(self.n_steps)))
-        return replace(self, answers=answers, n_steps=self.n_steps + 1)
+        answers = _answered(self.map(ask, _QUESTIONS), layer.following)
+        rows = answers.selectExpr("asker as block", f"{self.n_steps} as step", "bucket", "totals")
+        widened = self.spark.table(self.table).limit(0).unionByName(rows, allowMissingColumns=True)
+        self._append(widened.repartition(self.n_tasks, "block"))
+        return replace(self, n_steps=self.n_steps + 1)
 
     def map(self, use: Callable[[pa.Table, list[np.ndarray]], pa.Table], schema: str) -> DataFrame:
         """What ``use`` makes of each block and its totals."""
         steps = np.arange(self.n_steps + 1)
 
-        def receive(row: pa.Table, answers: pa.Table) -> pa.Table:
-            answers = answers.sort_by([("step", "ascending"), ("bucket", "ascending")])
-            packed, bounds = joined_bytes(answers["totals"])
-            cuts = bounds[np.searchsorted(answers["step"].to_numpy(), steps)]
-            return use(row, [from_varints(packed[start:end]) for start, end in pairwise(cuts)])
+        def receive(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by([("step", "ascending"), ("bucket", "ascending")])
+            packed, bounds = joined_bytes(rows["totals"])
+            cuts = bounds[np.searchsorted(rows["step"].to_numpy(), steps)]
+            return use(rows[:1], [from_varints(packed[start:end]) for start, end in pairwise(cuts)])
+
+        return self.spark.table(self.table).groupBy("block").applyInArrow(receive, schema)
 
-        answered = self.rows.groupBy("block").cogroup(self.answers.groupBy("asker"))
-        return answered.applyInArrow(receive, schema)
+    def _append(self, rows: DataFrame, **options: str) -> None:
+        writer = rows.write.bucketBy(self.n_tasks, "block")
+        with frugal(self.spark):
+            writer.saveAsTable(self.table, "parquet", "append", **options)
 
 
 def _dealt(docs: DataFrame, block_bytes: int, max_fan_out: int) -> tuple[DataFrame, "_Layer"]:
@@ -163,13 +188,14 @@ class _Layer:
     """Buckets that each hold one range of the keys of one group of blocks, numbered by group.
 
     The blocks themselves are the first layer, with one range. The last layer has one group. With
-    ``settle``, counts travel as doubles, and the last layer answers with what it makes of the sums.
+    ``settle``, counts travel as floats, and the last layer answers with what it makes of the sums.
     """
 
     n_groups: int
     n_ranges: int
     max_fan_out: int
     settle: Callable[[np.ndarray], np.ndarray] | None = None
+    elect: bool = False
 
     @property
     def fan_out(self) -> int:
@@ -182,7 +208,7 @@ class _Layer:
     @property
     def following(self) -> "_Layer":
         n_groups = ceil(self.n_groups / self.fan_out)
-        return _Layer(n_groups, self.n_ranges * self.fan_out, self.max_fan_out, self.settle)
+        return replace(self, n_groups=n_groups, n_ranges=self.n_ranges * self.fan_out)
 
     def questions(self, asker: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         """One row for each bucket of the following layer that owns any of the asker's keys."""
@@ -192,7 +218,7 @@ class _Layer:
         firsts = np.flatnonzero(run_starts(ranges))
         cuts = np.append(firsts, len(keys))
         if self.settle:
-            packed, packed_bounds = sums, 8 * np.arange(len(sums) + 1)
+            packed, packed_bounds = sums.astype(np.float32), 4 * np.arange(len(sums) + 1)
         else:
             packed, packed_bounds = to_varints(sums.astype(np.int64))
         return pa.table(
@@ -207,22 +233,27 @@ class _Layer:
     def counts(self, questions: pa.Table) -> np.ndarray:
         """The counts that the questions carry, end to end."""
         packed, _ = joined_bytes(questions["counts"])
-        return packed.view(np.float64) if self.settle else from_varints(packed)
+        return packed.view(np.float32) if self.settle else from_varints(packed)
 
 
 def _answered(questions: DataFrame, layer: _Layer) -> DataFrame:
-    """An answer to each question put to the layer, which asks onwards unless it is the last."""
+    """An answer to each question put to the layer, which asks onwards unless it is the last.
+
+    A bucket takes its askers in order, so that a retried task gives the very same answers.
+    """
 
     def add_up(asked: pa.Table) -> pa.Table:
+        asked = asked.sort_by("asker")
         _, sums, places = _sums(_keys(asked), layer.counts(asked))
-        totals = layer.settle(sums) if layer.settle else sums
-        return _answers(asked, totals.astype(np.int64)[places])
+        totals = (layer.settle(sums) if layer.settle else sums).astype(np.int64)
+        return _answers(asked, 2 * totals + 1 if layer.elect else totals, places, layer.elect)
 
     def pass_on(asked: pa.Table) -> pa.Table:
         return layer.questions(asked["bucket"][0].as_py(), _keys(asked), layer.counts(asked))
 
     def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
-        return _answers(asked, _totals_of(_keys(asked), answers))
+        asked = asked.sort_by("asker")
+        return _answers(asked, _in_key_order(answers), distinct_keys(_keys(asked))[1], layer.elect)
 
     buckets = questions.groupBy("bucket")
     if layer.n_groups == 1:
@@ -233,7 +264,7 @@ def _answered(questions: DataFrame, layer: _Layer) -> DataFrame:
 
 def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, the sum of each, and every key's place among them."""
-    distinct, places = np.unique(keys, return_inverse=True)
+    distinct, places = distinct_keys(keys)
     return distinct, np.bincount(places, counts), places
 
 
@@ -241,18 +272,23 @@ def _keys(questions: pa.Table) -> np.ndarray:
     return joined_bytes(questions["keys"])[0].view(np.uint64)
 
 
-def _numbers(packed: pa.ChunkedArray) -> np.ndarray:
-    return from_varints(joined_bytes(packed)[0])
-
+def _answers(questions: pa.Table, totals: np.ndarray, places: np.ndarray, elect: bool) -> pa.Table:
+    """The totals of all the questions' keys, packed into one row for each question.
 
-def _answers(questions: pa.Table, totals: np.ndarray) -> pa.Table:
-    """The totals of all the questions' keys, packed into one row for each question."""
-    packed, packed_bounds = to_varints(totals)
+    With ``elect``, only the last to ask for a key is told the lowest bit of its total.
+    """
+    told = totals.take(places)
+    if elect:
+        lasts = np.zeros(len(totals), np.int64)
+        np.maximum.at(lasts, places, np.arange(len(places)))
+        told &= ~1
+        told[lasts] = totals
+    packed, packed_bounds = to_varints(told)
     key_bounds = bounds_of(pc.binary_length(questions["keys"]).to_numpy() // 8)
     answers = split_bytes(packed, packed_bounds[key_bounds])
     return questions.select(["asker", "bucket"]).append_column("totals", answers)
 
 
-def _totals_of(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-    """The total of each of an asker's keys; its answers hold those of the distinct ones, sorted."""
-    return _numbers(answers.sort_by("bucket")["totals"])[np.unique(keys, return_inverse=True)[1]]
+def _in_key_order(answers: pa.Table) -> np.ndarray:
+    """The totals of an asker's distinct keys, in the order of those keys."""
+    return from_varints(joined_bytes(answers.sort_by("bucket")["totals"])[0])

@@ -28,7 +28,7 @@ class PlainTree:
                 longer = self.smoothed(self.counts[context] - Counter([token]), token, chance)
                 gains[context] += n * math.log(longer / chance)
                 chance = longer
-        least = max(settings.min_count, settings.min_share * events.total())
+        least = settings.min_count
         self.retained = {()}
         for context, gain in gains.items():
             if (n := self.counts[context].total()) >= least and gain >= settings.min_divergence * n:
@@ -69,8 +69,9 @@ def phrased(rng: random.Random, n_phrases: int) -> str:
     return " ".join(rng.choices(phrases, k=n_phrases)) + f" rare{rng.randrange(60)}"
 
 
-def test_scores_equal_those_of_a_plain_tree(spark):
-    rng, settings = random.Random(1), TreeSettings(max_depth=3, min_share=0.004)
+@pytest.mark.parametrize("settings", [TreeSettings(max_depth=3, min_count=55), TreeSettings()])
+def test_scores_equal_those_of_a_plain_tree(spark, settings):
+    rng = random.Random(1)
     texts = [None, "", phrased(rng, 5000), *(phrased(rng, rng.randint(0, 30)) for _ in range(200))]
     plain = PlainTree([text for n, text in enumerate(texts) if n % 10], settings)
     assert (b"old", b"york") in plain.retained and (b"b", b"city") not in plain.retained
@@ -90,7 +91,7 @@ def test_scores_equal_those_of_a_plain_tree(spark):
 def test_a_rare_context_is_retained_however_much_other_text_there_is(spark):
     rare = ["p one two three four left"] * 5 + ["q one two three four right"] * 5
     texts = [rare[0], *rare, *["too few times"] * 4, *["a b " * 1000] * 60]
-    plain = PlainTree(texts[1:], TreeSettings(min_share=0))
+    plain = PlainTree(texts[1:], TreeSettings())
     assert tuple(b"p one two three four".split()) in plain.retained
     assert (b"too",) not in plain.retained
 

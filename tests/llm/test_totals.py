@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rollcall.llm.arrays import CHUNK_BYTES, mix
+from rollcall.llm.arrays import CHUNK_BYTES, distinct_keys, mix
 from rollcall.llm.totals import MAX_FAN_OUT, StoredBlocks, _Layer, with_corpus_totals
 from rollcall.llm.words import WHITE_SPACE, split_words
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, plan_of, prose
 
 
 def word_totals(docs, **options):
@@ -76,7 +76,18 @@ def test_stored_blocks_sum_real_numbers_through_layers_from_earlier_totals(spark
         return pa.table({"totals": [np.concatenate(totals)]})
 
     docs = spark.range(50).selectExpr("id as doc_id", "'' as text")
-    blocks = StoredBlocks.of(docs, pack, "n bigint", block_bytes=200, max_fan_out=3)
-    blocks = blocks.with_totals(count).with_totals(share, lambda sums: np.rint(sums + 10))
-    found = blocks.map(report, "totals array<bigint>").collect()
-    assert len(found) > 3 and all(row.totals == [50, 50, 13, 8] for row in found)
+    with StoredBlocks.of(docs, pack, "n bigint", block_bytes=200, max_fan_out=3) as blocks:
+        blocks = blocks.with_totals(count).with_totals(share, lambda sums: np.rint(sums + 10))
+        reports = blocks.with_totals(count, elect=True).map(report, "totals array<bigint>")
+        found = np.array([row.totals for row in reports.collect()])
+        assert "Exchange" not in plan_of(reports)
+    assert len(found) > 3 and (found[:, :4] == [50, 50, 13, 8]).all()
+    assert (np.sort(found[:, 4:].T) == [100] * (len(found) - 1) + [101]).all()
+    assert not spark.catalog.tableExists(blocks.table)
+
+
+@pytest.mark.parametrize("spread", [mix, lambda keys: keys, lambda keys: keys[:0]])
+def test_distinct_keys_are_found_even_if_only_their_lowest_bits_differ(spread):
+    keys = spread(np.random.default_rng(1).integers(0, 300, 1_000).astype(np.uint64))
+    for found, expected in zip(distinct_keys(keys), np.unique(keys, return_inverse=True)):
+        assert found.tolist() == expected.tolist()
