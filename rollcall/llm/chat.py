@@ -15,7 +15,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.corpus import text_or_empty
+from rollcall.llm.corpus import substrings, text_or_empty
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,8 @@ def format_conversations(
 
     A null role or text is empty. Every row is a turn, repeated or not. Turns without a number come
     first, in part 0, and ties are ordered by role and then by rendered text. Rows without a
-    conversation form one. Other columns are ignored.
+    conversation form one. A text of any length is rendered whole, and an empty table gives no rows.
+    Other columns are ignored.
     """
     part = F.expr(f"coalesce(turn div {turns_per_part}, 0)" if turns_per_part else "0L")
     faithful = _first_faithful(text_or_empty("role"), text_or_empty("text"), template)
@@ -115,11 +116,8 @@ def parse_turns(formatted: Column, template: Template = Template()) -> Column:
 
 
 def masked_texts(formatted: Column, loss_spans: Column, template: Template = Template()) -> Column:
-    """The unescaped text under each span of the loss mask."""
-    return F.transform(
-        loss_spans,
-        lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"]), template),
-    )
+    """The unescaped text under each span of the loss mask, in time linear in the whole text."""
+    return F.transform(substrings(formatted, loss_spans), lambda text: unescape(text, template))
 
 
 def unescape(text: Column, template: Template = Template()) -> Column:

@@ -11,6 +11,7 @@ from rollcall.files.scratch import stage
 from rollcall.llm.arrays import CHUNK_BYTES
 
 _SMALLEST_TASK_BYTES = 1 << 20
+_PIECE_CHARS = 256
 _FRUGAL_OPTIONS = {
     # Otherwise a finished query's shuffle files stay until the next garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -29,6 +30,22 @@ def single_spaced(text: Column | str) -> Column:
     return F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " ")
 
 
+def substrings(text: Column, spans: Column) -> Column:
+    """The text of each span of a ``start``, from 0, and a ``length``, in code points.
+
+    Spark finds a code point by walking from the start of its text. So the text is first cut into
+    short pieces of equal length, and each span is taken from its own, which keeps the work linear.
+    """
+
+    def cut(pieces: Column, span: Column) -> Column:
+        first, count = (F.floor(span[name] / _PIECE_CHARS) for name in ("start", "length"))
+        own = F.array_join(F.slice(pieces, (first + 1).cast("int"), (count + 2).cast("int")), "")
+        return F.substr(own, span["start"] % _PIECE_CHARS + 1, span["length"])
+
+    once = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE_CHARS}}}+"), 0))
+    return F.transform(once, lambda pieces: F.transform(spans, lambda span: cut(pieces, span)))[0]
+
+
 def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The fields of the struct ``row``, followed by the added columns, which replace namesakes.
 

@@ -25,7 +25,7 @@ from rollcall.llm.arrays import (
     run_starts,
     text_slices,
 )
-from rollcall.llm.corpus import text_size, unpacked
+from rollcall.llm.corpus import substrings, text_size, unpacked
 from rollcall.llm.fm_index import FMIndex
 from rollcall.llm.words import NOT_ALPHANUMERIC, Words, split_words
 
@@ -60,7 +60,7 @@ def find_benchmark_passages(
 
     Null and empty texts have no words, on either side. A null item id is the empty string. Every
     row is searched by itself, repeated or not, and keeps its other columns, except those whose
-    names are added here.
+    names are added here. A very long text is a shard by itself, and an empty table stays empty.
     """
     items = benchmark.selectExpr("coalesce(cast(item_id as string), '') as item_id", "text")
     n_parts = max(1, ceil(text_size(items) / part_bytes))
@@ -89,7 +89,8 @@ def remove_benchmark_passages(
 
     A cut can bring words together that form a window, so texts that were cut are searched again.
     A row goes only if all of its words were cut; null and empty texts stay as they are. If a
-    ``length_column`` is named, a text that was cut gets its new length there.
+    ``length_column`` is named, a text that was cut gets its new length there. Cutting takes time
+    in proportion to the text, however many spans it has.
     """
     rows, clean = docs.select("text", F.struct("*").withField("text", F.lit("")).alias("rest")), []
     while True:
@@ -106,10 +107,9 @@ def remove_benchmark_passages(
 
 
 def _outside_spans() -> Column:
-    starts = F.concat(F.array(F.lit(0)), "spans.end")
-    ends = F.concat("spans.start", F.array(F.length("text")))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.substr("text", start + 1, end - start))
-    return F.array_join(pieces, "")
+    gaps = """zip_with(array(0L) || spans.end, spans.start || array(bigint(length(text))),
+        (low, high) -> named_struct('start', low, 'length', high - low))"""
+    return F.array_join(substrings(F.col("text"), F.expr(gaps)), "")
 
 
 @dataclass(frozen=True)

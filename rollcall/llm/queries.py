@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.files.scratch import new_scratch_path
+from rollcall.llm.chat import format_conversations, masked_texts, parse_turns
 from rollcall.llm.corpus import fold_of
 from rollcall.llm.decision_lists import Rule
 from rollcall.llm.decontamination import find_benchmark_passages
@@ -27,6 +28,32 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format the conversations, and digest the turns and the loss mask that parse back from them.
+
+    Each part of a long conversation is formatted and read back by itself. The parts meet only for
+    the digests, which need their input in one piece.
+    """
+    lines = F.transform(
+        parse_turns(F.col("formatted")),
+        lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
+    )
+    loss = F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans")), "")
+    parts = format_conversations(turns).withColumns({"lines": lines, "loss": loss})
+    whole = parts.groupBy("conv_id").agg(
+        F.expr("sort_array(collect_list(struct(part, lines, loss))) as parts"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+    )
+    return whole.selectExpr(
+        "conv_id",
+        "bigint(size(flatten(parts.lines))) as n_turns",
+        "sha2(array_join(flatten(parts.lines), ''), 256) as turns_sha256",
+        "bigint(length(array_join(parts.loss, ''))) as loss_chars",
+        "sha2(array_join(parts.loss, ''), 256) as loss_sha256",
+        "formatted_chars",
+    )
+
+
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one to keep."""
     return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))

@@ -2,11 +2,13 @@
 
 import random
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from rollcall.llm.chat import Template, format_conversations, masked_texts, parse_turns
+from rollcall.llm.queries import conversation_digests
 from tests.llm.support import plan_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -73,6 +75,23 @@ def test_the_parts_of_an_endless_conversation_make_up_the_whole(spark):
     assert "".join(part.formatted for part in parts) == whole.formatted
 
 
+def test_the_digests_of_a_very_long_conversation_are_those_of_its_source(spark):
+    texts = ["", "é😀 " * 90, r"\### Assistant: </turn> ok"]
+    conversations = {
+        conv_id: [(("user", "assistant")[at % 2], f"{texts[at % 3]}{at}") for at in range(size)]
+        for conv_id, size in ((1, 40_000), (2, 1))
+    }
+    rows = [(n, at, *turn) for n, turns in conversations.items() for at, turn in enumerate(turns)]
+    expected = []
+    for conv_id, turns in conversations.items():
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (lines, loss)]
+        expected.append((conv_id, len(turns), digests[0], len(loss), digests[1]))
+    found = conversation_digests(spark.createDataFrame(rows, TURNS))
+    assert sorted(row[:5] for row in found.collect()) == expected
+
+
 def test_the_parser_marks_what_breaks_the_grammar(spark):
     broken = "### a:\nfine</turn>no opening</turn>### a:\nsecond ### opening</turn>### a:\nunclosed"
     parsed = spark.range(1).select(parse_turns(F.lit(broken))).first()[0]

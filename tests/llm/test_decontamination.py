@@ -100,6 +100,13 @@ def test_removal_leaves_no_passage_and_touches_nothing_else(spark):
     assert bag(clean) == Counter((*row, 1, 2, 3) for row in expected)
 
 
+def test_tens_of_thousands_of_spans_are_cut_from_one_text(spark):
+    kept = [f"é😀{n} " * (1 + n % 7 * 9) for n in range(40_000)]
+    docs = documents(spark, ["leaked item.".join(kept)])
+    clean = remove_benchmark_passages(docs, spark.createDataFrame([(1, "Leaked item")], ITEMS))
+    assert clean.first().text == ".".join(kept)
+
+
 def test_either_table_may_be_empty(spark):
     items, no_items = spark.createDataFrame([(1, "a")], ITEMS), spark.createDataFrame([], ITEMS)
     assert remove_benchmark_passages(documents(spark, []), items).collect() == []
