@@ -1,8 +1,8 @@
 """Resolving registrations and traced records into persons.
 
 Records are reduced to *profiles* of cleaned details. A profile has a *variant* for each further
-number, name or postcode that is known of it. Variants that share any of several keys are compared,
-a match model is fitted to those comparisons without labels, and confident links are closed into
+number, name or postcode that is known of it. Variants that share one of some keys form a *block*.
+A match model is fitted to pairs within blocks, without labels, and confident links are closed into
 persons. The patient id on a traced record is never used, so it can check the result.
 """
 
@@ -17,20 +17,19 @@ from rollcall.functions.dates import valid_date
 from rollcall.functions.identifiers import can_identify
 from rollcall.functions.text import blank_to_null, digits_of, without
 from rollcall.layouts import NAME_FIELDS
+from rollcall.models.crowd_search import spanning_pairs
+from rollcall.models.likeness import COMPARED, levels
 from rollcall.models.match_weights import MatchModel, Patterns
 from rollcall.operators.extract import is_manual
 from rollcall.operators.graphs import connected_components
 from rollcall.operators.joins import lookup
 from rollcall.operators.matching import is_traced
 from rollcall.operators.ordering import first_per_key, last_per_key, number_rows
-from rollcall.operators.similarity import near_texts
 from rollcall.settings import DEFAULTS, Settings
 
 MIN_CONFIDENCE = 0.9
-# All members of a block are compared if it has at most this many. A larger one is divided further.
-MAX_BLOCK = 100
-# One person has at most about this many variants. A registration with more is a catch-all.
-PLAUSIBLE_VARIANTS = 30
+# The model learns from all pairs of the blocks that have at most this many members.
+TRAINING_BLOCK = 100
 
 _NAMES = (*NAME_FIELDS, "alias_first_name", "alias_last_name")
 _DETAILS = ("nhs_no", *_NAMES, "birth_date", "gender", "postcode")
@@ -50,35 +49,11 @@ _BLOCKING_KEYS = (
     ("first_name", "last_name", "postcode"),
 )
 
-# What counts as close, short of equal, for each compared detail of profiles ``x`` and ``y``.
-_CLOSE = {
-    "nhs_no": "levenshtein(x.nhs_no, y.nhs_no, 2) > 0",
-    "first_name": (
-        "levenshtein(x.first_name, y.first_name, 2) > 0 "
-        "or x.first_name in (y.alias_first_name, y.last_name) or y.first_name = x.alias_first_name"
-    ),
-    "last_name": (
-        "levenshtein(x.last_name, y.last_name, 2) > 0 "
-        "or x.last_name in (y.alias_last_name, y.first_name) or y.last_name = x.alias_last_name"
-    ),
-    "birth_date": (
-        "levenshtein(x.birth_date, y.birth_date, 1) > 0 or year(x.birth_date) = year(y.birth_date)"
-    ),
-    "gender": "false",
-    "postcode": "levenshtein(x.postcode, y.postcode, 1) > 0",
-}
-# The same, for searching a crowd: how many edits are close, and which names can stand for another.
-_CLOSE_EDITS = {"nhs_no": 2, "first_name": 2, "last_name": 2, "birth_date": 1, "postcode": 1}
-_STAND_INS = {
-    "first_name": ("alias_first_name", "last_name"),
-    "last_name": ("alias_last_name", "first_name"),
-}
-
 # A first guess at the chances of differing, being close and being equal.
 _START = MatchModel(
     match_share=0.5,
-    m=dict.fromkeys(_CLOSE, (0.05, 0.05, 0.9)),
-    u=dict.fromkeys(_CLOSE, (0.9, 0.05, 0.05)),
+    m=dict.fromkeys(COMPARED, (0.05, 0.05, 0.9)),
+    u=dict.fromkeys(COMPARED, (0.9, 0.05, 0.05)),
 )
 
 
@@ -88,7 +63,8 @@ class Linkage:
 
     Attributes:
         model: the fitted match model.
-        links: the pairs of profiles ``a, b`` taken to be one person, with a ``confidence``.
+        links: the pairs of profiles ``a, b`` taken to be one person, with a ``confidence``. Of a
+            crowded block's links, it has enough to connect the same profiles as all of them would.
         persons: every record with its ``profile_id`` and ``person_id``, and the other end and
             confidence of its profile's strongest link, which are null if it has none.
     """
@@ -159,26 +135,37 @@ def traced_records(matched: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return _cleaned(described, settings).withColumn("profile", F.md5(identity))
 
 
-def link_records(records: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> Linkage:
+def link_records(
+    records: DataFrame,
+    min_confidence: float = MIN_CONFIDENCE,
+    settings: Settings = DEFAULTS,
+    model: MatchModel | None = None,
+    training_block: int = TRAINING_BLOCK,
+) -> Linkage:
     """Group ``registration_records`` and ``traced_records`` into persons.
 
-    A catch-all's further variants are mostly other people's. A link through one is only as
-    confident as the variant is likely to be its own, or it would chain all those people together.
+    The persons are those that scoring all pairs of every block would give, however large it is.
+    Unless a ``model`` is given, one is fitted to the blocks of up to ``training_block`` members.
+
+    A catch-all's further variants are mostly other people's, and would chain them all together. So
+    a registration with more than ``settings.catch_all_variants`` is linked by its newest alone.
     """
     records = stage(records)
     distinct = records.groupBy("profile", *_DETAILS).agg(F.max("is_newest").alias("is_newest"))
     counted = distinct.groupBy("profile").agg(F.count("*").alias("n_variants"))
     profiles = stage(number_rows(counted, ["profile"], "profile_id"))
-    variants = lookup(distinct, profiles, ["profile"]).selectExpr(
-        "profile_id",
-        "is_newest",
-        f"if(is_newest, 1, least(1, {PLAUSIBLE_VARIANTS} / n_variants)) as trust",
-        *_DETAILS,
-    )
-    compared = stage(_compare(_candidate_pairs(stage(variants), profiles.count())))
-    model = _START.fit(Patterns.count(compared.where("trust = 1"), list(_CLOSE)))
-    confidence = F.max(model.match_probability() * F.col("trust")).alias("confidence")
-    scored = compared.where("shares_key").groupBy("a", "b").agg(confidence)
+    is_own = f"is_newest or n_variants <= {settings.catch_all_variants}"
+    variants = lookup(distinct, profiles, ["profile"]).where(is_own)
+    members = _block_members(variants, profiles.count())
+    few, crowded = (members.where(f"n {side} {training_block}") for side in ("<=", ">"))
+    pairs = few.join(few.selectExpr("block", "x as y"), "block")
+    compared = stage(_compared(pairs.where("x.profile_id < y.profile_id")).distinct())
+    model = (model or _fitted(compared)).monotone()
+    if not (crowded := crowded.where("keyed")).isEmpty():
+        spanning = spanning_pairs(crowded, model, min_confidence)
+        compared = compared.union(_compared(spanning.withColumn("keyed", F.lit(True))))
+    confidence = F.max(model.match_probability()).alias("confidence")
+    scored = compared.where("keyed and a < b").groupBy("a", "b").agg(confidence)
     links = stage(scored.where(F.col("confidence") >= min_confidence))
 
     ends = links.selectExpr("stack(2, a, b, b, a) as (node, linked_to)", "confidence")
@@ -213,12 +200,8 @@ def _cleaned(records: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _candidate_pairs(variants: DataFrame, n_profiles: int) -> DataFrame:
-    """Pair the variants ``x, y`` of all profiles that share a block.
-
-    A crowded block is divided again by each detail in turn, so two of its members still meet if
-    they agree on any detail that few of the others share. They all meet its first member too, and
-    every member with a detail that is close to their own.
+def _block_members(variants: DataFrame, n_profiles: int) -> DataFrame:
+    """One variant ``x`` of each profile in each shared ``block``, and the block's size ``n``.
 
     One more block per profile is drawn by lot. Its pairs are strangers, without whom the model
     could not learn how often details agree by chance; they never become links.
@@ -230,61 +213,21 @@ def _candidate_pairs(variants: DataFrame, n_profiles: int) -> DataFrame:
     )
     by_lot = f"if(is_newest, pmod(xxhash64(profile_id), {n_profiles // 2 + 1}), null), false"
     blocks = f"stack({len(_BLOCKING_KEYS) + 1}, {', '.join([*keyed, by_lot])}) as (block, keyed)"
-    entries = variants.selectExpr("profile_id", "struct(*) as x", blocks, "-1 as divided_by")
-    details = ", ".join([*(f"x.{detail}" for detail in _CLOSE), "string(year(x.birth_date))"])
-    pairs = []
-    while True:
-        order = [F.desc("x.is_newest"), "x"]
-        members = first_per_key(entries.where("block is not null"), ["block", "profile_id"], order)
-        sizes = members.groupBy("block").agg(
-            F.count("*").alias("n"), F.min("profile_id").alias("first")
-        )
-        members = stage(lookup(members, sizes.where("n > 1"), ["block"]))
-        met = members.where(f"n <= {MAX_BLOCK} or profile_id = first").select("block", "x")
-        pairs.append(lookup(members.selectExpr("block", "keyed", "x as y"), met, ["block"]))
-        crowded = members.where(f"n > {MAX_BLOCK}")
-        if crowded.isEmpty():
-            return reduce(DataFrame.union, pairs).where("x.profile_id < y.profile_id")
-        # Later blocks are parts of the first ones, so one search finds all their close pairs too.
-        if len(pairs) == 1:
-            pairs.append(_close_pairs(crowded))
-        entries = (
-            crowded.selectExpr("*", f"posexplode(array({details})) as (detail, value)")
-            .where("detail > divided_by and value is not null")
-            .withColumn("block", F.xxhash64("block", "detail", "value"))
-            .selectExpr("profile_id", "x", "block", "keyed", "detail as divided_by")
-        )
-
-
-def _close_pairs(members: DataFrame) -> DataFrame:
-    """All pairs ``x, y`` of one block with a slightly misspelt detail, an alias or a name swap."""
-    details = ", ".join(
-        f"struct('{detail}' as detail, {edits} as edits, x.{detail} as text, "
-        f"array({', '.join(f'x.{name}' for name in _STAND_INS.get(detail, ()))}) as stand_ins)"
-        for detail, edits in _CLOSE_EDITS.items()
-    )
-    values = members.selectExpr("block", "keyed", "x", f"inline(array({details}))")
-    values = values.withColumn("block", F.xxhash64("block", "detail"))
-    held = values.where("text is not null").select("block", "text", "x")
-    near = near_texts(stage(held.drop("x").distinct())).selectExpr(
-        "block", "distance", "stack(2, text_a, text_b, text_b, text_a) as (text, sought)"
-    )
-    misspelt = values.join(stage(near), ["block", "text"]).where("distance <= edits")
-    renamed = values.withColumn("sought", F.explode("stand_ins")).where("not sought <=> text")
-    seekers = misspelt.drop("distance").unionByName(renamed)
-    seekers = seekers.selectExpr("block", "keyed", "sought as text", "x as y")
-    met = seekers.join(held, ["block", "text"])
-    return met.selectExpr("block", "keyed", "stack(2, y, x, x, y) as (y, x)")
-
-
-def _compare(pairs: DataFrame) -> DataFrame:
-    """Rate each detail of profiles ``a, b`` at its best: 0 different, 1 close, 2 equal, or null."""
-    levels = (
-        F.expr(
-            f"max(case when x.{detail} = y.{detail} then 2 "
-            f"when x.{detail} <> y.{detail} then if({is_close}, 1, 0) end) as {detail}"
-        )
-        for detail, is_close in _CLOSE.items()
-    )
-    keys = map(F.expr, ["x.profile_id as a", "y.profile_id as b", "x.trust * y.trust as trust"])
-    return pairs.groupBy(*keys).agg(F.bool_or("keyed").alias("shares_key"), *levels)
+    variant = f"struct(profile_id, is_newest, {', '.join(_DETAILS)}) as x"
+    entries = stage(variants.selectExpr(variant)).selectExpr("x.*", "x")
+    entries = entries.selectExpr("profile_id", "x", blocks).where("block is not null")
+    members = first_per_key(entries, ["block", "profile_id"], [F.desc("x.is_newest"), "x"])
+    sizes = members.groupBy("block").agg(F.count("*").alias("n"))
+    return stage(lookup(members, sizes.where("n > 1"), ["block"]))
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    """The profiles ``a, b`` of each pair of variants, and the level of each of their details."""
+    ends = "x.profile_id, y.profile_id"
+    return pairs.selectExpr(f"least({ends}) as a", f"greatest({ends}) as b", "keyed", *levels())
+
+
+def _fitted(compared: DataFrame) -> MatchModel:
+    """Learn from each pair of profiles once, with each detail at its best among their variants."""
+    best = compared.groupBy("a", "b").agg(*(F.max(detail).alias(detail) for detail in COMPARED))
+    return _START.fit(Patterns.count(best, list(COMPARED)))

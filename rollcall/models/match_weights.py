@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -65,13 +65,27 @@ class MatchModel:
             model = model._improved(patterns)
         return model
 
+    @property
+    def prior_weight(self) -> float:
+        """The log odds that a pair matches, before any field is looked at."""
+        return log_odds(self.match_share)
+
+    def weights(self, field: str) -> list[float]:
+        """What each level of a field adds to those log odds."""
+        return np.log(np.divide(self.m[field], self.u[field])).tolist()
+
+    def monotone(self) -> MatchModel:
+        """This model, with no level weighing more than one of closer agreement."""
+        ratios = {field: np.divide(self.m[field], self.u[field]) for field in self.m}
+        lowered = {field: np.minimum.accumulate(each[::-1])[::-1] for field, each in ratios.items()}
+        return replace(self, m={field: lowered[field] * self.u[field] for field in self.m})
+
     def match_probability(self) -> Column:
         """The chance that a pair matches, from the columns that hold its levels."""
-        log_odds = F.lit(math.log(self.match_share / (1 - self.match_share)))
+        total = F.lit(self.prior_weight)
         for field in self.m:
-            weights = np.log(np.divide(self.m[field], self.u[field])).tolist()
-            log_odds += F.coalesce(F.get(F.lit(weights), field), F.lit(0.0))
-        return 1 / (1 + F.exp(-log_odds))
+            total += F.coalesce(F.get(F.lit(self.weights(field)), field), F.lit(0.0))
+        return 1 / (1 + F.exp(-total))
 
     def _improved(self, patterns: Patterns) -> MatchModel:
         if_match = self.match_share * _likelihood(self.m, patterns)
@@ -85,6 +99,11 @@ class MatchModel:
         )
 
 
+def log_odds(chance: float) -> float:
+    """The weight that a pair needs in all to match with this chance."""
+    return math.log(chance / (1 - chance))
+
+
 def estimate_answer_quality(matched: DataFrame) -> DataFrame:
     """How often the service answers about the right person, and what each field shows of that."""
     patterns, model = _fit_answers(matched.withColumns(_agreement()))

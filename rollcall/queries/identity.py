@@ -68,6 +68,6 @@ def probabilistic_patient_linkage(
     names = ("patient_numbers", "patient_demographics", "patient_addresses")
     registered = linkage.registration_records(*read_tables(spark, data_dir, *names), settings)
     traced = linkage.traced_records(all_matched(spark, data_dir, settings), settings)
-    result = linkage.link_records(registered.unionByName(traced))
+    result = linkage.link_records(registered.unionByName(traced), settings=settings)
     VersionedFolder(output_folder(spark, output) / "links").write(result.links)
     return result.persons

@@ -22,6 +22,8 @@ class Settings:
         hospital_type: the ``type`` of groups that are hospitals.
         filler_birth_date: what staff enter when they do not know a date of birth.
         filler_postcode: what staff enter when they do not know a postcode.
+        catch_all_variants: a registration with more different numbers, names and postcodes than
+            this is taken to collect other people's, and is linked by its newest details only.
         rows_per_request_file: the most rows that the service accepts in one file.
         release_by_manifest: whether the service takes a request's files from a manifest. Choose
             this if the inbox is on an object store, which cannot rename a folder all at once.
@@ -39,6 +41,7 @@ class Settings:
     hospital_type: str = "HOSPITAL"
     filler_birth_date: str = "1900-01-01"
     filler_postcode: str = "QQ99 9QQ"
+    catch_all_variants: int = 33
     rows_per_request_file: int = 450_000
     release_by_manifest: bool = False
     audit_user: int = 2518

@@ -3,12 +3,17 @@
 import random
 from collections import defaultdict
 from datetime import date, timedelta
+from functools import cache
+from itertools import combinations
+from math import log
 
 import pytest
 
-from rollcall.models.linkage import MAX_BLOCK, _candidate_pairs
+from rollcall.models.crowd_search import spanning_pairs
+from rollcall.models.linkage import TRAINING_BLOCK, link_records
+from rollcall.models.match_weights import MatchModel
 from rollcall.queries.identity import probabilistic_patient_linkage
-from tests.support import write_tables
+from tests.support import edit_distance, write_tables
 from tests.worked_example import Y2020, Y2021
 
 
@@ -50,7 +55,7 @@ def person_of(spark, tmp_path_factory):
             register("catch-all", person, Y2020)
     register("catch-all", stranger())
 
-    for case, n_strangers in (("behind a stranger", 1), ("in a crowd", MAX_BLOCK + 1)):
+    for case, n_strangers in (("behind a stranger", 1), ("in a crowd", TRAINING_BLOCK + 1)):
         person = stranger()
         for number in range(n_strangers):
             register(f"{case} {number}", stranger() | {"number": person["number"]})
@@ -88,36 +93,94 @@ def test_a_catch_all_chains_nobody_together(person_of):
     assert len({person_of[f"original {number}"] for number in range(300)}) == 300
 
 
-def test_members_of_a_crowd_meet_if_a_detail_is_only_close(spark):
-    draw = random.Random(3)
-
-    def stranger(born):
-        names = ("nhs_no", "first_name", "last_name", "postcode")
-        details = {name: "".join(draw.choices("ABCDEFGHKLMNPRST", k=10)) for name in names}
-        blanks = dict.fromkeys(("alias_first_name", "alias_last_name", "gender"))
-        return details | blanks | {"birth_date": f"{born}-{born % 12 + 1:02}-{born % 28 + 1:02}"}
-
-    namesake = {"first_name": "ANN", "last_name": "LEE", "birth_date": "1950-01-01"}
-    number = {"nhs_no": "1111122222"}
-    cases = [
-        (namesake, {"nhs_no": "1234567890"}, {"nhs_no": "1234567809"}),
-        (namesake, {"postcode": "AB12CD"}, {"postcode": "AB12CE"}),
-        (number, {"first_name": "KATHERINE"}, {"first_name": "CATHARINE"}),
-        (number, {"last_name": "THOMPSON"}, {"last_name": "TOMSON"}),
-        (number, {"birth_date": "2001-02-03"}, {"birth_date": "2007-02-03"}),
-        (number, {"birth_date": "2010-02-03"}, {"birth_date": "2010-11-24"}),
-        (number, {"alias_first_name": "PEGGY"}, {"first_name": "PEGGY"}),
-        (number, {"first_name": "JAMES"}, {"last_name": "JAMES"}),
+# How many times likelier each level of each detail is for a match: different, close and equal.
+RATIOS = {
+    "nhs_no": (0.02, 30, 60),
+    "first_name": (0.1, 9, 20),
+    "last_name": (0.15, 12, 25),
+    "birth_date": (0.05, 6, 40),
+    "gender": (0.2, 1, 2),
+    "postcode": (0.3, 50, 90),
+}
+MODEL = MatchModel(0.001, RATIOS, dict.fromkeys(RATIOS, (1, 1, 1)))
+DETAILS = [*RATIOS, "alias_first_name", "alias_last_name"]
+edits_between = cache(edit_distance)
+
+
+def is_close(detail, x, y):
+    if detail == "gender":
+        return False
+    if detail == "birth_date" and x[detail][:4] == y[detail][:4]:
+        return True
+    if detail.endswith("name"):
+        crossed = [x["first_name"] == y["last_name"], x["last_name"] == y["first_name"]]
+        is_swapped = any(crossed) if detail == "first_name" else all(crossed)
+        if is_swapped or x[detail] == y[f"alias_{detail}"] or y[detail] == x[f"alias_{detail}"]:
+            return True
+    return edits_between(x[detail], y[detail]) <= (1 if detail in ("birth_date", "postcode") else 2)
+
+
+def is_link(x, y):
+    weight = log(0.001 / 0.999)
+    for detail, ratios in RATIOS.items():
+        if x[detail] and y[detail]:
+            weight += log(ratios[2 if x[detail] == y[detail] else is_close(detail, x, y)])
+    return weight >= log(9)
+
+
+def crowd(draw, size, shared):
+    """People with the shared details, whose others come from pools with misspellings and blanks."""
+
+    def pool(letters, length):
+        texts = ["".join(draw.choices(letters, k=length)) for _ in range(10 + size // 12)]
+        return [*texts, *(text[:-1] + "Z" for text in texts), *("ZZ" + text[2:] for text in texts)]
+
+    names, days = pool("ABCDEFGH", 7), ("01-02", "01-03", "11-24")
+    pools = dict.fromkeys(DETAILS, names) | {
+        "nhs_no": pool("12345678", 10),
+        "postcode": pool("KLMN", 6),
+        "birth_date": [f"{draw.randrange(1800, 2020)}-{draw.choice(days)}" for _ in names],
+        "gender": "MF",
+    }
+    return [
+        {name: draw.choice(pools[name]) if draw.random() > 0.04 else None for name in DETAILS}
+        | shared
+        for _ in range(size)
     ]
-    people, wanted = [namesake, number] * (MAX_BLOCK + 1), set()
-    for crowd, one, other in cases:
-        wanted.add((len(people), len(people) + 1))
-        people += [crowd | one, crowd | other]
-    rows = [(n, True, *(stranger(1700 + n) | person).values()) for n, person in enumerate(people)]
-    details = ", ".join(f"{name} string" for name in stranger(1700))
-    variants = spark.createDataFrame(rows, f"profile_id long, is_newest boolean, {details}")
-
-    pairs = _candidate_pairs(variants, len(people)).where("keyed")
-    found = set(map(tuple, pairs.select("x.profile_id", "y.profile_id").collect()))
-    assert wanted <= found
-    assert len(found) < 3 * len(people)
+
+
+def test_blocks_of_any_size_give_the_persons_that_scoring_all_their_pairs_does(spark):
+    draw, namesake = random.Random(3), {"first_name": "ANN", "last_name": "LEE"}
+    blocks = [crowd(draw, size, {"nhs_no": f"{size:010}"}) for size in (100, 101, 1_000)]
+    blocks.append(crowd(draw, 300, namesake | {"birth_date": "1750-01-01"}))
+    people, expected = [], set()
+    for block in blocks:
+        groups = {place: {place + len(people)} for place in range(len(block))}
+        for a, b in combinations(groups, 2):
+            if groups[a] is not groups[b] and is_link(block[a], block[b]):
+                joined = groups[a] | groups[b]
+                groups.update(dict.fromkeys((n - len(people) for n in joined), joined))
+        persons = set(map(frozenset, groups.values()))
+        assert 1 < len(persons) < len(block) or block is blocks[-1]
+        people, expected = people + block, expected | persons
+
+    rows = [(str(number), *person.values()) for number, person in enumerate(people)]
+    schema = ", ".join(f"{name} string" for name in ["record_id", *DETAILS])
+    records = spark.createDataFrame(rows, schema).selectExpr(
+        "*", "'trace' record_type", "record_id patient_id", "record_id profile", "true is_newest"
+    )
+    found = defaultdict(set)
+    for row in link_records(records, model=MODEL).persons.collect():
+        found[row.person_id].add(int(row.record_id))
+    assert set(map(frozenset, found.values())) == expected
+
+
+def test_two_common_values_that_are_close_form_no_product(spark):
+    details = dict.fromkeys(DETAILS, "string(null)") | {
+        "nhs_no": "'1234567890'",
+        "last_name": "if(id % 2 = 0, 'SMITH', 'SMYTH')",
+        "postcode": "if(id % 3 = 0, 'AB12CD', 'AB12CE')",
+    }
+    fields = ", ".join(f"{value} as {name}" for name, value in details.items())
+    members = spark.range(3_000).selectExpr("1L as block", f"struct(id profile_id, {fields}) as x")
+    assert 3_000 <= spanning_pairs(members, MODEL, 0.9).count() <= 10 * 3_000
