@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, sf_dir): the documents that the stage before it kept, and the folder
 of tables that has the labels and the benchmark. All but the last return the columns that they were
-given. An empty table passes through every stage as an empty table.
+given. Every stage reads whole texts, of any length, and passes an empty table on as one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,25 +23,37 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a quality rule rejects, among them null and empty texts."""
+    """Drop the rows that a quality rule rejects, among them null and empty texts.
+
+    Each row is judged by itself, so repeated rows all stay or all go.
+    """
     judged = apply_quality_rules(_beside_text(docs), quality_rules(spark, sf_dir))
     return judged.where("kept").select("document.*")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies, that with the smallest id. Rows without an id go."""
+    """Keep one row of each group of copies, that with the smallest id. Rows without an id go.
+
+    Repeated rows are copies, and so are null and empty texts.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out benchmark passages and shorten ``n_chars`` to match. A row with nothing else goes."""
+    """Cut out benchmark passages and shorten ``n_chars`` to match. A row with nothing else goes.
+
+    Null and empty texts stay as they are, and repeated rows are each cut alike.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     length_column = "n_chars" if "n_chars" in docs.columns else None
     return remove_benchmark_passages(docs, benchmark, length_column=length_column)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of every row its place in a sequence. A null text is its end token alone."""
+    """Give each piece of every row its place in a sequence. A null text is its end token alone.
+
+    So is an empty one. Repeated rows are each packed.
+    """
     return packing_plan(docs)
 
 

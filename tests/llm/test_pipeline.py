@@ -1,12 +1,13 @@
 """The five stages in turn, on a corpus that is made up for the test, with a case for each stage."""
 
 import random
+from collections import Counter
 
 import pytest
 
 import corpus_pipeline
 from rollcall.files.scratch import stage
-from tests.llm.support import edited, prose
+from tests.llm.support import DOCUMENTS, bag, edited, prose
 
 # The last four columns have names that the operators use themselves.
 COLUMNS = "doc_id long, text string, n_chars long, kept int, score int, row int, document int"
@@ -54,3 +55,17 @@ def test_an_empty_corpus_passes_through(spark, corpus, tmp_path):
         empty = spark.read.parquet(f"{corpus[0]}/{name}.parquet").limit(0)
         empty.write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_later_stages_take_odd_rows_that_the_earlier_ones_would_drop(spark, corpus):
+    folder, _, item = corpus
+    long = prose(random.Random(2), 40_000)
+    rows = [(1, None), (2, ""), (3, f"so {item}"), (3, f"so {item}"), (4, f"{long} {item}")]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    assert bag(corpus_pipeline.deduplicate(spark, docs, folder)) == Counter(rows[::2])
+    cut = [*rows[:2], (3, "so "), (3, "so "), (4, f"{long} ")]
+    assert bag(corpus_pipeline.decontaminate(spark, docs, folder)) == Counter(cut)
+    pieces = corpus_pipeline.pack(spark, docs, folder).collect()
+    assert sorted(piece.doc_id for piece in pieces if piece.piece == 0) == [1, 2, 3, 3, 4]
+    assert [piece.length for piece in pieces if piece.doc_id < 3] == [1, 1]
+    assert sum(piece.length for piece in pieces if piece.doc_id == 4) > 40_000
