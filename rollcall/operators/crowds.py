@@ -23,7 +23,7 @@ _SUMMARY_SIZE = 10_000
 
 @dataclass(frozen=True)
 class Suspects:
-    """The patients who have at least ``SUSPECT_ROWS`` rows in some task; None if nobody has."""
+    """The patients whom some task's summary shows with ``SUSPECT_ROWS`` or more; None if nobody."""
 
     ids: DataFrame | None
 
@@ -34,7 +34,7 @@ class Suspects:
         summary = F.expr(f"approx_top_k(patient_id, {_SUMMARY_SIZE}, {_SUMMARY_SIZE}) as summary")
         summaries = ids.selectExpr("*", "spark_partition_id() as task").groupBy("task").agg(summary)
         frequent = f"filter(summary, top -> top.count >= {SUSPECT_ROWS} and top.item is not null)"
-        listed = summaries.selectExpr(f"explode({frequent}.item) as patient_id")
+        listed = checkpoint(summaries.selectExpr(f"explode({frequent}.item) as patient_id"))
         return cls(None if listed.isEmpty() else broadcast_if_small(checkpoint(listed.distinct())))
 
     def __bool__(self) -> bool:

@@ -108,11 +108,6 @@ def has_discrepancy(category: str) -> Column:
     return verdict
 
 
-def is_discrepancy() -> Column:
-    """Whether a finding is of a missing or different value."""
-    return F.col("kind").isin(MISSING, DIFFERENT)
-
-
 def apply_rules(matched: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """One row per finding, beside its record's columns. All rules share one pass, unshuffled."""
     rules = standard_rules() if rules is None else rules

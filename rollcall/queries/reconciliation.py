@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.files.scratch import stage
+from rollcall.files.scratch import checkpoint, stage
 from rollcall.files.versions import VersionedFolder
 from rollcall.functions.dates import date_literal
 from rollcall.layouts import REPORTS, RESPONSE_ORDER
@@ -182,7 +182,8 @@ def death_backfill_catch_up(
 
 def _latest_changes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     notices = deaths.death_notices(latest_matched(spark, data_dir, settings))
-    return stage(deaths.chosen_changes(notices))
+    changes = deaths.chosen_changes(notices)
+    return checkpoint(changes.selectExpr("batch_date", "patient_id", "date_of_death"))
 
 
 def _stored_counts(saved: SavedReports | None, stored: DataFrame, original: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollcall.files.scratch import stage
 from rollcall.layouts import SNAPSHOT_VALUES
-from rollcall.operators import joins, responses
+from rollcall.operators import crowds, joins, responses
 from rollcall.operators.crowds import Suspects
 from rollcall.operators.extract import current_rows, extract, latest_postcodes
 from rollcall.operators.findings import list_findings
@@ -31,6 +31,7 @@ from tests.support import (
     response_name,
     shuffled_rows,
     snapshot_row,
+    spy_on,
 )
 from tests.worked_example import REGISTRY
 
@@ -156,19 +157,14 @@ def test_very_many_tied_postcodes_never_meet_in_one_task(spark):
     assert largest_share(extract(replace(usual, patient_addresses=addresses))) < 0.25
 
 
-def test_heavy_patients_are_found_from_one_summary_per_task(spark, monkeypatch):
+def test_heavy_patients_are_found_from_one_summary_per_task(spark):
     patient = "case when id % 3 = 0 then 7 when id % 1500 = 1 then 8 when id % 5 > 0 then -id end"
     rows = spark.range(400_000, numPartitions=4).selectExpr(f"{patient} as patient_id")
-    shuffles, is_empty = [], type(rows).isEmpty
-
-    def noting(listed):
-        shuffles.extend(step[2] for step in plan_steps(listed) if step[0] == "Exchange")
-        return is_empty(listed)
-
-    monkeypatch.setattr(type(rows), "isEmpty", noting)
-    assert bag(Suspects.among(rows).ids) == bag([(7,), (8,)])
+    with spy_on(crowds, "checkpoint") as store:
+        assert bag(Suspects.among(rows).ids) == bag([(7,), (8,)])
+    steps = plan_steps(store.mock_calls[0].args[0])
+    assert [step[2]["shuffleRecordsWritten"] for step in steps if step[0] == "Exchange"] == [4]
     assert not Suspects.among(rows.where("coalesce(patient_id, 0) <= 0"))
-    assert [metrics["shuffleRecordsWritten"] for metrics in shuffles] == [4, 4]
 
 
 def test_a_suspect_whose_rows_are_copies_changes_nothing(spark):
