@@ -13,6 +13,18 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 
 _BUFFER_BYTES = 1 << 20
+# The schemes that tasks can reach, as Spark spells them and as Arrow does.
+_ARROW_SCHEMES = {
+    **dict.fromkeys(("", "file"), "file"),
+    **dict.fromkeys(("s3", "s3a", "s3n"), "s3"),
+    **{scheme: scheme for scheme in ("abfs", "abfss", "gs", "hdfs", "viewfs")},
+}
+
+
+def check_reachable(folder: str) -> None:
+    """Refuse, before any work is done, a folder that only Spark's own readers could open."""
+    if (scheme := urlsplit(folder).scheme) not in _ARROW_SCHEMES:
+        raise ValueError(f"tasks cannot write to {scheme}: folders; give a mount or another store")
 
 
 def create_file(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
@@ -31,6 +43,7 @@ def open_file(folder: str, name: str) -> pa.NativeFile:
 
 def _resolve(folder: str) -> tuple[FileSystem, str]:
     """Unlike a URI, a path as Spark spells it has no percent escapes."""
-    if urlsplit(folder).scheme in ("", "file"):
+    scheme = _ARROW_SCHEMES[urlsplit(folder).scheme]
+    if scheme == "file":
         return LocalFileSystem(), folder.removeprefix("file:").removeprefix("//")
-    return FileSystem.from_uri(folder)
+    return FileSystem.from_uri(f"{scheme}:{folder.partition(':')[2]}")

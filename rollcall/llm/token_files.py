@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rollcall.llm.arrays import bounds_of, slices, split_bytes
 from rollcall.llm.corpus import frugal
 from rollcall.llm.patched_blocks import BLOCK_SIZE, decode_blocks, encode_blocks
-from rollcall.llm.task_files import create_file, open_file
+from rollcall.llm.task_files import check_reachable, create_file, open_file
 from rollcall.llm.tokens import Vocabulary, encode, encoding_tasks
 
 PERCENTILE = 90
@@ -43,6 +43,7 @@ def write_token_files(
     first, and rows with equal ids are ordered by their text. An empty table gives an empty
     manifest. Other columns are ignored.
     """
+    check_reachable(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from rollcall.files.scratch import stage
 from rollcall.llm.arrays import CHUNK_BYTES, text_slices
 from rollcall.llm.corpus import task_count, text_or_empty
-from rollcall.llm.task_files import create_file, open_file
+from rollcall.llm.task_files import check_reachable, create_file, open_file
 from rollcall.llm.warc_records import coalesce_ranges, decode_record, encode_record
 from rollcall.operators.joins import broadcast_if_small, lookup
 
@@ -54,7 +54,9 @@ def write_archive(
     ``revisit`` it. Rows that repeat that id, and rows without one, are responses too. A null URL is
     written as empty, and spaces and control characters in one are percent-encoded; the index has it
     as given. ``fetched_at`` is a time in UTC, the start of 1970 if null. Other columns are ignored.
+    A page of any size is one record, and an empty table gives an empty index.
     """
+    check_reachable(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[part] for batch in batches for part in text_slices(batch["payload"]))
