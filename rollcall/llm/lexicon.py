@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -14,8 +15,9 @@ _HOMOGLYPHS = {
     **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abezhikmnoptyx")),
     **dict(zip("αβεικνορτυχıɡ", "abeikvoptuxig")),
 }
-# Digits and signs that are written for letters.
-_SUBSTITUTES = str.maketrans("01345789@$!", "oieastbgasi")
+# Digits and signs that are written for letters. A 1 gets a mark that may be either i or l.
+_I_OR_L = "|"
+_SUBSTITUTES = str.maketrans("01345789@$!", f"o{_I_OR_L}eastbgasi")
 _DISGUISED = re.compile(r"[0-9@$!]+")
 
 
@@ -38,7 +40,8 @@ def fold(text: str | None) -> str:
     """The words of a text in plain lower-case letters, with one space before and after each.
 
     Compatibility forms and homoglyphs become the letters that they look like, and invisible
-    characters go. Digits next to a letter become letters, and so do signs that lead up to one.
+    characters go. Digits next to a letter become letters, and so do signs that lead up to one. A
+    1 becomes ``|``, which matches both i and l.
     """
     letters = unicodedata.normalize("NFKC", text or "").translate(_FOLDING)
     return " ".join(["", *_DISGUISED.sub(_unmasked, letters).split(), ""])
@@ -69,28 +72,30 @@ class Lexicon:
 
 
 class Matcher:
-    """A lexicon as one Aho-Corasick automaton, which finds all its phrases in a single pass."""
+    """A lexicon as one Aho-Corasick automaton, which finds all its phrases in a single pass.
+
+    The automaton does not tell i, l and their mark apart. That is decided for each hit, where an
+    exception goes before a term, and a heavier term before a lighter one.
+    """
 
     def __init__(self, lexicon: Lexicon):
         self._lexicon, self._automaton = lexicon, ahocorasick.Automaton()
-        phrases = {**lexicon.weights, **dict.fromkeys(sorted(lexicon.exceptions))}
-        folded = {fold(phrase): weight for phrase, weight in phrases.items()}
-        # A 1 is folded to i, but it may have stood for l.
-        variants = {phrase.replace("l", "i"): weight for phrase, weight in folded.items()}
-        for phrase, weight in (variants | folded).items():
-            if phrase.strip():
-                self._automaton.add_word(phrase, (len(phrase), weight, phrase in folded))
+        terms = sorted(lexicon.weights.items(), key=lambda term: -term[1])
+        alike = defaultdict(list)
+        for phrase, weight in [*dict.fromkeys(lexicon.exceptions).items(), *terms]:
+            if (folded := fold(phrase)).strip():
+                alike[_blurred(folded)].append((folded, weight))
+        for key, phrases in alike.items():
+            self._automaton.add_word(key, phrases)
         self._automaton.make_automaton()
 
     def matches(self, text: str | None) -> tuple[str, list[tuple[int, int, float]]]:
         """The folded text, and the ``start, end, weight`` there of each term outside exceptions."""
-        folded, has_one = fold(text), "1" in (text or "")
-        hits = self._automaton.iter(folded) if len(self._automaton) else ()
-        phrases = [
-            (last + 1 - size, last + 1, weight)
-            for last, (size, weight, is_exact) in hits
-            if is_exact or has_one
-        ]
+        folded, phrases = fold(text), []
+        for last, alike in self._automaton.iter(_blurred(folded)) if len(self._automaton) else ():
+            start, end = last + 1 - len(alike[0][0]), last + 1
+            weights = [weight for phrase, weight in alike if _may_read(folded[start:end], phrase)]
+            phrases += [(start, end, weight) for weight in weights[:1]]
         found, excused_until = [], 0
         for start, end, weight in sorted(phrases, key=lambda hit: (hit[0], hit[2] is not None)):
             if weight is None:
@@ -104,3 +109,11 @@ class Matcher:
         folded, found = self.matches(text)
         n_words = folded.count(" ") - 1 + self._lexicon.padding_words
         return sum(weight for _, _, weight in found) / max(n_words, 1), len(found)
+
+
+def _blurred(folded: str) -> str:
+    return folded.replace("l", "i").replace(_I_OR_L, "i")
+
+
+def _may_read(written: str, phrase: str) -> bool:
+    return all(seen in (meant, _I_OR_L) for seen, meant in zip(written, phrase))

@@ -1,12 +1,11 @@
 """Scoring documents for toxicity with a weighted lexicon, and learning one from labels."""
 
-from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 from fractions import Fraction
+from functools import lru_cache
 from itertools import chain
 from math import exp, lgamma, log, sqrt
-from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +17,10 @@ from rollcall.llm.arrays import chunks, mix, text_slices
 from rollcall.llm.corpus import labelled_sample, stage_and_free, unpacked
 from rollcall.llm.lexicon import Lexicon, Matcher, fold
 from rollcall.llm.words import NOT_ALPHANUMERIC, split_words
+from rollcall.operators.graphs import connected_components
 
-# The most labelled documents to learn from, and the most terms or exceptions to learn from them.
+# The most labelled documents to learn from. It also bounds the lexicon and all that is broadcast.
 MAX_LABELLED = 50_000
-MAX_PHRASES = 100_000
 
 # A term is in at least this many toxic documents, and at least this share of its own are toxic.
 _MIN_TOXIC = 2
@@ -29,8 +28,10 @@ _MIN_PRECISION = 0.7
 _MIN_WEIGHT = 0.5
 # An exception is in at least this many harmless documents, and in no toxic one.
 _MIN_HARMLESS = 3
-_FAMILY_HASHES = 3
-_FAMILY_SHINGLE_WORDS = 5
+# Copies are looked for among texts that share all the MinHashes of a band of one of these sizes.
+_COPY_BANDS = (4, 4, 8, 8, 16)
+# The suspected copies of one text are compared with it by up to this many tasks.
+_COPY_SALTS = 1024
 # A copy and its match both have at least this share of the distinct words that either has.
 _COPY_SIMILARITY = Fraction(4, 5)
 
@@ -40,7 +41,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     The score is ``density / (density + threshold)``, and from 0.5 upwards ``predicted`` is 1. A
     null or empty text scores 0. Every row stays, repeated or not, with its other columns, except
-    those whose names are added here.
+    those whose names are added here. The work is linear in a text's length, and an empty table
+    stays empty.
     """
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -63,90 +65,92 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend ``seed`` by the terms and exceptions in a sample of the ``toxic`` labels.
 
-    The sample has at most ``max_labelled`` documents, less those found to be copies: their sets of
-    words have a Jaccard index of 0.8 or more with that of a smaller id of the same label.
+    The sample has at most ``max_labelled`` documents, and every term and exception that it supports
+    is learned. Copies within it share the weight of one document.
 
     The threshold becomes the one that makes the fewest mistakes on that sample. Null and
     conflicting labels are ignored, and without examples of both kinds the seed is returned as it
     is.
     """
     sample = stage_and_free(labelled_sample(docs, labels, "toxic", max_labelled))
-    sample = sample.join(F.broadcast(_later_copies(sample)), "doc_id", "left_anti")
     if sample.select("label").distinct().count() < 2:
         return seed
+    sample = sample.join(F.broadcast(_copy_shares(sample)), "doc_id", "left").fillna(1, ["share"])
     lexicon = replace(seed, weights={**_learn_weights(sample), **seed.weights})
     lexicon = replace(lexicon, exceptions=seed.exceptions | _learn_exceptions(sample, lexicon))
-    scored = score_toxicity(sample, lexicon).where("density > 0").select("density", "label")
-    return replace(lexicon, threshold=_best_threshold(scored.collect()) or seed.threshold)
+    scored = score_toxicity(sample, lexicon).where("density > 0")
+    threshold = _best_threshold(scored.select("density", "label", "share").collect())
+    return replace(lexicon, threshold=threshold or seed.threshold)
 
 
-def _later_copies(sample: DataFrame) -> DataFrame:
-    """The ids that share a label, a MinHash and nearly all their words with a smaller id.
+def _copy_shares(sample: DataFrame) -> DataFrame:
+    """The ``share`` of one document's weight that each member of a family of copies gets.
 
-    If they counted, all rare words of one much-copied toxic text would pass for toxic terms.
+    If each counted in full, the rare words of one much-copied toxic text would pass for abuse.
+    A text is compared only with the first text of its label in each of its bands.
     """
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            words = split_words(chunk["text"], NOT_ALPHANUMERIC)
-            shingles, bounds = words.shingles(_FAMILY_SHINGLE_WORDS)
-            has_words = np.diff(bounds) > 0
-            for _ in range(_FAMILY_HASHES):
-                shingles = mix(shingles)
-                least = np.minimum.reduceat(shingles, bounds[:-1][has_words]).view(np.int64)
-                yield chunk.drop_columns("text").filter(has_words).append_column("hash", least)
-
     texts = sample.select("doc_id", "label", "text")
-    hashes = stage_and_free(texts.mapInArrow(sketch, "doc_id bigint, label boolean, hash bigint"))
-    shared = hashes.groupBy("label", "hash").count().where("count > 1")
-    suspects = hashes.join(F.broadcast(shared), ["label", "hash"], "left_semi")
-    families = texts.join(F.broadcast(suspects), ["doc_id", "label"]).groupBy("label", "hash")
-    return stage_and_free(families.applyInArrow(_verified_copies, "doc_id bigint"))
+    bands = stage_and_free(texts.mapInArrow(_bands, "doc_id bigint, label boolean, band bigint"))
+    firsts = bands.groupBy("label", "band").agg(
+        F.expr("if(count(*) > 1, min(doc_id), null) as first")
+    )
+    later = bands.join(F.broadcast(firsts.dropna()), ["label", "band"]).where("doc_id > first")
+    salt = f"pmod(xxhash64(doc_id), {_COPY_SALTS}) as salt"
+    pairs = stage_and_free(later.selectExpr("doc_id", "first", salt).distinct())
+    originals = texts.selectExpr("doc_id as first", "text as original")
+    originals = originals.join(F.broadcast(pairs.drop("doc_id").distinct()), "first")
+    both = texts.join(F.broadcast(pairs), "doc_id").join(originals, ["first", "salt"])
+    members = connected_components(stage_and_free(both.mapInArrow(_copies, "a bigint, b bigint")))
+    shares = members.groupBy("component").agg((1 / F.count("*")).alias("share"))
+    shared = members.join(F.broadcast(shares), "component").selectExpr("node as doc_id", "share")
+    return stage_and_free(shared)
+
+
+def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One hash for each band of MinHashes of each text's words."""
+    multipliers = mix(np.arange(1, sum(_COPY_BANDS) + 1, dtype=np.uint64)) | np.uint64(1)
+    for chunk in chunks(batches):
+        words = split_words(chunk["text"], NOT_ALPHANUMERIC)
+        hashes, has_words = words.hashes(), np.diff(words.bounds) > 0
+        rows, firsts = chunk.drop_columns("text").filter(has_words), words.bounds[:-1][has_words]
+        for band in np.split(multipliers, np.cumsum(_COPY_BANDS)[:-1]):
+            least = sum(np.minimum.reduceat(hashes * multiplier, firsts) for multiplier in band)
+            yield rows.append_column("band", least.view(np.int64))
+
+
+def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the texts whose words, as the learner counts them, are nearly their original's."""
+    words_of = lru_cache(4)(lambda text: frozenset(fold(text).split()))
+
+    def is_copy(text: pa.Scalar, original: pa.Scalar) -> bool:
+        own, other = words_of(text.as_py()), words_of(original.as_py())
+        return len(own & other) >= _COPY_SIMILARITY * len(own | other)
+
+    for batch in batches:
+        verified = pa.array(map(is_copy, batch["text"], batch["original"]), pa.bool_())
+        yield batch.select(["doc_id", "first"]).filter(verified).rename_columns(["a", "b"])
 
 
-def _verified_copies(family: pa.Table) -> pa.Table:
-    """The ids whose words, as the learner counts them, are nearly those of any smaller id.
+def _document_counts(sample: DataFrame, phrases_of: Callable[[str], set[str]]) -> DataFrame:
+    """In how many documents ``n``, and how many ``toxic`` ones, each ``phrase`` is found.
 
-    Two such texts share one of the rarest words of both, so only those are looked up. Texts that
-    merely share a passage thus seldom meet, and a copy stops at its first match.
+    Documents count by their ``share``, and the sums are rounded.
     """
-    family = family.sort_by("doc_id")
-    texts = [tuple(map(intern, set(fold(text.as_py()).split()))) for text in family["text"]]
-    holders, earlier, is_copy = Counter(chain.from_iterable(texts)), defaultdict(list), []
-
-    def has_match(words: set[str], rarest: list[str]) -> bool:
-        tried = set()
-        for other in chain.from_iterable(earlier[word] for word in rarest):
-            if other not in tried:
-                tried.add(other)
-                common = len(words.intersection(texts[other]))
-                if common >= _COPY_SIMILARITY * (len(words) + len(texts[other]) - common):
-                    return True
-        return False
-
-    for place, words in enumerate(texts):
-        n_spare = int((1 - _COPY_SIMILARITY) * len(words))
-        rarest = sorted(words, key=lambda word: (holders[word], word))[: n_spare + 1]
-        is_copy.append(has_match(set(words), rarest))
-        for word in rarest:
-            earlier[word].append(place)
-    return family.select(["doc_id"]).filter(is_copy)
-
-
-def _document_counts(sample: DataFrame, phrases_of: Callable[[str], set[str]]) -> DataFrame:
-    """In how many documents ``n``, and how many ``toxic`` ones, each ``phrase`` is found."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             found = pa.array(map(phrases_of, chunk["text"].to_pylist()), pa.list_(pa.string()))
-            labels = chunk["label"].take(pc.list_parent_indices(found)).cast(pa.int64())
-            pairs = pa.table({"phrase": found.flatten(), "label": labels})
+            owners = chunk.drop_columns("text").take(pc.list_parent_indices(found))
+            pairs = pa.table(owners.append_column("phrase", found.flatten()))
             by_phrase = pairs.group_by("phrase", use_threads=False)
-            counts = by_phrase.aggregate([("label", "count"), ("label", "sum")])
+            counts = by_phrase.aggregate([("share", "sum"), ("toxic", "sum")])
             yield from counts.rename_columns(["phrase", "n", "toxic"]).to_batches()
 
-    parts = sample.select("label", "text").mapInArrow(count, "phrase string, n long, toxic long")
-    return parts.groupBy("phrase").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    rows = sample.selectExpr("share", "if(label, share, 0) as toxic", "text")
+    parts = rows.mapInArrow(count, "phrase string, n double, toxic double")
+    # Rounding twice keeps a sum of exactly one half from depending on the order of its terms.
+    sums = (F.expr(f"bigint(round(round(sum({name}), 6))) as {name}") for name in ("n", "toxic"))
+    return parts.groupBy("phrase").agg(*sums).where("n > 0")
 
 
 def _learn_weights(sample: DataFrame) -> dict[str, float]:
@@ -159,13 +163,13 @@ def _learn_weights(sample: DataFrame) -> dict[str, float]:
     words_in = dict(words.groupBy("n").count().collect())
     rate = words.selectExpr("(sum(toxic) + 1) / (sum(n) + 2)").first()[0]
     suspects = words.where(f"toxic >= {_MIN_TOXIC} and toxic >= {_MIN_PRECISION} * n")
-    suspects = suspects.orderBy(F.desc("toxic"), "n", "phrase").limit(MAX_PHRASES).collect()
-    alike = Counter((n, toxic) for _, n, toxic in suspects)
     weights = {}
-    for word, n, toxic in suspects:
+    for n, toxic, alike in suspects.groupBy("n", "toxic").count().collect():
         lucky = words_in[n] * _binomial(toxic, n, rate)
-        weights[word] = toxic / n * (1 - (lucky + 2 * sqrt(lucky)) / alike[n, toxic])
-    return {word: weight for word, weight in weights.items() if weight >= _MIN_WEIGHT}
+        weights[n, toxic] = toxic / n * (1 - (lucky + 2 * sqrt(lucky)) / alike)
+    telling = [f"{n}/{toxic}" for (n, toxic), weight in weights.items() if weight >= _MIN_WEIGHT]
+    terms = suspects.where(F.concat_ws("/", "n", "toxic").isin(telling))
+    return {word: weights[n, toxic] for word, n, toxic in terms.collect()}
 
 
 def _binomial(hits: int, trials: int, rate: float) -> float:
@@ -186,16 +190,15 @@ def _learn_exceptions(sample: DataFrame, lexicon: Lexicon) -> frozenset[str]:
         return {phrase.strip() for phrase in chain(before, after)}
 
     harmless = _document_counts(sample, surroundings).where(f"toxic = 0 and n >= {_MIN_HARMLESS}")
-    commonest = harmless.orderBy(F.desc("n"), "phrase").limit(MAX_PHRASES)
-    return frozenset(row.phrase for row in commonest.collect())
+    return frozenset(row.phrase for row in harmless.collect())
 
 
-def _best_threshold(scored: list[tuple[float, bool]]) -> float | None:
+def _best_threshold(scored: list[tuple[float, bool, float]]) -> float | None:
     """Midway between the two densities that best divide the labels; None if nothing matched."""
     if not scored:
         return None
-    densities, labels = np.array(scored, float).T
+    densities, labels, shares = np.array(scored, float).T
     distinct, places = np.unique(densities, return_inverse=True)
-    gain_from = np.cumsum(np.bincount(places, 2 * labels - 1)[::-1])[::-1]
+    gain_from = np.cumsum(np.bincount(places, (2 * labels - 1) * shares)[::-1])[::-1]
     best = gain_from.argmax()
     return float(np.append(0, distinct)[best : best + 2].mean())

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from rollcall.llm.lexicon import Lexicon, Matcher, fold
-from rollcall.llm.toxicity import _later_copies, learn_lexicon, score_toxicity
+from rollcall.llm.toxicity import _copy_shares, learn_lexicon, score_toxicity
 from tests.llm.support import DOCUMENTS, documents, edited, plan_of, prose
 
 LABELS = "doc_id bigint, toxic int"
@@ -36,12 +36,43 @@ def test_disguises_are_folded_away(text, folded):
         ("lab rat race rat", 0.5, 1),
         ("rat rat race d01t", 1.5, 2),
         ("just doit a b", 0, 0),
+        ("il doit en 2019", 0, 0),
+        ("doit d０１t 1 x1", 1.0, 1),
     ],
 )
 def test_whole_terms_match_outside_exceptions(text, weight, n_matches):
     assert Matcher(LEXICON).density(text) == (weight / 4, n_matches)
 
 
+def test_matches_equal_those_of_a_scan_that_knows_each_disguise():
+    rng, plain = random.Random(4), ["lit", "ill", "lil", "iit", "toll", "toil", "so"]
+    spellings = {"l": "lL1１", "i": "iI1１і", "t": "t7Т", "o": "o0ο", "s": "s5ｓ"}
+    weights = {"lit": 1.0, "iit": 0.25, "ill": 2.0, "toll": 4.0, "so lil": 8.0, "lil toil so": 16.0}
+    exceptions = frozenset({"so ill", "toll lit"})
+    matcher = Matcher(Lexicon(weights, exceptions, padding_words=0))
+
+    def places(words, phrase):
+        meant = phrase.split()
+        for at in range(len(words) - len(meant) + 1):
+            written = " ".join(words[at : at + len(meant)])
+            pairs = zip(written, phrase)
+            if len(written) == len(phrase) and all(w in spellings.get(m, m) for w, m in pairs):
+                yield at, at + len(meant)
+
+    for _ in range(500):
+        chosen = rng.choices(plain, k=12)
+        words = ["".join(rng.choice(spellings[letter]) for letter in word) for word in chosen]
+        words = [word for word in words if not word.isdigit()]
+        excused = [span for phrase in exceptions for span in places(words, phrase)]
+        found = {
+            (start, end): weights[phrase]
+            for phrase in sorted(weights, key=weights.get)
+            for start, end in places(words, phrase)
+            if not any(low <= start and end <= high for low, high in excused)
+        }
+        assert matcher.density(" ".join(words)) == (sum(found.values()) / len(words), len(found))
+
+
 def test_scores_fall_with_length_and_odd_rows_stay(spark):
     rows = [(1, "dolt"), (2, "a " * 9 + "dolt"), (3, "a " * 999_999 + "dolt")]
     rows += [(4, None), (5, ""), (5, "")]
@@ -90,7 +121,7 @@ def test_a_copy_is_found_behind_documents_that_only_share_its_passage(spark):
     passage = prose(rng, 150)
     texts = [f"{passage} {prose(rng, 50)}" for _ in range(10)] + [passage, edited(rng, passage, 1)]
     sample = documents(spark, texts).selectExpr("*", "true as label")
-    assert {row.doc_id for row in _later_copies(sample).collect()} == {11}
+    assert dict(_copy_shares(sample).collect()) == {10: 0.5, 11: 0.5}
 
 
 def test_without_examples_the_seed_stands(spark):
