@@ -10,7 +10,7 @@ The discount stops there, or a large family of copies would discount its own tex
    private weight alone keeps it under the threshold has no partner and goes no further.
 3. The others are sketched by improved consistent weighted sampling, and the sketches are banded.
 4. Texts that share a band are compared by their exact weighted Jaccard similarity, unless other
-   links have put them into one class or their rarest shingles rule a link out.
+   links have put them into one class, or their rarest shingles or their bitmaps rule a link out.
 """
 
 from collections.abc import Iterator
@@ -30,7 +30,7 @@ from rollcall.files.scratch import stage
 from rollcall.llm.arrays import CHUNK_BYTES, owners, run_starts
 from rollcall.llm.corpus import stage_and_free, text_or_empty
 from rollcall.llm.totals import with_corpus_totals
-from rollcall.llm.weighted_sets import band_keys, common_weight
+from rollcall.llm.weighted_sets import band_keys, common_weight, parity_bitmap
 from rollcall.llm.words import NOT_ALPHANUMERIC, split_words
 from rollcall.operators.graphs import EDGES_PER_CHUNK, connected_components
 from rollcall.operators.joins import broadcast_if_small, lookup
@@ -40,6 +40,8 @@ from rollcall.operators.ordering import first_per_key
 _ROUNDING = 1e-6
 # Texts of one grade differ in total weight by less than this factor.
 _WEIGHT_GRADE = 1.01
+# A bitmap of this many words tells texts of up to some thousands of shingles apart.
+_BITMAP_WORDS = 16
 
 _VECTORS = pa.schema(
     {
@@ -51,6 +53,7 @@ _VECTORS = pa.schema(
         "prefix": pa.list_(pa.int64()),
         "reach": pa.list_(pa.float64()),
         "bands": pa.list_(pa.int64()),
+        "bitmap": pa.list_(pa.int64()),
     }
 )
 
@@ -78,7 +81,8 @@ def near_duplicate_classes(
     other than letters and digits, in lower case. A text shorter than a shingle is one shingle. Null
     is the empty text, and a text without words is a duplicate only of its exact copies. Rows that
     share an id are one document, with the text whose digest is greatest; rows without an id are
-    left out. Columns other than ``doc_id`` and ``text`` are ignored.
+    left out. A text of any length is shingled whole, and an empty table gives no rows. Columns
+    other than ``doc_id`` and ``text`` are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty(), _digest().alias("digest"))
     texts = texts.where("doc_id is not null")
@@ -166,6 +170,7 @@ def _sketch(
             "weights": weights.tobytes(),
             "prefix": keys[rarest_first[: len(rest)]].view(np.int64),
             "reach": rest / threshold - (totals[text] - rest),
+            "bitmap": parity_bitmap(keys, _BITMAP_WORDS),
         }
         if private[text]:
             keys = np.append(keys, np.bitwise_xor.reduce(block.keys[own]))
@@ -190,7 +195,7 @@ def _link(vectors: DataFrame, threshold: float) -> DataFrame:
     mixed = placed.groupBy("bucket").agg(F.expr("min(class_id) < max(class_id) as is_mixed"))
     unsettled = lookup(members, mixed.where("is_mixed"), ["bucket"]).select("doc_id").distinct()
     rest = vectors.join(broadcast_if_small(stage(unsettled)), "doc_id", "left_semi")
-    links = _verified(_prefix_pairs(_with_class(rest, classes)), vectors, threshold)
+    links = _verified(_prefix_pairs(_with_class(rest, classes), threshold), vectors, threshold)
     if not links.isEmpty():
         classes = _classes(links.union(classes.drop("size")))
     return classes.drop("size")
@@ -209,7 +214,7 @@ def _with_class(vectors: DataFrame, classes: DataFrame) -> DataFrame:
     return known.withColumn("class_id", F.coalesce("class_id", "doc_id")).fillna(1, ["size"])
 
 
-def _prefix_pairs(vectors: DataFrame) -> DataFrame:
+def _prefix_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``doc_id, other`` of different classes that include all those that are similar.
 
     This is the positional prefix filter of Xiao et al., "Efficient Similarity Joins for Near
@@ -217,13 +222,17 @@ def _prefix_pairs(vectors: DataFrame) -> DataFrame:
     common one of two texts is a difference. So that shingle lies in the ``prefix`` of both, and
     neither outweighs the other's ``reach`` there. A shingle's largest class does not search, and
     the others look only into the grades of weight within reach, so a crowd is not paired up.
+
+    Texts from one template have no rare shingles, and meet all the same. But a shingle weighs at
+    least 1, so their bitmaps bound their difference from below, and few such pairs leave the join.
     """
 
     def grade(weight: str) -> Column:
         return F.floor(F.log(_WEIGHT_GRADE, weight))
 
     entries = vectors.select(
-        *("doc_id", "class_id", "size", "total", grade("total").alias("grade")),
+        *("doc_id", "class_id", "size", "total", "private", "bitmap"),
+        grade("total").alias("grade"),
         F.inline(F.arrays_zip("prefix", "reach")),
     )
     shingles = entries.groupBy("prefix").agg(
@@ -234,8 +243,11 @@ def _prefix_pairs(vectors: DataFrame) -> DataFrame:
     searchers = lookup(entries, shingles, ["prefix"]).where("class_id <> largest")
     probes = searchers.withColumn("grade", within_reach)
     held = entries.select("prefix", "grade", F.struct("*").alias("held"))
+    bits = " + ".join(f"bit_count(bitmap[{n}] ^ held.bitmap[{n}])" for n in range(_BITMAP_WORDS))
+    allowed = f"{(1 - threshold) / (1 + threshold)}D * (total + held.total)"
     met = probes.join(held, ["prefix", "grade"]).where(
-        "class_id <> held.class_id and total <= held.reach and held.total <= reach"
+        "class_id <> held.class_id and total <= held.reach and held.total <= reach "
+        f"and private + held.private + {bits} <= {allowed}"
     )
     return met.selectExpr("doc_id", "held.doc_id as other")
 

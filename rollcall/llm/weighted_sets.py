@@ -39,6 +39,16 @@ def band_keys(keys: np.ndarray, weights: np.ndarray, bands: int, band_size: int)
     return samples.reshape(bands, band_size).sum(axis=1).view(np.int64)
 
 
+def parity_bitmap(keys: np.ndarray, n_words: int) -> np.ndarray:
+    """64-bit words in which each key flips one bit.
+
+    Two sets differ in at least as many keys as their bitmaps do in bits. This is the filter of
+    Sandes et al., "Bitmap Filter: Speeding up Exact Set Similarity Joins" (2020).
+    """
+    flips = np.bincount((keys % np.uint64(64 * n_words)).astype(np.int64), minlength=64 * n_words)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def common_weight(
     keys: np.ndarray, weights: np.ndarray, other_keys: np.ndarray, other_weights: np.ndarray
 ) -> float:

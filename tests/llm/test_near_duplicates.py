@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from rollcall.llm import near_duplicates
 from rollcall.llm.arrays import mix
 from rollcall.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from rollcall.llm.weighted_sets import consistent_samples
@@ -87,6 +88,30 @@ def test_a_family_of_a_third_of_the_rows_is_one_class(spark):
     assert classes_of(documents(spark, texts)) == expected
 
 
+def test_few_pairs_of_texts_from_one_template_are_verified_and_no_link_is_lost(spark, monkeypatch):
+    rng, size = random.Random(4), 2_000
+    slots = [(prose(rng, 9), prose(rng, 2).split()) for _ in range(30)]
+    texts = [" ".join(f"{fixed} {rng.choice(free)}" for fixed, free in slots) for _ in range(size)]
+    shingles = [{*zip(*(text.split()[at:] for at in range(5)))} for text in texts]
+    distinct = set().union(*shingles)
+    holds = np.array([[shingle in own for shingle in distinct] for own in shingles], float)
+    common = holds * (2 - np.log(holds.sum(axis=0)) / np.log(size)) @ holds.T
+    is_link = common >= 0.8 * (np.add.outer(common.diagonal(), common.diagonal()) - common)
+    classes = np.arange(size)
+    while (classes != (lowest := np.where(is_link, classes, size).min(axis=1))).any():
+        classes = lowest
+
+    def counting(candidates, *arguments):
+        ends = candidates.selectExpr("least(doc_id, other)", "greatest(doc_id, other)")
+        verified.append(ends.distinct().count())
+        return verify(candidates, *arguments)
+
+    verified, verify = [], near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    assert classes_of(documents(spark, texts)) == dict(enumerate(classes))
+    assert 1 < len(set(classes)) < size and sum(verified) < 0.05 * math.comb(size, 2)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (3, "..."), (4, "!!"), (5, "...")]
     rows += [(6, "Two words"), (7, "two, WORDS"), (8, "two"), (8, "two"), (None, "no id")]
