@@ -14,7 +14,6 @@ and passes its sums on to a further *layer* of buckets. Two layers are enough fo
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import pairwise
 from math import ceil
 from typing import Protocol, TypeVar
 from uuid import uuid4
@@ -42,7 +41,7 @@ from rollcall.llm.corpus import frugal, stage_and_free, text_size
 # The most rows that a block or bucket sends or receives in one step.
 MAX_FAN_OUT = 8192
 
-# A small corpus is divided this finely, at most, to give every shuffle partition some work.
+# A small corpus is divided this finely, at most, to give every task some work.
 _SMALLEST_BLOCK_BYTES = 256 << 10
 _STORED_BLOCKS_PER_TASK = 4
 
@@ -73,7 +72,8 @@ def with_corpus_totals(
     ``docs`` has ``doc_id`` and ``text``; rows with equal ids share a block. ``count`` is called
     twice on a block's rows, in any order, and must name the same set of keys both times.
     """
-    blocks, layer = _dealt(docs, block_bytes, max_fan_out)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks, layer = _dealt(docs, block_bytes, max_fan_out, partitions)
 
     def ask(rows: pa.Table) -> pa.Table:
         block = count(rows)
@@ -114,8 +114,9 @@ class StoredBlocks:
         max_fan_out: int = MAX_FAN_OUT,
     ) -> Iterator["StoredBlocks"]:
         """Store the one row that ``pack`` makes of each block, for the length of the context."""
-        spark, (blocks, layer) = docs.sparkSession, _dealt(docs, block_bytes, max_fan_out)
-        n_blocks, cores = layer.n_groups, spark.sparkContext.defaultParallelism
+        spark, cores = docs.sparkSession, docs.sparkSession.sparkContext.defaultParallelism
+        blocks, layer = _dealt(docs, block_bytes, max_fan_out, _STORED_BLOCKS_PER_TASK * cores)
+        n_blocks = layer.n_groups
         most_tasks = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         n_tasks = min(max(n_blocks // _STORED_BLOCKS_PER_TASK, cores), n_blocks, most_tasks)
         stored = cls(spark, f"blocks_{uuid4().hex}", n_tasks, layer)
@@ -125,7 +126,7 @@ class StoredBlocks:
 
         dealt = blocks.repartition(n_tasks, "block").groupBy("block")
         rows = dealt.applyInArrow(store, f"{schema}, block bigint")
-        rows = rows.selectExpr("*", "-1 as step", "0L as bucket", "binary(null) as totals")
+        rows = rows.selectExpr("*", "-1 as step", "binary(null) as totals")
         try:
             stored._append(rows, path=new_scratch_path(spark, "blocks").uri)
             yield stored
@@ -149,36 +150,39 @@ class StoredBlocks:
             return layer.questions(row["block"][0].as_py(), *count(row, totals))
 
         answers = _answered(self.map(ask, _QUESTIONS), layer.following)
-        rows = answers.selectExpr("asker as block", f"{self.n_steps} as step", "bucket", "totals")
-        widened = self.spark.table(self.table).limit(0).unionByName(rows, allowMissingColumns=True)
-        self._append(widened.repartition(self.n_tasks, "block"))
+        dealt = answers.withColumnRenamed("asker", "block").repartition(self.n_tasks, "block")
+        joined = F.expr("listagg(totals) within group (order by bucket) as totals")
+        rows = dealt.groupBy("block").agg(joined, F.lit(self.n_steps).alias("step"))
+        columns = self.spark.table(self.table).limit(0)
+        self._append(columns.unionByName(rows, allowMissingColumns=True))
         return replace(self, n_steps=self.n_steps + 1)
 
     def map(self, use: Callable[[pa.Table, list[np.ndarray]], pa.Table], schema: str) -> DataFrame:
         """What ``use`` makes of each block and its totals."""
-        steps = np.arange(self.n_steps + 1)
+        n_steps = self.n_steps
 
         def receive(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by([("step", "ascending"), ("bucket", "ascending")])
-            packed, bounds = joined_bytes(rows["totals"])
-            cuts = bounds[np.searchsorted(rows["step"].to_numpy(), steps)]
-            return use(rows[:1], [from_varints(packed[start:end]) for start, end in pairwise(cuts)])
+            steps = rows["step"].to_pylist()
+            answers = dict(zip(steps, rows["totals"].to_pylist()))
+            packed = (np.frombuffer(answers.get(step, b""), np.uint8) for step in range(n_steps))
+            return use(rows.slice(steps.index(-1), 1), [from_varints(totals) for totals in packed])
 
         return self.spark.table(self.table).groupBy("block").applyInArrow(receive, schema)
 
     def _append(self, rows: DataFrame, **options: str) -> None:
         writer = rows.write.bucketBy(self.n_tasks, "block")
         with frugal(self.spark):
-            writer.saveAsTable(self.table, "parquet", "append", **options)
+            writer.saveAsTable(self.table, "parquet", "append", compression="zstd", **options)
 
 
-def _dealt(docs: DataFrame, block_bytes: int, max_fan_out: int) -> tuple[DataFrame, "_Layer"]:
+def _dealt(
+    docs: DataFrame, block_bytes: int, max_fan_out: int, n_wanted: int
+) -> tuple[DataFrame, "_Layer"]:
     """The rows with the number of their ``block``, and the layer that the blocks form."""
     if max_fan_out < 2:
         raise ValueError("a bucket must be allowed to hear from at least two blocks")
     size = text_size(docs)
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = max(1, ceil(size / block_bytes), min(partitions, size // _SMALLEST_BLOCK_BYTES))
+    n_blocks = max(1, ceil(size / block_bytes), min(n_wanted, size // _SMALLEST_BLOCK_BYTES))
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
     return blocks, _Layer(n_blocks, 1, max_fan_out)
 
