@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.corpus import substrings, text_or_empty
 
+TURNS_PER_PART = 1024
+
 
 @dataclass(frozen=True)
 class Template:
@@ -56,7 +58,7 @@ def format_conversations(
     turns: DataFrame,
     template: Template = Template(),
     trained_roles: Iterable[str] = ("assistant",),
-    turns_per_part: int | None = 1024,
+    turns_per_part: int | None = TURNS_PER_PART,
 ) -> DataFrame:
     """Render ``conv_id, turn, role, text`` as ``conv_id, part, formatted, loss_spans, n_escaped``.
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.files.scratch import new_scratch_path
-from rollcall.llm.chat import format_conversations, masked_texts, parse_turns
+from rollcall.files.scratch import new_scratch_path, stage
+from rollcall.llm.chat import TURNS_PER_PART, format_conversations, masked_texts, parse_turns
 from rollcall.llm.corpus import fold_of
 from rollcall.llm.decision_lists import Rule
 from rollcall.llm.decontamination import find_benchmark_passages
@@ -20,6 +20,7 @@ from rollcall.llm.token_files import read_token_files, write_token_files
 from rollcall.llm.tokens import Vocabulary
 from rollcall.llm.toxicity import learn_lexicon, score_toxicity
 from rollcall.llm.warc import read_index, read_pages, write_archive
+from rollcall.operators.joins import broadcast_if_small
 from rollcall.tables import table_path
 
 
@@ -31,26 +32,40 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format the conversations, and digest the turns and the loss mask that parse back from them.
 
-    Each part of a long conversation is formatted and read back by itself. The parts meet only for
-    the digests, which need their input in one piece.
+    Each part of a long conversation is formatted and read back by itself. Only such parts are
+    shuffled a second time, to meet for the digests, which need their input in one piece.
     """
+    turns = turns.select("conv_id", "turn", "role", "text")
+    later = turns.where(f"turn div {TURNS_PER_PART} <> 0").selectExpr("conv_id as long_id")
+    long_ids, is_long = broadcast_if_small(stage(later.distinct())), F.expr("conv_id <=> long_id")
+    short, long = (_read_back(turns.join(long_ids, is_long, how)) for how in ("anti", "semi"))
+    parts = F.sort_array(F.collect_list(F.struct("part", "lines", "loss")))
+    joined = long.groupBy("conv_id").agg(
+        F.flatten(parts["lines"]), F.array_join(parts["loss"], ""), F.sum("formatted_chars")
+    )
+    whole = short.drop("part").union(joined)
+    return whole.selectExpr(
+        "conv_id",
+        "bigint(size(lines)) as n_turns",
+        "sha2(array_join(lines, ''), 256) as turns_sha256",
+        "bigint(length(loss)) as loss_chars",
+        "sha2(loss, 256) as loss_sha256",
+        "formatted_chars",
+    )
+
+
+def _read_back(turns: DataFrame) -> DataFrame:
+    """Each formatted part as the ``lines`` of its parsed turns, and the text under its mask."""
     lines = F.transform(
         parse_turns(F.col("formatted")),
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
-    loss = F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans")), "")
-    parts = format_conversations(turns).withColumns({"lines": lines, "loss": loss})
-    whole = parts.groupBy("conv_id").agg(
-        F.expr("sort_array(collect_list(struct(part, lines, loss))) as parts"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-    )
-    return whole.selectExpr(
+    return format_conversations(turns).select(
         "conv_id",
-        "bigint(size(flatten(parts.lines))) as n_turns",
-        "sha2(array_join(flatten(parts.lines), ''), 256) as turns_sha256",
-        "bigint(length(array_join(parts.loss, ''))) as loss_chars",
-        "sha2(array_join(parts.loss, ''), 256) as loss_sha256",
-        "formatted_chars",
+        "part",
+        lines.alias("lines"),
+        F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
 
 
