@@ -37,8 +37,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """
     turns = turns.select("conv_id", "turn", "role", "text")
     later = turns.where(f"turn div {TURNS_PER_PART} <> 0").selectExpr("conv_id as long_id")
-    long_ids, is_long = broadcast_if_small(stage(later.distinct())), F.expr("conv_id <=> long_id")
-    short, long = (_read_back(turns.join(long_ids, is_long, how)) for how in ("anti", "semi"))
+    long_ids = broadcast_if_small(stage(later.distinct().withColumn("is_long", F.lit(True))))
+    marked = turns.join(long_ids, F.expr("conv_id <=> long_id"), "left")
+    short, long = (_read_back(marked.where(side)) for side in ("is_long is null", "is_long"))
     parts = F.sort_array(F.collect_list(F.struct("part", "lines", "loss")))
     joined = long.groupBy("conv_id").agg(
         F.flatten(parts["lines"]), F.array_join(parts["loss"], ""), F.sum("formatted_chars")
