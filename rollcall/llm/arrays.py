@@ -40,13 +40,17 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finaliser of SplitMix64."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    mixed = values >> np.uint64(30)
+    mixed ^= values
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> np.uint64(27)
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> np.uint64(31)
+    return mixed
 
 
-def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct unsigned 64-bit keys in order, and every key's place among them.
+def sorted_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit keys in order, and the place that each came from; equal keys keep theirs.
 
     Sorting values is several times quicker than sorting their places, so each place rides in the
     low bits of its key. The rare keys that differ only in those bits are put right afterwards.
@@ -61,9 +65,24 @@ def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if (in_order[1:] < in_order[:-1]).any():
         order = order.take(np.argsort(in_order, kind="stable"))
         in_order = keys.take(order)
-    is_first, places = run_starts(in_order), np.empty(len(keys), np.int64)
-    places[order] = np.cumsum(is_first) - 1
-    return in_order.compress(is_first), places
+    return in_order, order
+
+
+def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and the number of every value's run."""
+    is_first = run_starts(values)
+    numbers = is_first.astype(np.int64)
+    numbers[:1] = 0
+    return np.flatnonzero(is_first), np.cumsum(numbers, out=numbers)
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned 64-bit keys in order, and every key's place among them."""
+    in_order, order = sorted_keys(keys)
+    firsts, numbers = runs_of(in_order)
+    places = np.empty(len(keys), np.int64)
+    places[order] = numbers
+    return in_order.take(firsts), places
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -114,12 +133,24 @@ def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def from_varints(data: np.ndarray) -> np.ndarray:
     """Read the counts that ``to_varints`` wrote."""
-    lasts = np.flatnonzero(data < 128)
-    values = data.take(lasts).astype(np.int64)
-    unfinished = np.flatnonzero(np.roll(data, 1).take(lasts) > 127)
-    at = lasts.take(unfinished) - 1
+    is_last = data < 128
+    values, earlier = data[is_last].astype(np.int64), np.flatnonzero(~is_last)
+    next_to_last = np.flatnonzero(is_last.take(earlier + 1))
+    at = earlier.take(next_to_last)
+    unfinished = at - next_to_last
     while len(at):
         values[unfinished] = values.take(unfinished) << 7 | data.take(at) & 127
         more = np.flatnonzero(data.take(at - 1) > 127)
         unfinished, at = unfinished.take(more), at.take(more) - 1
     return values
+
+
+def to_byte_planes(values: np.ndarray) -> bytes:
+    """All the values' first bytes, then all their second ones, and so on, which compress better."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_byte_planes(data: bytes | pa.Buffer, dtype: type) -> np.ndarray:
+    """Read the values that ``to_byte_planes`` wrote."""
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.stack(planes, axis=1).view(dtype).ravel()

@@ -8,20 +8,31 @@ longest context that the tree holds.
 The tree grows with the corpus and is never gathered: each block of texts learns the corpus-wide
 totals of its own contexts only. A *phrase* is a context and its next token. Phrases are counted
 depth by depth, and the frequent ones are the contexts of the next depth. That misses none, since
-no phrase is more frequent than any part of it. The deep phrases are few, and share one step.
+no phrase is more frequent than any part of it. The deep phrases are few, and share one step. One of
+the blocks that have a phrase is elected to speak for it, so the divergence test weighs it only once.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.arrays import CHUNK_BYTES, bounds_of, distinct_keys, from_varints, mix, to_varints
+from rollcall.llm.arrays import (
+    CHUNK_BYTES,
+    bounds_of,
+    distinct_keys,
+    from_byte_planes,
+    mix,
+    run_starts,
+    runs_of,
+    sorted_keys,
+    to_byte_planes,
+)
 from rollcall.llm.corpus import stage_and_free, text_or_empty
 from rollcall.llm.totals import StoredBlocks
 from rollcall.llm.words import WHITE_SPACE, split_words
@@ -30,6 +41,8 @@ from rollcall.llm.words import WHITE_SPACE, split_words
 _END = np.uint64(1)
 # The hash of the empty context, which is node 0 of the tree.
 _ROOT = 0
+# A context's hash is multiplied by this before a token's is added, so that their order matters.
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # So many depths are each counted in a step of their own.
 _SHALLOW_DEPTHS = 3
 # What the unigram baseline adds to every count.
@@ -99,7 +112,7 @@ def score_with_suffix_tree(
             blocks = blocks.with_totals(each(_Block.next_phrases), elect=True)
         blocks = blocks.with_totals(each(_Block.elected_followers))
         blocks = blocks.with_totals(each(_Block.excess_gains), settle=lambda excess: excess >= 0)
-        blocks = blocks.with_totals(each(_Block.needed_suffixes))
+        blocks = blocks.with_totals(each(_Block.retained_contexts))
         return stage_and_free(blocks.map(each(_Block.scores), _SCORES))
 
 
@@ -110,19 +123,17 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(rows: pa.Table) -> pa.Table:
-    """A block as one row, in which the commonest tokens have the shortest codes."""
+    """A block as one row: its distinct tokens in order, and every token's place among them."""
     tokens, n_tokens = _tokens(rows["text"])
-    encoded = pa.array(tokens).dictionary_encode()
-    vocabulary, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    commonest_first = np.argsort(-np.bincount(codes), kind="stable")
+    vocabulary, codes = distinct_keys(tokens)
     return pa.table(
         {
             "doc_ids": pa.array([rows["doc_id"].to_pylist()], pa.list_(pa.int64())),
             "training": [rows["training"].to_pylist()],
             "n_tokens": [n_tokens],
             "train_tokens": [n_tokens[rows["training"].to_numpy()].sum()],
-            "vocabulary": [vocabulary[commonest_first].tobytes()],
-            "codes": [zstandard.compress(to_varints(np.argsort(commonest_first)[codes])[0], 1)],
+            "vocabulary": [vocabulary.tobytes()],
+            "codes": [to_byte_planes(codes.astype(np.uint32))],
         }
     )
 
@@ -131,28 +142,27 @@ def _packed(rows: pa.Table) -> pa.Table:
 class _Level:
     """A block's tokens that follow a frequent context of one depth, and their distinct phrases.
 
-    Token ``at[i]`` follows node ``nodes[i]`` and ends phrase ``places[i]``. Training has each
-    phrase ``counts`` times, and one of the blocks that have it is ``elected`` to speak for it.
+    Token ``at[i]`` ends phrase ``places[i]``. The other arrays go by phrase: one of the tokens that
+    it ``ends`` at, the node of its context, its count in training, and whether this block is the
+    one ``elected`` to speak for it. No block speaks for a phrase that training lacks.
     """
 
     at: np.ndarray
-    nodes: np.ndarray
     places: np.ndarray
+    ends: np.ndarray
+    nodes: np.ndarray
     counts: np.ndarray
     elected: np.ndarray
 
-    def where(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Some of the tokens, their nodes, and how often training has each after its node."""
-        chosen = np.flatnonzero(wanted)
-        return self.at[chosen], self.nodes[chosen], self.counts[self.places[chosen]]
-
 
 class _Block:
     """A block's tokens, and the part of the tree that they reach, as far as it has been counted.
 
-    ``totals`` has the counts of the phrases of each step. Then follow, for each context, the
-    number of its distinct next tokens and whether it diverges; and for each that does not, whether
-    any block needs it as a suffix. A *node* is a place in ``contexts`` and ``occurrences``.
+    ``totals`` has the counts of the phrases of each step. Then follow the number of each context's
+    distinct next tokens; for the contexts of elected phrases, whether they diverge; and for each
+    context, whether any block retains it. A *node* is a place in ``contexts`` and ``occurrences``.
+
+    Token ``at[i]`` follows node ``nodes[i]``, of hash ``before[i]``, at the next depth to count.
     """
 
     def __init__(
@@ -160,148 +170,183 @@ class _Block:
     ):
         self.row, self.settings = row, settings
         self.n_tokens = row["n_tokens"][0].values.to_numpy()
-        self.training = np.repeat(row["training"][0].as_py(), self.n_tokens)
-        vocabulary = np.frombuffer(row["vocabulary"][0].as_py(), np.uint64)
-        codes = from_varints(np.frombuffer(zstandard.decompress(row["codes"][0].as_py()), np.uint8))
-        self.tokens, self.levels = vocabulary[codes], []
+        self.training = row["training"][0].values.to_numpy(zero_copy_only=False)
+        self.vocabulary = np.frombuffer(row["vocabulary"][0].as_py(), np.uint64)
+        self.codes = from_byte_planes(row["codes"][0].as_buffer(), np.uint32).astype(np.int64)
+        self.tokens, self.levels = self.vocabulary.take(self.codes), []
+        self.is_word = self.tokens != _END
         self.contexts, self.occurrences = np.array([_ROOT], np.uint64), np.array([train_tokens])
-        self.at, self.nodes = np.arange(len(codes)), np.zeros(len(codes), np.int64)
         self.n_counted, self.context_totals = len(totals), totals[len(settings.steps) :]
         for depths, told in zip(settings.steps, totals):
             if depths.start == 0:
-                phrases, places = distinct_keys(mix(_ROOT + vocabulary))
-                self._add_level(phrases, places[codes], told)
-            elif len(depths) == 1:
-                self._add_level(*distinct_keys(self._phrases()), told)
+                self._take_in_tokens(told)
             else:
-                asked, _ = distinct_keys(self._candidates(len(depths))[1])
-                for _ in depths:
-                    phrases, places = distinct_keys(self._phrases())
-                    self._add_level(phrases, places, told[np.searchsorted(asked, phrases)])
+                self._take_in_phrases(len(depths), told)
 
     def next_phrases(self) -> tuple[np.ndarray, np.ndarray]:
-        """The phrases of the first step not yet taken; those of training texts count."""
+        """The phrases of the first step not yet taken, and how often training texts have each."""
+        training = np.repeat(self.training, self.n_tokens)
+        if not self.n_counted:
+            return self.vocabulary, np.bincount(self.codes, training)
         at, phrases = self._candidates(len(self.settings.steps[self.n_counted]))
-        return phrases, self.training[at]
+        phrases, order = sorted_keys(phrases)
+        firsts, places = runs_of(phrases)
+        return phrases.take(firsts), np.bincount(places, training.take(at).take(order))
 
     def elected_followers(self) -> tuple[np.ndarray, np.ndarray]:
-        """Count for each context the next tokens of training that this block speaks for."""
-        followers = np.zeros(len(self.contexts))
-        for level in self.levels:
-            node_of = np.empty(len(level.counts), np.int64)
-            node_of[level.places] = level.nodes
-            followers += np.bincount(node_of, level.elected & (level.counts > 0), len(followers))
-        return self.contexts, followers
+        """Count for each context the next tokens that this block speaks for."""
+        contexts, nodes = self._by_key
+        return contexts, self._n_elected.take(nodes)
 
     def excess_gains(self) -> tuple[np.ndarray, np.ndarray]:
-        """By how much the gains of the tokens after each context exceed ``min_divergence``.
+        """By how much the gains of the elected phrases of a context exceed ``min_divergence``.
 
         A gain is the log ratio of a token's chance after a context to that after its suffix, and
         their mean is the divergence. Each token is left out of the counts that predict it; with a
         large vocabulary, every context would otherwise seem to diverge.
         """
-        (followers,) = self._totals_by_node()
-        chances, excess = self._even_chances(followers), np.zeros(len(self.contexts))
+        chances, excess = self._even_chances(), np.zeros(len(self.contexts))
         for level in self.levels:
-            at, nodes, counts = level.where(self.training[level.at])
-            longer = self._smoothed(nodes, counts, followers, chances[at], left_out=1)
-            gains = np.log(longer / chances[at])
-            excess += np.bincount(nodes, gains - self.settings.min_divergence, len(excess))
-            chances[at] = longer
-        return self.contexts, excess
-
-    def needed_suffixes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Of the contexts that fail the divergence test, mark the suffixes of those that pass."""
-        _, diverges = self._totals_by_node()
-        needed, leads_on = diverges > 0, np.zeros(len(self.tokens), bool)
-        needed[0] = True
+            in_suffix, own = chances.take(level.ends), np.flatnonzero(level.elected)
+            longer = self._smoothed(level.nodes, level.counts, in_suffix, left_out=1)
+            gains = np.log(longer.take(own) / in_suffix.take(own)) - self.settings.min_divergence
+            np.add.at(excess, level.nodes.take(own), gains * level.counts.take(own))
+            chances[level.at] = longer.take(level.places)
+        tested = self._tested_nodes()
+        return self.contexts.take(tested), excess.take(tested)
+
+    def retained_contexts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Mark the root, the contexts that this block knows to diverge, and all their suffixes."""
+        marked, leads_on = np.zeros(len(self.contexts), bool), np.zeros(len(self.tokens), bool)
+        marked[self._tested_nodes()] = self.context_totals[1]
+        marked[0] = True
         for level in reversed(self.levels[1:]):
-            leads_on[level.at] |= needed[level.nodes]
-            needed[level.nodes.compress(leads_on[level.at])] = True
-        return self.contexts[diverges == 0], needed[diverges == 0]
+            marked[level.nodes.take(level.places.compress(leads_on.take(level.at)))] = True
+            leads_on[level.ends.compress(marked.take(level.nodes))] = True
+        contexts, nodes = self._by_key
+        return contexts, marked.take(nodes)
 
     def scores(self) -> pa.Table:
-        followers, retained = self._totals_by_node()
-        chances, lengths = self._even_chances(followers), np.zeros(len(self.tokens))
-        for depth, level in enumerate(self.levels):
-            at, nodes, counts = level.where(retained[level.nodes] > 0)
-            chances[at] = self._smoothed(nodes, counts, followers, chances[at])
-            lengths[at] = depth
-        unigrams = self.levels[0].counts[self.levels[0].places]
-        firsts = bounds_of(self.n_tokens)[:-1]
-        base_total = self.occurrences[0] + _BASE_PSEUDOCOUNT * (followers[0] + 1)
-        base_chances = (unigrams + _BASE_PSEUDOCOUNT) / base_total
+        """One row for each text, whose tokens are scored in their longest retained contexts."""
+        retained = self._by_node(self.context_totals[2] > 0)
+        chances, lengths = self._even_chances(), np.full(len(self.tokens), -1, np.int16)
+        for level in self.levels:
+            is_used, longer = retained.take(level.nodes), chances.take(level.ends)
+            used = np.flatnonzero(is_used)
+            longer[used] = self._smoothed(level.nodes[used], level.counts[used], longer[used])
+            reached = np.flatnonzero(is_used.take(level.places))
+            at = level.at.take(reached)
+            chances[at] = longer.take(level.places.take(reached))
+            lengths[at] += 1
+        unigrams, firsts = self.levels[0].counts, bounds_of(self.n_tokens)[:-1]
+        base_total = self.occurrences[0] + _BASE_PSEUDOCOUNT * (self._followers[0] + 1)
+        base_scores = np.log10((unigrams + _BASE_PSEUDOCOUNT) / base_total)
         return pa.table(
             {
                 "doc_id": self.row["doc_ids"][0].values,
-                "held_out": ~self.training[firsts],
+                "held_out": ~self.training,
                 "n_tokens": self.n_tokens,
-                "n_known": np.add.reduceat(unigrams > 0, firsts, dtype=np.int64),
+                "n_known": np.add.reduceat((unigrams > 0).take(self.codes), firsts, dtype=np.int64),
                 "train_tokens": np.full(len(firsts), self.occurrences[0]),
-                "base_score": np.add.reduceat(np.log10(base_chances), firsts),
+                "base_score": np.add.reduceat(base_scores.take(self.codes), firsts),
                 "score": np.add.reduceat(np.log10(chances), firsts),
-                "mean_context": np.add.reduceat(lengths, firsts) / self.n_tokens,
+                "mean_context": np.add.reduceat(lengths, firsts, dtype=np.int64) / self.n_tokens,
             }
         )
 
-    def _phrases(self) -> np.ndarray:
-        return mix(self.contexts[self.nodes] + self.tokens[self.at])
+    def _extended(self, contexts: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The hashes of the phrases that the tokens form with their contexts."""
+        return mix(contexts * _ODD_MULTIPLIER + self.tokens.take(at))
 
     def _candidates(self, n_depths: int) -> tuple[np.ndarray, np.ndarray]:
         """The tokens, and their phrases, that may follow a frequent context of the next depths.
 
         A longer context can be frequent only if each of the known contexts within it is.
         """
-        at, phrases = [self.at], [self._phrases()]
+        at, phrases = [self.at], [self._extended(self.before, self.at)]
         has_context = np.zeros(len(self.tokens) + 1, bool)
         has_context[self.at] = True
         for _ in range(n_depths - 1):
-            goes_on = has_context[at[-1] + 1]
-            at.append(at[-1][goes_on] + 1)
-            phrases.append(mix(phrases[-1][goes_on] + self.tokens[at[-1]]))
+            goes_on = np.flatnonzero(has_context[1:].take(at[-1]))
+            at.append(at[-1].take(goes_on) + 1)
+            phrases.append(self._extended(phrases[-1].take(goes_on), at[-1]))
         return np.concatenate(at), np.concatenate(phrases)
 
-    def _add_level(self, phrases: np.ndarray, places: np.ndarray, told: np.ndarray) -> None:
+    def _take_in_tokens(self, told: np.ndarray) -> None:
+        """Add the level of the empty context, whose phrases are the vocabulary."""
+        at, ends = np.arange(len(self.codes)), np.empty(len(told), np.int64)
+        ends[self.codes] = at
+        self._add_level(self.vocabulary, told, at, self.codes, ends, np.zeros(len(told), np.int64))
+
+    def _take_in_phrases(self, n_depths: int, told: np.ndarray) -> None:
+        """Add the levels of one step. Their tokens stay sorted by phrase, as the answers come."""
+        if n_depths > 1:
+            asked = np.sort(self._candidates(n_depths)[1])
+            asked = asked.compress(run_starts(asked))
+        for _ in range(n_depths):
+            phrases, order = sorted_keys(self._extended(self.before, self.at))
+            firsts, places = runs_of(phrases)
+            phrases, at = phrases.take(firsts), self.at.take(order)
+            own = told.take(np.searchsorted(asked, phrases)) if n_depths > 1 else told
+            nodes = self.nodes.take(order.take(firsts))
+            self._add_level(phrases, own, at, places, at.take(firsts), nodes)
+
+    def _add_level(self, phrases: np.ndarray, told: np.ndarray, *layout: np.ndarray) -> None:
         """Take in a depth's counts, and make each frequent phrase the next token's context.
 
         No context reaches back into another text, but an end alone is the next text's start.
         """
-        depth, level = len(self.levels), _Level(self.at, self.nodes, places, told >> 1, told & 1)
+        elected = (told.astype(np.uint8) & 1).view(bool) & (told > 1)
+        depth, level = len(self.levels), _Level(*layout, told >> 1, elected)
         self.levels.append(level)
         if depth == self.settings.max_depth:
             return
         is_context = level.counts >= max(1, self.settings.min_count)
         if depth:
-            is_context[level.places[(self.tokens == _END)[level.at]]] = False
-        goes_on, chosen = np.flatnonzero(is_context[level.places]), np.flatnonzero(is_context)
-        self.at = level.at[goes_on] + 1
+            is_context &= self.is_word.take(level.ends)
+        goes_on, chosen = np.flatnonzero(is_context.take(level.places)), np.flatnonzero(is_context)
+        node_of, places = np.empty(len(phrases), np.int64), level.places.take(goes_on)
+        node_of[chosen] = np.arange(len(self.contexts), len(self.contexts) + len(chosen))
+        self.at = level.at.take(goes_on) + 1
         self.at[self.at == len(self.tokens)] = 0
-        self.nodes = (len(self.contexts) - 1 + np.cumsum(is_context))[level.places[goes_on]]
-        self.contexts = np.append(self.contexts, phrases[chosen])
-        self.occurrences = np.append(self.occurrences, level.counts[chosen])
+        self.nodes, self.before = node_of.take(places), phrases.take(places)
+        self.contexts = np.append(self.contexts, phrases.take(chosen))
+        self.occurrences = np.append(self.occurrences, level.counts.take(chosen))
+
+    @cached_property
+    def _by_key(self) -> tuple[np.ndarray, np.ndarray]:
+        """The contexts in the order in which they are asked for and answered, and their nodes."""
+        return sorted_keys(self.contexts)
+
+    @cached_property
+    def _n_elected(self) -> np.ndarray:
+        nodes = np.concatenate([level.nodes.compress(level.elected) for level in self.levels])
+        return np.bincount(nodes, minlength=len(self.contexts))
+
+    @cached_property
+    def _followers(self) -> np.ndarray:
+        return self._by_node(self.context_totals[0])
+
+    def _tested_nodes(self) -> np.ndarray:
+        """The nodes whose divergence test this block has a part in, in the order of their keys."""
+        _, nodes = self._by_key
+        return nodes.compress((self._n_elected > 0).take(nodes))
 
-    def _totals_by_node(self) -> list[np.ndarray]:
-        """The followers of each node and then, as far as that is known, whether it is retained."""
-        _, places = distinct_keys(self.contexts)
-        known = [totals.copy() for totals in self.context_totals[:2]]
-        for needed in self.context_totals[2:]:
-            known[1][known[1] == 0] = needed
-        return [totals[places] for totals in known]
+    def _by_node(self, totals: np.ndarray) -> np.ndarray:
+        by_node = np.empty_like(totals)
+        by_node[self._by_key[1]] = totals
+        return by_node
 
-    def _even_chances(self, followers: np.ndarray) -> np.ndarray:
-        return np.full(len(self.tokens), 1 / (followers[0] + 1))
+    def _even_chances(self) -> np.ndarray:
+        return np.full(len(self.tokens), 1 / (self._followers[0] + 1))
 
     def _smoothed(
-        self,
-        nodes: np.ndarray,
-        counts: np.ndarray,
-        followers: np.ndarray,
-        in_suffix: np.ndarray,
-        left_out: int = 0,
+        self, nodes: np.ndarray, counts: np.ndarray, in_suffix: np.ndarray, left_out: int = 0
     ) -> np.ndarray:
         """The chances of tokens that follow the nodes ``counts`` times, less ``left_out``."""
-        seen = self.occurrences[nodes] - left_out
-        followers = followers[nodes] - left_out * (counts == 1)
+        seen, followers = self.occurrences.take(nodes) - left_out, self._followers.take(nodes)
+        if left_out:
+            followers -= counts == left_out
         discount = self.settings.discount
         mass = np.maximum(counts - left_out - discount, 0) + discount * followers * in_suffix
-        return np.where(seen > 0, mass / np.maximum(seen, 1), in_suffix)
+        return np.divide(mass, seen, out=in_suffix.copy(), where=seen > 0)

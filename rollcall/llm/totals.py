@@ -216,7 +216,8 @@ class _Layer:
 
     def questions(self, asker: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         """One row for each bucket of the following layer that owns any of the asker's keys."""
-        keys, sums, _ = _sums(keys, counts)
+        is_summed = (keys[1:] > keys[:-1]).all()
+        keys, sums = (keys, counts) if is_summed else _sums(keys, counts)[:2]
         group, n_ranges = asker // self.n_ranges // self.fan_out, self.following.n_ranges
         ranges = ((keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int64)
         firsts = np.flatnonzero(run_starts(ranges))
