@@ -14,6 +14,9 @@ import pyarrow.compute as pc
 # About as much text as a task works on at a time. A longer text is worked on alone, and whole.
 CHUNK_BYTES = 4 << 20
 
+# The smallest counts that take one byte, two bytes and so on.
+_VARINT_FLOORS = np.array([0, *(1 << bits for bits in range(7, 63, 7))])
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of sequences of these sizes."""
@@ -119,15 +122,16 @@ def split_bytes(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
 
 def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Write counts with seven bits to the byte, low bits first; gives the bytes and bounds."""
-    sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << bits
-    bounds = bounds_of(sizes)
-    data, at = np.empty(bounds[-1], np.uint8), bounds[:-1]
-    while len(values):
-        more = values > 127
-        data[at] = values.astype(np.uint8) | more.view(np.uint8) << 7
-        values, at = values[more] >> 7, at[more] + 1
+    longer = np.flatnonzero(values > 127)
+    rest, sizes = values.take(longer), np.ones(len(values) + 1, np.int64)
+    sizes[0], sizes[longer + 1] = 0, np.searchsorted(_VARINT_FLOORS, rest, "right")
+    bounds = np.cumsum(sizes, out=sizes)
+    data, at = np.empty(bounds[-1], np.uint8), bounds.take(longer)
+    data[bounds[:-1]] = values.astype(np.uint8)
+    while len(rest):
+        more = rest > 127
+        data[at] = rest.astype(np.uint8) | more.view(np.uint8) << 7
+        rest, at = rest.compress(more) >> 7, at.compress(more) + 1
     return data, bounds
 
 
@@ -150,7 +154,7 @@ def to_byte_planes(values: np.ndarray) -> bytes:
     return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def from_byte_planes(data: bytes | pa.Buffer, dtype: type) -> np.ndarray:
+def from_byte_planes(data: bytes, dtype: type) -> np.ndarray:
     """Read the values that ``to_byte_planes`` wrote."""
     planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
     return np.stack(planes, axis=1).view(dtype).ravel()

@@ -19,6 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -116,16 +117,12 @@ def score_with_suffix_tree(
         return stage_and_free(blocks.map(each(_Block.scores), _SCORES))
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed tokens of the texts, and how many each text has."""
-    words = split_words(texts, WHITE_SPACE)
-    return np.insert(words.hashes(), words.bounds[1:], _END), np.diff(words.bounds) + 1
-
-
 def _packed(rows: pa.Table) -> pa.Table:
     """A block as one row: its distinct tokens in order, and every token's place among them."""
-    tokens, n_tokens = _tokens(rows["text"])
-    vocabulary, codes = distinct_keys(tokens)
+    words = split_words(rows["text"], WHITE_SPACE)
+    vocabulary, places = distinct_keys(np.append(words.vocabulary_hashes(), _END))
+    codes = np.insert(places.astype(np.uint32).take(words.codes), words.bounds[1:], places[-1])
+    n_tokens = np.diff(words.bounds) + 1
     return pa.table(
         {
             "doc_ids": pa.array([rows["doc_id"].to_pylist()], pa.list_(pa.int64())),
@@ -133,7 +130,7 @@ def _packed(rows: pa.Table) -> pa.Table:
             "n_tokens": [n_tokens],
             "train_tokens": [n_tokens[rows["training"].to_numpy()].sum()],
             "vocabulary": [vocabulary.tobytes()],
-            "codes": [to_byte_planes(codes.astype(np.uint32))],
+            "codes": [zstandard.compress(to_byte_planes(codes), 1)],
         }
     )
 
@@ -172,7 +169,8 @@ class _Block:
         self.n_tokens = row["n_tokens"][0].values.to_numpy()
         self.training = row["training"][0].values.to_numpy(zero_copy_only=False)
         self.vocabulary = np.frombuffer(row["vocabulary"][0].as_py(), np.uint64)
-        self.codes = from_byte_planes(row["codes"][0].as_buffer(), np.uint32).astype(np.int64)
+        planes = zstandard.decompress(row["codes"][0].as_py())
+        self.codes = from_byte_planes(planes, np.uint32).astype(np.int64)
         self.tokens, self.levels = self.vocabulary.take(self.codes), []
         self.is_word = self.tokens != _END
         self.contexts, self.occurrences = np.array([_ROOT], np.uint64), np.array([train_tokens])
@@ -256,7 +254,9 @@ class _Block:
 
     def _extended(self, contexts: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The hashes of the phrases that the tokens form with their contexts."""
-        return mix(contexts * _ODD_MULTIPLIER + self.tokens.take(at))
+        phrases = contexts * _ODD_MULTIPLIER
+        phrases += self.tokens.take(at)
+        return mix(phrases)
 
     def _candidates(self, n_depths: int) -> tuple[np.ndarray, np.ndarray]:
         """The tokens, and their phrases, that may follow a frequent context of the next depths.
@@ -274,7 +274,7 @@ class _Block:
 
     def _take_in_tokens(self, told: np.ndarray) -> None:
         """Add the level of the empty context, whose phrases are the vocabulary."""
-        at, ends = np.arange(len(self.codes)), np.empty(len(told), np.int64)
+        at, ends = np.arange(len(self.codes), dtype=np.int32), np.empty(len(told), np.int32)
         ends[self.codes] = at
         self._add_level(self.vocabulary, told, at, self.codes, ends, np.zeros(len(told), np.int64))
 
@@ -305,7 +305,7 @@ class _Block:
         if depth:
             is_context &= self.is_word.take(level.ends)
         goes_on, chosen = np.flatnonzero(is_context.take(level.places)), np.flatnonzero(is_context)
-        node_of, places = np.empty(len(phrases), np.int64), level.places.take(goes_on)
+        node_of, places = np.empty(len(phrases), np.int32), level.places.take(goes_on)
         node_of[chosen] = np.arange(len(self.contexts), len(self.contexts) + len(chosen))
         self.at = level.at.take(goes_on) + 1
         self.at[self.at == len(self.tokens)] = 0

@@ -43,7 +43,9 @@ MAX_FAN_OUT = 8192
 
 # A small corpus is divided this finely, at most, to give every task some work.
 _SMALLEST_BLOCK_BYTES = 256 << 10
-_STORED_BLOCKS_PER_TASK = 4
+_STORED_BLOCKS_PER_CORE = 4
+# Every step starts each task anew, which costs about as much as working on one block.
+_STORED_BLOCKS_PER_TASK = 12
 
 _QUESTIONS = "asker bigint, bucket bigint, keys binary, counts binary"
 _ANSWERS = "asker bigint, bucket bigint, totals binary"
@@ -115,7 +117,7 @@ class StoredBlocks:
     ) -> Iterator["StoredBlocks"]:
         """Store the one row that ``pack`` makes of each block, for the length of the context."""
         spark, cores = docs.sparkSession, docs.sparkSession.sparkContext.defaultParallelism
-        blocks, layer = _dealt(docs, block_bytes, max_fan_out, _STORED_BLOCKS_PER_TASK * cores)
+        blocks, layer = _dealt(docs, block_bytes, max_fan_out, _STORED_BLOCKS_PER_CORE * cores)
         n_blocks = layer.n_groups
         most_tasks = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         n_tasks = min(max(n_blocks // _STORED_BLOCKS_PER_TASK, cores), n_blocks, most_tasks)
@@ -219,19 +221,20 @@ class _Layer:
         is_summed = (keys[1:] > keys[:-1]).all()
         keys, sums = (keys, counts) if is_summed else _sums(keys, counts)[:2]
         group, n_ranges = asker // self.n_ranges // self.fan_out, self.following.n_ranges
-        ranges = ((keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int64)
+        ranges = ((keys >> 32) * n_ranges >> 32).view(np.int64)
         firsts = np.flatnonzero(run_starts(ranges))
         cuts = np.append(firsts, len(keys))
         if self.settle:
-            packed, packed_bounds = sums.astype(np.float32), 4 * np.arange(len(sums) + 1)
+            packed, packed_cuts = sums.astype(np.float32), 4 * cuts
         else:
-            packed, packed_bounds = to_varints(sums.astype(np.int64))
+            packed, packed_bounds = to_varints(sums.astype(np.int64, copy=False))
+            packed_cuts = packed_bounds[cuts]
         return pa.table(
             {
                 "asker": np.full(len(firsts), asker),
                 "bucket": group * n_ranges + ranges[firsts],
                 "keys": split_bytes(keys, 8 * cuts),
-                "counts": split_bytes(packed, packed_bounds[cuts]),
+                "counts": split_bytes(packed, packed_cuts),
             }
         )
 

@@ -32,8 +32,12 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
+        return self.vocabulary_hashes()[self.codes]
+
+    def vocabulary_hashes(self) -> np.ndarray:
+        """The same for each entry of the vocabulary."""
         distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False))
-        return np.fromiter(distinct, np.uint64, len(self.vocabulary))[self.codes]
+        return np.fromiter(distinct, np.uint64, len(self.vocabulary))
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first word and size of every run of ``width`` words, and their bounds by text.
