@@ -28,7 +28,6 @@ from rollcall.llm.arrays import (
     bounds_of,
     distinct_keys,
     from_byte_planes,
-    mix,
     run_starts,
     runs_of,
     sorted_keys,
@@ -137,19 +136,35 @@ def _packed(rows: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class _Level:
-    """A block's tokens that follow a frequent context of one depth, and their distinct phrases.
+    """A block's distinct phrases of one depth, what it was told of each, and which are contexts."""
 
-    Token ``at[i]`` ends phrase ``places[i]``. The other arrays go by phrase: one of the tokens that
-    it ``ends`` at, the node of its context, its count in training, and whether this block is the
-    one ``elected`` to speak for it. No block speaks for a phrase that training lacks.
-    """
+    phrases: np.ndarray
+    told: np.ndarray
+    is_context: np.ndarray
+
+    @cached_property
+    def counts(self) -> np.ndarray:
+        """How often all of training has each phrase."""
+        return self.told >> 1
+
+    @cached_property
+    def elected(self) -> np.ndarray:
+        """The phrases that this block speaks for. None speaks for one that training lacks."""
+        return np.flatnonzero((self.told.astype(np.uint8) & 1).view(bool) & (self.told > 1))
+
+    @cached_property
+    def frequent(self) -> np.ndarray:
+        """The phrases that are contexts of the next depth."""
+        return np.flatnonzero(self.is_context)
+
+
+@dataclass(frozen=True)
+class _LongerLevel(_Level):
+    """A deeper level. Token ``at[i]`` ends phrase ``places[i]``; ``ends`` has one each."""
 
     at: np.ndarray
     places: np.ndarray
     ends: np.ndarray
-    nodes: np.ndarray
-    counts: np.ndarray
-    elected: np.ndarray
 
 
 class _Block:
@@ -157,15 +172,14 @@ class _Block:
 
     ``totals`` has the counts of the phrases of each step. Then follow the number of each context's
     distinct next tokens; for the contexts of elected phrases, whether they diverge; and for each
-    context, whether any block retains it. A *node* is a place in ``contexts`` and ``occurrences``.
-
-    Token ``at[i]`` follows node ``nodes[i]``, of hash ``before[i]``, at the next depth to count.
+    context, whether any block retains it. A *node* is the root or a frequent phrase, numbered level
+    by level. At the next depth to count, token ``at[i]`` follows the context ``before[i]``.
     """
 
     def __init__(
         self, row: pa.Table, totals: list[np.ndarray], settings: TreeSettings, train_tokens: int
     ):
-        self.row, self.settings = row, settings
+        self.row, self.settings, self.train_tokens = row, settings, train_tokens
         self.n_tokens = row["n_tokens"][0].values.to_numpy()
         self.training = row["training"][0].values.to_numpy(zero_copy_only=False)
         self.vocabulary = np.frombuffer(row["vocabulary"][0].as_py(), np.uint64)
@@ -173,7 +187,6 @@ class _Block:
         self.codes = from_byte_planes(planes, np.uint32).astype(np.int64)
         self.tokens, self.levels = self.vocabulary.take(self.codes), []
         self.is_word = self.tokens != _END
-        self.contexts, self.occurrences = np.array([_ROOT], np.uint64), np.array([train_tokens])
         self.n_counted, self.context_totals = len(totals), totals[len(settings.steps) :]
         for depths, told in zip(settings.steps, totals):
             if depths.start == 0:
@@ -187,14 +200,17 @@ class _Block:
         if not self.n_counted:
             return self.vocabulary, np.bincount(self.codes, training)
         at, phrases = self._candidates(len(self.settings.steps[self.n_counted]))
-        phrases, order = sorted_keys(phrases)
-        firsts, places = runs_of(phrases)
-        return phrases.take(firsts), np.bincount(places, training.take(at).take(order))
+        held_out = np.sort(phrases.compress(~training.take(at)))
+        phrases.sort()
+        firsts = np.flatnonzero(run_starts(phrases))
+        phrases, counts = phrases.take(firsts), np.diff(firsts, append=len(phrases))
+        np.subtract.at(counts, np.searchsorted(phrases, held_out), 1)
+        return phrases, counts
 
     def elected_followers(self) -> tuple[np.ndarray, np.ndarray]:
         """Count for each context the next tokens that this block speaks for."""
         contexts, nodes = self._by_key
-        return contexts, self._n_elected.take(nodes)
+        return contexts, np.bincount(self._elected_nodes(), minlength=len(nodes)).take(nodes)
 
     def excess_gains(self) -> tuple[np.ndarray, np.ndarray]:
         """By how much the gains of the elected phrases of a context exceed ``min_divergence``.
@@ -203,41 +219,38 @@ class _Block:
         their mean is the divergence. Each token is left out of the counts that predict it; with a
         large vocabulary, every context would otherwise seem to diverge.
         """
-        chances, excess = self._even_chances(), np.zeros(len(self.contexts))
-        for level in self.levels:
-            in_suffix, own = chances.take(level.ends), np.flatnonzero(level.elected)
-            longer = self._smoothed(level.nodes, level.counts, in_suffix, left_out=1)
-            gains = np.log(longer.take(own) / in_suffix.take(own)) - self.settings.min_divergence
-            np.add.at(excess, level.nodes.take(own), gains * level.counts.take(own))
-            chances[level.at] = longer.take(level.places)
-        tested = self._tested_nodes()
-        return self.contexts.take(tested), excess.take(tested)
+        chances, excess = self._even_chances(), np.zeros(self._n_nodes)
+        for depth, (level, nodes) in enumerate(zip(self.levels, self._nodes)):
+            in_suffix = chances.take(self._suffixes(depth, level.ends)) if depth else chances
+            chances, own = self._smoothed(nodes, level.counts, in_suffix, left_out=1), level.elected
+            gains = np.log((chances / in_suffix).take(own)) - self.settings.min_divergence
+            np.add.at(excess, nodes.take(own), gains * level.counts.take(own))
+        (contexts, by_key), tested = self._by_key, self._tested()
+        return contexts.take(tested), excess.take(by_key.take(tested))
 
     def retained_contexts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Mark the root, the contexts that this block knows to diverge, and all their suffixes."""
-        marked, leads_on = np.zeros(len(self.contexts), bool), np.zeros(len(self.tokens), bool)
-        marked[self._tested_nodes()] = self.context_totals[1]
-        marked[0] = True
-        for level in reversed(self.levels[1:]):
-            marked[level.nodes.take(level.places.compress(leads_on.take(level.at)))] = True
-            leads_on[level.ends.compress(marked.take(level.nodes))] = True
-        contexts, nodes = self._by_key
-        return contexts, marked.take(nodes)
+        """Mark the contexts that this block knows to diverge, and all their suffixes."""
+        contexts, by_key = self._by_key
+        marked = np.zeros(self._n_nodes, bool)
+        marked[by_key.take(self._tested())] = self.context_totals[1]
+        for depth in range(len(self.levels) - 1, 1, -1):
+            ends = self.levels[depth].ends.compress(marked.take(self._nodes[depth]))
+            marked[self._nodes[depth - 1].take(self._suffixes(depth, ends))] = True
+        return contexts, marked.take(by_key)
 
     def scores(self) -> pa.Table:
         """One row for each text, whose tokens are scored in their longest retained contexts."""
-        retained = self._by_node(self.context_totals[2] > 0)
-        chances, lengths = self._even_chances(), np.full(len(self.tokens), -1, np.int16)
-        for level in self.levels:
-            is_used, longer = retained.take(level.nodes), chances.take(level.ends)
-            used = np.flatnonzero(is_used)
-            longer[used] = self._smoothed(level.nodes[used], level.counts[used], longer[used])
-            reached = np.flatnonzero(is_used.take(level.places))
-            at = level.at.take(reached)
-            chances[at] = longer.take(level.places.take(reached))
-            lengths[at] += 1
-        unigrams, firsts = self.levels[0].counts, bounds_of(self.n_tokens)[:-1]
-        base_total = self.occurrences[0] + _BASE_PSEUDOCOUNT * (self._followers[0] + 1)
+        retained, unigrams = self._by_node(self.context_totals[2] > 0), self.levels[0].counts
+        chances = self._smoothed(self._nodes[0], unigrams, self._even_chances()).take(self.codes)
+        lengths = np.zeros(len(self.tokens), np.int16)
+        for depth, (level, nodes) in enumerate(zip(self.levels[1:], self._nodes[1:]), start=1):
+            is_used, longer = retained.take(nodes), np.empty(len(nodes))
+            used, reached = np.flatnonzero(is_used), np.flatnonzero(is_used.take(level.places))
+            in_suffix, at = chances.take(level.ends.take(used)), level.at.take(reached)
+            longer[used] = self._smoothed(nodes.take(used), level.counts.take(used), in_suffix)
+            chances[at], lengths[at] = longer.take(level.places.take(reached)), depth
+        firsts = bounds_of(self.n_tokens)[:-1]
+        base_total = self.train_tokens + _BASE_PSEUDOCOUNT * (self._followers[0] + 1)
         base_scores = np.log10((unigrams + _BASE_PSEUDOCOUNT) / base_total)
         return pa.table(
             {
@@ -245,7 +258,7 @@ class _Block:
                 "held_out": ~self.training,
                 "n_tokens": self.n_tokens,
                 "n_known": np.add.reduceat((unigrams > 0).take(self.codes), firsts, dtype=np.int64),
-                "train_tokens": np.full(len(firsts), self.occurrences[0]),
+                "train_tokens": np.full(len(firsts), self.train_tokens),
                 "base_score": np.add.reduceat(base_scores.take(self.codes), firsts),
                 "score": np.add.reduceat(np.log10(chances), firsts),
                 "mean_context": np.add.reduceat(lengths, firsts, dtype=np.int64) / self.n_tokens,
@@ -256,7 +269,7 @@ class _Block:
         """The hashes of the phrases that the tokens form with their contexts."""
         phrases = contexts * _ODD_MULTIPLIER
         phrases += self.tokens.take(at)
-        return mix(phrases)
+        return phrases
 
     def _candidates(self, n_depths: int) -> tuple[np.ndarray, np.ndarray]:
         """The tokens, and their phrases, that may follow a frequent context of the next depths.
@@ -264,6 +277,8 @@ class _Block:
         A longer context can be frequent only if each of the known contexts within it is.
         """
         at, phrases = [self.at], [self._extended(self.before, self.at)]
+        if n_depths == 1:
+            return at[0], phrases[0]
         has_context = np.zeros(len(self.tokens) + 1, bool)
         has_context[self.at] = True
         for _ in range(n_depths - 1):
@@ -272,81 +287,103 @@ class _Block:
             phrases.append(self._extended(phrases[-1].take(goes_on), at[-1]))
         return np.concatenate(at), np.concatenate(phrases)
 
+    def _is_frequent(self, told: np.ndarray) -> np.ndarray:
+        return told >= 2 * max(1, self.settings.min_count)
+
     def _take_in_tokens(self, told: np.ndarray) -> None:
-        """Add the level of the empty context, whose phrases are the vocabulary."""
-        at, ends = np.arange(len(self.codes), dtype=np.int32), np.empty(len(told), np.int32)
-        ends[self.codes] = at
-        self._add_level(self.vocabulary, told, at, self.codes, ends, np.zeros(len(told), np.int64))
+        """Add the root's level. Each frequent token is a context; an end starts the next text."""
+        self.levels.append(_Level(self.vocabulary, told, self._is_frequent(told)))
+        self.at = np.flatnonzero(np.roll(self.levels[0].is_context.take(self.codes), 1))
+        self.before = self.tokens.take(self.at - 1)
 
     def _take_in_phrases(self, n_depths: int, told: np.ndarray) -> None:
-        """Add the levels of one step. Their tokens stay sorted by phrase, as the answers come."""
+        """Add the levels of one step. Each frequent phrase is a context, unless it ends a text."""
         if n_depths > 1:
             asked = np.sort(self._candidates(n_depths)[1])
             asked = asked.compress(run_starts(asked))
         for _ in range(n_depths):
-            phrases, order = sorted_keys(self._extended(self.before, self.at))
-            firsts, places = runs_of(phrases)
-            phrases, at = phrases.take(firsts), self.at.take(order)
+            in_order, order = sorted_keys(self._extended(self.before, self.at))
+            firsts, places = runs_of(in_order)
+            phrases, at = in_order.take(firsts), self.at.take(order)
             own = told.take(np.searchsorted(asked, phrases)) if n_depths > 1 else told
-            nodes = self.nodes.take(order.take(firsts))
-            self._add_level(phrases, own, at, places, at.take(firsts), nodes)
+            ends = at.take(firsts)
+            is_context = self._is_frequent(own) & self.is_word.take(ends)
+            self.levels.append(_LongerLevel(phrases, own, is_context, at, places, ends))
+            goes_on = np.flatnonzero(is_context.take(places))
+            self.at, self.before = at.take(goes_on) + 1, in_order.take(goes_on)
 
-    def _add_level(self, phrases: np.ndarray, told: np.ndarray, *layout: np.ndarray) -> None:
-        """Take in a depth's counts, and make each frequent phrase the next token's context.
-
-        No context reaches back into another text, but an end alone is the next text's start.
-        """
-        elected = (told.astype(np.uint8) & 1).view(bool) & (told > 1)
-        depth, level = len(self.levels), _Level(*layout, told >> 1, elected)
-        self.levels.append(level)
-        if depth == self.settings.max_depth:
-            return
-        is_context = level.counts >= max(1, self.settings.min_count)
-        if depth:
-            is_context &= self.is_word.take(level.ends)
-        goes_on, chosen = np.flatnonzero(is_context.take(level.places)), np.flatnonzero(is_context)
-        node_of, places = np.empty(len(phrases), np.int32), level.places.take(goes_on)
-        node_of[chosen] = np.arange(len(self.contexts), len(self.contexts) + len(chosen))
-        self.at = level.at.take(goes_on) + 1
-        self.at[self.at == len(self.tokens)] = 0
-        self.nodes, self.before = node_of.take(places), phrases.take(places)
-        self.contexts = np.append(self.contexts, phrases.take(chosen))
-        self.occurrences = np.append(self.occurrences, level.counts.take(chosen))
+    @cached_property
+    def _phrase_at(self) -> list[np.ndarray]:
+        """For each depth but the last, the phrase that each token of that level ends."""
+        tables = [self.codes]
+        for level in self.levels[1:-1]:
+            tables.append(np.empty(len(self.tokens), np.int32))
+            tables[-1][level.at] = level.places.astype(np.int32)
+        return tables
 
     @cached_property
-    def _by_key(self) -> tuple[np.ndarray, np.ndarray]:
-        """The contexts in the order in which they are asked for and answered, and their nodes."""
-        return sorted_keys(self.contexts)
+    def _nodes(self) -> list[np.ndarray]:
+        """For each depth, the node of every phrase's context."""
+        nodes, first = [np.zeros(len(self.vocabulary), np.int64)], 1
+        for (shorter, level), phrase_at in zip(pairwise(self.levels), self._phrase_at):
+            node_of = np.empty(len(shorter.phrases), np.int64)
+            node_of[shorter.frequent] = np.arange(first, first + len(shorter.frequent))
+            first += len(shorter.frequent)
+            nodes.append(node_of.take(phrase_at.take(level.ends - 1)))
+        return nodes
+
+    def _suffixes(self, depth: int, ends: np.ndarray) -> np.ndarray:
+        """What the phrases of a depth that end at these tokens are without their first token."""
+        return self._phrase_at[depth - 1].take(ends)
+
+    @property
+    def _n_nodes(self) -> int:
+        return 1 + sum(len(level.frequent) for level in self.levels[:-1])
 
     @cached_property
-    def _n_elected(self) -> np.ndarray:
-        nodes = np.concatenate([level.nodes.compress(level.elected) for level in self.levels])
-        return np.bincount(nodes, minlength=len(self.contexts))
+    def _occurrences(self) -> np.ndarray:
+        counts = (level.counts.take(level.frequent) for level in self.levels[:-1])
+        return np.concatenate([[self.train_tokens], *counts], dtype=float)
 
     @cached_property
     def _followers(self) -> np.ndarray:
-        return self._by_node(self.context_totals[0])
+        return self._by_node(self.context_totals[0].astype(float))
 
-    def _tested_nodes(self) -> np.ndarray:
-        """The nodes whose divergence test this block has a part in, in the order of their keys."""
-        _, nodes = self._by_key
-        return nodes.compress((self._n_elected > 0).take(nodes))
+    @cached_property
+    def _by_key(self) -> tuple[np.ndarray, np.ndarray]:
+        """The contexts in the order in which they are asked for and answered, and their nodes."""
+        frequent = (level.phrases.take(level.frequent) for level in self.levels[:-1])
+        return sorted_keys(np.concatenate([np.array([_ROOT], np.uint64), *frequent]))
 
     def _by_node(self, totals: np.ndarray) -> np.ndarray:
         by_node = np.empty_like(totals)
         by_node[self._by_key[1]] = totals
         return by_node
 
+    def _elected_nodes(self) -> np.ndarray:
+        by_level = zip(self.levels, self._nodes)
+        return np.concatenate([nodes.take(level.elected) for level, nodes in by_level])
+
+    def _tested(self) -> np.ndarray:
+        """Where, in the order of keys, lie the contexts whose test this block has a part in."""
+        is_tested = np.zeros(self._n_nodes, bool)
+        is_tested[self._elected_nodes()] = True
+        return np.flatnonzero(is_tested.take(self._by_key[1]))
+
     def _even_chances(self) -> np.ndarray:
-        return np.full(len(self.tokens), 1 / (self._followers[0] + 1))
+        return np.full(len(self.vocabulary), 1 / (self._followers[0] + 1))
 
     def _smoothed(
         self, nodes: np.ndarray, counts: np.ndarray, in_suffix: np.ndarray, left_out: int = 0
     ) -> np.ndarray:
         """The chances of tokens that follow the nodes ``counts`` times, less ``left_out``."""
-        seen, followers = self.occurrences.take(nodes) - left_out, self._followers.take(nodes)
+        seen, mass = self._occurrences.take(nodes), self._followers.take(nodes)
         if left_out:
-            followers -= counts == left_out
-        discount = self.settings.discount
-        mass = np.maximum(counts - left_out - discount, 0) + discount * followers * in_suffix
-        return np.divide(mass, seen, out=in_suffix.copy(), where=seen > 0)
+            seen -= left_out
+            mass -= counts == left_out
+        mass *= self.settings.discount
+        mass *= in_suffix
+        mass += np.maximum(counts - left_out - self.settings.discount, 0)
+        unseen = np.flatnonzero(seen <= 0)
+        mass[unseen], seen[unseen] = in_suffix.take(unseen), 1
+        return np.divide(mass, seen, out=mass)

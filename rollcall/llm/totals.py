@@ -44,8 +44,8 @@ MAX_FAN_OUT = 8192
 # A small corpus is divided this finely, at most, to give every task some work.
 _SMALLEST_BLOCK_BYTES = 256 << 10
 _STORED_BLOCKS_PER_CORE = 4
-# Every step starts each task anew, which costs about as much as working on one block.
-_STORED_BLOCKS_PER_TASK = 12
+# Every step starts each task anew, and a task holds all of its blocks while it sorts them.
+_STORED_BLOCKS_PER_TASK = 8
 
 _QUESTIONS = "asker bigint, bucket bigint, keys binary, counts binary"
 _ANSWERS = "asker bigint, bucket bigint, totals binary"
