@@ -9,7 +9,7 @@ The tree grows with the corpus and is never gathered: each block of texts learns
 totals of its own contexts only. A *phrase* is a context and its next token. Phrases are counted
 depth by depth, and the frequent ones are the contexts of the next depth. That misses none, since
 no phrase is more frequent than any part of it. The deep phrases are few, and share one step. One of
-the blocks that have a phrase is elected to speak for it, so the divergence test weighs it only once.
+the blocks that have a phrase is elected to speak for it, so the divergence test weighs it once.
 """
 
 from collections.abc import Callable

@@ -9,7 +9,14 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollcall.llm.arrays import from_varints, owners, slices, to_varints
+from rollcall.llm.arrays import (
+    from_byte_planes,
+    from_varints,
+    owners,
+    slices,
+    to_byte_planes,
+    to_varints,
+)
 from rollcall.llm.totals import with_corpus_totals
 from rollcall.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, split_words
 from tests.llm.support import bag, documents
@@ -23,6 +30,13 @@ def test_varints_round_trip(values):
     assert np.diff(bounds).tolist() == [max(1, -(-value.bit_length() // 7)) for value in values]
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 2**32 - 1)))
+def test_byte_planes_round_trip(values):
+    planes = to_byte_planes(np.array(values, np.uint32))
+    assert from_byte_planes(planes, np.uint32).tolist() == values
+
+
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text("aZ9é😀 \n\x0b.\x00É")))
 def test_words_are_those_of_a_regular_expression(texts):

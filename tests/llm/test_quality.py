@@ -5,8 +5,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from rollcall.llm.decision_lists import learn_decision_list
+from rollcall.llm.decision_lists import _grow, learn_decision_list
 from rollcall.llm.quality import apply_quality_rules, learn_quality_rules, text_statistics
 from tests.llm.support import DOCUMENTS, documents, plan_of, prose
 
@@ -45,6 +46,26 @@ def test_covering_finds_conjunctions_in_noisy_labels():
     assert sorted(tested) == [["a", "b"], ["c"]]
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_each_grown_condition_gains_as_much_as_the_best_of_all_thresholds(seed):
+    rng = np.random.default_rng(seed)
+    statistics = {name: rng.integers(0, 12, 150).astype(float) for name in "abc"}
+    targets = (statistics["a"] > 4) & (statistics["b"] < 7) ^ (rng.random(150) < 0.15)
+    rows = np.ones(150, bool)
+    cuts = [values > cut for values in statistics.values() for cut in range(12)]
+
+    def gain(holds):
+        covered = targets[rows & holds]
+        return covered.sum() * np.log(covered.mean() / targets[rows].mean()) if covered.any() else 0
+
+    grown = _grow(statistics, targets, rows, max_conditions=4)
+    assert len(grown) > 1
+    for condition in grown:
+        holds = condition.holds(statistics[condition.statistic])
+        assert gain(holds) == pytest.approx(max(gain(side) for cut in cuts for side in (cut, ~cut)))
+        rows = rows & holds
+
+
 def test_learned_rules_reject_unseen_junk_and_keep_prose(spark):
     rng = random.Random(3)
     # Made up for the test: menus, shouting and symbol soup.

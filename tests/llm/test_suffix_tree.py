@@ -88,6 +88,17 @@ def test_scores_equal_those_of_a_plain_tree(spark, settings):
     assert sum(row.score for row in held_out) > 0.8 * sum(row.base_score for row in held_out)
 
 
+@pytest.mark.parametrize("max_depth", [0, 1, 7])
+def test_the_shallowest_and_deeper_trees_with_contexts_seen_once(spark, max_depth):
+    rng, settings = random.Random(2), TreeSettings(max_depth, min_count=1)
+    texts = ["", None, "a b b a", "b a a b", *(phrased(rng, 12) for _ in range(40))]
+    plain = PlainTree(texts[:-5], settings)
+    docs, is_training = documents(spark, texts), F.col("doc_id") < len(texts) - 5
+    rows = sorted(score_with_suffix_tree(docs, is_training, settings, 2000).collect())
+    for row, text in zip(rows, texts, strict=True):
+        assert row[2:7] == pytest.approx(plain.scores(text))
+
+
 def test_a_rare_context_is_retained_however_much_other_text_there_is(spark):
     rare = ["p one two three four left"] * 5 + ["q one two three four right"] * 5
     texts = [rare[0], *rare, *["too few times"] * 4, *["a b " * 1000] * 60]
