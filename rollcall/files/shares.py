@@ -11,6 +11,7 @@ import json
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ class DividedTable:
     version: SharedPath
     name: str = "table"
 
+    @property
+    def n_shares(self) -> int:
+        """Into how many shares the first version divided the table."""
+        return self._index["n_shares"]
+
     def exists(self) -> bool:
         """Whether the version has such a table."""
         return self._index_file.exists()
@@ -41,7 +47,7 @@ class DividedTable:
 
     def shares_of(self, patients: DataFrame) -> set[int]:
         """The shares that hold these patients, whether their ids are numbers or text."""
-        return {share for (share,) in patients.select(_share(self._count)).distinct().collect()}
+        return {share for (share,) in patients.select(_share(self.n_shares)).distinct().collect()}
 
     def shares_changed_since(self, earlier: DividedTable) -> set[int]:
         """The shares that were written or emptied after an earlier version."""
@@ -61,7 +67,7 @@ class DividedTable:
         if not (before and before.exists() and before.read().dtypes == rows.dtypes):
             self._write(rows, n_shares, {})
             return
-        share = _share(before._count)
+        share = _share(before.n_shares)
         signed = rows.select(share, row_hash(rows).alias("hash"))
         signed = signed.union(before.read().select(share, -row_hash(rows)))
         sums = signed.groupBy(_SHARE).agg(F.sum("hash").alias("hash")).where("hash <> 0")
@@ -71,7 +77,7 @@ class DividedTable:
     def revise(self, before: DividedTable, shares: Collection[int], rows: DataFrame) -> None:
         """Make the table what it was before, with these rows in place of those of the shares."""
         kept = {share: holder for share, holder in before._holders.items() if share not in shares}
-        self._write(rows, before._count, kept)
+        self._write(rows, before.n_shares, kept)
 
     def _write(self, rows: DataFrame, n_shares: int, kept: dict[int, str]) -> None:
         own = self._folder(self.version, "*").parent
@@ -94,10 +100,6 @@ class DividedTable:
     def _index(self) -> dict:
         return json.loads(self._index_file.read_text())
 
-    @property
-    def _count(self) -> int:
-        return self._index["n_shares"]
-
     @property
     def _holders(self) -> dict[int, str]:
         return {int(share): holder for share, holder in self._index["holders"].items()}
@@ -109,5 +111,17 @@ def row_hash(rows: DataFrame) -> Column:
     return F.expr(f"cast(xxhash64({values}) as decimal(38, 0))")
 
 
+def share_checksums(rows: DataFrame, n_shares: int) -> list[str]:
+    """For each share, a text that changes with its rows or their types. Only sums are shuffled."""
+    sums = dict(rows.groupBy(_share(n_shares)).agg(F.sum(row_hash(rows))).collect())
+    types = crc32(rows.schema.simpleString().encode())
+    return [f"{types}:{sums.get(share, 0)}" for share in range(n_shares)]
+
+
+def in_shares(rows: DataFrame, shares: Collection[int], n_shares: int) -> DataFrame:
+    """The rows of any table that would lie in these shares."""
+    return rows.where(_share(n_shares).isin(list(shares)))
+
+
 def _share(n_shares: int) -> Column:
     return F.expr(f"pmod(xxhash64(string(patient_id)), {n_shares}) as {_SHARE}")

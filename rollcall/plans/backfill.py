@@ -1,15 +1,14 @@
 """Writing dates of death back, always as a new version of the demographics table."""
 
+import json
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollcall.files.paths import SharedPath
-from rollcall.files.scratch import checkpoint
-from rollcall.files.shares import DividedTable, row_hash
+from rollcall.files.shares import DividedTable, in_shares, share_checksums
 from rollcall.files.versions import VersionedFolder
 from rollcall.operators import deaths
 from rollcall.operators.joins import broadcast_if_small
@@ -20,6 +19,7 @@ from rollcall.settings import DEFAULTS, Settings
 CHANGES = "death_date_changes"
 UNUSABLE = "death_dates_to_check"
 
+_CHECKSUMS = "_inputs.json"
 _JOURNAL = "journal"
 _DEMOGRAPHICS = "patient_demographics"
 
@@ -58,7 +58,7 @@ class CatchUp:
     It commits twice under ``path``: the changes that all answer files so far call for, and then the
     journal together with the updated table. Both follow from the demographics passed in, so a late
     answer to an old batch, or a date that staff have entered since, replaces an earlier backfill.
-    Only the shares in which something changed are written again.
+    Only the shares in which something changed are replayed; the others keep their time stamps.
     """
 
     path: SharedPath
@@ -76,20 +76,36 @@ class CatchUp:
         self.replay(demographics)
 
     def replay(self, demographics: DataFrame) -> None:
-        """Publish what comes of the stored changes, unless neither they nor the registry is new."""
-        edition = VersionedFolder(self.changes.path).current().number
-        label = f"changes-{edition}-registry-{_checksum(demographics)}"
-        if label in [version.label for version in self._replays.versions()[-1:]]:
+        """Publish what comes of the stored changes, in the shares whose inputs are new.
+
+        A patient's outcome depends on their own rows alone. Each version therefore keeps checksums
+        of every share's changes and registry rows, and a share whose checksums hold is neither
+        joined, shuffled nor written. If all of them hold, nothing is published.
+        """
+        earlier = self._replays.latest()
+        n_shares = self.stored_journal().n_shares if earlier else self.settings.state_buckets
+        inputs = [demographics, self.changes.read()]
+        sums = [partial(share_checksums, rows, n_shares) for rows in inputs]
+        checksums = [" ".join(pair) for pair in zip(*run_together(self.path.spark, sums))]
+        stale = _stale_shares(checksums, earlier)
+        if not stale:
             return
-        earlier, n_shares = self._replays.latest(), self.settings.state_buckets
-        with self._replays.publish(label) as version:
-            outcomes = deaths.replay_journal(demographics, self.changes.read(), self.settings)
+        people, changes = (in_shares(rows, stale, n_shares) for rows in inputs)
+
+        def write(table: DividedTable, rows: DataFrame) -> None:
+            if earlier:
+                table.revise(DividedTable(earlier, table.name), stale, rows)
+            else:
+                table.store(rows, n_shares)
+
+        with self._replays.publish() as version:
             journal = DividedTable(version, _JOURNAL)
-            journal.store(checkpoint(outcomes), n_shares, earlier)
-            applied = journal.read().where("outcome = 'applied'")
+            write(journal, deaths.replay_journal(people, changes, self.settings))
+            applied = journal.read(stale).where("outcome = 'applied'")
             new_values = broadcast_if_small(deaths.stamped(applied, self.run_time))
-            after = deaths.with_changes(demographics, new_values, self.settings, keep_existing=True)
-            DividedTable(version, _DEMOGRAPHICS).store(after.drop("change"), n_shares, earlier)
+            after = deaths.with_changes(people, new_values, self.settings, keep_existing=True)
+            write(DividedTable(version, _DEMOGRAPHICS), after.drop("change"))
+            (version / _CHECKSUMS).create(json.dumps(checksums))
 
     def demographics(self) -> DataFrame:
         """The table as of the last commit."""
@@ -108,6 +124,8 @@ class CatchUp:
         return VersionedFolder(self.path / "replays")
 
 
-def _checksum(rows: DataFrame) -> int:
-    """A number that changes with any value of any row, but not with the rows' order."""
-    return int(rows.agg(F.sum(row_hash(rows))).first()[0] or 0) % 2**64
+def _stale_shares(checksums: list[str], earlier: SharedPath | None) -> set[int]:
+    """The shares whose checksums are not those that an earlier version was made from."""
+    is_known = earlier and (earlier / _CHECKSUMS).exists()
+    known = json.loads((earlier / _CHECKSUMS).read_text()) if is_known else []
+    return {share for share, _ in {*enumerate(checksums)} - {*enumerate(known)}}

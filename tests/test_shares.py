@@ -10,7 +10,7 @@ from rollcall.files.journal import Journal
 from rollcall.files.paths import SharedPath
 from rollcall.files.shares import DividedTable
 from rollcall.files.versions import VersionedFolder
-from rollcall.operators import matching
+from rollcall.operators import deaths, matching
 from rollcall.plans.backfill import CatchUp, publish_backfill
 from rollcall.plans.refresh import LEDGER, MASTER, POSTCODE_HISTORY, AnswerTable, refresh_together
 from rollcall.queries.common import RUN_TIME
@@ -128,6 +128,27 @@ def test_a_late_file_is_parsed_once_and_rewrites_one_share_of_each_table(spark,
         assert bag(rows) == bag(database(archive.folder).sql(statement(name)).fetchall())
 
 
+def test_catching_up_replays_only_the_shares_whose_inputs_changed(spark, folder):
+    catch_up, saved = CatchUp(folder, RUN_TIME, SETTINGS), frame(spark, "audit_snapshots", SAVED)
+    lines = response_file([record("3", death_date="20220101")])
+
+    def replayed(people):
+        answers = frame(spark, "response_lines", lines)
+        with spy_on(deaths, "replay_journal") as replay:
+            catch_up.run(frame(spark, "patient_demographics", people), answers, saved)
+        journal = catch_up.stored_journal()
+        return [len(journal.shares_of(call.args[0])) for call in replay.mock_calls]
+
+    assert replayed(PEOPLE) == [4]
+    lines += response_file([record("7", death_date="20220101")], EARLIER)
+    assert replayed(PEOPLE) == [1]
+    assert replayed(PEOPLE[::-1]) == []
+    assert replayed([*PEOPLE, PEOPLE[-1]]) == [1]
+    assert bag(catch_up.demographics()) == after_death_of(3, 7) + bag(PEOPLE[-1:])
+    assert replayed([]) == [0] and catch_up.demographics().isEmpty()
+    assert [row.outcome for row in catch_up.journal().collect()] == ["no_manual_row"] * 2
+
+
 def test_a_late_answer_reads_one_bucket_of_its_own_batch_s_pairings(spark, folder):
     run_log = frame(spark, "run_log", [log_line(1, EARLIER), log_line(2, BATCH)])
     job, late = OverdueRequests(folder, run_log, SETTINGS), datetime(2024, 9, 1)
