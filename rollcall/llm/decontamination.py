@@ -1,13 +1,12 @@
 """Finding and cutting out the passages that training documents share with benchmark items.
 
 Every few megabytes of documents are a shard with an FM-index of its own, built where the documents
-are read. The benchmark's phrases go to the shards, so the corpus is never shuffled.
+are read. The benchmark's phrases go to the shards, so the corpus is never shuffled, and each index
+is built once however many parts the benchmark has.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,22 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.files.scratch import stage
-from rollcall.llm.arrays import (
-    CHUNK_BYTES,
-    bounds_of,
-    joined_bytes,
-    owners,
-    ranges,
-    run_starts,
-    text_slices,
-)
-from rollcall.llm.corpus import substrings, text_size, unpacked
+from rollcall.llm.arrays import CHUNK_BYTES, joined_bytes, owners, run_starts, text_slices
+from rollcall.llm.benchmark_phrases import PART_BYTES, Phrases, benchmark_parts
+from rollcall.llm.corpus import substrings, unpacked
 from rollcall.llm.fm_index import FMIndex
 from rollcall.llm.words import NOT_ALPHANUMERIC, Words, split_words
 
 WINDOW_WORDS = 10
-# About as much of a benchmark as is broadcast at a time. A larger one takes a pass per such part.
-BENCHMARK_PART_BYTES = 8 << 20
 
 _TEXT_END = 1
 _FIRST_WORD = 2
@@ -48,7 +38,7 @@ def find_benchmark_passages(
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     shard_bytes: int = CHUNK_BYTES,
-    part_bytes: int = BENCHMARK_PART_BYTES,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Add to each row what its ``text`` shares with the ``item_id, text`` of ``benchmark``.
 
@@ -62,21 +52,7 @@ def find_benchmark_passages(
     row is searched by itself, repeated or not, and keeps its other columns, except those whose
     names are added here. A very long text is a shard by itself, and an empty table stays empty.
     """
-    items = benchmark.selectExpr("coalesce(cast(item_id as string), '') as item_id", "text")
-    n_parts = max(1, ceil(text_size(items) / part_bytes))
-    rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(_FOUND).alias("found"))
-    for part in range(n_parts):
-        in_part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part
-        phrases = _Phrases.of(items.where(in_part).distinct().collect(), window_words)
-        search = _searcher(phrases, shard_bytes)
-        rows = (stage(rows) if part else rows).withColumn("found", search("row.text", "found"))
-    added = {
-        "n_words": "found.n_words",
-        "n_hit": "aggregate(found.spans, 0L, (n, span) -> n + span.n_words)",
-        "item_ids": "found.item_ids",
-        "spans": "found.spans",
-    }
-    return unpacked(rows, {name: F.expr(value) for name, value in added.items()})
+    return _searched(docs, benchmark_parts(benchmark, window_words, part_bytes), shard_bytes)
 
 
 def remove_benchmark_passages(
@@ -84,6 +60,7 @@ def remove_benchmark_passages(
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     length_column: str | None = None,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """The rows, with all their columns, after cutting the spans out of ``text``.
 
@@ -92,9 +69,10 @@ def remove_benchmark_passages(
     ``length_column`` is named, a text that was cut gets its new length there. Cutting takes time
     in proportion to the text, however many spans it has.
     """
+    parts = benchmark_parts(benchmark, window_words, part_bytes)
     rows, clean = docs.select("text", F.struct("*").withField("text", F.lit("")).alias("rest")), []
     while True:
-        found = stage(find_benchmark_passages(rows, benchmark, window_words))
+        found = stage(_searched(rows, parts, CHUNK_BYTES))
         clean.append(found.where("n_hit = 0"))
         cut = found.where("n_hit between 1 and n_words - 1")
         if cut.isEmpty():
@@ -112,102 +90,63 @@ def _outside_spans() -> Column:
     return F.array_join(substrings(F.col("text"), F.expr(gaps)), "")
 
 
-@dataclass(frozen=True)
-class _Phrases:
-    """The distinct windows of some items, as places in their ``words``, and the items of each."""
-
-    words: Words
-    starts: np.ndarray
-    sizes: np.ndarray
-    items: np.ndarray
-    item_bounds: np.ndarray
-    item_ids: list[str]
-
-    @classmethod
-    def of(cls, items: list, width: int) -> "_Phrases":
-        words = split_words(pa.array([item.text for item in items], pa.string()), NOT_ALPHANUMERIC)
-        starts, sizes, bounds = words.windows(width)
-        phrase_of = np.zeros(len(starts), np.int64)
-        for step in range(width):
-            word = (words.codes.take(starts + step, mode="clip") + 1) * (sizes > step)
-            _, firsts, phrase_of = np.unique(phrase_of << 32 | word, True, True)
-        return cls(
-            words,
-            starts[firsts],
-            sizes[firsts],
-            owners(bounds)[np.argsort(phrase_of)],
-            bounds_of(np.bincount(phrase_of)),
-            [item.item_id for item in items],
-        )
-
-    def ids_of(self, phrases: np.ndarray) -> set[str]:
-        starts, ends = self.item_bounds[phrases], self.item_bounds[phrases + 1]
-        items = np.unique(self.items[ranges(starts, ends - starts)])
-        return {self.item_ids[item] for item in items}
-
-
-def _searcher(phrases: _Phrases, shard_bytes: int) -> Callable[..., Column]:
-    def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, earlier in batches:
+def _searched(docs: DataFrame, parts: Iterable[Phrases], shard_bytes: int) -> DataFrame:
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
             for shard in text_slices(texts, shard_bytes):
-                yield _search_shard(texts[shard], earlier[shard].to_pylist(), phrases)
+                yield _search_shard(texts[shard], parts)
 
     # The mark keeps Spark from searching again for every use of the result.
-    return F.arrow_udf(search, _FOUND).asNondeterministic()
+    found = F.arrow_udf(search, _FOUND).asNondeterministic()("row.text")
+    rows = docs.select(F.struct("*").alias("row")).withColumn("found", found)
+    added = {
+        "n_words": "found.n_words",
+        "n_hit": "aggregate(found.spans, 0L, (n, span) -> n + span.n_words)",
+        "item_ids": "found.item_ids",
+        "spans": "found.spans",
+    }
+    return unpacked(rows, {name: F.expr(value) for name, value in added.items()})
 
 
-def _search_shard(texts: pa.Array, earlier: list[dict | None], phrases: _Phrases) -> pa.Array:
-    """What the phrases hit in each text, merged with what earlier parts of the benchmark did."""
+def _search_shard(texts: pa.Array, parts: Iterable[Phrases]) -> pa.Array:
+    """What the benchmark hits in each text. A word's ``reach`` is where its longest hit ends."""
     words = split_words(texts, NOT_ALPHANUMERIC)
-    hits = _occurrences(words, phrases)
-    data, byte_bounds = joined_bytes(texts)
-    all_ids, all_spans = [], []
-    for text, before in enumerate(earlier):
-        item_ids, spans = (before["item_ids"], before["spans"]) if before else ([], [])
-        if text in hits:
-            found, firsts = hits[text]
-            item_ids = sorted({*item_ids, *phrases.ids_of(np.unique(found))})
-            runs = [(span["first_word"], span["n_words"]) for span in spans]
-            runs += zip(firsts.tolist(), phrases.sizes[found].tolist())
-            own = slice(words.bounds[text], words.bounds[text + 1])
-            begins_character = data[byte_bounds[text] : byte_bounds[text + 1]] >> 6 != 2
-            character_at = bounds_of(begins_character)
-            starts = character_at[words.starts[own] - byte_bounds[text]]
-            ends = character_at[words.ends[own] - byte_bounds[text]]
-            spans = [
-                dict(first_word=first, n_words=end - first, start=starts[first], end=ends[end - 1])
-                for first, end in _merged(runs)
-            ]
-        all_ids.append(item_ids)
-        all_spans.append(spans)
+    index = FMIndex(np.insert(words.codes + _FIRST_WORD, words.bounds[1:], _TEXT_END))
+    reach, item_ids = np.zeros(len(words.codes), np.int64), [set() for _ in range(len(texts))]
+    for phrases in parts:
+        found, text_of, firsts = _occurrences(index, words, phrases)
+        np.maximum.at(reach, firsts, firsts + phrases.sizes[found])
+        cuts = np.flatnonzero(run_starts(text_of))
+        for text, own in zip(text_of[cuts].tolist(), np.split(found, cuts[1:])):
+            item_ids[text].update(phrases.ids_of(np.unique(own)))
     columns = {
         "n_words": np.diff(words.bounds),
-        "item_ids": pa.array(all_ids, pa.list_(pa.string())),
-        "spans": pa.array(all_spans, pa.list_(_SPAN)),
+        "item_ids": pa.array([*map(sorted, item_ids)], pa.list_(pa.string())),
+        "spans": _merged_spans(texts, words, reach),
     }
     return pa.record_batch(columns).to_struct_array()
 
 
-def _occurrences(words: Words, phrases: _Phrases) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each text that has any: the phrases that occur, and the word at which each starts."""
-    index = FMIndex(np.insert(words.codes + _FIRST_WORD, words.bounds[1:], _TEXT_END))
-    codes = pc.index_in(phrases.words.vocabulary, words.vocabulary).fill_null(-_FIRST_WORD)
-    symbols = (codes.to_numpy() + _FIRST_WORD)[phrases.words.codes]
+def _occurrences(index: FMIndex, words: Words, phrases: Phrases) -> tuple[np.ndarray, ...]:
+    """Every occurrence, in order: its phrase, its text, and the shard's word at which it starts."""
+    codes = pc.index_in(phrases.vocabulary, words.vocabulary).fill_null(-_FIRST_WORD)
+    symbols = (codes.to_numpy() + _FIRST_WORD)[phrases.codes]
     found, positions = index.find(symbols, phrases.starts, phrases.sizes)
     found, positions = found[np.argsort(positions)], np.sort(positions)
     text_starts = words.bounds + np.arange(len(words.bounds))
-    texts = np.searchsorted(text_starts, positions, "right") - 1
-    cuts = np.flatnonzero(run_starts(texts))
-    by_text = zip(np.split(found, cuts[1:]), np.split(positions - text_starts[texts], cuts[1:]))
-    return dict(zip(texts[cuts].tolist(), by_text))
-
-
-def _merged(runs: list[tuple[int, int]]) -> list[list[int]]:
-    """Runs ``first, size`` as ``first, end``, with those that overlap or touch made one."""
-    merged = []
-    for first, size in sorted(runs):
-        if merged and first <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], first + size)
-        else:
-            merged.append([first, first + size])
-    return merged
+    text_of = np.searchsorted(text_starts, positions, "right") - 1
+    return found, text_of, positions - text_of
+
+
+def _merged_spans(texts: pa.Array, words: Words, reach: np.ndarray) -> pa.Array:
+    """Each text's runs of hit words; occurrences that overlap or touch are one."""
+    is_hit, text_of = np.maximum.accumulate(reach) > np.arange(len(reach)), owners(words.bounds)
+    runs = np.flatnonzero(run_starts(is_hit) | run_starts(text_of))
+    firsts, sizes = runs[is_hit[runs]], np.diff(runs, append=len(reach))[is_hit[runs]]
+    data, byte_bounds = joined_bytes(texts)
+    continuations = np.flatnonzero(data >> 6 == 2)
+    in_bytes = byte_bounds[text_of[firsts]], words.starts[firsts], words.ends[firsts + sizes - 1]
+    origins, starts, ends = (at - np.searchsorted(continuations, at) for at in in_bytes)
+    columns = [firsts - words.bounds[text_of[firsts]], sizes, starts - origins, ends - origins]
+    spans = pa.StructArray.from_arrays([each.astype(np.int64) for each in columns], type=_SPAN)
+    return pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds), spans)

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollcall.llm.arrays import bounds_of
+from rollcall.llm.benchmark_phrases import benchmark_parts
 from rollcall.llm.decontamination import find_benchmark_passages, remove_benchmark_passages
 from rollcall.llm.fm_index import FMIndex, suffix_array
 from tests.llm.support import DOCUMENTS, bag, documents, plan_of, prose
@@ -88,13 +90,47 @@ def test_no_window_runs_from_one_document_into_the_next(spark):
     assert "Exchange" not in plan_of(found)
 
 
-def test_removal_leaves_no_passage_and_touches_nothing_else(spark):
+def test_hits_at_the_ends_of_neighbouring_documents_stay_apart(spark):
+    docs = documents(spark, ["é one two", None, "one two one two é", "one two"]).coalesce(1)
+    found = find_benchmark_passages(docs, spark.createDataFrame([(1, "one two")], ITEMS))
+    spans = [[(1, 2, 2, 9)], [], [(0, 4, 0, 15)], [(0, 2, 0, 7)]]
+    assert [row.spans for row in found.collect()] == spans
+
+
+def test_a_benchmark_of_many_parts_takes_one_pass_over_the_documents(spark, tmp_path):
+    rng = random.Random(3)
+    items = [(n, prose(rng, 12)) for n in range(200)]
+    texts = [f"{prose(rng, 5)} {item}. {items[-1 - n][1]}" for n, item in items]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+    found = find_benchmark_passages(docs, spark.createDataFrame(items, ITEMS), part_bytes=2000)
+    assert set(found.inputFiles()) == set(docs.inputFiles())
+    assert plan_of(found).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(found)
+    rows = sorted(found.collect())
+    assert [row[2:5] for row in rows] == [overlap_by_scanning(text, items, 10) for text in texts]
+    assert {len(row.spans) for row in rows} == {1}
+
+
+def test_parts_stay_small_under_a_frequent_id_or_text_and_ignore_stray_files(spark):
+    rng = random.Random(4)
+    items = [(n, "the same question") for n in range(300)] + [(0, "the same question")] * 300
+    items += [(7, prose(rng, 3)) for _ in range(300)]
+    parts = benchmark_parts(spark.createDataFrame(items, ITEMS), 10, part_bytes=4000)
+    # Made up for the test: the half-written file of a task that was lost.
+    (Path(parts.folder.removeprefix("file:")) / "part-0000000-lost.arrow").write_bytes(b"ARROW1")
+    sizes = [len(part.item_ids) for part in parts]
+    assert sum(sizes) == 600 and max(sizes) < 150
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 20, 10])
+def test_removal_leaves_no_passage_and_touches_nothing_else(spark, part_bytes):
     item = prose(random.Random(2), 12)
     head, tail = " ".join(item.split()[:6]), " ".join(item.split()[6:])
     rows = [(1, f"Héllo 😀 {item.upper()}, bye"), (2, f"so {head} {item} {tail}."), (3, item)]
     rows += [(4, None), (5, head), (5, head), (None, "")]
     docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "1 n_hit", "2 rest", "3 found")
-    clean = remove_benchmark_passages(docs, spark.createDataFrame([(1, item)], ITEMS))
+    benchmark = spark.createDataFrame([(1, item), (2, None), (None, "?")], ITEMS)
+    clean = remove_benchmark_passages(docs, benchmark, part_bytes=part_bytes)
     expected = [(1, "Héllo 😀 , bye"), (2, "so ."), *rows[3:]]
     assert clean.columns == docs.columns
     assert bag(clean) == Counter((*row, 1, 2, 3) for row in expected)
@@ -112,3 +148,9 @@ def test_either_table_may_be_empty(spark):
     assert remove_benchmark_passages(documents(spark, []), items).collect() == []
     found = find_benchmark_passages(documents(spark, ["a b"]), no_items)
     assert found.collect() == [(0, "a b", 2, 0, [], [])]
+
+
+def test_a_shard_may_have_no_words(spark):
+    docs, items = documents(spark, [None, "", "?"]), spark.createDataFrame([(1, "a")], ITEMS)
+    found = find_benchmark_passages(docs, items)
+    assert [row[2:] for row in found.collect()] == [(0, 0, [], [])] * 3
