@@ -24,15 +24,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame, by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Compute the rows once into a Parquet table, with a folder for each value of ``by``.
 
     Unlike a checkpoint this forgets their order, but readers can skip columns and folders, and
     Spark plans later joins from the table's true size, so it suits wide results and iterations.
+    ``compression`` names a Parquet codec to use instead of the session's.
     """
     spark = rows.sparkSession
     path = new_scratch_path(spark, "staged").uri
-    rows.write.parquet(path, partitionBy=list(by) or None)
+    rows.write.parquet(path, partitionBy=list(by) or None, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

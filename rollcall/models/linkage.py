@@ -4,10 +4,15 @@ Records are reduced to *profiles* of cleaned details. A profile has a *variant*
 number, name or postcode that is known of it. Variants that share one of some keys form a *block*.
 A match model is fitted to pairs within blocks, without labels, and confident links are closed into
 persons. The patient id on a traced record is never used, so it can check the result.
+
+A profile is in about ten blocks, and meets the same partners in most of them. So blocks hold only
+references: the ``row`` of a stored profile and the ``place`` of a variant in it. Details are
+fetched once for each distinct pair.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +27,9 @@ from rollcall.models.likeness import COMPARED, levels
 from rollcall.models.match_weights import MatchModel, Patterns
 from rollcall.operators.extract import is_manual
 from rollcall.operators.graphs import connected_components
-from rollcall.operators.joins import lookup
+from rollcall.operators.joins import broadcast_if_small
 from rollcall.operators.matching import is_traced
-from rollcall.operators.ordering import first_per_key, last_per_key, number_rows
+from rollcall.operators.ordering import last_per_key, number_rows, top_per_key
 from rollcall.settings import DEFAULTS, Settings
 
 MIN_CONFIDENCE = 0.9
@@ -37,16 +42,16 @@ _DETAILS = ("nhs_no", *_NAMES, "birth_date", "gender", "postcode")
 # Profiles are compared if they agree on all of any one of these. No detail is in every key, so a
 # wrong one cannot hide a match; and each key is narrow enough to hold, as a rule, one person.
 _BLOCKING_KEYS = (
-    ("nhs_no",),
-    ("nhs_no", "birth_date"),
-    ("nhs_no", "last_name"),
-    ("birth_date", "least(first_name, last_name)", "greatest(first_name, last_name)"),
-    ("birth_date", "first_name", "coalesce(alias_last_name, last_name)"),
-    ("birth_date", "last_name", "coalesce(alias_first_name, first_name)"),
-    ("birth_date", "soundex(first_name)", "soundex(last_name)"),
-    ("birth_date", "postcode", "first_name"),
-    ("birth_date", "postcode", "last_name"),
-    ("first_name", "last_name", "postcode"),
+    ("x.nhs_no",),
+    ("x.nhs_no", "x.birth_date"),
+    ("x.nhs_no", "x.last_name"),
+    ("x.birth_date", "least(x.first_name, x.last_name)", "greatest(x.first_name, x.last_name)"),
+    ("x.birth_date", "x.first_name", "coalesce(x.alias_last_name, x.last_name)"),
+    ("x.birth_date", "x.last_name", "coalesce(x.alias_first_name, x.first_name)"),
+    ("x.birth_date", "soundex(x.first_name)", "soundex(x.last_name)"),
+    ("x.birth_date", "x.postcode", "x.first_name"),
+    ("x.birth_date", "x.postcode", "x.last_name"),
+    ("x.first_name", "x.last_name", "x.postcode"),
 )
 
 # A first guess at the chances of differing, being close and being equal.
@@ -56,6 +61,9 @@ _START = MatchModel(
     u=dict.fromkeys(COMPARED, (0.9, 0.05, 0.05)),
 )
 
+# The large tables are mostly digests, digits and ids, which the default codec hardly shrinks.
+_stage_packed = partial(stage, compression="zstd")
+
 
 @dataclass(frozen=True)
 class Linkage:
@@ -84,9 +92,10 @@ def registration_records(
     gathered.
     """
 
-    def known(rows: DataFrame, preference: list[str], values: list[str]) -> DataFrame:
+    def best(rows: DataFrame, preference: list[str], values: list[str]) -> DataFrame:
         ranked = rows.where("patient_id is not null").withColumn("manual", is_manual(settings))
-        return ranked.groupBy("patient_id", *values).agg(F.max(F.struct(*preference)).alias("rank"))
+        last = last_per_key(ranked, ["patient_id"], [*preference, *values])
+        return last.select("patient_id", *values)
 
     national = F.col("number_group_id").isin(*settings.national_groups.values())
     usable = numbers.where(national & can_identify(digits_of("number"))).withColumns(
@@ -94,17 +103,15 @@ def registration_records(
     )
     dated, person = ["manual", "modified_date"], [*NAME_FIELDS, "date_of_birth", "gender"]
     kinds = [
-        (stage(known(usable, ["is_nhs", "manual", "created_date"], ["nhs_no"])), ["nhs_no"]),
-        (stage(known(demographics, dated, person)), person),
-        (stage(known(addresses.where("postcode <> ''"), dated, ["postcode"])), ["postcode"]),
+        (usable, ["is_nhs", "manual", "created_date"], ["nhs_no"]),
+        (demographics, dated, person),
+        (addresses.where("postcode <> ''"), dated, ["postcode"]),
     ]
-    best = (last_per_key(rows, ["patient_id"], ["rank", *values]) for rows, values in kinds)
-    newest = stage(reduce(lambda a, b: a.join(b, "patient_id", "full"), best).drop("rank"))
-    records = newest.withColumn("is_newest", F.lit(True))
-    for rows, values in kinds:
-        others = rows.drop("rank").subtract(newest.select("patient_id", *values))
-        variants = lookup(others, newest.drop(*values), ["patient_id"])
-        records = records.unionByName(variants.withColumn("is_newest", F.lit(False)))
+    newest = stage(reduce(lambda a, b: a.join(b, "patient_id", "full"), starmap(best, kinds)))
+    further = _further_variants(newest, [(rows, values) for rows, _, values in kinds])
+    records = newest.withColumn("is_newest", F.lit(True)).unionByName(
+        further.withColumn("is_newest", F.lit(False))
+    )
     described = records.selectExpr(
         "'registration' as record_type",
         "string(patient_id) as record_id",
@@ -150,29 +157,31 @@ def link_records(
     A catch-all's further variants are mostly other people's, and would chain them all together. So
     a registration with more than ``settings.catch_all_variants`` is linked by its newest alone.
     """
-    records = stage(records)
-    distinct = records.groupBy("profile", *_DETAILS).agg(F.max("is_newest").alias("is_newest"))
-    counted = distinct.groupBy("profile").agg(F.count("*").alias("n_variants"))
-    profiles = stage(number_rows(counted, ["profile"], "profile_id"))
-    is_own = f"is_newest or n_variants <= {settings.catch_all_variants}"
-    variants = lookup(distinct, profiles, ["profile"]).where(is_own)
-    members = _block_members(variants, profiles.count())
-    few, crowded = (members.where(f"n {side} {training_block}") for side in ("<=", ">"))
-    pairs = few.join(few.selectExpr("block", "x as y"), "block")
-    compared = stage(_compared(pairs.where("x.profile_id < y.profile_id")).distinct())
+    records = _stage_packed(records)
+    stored = _stage_packed(_profiles(records, settings.catch_all_variants))
+    profiles = _stage_packed(number_rows(stored.drop("variants"), ["profile"], "profile_id"))
+    ids = profiles.select("row", "profile_id")
+
+    members = _block_members(stored)
+    keyed = _shared_blocks(members, training_block).withColumn("keyed", F.lit(True))
+    by_lot = _shared_blocks(_lots(profiles), training_block).withColumn("keyed", F.lit(False))
+    blocks = _stage_packed(keyed.union(by_lot))
+    pairs = _all_pairs(blocks.where("crowd is null"), stored.join(ids, "row"))
+    compared = _stage_packed(_compared(pairs))
     model = (model or _fitted(compared)).monotone()
-    if not (crowded := crowded.where("keyed")).isEmpty():
-        spanning = spanning_pairs(crowded, model, min_confidence)
+    crowds = blocks.where("keyed and crowd is not null").selectExpr("crowd as block")
+    if n_crowds := crowds.count():
+        crowded = members.join(broadcast_if_small(crowds, n_crowds), "block", "left_semi")
+        crowded = crowded.join(ids, "row").selectExpr("block", f"{_with_id('variant')} as x")
+        spanning = spanning_pairs(stage(crowded), model, min_confidence)
         compared = compared.union(_compared(spanning.withColumn("keyed", F.lit(True))))
     confidence = F.max(model.match_probability()).alias("confidence")
     scored = compared.where("keyed and a < b").groupBy("a", "b").agg(confidence)
     links = stage(scored.where(F.col("confidence") >= min_confidence))
 
-    ends = links.selectExpr("stack(2, a, b, b, a) as (node, linked_to)", "confidence")
-    strongest = last_per_key(ends, ["node"], ["confidence", "linked_to"])
-    linked = connected_components(links).join(strongest, "node")
-    resolved = profiles.join(linked, F.expr("profile_id = node"), "left")
-    persons = lookup(records.where("is_newest"), resolved, ["profile"]).selectExpr(
+    resolved = profiles.join(_linked_profiles(links), "profile_id", "left")
+    newest = records.where("is_newest")
+    persons = newest.join(resolved, "profile").selectExpr(
         "record_type",
         "record_id",
         "patient_id",
@@ -184,6 +193,22 @@ def link_records(
     return Linkage(model, links, persons)
 
 
+def _further_variants(newest: DataFrame, kinds: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """A patient's ``newest`` row once for each other set of values that a kind of rows has."""
+    tagged = (
+        rows.select("patient_id", *values).distinct().withColumn("kind", F.lit(kind))
+        for kind, (rows, values) in enumerate(kinds)
+    )
+    known = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    kind_of = {value: kind for kind, (_, values) in enumerate(kinds) for value in values}
+    renamed = newest.withColumnsRenamed({value: f"newest_{value}" for value in kind_of})
+    variants = known.join(renamed, "patient_id").withColumns(
+        {v: F.expr(f"if(kind = {kind}, {v}, newest_{v})") for v, kind in kind_of.items()}
+    )
+    is_same = " and ".join(f"{value} <=> newest_{value}" for value in kind_of)
+    return variants.where(f"not ({is_same})").select(newest.columns)
+
+
 def _cleaned(records: DataFrame, settings: Settings) -> DataFrame:
     """Remove differences of form, and blank the fillers, on which strangers would agree."""
     digits = digits_of("nhs_no")
@@ -200,25 +225,90 @@ def _cleaned(records: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _block_members(variants: DataFrame, n_profiles: int) -> DataFrame:
-    """One variant ``x`` of each profile in each shared ``block``, and the block's size ``n``.
+def _profiles(records: DataFrame, most_variants: int) -> DataFrame:
+    """Each ``profile`` with its distinct ``variants``, the newest first, under a unique ``row``.
 
-    One more block per profile is drawn by lot. Its pairs are strangers, without whom the model
-    could not learn how often details agree by chance; they never become links.
+    One with more than ``most_variants`` keeps only its newest. Store the result to fix the rows.
     """
-    keyed = (
+    # Those that are plainly over the bound are found first, so that no task gathers a catch-all.
+    further = records.where("not is_newest")
+    counted = further.groupBy("profile").agg(F.count_distinct(F.xxhash64(*_DETAILS)).alias("n"))
+    catch_alls = stage(counted.where(f"n > {most_variants}").select("profile"))
+    own = further.join(broadcast_if_small(catch_alls), "profile", "left_anti")
+    variant = f"struct(not is_newest as is_further, {', '.join(_DETAILS)})"
+    gathered = (
+        records.where("is_newest")
+        .unionByName(own)
+        .groupBy("profile")
+        .agg(F.expr(f"sort_array(collect_set({variant})) as known"))
+    )
+    bare = f"v -> struct({', '.join(f'v.{detail} as {detail}' for detail in _DETAILS)})"
+    listed = gathered.selectExpr(
+        "profile",
+        f"array_distinct(transform(known, {bare})) as every",
+        f"transform(filter(known, v -> not v.is_further), {bare}) as newest",
+    )
+    return listed.selectExpr(
+        "profile",
+        "monotonically_increasing_id() as row",
+        "size(newest) > 0 as has_newest",
+        f"if(size(every) <= {most_variants}, every, newest) as variants",
+    )
+
+
+def _block_members(profiles: DataFrame) -> DataFrame:
+    """Each ``block`` of each profile, with its first ``variant`` there and that one's ``place``."""
+    keys = ", ".join(
         f"if({' and '.join(f'{part} is not null' for part in key)}, "
-        f"xxhash64({number}, {', '.join(key)}), null), true"
+        f"xxhash64({number}, {', '.join(key)}), null)"
         for number, key in enumerate(_BLOCKING_KEYS)
     )
-    by_lot = f"if(is_newest, pmod(xxhash64(profile_id), {n_profiles // 2 + 1}), null), false"
-    blocks = f"stack({len(_BLOCKING_KEYS) + 1}, {', '.join([*keyed, by_lot])}) as (block, keyed)"
-    variant = f"struct(profile_id, is_newest, {', '.join(_DETAILS)}) as x"
-    entries = stage(variants.selectExpr(variant)).selectExpr("x.*", "x")
-    entries = entries.selectExpr("profile_id", "x", blocks).where("block is not null")
-    members = first_per_key(entries, ["block", "profile_id"], [F.desc("x.is_newest"), "x"])
-    sizes = members.groupBy("block").agg(F.count("*").alias("n"))
-    return stage(lookup(members, sizes.where("n > 1"), ["block"]))
+    listed = profiles.selectExpr("*", f"flatten(transform(variants, x -> array({keys}))) as blocks")
+    entries = listed.selectExpr("*", "posexplode_outer(blocks) as (at, block)")
+    firsts = entries.where("array_position(blocks, block) = at + 1")
+    place = f"int(at div {len(_BLOCKING_KEYS)})"
+    return firsts.selectExpr("block", "row", f"{place} as place", f"variants[{place}] as variant")
+
+
+def _lots(profiles: DataFrame) -> DataFrame:
+    """One more ``block`` for each profile's newest variant, drawn by lot.
+
+    Its pairs are strangers, without whom the model could not learn how often details agree by
+    chance; they never become links.
+    """
+    lot = f"pmod(xxhash64(profile_id), {profiles.count() // 2 + 1}) as block"
+    return profiles.where("has_newest").selectExpr(lot, "row", "0 as place")
+
+
+def _shared_blocks(members: DataFrame, most: int) -> DataFrame:
+    """The ``members`` of each block that has 2 to ``most``; of a larger one, its key as ``crowd``.
+
+    One member over the bound shows a crowd, so no task has to send more than that of any block.
+    """
+    leading = top_per_key(members, ["block"], ["row"], most + 1, "turn")
+    blocks = leading.groupBy("block").agg(F.expr("collect_list(struct(row, place)) as members"))
+    return blocks.where("size(members) > 1").selectExpr(
+        f"if(size(members) <= {most}, members, null) as members",
+        f"if(size(members) > {most}, block, null) as crowd",
+    )
+
+
+def _all_pairs(blocks: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The variants ``x, y`` of every two members of a block, once however many keys they share."""
+    one = blocks.selectExpr("keyed", "members", "inline(members)")
+    both = one.selectExpr("keyed", "row", "place", "inline(members) as (other_row, other_place)")
+    # One shuffle serves both to drop the repeats and to fetch the first variant.
+    pairs = both.where("row < other_row").repartition("row").distinct()
+    variant = _with_id("variants[place]")
+    halves = pairs.join(profiles, "row").selectExpr(
+        "keyed", f"{variant} as x", "other_row as row", "other_place as place"
+    )
+    return halves.join(profiles, "row").selectExpr("keyed", "x", f"{variant} as y")
+
+
+def _with_id(variant: str) -> str:
+    """SQL for a variant's details, led by its profile's id."""
+    return f"struct(profile_id, {', '.join(f'{variant}.{name} as {name}' for name in _DETAILS)})"
 
 
 def _compared(pairs: DataFrame) -> DataFrame:
@@ -231,3 +321,23 @@ def _fitted(compared: DataFrame) -> MatchModel:
     """Learn from each pair of profiles once, with each detail at its best among their variants."""
     best = compared.groupBy("a", "b").agg(*(F.max(detail).alias(detail) for detail in COMPARED))
     return _START.fit(Patterns.count(best, list(COMPARED)))
+
+
+def _linked_profiles(links: DataFrame) -> DataFrame:
+    """Each linked profile with its strongest link, and the lowest profile of its ``component``.
+
+    As a rule, a person's profiles are all linked to each other. Merging each into its lowest
+    neighbour settles those at once, so that only the others take part in any further pass.
+    """
+    ends = links.selectExpr("stack(2, a, b, b, a) as (profile_id, linked_to)", "confidence")
+    summed_up = ends.groupBy("profile_id").agg(
+        F.expr("min(least(profile_id, linked_to)) as node"),
+        F.expr("max(struct(confidence, linked_to)) as strongest"),
+    )
+    linked = _stage_packed(summed_up.select("profile_id", "node", "strongest.*"))
+    merged = links.select("a", "b")
+    for end in ("a", "b"):
+        nodes = linked.selectExpr(f"profile_id as {end}", "node")
+        merged = merged.join(nodes, end).drop(end).withColumnRenamed("node", end)
+    closed = linked.join(connected_components(merged), "node", "left")
+    return closed.withColumn("component", F.coalesce("component", "node")).drop("node")

@@ -8,12 +8,14 @@ from itertools import combinations
 from math import log
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rollcall.models.crowd_search import spanning_pairs
-from rollcall.models.linkage import TRAINING_BLOCK, link_records
+from rollcall.models.linkage import TRAINING_BLOCK, link_records, registration_records
 from rollcall.models.match_weights import MatchModel
 from rollcall.queries.identity import probabilistic_patient_linkage
-from tests.support import edit_distance, write_tables
+from rollcall.settings import Settings
+from tests.support import bag, edit_distance, frame, plan_steps, spy_on, write_tables
 from tests.worked_example import Y2020, Y2021
 
 
@@ -184,3 +186,82 @@ def test_two_common_values_that_are_close_form_no_product(spark):
     fields = ", ".join(f"{value} as {name}" for name, value in details.items())
     members = spark.range(3_000).selectExpr("1L as block", f"struct(id profile_id, {fields}) as x")
     assert 3_000 <= spanning_pairs(members, MODEL, 0.9).count() <= 10 * 3_000
+
+
+def registrations(spark, variants):
+    """Records from ``name, is_newest, details``, with the details that are left out blank."""
+    rows = [(name, is_newest, *map(details.get, DETAILS)) for name, is_newest, details in variants]
+    schema = ", ".join(["profile string", "is_newest boolean", *(f"{d} string" for d in DETAILS)])
+    return spark.createDataFrame(rows, schema).selectExpr(
+        "*", "'registration' record_type", "profile record_id", "profile patient_id"
+    )
+
+
+def persons_of(linkage):
+    found = defaultdict(set)
+    for row in linkage.persons.collect():
+        found[row.person_id].add(row.record_id)
+    return sorted(map(sorted, found.values()))
+
+
+def test_details_are_not_shuffled_once_for_every_key(spark, spread_out):
+    draw, size, variants = random.Random(11), 2_000, []
+    for number in range(40):
+        person = {
+            "nhs_no": f"{draw.randrange(10**10):010}",
+            "first_name": "ANN",
+            "last_name": "".join(draw.choices("ABCDEFGH", k=size)),
+            "birth_date": f"{1900 + number}-01-02",
+            "postcode": f"AB{number}",
+        }
+        variants += [(f"{number:02}{copy}", True, person) for copy in "ab"]
+    with spy_on(DataFrameWriter, "parquet") as writes:
+        linkage = link_records(registrations(spark, variants), model=MODEL)
+    assert persons_of(linkage) == [[f"{n:02}a", f"{n:02}b"] for n in range(40)]
+
+    tables = [linkage.persons, *(call.args[0]._df for call in writes.call_args_list)]
+    steps = (step for table in tables for step in plan_steps(table))
+    shuffled = sum(metrics["dataSize"] for name, _, metrics in steps if name == "Exchange")
+    assert 1 <= shuffled / (size * len(variants)) < 6
+
+
+def test_variants_chain_persons_up_to_the_catch_all_bound_and_no_further(spark):
+    def person(number):
+        letters = "ABCDEFGHIJKL"[number] * 5
+        return {"nhs_no": letters * 2, "last_name": letters, "postcode": letters}
+
+    holdings = {"at": (0, 1, 2), "next": (2, 3), "over": (4, 5, 6, 7), "far over": range(6, 12)}
+    variants = [(f"{number:02}", True, person(number)) for number in range(12)]
+    for name, held in holdings.items():
+        variants += [(name, number == held[0], person(number)) for number in held] * 2
+    records = registrations(spark, variants)
+    linkage = link_records(records, settings=Settings(catch_all_variants=3), model=MODEL)
+    assert [names for names in persons_of(linkage) if len(names) > 1] == [
+        ["00", "01", "02", "03", "at", "next"],
+        ["04", "over"],
+        ["06", "far over"],
+    ]
+
+
+def test_each_further_value_alone_replaces_the_newest(spark):
+    old, new = "1234567890", "2345678901"
+    numbers = [(1, old, "MANUAL", 120, Y2020)] * 2 + [(1, new, "MANUAL", 120, Y2021)]
+    demographics = [
+        (1, "MANUAL", "Ann", "Lee", None, None, 2, 1, Y2020),
+        (1, "FEED", None, None, None, None, None, 1, Y2021),
+    ]
+    addresses = [(at, "FEED", code, None) for at in (2, 2, None) for code in ("A1", "B2")]
+    records = registration_records(
+        frame(spark, "patient_numbers", numbers),
+        frame(spark, "patient_demographics", demographics),
+        frame(spark, "patient_addresses", addresses),
+    )
+    assert bag(records.select("record_id", "is_newest", "nhs_no", "last_name", "postcode")) == bag(
+        [
+            ("1", True, new, "LEE", None),
+            ("1", False, old, "LEE", None),
+            ("1", False, new, None, None),
+            ("2", True, None, None, "B2"),
+            ("2", False, None, None, "A1"),
+        ]
+    )
